@@ -48,7 +48,7 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
     The collapse after the loss of each unit is then played through, all of them side by side.
     """
     truss = truss_subgraph(edges, k).saved()
-    spare = snapshot(truss.incidences().groupBy("src", "dst").agg((F.count("role") - (k - 2)).alias("spare")))
+    spare = snapshot(truss.support().selectExpr("src", "dst", f"support - {k - 2} AS spare"))
     membership = snapshot(_units(truss.triangles, spare))
     units = snapshot(membership.groupBy("unit").agg(F.count("*").alias("edges"), F.max("spare").alias("spare")))
     bonds = (

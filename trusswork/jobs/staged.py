@@ -32,8 +32,8 @@ def run_stages(spark: SparkSession, input_path: str, stages_path: str, k: int, *
     stages: dict[str, DataFrame] = {}
 
     def supported_edges() -> DataFrame:
-        incidences = Subgraph(stages["simple_edges"], stages["triangles"]).incidences()
-        return incidences.groupBy("src", "dst").agg(F.count("role").alias("support")).where(F.col("support") >= k - 2)
+        support = Subgraph(stages["simple_edges"], stages["triangles"]).support()
+        return support.where(F.col("support") >= k - 2)
 
     def truss_edges() -> DataFrame:
         edges = measured(stages["supported_edges"].drop("support"))

@@ -40,6 +40,10 @@ class Subgraph:
         sides = SIDES.explode(self.triangles, "* EXCEPT (a, b, c)")
         return sides.unionByName(self.edges, allowMissingColumns=True)
 
+    def support(self) -> DataFrame:
+        """``(src, dst, support)``: the number of triangles on every edge, zero included."""
+        return self.incidences().groupBy(*self.by, "src", "dst").agg(F.count("role").alias("support"))
+
     def without(self, removed: DataFrame) -> Subgraph:
         """Take out the ``removed`` edges and every triangle that uses one."""
         removed = snapshot(removed)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.operators.edges import both_directions, edge_degrees
-from trusswork.operators.incidence import CORNERS, ENDS, SIDES
+from trusswork.operators.incidence import CORNERS, ENDS
+from trusswork.operators.peeling import Subgraph
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, snapshot
 
@@ -62,12 +63,7 @@ def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the triangles on every edge, zero included: ``(src, dst, support)``."""
     edges = snapshot(edges)
-    return (
-        SIDES.explode(triangles(edges, by), *by)
-        .unionByName(edges.select(*by, "src", "dst"), allowMissingColumns=True)
-        .groupBy(*by, "src", "dst")
-        .agg(F.count("role").alias("support"))
-    )
+    return Subgraph(edges, triangles(edges, by), by).support()
 
 
 def vertex_triangles(edges: DataFrame) -> DataFrame:

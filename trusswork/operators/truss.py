@@ -100,7 +100,7 @@ def pruning_history(edges: DataFrame, k: int) -> DataFrame:
     for pruning in peel_rounds(graph, minimum):
         fates.append(pruning.removed.withColumn("dropped_round", F.lit(pruning.number)))
         graph = pruning.remaining
-    survivors = SIDES.explode(graph.triangles).groupBy("src", "dst").agg(F.count("*").alias("strength"))
+    survivors = graph.support().withColumnRenamed("support", "strength")
     fates.append(survivors.withColumn("dropped_round", F.lit(None).cast("int")))
     return union_all(fates).selectExpr("src", "dst", "dropped_round", "strength AS last_support")
 

@@ -117,19 +117,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, folder).remove()
 
 
+def shared_folder(configured: str | None, master: str) -> str:
+    """The configured checkpoint folder. Only a local session may fall back on this machine's disk."""
+    if configured:
+        return configured.rstrip("/")
+    if master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
 def _read_back(written: DataFrame, paths: Sequence[str], metrics: Mapping[str, Any]) -> Snapshot:
     return Snapshot(written.sparkSession.read.schema(written.schema).parquet(*paths), paths, metrics)
 
 
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    key = (context.applicationId, shared)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    key = (context.applicationId, configured)
     if key not in _application_folders:
-        if not shared and context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        parent = shared or f"file://{tempfile.gettempdir()}"
-        folder = f"{parent.rstrip('/')}/trusswork-{uuid.uuid4().hex}"
+        folder = f"{shared_folder(configured, context.master)}/trusswork-{uuid.uuid4().hex}"
         Folder(spark, folder).create_until_exit()
         _application_folders[key] = folder
     return _application_folders[key]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,15 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
+
+# By default Spark's reader takes NUL for an escape, and a quoted empty string for a null.
+_CSV_READ_OPTIONS = {
+    **_CSV_OPTIONS,
+    "multiLine": "true",
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": f"null-{uuid.uuid4().hex}",
 }
 
 
@@ -54,7 +65,7 @@ def read_result(
         values = (F.nullif(F.get("fields", position), F.lit(TEXT_NULL)) for position in range(len(schema)))
         return fields.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
     if format == "csv":
-        return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path, sep=sep or ",", multiLine=True)
+        return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path, sep=sep or ",")
     if format == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
