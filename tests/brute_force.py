@@ -80,7 +80,7 @@ def maximal_cliques(edges: Edges) -> set[tuple]:
     while growing:
         common = {members: set.intersection(*(around[vertex] for vertex in members)) for members in growing}
         found |= {members for members in growing if not common[members]}
-        growing = {(*members, other) for members in growing for other in common[members] if other > members[-1]}
+        growing = {(*part, other) for part in growing for other in common[part] if other > part[-1]}
     return found
 
 

@@ -62,7 +62,8 @@ def hours(count: float) -> datetime:
 
 def frame(spark: SparkSession, items: Iterable[tuple], schema: str = "src bigint, dst bigint") -> DataFrame:
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, item)) for item in items], fields))
+    table = pa.Table.from_pylist([dict(zip(fields.names, item)) for item in items], fields)
+    return spark.createDataFrame(table)
 
 
 def records(spark: SparkSession, contacts: Iterable[tuple]) -> DataFrame:

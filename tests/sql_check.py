@@ -22,11 +22,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     found, expected = _normalised(result.toArrow()), _normalised(run_sql(statement, data_dir))
     assert found.schema == expected.schema
     assert found.num_rows == expected.num_rows
-    for field in found.schema:
-        wanted = expected[field.name].to_pylist()
-        if pa.types.is_floating(field.type):
+    for name in found.column_names:
+        assert found[name].is_null() == expected[name].is_null(), name
+        wanted = expected[name].drop_null().to_pylist()
+        if pa.types.is_floating(found[name].type):
             wanted = pytest.approx(wanted, rel=1e-9, abs=1e-12)
-        assert found[field.name].to_pylist() == wanted, field.name
+        assert found[name].drop_null().to_pylist() == wanted, name
 
 
 def _normalised(table: pa.Table) -> pa.Table:

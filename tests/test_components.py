@@ -11,7 +11,8 @@ from trusswork.functions.forests import local_roots
 
 def test_components_match_brute_force(spark, either_size):
     graph = random_graph(9) | star(2**50, range(2**45, 2**45 + 300))
-    assert rows(trusswork.connected_components(frame(spark, graph))) == set(brute_force.components(graph).items())
+    labels = trusswork.connected_components(frame(spark, graph))
+    assert rows(labels) == set(brute_force.components(graph).items())
 
 
 def test_a_long_path_settles_in_few_rounds(spark, as_if_huge):

@@ -34,7 +34,8 @@ def test_bounds_bracket_trussness_within_a_factor_of_two(spark):
 )
 def test_innermost_trusses_are_those_of_the_highest_level(spark, graph):
     k = max(brute_force.trussness(graph).values(), default=2)
-    assert rows(trusswork.innermost(frame(spark, graph))) == {(k, *row) for row in brute_force.trusses(graph, k)}
+    expected = {(k, *row) for row in brute_force.trusses(graph, k)}
+    assert rows(trusswork.innermost(frame(spark, graph))) == expected
 
 
 def test_core_numbers_match_brute_force(spark, either_size):

@@ -29,7 +29,7 @@ def test_names_compare_bytewise_whatever_their_collation(spark):
 
 @pytest.mark.parametrize(
     ("schema", "error"),
-    [("src bigint, dst string", TypeError), ("src double, dst double", TypeError), ("src bigint", ValueError)],
+    [("src int, dst string", TypeError), ("src double, dst double", TypeError), ("src int", ValueError)],
 )
 def test_unusable_end_columns_are_refused(spark, schema, error):
     with pytest.raises(error):
@@ -40,7 +40,8 @@ def test_degrees_of_vertices_and_edges(spark, either_size):
     graph = random_graph(1)
     degree = {vertex: len(around) for vertex, around in brute_force.neighbours(graph).items()}
     assert rows(trusswork.degrees(frame(spark, graph))) == set(degree.items())
-    assert rows(trusswork.edge_degrees(frame(spark, graph))) == {(a, b, degree[a], degree[b]) for a, b in graph}
+    expected = {(src, dst, degree[src], degree[dst]) for src, dst in graph}
+    assert rows(trusswork.edge_degrees(frame(spark, graph))) == expected
 
 
 def test_records_count_once_each_and_weights_do_not_overflow(spark):

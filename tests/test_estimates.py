@@ -12,7 +12,8 @@ from trusswork.analytics import estimates
 
 def test_triangles_are_exact_on_small_graphs(spark):
     for graph in (random_graph(29), path(range(9)), set()):
-        assert rows(estimates.estimate_triangles(frame(spark, graph))) == {(len(graph), len(brute_force.triangles(graph)))}
+        expected = (len(graph), len(brute_force.triangles(graph)))
+        assert rows(estimates.estimate_triangles(frame(spark, graph))) == {expected}
 
 
 def test_sampled_triangles_hold_when_one_edge_is_in_half_of_them(spark):
@@ -49,7 +50,8 @@ def test_monthly_sizes_ignore_repeats_and_direction(spark):
 
 def test_hubs_go_by_neighbours_and_not_by_records(spark):
     contacts = spark.range(400_000).selectExpr(
-        "CASE WHEN id < 100000 THEN -1 WHEN id < 140000 THEN -2 WHEN id < 150000 THEN -3 ELSE id + 1 END AS src",
+        """CASE WHEN id < 100000 THEN -1 WHEN id < 140000 THEN -2 WHEN id < 150000 THEN -3
+                ELSE id + 1 END AS src""",
         "id AS dst",
     )
     chatter = spark.range(200_000).selectExpr("-4L AS src", "-5L AS dst")

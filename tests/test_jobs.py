@@ -36,7 +36,8 @@ def test_text_files_to_trusses_triangles_and_components(spark, edge_files, tmp_p
 
 def test_csv_files_to_trusses_keep_every_name(spark, tmp_path):
     (tmp_path / "in.csv").write_text('from,to\n" a","b,""c"""\n"b,""c""",#d\\\n#d\\, a\nx,"open\n')
-    result = find_trusses(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", 3, format="csv", src="from", dst="to")
+    options = {"format": "csv", "src": "from", "dst": "to"}
+    result = find_trusses(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", 3, **options)
     assert rows(result.rows) == {(" a", *pair) for pair in clique(" a", 'b,"c"', "#d\\")}
     assert result.null_end_lines == 1
 
@@ -95,7 +96,7 @@ def test_a_run_survives_stops_and_publishes_only_when_complete(spark, edge_files
 def test_a_second_start_reuses_complete_stages(spark, edge_files, tmp_path, monkeypatch):
     folder = f"{tmp_path}/stages"
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(staged, "peel", fail)
+        patch.setattr(staged, "truss_from_triangles", fail)
         staged.run_stages(spark, edge_files, folder, 4)
     finished = Ledger(spark, folder).completed()
     assert set(finished) == {"simple_edges", "degrees", "triangles", "supported_edges"}
@@ -137,14 +138,16 @@ def test_bad_lines_are_counted_and_set_aside(spark, tmp_path):
     # Made-up lines, one of each kind.
     lines = [("a", 1, "1 2"), ("a", 2, "07 +7"), ("a", 3, "1 x"), ("a", 4, " "), ("b", 5, "# 1 2")]
     table = frame(spark, lines, "file_name string, line_id bigint, line_text string")
-    assert rows(quality.check_text_files(table, f"{tmp_path}/bad")) == {("a", 4, 1, 1, 1, 1), ("b", 1, 1, 0, 0, 0)}
+    report = quality.check_text_files(table, f"{tmp_path}/bad")
+    assert rows(report) == {("a", 4, 1, 1, 1, 1), ("b", 1, 1, 0, 0, 0)}
     assert rows(spark.read.parquet(f"{tmp_path}/bad")) == {("a", 3, "1 x")}
 
 
 def test_every_record_has_one_outcome(spark, tmp_path):
     table = records(spark, [(None, 1, 0), (1, 1, 0), (1, 2, 0), (2, 1, 0), (2, 1, 0), (2, 3, 0)])
     report = quality.check_records(table.union(table.where("record_id < 3")), f"{tmp_path}/bad")
-    assert dict(rows(report)) == {"redelivered": 3, "null_end": 1, "loop": 1, "repeat": 1, "reverse": 1, "kept": 2}
+    expected = {"redelivered": 3, "null_end": 1, "loop": 1, "repeat": 1, "reverse": 1, "kept": 2}
+    assert dict(rows(report)) == expected
     set_aside = spark.read.parquet(f"{tmp_path}/bad").select("record_id", "outcome")
     assert rows(set_aside) == {(0, "null_end"), (1, "loop")}
 

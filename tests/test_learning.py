@@ -34,7 +34,8 @@ def test_new_edges_are_predicted_from_the_past_alone(spark, data_dir):
 
 
 def test_open_pairs_are_scored_even_with_nothing_to_learn_from(spark):
-    contacts = [(end, middle, 0) for end in (1, 2, 3) for middle in (7, 8)] + [(2, 1, 10), (2, 3, 9), (1, 3, None)]
+    contacts = [(end, middle, 0) for end in (1, 2, 3) for middle in (7, 8)]
+    contacts += [(2, 1, 10), (2, 3, 9), (1, 3, None)]
     scored = link_prediction.predict_new_edges(records(spark, contacts), hours(10), min_common=2)
     assert rows(scored) == {(1, 2, 2, True, 0.5), (1, 3, 2, False, 0.5), (7, 8, 3, False, 0.5)}
 
@@ -62,7 +63,9 @@ def test_roles_are_tight_clusters_of_the_features(spark, data_dir):
 
     neighbour_degree = [np.mean([len(around[other]) for other in around[vertex]]) for vertex in found.id]
     clustering = (2 * found.triangles / (found.degree * (found.degree - 1))).fillna(0)
-    features = np.column_stack([np.log(found.degree), np.log1p(found.triangles), clustering, np.log(neighbour_degree)])
+    features = np.column_stack(
+        [np.log(found.degree), np.log1p(found.triangles), clustering, np.log(neighbour_degree)]
+    )
     points = (features - features.mean(axis=0)) / features.std(axis=0)
     centres = np.array([points[found.role == role].mean(axis=0) for role in range(5)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)

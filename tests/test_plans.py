@@ -54,7 +54,8 @@ def test_long_names_count_against_a_broadcast_however_well_they_compress(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
-    asking = spark.range(600).selectExpr("id", "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id END AS key")
+    key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id END AS key"
+    asking = spark.range(600).selectExpr("id", key)
     table = spark.range(0, 300, 2).selectExpr("id AS key", "-id AS value")
     assert row_counts(lookup_join(asking, table, ["key"], how)) == row_counts(asking.join(table, "key", how))
 
@@ -73,7 +74,8 @@ def test_top_per_group_limits_before_the_shuffle(spark, capsys):
 
 
 def test_numbering_has_no_gaps_across_slices(spark, as_if_huge):
-    assert rows(numbered(spark.range(500), [F.desc("id")], "n", start=0)) == {(499 - n, n) for n in range(500)}
+    countdown = numbered(spark.range(500), [F.desc("id")], "n", start=0)
+    assert rows(countdown) == {(499 - n, n) for n in range(500)}
 
 
 def test_a_hot_group_is_scanned_in_slices(spark, as_if_huge):

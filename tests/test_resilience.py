@@ -27,7 +27,8 @@ def test_gains_match_pruning_again_with_each_absent_edge(spark, k):
     graph = random_graph(27, communities=7)
     truss = brute_force.k_truss(graph, k)
     absent = set().union(*(clique(*others) for others in brute_force.neighbours(graph).values())) - graph
-    expected = {(*new, *old) for new in absent for old in (brute_force.k_truss(graph | {new}, k) & graph) - truss}
+    outside = graph - truss
+    expected = {(*new, *old) for new in absent for old in brute_force.k_truss(graph | {new}, k) & outside}
     assert expected and rows(edge_gains(frame(spark, graph), k)) == expected
 
 

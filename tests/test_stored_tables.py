@@ -44,6 +44,6 @@ def test_later_batches_replace_rows_by_key(spark, tmp_path, monkeypatch):
 def test_only_unseen_rows_are_appended_and_only_in_order(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), LABELS)
     table.write_unseen(3, frame(spark, [(1, "a")], LABELS))
-    assert rows(table.write_unseen(5, frame(spark, [(1, "b"), (2, "b")], LABELS), on=["id"])) == {(2, "b")}
+    assert rows(table.write_unseen(5, frame(spark, [(1, "a"), (2, "b")], LABELS))) == {(2, "b")}
     with pytest.raises(ValueError, match="cannot follow"):
         table.write(4, frame(spark, [], LABELS))

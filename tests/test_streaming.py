@@ -59,7 +59,7 @@ def test_each_edge_is_appended_once_and_bad_lines_are_set_aside(spark, tmp_path)
     job.start(stream_lines(spark, str(inbox))).awaitTermination()
 
     assert rows(job.read()) == parse("1-2 2-3 3-4")
-    assert row_counts(job.quarantine.read().select("line_text")) == {("broken",): 2}
+    assert row_counts(job.quarantine.read().select("line_text", "copies")) == {("broken", 1): 2}
 
 
 def test_degrees_ignore_repeats_and_keep_the_latest_sighting(spark, tmp_path, deliver):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 import trusswork
 from tests import brute_force
 from tests.graphs import clique, frame, hours, random_graph, records, rows
-from trusswork.analytics.triangle_patterns import TRIANGLE_KINDS, directed_triangle_census, timed_cycles
+from trusswork.analytics.circuits import timed_cycles
+from trusswork.analytics.triangle_patterns import TRIANGLE_KINDS, directed_triangle_census
 from trusswork.operators.triangles import triangles_through
 
 

@@ -1,5 +1,4 @@
 import itertools
-import math
 import random
 
 import pytest
@@ -31,7 +30,8 @@ KNOWN = {
 @pytest.mark.parametrize("k", [3, 4, 5])
 def test_known_graphs_side_by_side(spark, k):
     named = [(name, *pair) for name, (graph, *_) in KNOWN.items() for pair in graph]
-    found = rows(trusswork.trusses(frame(spark, named, "graph string, src bigint, dst bigint"), k, by=["graph"]))
+    edges = frame(spark, named, "graph string, src bigint, dst bigint")
+    found = rows(trusswork.trusses(edges, k, by=["graph"]))
     for name, (_, *answers) in KNOWN.items():
         labels = [truss_id for graph, truss_id, _, _ in found if graph == name]
         assert (len(labels), len(set(labels))) == answers[k - 3], name

@@ -48,7 +48,8 @@ def test_a_merge_that_stops_leaves_the_previous_table(spark, tmp_path, monkeypat
 def test_periods_match_replaying_the_changes(spark, either_size):
     dice, start = random.Random(21), parse("1-2 1-3 8-9")
     pairs = [(1, 2), (2, 1), (1, 2), (1, 3), (4, 5)]
-    changes = [(n, dice.choice(["add", "remove"]), *dice.choice(pairs), dice.randrange(30)) for n in range(200)]
+    ops = dice.choices(["add", "remove"], k=200)
+    changes = [(number, op, *dice.choice(pairs), dice.randrange(30)) for number, op in enumerate(ops)]
     periods = {pair: [[None, None]] for pair in start}
     for _, op, src, dst, hour in sorted(changes, key=lambda change: (change[4], change[0])):
         history = periods.setdefault(edge(src, dst), [])
@@ -59,9 +60,11 @@ def test_periods_match_replaying_the_changes(spark, either_size):
             history[-1][1] = hours(hour)
 
     found = edge_periods(frame(spark, start), feed(spark, changes + changes[:50]))
-    assert rows(found) == {(*pair, n, *span) for pair, spans in periods.items() for n, span in enumerate(spans, 1)}
+    expected = {(*pair, n, *span) for pair, spans in periods.items() for n, span in enumerate(spans, 1)}
+    assert rows(found) == expected
     assert rows(edges_as_of(found, F.lit(hours(-1)))) == start
-    assert rows(edges_as_of(found, F.lit(hours(29)))) == {pair for pair, spans in periods.items() if not spans[-1][1]}
+    still_open = {(src, dst) for src, dst, _, _, valid_to in expected if valid_to is None}
+    assert rows(edges_as_of(found, F.lit(hours(29)))) == still_open
 
 
 def test_stored_support_and_membership_follow_the_changes(spark, tmp_path):
@@ -93,7 +96,8 @@ def test_stored_support_and_membership_follow_the_changes(spark, tmp_path):
 
 def test_monthly_loads_resume_and_never_repeat(spark, tmp_path, monkeypatch):
     february, april = 31 * 24, 90 * 24
-    contacts = [(1, 2, 0), (2, 3, february - 1), (3, 1, february), (2, 1, february), (3, 4, february), (5, 5, april)]
+    contacts = [(1, 2, 0), (2, 3, february - 1), (5, 5, april)]
+    contacts += [(3, 1, february), (2, 1, february), (3, 4, february)]
     table = records(spark, contacts).union(records(spark, contacts))
     graph = monthly_load.MonthlyGraph(spark, str(tmp_path))
     assert graph.load(table, most_loads=1) == 1

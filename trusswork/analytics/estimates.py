@@ -41,9 +41,10 @@ def estimate_triangles(edges: DataFrame, error: float = 0.05) -> DataFrame:
         sample = fans(lists).where(hash_fraction("triangles", "apex", "middle") < fraction)
         found = close_fans(sample, lists).agg(total(F.size("tops"))).first()[0]
         if found >= enough or fraction == 1:
-            counts = {"edges": edges.row_count, "triangles": round(found / fraction)}
-            return edges.sparkSession.sql("SELECT bigint(:edges) AS edges, bigint(:triangles) AS triangles", counts)
+            break
         fraction = min(1.0, fraction * 2 * enough / max(found, 1))
+    estimate = F.lit(round(found / fraction)).cast("long")
+    return edges.agg(F.count("*").alias("edges"), estimate.alias("triangles"))
 
 
 def estimate_clustering_by_degree(edges: DataFrame, error: float = 0.03) -> DataFrame:
@@ -53,30 +54,22 @@ def estimate_clustering_by_degree(edges: DataFrame, error: float = 0.03) -> Data
     how many are adjacent (Seshadhri, Pinar and Kolda 2013). No triangles are listed.
     """
     edges = snapshot(edges)
+    band = power_of_two_floor("degree")
+    vertices = snapshot(degrees(edges).where("degree > 1").withColumn("degree_band", band))
+    bands = snapshot(vertices.groupBy("degree_band").agg(F.count("*").alias("vertices")))
     # Twice Hoeffding's count, as the draws at a hub share a thinned-out list of neighbours.
     draws = math.ceil(math.log(2 / _RISK) / error**2)
-    vertices = snapshot(degrees(edges).where("degree > 1").withColumn("degree_band", power_of_two_floor("degree")))
-    bands = snapshot(vertices.groupBy("degree_band").agg(F.count("*").alias("vertices")))
     quotas = (
         lookup_join(vertices, bands, ["degree_band"])
         .withColumn("draws", F.floor(draws / F.col("vertices") + hash_fraction("quota", "id")))
         .where("draws > 0")
     )
-    kept_share = F.greatest(2 * F.col("draws"), F.lit(_FEWEST_NEIGHBOURS)) / F.col("degree")
-    first, step = _pick("first", F.size("pool")), 1 + _pick("second", F.size("pool") - 1)
-    pairs = snapshot(
-        lookup_join(both_directions(edges), quotas, ["id"])
-        .where(hash_fraction("pool", "id", "neighbour") < kept_share)
-        .groupBy("degree_band", "id", "draws")
-        .agg(F.expr("sort_array(collect_list(neighbour)) AS pool"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
-        .select("degree_band", F.get("pool", first).alias("src"), F.get("pool", (first + step) % F.size("pool")).alias("dst"))
-        .transform(undirected)
-    )
-    adjacent = edges.join(pairs.broadcast_if_small(), ["src", "dst"])
-    counts = [bands, pairs.selectExpr("degree_band", "1 AS drawn"), adjacent.selectExpr("degree_band", "1 AS closed")]
-    return union_all(counts).groupBy("degree_band").agg(
-        F.max("vertices").alias("vertices"), (F.count("closed") / F.count("drawn")).alias("mean_clustering")
+    pairs = snapshot(_draw_neighbour_pairs(edges, quotas))
+    closed = edges.join(pairs.sized_for_join(), ["src", "dst"]).selectExpr("degree_band", "1 AS closed")
+    return (
+        union_all([bands, pairs.selectExpr("degree_band", "1 AS drawn"), closed])
+        .groupBy("degree_band")
+        .agg(F.max("vertices").alias("vertices"), F.expr("count(closed) / count(drawn) AS mean_clustering"))
     )
 
 
@@ -85,16 +78,15 @@ def estimate_monthly_size(records: DataFrame) -> DataFrame:
     months = (
         undirected(records.where("seen_at IS NOT NULL"))
         .groupBy(utc_month("seen_at").alias("month_start"))
-        .agg(
-            F.hll_union(_sketch("src"), _sketch("dst")).alias("vertices"),
-            _sketch("src", "dst").alias("edges"),
-        )
+        .agg(F.hll_union(_sketch("src"), _sketch("dst")).alias("ends"), _sketch("src", "dst").alias("pairs"))
     )
     so_far = Window.orderBy("month_start")
     return months.select(
         "month_start",
-        *(F.hll_sketch_estimate(name).alias(name) for name in ("vertices", "edges")),
-        *(F.hll_sketch_estimate(F.hll_union_agg(months[name]).over(so_far)).alias(f"{name}_so_far") for name in ("vertices", "edges")),
+        F.hll_sketch_estimate("ends").alias("vertices"),
+        F.hll_sketch_estimate("pairs").alias("edges"),
+        F.hll_sketch_estimate(F.hll_union_agg("ends").over(so_far)).alias("vertices_so_far"),
+        F.hll_sketch_estimate(F.hll_union_agg("pairs").over(so_far)).alias("edges_so_far"),
     )
 
 
@@ -122,5 +114,18 @@ def _sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS)
 
 
-def _pick(seed: str, choices: Column) -> Column:
-    return F.floor(hash_fraction(seed, "id", "draw") * choices).cast("int")
+def _draw_neighbour_pairs(edges: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Draw each vertex's quota of pairs from a pool of its neighbours that is sized by that quota."""
+    pool_share = F.greatest(2 * F.col("draws"), F.lit(_FEWEST_NEIGHBOURS)) / F.col("degree")
+    pools = (
+        lookup_join(both_directions(edges), quotas, ["id"])
+        .where(hash_fraction("pool", "id", "neighbour") < pool_share)
+        .groupBy("id", "degree_band", "draws")
+        .agg(F.expr("sort_array(collect_list(neighbour)) AS pool"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
+    )
+    size = F.size("pool")
+    first = (hash_fraction("first", "id", "draw") * size).cast("int")
+    second = (first + 1 + (hash_fraction("second", "id", "draw") * (size - 1)).cast("int")) % size
+    ends = (F.get("pool", first).alias("src"), F.get("pool", second).alias("dst"))
+    return undirected(pools.select("degree_band", *ends))

@@ -27,7 +27,7 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     vertices = snapshot(degrees(edges))
     correlation = F.try_divide(F.covar_pop("degree", "neighbour_degree"), F.var_pop("degree"))
     figures = [
-        vertices.agg(F.max("degree").alias("max_degree"), F.expr("sum(degree * (degree - 1) div 2) AS paths")),
+        vertices.selectExpr("max(degree) AS max_degree", "sum(degree * (degree - 1) div 2) AS paths"),
         triangles(edges).agg(F.count("*").alias("triangles")),
         ENDS.attach(edges, vertices).selectExpr(_FROM_BOTH_ENDS).agg(correlation.alias("assortativity")),
     ]
@@ -46,7 +46,10 @@ def degree_profile(edges: DataFrame) -> DataFrame:
         edge_degrees(edges)
         .selectExpr(_FROM_BOTH_ENDS)
         .groupBy("degree")
-        .agg(F.expr("count(1) div degree AS vertices"), F.avg("neighbour_degree").alias("mean_neighbour_degree"))
+        .agg(
+            F.expr("count(1) div degree AS vertices"),
+            F.avg("neighbour_degree").alias("mean_neighbour_degree"),
+        )
     )
     # m edges allow at most 2 sqrt(m) different degrees, few enough for a single window.
     downwards = Window.orderBy(F.desc("degree"))

@@ -55,52 +55,63 @@ def edge_gains(edges: DataFrame, k: int) -> DataFrame:
     if check_k(k) < 3:
         raise ValueError("every edge is in the 2-truss already")
     edges = snapshot(edges)
-    outer = truss_subgraph(edges, k - 1).saved()
+    pruned = truss_subgraph(edges, k - 1).saved()
+    outer = Subgraph(pruned.triangles, pruned.edges).saved()
     shell = snapshot(_shell_layers(outer, k))
-    layered = snapshot(
-        SIDES.attach(outer.triangles, shell, how="left")
-        .selectExpr("a", "b", "c", "map('ab', ab_layer, 'ac', ac_layer, 'bc', bc_layer) AS layers")
-        .where("array_min(map_values(layers)) IS NOT NULL")
-    )
+    shaky_sides = _shaky_sides(outer.triangles, shell)
 
-    corners = shared_groups(neighbourhoods(outer.edges), k - 2)
-    absent = lookup_join(corners, edges, _EDGE, "left_anti").toDF(*_CANDIDATE, "corner", "degree")
-    new_triangles = snapshot(sorted_corners(absent, [*_CANDIDATE, "corner"], _CANDIDATE))
-    touched = lookup_join(SIDES.explode(new_triangles, *_CANDIDATE).drop("role"), shell, _EDGE, "left_semi")
-    sides = SIDES.explode(layered, "*").where("layers[role] IS NOT NULL")
-    dependants = snapshot(_dependants(sides))
+    new_triangles = snapshot(_new_triangles(outer.edges, edges, k))
+    helped = lookup_join(SIDES.explode(new_triangles, *_CANDIDATE).drop("role"), shell, _EDGE, "left_semi")
+    dependants = snapshot(_dependants(shaky_sides))
     hopefuls = closure(
-        touched, lambda saved: lookup_join(saved, dependants, _EDGE).selectExpr(*_CANDIDATE, "dependant.*")
+        helped, lambda saved: lookup_join(saved, dependants, _EDGE).select(*_CANDIDATE, "dependant.*")
     )
 
+    # A trial holds the old triangles whose shell sides are all hopeful. Their other sides are safe.
     old_triangles = (
-        lookup_join(hopefuls, sides.selectExpr(*_EDGE, "a", "b", "c", "size(array_compact(map_values(layers))) AS shaky"), _EDGE)
-        .groupBy(*_CANDIDATE, "a", "b", "c", "shaky")
+        lookup_join(hopefuls, shaky_sides.select(*_EDGE, "a", "b", "c", "shell_sides"), _EDGE)
+        .groupBy(*_CANDIDATE, "a", "b", "c", "shell_sides")
         .count()
-        .where("count = shaky")
-        .drop("count", "shaky")
+        .where("count = shell_sides")
+        .select(*new_triangles.columns)
     )
-    new_edges = touched.selectExpr(*_CANDIDATE, "new_src AS src", "new_dst AS dst").distinct()
-    trials = Subgraph(union_all([hopefuls, new_edges]), union_all([old_triangles, new_triangles]), _CANDIDATE)
+    new_edges = helped.selectExpr(*_CANDIDATE, "new_src AS src", "new_dst AS dst").distinct()
+    trials = Subgraph(old_triangles.union(new_triangles), hopefuls.unionByName(new_edges), _CANDIDATE)
     return peel(trials, k - 2).edges.where("src <> new_src OR dst <> new_dst").select(*_CANDIDATE, *_EDGE)
 
 
 def _shell_layers(outer: Subgraph, k: int) -> DataFrame:
-    """The edges that pruning from level k - 1 to k removes, with the round as their ``layer``."""
-    layers = [outer.edges.selectExpr(*_EDGE, "0 AS layer").where("false")]
+    """The edges that pruning from k - 1 to k removes, with the number of the round as ``layer``."""
+    layers = [outer.edges.selectExpr(*_EDGE, "0 AS layer").limit(0)]
     for pruning in peel_rounds(outer, k - 2):
         layers.append(pruning.removed.select(*_EDGE, F.lit(pruning.number).alias("layer")))
     return union_all(layers)
 
 
-def _dependants(sides: DataFrame) -> DataFrame:
-    """Per shell edge, each ``dependant``: a later-pruned side of a triangle that this edge broke."""
-    breakers = sides.where("layers[role] = array_min(map_values(layers))").selectExpr(
-        "a", "b", "c", "layers", "struct(src, dst) AS breaker", "layers[role] AS broken_in"
+def _shaky_sides(found: DataFrame, shell: Snapshot) -> DataFrame:
+    """A row per shell edge ``(src, dst)`` and triangle on it, with the layers of all three sides."""
+    layered = snapshot(
+        SIDES.attach(found, shell, how="left")
+        .withColumn("shell_sides", F.expr("size(array_compact(array(ab_layer, ac_layer, bc_layer)))"))
+        .where("shell_sides > 0")
     )
+    return SIDES.explode(layered, "*").where(f"{SIDES.own('layer')} IS NOT NULL")
+
+
+def _new_triangles(outer_edges: DataFrame, edges: Snapshot, k: int) -> DataFrame:
+    """The triangles that each absent edge would close, for those that would close enough."""
+    corners = lookup_join(shared_groups(neighbourhoods(outer_edges), k - 2), edges, _EDGE, "left_anti")
+    candidates = corners.withColumnsRenamed(dict(zip(_EDGE, _CANDIDATE)))
+    return sorted_corners(candidates, [*_CANDIDATE, "group_id"], _CANDIDATE)
+
+
+def _dependants(shaky_sides: DataFrame) -> DataFrame:
+    """Per shell edge, each ``dependant``: a later-pruned side of a triangle that this edge broke."""
+    broken_in = "least(ab_layer, ac_layer, bc_layer)"
+    breakers = shaky_sides.where(f"{SIDES.own('layer')} = {broken_in}")
     return (
-        SIDES.explode(breakers, "*")
-        .where("layers[role] > broken_in")
+        SIDES.explode(breakers, "struct(src, dst) AS breaker", "ab_layer", "ac_layer", "bc_layer")
+        .where(f"{SIDES.own('layer')} > {broken_in}")
         .selectExpr("breaker.*", "struct(src, dst) AS dependant")
         .distinct()
     )

@@ -22,8 +22,8 @@ def loss_without_vertices(graph: TrussedGraph, suspended: DataFrame) -> DataFram
     """
     gone = snapshot(suspended.select("id").distinct())
     intact = Subgraph(
-        ENDS.attach(graph.truss.edges, gone, how="left_anti"),
         CORNERS.attach(graph.truss.triangles, gone, how="left_anti"),
+        ENDS.attach(graph.truss.edges, gone, how="left_anti"),
     )
     pieces = truss_members(peel(intact, graph.k - 2).edges).withColumnRenamed("truss_id", "piece")
     return (
@@ -48,9 +48,8 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
     The collapse after the loss of each unit is then played through, all of them side by side.
     """
     truss = truss_subgraph(edges, k).saved()
-    spare = snapshot(truss.support().selectExpr("src", "dst", f"support - {k - 2} AS spare"))
-    membership = snapshot(_units(truss.triangles, spare))
-    units = snapshot(membership.groupBy("unit").agg(F.count("*").alias("edges"), F.max("spare").alias("spare")))
+    membership = snapshot(_units(truss, k))
+    units = membership.groupBy("unit").agg(F.count("*").alias("edges"), F.max("spare").alias("spare"))
     bonds = (
         SIDES.attach(truss.triangles, membership.project("src", "dst", "unit"))
         .groupBy(F.expr("array_distinct(sort_array(array(ab_unit, ac_unit, bc_unit))) AS bond"))
@@ -59,48 +58,47 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
         .withColumn("unit", F.explode("bond"))
     )
     losses = (
-        union_all([units, *_knock_on_losses(units, snapshot(bonds))])
-        .groupBy("unit")
-        .agg((F.max(F.when(F.isnotnull("spare"), F.col("edges"))) + F.zeroifnull(F.max("lost")) - 1).alias("followers"))
+        _collapses(snapshot(units), snapshot(bonds))
+        .groupBy(F.col("cause").alias("unit"))
+        .agg(F.expr("sum(edges) - 1 AS followers"))
     )
     return lookup_join(membership, losses, ["unit"]).select("src", "dst", "followers")
 
 
-def _units(found: DataFrame, spare: Snapshot) -> DataFrame:
-    """``(src, dst, spare, unit)``, where tight edges that share a triangle have the same unit."""
-    numbered = snapshot(spare.withColumn("id", F.monotonically_increasing_id()))
-    tight = numbered.where("spare = 0").drop("spare")
+def _units(truss: Subgraph, k: int) -> DataFrame:
+    """Each edge with the triangles it has to ``spare`` and the number of its ``unit``."""
+    rated = snapshot(
+        truss.support().selectExpr(
+            "src", "dst", f"support - {k - 2} AS spare", "monotonically_increasing_id() AS id"
+        )
+    )
     links = (
-        SIDES.attach(found, tight, how="left")
+        SIDES.attach(truss.triangles, rated.where("spare = 0").drop("spare"), how="left")
         .selectExpr("least(ab_id, ac_id, bc_id) AS src", "explode(array(ab_id, ac_id, bc_id)) AS dst")
         .where("src < dst")
     )
-    merged = numbered.join(connected_components(links), "id", "left")
+    merged = rated.join(connected_components(links), "id", "left")
     return merged.selectExpr("src", "dst", "spare", "coalesce(component, id) AS unit")
 
 
-def _knock_on_losses(units: Snapshot, bonds: Snapshot) -> list[DataFrame]:
-    """Tables of ``(unit, lost)``, in which a unit's largest entry counts the other edges it takes along.
+def _collapses(units: Snapshot, bonds: Snapshot) -> DataFrame:
+    """``(cause, edges)`` for every unit that falls when the unit ``cause`` is lost, itself included.
 
-    ``bonds`` lists, under each of their units, the sets of units that share ``triangles``.
+    ``bonds`` lists, under each of their units, the sets of units that share ``triangles``. A cause
+    drops out of the loop as soon as its collapse stops spreading.
     """
-    waves = []
+    waves = [units.selectExpr("unit AS cause", "edges")]
     fallen = units.selectExpr("unit AS cause", "unit")
     while True:
         broken = lookup_join(fallen, bonds, ["unit"]).select("cause", "bond", "triangles").distinct()
         damage = (
             union_all([broken.selectExpr("cause", "explode(bond) AS unit", "triangles"), fallen])
             .groupBy("cause", "unit")
-            .agg(F.sum("triangles").alias("triangles"), F.expr("bool_and(triangles IS NOT NULL) AS is_new"))
+            .agg(F.sum("triangles").alias("lost"), F.expr("bool_and(triangles IS NOT NULL) AS is_new"))
         )
-        down = snapshot(lookup_join(damage, units, ["unit"]).where("triangles > spare"), new=F.count_if("is_new"))
+        down = snapshot(lookup_join(damage, units, ["unit"]).where("lost > spare"), new=F.count_if("is_new"))
         if not down.metrics["new"]:
-            return waves or [units.selectExpr("unit", "0 AS lost")]
-        spreading = snapshot(
-            down.where("unit <> cause")
-            .groupBy("cause")
-            .agg(F.sum("edges").alias("lost"), F.bool_or("is_new").alias("spreads"))
-            .where("spreads")
-        )
-        waves.append(spreading.selectExpr("cause AS unit", "lost"))
+            return union_all(waves)
+        waves.append(down.where("is_new").select("cause", "edges"))
+        spreading = waves[-1].select("cause").distinct()
         fallen = lookup_join(down, spreading, ["cause"], "left_semi").select("cause", "unit")

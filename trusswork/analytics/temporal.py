@@ -30,11 +30,17 @@ def truss_evolution(records: DataFrame, k: int) -> DataFrame:
     by = ["month_start"]
     edges = simplify(records.withColumn("month_start", utc_month("seen_at")), by=by)
     members = truss_members(k_truss(edges, k, by), by)
-    month_before = members.selectExpr("add_months(month_start, 1) AS month_start", "id", "truss_id AS previous_id")
+    month_before = members.selectExpr(
+        "add_months(month_start, 1) AS month_start", "id", "truss_id AS previous_id"
+    )
     handovers = snapshot(
-        members.join(month_before, [*by, "id"]).groupBy(*by, "truss_id", "previous_id").agg(F.count("*").alias("shared"))
+        members.join(month_before, [*by, "id"])
+        .groupBy(*by, "truss_id", "previous_id")
+        .agg(F.count("*").alias("shared"))
+    )
+    onward = handovers.selectExpr(
+        "add_months(month_start, -1) AS month_start", "previous_id AS truss_id", "truss_id AS next_id"
     )
-    onward = handovers.selectExpr("add_months(month_start, -1) AS month_start", "previous_id AS truss_id", "truss_id AS next_id")
     return union_all([members, handovers, onward]).groupBy(*by, "truss_id").agg(
         F.count("id").alias("members"),
         F.count("previous_id").alias("predecessors"),

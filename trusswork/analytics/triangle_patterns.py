@@ -1,16 +1,15 @@
-"""Triangles seen through the direction, weight and timing of the contacts behind them."""
+"""Triangles seen through the direction and weight of the contacts behind them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.functions.dates import MICROS_PER_HOUR
 from trusswork.operators.incidence import SIDES
-from trusswork.operators.records import directed_edges, distinct_records, weighted_edges
+from trusswork.operators.records import directed_edges, weighted_edges
 from trusswork.operators.triangles import triangles
-from trusswork.plans.ordering import Sequenced, top_rows
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.ordering import top_rows
+from trusswork.plans.snapshots import snapshot
 from trusswork.plans.tallies import tally
 
 TRIANGLE_KINDS = (
@@ -23,9 +22,6 @@ TRIANGLE_KINDS = (
     "all_mutual",
 )
 
-# Steps of the sweep in timed_cycles, in the order in which they apply when they share an instant.
-_CLOSING, _MIDDLE, _START, _EXPIRY = range(4)
-
 
 def directed_triangle_census(records: DataFrame) -> DataFrame:
     """Count the triangles of each of the :data:`TRIANGLE_KINDS`: ``(kind, triangles)``.
@@ -62,63 +58,3 @@ def heaviest_triangles(records: DataFrame, count: int) -> DataFrame:
         "a", "b", "c", "least(ab_total_weight, ac_total_weight, bc_total_weight) AS strength"
     )
     return top_rows(weighed, [F.desc("strength"), "a", "b", "c"], count)
-
-
-def timed_cycles(records: DataFrame, hours: int) -> DataFrame:
-    """Count the contacts a -> b -> c -> a that follow each other in time within ``hours``.
-
-    Returns ``(a, b, c, circuits, first_start)``. Busy pairs have too many combinations of contacts
-    to list, so each triple's contacts are swept once in time order and counted by running sums.
-    """
-    span = hours * MICROS_PER_HOUR
-    # A circuit ends in the slot where it starts or in the next, so contacts also serve the slot before.
-    contacts = snapshot(
-        distinct_records(records.where("seen_at IS NOT NULL"), "seen_at")
-        .groupBy("src", "dst", F.unix_micros("seen_at").alias("at"))
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", f"(at - pmod(at, {span})) div {span} AS own_slot")
-        .selectExpr("* EXCEPT (own_slot)", "stack(2, own_slot, true, own_slot - 1, false) AS (slot, may_start)")
-    )
-    triple = ["a", "b", "c"]
-    swept = (
-        Sequenced.of(_sweep_steps(contacts, span), [*triple, "slot"], ["moment", "step"])
-        .with_running_sums(middles=F.expr(f"if(step = {_MIDDLE}, copies, 0)"))
-        .where(f"step <> {_MIDDLE}")
-        .with_running_sums(
-            closings=F.expr(f"if(step = {_CLOSING}, copies, 0)"),
-            endings=F.expr(f"if(step = {_CLOSING}, copies * middles, 0)"),
-        )
-    )
-    # A start completes the endings that close before it expires, less those begun by an earlier middle.
-    sign = f"if(step = {_EXPIRY}, 1, -1)"
-    circuits = f"copies * (sum({sign} * endings) - min(middles) * sum({sign} * closings)) AS circuits"
-    return (
-        swept.rows.where(f"step >= {_START}")
-        .groupBy(*triple, "at", "copies")
-        .agg(F.expr(circuits))
-        .where("circuits > 0")
-        .groupBy(*triple)
-        .agg(F.sum("circuits").alias("circuits"), F.timestamp_micros(F.min("at")).alias("first_start"))
-    )
-
-
-def _sweep_steps(contacts: Snapshot, span: int) -> DataFrame:
-    """Lay out the contacts along each directed 3-cycle of a slot, from each of its three corners."""
-    edges = snapshot(directed_edges(contacts, by=["slot"]))
-    legs = snapshot(
-        SIDES.attach(snapshot(triangles(edges, by=["slot"])), edges, by=["slot"])
-        .selectExpr(
-            "slot",
-            """stack(2, a, b, c, least(ab_flow, bc_flow, -ac_flow) >= 0,
-                        a, c, b, greatest(ab_flow, bc_flow, -ac_flow) <= 0) AS (x, y, z, passable)""",
-        )
-        .where("passable")
-        .selectExpr("slot", "stack(3, x, y, z, y, z, x, z, x, y) AS (a, b, c)")
-        .selectExpr("*", f"stack(3, a, b, {_START}, b, c, {_MIDDLE}, c, a, {_CLOSING}) AS (src, dst, leg)")
-    )
-    return (
-        legs.join(contacts, ["slot", "src", "dst"])
-        .where(f"may_start OR leg <> {_START}")
-        .selectExpr("*", f"explode(if(leg = {_START}, array({_START}, {_EXPIRY}), array(leg))) AS step")
-        .selectExpr("a", "b", "c", "slot", "step", "at", "copies", f"at + if(step = {_EXPIRY}, {span}, 0) AS moment")
-    )

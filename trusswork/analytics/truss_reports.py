@@ -37,7 +37,8 @@ class TrussedGraph:
     @classmethod
     def of(cls, edges: DataFrame, k: int) -> TrussedGraph:
         edges = snapshot(edges)
-        truss = truss_subgraph(edges, k)
+        pruned = truss_subgraph(edges, k)
+        truss = Subgraph(pruned.triangles, snapshot(pruned.edges))
         return cls(k, edges, truss, truss_members(truss.edges))
 
     def member_stakes(self) -> DataFrame:

@@ -21,7 +21,7 @@ from trusswork.operators.truss import check_k
 from trusswork.queries.catalog import all_queries
 from trusswork.session import build_session
 from trusswork.sources.edge_lists import FORMATS, ID_TYPES, read_edges
-from trusswork.sources.results import publish
+from trusswork.sources.results import check_output, publish
 from trusswork.sources.tables import CHANGE_SCHEMA, RECORD_SCHEMA
 from trusswork.streaming.components import ComponentTracker
 from trusswork.streaming.edges import EdgeCollector
@@ -55,13 +55,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trusswork", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 
     def command(name: str, run: Callable, summary: str, *paths: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(
             name, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         sub.set_defaults(run=run)
-        sub.add_argument("--conf", **_PAIRS, help="a Spark setting")
+        sub.add_argument("--conf", **pairs, help="a Spark setting")
         for path in paths:
             sub.add_argument(path)
         return sub
@@ -70,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     trusses = command("trusses", file_jobs.find_trusses, "write the edges of every truss", *files)
     triangles = command("triangles", file_jobs.find_triangles, "write every triangle", *files)
     components = command("components", file_jobs.find_components, "label every vertex", *files)
-    resumable = command("resumable", run_resumable, "a truss run that can be restarted", *files, "progress_path")
+    resumable = command("resumable", run_resumable, "a restartable truss run", *files, "progress_path")
     stages = command("stages", _stages, "a truss run that keeps every stage", "input_path", "stages_path")
     query = command("query", _query, "run a ready-made query", "name", "data_dir", "output_path")
     stream = command("stream", _stream, "follow a folder of arriving files")
@@ -90,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     resumable.add_argument("--pause-after", type=int, help="stop after this many pruning rounds")
 
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the output")
-    query.add_argument("--set", **_PAIRS, dest="settings", help="an option of the query, such as k=5")
+    query.add_argument("--set", **pairs, dest="settings", help="an option of the query, such as k=5")
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {inspect.getdoc(function)}" for name, function in all_queries().items()
     )
@@ -119,7 +120,7 @@ def _query(
 ) -> None:
     if name not in all_queries():
         raise ValueError(f"there is no query {name!r}; see 'trusswork query --help'")
-    file_jobs.check_output(spark, output_path, overwrite, data_dir)
+    check_output(spark, output_path, overwrite, data_dir)
     result = all_queries()[name](spark, data_dir, **{key: _typed(text) for key, text in settings})
     publish(result, output_path, format, overwrite=overwrite)
 
@@ -172,6 +173,3 @@ def _typed(text: str) -> int | float | datetime | str:
         is_naive = isinstance(value, datetime) and value.tzinfo is None
         return value.replace(tzinfo=timezone.utc) if is_naive else value
     return text
-
-
-_PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}

@@ -13,18 +13,31 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_ROWS = 100_000
+
 
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's edges ``(src, dst)`` into ``(id, root)``, the smallest id each one reaches."""
+    """Turn a partition's edges ``(src, dst)`` into ``(id, root)``, the smallest id each one reaches.
+
+    Columns before ``src`` and ``dst`` tell graphs apart, and lead the output as well.
+    """
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
-    ends = pa.concat_arrays([batch.column(name) for name in ("src", "dst") for batch in batches])
+    by = batches[0].schema.names[:-2]
+    ends = pa.concat_arrays(
+        [
+            pa.StructArray.from_arrays(batch.select([*by, end]).columns, [*by, "id"])
+            for end in ("src", "dst")
+            for batch in batches
+        ]
+    )
     ranks = _dense_ranks(ends)
     position = np.empty(ranks.max() + 1, dtype=np.int64)
     position[ranks] = np.arange(len(ranks))
-    roots = _smallest_reachable(*np.split(ranks, 2), len(position))
-    yield from pa.table({"id": ends.take(position), "root": ends.take(position[roots])}).to_batches(100_000)
+    vertices = pa.Table.from_struct_array(ends.take(position))
+    roots = vertices["id"].take(_smallest_reachable(*np.split(ranks, 2), len(vertices)))
+    yield from vertices.append_column("root", roots).to_batches(_BATCH_ROWS)
 
 
 def _dense_ranks(values: pa.Array) -> np.ndarray:

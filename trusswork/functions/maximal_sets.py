@@ -45,6 +45,7 @@ def _maximal_cliques(edges: Iterable[tuple], min_size: int) -> Iterator[list]:
             continue
         pivot = max(candidates | excluded, key=lambda vertex: len(candidates & neighbours[vertex]))
         for vertex in candidates - neighbours[pivot]:
-            branches.append(([*clique, vertex], candidates & neighbours[vertex], excluded & neighbours[vertex]))
+            around = neighbours[vertex]
+            branches.append(([*clique, vertex], candidates & around, excluded & around))
             candidates.remove(vertex)
             excluded.add(vertex)

@@ -13,7 +13,9 @@ from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.tables import CHANGE_SCHEMA
 
 _PAIR = ["src", "dst"]
-_SCHEMA = "src bigint, dst bigint, present boolean, was_present boolean, changed_at timestamp, change_id bigint"
+_SCHEMA = (
+    "src bigint, dst bigint, present boolean, was_present boolean, changed_at timestamp, change_id bigint"
+)
 
 
 class EdgeStore:

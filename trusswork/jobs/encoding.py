@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from trusswork.jobs.file_jobs import check_output
-from trusswork.operators.incidence import ENDS
+from pyspark.sql import DataFrame, SparkSession
+
+from trusswork.operators.incidence import ENDS, Incidence
 from trusswork.plans.ordering import numbered
 from trusswork.plans.snapshots import measured, snapshot
-from trusswork.sources.results import publish
+from trusswork.sources.results import check_output, publish
 
 
 def encode_names(edges: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
@@ -29,3 +30,16 @@ def encode_names(edges: DataFrame, output_path: str, overwrite: bool = False) ->
     )
     publish(encoded.select("src", "dst"), f"{output_path}/edges", overwrite=overwrite)
     return encoded
+
+
+def read_encoded_edges(spark: SparkSession, path: str) -> DataFrame:
+    """The integer edge list that :func:`encode_names` wrote to ``path``."""
+    return spark.read.parquet(f"{path}/edges")
+
+
+def decode_names(result: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Translate the vertex numbers in ``columns`` back, by the dictionary that was written to ``path``."""
+    dictionary = measured(result.sparkSession.read.parquet(f"{path}/dictionary"))
+    vertices = Incidence(("number",), {column: (column,) for column in columns})
+    named = vertices.attach(snapshot(result), dictionary, how="left")
+    return named.withColumns({column: named[f"{column}_name"] for column in columns}).select(*result.columns)

@@ -6,6 +6,7 @@ and returns that result as read back. ``read_options`` are those of :func:`truss
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -20,8 +21,7 @@ from trusswork.operators.triangles import triangles
 from trusswork.operators.truss import check_k, trusses
 from trusswork.plans.snapshots import scratch_scope, snapshot
 from trusswork.sources.edge_lists import FORMATS, read_edges
-from trusswork.sources.folders import Folder
-from trusswork.sources.results import publish
+from trusswork.sources.results import check_output, publish
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ def find_trusses(
     **read_options: Any,
 ) -> JobResult:
     """Write ``(truss_id, src, dst)`` for every edge of the k-truss."""
-    check_k(k)
-    return _run(spark, input_path, output_path, lambda edges: trusses(edges, k, max_rounds=max_rounds), overwrite, read_options)
+    compute = functools.partial(trusses, k=check_k(k), max_rounds=max_rounds)
+    return _run(spark, input_path, output_path, compute, overwrite, read_options)
 
 
 def find_triangles(
@@ -66,7 +66,8 @@ def find_components(
     **read_options: Any,
 ) -> JobResult:
     """Write ``(id, component)`` for every vertex, or nothing if the labels don't settle in time."""
-    return _run(spark, input_path, output_path, lambda edges: connected_components(edges, max_rounds=max_rounds), overwrite, read_options)
+    compute = functools.partial(connected_components, max_rounds=max_rounds)
+    return _run(spark, input_path, output_path, compute, overwrite, read_options)
 
 
 def export_all_formats(result: DataFrame, output_path: str, overwrite: bool = False) -> dict[str, DataFrame]:
@@ -79,17 +80,6 @@ def export_all_formats(result: DataFrame, output_path: str, overwrite: bool = Fa
         return {format: publish(rows, path, format, overwrite=overwrite) for format, path in paths.items()}
 
 
-def check_output(spark: SparkSession, output_path: str, overwrite: bool, input_path: str | None = None) -> None:
-    """Refuse an output that exists without leave to overwrite it, or that overlaps the input."""
-    output = Folder(spark, output_path)
-    if not overwrite and output.exists():
-        raise FileExistsError(f"{output_path} exists; ask to overwrite it or choose another folder")
-    if input_path is not None:
-        source = Folder(spark, input_path)
-        if output.holds(source) or source.holds(output):
-            raise ValueError(f"the output {output_path} must lie apart from the input {input_path}")
-
-
 def _run(
     spark: SparkSession,
     input_path: str,
@@ -101,7 +91,8 @@ def _run(
     check_output(spark, output_path, overwrite, input_path)
     with scratch_scope(spark):
         edges, null_end_lines = _simplify_and_count(read_edges(spark, input_path, **read_options))
-        log.log(logging.WARNING if null_end_lines else logging.INFO, "%d lines have a null end", null_end_lines)
+        severity = logging.WARNING if null_end_lines else logging.INFO
+        log.log(severity, "%d lines of %s have a null end", null_end_lines, input_path)
         format, sep = read_options.get("format", "text"), read_options.get("sep")
         return JobResult(publish(compute(edges), output_path, format, sep, overwrite), null_end_lines)
 
@@ -113,4 +104,4 @@ def _simplify_and_count(raw: DataFrame) -> tuple[DataFrame, int]:
         raw.selectExpr(f"{pair} AS pair").select("pair.*").groupBy("src", "dst").count(),
         bad=total(F.expr("if(src IS NULL, count, 0)")),
     )
-    return pairs.where("src < dst").drop("count"), pairs.metrics["bad"]
+    return pairs.narrow("src < dst").project("src", "dst"), pairs.metrics["bad"]

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from trusswork.jobs.edge_store import EdgeStore
 from trusswork.operators.changes import support_differences
 from trusswork.operators.incidence import SIDES
-from trusswork.operators.peeling import Subgraph, peel
 from trusswork.operators.triangles import edge_support, triangles, triangles_through
-from trusswork.operators.truss import check_k, label_trusses, truss_members
-from trusswork.plans.snapshots import scratch_scope, snapshot
+from trusswork.operators.truss import check_k, label_trusses, truss_from_triangles, truss_members
+from trusswork.plans.snapshots import scratch_scope
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.ledger import Ledger
 
+_PAIR = ["src", "dst"]
+
 
 class SupportTable:
     """The triangle support of every edge, updated from the triangles that changes make and break."""
@@ -25,7 +26,7 @@ class SupportTable:
     def __init__(self, store: EdgeStore, path: str) -> None:
         self._store = store
         schema = "src bigint, dst bigint, old_support bigint, new_support bigint"
-        self._table = BatchTable(store.spark, path, schema, key=["src", "dst"])
+        self._table = BatchTable(store.spark, path, schema, key=_PAIR)
 
     def refresh(self, batch: int) -> DataFrame:
         """Apply and return ``(src, dst, old_support, new_support)`` for the pairs whose support moved."""
@@ -35,15 +36,15 @@ class SupportTable:
             raise ValueError(f"refresh batch {batch - 1} before batch {batch}")
         with scratch_scope(self._store.spark):
             if batch == 0:
-                support = edge_support(self._store.edges(as_of=0).select("src", "dst"))
-                moved = support.selectExpr("src", "dst", "bigint(NULL) AS old_support", "support AS new_support")
+                support = edge_support(self._store.edges(as_of=0).select(*_PAIR))
+                moved = support.selectExpr(*_PAIR, "bigint(NULL) AS old_support", "support AS new_support")
             else:
                 moved = support_differences(self.read(), self._store.delta(batch))
             return self._table.write(batch, moved)
 
     def read(self) -> DataFrame:
         """``(src, dst, support)`` for the current edges."""
-        return self._table.read().dropna(subset="new_support").selectExpr("src", "dst", "new_support AS support")
+        return self._table.read().selectExpr(*_PAIR, "new_support AS support").dropna()
 
 
 class TrussTracker:
@@ -57,17 +58,21 @@ class TrussTracker:
         self._store = store
         self._k = check_k(k)
         Ledger(store.spark, path).claim(k=self._k)
-        self._triangles = BatchTable(store.spark, f"{path}/triangles", "a bigint, b bigint, c bigint", key=["a", "b", "c"])
+        self._triangles = BatchTable(
+            store.spark, f"{path}/triangles", "a bigint, b bigint, c bigint", key=["a", "b", "c"]
+        )
 
     def truss_edges(self, batch: int) -> DataFrame:
-        edges = snapshot(self._store.edges(as_of=batch).select("src", "dst"))
+        edges = self._store.edges(as_of=batch).select(*_PAIR)
         if batch not in self._triangles:
-            follows_on = batch - 1 in self._triangles
-            found = triangles_through(self._store.delta(batch).added, edges) if follows_on else triangles(edges)
+            if batch - 1 in self._triangles:
+                found = triangles_through(self._store.delta(batch).added, edges)
+            else:
+                found = triangles(edges)
             self._triangles.write(batch, found)
         ever = self._triangles.read(before=batch + 1)
         intact = SIDES.attach(ever, self._store.removed_edges(as_of=batch), how="left_anti")
-        return peel(Subgraph(edges, intact), self._k - 2).edges
+        return truss_from_triangles(edges, intact, self._k)
 
 
 class MembershipTable:
@@ -103,7 +108,8 @@ class PublishedTrusses:
     def refresh(self, batch: int) -> DataFrame:
         """Publish and return ``(truss_id, src, dst)`` as of the batch."""
         with scratch_scope(self._versions.spark):
-            return self._versions.ensure(f"{batch:012d}", lambda: label_trusses(self._tracker.truss_edges(batch)))
+            version = f"{batch:012d}"
+            return self._versions.ensure(version, lambda: label_trusses(self._tracker.truss_edges(batch)))
 
     def read(self) -> DataFrame:
         """The latest complete version. If there is none, that of the starting graph is published."""

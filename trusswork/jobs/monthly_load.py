@@ -28,22 +28,19 @@ class MonthlyGraph:
         self._spark = spark
         self.edges = BatchTable(spark, f"{path}/edges", "src bigint, dst bigint")
         self.vertices = BatchTable(spark, f"{path}/vertices", "id bigint")
-        self.log = BatchTable(spark, f"{path}/log", ", ".join(["month_start date", *(f"{name} bigint" for name in _COUNTS)]))
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        self.log = BatchTable(spark, f"{path}/log", f"month_start date, {counts}")
 
     def load(self, records: DataFrame, most_loads: int | None = None) -> int:
         """Run the unfinished loads by UTC month of ``loaded_at``, oldest first, and count them."""
-        month = F.col("month")
-        months = (
-            records.select(utc_month("loaded_at").alias("month"))
-            .distinct()
-            .select(F.unix_date(month), F.unix_date(F.add_months(month, 1)))
-            .collect()
-        )
-        due = [(first_day, end_day) for first_day, end_day in sorted(months) if first_day not in self.log][:most_loads]
-        for first_day, end_day in due:
-            start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in (first_day, end_day))
+        month = utc_month("loaded_at")
+        months = records.select(F.unix_date(month), F.unix_date(F.add_months(month, 1))).distinct().collect()
+        due = [days for days in sorted(months) if days[0] not in self.log][:most_loads]
+        for days in due:
+            start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in days)
+            arrivals = records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
             with scratch_scope(self._spark):
-                self._load_month(first_day, records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+                self._load_month(days[0], arrivals)
         return len(due)
 
     def _load_month(self, first_day: int, records: DataFrame) -> None:
@@ -60,4 +57,5 @@ class MonthlyGraph:
             graph.selectExpr("1 AS total_edges"),
         ]
         month_start = F.date_from_unix_date(F.lit(first_day)).alias("month_start")
-        self.log.write(first_day, union_all(counted).agg(month_start, *(total(name).alias(name) for name in _COUNTS)))
+        entry = union_all(counted).agg(month_start, *(total(name).alias(name) for name in _COUNTS))
+        self.log.write(first_day, entry)

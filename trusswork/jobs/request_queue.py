@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.jobs.file_jobs import check_output
 from trusswork.operators.decomposition import bounded_triangles
 from trusswork.operators.peeling import Subgraph, peel_rounds
 from trusswork.operators.truss import truss_members, truss_sizes
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
-from trusswork.sources.results import publish
+from trusswork.sources.results import check_output, publish
 
-# Runs for different k are pruned side by side, and this bounds how often the graph is multiplied.
-MOST_DISTINCT_K = 1_000
+# This many values of k are pruned side by side, which bounds how often the graph is multiplied.
+_KS_AT_ONCE = 8
 
 
-def run_requests(edges: DataFrame, requests: DataFrame, output_path: str, overwrite: bool = False) -> DataFrame:
+def run_requests(
+    edges: DataFrame, requests: DataFrame, output_path: str, overwrite: bool = False
+) -> DataFrame:
     """Serve requests ``(run_id, k_text, max_rounds)`` and return a report with a row for each.
 
     ``status`` is ``bad_k`` if the text is no integer from 2 up, ``round_limit`` if more rounds than
@@ -32,28 +33,21 @@ def run_requests(edges: DataFrame, requests: DataFrame, output_path: str, overwr
     check_output(spark, output_path, overwrite)
     with scratch_scope(spark):
         runs = snapshot(requests.select("run_id", _parsed_k(F.col("k_text")).alias("k"), "max_rounds"))
-        truss, rounds = _prune_side_by_side(snapshot(edges), _round_limits(runs))
-        outcomes = snapshot(
-            runs.join(rounds, "k", "left").selectExpr(
-                "run_id",
-                "k",
-                """CASE WHEN k IS NULL THEN 'bad_k'
-                        WHEN coalesce(rounds, 0) > max_rounds THEN 'round_limit'
-                        ELSE 'ok' END AS status""",
-            )
+        truss, rounds = _prune_for_each_k(snapshot(edges), _round_limits(runs))
+        status = (
+            F.when(F.isnull("k"), "bad_k")
+            .when(F.zeroifnull("rounds") > F.col("max_rounds"), "round_limit")
+            .otherwise("ok")
         )
-        served = outcomes.where("status = 'ok'").select("run_id", "k")
+        outcomes = snapshot(runs.join(rounds, "k", "left").select("run_id", "k", status.alias("status")))
         members = truss_members(truss, by=["k"])
-        labelled = lookup_join(truss, members.project("k", "id AS src", "truss_id"), ["k", "src"])
-        lookup_join(labelled, served, ["k"]).select("run_id", "truss_id", "src", "dst").write.parquet(
-            f"{output_path}/trusses", "overwrite" if overwrite else "errorifexists", partitionBy="run_id"
-        )
 
-        totals = truss_sizes(truss, members, by=["k"]).groupBy("k").agg(
-            F.sum("edges").alias("edges"), F.sum("vertices").alias("vertices"), F.count("*").alias("trusses")
+        labelled = lookup_join(truss, members.project("k", "id AS src", "truss_id"), ["k", "src"])
+        results = lookup_join(labelled, outcomes.narrow("status = 'ok'"), ["k"])
+        results.select("run_id", "truss_id", "src", "dst").write.partitionBy("run_id").parquet(
+            f"{output_path}/trusses", mode="overwrite" if overwrite else "errorifexists"
         )
-        counts = (f"if(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in totals.columns[1:])
-        report = outcomes.join(totals, "k", "left").selectExpr("run_id", "k", "status", *counts)
+        report = _report(outcomes, truss_sizes(truss, members, by=["k"]))
         return publish(report, f"{output_path}/report", overwrite=overwrite)
 
 
@@ -66,24 +60,42 @@ def _parsed_k(text: Column) -> Column:
 def _round_limits(runs: DataFrame) -> dict[int, float]:
     """The most generous limit on rounds for each k that is asked for."""
     limit = F.max(F.coalesce(F.col("max_rounds").cast("double"), F.lit(math.inf)))
-    limits = runs.dropna(subset="k").groupBy("k").agg(limit).take(MOST_DISTINCT_K + 1)
-    if len(limits) > MOST_DISTINCT_K:
-        raise ValueError(f"the queue asks for over {MOST_DISTINCT_K} different k; use the trussness table instead")
-    return dict(limits)
+    return dict(runs.dropna(subset="k").groupBy("k").agg(limit).collect())
+
+
+def _report(outcomes: DataFrame, sizes: DataFrame) -> DataFrame:
+    totals = {"edges": F.sum("edges"), "vertices": F.sum("vertices"), "trusses": F.count("*")}
+    per_k = sizes.groupBy("k").agg(*(value.alias(name) for name, value in totals.items()))
+    counts = (F.when(F.col("status") == "ok", F.zeroifnull(name)).alias(name) for name in totals)
+    return outcomes.join(per_k, "k", "left").select("run_id", "k", "status", *counts)
 
 
-def _prune_side_by_side(edges: Snapshot, limits: Mapping[int, float]) -> tuple[Snapshot, DataFrame]:
-    """Return the edges ``(k, src, dst)`` that are left and the ``(k, rounds)`` that removed any."""
+def _prune_for_each_k(edges: Snapshot, limits: Mapping[int, float]) -> tuple[Snapshot, DataFrame]:
+    """Return the edges ``(k, src, dst)`` that are left, and ``(k, rounds)`` where any were removed."""
+    # The first removals depend only on the support in the whole graph, which all runs share.
     support, cells = bounded_triangles(edges)
-    each_k = F.explode(F.lit(sorted(limits)).cast("array<int>"))
-    # The first round depends on nothing but the support in the whole graph, which all runs share.
-    rated = snapshot(edges.join(support, ["src", "dst"], "left").fillna({"level": 0})).withColumn("k", each_k)
-    passes = "level >= k - 2"
-    graph = Subgraph(rated.where(passes).drop("level"), cells.withColumn("k", each_k).where(passes).drop("level"), ["k"])
-    removals = [rated.where(f"NOT {passes}").selectExpr("k", "1 AS rounds")]
-    for pruning in peel_rounds(graph, F.col("k") - 2):
-        removals.append(pruning.removed.select("k", F.lit(pruning.number + 1).alias("rounds")))
-        graph = pruning.remaining
-        if pruning.number + 1 > max(limits.values()):
-            break
-    return snapshot(graph.edges), union_all(removals).groupBy("k").agg(F.max("rounds").alias("rounds"))
+    rated = snapshot(edges.join(support.sized_for_join(), ["src", "dst"], "left").fillna({"level": 0}))
+    weakest = rated.agg(F.min("level").alias("level"))
+    removals = [_for_each_k(weakest, limits).where("level < k - 2").selectExpr("k", "1 AS rounds")]
+
+    def strong_enough(rows: DataFrame, ks: Iterable[int]) -> DataFrame:
+        return _for_each_k(rows, ks).where("level >= k - 2").drop("level")
+
+    # Up to k = 3 those removals break no triangle, so nothing follows them.
+    left = [strong_enough(rated, (k for k in limits if k <= 3))]
+    deeper = sorted(k for k in limits if k > 3)
+    for first in range(0, len(deeper), _KS_AT_ONCE):
+        ks = deeper[first : first + _KS_AT_ONCE]
+        graph = Subgraph(strong_enough(cells, ks), strong_enough(rated, ks), ["k"])
+        for pruning in peel_rounds(graph, F.col("k") - 2):
+            rounds = pruning.number + 1
+            removals.append(pruning.removed.select("k", F.lit(rounds).alias("rounds")))
+            graph = pruning.remaining
+            if all(rounds > limits[k] for k in ks):
+                break
+        left.append(graph.edges)
+    return snapshot(union_all(left)), union_all(removals).groupBy("k").agg(F.max("rounds").alias("rounds"))
+
+
+def _for_each_k(rows: DataFrame, ks: Iterable[int]) -> DataFrame:
+    return rows.withColumn("k", F.explode(F.lit(sorted(ks)).cast("array<int>")))

@@ -9,7 +9,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trusswork.jobs.file_jobs import check_output
 from trusswork.operators.edges import simplify
 from trusswork.operators.peeling import Subgraph, peel_rounds
 from trusswork.operators.triangles import triangles
@@ -18,6 +17,7 @@ from trusswork.plans.snapshots import measured, scratch_scope
 from trusswork.sources.edge_lists import read_edges
 from trusswork.sources.folders import Folder, fingerprint
 from trusswork.sources.ledger import Ledger
+from trusswork.sources.results import check_output
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +54,15 @@ def run_resumable(
             truss_edges = _prune(progress, edges, k, pause_after)
             if pause_after is not None:
                 return None
-            _publish_at_once(progress.ensure("trusses", lambda: label_trusses(truss_edges)), output_path, marker)
+            result = progress.ensure("trusses", lambda: label_trusses(truss_edges))
+            _publish_at_once(result, output_path, marker)
     return spark.read.parquet(output_path)
 
 
 def _prune(progress: Ledger, edges: DataFrame, k: int, most_rounds: int | None) -> DataFrame:
     edges = measured(edges)
-    graph = Subgraph(edges, measured(progress.ensure("triangles", lambda: triangles(edges, min_degree=k - 1))))
+    found = progress.ensure("triangles", lambda: triangles(edges, min_degree=k - 1))
+    graph = Subgraph(measured(found), edges)
     saved = [folder for name, folder in progress.completed().items() if name.startswith(_REMOVED)]
     if saved:
         log.info("continuing after %d saved pruning rounds", len(saved))

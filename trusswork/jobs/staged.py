@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trusswork.operators.edges import degrees, simplify
-from trusswork.operators.incidence import SIDES
-from trusswork.operators.peeling import Subgraph, peel
+from trusswork.operators.peeling import Subgraph
 from trusswork.operators.triangles import triangles
-from trusswork.operators.truss import check_k, truss_members, truss_sizes
+from trusswork.operators.truss import check_k, truss_from_triangles, truss_members, truss_sizes
 from trusswork.plans.joins import union_all
 from trusswork.plans.snapshots import measured, scratch_scope
 from trusswork.plans.tallies import tally
@@ -20,7 +19,9 @@ from trusswork.sources.folders import fingerprint
 from trusswork.sources.ledger import Ledger
 
 
-def run_stages(spark: SparkSession, input_path: str, stages_path: str, k: int, **read_options: Any) -> DataFrame:
+def run_stages(
+    spark: SparkSession, input_path: str, stages_path: str, k: int, **read_options: Any
+) -> DataFrame:
     """Write each stage that isn't complete yet, and return ``(stage, row_count)`` for all of them.
 
     A stage is read with ``Ledger(spark, stages_path).read(stage)``. Stages that were saved for
@@ -32,12 +33,11 @@ def run_stages(spark: SparkSession, input_path: str, stages_path: str, k: int, *
     stages: dict[str, DataFrame] = {}
 
     def supported_edges() -> DataFrame:
-        support = Subgraph(stages["simple_edges"], stages["triangles"]).support()
+        support = Subgraph(stages["triangles"], stages["simple_edges"]).support()
         return support.where(F.col("support") >= k - 2)
 
     def truss_edges() -> DataFrame:
-        edges = measured(stages["supported_edges"].drop("support"))
-        return peel(Subgraph(edges, SIDES.attach(stages["triangles"], edges, how="left_semi")), k - 2).edges
+        return truss_from_triangles(stages["simple_edges"], measured(stages["triangles"]), k)
 
     recipes = {
         "simple_edges": lambda: simplify(read_edges(spark, input_path, **read_options)),

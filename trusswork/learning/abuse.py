@@ -72,4 +72,5 @@ def vertex_features(records: DataFrame) -> DataFrame:
         bursts = F.count_if(F.col("build_days") <= days)
         features[f"log_bursts_{days}"] = F.log1p(bursts)
         features[f"burst_clustering_{days}"] = pair_share(bursts, degree)
-    return union_all(facts).groupBy("id").agg(*(F.zeroifnull(value).alias(name) for name, value in features.items()))
+    columns = (F.zeroifnull(value).alias(name) for name, value in features.items())
+    return union_all(facts).groupBy("id").agg(*columns)

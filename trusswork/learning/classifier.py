@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log as natural_log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -25,7 +25,9 @@ class LogisticModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.01) -> LogisticModel:
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.01
+    ) -> LogisticModel:
         """Learn a 0/1 ``label`` from non-null features.
 
         Without examples of both labels there is nothing to tell apart, and every row is given the
@@ -39,7 +41,7 @@ class LogisticModel:
         zeros = examples.row_count - ones
         if not ones or not zeros:
             log.warning("no model can be learned from %d ones and %d zeros", ones, zeros)
-            return cls(natural_log((ones + 1) / (zeros + 1)), {})
+            return cls(math.log((ones + 1) / (zeros + 1)), {})
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
         fitted = LogisticRegression(regParam=penalty).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

@@ -79,4 +79,5 @@ def _open_pairs(timeline: DataFrame, moment: datetime, last_seen: str, min_commo
         .where(F.isnull("first_seen") | (F.col("first_seen") >= moment))
         .withColumn("formed", F.isnotnull("first_seen"))
     )
-    return ENDS.attach(pairs, degrees(edges)).withColumns({name: F.expr(sql) for name, sql in _END_FEATURES.items()})
+    end_features = {name: F.expr(sql) for name, sql in _END_FEATURES.items()}
+    return ENDS.attach(pairs, degrees(edges)).withColumns(end_features)

@@ -16,8 +16,9 @@ def neighbourhood_outliers(edges: DataFrame) -> DataFrame:
     fit on logarithms. A high ``ratio`` marks a near-clique and a low one a near-star.
     """
     x, y = F.log("degree"), F.log("ego_edges")
+    vertices = vertex_triangles(edges).where("degree > 1")
     egos = snapshot(
-        vertex_triangles(edges).where("degree > 1").selectExpr("id", "degree", "degree + triangles AS ego_edges"),
+        vertices.selectExpr("id", "degree", "degree + triangles AS ego_edges"),
         slope=F.zeroifnull(F.regr_slope(y, x)),
         mean_x=F.zeroifnull(F.avg(x)),
         mean_y=F.zeroifnull(F.avg(y)),

@@ -14,7 +14,7 @@ from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import snapshot
 
 
-def vertex_roles(edges: DataFrame, roles: int, restarts: int = 3) -> DataFrame:
+def vertex_roles(edges: DataFrame, roles: int, restarts: int = 2) -> DataFrame:
     """Cluster vertices by degree, triangles, clustering and their neighbours' mean degree.
 
     Returns ``(id, degree, triangles, role)`` from the best of several k-means runs on standardised
@@ -37,10 +37,12 @@ def vertex_roles(edges: DataFrame, roles: int, restarts: int = 3) -> DataFrame:
     }
     described = snapshot(counts.join(surroundings, "id").withColumns(features))
     vectors = VectorAssembler(inputCols=list(features), outputCol="raw").transform(described)
-    points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
+    points = scaler.transform(vectors)
 
     runs = [KMeans(k=roles, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(restarts)]
     best = min(runs, key=lambda run: run.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select("id", "degree", "triangles", F.get(numbers, "prediction").alias("role"))
+    role = F.get(numbers, "prediction").alias("role")
+    return best.transform(points).select("id", "degree", "triangles", role)

@@ -73,7 +73,7 @@ class EdgeDelta:
     removed: Snapshot
 
     def apply_to(self, edges: DataFrame) -> DataFrame:
-        kept = edges.select(*_PAIR).join(self.removed.broadcast_if_small(), _PAIR, "left_anti")
+        kept = edges.select(*_PAIR).join(self.removed.sized_for_join(), _PAIR, "left_anti")
         return kept.unionByName(self.added)
 
 
@@ -95,7 +95,7 @@ def support_differences(support: DataFrame, delta: EdgeDelta) -> DataFrame:
         .agg(F.sum("shift").alias("shift"), F.max("present").alias("present"))
         .where("shift <> 0 OR present IS NOT NULL")
     )
-    before = support.join(moved.broadcast_if_small(), _PAIR, "left_semi")
+    before = support.join(moved.sized_for_join(), _PAIR, "left_semi")
     return moved.join(before, _PAIR, "left").selectExpr(
         *_PAIR,
         "support AS old_support",

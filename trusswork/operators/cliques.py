@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from trusswork.functions.maximal_sets import cliques_by_apex
 from trusswork.operators.triangles import ranked_triangles
 from trusswork.operators.truss import check_k, prune_edges
-from trusswork.plans.snapshots import snapshot
+from trusswork.plans.snapshots import shuffle_partitions, snapshot
 
 
 def maximal_cliques(edges: DataFrame, min_size: int) -> DataFrame:
@@ -24,7 +24,7 @@ def maximal_cliques(edges: DataFrame, min_size: int) -> DataFrame:
         raise ValueError("min_size must be at least 3")
     others = min_size - 1
     strong = prune_edges(edges, min_size).select("src", "dst")
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(edges.sparkSession)
     fans = (
         ranked_triangles(strong, min_degree=others)
         .repartition(tasks, "apex")

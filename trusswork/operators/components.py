@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trusswork.errors import RoundLimitExceeded
 from trusswork.functions.forests import local_roots
@@ -27,49 +26,43 @@ from trusswork.plans.snapshots import Snapshot, snapshot
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, by: Sequence[str] = (), max_rounds: int | None = None) -> DataFrame:
+def connected_components(
+    edges: DataFrame, by: Sequence[str] = (), max_rounds: int | None = None
+) -> Snapshot:
     """Label every vertex with the smallest vertex that it reaches: ``(id, component)``.
 
     Ends may be numbers, strings or structs of them, in either order and repeated, but not null.
     Raises :class:`RoundLimitExceeded` rather than return labels that have not settled.
     """
-    if not by:
-        return _components(edges.select("src", "dst"), max_rounds)
-    keyed = edges.select(*(F.struct(*by, F.col(end).alias("id")).alias(end) for end in ("src", "dst")))
-    return _components(keyed, max_rounds).project("id.*", "component.id AS component")
-
-
-def _components(links: DataFrame, max_rounds: int | None) -> Snapshot:
-    contractions = []
+    links, contractions = edges, []
     for number in itertools.count(1):
-        merged = _contract(links, seed=number)
+        merged = _contract(links, by, seed=number)
         if max_rounds is not None and number > max_rounds and merged.row_count:
             raise RoundLimitExceeded("labelling", max_rounds)
-        contractions.append(merged.project("id", "component"))
+        contractions.append(merged.project(*by, "id", "component"))
         log.info("contraction %d left %d shared vertices", number, merged.metrics["shared"])
         if not merged.metrics["shared"]:
             break
-        links = merged.selectExpr("component AS src", "explode(others) AS dst").distinct()
+        links = merged.selectExpr(*by, "component AS src", "explode(others) AS dst").distinct()
 
     labels = contractions.pop()
     for earlier in reversed(contractions):
-        merges = labels.project("id AS component", "component AS merged")
-        relabelled = lookup_join(earlier, merges, ["component"], "left")
-        labels = snapshot(relabelled.selectExpr("id", "coalesce(merged, component) AS component"))
+        merges = labels.project(*by, "id AS component", "component AS merged")
+        relabelled = lookup_join(earlier, merges, [*by, "component"], "left")
+        labels = snapshot(relabelled.selectExpr(*by, "id", "coalesce(merged, component) AS component"))
     return labels
 
 
-def _contract(links: DataFrame, seed: int) -> Snapshot:
+def _contract(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
     """Per vertex, the smallest piece that holds it and the ``others``, at most one per partition."""
-    id_type = links.schema["src"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("root", id_type)])
+    home = F.greatest(*(F.xxhash64(F.lit(seed), *by, end) for end in ("src", "dst")))
     return snapshot(
-        links.selectExpr("src", "dst", f"greatest(xxhash64({seed}, src), xxhash64({seed}, dst)) AS home")
-        .hint("rebalance", "home")
-        .drop("home")
-        .mapInArrow(local_roots, schema)
-        .groupBy("id")
+        links.select(*by, "src", "dst", home.alias("_home"))
+        .hint("rebalance", "_home")
+        .drop("_home")
+        .mapInArrow(local_roots, links.selectExpr(*by, "src AS id", "src AS root").schema)
+        .groupBy("id", *by)
         .agg(F.expr("sort_array(collect_set(root)) AS roots"))
-        .selectExpr("id", "roots[0] AS component", "slice(roots, 2, size(roots)) AS others"),
+        .selectExpr(*by, "id", "roots[0] AS component", "slice(roots, 2, size(roots)) AS others"),
         shared=F.expr("count_if(size(others) > 0)"),
     )

@@ -1,6 +1,7 @@
 """Truss and core decompositions: how deep in the graph each edge and vertex lies.
 
-*Level k* is the k-truss. An edge's *trussness* is the largest k whose level holds it.
+An edge's *trussness* is the largest k for which it is in the k-truss. The column ``level`` counts
+triangles instead, so it is two less.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from trusswork.functions.measures import power_of_two_floor
 from trusswork.operators.incidence import ENDS, SIDES
 from trusswork.operators.levels import Rounding, cap_levels, settle_levels
-from trusswork.operators.paths import skip_chains
+from trusswork.operators.paths import Chains
 from trusswork.operators.triangles import triangles
 from trusswork.operators.truss import label_trusses
 from trusswork.plans.joins import lookup_join, union_all
@@ -21,20 +22,21 @@ from trusswork.plans.snapshots import Snapshot, snapshot
 
 
 def trussness(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give every simple edge the highest level that it reaches: ``(src, dst, trussness)``."""
+    """Give every simple edge the largest k that it survives: ``(src, dst, trussness)``."""
     edges = snapshot(edges)
     _, cells = bounded_triangles(edges, by)
+    sides = SIDES.explode(settle_levels(cells, SIDES, by), *by, "level")
     return (
-        union_all([settle_levels(cells, SIDES, by), edges.selectExpr(*by, "src", "dst", "0 AS level")])
+        union_all([sides, edges.selectExpr(*by, "src", "dst", "0 AS level")])
         .groupBy(*by, "src", "dst")
-        .agg((F.max("level") + 2).cast("int").alias("trussness"))
+        .agg(F.expr("int(max(level) + 2) AS trussness"))
     )
 
 
 def trussness_bounds(edges: DataFrame) -> DataFrame:
     """Bracket trussness as ``k_low <= trussness <= k_high``, with k_high - 2 <= 2 (k_low - 2).
 
-    Only the levels that need 3, 7, 15, ... triangles are worked out. Triangles with a side of
+    Only the trusses that need 3, 7, 15, ... triangles are worked out. Triangles with a side of
     lower support play no part, and most others never change their bracket.
     """
     edges = snapshot(edges)
@@ -43,18 +45,20 @@ def trussness_bounds(edges: DataFrame) -> DataFrame:
     evidence = [
         edges.selectExpr("src", "dst", "0 AS level", "0 AS support"),
         support.selectExpr("src", "dst", "1 AS level", "level AS support"),
-        settle_levels(rounded, SIDES, rounding=_bracket_floor),
+        SIDES.explode(settle_levels(rounded, SIDES, rounding=_bracket_floor), "level"),
     ]
-    low, high = F.max("level"), F.least(2 * F.max("level"), F.max("support"))
     return (
         union_all(evidence)
         .groupBy("src", "dst")
-        .agg((low + 2).cast("int").alias("k_low"), (high + 2).cast("int").alias("k_high"))
+        .agg(
+            F.expr("int(max(level) + 2) AS k_low"),
+            F.expr("int(least(2 * max(level), max(support)) + 2) AS k_high"),
+        )
     )
 
 
 def innermost(edges: DataFrame) -> DataFrame:
-    """The trusses of the highest level that is not empty: ``(k, truss_id, src, dst)``.
+    """The trusses for the largest k that leaves any edge: ``(k, truss_id, src, dst)``.
 
     The search runs from the top down, so the loose bulk of the graph is never decomposed.
     """
@@ -64,10 +68,10 @@ def innermost(edges: DataFrame) -> DataFrame:
     level, deepest = 0, edges.project("src", "dst")
     while floor and not level:
         floor = max(1, floor * 2 // 3)
-        settled = settle_levels(cells.where(F.col("level") >= floor), SIDES, rounding=_zero_below(floor))
-        levels = snapshot(settled, top=F.max("level"))
-        level = levels.metrics["top"] or 0
-        deepest = levels.where(F.col("level") == level).drop("level")
+        contenders = cells.where(F.col("level") >= floor)
+        settled = snapshot(settle_levels(contenders, SIDES, rounding=_zero_below(floor)), top=F.max("level"))
+        level = settled.metrics["top"] or 0
+        deepest = SIDES.explode(settled.where(F.col("level") == level)).drop("role").distinct()
     return label_trusses(deepest).select(F.lit(level + 2).alias("k"), "*")
 
 
@@ -77,18 +81,15 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     Chains of two-neighbour vertices stand in as single links of level 2 at most, as a loose end
     would otherwise unravel by only one vertex per pass.
     """
-    walks = snapshot(skip_chains(edges))
-    links = snapshot(
-        walks.where("NOT in_chain AND (id < goal OR (id = goal AND neighbour < previous))").selectExpr(
-            "id AS src", "goal AS dst", "if(length > 1, 2L, NULL) AS level"
-        )
-    )
+    chains = Chains.of(edges)
+    links = chains.links.project("src", "dst", "if(length > 1, 2L, NULL) AS level")
     link_counts = ENDS.explode(links).groupBy("id").agg(F.count("*").alias("level"))
-    junctions = snapshot(settle_levels(cap_levels(links, ENDS, link_counts), ENDS))
+    settled = settle_levels(cap_levels(links, ENDS, link_counts), ENDS)
+    junctions = snapshot(ENDS.explode(settled, "level").groupBy("id").agg(F.max("level").alias("level")))
     chained = (
-        lookup_join(walks.where("in_chain"), junctions.project("id AS goal", "level"), ["goal"], "left")
+        lookup_join(chains.walks, junctions.project("id AS goal", "level"), ["goal"], "left")
         .groupBy("id")
-        .agg(F.least(F.min("level"), F.lit(2)).alias("level"))
+        .agg(F.expr("least(min(level), 2) AS level"))
     )
     return junctions.unionByName(chained).selectExpr("id", "int(level) AS core_number")
 
@@ -102,7 +103,7 @@ def bounded_triangles(edges: Snapshot, by: Sequence[str] = ()) -> tuple[Snapshot
 
 
 def _highest_possible_level(cells: DataFrame) -> int:
-    """Level h needs as many triangles as a clique of h + 2 vertices has, at least h^3 / 6."""
+    """Level h needs as many triangles as a clique of h + 2 vertices has, which is over h^3 / 6."""
     counts = cells.groupBy("level").count()
     at_least = F.sum("count").over(Window.orderBy(F.desc("level")))
     possible = counts.select(F.least("level", F.floor(F.cbrt(6 * at_least))).alias("level"))

@@ -37,6 +37,11 @@ class Incidence:
             rows = lookup.join(rows, how, renamed)
         return rows
 
+    def own(self, name: str) -> str:
+        """SQL that picks, on an exploded row, the attached column ``name`` of the row's own role."""
+        cases = " ".join(f"WHEN '{role}' THEN {role}_{name}" for role in self.roles)
+        return f"CASE role {cases} END"
+
 
 ENDS = Incidence(("id",), {"src": ("src",), "dst": ("dst",)})
 CORNERS = Incidence(("id",), {"a": ("a",), "b": ("b",), "c": ("c",)})

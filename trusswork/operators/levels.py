@@ -1,9 +1,10 @@
 """All levels of a nested decomposition at once, by h-index iteration.
 
 A *cell* is a triangle holding three edges, or an edge holding two vertices. A part's level is the
-largest h such that it lies in h cells whose parts all have level h or more. Starting from upper
-bounds and applying that rule to all parts together settles every level in a few passes, where
-peeling would need several passes per level (Sariyuce, Seshadhri and Pinar 2018).
+largest h such that it lies in h cells whose parts all have level h or more, and a cell's level is
+the least of its parts'. Starting from upper bounds and applying that rule to all parts together
+settles every level in a few passes, where peeling would need several passes per level (Sariyuce,
+Seshadhri and Pinar 2018).
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trusswork.operators.incidence import SIDES, Incidence
-from trusswork.operators.peeling import is_light, next_to
-from trusswork.plans.snapshots import snapshot
+from trusswork.operators.incidence import ENDS, SIDES, Incidence
+from trusswork.operators.peeling import is_light, is_next_to
+from trusswork.plans.joins import union_all
+from trusswork.plans.snapshots import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -25,57 +27,74 @@ Rounding = Callable[[Column], Column]
 
 def cap_levels(cells: DataFrame, shape: Incidence, caps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lower the ``level`` of each cell to the smallest ``level`` that ``caps`` gives its parts."""
-    bounds = [f"{role}_level" for role in shape.roles] + ["level"] * ("level" in cells.columns)
+    bounds = [f"{role}_level" for role in shape.roles]
+    if "level" in cells.columns:
+        bounds.append("level")
     kept = [column for column in cells.columns if column != "level"]
-    capped = shape.attach(cells, caps, by, "left")
-    return capped.selectExpr(*kept, f"least({', '.join(bounds)}) AS level")
+    return shape.attach(cells, caps, by, "left").selectExpr(*kept, f"least({', '.join(bounds)}) AS level")
 
 
 def settle_levels(
     cells: DataFrame, shape: Incidence, by: Sequence[str] = (), rounding: Rounding | None = None
 ) -> DataFrame:
-    """Return the ``level`` of each part, from cells whose ``level`` is an upper bound.
+    """Lower each cell's ``level`` from an upper bound to its true value.
 
-    ``rounding`` maps a level down to the nearest one of interest, which spares the passes that
-    would tell the others apart. Parts of level 0 are left out.
+    A part's level is then the highest of its cells'. ``rounding`` maps a level down to the nearest
+    one of interest, which spares the passes that would tell the others apart. Cells of level 0 are
+    left out.
     """
     key = [*by, *shape.key]
-    given = cells = snapshot(cells)
-    parts = shape.explode(cells, *by, "level", "level AS stored")
-    current = cells
+    given = stored = snapshot(cells)
+    current = _with_stored_level(stored)
+    suspects, unaffected = shape.explode(current, *by, "level", "stored"), []
     while True:
-        # Holds every part that has sunk below a stored cell, so it replaces the previous list.
-        caps = snapshot(
-            _h_indexes(parts, key, rounding).where("level < stored").drop("stored"),
-            moved=F.count_if("moved"),
-        )
-        log.info("levels of %d parts moved", caps.metrics["moved"])
+        # ``caps`` lists every part that has sunk below one of its stored cells.
+        rated = _h_indexes(suspects, key, rounding).where("level < stored").drop("stored")
+        caps = snapshot(union_all([rated, *unaffected]), moved=F.count_if("moved"))
+        log.info("the levels of %d parts moved", caps.metrics["moved"])
         if not caps.metrics["moved"]:
-            break
+            return current.where("level > 0").drop("stored")
+
         if is_light(caps):
-            current = cap_levels(cells.selectExpr("*", "level AS stored"), shape, caps, by)
-            parts = shape.explode(current, *by, "level", "stored")
-            parts = next_to(parts, caps, by) if shape is SIDES else parts
+            current = cap_levels(_with_stored_level(stored), shape, caps, by)
+            is_suspect = _may_move_next(stored, shape, caps.narrow("moved"), by)
         else:
-            current = snapshot(cap_levels(cells, shape, caps, by).where("level > 0"))
+            outdated, stored = stored, snapshot(cap_levels(stored, shape, caps, by).where("level > 0"))
             caps.release()
-            if cells is not given:
-                cells.release()
-            cells = current
-            parts = shape.explode(cells, *by, "level", "level AS stored")
-    settled = _h_indexes(shape.explode(current, *by, "level", "level AS stored"), key, rounding)
-    return settled.select(*key, "level").where("level > 0")
+            if outdated is not given:
+                outdated.release()
+            current, is_suspect = _with_stored_level(stored), None
+
+        suspects, unaffected = shape.explode(current, *by, "level", "stored"), []
+        if is_suspect is not None:
+            suspects = suspects.where(is_suspect)
+            unaffected = [caps.where(~is_suspect).withColumn("moved", F.lit(False))]
+
+
+def _with_stored_level(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", "level AS stored")
+
+
+def _may_move_next(cells: Snapshot, shape: Incidence, moved: Snapshot, by: Sequence[str]) -> Column | None:
+    """A test that all parts in a cell with a ``moved`` part pass, or None to rate every part again."""
+    if shape is SIDES:
+        return is_next_to(moved, by)
+    if cells.is_small:
+        return None
+    touched = ENDS.attach(cells, moved, by, "left").where("src_moved OR dst_moved")
+    vertices = snapshot(ENDS.explode(touched, *by).select(F.xxhash64(*by, "id").alias("vertex")).distinct())
+    return F.xxhash64(*by, "id").isin(vertices.sized_for_join()) if vertices.is_small else None
 
 
 def _h_indexes(parts: DataFrame, key: Sequence[str], rounding: Rounding | None) -> DataFrame:
     """Apply the level rule once. Cells are counted per level first, so no window sees a whole hub."""
     downwards = Window.partitionBy(*key).orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
-    index = F.max(F.least("level", "at_least"))
+    index = F.expr("max(least(level, at_least))")
     index = rounding(index) if rounding else index
     return (
         parts.groupBy(*key, "level")
-        .agg(F.count("*").alias("cells"), F.max("stored").alias("stored"))
+        .agg(F.expr("count(1) AS cells"), F.expr("max(stored) AS stored"))
         .withColumn("at_least", F.sum("cells").over(downwards))
         .groupBy(*key)
-        .agg(index.alias("level"), F.max("stored").alias("stored"), (index < F.max("level")).alias("moved"))
+        .agg(index.alias("level"), F.expr("max(stored) AS stored"), (index < F.max("level")).alias("moved"))
     )

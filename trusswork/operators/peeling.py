@@ -29,32 +29,48 @@ _MOST_PENDING_ROUNDS = 24
 
 @dataclass(frozen=True)
 class Subgraph:
-    """Edges with their triangles. A triangle's side that is not among ``edges`` is never removed."""
+    """A graph held as its triangles ``(a, b, c)``, optionally with a list of edges.
+
+    Without ``listed`` edges, the edges are the triangles' sides and vanish with their last triangle,
+    which is the cheapest form to prune. With them, an edge stays until a round removes it, and a
+    side that isn't listed is never removed.
+    """
 
-    edges: DataFrame
     triangles: DataFrame
+    listed: DataFrame | None = None
     by: Sequence[str] = ()
 
+    @property
+    def edges(self) -> DataFrame:
+        if self.listed is None:
+            return SIDES.explode(self.triangles, *self.by).drop("role").distinct()
+        return self.listed
+
     def incidences(self) -> DataFrame:
-        """A row per edge with a null ``role``, and a row per side of each triangle."""
+        """A row per side of each triangle, and a row with a null ``role`` per listed edge."""
         sides = SIDES.explode(self.triangles, "* EXCEPT (a, b, c)")
-        return sides.unionByName(self.edges, allowMissingColumns=True)
+        return sides if self.listed is None else sides.unionByName(self.listed, allowMissingColumns=True)
 
     def support(self) -> DataFrame:
-        """``(src, dst, support)``: the number of triangles on every edge, zero included."""
+        """``(src, dst, support)``: the number of triangles on every edge."""
         return self.incidences().groupBy(*self.by, "src", "dst").agg(F.count("role").alias("support"))
 
     def without(self, removed: DataFrame) -> Subgraph:
         """Take out the ``removed`` edges and every triangle that uses one."""
-        removed = snapshot(removed)
-        return Subgraph(
-            self.edges.join(removed.broadcast_if_small(), [*self.by, "src", "dst"], "left_anti"),
-            SIDES.attach(self.triangles, removed, self.by, "left_anti"),
-            self.by,
-        )
+        removed, listed = snapshot(removed), self.listed
+        if listed is not None:
+            listed = listed.join(removed.sized_for_join(), [*self.by, "src", "dst"], "left_anti")
+        return Subgraph(SIDES.attach(self.triangles, removed, self.by, "left_anti"), listed, self.by)
 
     def saved(self) -> Subgraph:
-        return Subgraph(snapshot(self.edges), snapshot(self.triangles), self.by)
+        listed = None if self.listed is None else snapshot(self.listed)
+        return Subgraph(snapshot(self.triangles), listed, self.by)
+
+    def release(self) -> None:
+        """Free the storage of a subgraph that :meth:`saved` has written."""
+        self.triangles.release()
+        if self.listed is not None:
+            self.listed.release()
 
 
 @dataclass(frozen=True)
@@ -78,8 +94,10 @@ def peel_rounds(
     are lost. By default it is the number of triangles.
     """
     strength = F.count("role") if strength is None else strength
-    rating = F.when(F.bool_or(F.isnull("role")), strength).alias("strength")
-    is_weak = F.col("strength") < minimum
+    if graph.listed is not None:
+        strength = F.when(F.bool_or(F.isnull("role")), strength)
+    rating, is_weak = strength.alias("strength"), F.col("strength") < minimum
+
     given = base = graph.saved()
     pending: list[Snapshot] = []
     suspects = base.incidences()
@@ -94,11 +112,12 @@ def peel_rounds(
         if not is_light(unapplied):
             remaining = remaining.saved()
             if base is not given:
-                base.edges.release()
-                base.triangles.release()
+                base.release()
             base, pending = remaining, []
         yield PruningRound(number, removed, remaining)
-        suspects = next_to(remaining.incidences(), removed, graph.by)
+        suspects = remaining.incidences()
+        if is_light(removed):
+            suspects = suspects.where(is_next_to(removed, graph.by))
 
 
 def peel(
@@ -122,13 +141,12 @@ def is_light(changes: Snapshot) -> bool:
     return few and changes.is_small
 
 
-def next_to(rows: DataFrame, changed: Snapshot, by: Sequence[str]) -> DataFrame:
-    """Narrow ``rows`` to the edges that share a vertex with a changed edge, if those are few.
+def is_next_to(changed: Snapshot, by: Sequence[str]) -> Column:
+    """Whether the edge ``(src, dst)`` shares a vertex with a changed edge.
 
     No other edge has a triangle in common with a changed one, so no other rating can have moved.
     A hash collision only lets through an edge that need not have been rated again.
     """
-    if not is_light(changed):
-        return rows
-    ends = ENDS.explode(changed, *by).select(F.xxhash64(*by, "id")).hint("broadcast")
-    return rows.where(F.xxhash64(*by, "src").isin(ends) | F.xxhash64(*by, "dst").isin(ends))
+    ends = ENDS.explode(changed, *by).select(F.xxhash64(*by, "id"))
+    ends = ends.hint("broadcast") if changed.is_small else ends
+    return F.xxhash64(*by, "src").isin(ends) | F.xxhash64(*by, "dst").isin(ends)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +36,10 @@ def weighted_edges(records: DataFrame) -> DataFrame:
     return pairs.agg(total("weight").alias("total_weight"))
 
 
-def directed_edges(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def directed_edges(records: DataFrame) -> DataFrame:
     """Simple edges with their ``flow``: 1 if seen only from src, -1 if only from dst, 0 if both."""
-    signed = records.selectExpr(*by, "src", "dst", "if(src < dst, 1, -1) AS flow")
-    pairs = undirected(signed).groupBy(*by, "src", "dst")
+    signed = records.selectExpr("src", "dst", "if(src < dst, 1, -1) AS flow")
+    pairs = undirected(signed).groupBy("src", "dst")
     return pairs.agg(F.expr("(min(flow) + max(flow)) div 2 AS flow"))
 
 

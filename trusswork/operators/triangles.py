@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.operators.edges import both_directions, edge_degrees
+from trusswork.operators.edges import both_directions, degrees
 from trusswork.operators.incidence import CORNERS, ENDS
 from trusswork.operators.peeling import Subgraph
 from trusswork.plans.joins import lookup_join
@@ -55,15 +55,15 @@ def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
     searches = ENDS.attach(chosen, nearby.groupBy("id").agg(F.count("*").alias("degree"))).selectExpr(
         "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS other"
     )
-    closing = nearby.withColumnRenamed("id", "other")
-    closed = searches.join(nearby, "id").join(closing, ["other", "neighbour"], "left_semi")
+    closing = nearby.project("id AS other", "neighbour").sized_for_join()
+    closed = lookup_join(nearby, searches, ["id"]).join(closing, ["other", "neighbour"], "left_semi")
     return sorted_corners(closed, ("id", "other", "neighbour")).distinct()
 
 
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the triangles on every edge, zero included: ``(src, dst, support)``."""
     edges = snapshot(edges)
-    return Subgraph(edges, triangles(edges, by), by).support()
+    return Subgraph(triangles(edges, by), edges, by).support()
 
 
 def vertex_triangles(edges: DataFrame) -> DataFrame:
@@ -79,16 +79,16 @@ def vertex_triangles(edges: DataFrame) -> DataFrame:
 
 def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
     """Per vertex ``id``, the array ``higher`` of its higher-ranked neighbours in rising rank."""
+    edges = snapshot(edges)
     return (
-        edge_degrees(edges, by)
-        .where(f"least(src_degree, dst_degree) >= {min_degree}")
+        ENDS.attach(edges.select(*by, "src", "dst"), degrees(edges, by).where(f"degree >= {min_degree}"), by)
         .selectExpr(
             *by,
             "if(src_degree <= dst_degree, src, dst) AS id",
             "if(src_degree <= dst_degree, dst, src) AS neighbour",
             "greatest(src_degree, dst_degree) AS degree",
         )
-        .groupBy(*by, "id")
+        .groupBy("id", *by)
         .agg(F.expr("sort_array(collect_list(struct(degree, neighbour))).neighbour AS higher"))
     )
 

@@ -34,16 +34,18 @@ def prune_edges(edges: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     return edge_support(edges, by).where(F.col("support") >= minimum)
 
 
-def truss_subgraph(
-    edges: DataFrame, k: int, by: Sequence[str] = (), max_rounds: int | None = None
-) -> Subgraph:
+def truss_subgraph(edges: DataFrame, k: int, by: Sequence[str] = ()) -> Subgraph:
     """The k-truss of simple ``edges``, together with its triangles."""
-    k = check_k(k)
-    edges = snapshot(edges)
-    # A vertex of a k-truss has k - 1 neighbours. Skipping the others saves work, but it also saves
-    # rounds, which a limit on rounds is meant to count.
-    min_degree = k - 1 if max_rounds is None else 2
-    return peel(Subgraph(edges, triangles(edges, by, min_degree), by), k - 2, max_rounds=max_rounds)
+    if check_k(k) == 2:
+        edges = snapshot(edges)
+        return Subgraph(triangles(edges, by), edges, by).saved()
+    # Every vertex of a k-truss has k - 1 neighbours, so triangles at other vertices aren't listed.
+    return peel(Subgraph(triangles(edges, by, min_degree=k - 1), by=by), k - 2)
+
+
+def truss_from_triangles(edges: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The edges of the k-truss, for a graph whose triangles have been ``found`` already."""
+    return edges if check_k(k) == 2 else peel(Subgraph(found), k - 2).edges
 
 
 def k_truss(
@@ -53,7 +55,15 @@ def k_truss(
 
     Raises :class:`RoundLimitExceeded` if more than ``max_rounds`` rounds would remove something.
     """
-    return edges if check_k(k) == 2 else truss_subgraph(edges, k, by, max_rounds).edges
+    if check_k(k) == 2:
+        return edges
+    edges = snapshot(edges)
+    if max_rounds is not None:
+        return peel(Subgraph(triangles(edges, by), edges, by), k - 2, max_rounds=max_rounds).edges
+    survivors = truss_subgraph(edges, k, by).edges
+    if set(survivors.columns) == set(edges.columns):
+        return survivors
+    return edges.join(survivors, survivors.columns, "left_semi")
 
 
 def trusses(
@@ -65,8 +75,7 @@ def trusses(
 
 def truss_members(truss_edges: DataFrame, by: Sequence[str] = ()) -> Snapshot:
     """Give every vertex of an already pruned graph its truss: ``(id, truss_id)``."""
-    labels = snapshot(connected_components(truss_edges, by))
-    return labels.project(*by, "id", "component AS truss_id")
+    return connected_components(truss_edges, by).project(*by, "id", "component AS truss_id")
 
 
 def label_trusses(truss_edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +104,7 @@ def pruning_history(edges: DataFrame, k: int) -> DataFrame:
     """
     minimum = check_k(k) - 2
     edges = snapshot(edges)
-    graph = Subgraph(edges, triangles(edges)).saved()
+    graph = Subgraph(triangles(edges), edges).saved()
     fates = []
     for pruning in peel_rounds(graph, minimum):
         fates.append(pruning.removed.withColumn("dropped_round", F.lit(pruning.number)))
@@ -111,14 +120,16 @@ def probable_truss(edges: DataFrame, min_chance: float) -> DataFrame:
     Returns the largest set in which every edge has a ``chance`` of at least ``min_chance`` to exist
     and to lie in two or more existing triangles of that set (Huang, Lu and Lakshmanan 2016).
     """
-    edges = snapshot(edges)
-    graph = Subgraph(edges, SIDES.attach(snapshot(triangles(edges)), edges))
+    if min_chance <= 0:
+        raise ValueError(f"min_chance must be positive, not {min_chance}")
+    edges = snapshot(edges.where(F.col("probability") >= min_chance))
+    graph = Subgraph(SIDES.attach(snapshot(triangles(edges, min_degree=3)), edges))
     closes = F.expr(
         """CASE role WHEN 'ab' THEN ac_probability * bc_probability
                      WHEN 'ac' THEN ab_probability * bc_probability
                      WHEN 'bc' THEN ab_probability * ac_probability END"""
     )
-    chance = F.max("probability") * _chance_of_two(closes)
+    chance = F.max(F.expr(SIDES.own("probability"))) * _chance_of_two(closes)
     survivors = peel(graph, min_chance, chance)
     return survivors.incidences().groupBy("src", "dst").agg(chance.alias("chance"))
 

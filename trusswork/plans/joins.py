@@ -39,11 +39,11 @@ class Lookup:
         """Join ``rows`` to the table, whose columns are first renamed by ``names``."""
         names = dict(names or {})
         on = [names.get(column, column) for column in self._key]
-        table = self._table.broadcast_if_small().withColumnsRenamed(names)
+        table = self._table.sized_for_join().withColumnsRenamed(names)
         if self._hot is None or not self._hot.row_count:
             return rows.join(table, on, how)
 
-        hot = self._hot.broadcast_if_small().withColumnsRenamed(names)
+        hot = self._hot.sized_for_join().withColumnsRenamed(names)
         salts = F.col("_salts")
         own_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), salts))
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))

@@ -89,7 +89,8 @@ class Sequenced:
         earlier_slices = Window.partitionBy(*self.group).orderBy("_slice").rowsBetween(*before)
         earlier_rows = Window.partitionBy(*key).orderBy(*self.order).rowsBetween(*before)
 
-        summaries = sliced.groupBy(*key).agg(*(summarise(value).alias(name) for name, value in values.items()))
+        per_slice = (summarise(value).alias(name) for name, value in values.items())
+        summaries = sliced.groupBy(*key).agg(*per_slice)
         carry = F.struct(*(fold(F.col(name)).over(earlier_slices).alias(name) for name in values))
         continues = F.count("*").over(earlier_slices) > 0
         carried = summaries.select(*key, F.when(continues, carry).alias("_carried")).dropna(subset="_carried")

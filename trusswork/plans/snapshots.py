@@ -50,19 +50,26 @@ class Snapshot(ClassicDataFrame):
     def row_count(self) -> int:
         return self.metrics["row_count"]
 
-    @functools.cached_property
+    @property
     def is_small(self) -> bool:
         """Whether the uncompressed rows are within the session's limit for a broadcast."""
-        limit = self.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.metrics["byte_count"] <= int(limit)
+        return self.metrics["byte_count"] <= self._memory_limit
 
-    def broadcast_if_small(self) -> DataFrame:
-        return self.hint("broadcast") if self.is_small else self
+    def sized_for_join(self) -> DataFrame:
+        """Ask for a broadcast if the table is small, or for a hash join if each partition of it is."""
+        if self.is_small:
+            return self.hint("broadcast")
+        fits = self.metrics["byte_count"] <= self._memory_limit * shuffle_partitions(self.sparkSession)
+        return self.hint("shuffle_hash") if fits else self
 
     def project(self, *columns: str) -> Snapshot:
         """Pick or rename columns, given as SQL. The measured size remains an upper bound."""
         return Snapshot(self.selectExpr(*columns), self.paths, self.metrics)
 
+    def narrow(self, condition: str) -> Snapshot:
+        """Keep some rows without writing them. The measured size and count become upper bounds."""
+        return Snapshot(self.where(condition), self.paths, self.metrics)
+
     def in_session(self, spark: SparkSession) -> Snapshot:
         """The table as it was written, read by another session of the same application."""
         return Snapshot(spark.read.schema(self.schema).parquet(*self.paths), self.paths, self.metrics)
@@ -72,6 +79,10 @@ class Snapshot(ClassicDataFrame):
         for path in self.paths:
             Folder(self.sparkSession, path).remove()
 
+    @functools.cached_property
+    def _memory_limit(self) -> int:
+        return int(self.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
 
 def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Compute ``frame`` once, unless it already is a snapshot, and return it as read from storage.
@@ -117,6 +128,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, folder).remove()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(configured: str | None, master: str) -> str:
     """The configured checkpoint folder. Only a local session may fall back on this machine's disk."""
     if configured:
@@ -143,7 +158,10 @@ def _application_folder(spark: SparkSession) -> str:
 
 def _size_metrics(frame: DataFrame) -> list[Column]:
     row_bytes = " + ".join(_bytes_sql(_quoted(field.name), field.dataType) for field in frame.schema)
-    return [F.expr("count(1) AS row_count"), F.expr(f"coalesce(sum({_ROW_BYTES}L + {row_bytes}), 0) AS byte_count")]
+    return [
+        F.expr("count(1) AS row_count"),
+        F.expr(f"coalesce(sum({_ROW_BYTES}L + {row_bytes}), 0) AS byte_count"),
+    ]
 
 
 def _quoted(name: str) -> str:

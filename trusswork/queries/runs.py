@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trusswork.jobs import quality
-from trusswork.jobs.encoding import encode_names
+from trusswork.jobs.encoding import decode_names, encode_names, read_encoded_edges
 from trusswork.jobs.file_jobs import export_all_formats, find_trusses
 from trusswork.jobs.request_queue import run_requests
 from trusswork.jobs.resumable import run_resumable
 from trusswork.jobs.staged import run_stages
 from trusswork.operators.triangles import edge_support
+from trusswork.operators.truss import trusses
 from trusswork.plans.joins import union_all
 from trusswork.plans.snapshots import scratch_path
 from trusswork.queries import sql_parts as sql
@@ -139,10 +140,12 @@ RAW_EDGE_QUALITY_SQL = sql.statement(
 )
 
 
-def export_formats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def export_formats(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Save the support of all edges as text, CSV and Parquet, and return all three as read back."""
     support = edge_support(contact_graph(spark, data_dir))
-    copies = export_all_formats(support, work_dir or scratch_path(spark))
+    copies = export_all_formats(support, work_dir or scratch_path(spark), overwrite)
     return union_all([rows.select(F.lit(name).alias("file_format"), "*") for name, rows in copies.items()])
 
 
@@ -165,3 +168,16 @@ ENCODE_VERTEX_NAMES_SQL = sql.statement(
     """SELECT s.n AS src, d.n AS dst, s.id AS src_name, d.id AS dst_name
        FROM edges e JOIN numbers s ON s.id = e.src JOIN numbers d ON d.id = e.dst""",
 )
+
+
+def named_trusses(spark: SparkSession, data_dir: str, k: int = 4, work_dir: str | None = None) -> DataFrame:
+    """Find the trusses of the graph of names on its integer form, so that pruning moves no names."""
+    folder = work_dir or scratch_path(spark)
+    encode_names(named_graph(spark, data_dir), folder)
+    found = trusses(read_encoded_edges(spark, folder), k)
+    return decode_names(found, folder, found.columns)
+
+
+NAMED_TRUSSES_SQL = sql.statement(
+    sql.graph("named_edges"), sql.trusses(4), "SELECT truss_id, src, dst FROM labelled"
+)

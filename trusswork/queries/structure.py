@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trusswork.analytics import neighbourhoods, profile, triangle_patterns
+from trusswork.analytics import circuits, neighbourhoods, profile, triangle_patterns
 from trusswork.queries import sql_parts as sql
 from trusswork.queries.inputs import contact_graph, contact_records
 
@@ -195,7 +195,7 @@ HEAVIEST_TRIANGLES_SQL = sql.statement(
 
 def timed_cycles(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Triangles along which contacts ran in a circle, in time order and within a few days."""
-    return triangle_patterns.timed_cycles(contact_records(spark, data_dir), hours)
+    return circuits.timed_cycles(contact_records(spark, data_dir), hours)
 
 
 TIMED_CYCLES_SQL = sql.statement(

@@ -5,18 +5,24 @@ They are kept below ``work_dir``, or else in shared scratch space.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trusswork.jobs.edge_store import EdgeStore, arrival_batches
 from trusswork.jobs.maintained import MembershipTable, SupportTable
 from trusswork.jobs.monthly_load import MonthlyGraph
-from trusswork.operators.changes import edge_periods
+from trusswork.operators.changes import edge_periods, edges_as_of
+from trusswork.operators.truss import trusses
 from trusswork.plans.snapshots import scratch_path
 from trusswork.queries import sql_parts as sql
 from trusswork.queries.inputs import contact_graph, contact_records
 from trusswork.sources.results import publish
 from trusswork.sources.tables import read_table
 
+MID_JULY = datetime(2025, 7, 16, tzinfo=timezone.utc)
+
 _BOTH_GRAPHS = f"{sql.graph()}, {sql.CHANGES}, {sql.CHANGED_GRAPH}"
 
 
@@ -55,11 +61,29 @@ EDGE_HISTORY_SQL = sql.statement(
 )
 
 
+def trusses_as_of(spark: SparkSession, data_dir: str, k: int = 4, moment: datetime = MID_JULY) -> DataFrame:
+    """Rebuild the graph as it was at a moment in the feed's history, and find its trusses then."""
+    periods = edge_periods(contact_graph(spark, data_dir), _feed(spark, data_dir))
+    return trusses(edges_as_of(periods, F.lit(moment)), k)
+
+
+TRUSSES_AS_OF_SQL = sql.statement(
+    sql.graph(),
+    f"edge_changes AS (FROM main.edge_changes WHERE changed_at <= '{MID_JULY.isoformat()}')",
+    sql.CHANGES,
+    sql.CHANGED_GRAPH,
+    sql.trusses(4, "changed"),
+    "SELECT truss_id, src, dst FROM labelled",
+)
+
+
 def monthly_graph_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Grow a stored graph by its unfinished monthly loads, and return the log of what each added."""
-    graph = MonthlyGraph(spark, work_dir or scratch_path(spark))
-    graph.load(contact_records(spark, data_dir))
-    return graph.log.read()
+    """Grow a stored graph month by month, with a restart after the first, and return the log of loads."""
+    folder, records = work_dir or scratch_path(spark), contact_records(spark, data_dir)
+    MonthlyGraph(spark, folder).load(records, most_loads=1)
+    restarted = MonthlyGraph(spark, folder)
+    restarted.load(records)
+    return restarted.log.read()
 
 
 MONTHLY_GRAPH_LOAD_SQL = sql.statement(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,17 +44,20 @@ class BatchTable:
             self.compact()
         return stored
 
-    def write_unseen(self, batch: int, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """Like :meth:`write`, but only for rows that match no earlier one, in all columns or ``on`` some.
+    def write_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Like :meth:`write`, but only for the rows that no earlier batch holds.
 
         The stored table is first narrowed to the batch, so a small batch doesn't get it shuffled.
         """
-        if batch in self:
-            return self.read_batch(batch)
-        on = list(on or self._columns)
         rows = snapshot(rows)
-        seen = self.read(before=batch).join(rows.broadcast_if_small(), on, "left_semi")
-        return self.write(batch, rows.join(seen, on, "left_anti"))
+        seen = self.read(before=batch).join(rows.sized_for_join(), self._columns, "left_semi")
+        return self.write(batch, rows.join(seen, self._columns, "left_anti"))
+
+    def accumulate(self, batch: int, rows: DataFrame, **folds: Callable[[str], Column]) -> DataFrame:
+        """Like :meth:`write`, but first fold each row into the stored one of its key, column by column."""
+        rows = snapshot(rows)
+        both = rows.unionByName(self.read(before=batch, matching=rows)).groupBy(*self._key)
+        return self.write(batch, both.agg(*(fold(name).alias(name) for name, fold in folds.items())))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -66,7 +69,7 @@ class BatchTable:
 
         def scan(paths: Sequence[str]) -> DataFrame:
             rows = self._spark.read.schema(self._schema).parquet(*paths)
-            return rows if matching is None else rows.join(matching.broadcast_if_small(), self._key, "left_semi")
+            return rows if matching is None else rows.join(matching.sized_for_join(), self._key, "left_semi")
 
         if not self._key or len(folders) < 2:
             return scan(folders).select(*self._columns)

@@ -85,7 +85,8 @@ def _read_csv(
     if missing:
         raise ValueError(f"end columns {missing} are not in the header {names}")
 
-    records = lines.where(line != header_line).select(F.when(parsing.is_valid_csv(line, sep), line).alias("value"))
+    unless_broken = F.when(parsing.is_valid_csv(line, sep), line)
+    records = lines.where(line != header_line).select(unless_broken.alias("value"))
     fields = (parsing.csv_field(line, names.index(name), sep) for name in ends)
     return records.select(*(_vertex_id(field, id_type) for field in fields)).toDF("src", "dst")
 

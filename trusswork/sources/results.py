@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from trusswork.functions.parsing import literal_pattern
 from trusswork.sources.edge_lists import FORMATS
+from trusswork.sources.folders import Folder
 
 # The marker of a null in delimited text, as Hive and PostgreSQL write it.
 TEXT_NULL = "\\N"
@@ -61,9 +62,12 @@ def read_result(
 ) -> DataFrame:
     """Read what :func:`write_result` saved from a frame of this ``schema``."""
     if format == "text":
-        fields = spark.read.text(path).select(F.split("value", literal_pattern(sep or "\t")).alias("fields"))
-        values = (F.nullif(F.get("fields", position), F.lit(TEXT_NULL)) for position in range(len(schema)))
-        return fields.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
+        lines = spark.read.text(path).select(F.split("value", literal_pattern(sep or "\t")).alias("fields"))
+        values = (
+            F.nullif(F.get("fields", position), F.lit(TEXT_NULL)).cast(field.dataType).alias(field.name)
+            for position, field in enumerate(schema)
+        )
+        return lines.select(*values)
     if format == "csv":
         return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path, sep=sep or ",")
     if format == "parquet":
@@ -79,6 +83,17 @@ def publish(
     return read_result(frame.sparkSession, path, frame.schema, format, sep)
 
 
+def check_output(spark: SparkSession, path: str, overwrite: bool, input_path: str | None = None) -> None:
+    """Before any work, refuse an output that exists and may not be replaced, or overlaps the input."""
+    output = Folder(spark, path)
+    if not overwrite and output.exists():
+        raise FileExistsError(f"{path} exists; ask to overwrite it or choose another folder")
+    if input_path is not None:
+        source = Folder(spark, input_path)
+        if output.holds(source) or source.holds(output):
+            raise ValueError(f"the output {path} must lie apart from the input {input_path}")
+
+
 def _text_field(field: T.StructField, sep: str) -> Column:
     value = F.col(f"`{field.name}`").cast("string")
     ambiguous = value.contains(sep)

@@ -42,5 +42,5 @@ class ComponentTracker:
 
         absorbed = merged.where("id <> component").toDF("component", "absorber")
         relabelled = lookup_join(self._labels.read(before=batch), absorbed, ["component"])
-        newcomers = merged.join(known.broadcast_if_small(), "id", "left_anti")
+        newcomers = merged.join(known.sized_for_join(), "id", "left_anti")
         self._labels.write(batch, newcomers.unionByName(relabelled.selectExpr("id", "absorber AS component")))

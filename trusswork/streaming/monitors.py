@@ -1,6 +1,6 @@
-"""Running figures on a stream of contact records, kept in Spark's state and upserted per batch.
+"""Running figures on a stream of contact records. No record is too late to count.
 
-No record is too late to count, so the state has no watermark.
+Spark's state tells which records and edges are new, and each batch adds them to a stored table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import ENDS
 from trusswork.plans.joins import union_all
 from trusswork.sources.batch_table import BatchTable
-from trusswork.streaming.runner import start_batches
+from trusswork.streaming.runner import sightings, start_batches
 
 
 class DegreeMonitor:
@@ -22,21 +22,24 @@ class DegreeMonitor:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        self._table = BatchTable(spark, f"{path}/degrees", "id bigint, degree bigint, last_seen timestamp", key=["id"])
+        schema = "id bigint, degree bigint, last_seen timestamp"
+        self._table = BatchTable(spark, f"{path}/degrees", schema, key=["id"])
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        contacts = undirected(records.select("src", "dst", "seen_at"))
-        new_edges = contacts.select("src", "dst").dropDuplicates().withColumn("new_edge", F.lit(1))
-        vertices = (
-            ENDS.explode(union_all([contacts, new_edges]), "seen_at", "new_edge")
-            .groupBy("id")
-            .agg(F.count("new_edge").alias("degree"), F.max("seen_at").alias("last_seen"))
-        )
-        return start_batches(vertices, self._table.write, self._path, interval, "update")
+        edges = sightings(undirected(records), ["src", "dst"], F.max("seen_at").alias("last_seen"))
+        return start_batches(edges, self._count, self._path, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _count(self, batch: int, edges: DataFrame) -> None:
+        vertices = (
+            ENDS.explode(edges, "is_new", "last_seen")
+            .groupBy("id")
+            .agg(F.count_if("is_new").alias("degree"), F.max("last_seen").alias("last_seen"))
+        )
+        self._table.accumulate(batch, vertices, degree=F.sum, last_seen=F.max)
+
 
 class ActivityMonitor:
     """Keeps the records, bad records, late records and distinct edges of each UTC day of ``seen_at``."""
@@ -49,20 +52,26 @@ class ActivityMonitor:
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         dated = records.where("seen_at IS NOT NULL").withColumn("seen_day", utc_day("seen_at"))
-        new_records = dated.select(
-            "record_id",
+        delay = F.unix_micros("loaded_at") - F.unix_micros("seen_at")
+        flagged = dated.select(
             "seen_day",
-            F.expr("(src <> dst) IS NOT true").alias("is_bad"),
-            (F.unix_micros("loaded_at") - F.unix_micros("seen_at") > self._late_micros).alias("is_late"),
-        ).dropDuplicates(["record_id"])
-        new_edges = undirected(dated.select("seen_day", "src", "dst")).dropDuplicates()
-        days = union_all([new_records, new_edges]).groupBy("seen_day").agg(
-            F.count("record_id").alias("records"),
-            F.count_if("is_bad").alias("bad_records"),
-            F.count_if("is_late").alias("late_records"),
-            F.count("src").alias("edges"),
+            "record_id",
+            F.expr("(src <> dst) IS NOT true AS is_bad"),
+            (delay > self._late_micros).alias("is_late"),
         )
-        return start_batches(days, self._table.write, self._path, interval, "update")
+        items = union_all([flagged, undirected(dated.select("seen_day", "src", "dst"))])
+        new_items = sightings(items, items.columns).where("is_new")
+        return start_batches(new_items, self._count, self._path, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _count(self, batch: int, new_items: DataFrame) -> None:
+        counts = {
+            "records": F.count("record_id"),
+            "bad_records": F.count_if("is_bad"),
+            "late_records": F.count_if("is_late"),
+            "edges": F.count("src"),
+        }
+        days = new_items.groupBy("seen_day").agg(*(count.alias(name) for name, count in counts.items()))
+        self._table.accumulate(batch, days, **dict.fromkeys(counts, F.sum))

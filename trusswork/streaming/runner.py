@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
 from trusswork.sources.edge_lists import TEXT_OPTIONS
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Follow a folder in which Parquet files of a declared schema arrive."""
     options = {"recursiveFileLookup": "true", **_batch_size(files_per_batch)}
     return spark.readStream.schema(schema).options(**options).parquet(path)
@@ -22,12 +25,22 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return spark.readStream.options(**TEXT_OPTIONS, **_batch_size(files_per_batch)).text(path)
 
 
+def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Remember every key in Spark's state. Each batch yields its keys, flagged ``is_new`` if they are.
+
+    Unlike ``dropDuplicates`` this merges copies before the shuffle, so a much-repeated key doesn't
+    pile up in one task. A key may return at any later time, so the state has no watermark.
+    """
+    # In a stream the current time is that of the batch, and a repeated batch keeps its time.
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*key).agg(F.expr("min(_batch_time) = max(_batch_time) AS is_new"), *aggregates)
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[int, Snapshot], object],
     state_path: str,
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(number, rows)`` for each micro-batch, with a checkpoint below ``state_path``.
 
@@ -44,7 +57,7 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .foreachBatch(land_and_handle)
         .option("checkpointLocation", f"{state_path}/checkpoint")
         .trigger(**trigger)

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.triangles import triangles_through
-from trusswork.plans.snapshots import measured, snapshot
+from trusswork.plans.snapshots import snapshot
 from trusswork.sources.batch_table import BatchTable
-from trusswork.streaming.runner import start_batches
-
-_PAIR = ["src", "dst"]
+from trusswork.streaming.runner import sightings, start_batches
 
 
 class TriangleReporter:
@@ -25,19 +23,20 @@ class TriangleReporter:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
         self._edges = BatchTable(spark, f"{path}/edges", "src bigint, dst bigint, arrival timestamp")
-        self.triangles = BatchTable(spark, f"{path}/triangles", "a bigint, b bigint, c bigint, closed_at timestamp")
+        self.triangles = BatchTable(
+            spark, f"{path}/triangles", "a bigint, b bigint, c bigint, closed_at timestamp"
+        )
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(undirected(records.select(*_PAIR, "loaded_at")), self._close, self._path, interval)
+        edges = sightings(undirected(records), ["src", "dst"], F.min("loaded_at").alias("arrival"))
+        return start_batches(edges.where("is_new").drop("is_new"), self._close, self._path, interval)
 
     def read(self) -> DataFrame:
         return self.triangles.read()
 
-    def _close(self, batch: int, contacts: DataFrame) -> None:
-        arrivals = contacts.groupBy(*_PAIR).agg(F.min("loaded_at").alias("arrival"))
-        new_edges = measured(self._edges.write_unseen(batch, arrivals, on=_PAIR))
-        graph = self._edges.read(before=batch + 1)
-        closed = snapshot(triangles_through(new_edges, graph))
-        sides = snapshot(SIDES.explode(closed).select(*_PAIR).distinct())
-        timed = SIDES.attach(closed, graph.join(sides.broadcast_if_small(), _PAIR, "left_semi"))
-        self.triangles.write(batch, timed.withColumn("closed_at", F.greatest("ab_arrival", "ac_arrival", "bc_arrival")))
+    def _close(self, batch: int, new_edges: DataFrame) -> None:
+        self._edges.write(batch, new_edges)
+        closed = snapshot(triangles_through(new_edges, self._edges.read(before=batch + 1)))
+        closed_at = F.greatest("ab_arrival", "ac_arrival", "bc_arrival")
+        timed = SIDES.attach(closed, new_edges, how="left").withColumn("closed_at", closed_at)
+        self.triangles.write(batch, timed)
