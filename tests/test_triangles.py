@@ -71,3 +71,14 @@ def test_timed_cycles_match_trying_every_three_records(spark, either_size):
     redelivered = table.union(table.where("record_id < 40"))
     expected = {(*triple, len(times), hours(min(times))) for triple, times in starts.items()}
     assert rows(timed_cycles(redelivered, hours=6)) == expected
+
+
+def test_a_busy_pair_on_many_cycles_is_not_copied_for_each(spark):
+    def contacts(count, src, dst, second):
+        ends = (f"bigint({src}) AS src", f"bigint({dst}) AS dst")
+        return spark.range(count).selectExpr(*ends, f"timestamp_seconds({second}) AS seen_at")
+
+    busy = contacts(100_000, -1, -2, "id + 1")
+    table = busy.union(contacts(20_000, "id", -1, 0)).union(contacts(20_000, -2, "id", 200_000))
+    found = timed_cycles(table.withColumn("record_id", F.xxhash64(*table.columns)), hours=72)
+    assert rows(found.groupBy("b", "c", "circuits").count()) == {(-1, -2, 100_000, 20_000)}

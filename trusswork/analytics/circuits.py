@@ -1,10 +1,14 @@
 """Contacts that run in a circle a -> b -> c -> a, one after the other, within a span of time.
 
-Busy pairs have far too many combinations of contacts to list. Instead, the contacts of each triple
-are swept once in time order and its circuits are counted from running sums.
-
 Time is cut into *slots* as long as the span. A circuit ends in the slot where it starts or in the
-next, so each slot, with the contacts of the next, is a graph of its own.
+next, so each slot, with the contacts of the next, is a graph of its own. Its directed 3-cycles are
+*tours* of three legs: the start, the middle and the closing.
+
+Busy pairs have far too many combinations of contacts to list, and one such pair can lie on very many
+tours. So the contacts of a tour's *busiest* leg are never joined to it. Each contact on the other two
+legs is given a ``rank``, the number of busy contacts up to a certain moment, such that the difference
+of two ranks counts the busy contacts that complete a circuit with those two. Running sums then add
+up these differences for all pairs of contacts without forming the pairs.
 """
 
 from __future__ import annotations
@@ -17,14 +21,13 @@ from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.records import distinct_records
 from trusswork.operators.triangles import triangles
-from trusswork.plans.joins import lookup_join
+from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.ordering import Sequenced
 from trusswork.plans.snapshots import snapshot
 
 _TRIPLE = ["a", "b", "c"]
-
-# Steps of the sweep, in the order in which they apply when they share a moment.
-_CLOSING, _MIDDLE, _START, _EXPIRY = range(4)
+_TOUR = [*_TRIPLE, "slot"]
+_ARC = ["src", "dst", "slot"]
 
 
 def timed_cycles(records: DataFrame, hours: int) -> DataFrame:
@@ -33,27 +36,18 @@ def timed_cycles(records: DataFrame, hours: int) -> DataFrame:
     Returns ``(a, b, c, circuits, first_start)``, where ``a`` makes the first contact.
     """
     span = round(hours * MICROS_PER_HOUR)
-    steps = _sweep_steps(_slotted_contacts(records, span), span)
-    swept = (
-        Sequenced.of(steps, [*_TRIPLE, "slot"], ["moment", "step"])
-        .with_running_sums(middles=F.expr(f"if(step = {_MIDDLE}, copies, 0)"))
-        .where(f"step <> {_MIDDLE}")
-        .with_running_sums(
-            closings=F.expr(f"if(step = {_CLOSING}, copies, 0)"),
-            endings=F.expr(f"if(step = {_CLOSING}, copies * middles, 0)"),
-        )
-    )
-    # An ending is a middle contact with a later closing one. A start completes all endings that close
-    # between it and its expiry, less those whose middle contact came too early.
-    sign = f"if(step = {_EXPIRY}, 1, -1)"
-    completed = f"sum({sign} * endings) - min(middles) * sum({sign} * closings)"
+    contacts = _slotted_contacts(records, span)
+    ranked = snapshot(_rank_contacts(contacts, _tours(contacts), span))
+    counted = _count_circuits(ranked.where("a IS NOT NULL"), span)
+    # Where the start is the busiest leg, the first start is the busy contact after the lowest rank.
+    busy = ranked.where("a IS NULL").selectExpr(*_ARC, "rank - copies AS rank", "at AS next_busy")
     return (
-        swept.rows.where(f"step IN ({_START}, {_EXPIRY})")
-        .groupBy(*_TRIPLE, "at", "copies")
-        .agg(F.expr(f"copies * ({completed}) AS circuits"))
-        .where("circuits > 0")
+        lookup_join(snapshot(counted), busy, [*_ARC, "rank"], "left")
         .groupBy(*_TRIPLE)
-        .agg(F.sum("circuits").alias("circuits"), F.timestamp_micros(F.min("at")).alias("first_start"))
+        .agg(
+            F.sum("circuits").alias("circuits"),
+            F.expr("timestamp_micros(min(if(busiest = 'start', next_busy, at))) AS first_start"),
+        )
     )
 
 
@@ -65,38 +59,83 @@ def _slotted_contacts(records: DataFrame, span: int) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     own = f"(at - pmod(at, {span})) div {span}"
-    return contacts.selectExpr("*", f"stack(2, {own}, true, {own} - 1, false) AS (slot, may_start)")
+    return contacts.selectExpr("*", f"stack(2, {own}, {own} - 1) AS slot")
 
 
-def _sweep_steps(contacts: DataFrame, span: int) -> DataFrame:
-    """Lay out the contacts along each possible circuit. A start is a second step when it expires."""
-    legs = _possible_circuits(contacts).selectExpr(
-        "*", f"stack(3, a, b, {_START}, b, c, {_MIDDLE}, c, a, {_CLOSING}) AS (src, dst, leg)"
-    )
-    return (
-        lookup_join(contacts, legs, ["slot", "src", "dst"])
-        .where(f"may_start OR leg <> {_START}")
-        .selectExpr("*", f"explode(if(leg = {_START}, array({_START}, {_EXPIRY}), array(leg))) AS step")
-        .select(*_TRIPLE, "slot", "step", "at", "copies")
-        .withColumn("moment", F.expr(f"at + if(step = {_EXPIRY}, {span}, 0)"))
-    )
-
-
-def _possible_circuits(contacts: DataFrame) -> DataFrame:
-    """``(slot, a, b, c)`` for the directed cycles whose first and last contacts allow a circuit."""
+def _tours(contacts: DataFrame) -> DataFrame:
+    """``(a, b, c, slot, busiest)`` for the tours whose first and last contacts allow a circuit."""
     by_way = contacts.selectExpr("*", "if(src < dst, at, NULL) AS up", "if(src > dst, at, NULL) AS down")
-    edges = snapshot(
-        undirected(by_way)
-        .groupBy("slot", "src", "dst")
-        .agg(*(F.expr(f"struct(min({way}) AS first, max({way}) AS last) AS {way}") for way in ("up", "down")))
+    summaries = (
+        F.expr(f"struct(min({way}) AS first, max({way}) AS last, count({way}) AS size) AS {way}")
+        for way in ("up", "down")
     )
+    edges = snapshot(undirected(by_way).groupBy(*_ARC).agg(*summaries))
     six_tours = """stack(6, a, b, c, ab_up, bc_up, ac_down,    a, c, b, ac_up, bc_down, ab_down,
                             b, c, a, bc_up, ac_down, ab_up,    c, b, a, bc_down, ab_down, ac_up,
                             c, a, b, ac_down, ab_up, bc_up,    b, a, c, ab_down, ac_up, bc_down)
                    AS (a, b, c, start, middle, closing)"""
+    busiest = """CASE greatest(start.size, middle.size, closing.size)
+                 WHEN middle.size THEN 'middle' WHEN closing.size THEN 'closing' ELSE 'start' END"""
     return (
         SIDES.attach(snapshot(triangles(edges, by=["slot"])), edges, by=["slot"])
         .selectExpr("slot", six_tours)
         .where("start.first < middle.last AND greatest(start.first, middle.first) < closing.last")
-        .select("slot", *_TRIPLE)
+        .selectExpr(*_TOUR, f"{busiest} AS busiest")
+    )
+
+
+def _rank_contacts(contacts: DataFrame, tours: DataFrame, span: int) -> DataFrame:
+    """The contacts on each tour's two lighter legs, and once those of each busy arc, with their ``rank``.
+
+    Here ``(src, dst)`` is the busy arc. The busy contacts belong to no one tour, and their ``a`` is null.
+    """
+    tours = snapshot(tours)
+    legs = "stack(3, a, b, 'start', b, c, 'middle', c, a, 'closing') AS (src, dst, leg)"
+    busy_arcs = tours.selectExpr("*", legs).where("leg = busiest").select(*_ARC).distinct()
+    busy = lookup_join(contacts, busy_arcs, _ARC, "left_semi").withColumn("moment", F.col("at"))
+
+    # A start must lie in the tour's own slot, or the next slot would count it again.
+    slot_end = f"(slot + 1) * {span}"
+    moment = f"""CASE busiest
+        WHEN 'start' THEN least(if(leg = 'middle', at, at - {span}), {slot_end}) - 1
+        WHEN 'middle' THEN if(leg = 'start', at, at - 1)
+        WHEN 'closing' THEN if(leg = 'start', at + {span}, at) END"""
+    light = (
+        lookup_join(contacts, tours.selectExpr("*", legs).where("leg <> busiest"), _ARC)
+        .where(f"leg <> 'start' OR at < {slot_end}")
+        .selectExpr(
+            "* EXCEPT (src, dst)",
+            "CASE busiest WHEN 'start' THEN a WHEN 'middle' THEN b ELSE c END AS src",
+            "CASE busiest WHEN 'start' THEN b WHEN 'middle' THEN c ELSE a END AS dst",
+            f"{moment} AS moment",
+        )
+    )
+    # Nulls sort first, so a busy contact counts towards the ranks at its own moment.
+    timeline = Sequenced.of(union_all([light, busy]), _ARC, ["moment", "a"])
+    return timeline.with_running_sums(rank=F.expr("if(a IS NULL, copies, 0)")).rows.drop("moment")
+
+
+def _count_circuits(light: DataFrame, span: int) -> DataFrame:
+    """Per tour, its ``circuits`` and the earliest ``at`` and ``rank`` of an anchor that has any.
+
+    An *anchor* is a start, or a closing where the start is the busiest leg. Its *partners* are the
+    contacts on the other light leg within the span after it, or before a closing. The running sums
+    over partners are read at both ends of that window, which carry the ``sign`` -1 and 1.
+    """
+    is_anchor = F.expr("leg = if(busiest = 'start', 'closing', 'start')")
+    opens = f"if(leg = 'start', at, at - {span} - 1)"
+    windows = f"stack(2, {opens}, -1, {opens} + {span}, 1) AS (moment, sign)"
+    partners = light.where(~is_anchor).selectExpr("*", "at AS moment")
+    steps = union_all([light.where(is_anchor).selectExpr("*", windows), partners])
+    swept = Sequenced.of(steps, _TOUR, ["moment", "sign"]).with_running_sums(
+        partners=F.expr("if(sign IS NULL, copies, 0)"), ranks=F.expr("if(sign IS NULL, copies * rank, 0)")
+    )
+    tour = [*_TRIPLE, *_ARC, "busiest"]
+    return (
+        swept.rows.where("sign IS NOT NULL")
+        .groupBy(*tour, "at", "copies", "rank")
+        .agg(F.expr("copies * abs(sum(sign * ranks) - rank * sum(sign * partners)) AS circuits"))
+        .where("circuits > 0")
+        .groupBy(*tour)
+        .agg(F.sum("circuits").alias("circuits"), F.min("at").alias("at"), F.min("rank").alias("rank"))
     )
