@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.analytics.truss_reports import TrussedGraph
-from trusswork.operators.components import connected_components
+from trusswork.operators.cascades import edge_units
 from trusswork.operators.incidence import CORNERS, ENDS, SIDES
-from trusswork.operators.peeling import Subgraph, peel
-from trusswork.operators.truss import truss_members, truss_subgraph
+from trusswork.operators.truss import truss_from_triangles, truss_members, truss_subgraph
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
 
@@ -21,11 +20,12 @@ def loss_without_vertices(graph: TrussedGraph, suspended: DataFrame) -> DataFram
     ``pieces`` counts the trusses that the remaining ones form.
     """
     gone = snapshot(suspended.select("id").distinct())
-    intact = Subgraph(
-        CORNERS.attach(graph.truss.triangles, gone, how="left_anti"),
+    reduced = truss_from_triangles(
         ENDS.attach(graph.truss.edges, gone, how="left_anti"),
+        CORNERS.attach(graph.truss.triangles, gone, how="left_anti"),
+        graph.k,
     )
-    pieces = truss_members(peel(intact, graph.k - 2).edges).withColumnRenamed("truss_id", "piece")
+    pieces = truss_members(reduced).withColumnRenamed("truss_id", "piece")
     return (
         graph.members.join(pieces, "id", "left")
         .join(gone.withColumn("is_gone", F.lit(True)), "id", "left")
@@ -43,12 +43,11 @@ def loss_without_vertices(graph: TrussedGraph, suspended: DataFrame) -> DataFram
 def edge_followers(edges: DataFrame, k: int) -> DataFrame:
     """Per edge of the k-truss, the number of ``followers`` that leave it if only that edge is lost.
 
-    An edge without a triangle to spare falls as soon as any side of its triangles does. Such edges
-    are merged into *units* that stand and fall together, and every other edge is a unit of its own.
-    The collapse after the loss of each unit is then played through, all of them side by side.
+    Edges that stand and fall together are first merged into units. The collapse after the loss of
+    each unit is then played through, all of them side by side.
     """
     truss = truss_subgraph(edges, k).saved()
-    membership = snapshot(_units(truss, k))
+    membership = snapshot(edge_units(truss, k - 2))
     units = membership.groupBy("unit").agg(F.count("*").alias("edges"), F.max("spare").alias("spare"))
     bonds = (
         SIDES.attach(truss.triangles, membership.project("src", "dst", "unit"))
@@ -65,22 +64,6 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
     return lookup_join(membership, losses, ["unit"]).select("src", "dst", "followers")
 
 
-def _units(truss: Subgraph, k: int) -> DataFrame:
-    """Each edge with the triangles it has to ``spare`` and the number of its ``unit``."""
-    rated = snapshot(
-        truss.support().selectExpr(
-            "src", "dst", f"support - {k - 2} AS spare", "monotonically_increasing_id() AS id"
-        )
-    )
-    links = (
-        SIDES.attach(truss.triangles, rated.where("spare = 0").drop("spare"), how="left")
-        .selectExpr("least(ab_id, ac_id, bc_id) AS src", "explode(array(ab_id, ac_id, bc_id)) AS dst")
-        .where("src < dst")
-    )
-    merged = rated.join(connected_components(links), "id", "left")
-    return merged.selectExpr("src", "dst", "spare", "coalesce(component, id) AS unit")
-
-
 def _collapses(units: Snapshot, bonds: Snapshot) -> DataFrame:
     """``(cause, edges)`` for every unit that falls when the unit ``cause`` is lost, itself included.
 

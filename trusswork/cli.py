@@ -163,8 +163,10 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _typed(text: str) -> int | float | datetime | str:
-    """Read an option as a number or a moment, which is in UTC unless it says otherwise."""
+def _typed(text: str) -> bool | int | float | datetime | str:
+    """Read an option as a flag, a number or a moment, which is in UTC unless it says otherwise."""
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for parse in (int, float, datetime.fromisoformat):
         try:
             value = parse(text)

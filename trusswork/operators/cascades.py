@@ -1,0 +1,51 @@
+"""Cutting long chains of knock-on removals short.
+
+An edge is *tight* if it has no triangle to spare. Two tight sides of one triangle stand and fall
+together, and so does every set of tight edges that is linked in this way. In a mesh such a *unit*
+can be enormous, and plain pruning would take it apart by one layer per round.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+
+from trusswork.operators.components import connected_components
+from trusswork.operators.incidence import SIDES
+from trusswork.operators.peeling import Subgraph, peel_rounds
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.snapshots import snapshot
+
+# Finding the units costs about as much as several rounds, so it waits until pruning drags on.
+_ROUNDS_BEFORE_SHORTCUT = 16
+
+
+def peel_with_shortcuts(graph: Subgraph, min_support: int) -> Subgraph:
+    """Prune to the end like :func:`peel`, but drop doomed units whole when the rounds go on and on."""
+    while True:
+        graph, rounds = graph.saved(), 0
+        for pruning in itertools.islice(peel_rounds(graph, min_support), _ROUNDS_BEFORE_SHORTCUT):
+            graph, rounds = pruning.remaining, pruning.number
+        if rounds < _ROUNDS_BEFORE_SHORTCUT:
+            return graph
+        edges = snapshot(edge_units(graph, min_support))
+        doomed = lookup_join(edges, edges.where("spare < 0").select("unit").distinct(), ["unit"], "left_semi")
+        graph = graph.without(doomed.select(*graph.by, "src", "dst"))
+
+
+def edge_units(graph: Subgraph, min_support: int) -> DataFrame:
+    """Each edge with the triangles it has to ``spare`` and the number of its ``unit``.
+
+    An edge that isn't tight is a unit of its own.
+    """
+    key = [*graph.by, "src", "dst"]
+    spare = f"support - {min_support} AS spare"
+    rated = snapshot(graph.support().selectExpr(*key, spare, "monotonically_increasing_id() AS id"))
+    links = (
+        SIDES.attach(graph.triangles, rated.where("spare <= 0").drop("spare"), graph.by, "left")
+        .selectExpr("least(ab_id, ac_id, bc_id) AS src", "explode(array(ab_id, ac_id, bc_id)) AS dst")
+        .where("src < dst")
+    )
+    merged = rated.join(connected_components(links), "id", "left")
+    return merged.selectExpr(*key, "spare", "coalesce(component, id) AS unit")

@@ -50,6 +50,8 @@ def connected_components(
         merges = labels.project(*by, "id AS component", "component AS merged")
         relabelled = lookup_join(earlier, merges, [*by, "component"], "left")
         labels = snapshot(relabelled.selectExpr(*by, "id", "coalesce(merged, component) AS component"))
+        earlier.release()
+        merges.release()
     return labels
 
 

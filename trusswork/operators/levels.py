@@ -55,7 +55,7 @@ def settle_levels(
         if not caps.metrics["moved"]:
             return current.where("level > 0").drop("stored")
 
-        if is_light(caps):
+        if is_light(caps, stored):
             current = cap_levels(_with_stored_level(stored), shape, caps, by)
             is_suspect = _may_move_next(stored, shape, caps.narrow("moved"), by)
         else:

@@ -22,8 +22,10 @@ from trusswork.plans.snapshots import Snapshot, combine, snapshot
 
 log = logging.getLogger(__name__)
 
-# Changes are folded into the tables once they pass either of these limits.
-_MOST_PENDING_ROWS = 100_000
+# Changes are folded into a table once they pass a share of its rows, which is kept within a range,
+# or once they are spread over many rounds' files.
+_PENDING_SHARE = 0.05
+_PENDING_ROWS_RANGE = (20_000, 100_000)
 _MOST_PENDING_ROUNDS = 24
 
 
@@ -109,14 +111,14 @@ def peel_rounds(
         pending.append(removed)
         unapplied = combine(pending)
         remaining = base.without(unapplied)
-        if not is_light(unapplied):
+        if not is_light(unapplied, base.triangles):
             remaining = remaining.saved()
             if base is not given:
                 base.release()
             base, pending = remaining, []
         yield PruningRound(number, removed, remaining)
         suspects = remaining.incidences()
-        if is_light(removed):
+        if is_light(removed, base.triangles):
             suspects = suspects.where(is_next_to(removed, graph.by))
 
 
@@ -135,10 +137,11 @@ def peel(
     return graph
 
 
-def is_light(changes: Snapshot) -> bool:
-    """Whether applying ``changes`` on every read costs less than rewriting the table once."""
-    few = changes.row_count <= _MOST_PENDING_ROWS and len(changes.paths) <= _MOST_PENDING_ROUNDS
-    return few and changes.is_small
+def is_light(changes: Snapshot, table: Snapshot) -> bool:
+    """Whether applying ``changes`` on every read of ``table`` costs less than rewriting it once."""
+    fewest, most = _PENDING_ROWS_RANGE
+    limit = min(max(fewest, _PENDING_SHARE * table.row_count), most)
+    return changes.is_small and changes.row_count <= limit and len(changes.paths) <= _MOST_PENDING_ROUNDS
 
 
 def is_next_to(changed: Snapshot, by: Sequence[str]) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trusswork.operators.cascades import peel_with_shortcuts
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph, peel, peel_rounds
@@ -40,12 +41,12 @@ def truss_subgraph(edges: DataFrame, k: int, by: Sequence[str] = ()) -> Subgraph
         edges = snapshot(edges)
         return Subgraph(triangles(edges, by), edges, by).saved()
     # Every vertex of a k-truss has k - 1 neighbours, so triangles at other vertices aren't listed.
-    return peel(Subgraph(triangles(edges, by, min_degree=k - 1), by=by), k - 2)
+    return peel_with_shortcuts(Subgraph(triangles(edges, by, min_degree=k - 1), by=by), k - 2)
 
 
 def truss_from_triangles(edges: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """The edges of the k-truss, for a graph whose triangles have been ``found`` already."""
-    return edges if check_k(k) == 2 else peel(Subgraph(found), k - 2).edges
+    return edges if check_k(k) == 2 else peel_with_shortcuts(Subgraph(found), k - 2).edges
 
 
 def k_truss(

@@ -77,7 +77,7 @@ class Snapshot(ClassicDataFrame):
     def release(self) -> None:
         """Free the storage. No plan that reads this snapshot may run afterwards."""
         for path in self.paths:
-            Folder(self.sparkSession, path).remove()
+            _discard(self.sparkSession, path)
 
     @functools.cached_property
     def _memory_limit(self) -> int:
@@ -125,7 +125,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        Folder(spark, folder).remove()
+        _discard(spark, folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -156,6 +156,12 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _discard(spark: SparkSession, path: str) -> None:
+    if not any(path.startswith(f"{folder}/") for folder in _application_folders.values()):
+        raise ValueError(f"{path} is not scratch space of this application")
+    Folder(spark, path).remove()
+
+
 def _size_metrics(frame: DataFrame) -> list[Column]:
     row_bytes = " + ".join(_bytes_sql(_quoted(field.name), field.dataType) for field in frame.schema)
     return [
