@@ -1,5 +1,6 @@
 import itertools
 import random
+import threading
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.conftest import settings
 from tests.graphs import frame, row_counts, rows
 from trusswork.plans import snapshots
 from trusswork.plans.closure import closure
+from trusswork.plans.concurrency import concurrently
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.ordering import Sequenced, numbered, top_per_group
 from trusswork.plans.snapshots import measured, scratch_scope, snapshot
@@ -95,6 +97,20 @@ def test_a_hot_group_is_scanned_in_slices(spark, as_if_huge):
     assert rows(scanned.rows) == expected
 
 
+def test_concurrent_chains_share_the_scope_but_not_their_job_settings(spark):
+    both_have_set = threading.Barrier(2)
+
+    def chain(size):
+        spark.sparkContext.setLocalProperty("chain", str(size))
+        both_have_set.wait(timeout=60)
+        return snapshot(spark.range(int(spark.sparkContext.getLocalProperty("chain"))))
+
+    with scratch_scope(spark):
+        results = concurrently(spark, lambda: chain(2), lambda: chain(3))
+    assert [result.row_count for result in results] == [2, 3]
+    assert not any(Folder(spark, result.paths[0]).exists() for result in results)
+
+
 def test_a_closure_ends_on_cycles(spark):
     doubles = closure(spark.range(1, 2), lambda new: new.selectExpr("id * 2 % 7 AS id"))
     assert rows(doubles) == {(1,), (2,), (4,)}

@@ -12,6 +12,7 @@ from trusswork.learning.classifier import LogisticModel
 from trusswork.operators.edges import both_directions, degrees, undirected
 from trusswork.operators.incidence import ENDS, Incidence
 from trusswork.operators.overlap import neighbourhoods, shared_groups
+from trusswork.plans.concurrency import concurrently
 from trusswork.plans.snapshots import snapshot
 
 # The two edges by which a pair reaches a common neighbour.
@@ -52,10 +53,15 @@ def predict_new_edges(
             F.max(F.when(seen < cutoff, seen)).alias("last_at_cutoff"),
         )
     )
-    past = timeline.where(F.col("first_seen") < cutoff)
-    examples = _open_pairs(past, rehearsal, "last_at_rehearsal", min_common)
-    model = LogisticModel.fit(examples, [*_PATH_FEATURES, *_END_FEATURES], "formed")
-    pairs = _open_pairs(timeline, cutoff, "last_at_cutoff", min_common)
+
+    def learn() -> LogisticModel:
+        past = timeline.where(F.col("first_seen") < cutoff)
+        examples = _open_pairs(past, rehearsal, "last_at_rehearsal", min_common)
+        return LogisticModel.fit(examples, [*_PATH_FEATURES, *_END_FEATURES], "formed")
+
+    model, pairs = concurrently(
+        records.sparkSession, learn, lambda: _open_pairs(timeline, cutoff, "last_at_cutoff", min_common)
+    )
     return pairs.select("src", "dst", "common", "formed", model.score.alias("score"))
 
 

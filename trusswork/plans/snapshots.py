@@ -63,7 +63,7 @@ class Snapshot(ClassicDataFrame):
         return self.hint("shuffle_hash") if fits else self
 
     def project(self, *columns: str) -> Snapshot:
-        """Pick or rename columns, given as SQL. The measured size remains an upper bound."""
+        """Pick, rename or regroup columns, given as SQL. The measured size remains an upper bound."""
         return Snapshot(self.selectExpr(*columns), self.paths, self.metrics)
 
     def narrow(self, condition: str) -> Snapshot:
