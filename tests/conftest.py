@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from trusswork.session import STARTUP_DEFAULTS
+
 pytest.register_assert_rewrite("tests.sql_check")
 
 # Makes tiny tables take the paths of huge ones: no broadcasts, salted keys and many partitions.
@@ -24,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=STARTUP_DEFAULTS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that code which relies on the session's time zone fails.

@@ -73,9 +73,11 @@ def test_a_run_survives_stops_and_publishes_only_when_complete(spark, edge_files
         return resumable.run_resumable(spark, edge_files, str(output), str(progress), k, **options)
 
     assert run(pause_after=1) is None
-    # A made-up half-written round, which would remove the whole graph if it were believed.
-    frame(spark, GRAPH).write.parquet(f"{progress}/removed_000002/attempt")
-    monkeypatch.setattr(resumable, "triangles", fail)
+    # A made-up half-written pass, which would put the whole graph in the truss if it were believed.
+    nulls = ("bigint(NULL) AS c", "bigint(NULL) AS home")
+    unfinished = frame(spark, GRAPH, "a bigint, b bigint").selectExpr("*", *nulls, "3L AS level")
+    unfinished.selectExpr("*", "boolean(NULL) AS open").write.parquet(f"{progress}/pass_000002/attempt")
+    monkeypatch.setattr(resumable, "contending_triangles", fail)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(resumable, "label_trusses", fail)
         run()

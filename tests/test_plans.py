@@ -48,6 +48,19 @@ def test_a_scope_frees_its_own_snapshots_and_nothing_else(spark, tmp_path):
     assert Path(tmp_path, "table").exists()
 
 
+def test_threads_that_start_together_agree_on_one_scratch_folder(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "_application_folders", {})
+    paths = concurrently(spark, *[lambda: snapshots.scratch_path(spark)] * 8)
+    assert len({Path(path).parent for path in paths}) == 1
+
+
+def test_a_derived_table_is_written_only_if_its_bound_is_too_large_to_broadcast(spark):
+    with settings(spark, {snapshots.BROADCAST_BYTES_SETTING: "3000"}):
+        base = snapshot(spark.range(100))
+        assert not base.derive(base.where("id < 5")).paths
+        assert base.derive(base.where("id < 5"), growth=2).row_count == 5
+
+
 def test_long_names_count_against_a_broadcast_however_well_they_compress(spark):
     with settings(spark, {snapshots.BROADCAST_BYTES_SETTING: "100000"}):
         assert snapshot(spark.range(100).selectExpr("array('x') AS names")).is_small

@@ -5,7 +5,7 @@ import pytest
 
 import trusswork
 from tests import brute_force
-from tests.graphs import clique, edge, frame, parse, path, random_graph, rows, star
+from tests.graphs import clique, edge, frame, parse, path, random_graph, rows, star, tube
 from trusswork.operators.truss import probable_truss
 
 CASCADE = clique(1, 2, 3, 4) | parse("3-5 4-5 4-6 5-6 5-7 6-7 4-8 6-8")
@@ -73,20 +73,6 @@ def test_the_round_limit_counts_rounds_that_remove_something(spark):
             trusswork.k_truss(frame(spark, graph), 4, max_rounds=1)
 
 
-def tube(rings: int, first: int, closed: bool) -> set[tuple]:
-    """A mesh in which every edge has two triangles, except at the two rims if it isn't closed."""
-
-    def vertex(ring: int, place: int) -> int:
-        return first + 5 * (ring % rings) + place % 5
-
-    steps = [(0, 1), (1, 0), (1, 1)]
-    return {
-        edge(vertex(ring, place), vertex(ring + along, place + around))
-        for ring, place, (along, around) in itertools.product(range(rings), range(5), steps)
-        if closed or ring + along < rings
-    }
-
-
 def test_a_long_mesh_does_not_unravel_layer_by_layer(spark, caplog):
     torus = tube(20, first=0, closed=True)
     graph = torus | tube(2000, first=100, closed=False)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.overlap import neighbourhoods, shared_groups
-from trusswork.operators.peeling import Subgraph, peel, peel_rounds
+from trusswork.operators.peeling import Subgraph, peel_rounds
+from trusswork.operators.pruning import prune_listed
 from trusswork.operators.triangles import sorted_corners
 from trusswork.operators.truss import check_k, truss_subgraph
 from trusswork.plans.closure import closure
@@ -30,7 +31,7 @@ def reinforcements(edges: DataFrame, k: int, budget: int) -> DataFrame:
     picked = F.lit(False)
     total_gained = 0
     while len(picks) < budget:
-        open_gains = lookup_join(gains, gains.where(picked).select(*_EDGE), _EDGE, "left_anti")
+        open_gains = lookup_join(gains, gains.derive(gains.where(picked).select(*_EDGE)), _EDGE, "left_anti")
         best = open_gains.groupBy(*_CANDIDATE).count().orderBy(F.desc("count"), *_CANDIDATE).first()
         if best is None:
             break
@@ -55,8 +56,7 @@ def edge_gains(edges: DataFrame, k: int) -> DataFrame:
     if check_k(k) < 3:
         raise ValueError("every edge is in the 2-truss already")
     edges = snapshot(edges)
-    pruned = truss_subgraph(edges, k - 1).saved()
-    outer = Subgraph(pruned.triangles, pruned.edges).saved()
+    outer = truss_subgraph(edges, k - 1).saved()
     shell = snapshot(_shell_layers(outer, k))
     shaky_sides = _shaky_sides(outer.triangles, shell)
 
@@ -76,8 +76,9 @@ def edge_gains(edges: DataFrame, k: int) -> DataFrame:
         .select(*new_triangles.columns)
     )
     new_edges = helped.selectExpr(*_CANDIDATE, "new_src AS src", "new_dst AS dst").distinct()
-    trials = Subgraph(old_triangles.union(new_triangles), hopefuls.unionByName(new_edges), _CANDIDATE)
-    return peel(trials, k - 2).edges.where("src <> new_src OR dst <> new_dst").select(*_CANDIDATE, *_EDGE)
+    placed = old_triangles.union(new_triangles).withColumn("home", F.xxhash64(*_CANDIDATE))
+    survivors = prune_listed(Subgraph(placed, hopefuls.unionByName(new_edges), _CANDIDATE), k - 2)
+    return survivors.where("src <> new_src OR dst <> new_dst").select(*_CANDIDATE, *_EDGE)
 
 
 def _shell_layers(outer: Subgraph, k: int) -> DataFrame:

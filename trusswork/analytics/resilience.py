@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.analytics.truss_reports import TrussedGraph
-from trusswork.operators.cascades import edge_units
 from trusswork.operators.incidence import CORNERS, ENDS, SIDES
+from trusswork.operators.pruning import edge_units
 from trusswork.operators.truss import truss_from_triangles, truss_members, truss_subgraph
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
@@ -46,8 +46,8 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
     Edges that stand and fall together are first merged into units. The collapse after the loss of
     each unit is then played through, all of them side by side.
     """
-    truss = truss_subgraph(edges, k).saved()
-    membership = snapshot(edge_units(truss, k - 2))
+    truss = truss_subgraph(edges, k)
+    membership = snapshot(edge_units(truss, truss.support(), k - 2))
     units = membership.groupBy("unit").agg(F.count("*").alias("edges"), F.max("spare").alias("spare"))
     bonds = (
         SIDES.attach(truss.triangles, membership.project("src", "dst", "unit"))

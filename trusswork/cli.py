@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--max-rounds", type=int, help="fail if more rounds than this are needed")
     for sub in (trusses, triangles, components, query):
         sub.add_argument("--overwrite", action="store_true", help="replace an existing output")
-    resumable.add_argument("--pause-after", type=int, help="stop after this many pruning rounds")
+    resumable.add_argument("--pause-after", type=int, help="stop after this many pruning passes")
 
     query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the output")
     query.add_argument("--set", **pairs, dest="settings", help="an option of the query, such as k=5")

@@ -1 +1 @@
-"""Column expressions, and the two small helpers that run inside tasks."""
+"""Column expressions, and the small helpers that run inside tasks."""

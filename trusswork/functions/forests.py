@@ -7,49 +7,26 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from trusswork.functions.blocks import BATCH_ROWS, blocks, dense_ranks, positions, stacked
+
 # Tasks receive this module's code with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCH_ROWS = 100_000
-
 
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's edges ``(src, dst)`` into ``(id, root)``, the smallest id each one reaches.
+    """Turn each block of edges ``(src, dst)`` into ``(id, root)``, the smallest id reached within it.
 
     Columns before ``src`` and ``dst`` tell graphs apart, and lead the output as well.
     """
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    by = batches[0].schema.names[:-2]
-    ends = pa.concat_arrays(
-        [
-            pa.StructArray.from_arrays(batch.select([*by, end]).columns, [*by, "id"])
-            for end in ("src", "dst")
-            for batch in batches
-        ]
-    )
-    ranks = _dense_ranks(ends)
-    position = np.empty(ranks.max() + 1, dtype=np.int64)
-    position[ranks] = np.arange(len(ranks))
-    vertices = pa.Table.from_struct_array(ends.take(position))
-    roots = vertices["id"].take(_smallest_reachable(*np.split(ranks, 2), len(vertices)))
-    yield from vertices.append_column("root", roots).to_batches(_BATCH_ROWS)
-
-
-def _dense_ranks(values: pa.Array) -> np.ndarray:
-    """Number the distinct values from 0 in Spark's order. Structs compare field by field."""
-    if pa.types.is_struct(values.type):
-        ranks, *later_fields = (_dense_ranks(field) for field in values.flatten())
-        for field in later_fields:
-            ranks = _dense_ranks(pa.array(ranks * len(values) + field))
-        return ranks
-    encoded = values.dictionary_encode()
-    order = pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1
-    return order[encoded.indices.to_numpy()]
+    for block in blocks(batches):
+        by = block.column_names[:-2]
+        ends = stacked(block, [[*by, "src"], [*by, "dst"]], [*by, "id"])
+        ranks = dense_ranks(ends)
+        vertices = pa.Table.from_struct_array(ends.take(positions(ranks)))
+        roots = vertices["id"].take(_smallest_reachable(*np.split(ranks, 2), len(vertices)))
+        yield from vertices.append_column("root", roots).to_batches(BATCH_ROWS)
 
 
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from trusswork.jobs.edge_store import EdgeStore
 from trusswork.operators.changes import support_differences
 from trusswork.operators.incidence import SIDES
-from trusswork.operators.triangles import edge_support, triangles, triangles_through
+from trusswork.operators.triangles import edge_support, placed_triangles, triangles_through
 from trusswork.operators.truss import check_k, label_trusses, truss_from_triangles, truss_members
 from trusswork.plans.snapshots import scratch_scope
 from trusswork.sources.batch_table import BatchTable
@@ -58,17 +58,17 @@ class TrussTracker:
         self._store = store
         self._k = check_k(k)
         Ledger(store.spark, path).claim(k=self._k)
-        self._triangles = BatchTable(
-            store.spark, f"{path}/triangles", "a bigint, b bigint, c bigint", key=["a", "b", "c"]
-        )
+        schema = "a bigint, b bigint, c bigint, home bigint"
+        self._triangles = BatchTable(store.spark, f"{path}/triangles", schema, key=["a", "b", "c"])
 
     def truss_edges(self, batch: int) -> DataFrame:
         edges = self._store.edges(as_of=batch).select(*_PAIR)
         if batch not in self._triangles:
             if batch - 1 in self._triangles:
-                found = triangles_through(self._store.delta(batch).added, edges)
+                made = triangles_through(self._store.delta(batch).added, edges)
+                found = made.selectExpr("*", "xxhash64(a, b, c) AS home")
             else:
-                found = triangles(edges)
+                found = placed_triangles(edges)
             self._triangles.write(batch, found)
         ever = self._triangles.read(before=batch + 1)
         intact = SIDES.attach(ever, self._store.removed_edges(as_of=batch), how="left_anti")

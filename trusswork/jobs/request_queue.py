@@ -86,7 +86,7 @@ def _prune_for_each_k(edges: Snapshot, limits: Mapping[int, float]) -> tuple[Sna
     deeper = sorted(k for k in limits if k > 3)
     for first in range(0, len(deeper), _KS_AT_ONCE):
         ks = deeper[first : first + _KS_AT_ONCE]
-        graph = Subgraph(strong_enough(cells, ks), strong_enough(rated, ks), ["k"])
+        graph = Subgraph(strong_enough(cells.drop("home"), ks), strong_enough(rated, ks), ["k"])
         for pruning in peel_rounds(graph, F.col("k") - 2):
             rounds = pruning.number + 1
             removals.append(pruning.removed.select("k", F.lit(rounds).alias("rounds")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 import uuid
 from typing import Any
@@ -10,9 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trusswork.operators.edges import simplify
-from trusswork.operators.peeling import Subgraph, peel_rounds
-from trusswork.operators.triangles import triangles
-from trusswork.operators.truss import check_k, label_trusses
+from trusswork.operators.pruning import new_pruning, prune_further, surviving_edges
+from trusswork.operators.truss import check_k, contending_triangles, label_trusses
 from trusswork.plans.snapshots import measured, scratch_scope
 from trusswork.sources.edge_lists import read_edges
 from trusswork.sources.folders import Folder, fingerprint
@@ -21,7 +19,7 @@ from trusswork.sources.results import check_output
 
 log = logging.getLogger(__name__)
 
-_REMOVED = "removed_"
+_PASS = "pass_"
 
 
 def run_resumable(
@@ -36,11 +34,11 @@ def run_resumable(
 ) -> DataFrame | None:
     """Find the trusses and publish them as Parquet, carrying on from what ``progress_path`` holds.
 
-    The clean edges, the triangles and each round's removals are saved as they are finished. The
+    The clean edges and the outcome of each pruning pass are saved as they are finished. The
     output appears only when complete, and starting a finished run again just returns it. Progress
     that was saved for another k or other input files raises :class:`ProgressMismatch`.
 
-    With ``pause_after``, the call returns ``None`` after at most that many more pruning rounds and
+    With ``pause_after``, the call returns ``None`` after at most that many more pruning passes and
     leaves the rest to a later call, which lets a run be fitted into limited time slots.
     """
     k = check_k(k)
@@ -59,18 +57,19 @@ def run_resumable(
     return spark.read.parquet(output_path)
 
 
-def _prune(progress: Ledger, edges: DataFrame, k: int, most_rounds: int | None) -> DataFrame:
-    edges = measured(edges)
-    found = progress.ensure("triangles", lambda: triangles(edges, min_degree=k - 1))
-    graph = Subgraph(measured(found), edges)
-    saved = [folder for name, folder in progress.completed().items() if name.startswith(_REMOVED)]
-    if saved:
-        log.info("continuing after %d saved pruning rounds", len(saved))
-        graph = graph.without(progress.spark.read.parquet(*saved))
-    for pruning in itertools.islice(peel_rounds(graph, k - 2), most_rounds):
-        progress.write(f"{_REMOVED}{len(saved) + pruning.number:06d}", pruning.removed)
-        graph = pruning.remaining
-    return graph.edges
+def _prune(progress: Ledger, edges: DataFrame, k: int, most_passes: int | None) -> DataFrame:
+    if k == 2 or most_passes == 0:
+        return edges
+    saved = [progress.read(name) for name in progress.completed() if name.startswith(_PASS)]
+    log.info("starting from %d saved pruning passes", len(saved))
+    pruning = new_pruning(k - 2).resume(saved)
+    while not pruning.is_exact and len(pruning.passes) - len(saved) != most_passes:
+        if pruning.passes:
+            pruning = prune_further(pruning)
+        else:
+            pruning = pruning.start(contending_triangles(measured(edges), k))
+        progress.write(f"{_PASS}{len(pruning.passes):06d}", pruning.passes[-1])
+    return surviving_edges(pruning)
 
 
 def _publish_at_once(result: DataFrame, output_path: str, marker: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trusswork.operators.edges import degrees, simplify
 from trusswork.operators.peeling import Subgraph
-from trusswork.operators.triangles import triangles
+from trusswork.operators.triangles import placed_triangles
 from trusswork.operators.truss import check_k, truss_from_triangles, truss_members, truss_sizes
 from trusswork.plans.joins import union_all
 from trusswork.plans.snapshots import measured, scratch_scope
@@ -37,12 +37,12 @@ def run_stages(
         return support.where(F.col("support") >= k - 2)
 
     def truss_edges() -> DataFrame:
-        return truss_from_triangles(stages["simple_edges"], measured(stages["triangles"]), k)
+        return truss_from_triangles(stages["simple_edges"], stages["triangles"], k)
 
     recipes = {
         "simple_edges": lambda: simplify(read_edges(spark, input_path, **read_options)),
         "degrees": lambda: degrees(stages["simple_edges"]),
-        "triangles": lambda: triangles(measured(stages["simple_edges"])),
+        "triangles": lambda: placed_triangles(measured(stages["simple_edges"])),
         "supported_edges": supported_edges,
         "truss_edges": truss_edges,
         "truss_members": lambda: truss_members(stages["truss_edges"]),

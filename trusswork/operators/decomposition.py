@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trusswork.functions.measures import power_of_two_floor
+from trusswork.functions.bounds import Scale
 from trusswork.operators.incidence import ENDS, SIDES
-from trusswork.operators.levels import Rounding, cap_levels, settle_levels
+from trusswork.operators.levels import Decomposition
 from trusswork.operators.paths import Chains
-from trusswork.operators.triangles import triangles
+from trusswork.operators.triangles import placed_triangles
 from trusswork.operators.truss import label_trusses
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
@@ -24,8 +24,7 @@ from trusswork.plans.snapshots import Snapshot, snapshot
 def trussness(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every simple edge the largest k that it survives: ``(src, dst, trussness)``."""
     edges = snapshot(edges)
-    _, cells = bounded_triangles(edges, by)
-    sides = SIDES.explode(settle_levels(cells, SIDES, by), *by, "level")
+    sides = Decomposition(SIDES, by).run(placed_triangles(edges, by)).parts
     return (
         union_all([sides, edges.selectExpr(*by, "src", "dst", "0 AS level")])
         .groupBy(*by, "src", "dst")
@@ -40,19 +39,19 @@ def trussness_bounds(edges: DataFrame) -> DataFrame:
     lower support play no part, and most others never change their bracket.
     """
     edges = snapshot(edges)
-    support, cells = bounded_triangles(edges)
-    rounded = cells.withColumn("level", _bracket_floor(F.col("level"))).where("level > 0")
+    found = snapshot(placed_triangles(edges))
+    brackets = Decomposition(SIDES, scale=Scale(lowest=3, doubling=True))
     evidence = [
         edges.selectExpr("src", "dst", "0 AS level", "0 AS support"),
-        support.selectExpr("src", "dst", "1 AS level", "level AS support"),
-        SIDES.explode(settle_levels(rounded, SIDES, rounding=_bracket_floor), "level"),
+        SIDES.explode(found, "1 AS level", "1 AS support"),
+        brackets.run(found).parts,
     ]
     return (
         union_all(evidence)
         .groupBy("src", "dst")
         .agg(
             F.expr("int(max(level) + 2) AS k_low"),
-            F.expr("int(least(2 * max(level), max(support)) + 2) AS k_high"),
+            F.expr("int(least(2 * max(level), sum(support)) + 2) AS k_high"),
         )
     )
 
@@ -68,10 +67,9 @@ def innermost(edges: DataFrame) -> DataFrame:
     level, deepest = 0, edges.project("src", "dst")
     while floor and not level:
         floor = max(1, floor * 2 // 3)
-        contenders = cells.where(F.col("level") >= floor)
-        settled = snapshot(settle_levels(contenders, SIDES, rounding=_zero_below(floor)), top=F.max("level"))
-        level = settled.metrics["top"] or 0
-        deepest = SIDES.explode(settled.where(F.col("level") == level)).drop("role").distinct()
+        settled = Decomposition(SIDES, scale=Scale(lowest=floor)).run(cells.narrow(f"level >= {floor}")).parts
+        level = settled.agg(F.max("level")).first()[0] or 0
+        deepest = settled.where(F.col("level") == level).drop("level").distinct()
     return label_trusses(deepest).select(F.lit(level + 2).alias("k"), "*")
 
 
@@ -83,9 +81,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     chains = Chains.of(edges)
     links = chains.links.project("src", "dst", "if(length > 1, 2L, NULL) AS level")
-    link_counts = ENDS.explode(links).groupBy("id").agg(F.count("*").alias("level"))
-    settled = settle_levels(cap_levels(links, ENDS, link_counts), ENDS)
-    junctions = snapshot(ENDS.explode(settled, "level").groupBy("id").agg(F.max("level").alias("level")))
+    settled = Decomposition(ENDS).run(links).parts
+    junctions = snapshot(settled.groupBy("id").agg(F.max("level").alias("level")))
     chained = (
         lookup_join(chains.walks, junctions.project("id AS goal", "level"), ["goal"], "left")
         .groupBy("id")
@@ -94,12 +91,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return junctions.unionByName(chained).selectExpr("id", "int(level) AS core_number")
 
 
-def bounded_triangles(edges: Snapshot, by: Sequence[str] = ()) -> tuple[Snapshot, DataFrame]:
+def bounded_triangles(edges: Snapshot) -> tuple[Snapshot, DataFrame]:
     """Each edge's support as ``level``, and each triangle with the least of its three sides'."""
-    found = snapshot(triangles(edges, by))
-    sides = SIDES.explode(found, *by)
-    support = snapshot(sides.groupBy(*by, "src", "dst").agg(F.count("*").alias("level")))
-    return support, cap_levels(found, SIDES, support, by)
+    found = snapshot(placed_triangles(edges))
+    support = snapshot(SIDES.explode(found).groupBy("src", "dst").agg(F.count("*").alias("level")))
+    weakest = "least(ab_level, ac_level, bc_level) AS level"
+    return support, SIDES.attach(found, support).selectExpr(*found.columns, weakest)
 
 
 def _highest_possible_level(cells: DataFrame) -> int:
@@ -108,12 +105,3 @@ def _highest_possible_level(cells: DataFrame) -> int:
     at_least = F.sum("count").over(Window.orderBy(F.desc("level")))
     possible = counts.select(F.least("level", F.floor(F.cbrt(6 * at_least))).alias("level"))
     return possible.agg(F.max("level")).first()[0] or 0
-
-
-def _zero_below(floor: int) -> Rounding:
-    return lambda level: F.when(level >= floor, level).otherwise(0)
-
-
-def _bracket_floor(level: Column) -> Column:
-    """Round down to 3, 7, 15, ..., or to 0 below these."""
-    return F.when(level >= 3, power_of_two_floor(level + 1) - 1).otherwise(0)

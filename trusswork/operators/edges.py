@@ -61,4 +61,5 @@ def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def edge_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``src_degree`` and ``dst_degree`` to every edge."""
     edges = snapshot(edges)
-    return ENDS.attach(edges, degrees(edges, by), by).select(*edges.columns, "src_degree", "dst_degree")
+    counts = edges.derive(degrees(edges, by), growth=2)
+    return ENDS.attach(edges, counts, by).select(*edges.columns, "src_degree", "dst_degree")

@@ -17,6 +17,11 @@ class Incidence:
     key: tuple[str, ...]
     roles: Mapping[str, tuple[str, ...]]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that name any of the parts."""
+        return list(dict.fromkeys(name for names in self.roles.values() for name in names))
+
     def explode(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per part of each row: the ``keep`` expressions, ``role`` and the part's key."""
         parts = ", ".join(f"'{role}', {', '.join(names)}" for role, names in self.roles.items())
@@ -37,6 +42,10 @@ class Incidence:
             rows = lookup.join(rows, how, renamed)
         return rows
 
+    def attached(self, name: str) -> list[str]:
+        """The names under which :meth:`attach` delivers the column ``name``."""
+        return [f"{role}_{name}" for role in self.roles]
+
     def own(self, name: str) -> str:
         """SQL that picks, on an exploded row, the attached column ``name`` of the row's own role."""
         cases = " ".join(f"WHEN '{role}' THEN {role}_{name}" for role in self.roles)

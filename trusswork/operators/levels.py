@@ -1,100 +1,196 @@
-"""All levels of a nested decomposition at once, by h-index iteration.
+"""The levels of a nested decomposition, narrowed down from above and below in a few passes.
 
 A *cell* is a triangle holding three edges, or an edge holding two vertices. A part's level is the
 largest h such that it lies in h cells whose parts all have level h or more, and a cell's level is
-the least of its parts'. Starting from upper bounds and applying that rule to all parts together
-settles every level in a few passes, where peeling would need several passes per level (Sariyuce,
-Seshadhri and Pinar 2018).
+the least of its parts'.
+
+Cells carry an upper bound of their level, and parts a lower bound, their *floor*. A cell is *open*
+until the floors of its parts reach its own bound. A pass has two steps, and is right wherever the
+cells are placed:
+
+1. The parts are rated over the whole graph by the rule above. Repeated until nothing moves, this
+   alone would find all levels (Sariyuce, Seshadhri and Pinar 2018), but by one step per pass.
+2. Cells that share parts are sent to a common ``home``, where a task follows all knock-on effects
+   among them at once. A community that has gathered there is settled.
+
+Settled cells take no further part, since the floors stand in for them. So each pass costs only a
+fraction of the one before, instead of a further scan of all cells.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trusswork.operators.incidence import ENDS, SIDES, Incidence
-from trusswork.operators.peeling import is_light, is_next_to
+from trusswork.functions.bounds import Scale, local_bounds
+from trusswork.operators.incidence import Incidence
 from trusswork.plans.joins import union_all
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.snapshots import Snapshot, measured, snapshot
 
 log = logging.getLogger(__name__)
 
-Rounding = Callable[[Column], Column]
+# A part in more cells than this, such as an edge between hubs, doesn't draw them to one home.
+_MOST_GATHERED_CELLS = 100
+# A pass that leaves more than this share of its cells open has made slow progress.
+_SLOW_SHRINKAGE = 2 / 3
 
 
-def cap_levels(cells: DataFrame, shape: Incidence, caps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Lower the ``level`` of each cell to the smallest ``level`` that ``caps`` gives its parts."""
-    bounds = [f"{role}_level" for role in shape.roles]
-    if "level" in cells.columns:
-        bounds.append("level")
-    kept = [column for column in cells.columns if column != "level"]
-    return shape.attach(cells, caps, by, "left").selectExpr(*kept, f"least({', '.join(bounds)}) AS level")
+@dataclass(frozen=True)
+class Decomposition:
+    """A search for the levels on a ``scale``, in cells of one ``shape`` from the graphs named ``by``.
 
+    ``passes`` holds what :func:`local_bounds` returned in each pass so far. The results are upper
+    bounds until ``is_exact``, and they leave out whatever has level 0.
+    """
 
-def settle_levels(
-    cells: DataFrame, shape: Incidence, by: Sequence[str] = (), rounding: Rounding | None = None
-) -> DataFrame:
-    """Lower each cell's ``level`` from an upper bound to its true value.
-
-    A part's level is then the highest of its cells'. ``rounding`` maps a level down to the nearest
-    one of interest, which spares the passes that would tell the others apart. Cells of level 0 are
-    left out.
+    shape: Incidence
+    by: Sequence[str] = ()
+    scale: Scale = Scale()
+    keep_cells: bool = False
+    passes: Sequence[Snapshot] = ()
+    is_exact: bool = False
+
+    def run(self, cells: DataFrame) -> Decomposition:
+        """Start on ``cells`` and narrow the bounds until they are exact."""
+        state = self.start(cells)
+        while not state.is_exact:
+            state = state.narrow(state.open_cells, state.floors)
+        return state
+
+    def start(self, cells: DataFrame, floors: DataFrame | None = None) -> Decomposition:
+        """Make the first pass. The parts in ``floors`` never sink below the ``level`` given there.
+
+        ``cells`` may bring a ``level`` that caps their own, and a ``home`` that is the same for
+        cells that probably share parts.
+        """
+        # A single level is mostly proved by a community's own cells, which spares rating them all.
+        if self.scale.is_single and "home" in cells.columns and floors is None:
+            return self._settle(self._placed(cells))
+        cells = self._placed(snapshot(cells))
+        if floors is not None:
+            return self.narrow(cells, floors)
+        counts = self.shape.explode(cells, *self.by).groupBy(*self._key).agg(F.expr("count(1) AS cells"))
+        return self._settle(self.shape.attach(cells, counts, self.by))
+
+    def narrow(self, cells: DataFrame, floors: DataFrame) -> Decomposition:
+        """Make a further pass over the open ``cells``."""
+        # Counting a part's cells regardless of their level is cheaper, and does as long as they dwindle.
+        left = [done.metrics["open"] for done in self.passes]
+        by_level = not self.scale.is_single and len(left) > 1 and left[-1] > _SLOW_SHRINKAGE * left[-2]
+        ratings = snapshot(self._ratings(cells, floors, by_level), steady=F.expr("sum(if(sinks, 0, cells))"))
+        nothing_sinks = left and ratings.metrics["steady"] == left[-1] * len(self.shape.roles)
+        if nothing_sinks and (by_level or self.scale.is_single):
+            return replace(self, is_exact=True)
+
+        # Cells on a part too weak to be rated go along, as their fall starts the knock-on effects.
+        known = ratings.project(*self._key, "floor", "ceiling", "cells", "home")
+        narrowed = self._settle(
+            self.shape.attach(cells, known, self.by, "left").selectExpr(
+                *self.by,
+                *self.shape.columns,
+                f"greatest(home, {', '.join(self.shape.attached('home'))}) AS home",
+                f"least(level, {', '.join(self.shape.attached('ceiling'))}) AS level",
+                *self.shape.attached("floor"),
+                *self.shape.attached("cells"),
+            )
+        )
+        ratings.release()
+        return narrowed
+
+    def resume(self, saved: Iterable[DataFrame]) -> Decomposition:
+        """Carry on from stored copies of the ``passes`` of an earlier search."""
+        state = self
+        for table in saved:
+            state = state._after(measured(table, open=F.count_if("open")))
+        return state
+
+    @property
+    def parts(self) -> DataFrame:
+        """One or more rows for each part. Its level is the highest ``level`` among them."""
+        proved = self._floors_in(union_all(self.passes))
+        if not self.passes[-1].metrics["open"]:
+            return proved
+        return proved.unionByName(self.shape.explode(self.open_cells, *self.by, "level").drop("role"))
+
+    @property
+    def cells(self) -> DataFrame:
+        """Each cell with its ``home`` and its ``level``."""
+        if not self.keep_cells:
+            raise ValueError("settled cells are only available with keep_cells")
+        *earlier, latest = self.passes
+        settled = [done.where("NOT open") for done in earlier]
+        return union_all([*settled, latest.where("open IS NOT NULL")]).drop("open")
+
+    @property
+    def open_cells(self) -> DataFrame:
+        return self.passes[-1].where("open").drop("open")
+
+    @property
+    def floors(self) -> DataFrame:
+        """The parts that the latest pass proved to reach a ``level``."""
+        return self._floors_in(self.passes[-1])
+
+    @property
+    def _key(self) -> list[str]:
+        return [*self.by, *self.shape.key]
+
+    def _floors_in(self, rows: DataFrame) -> DataFrame:
+        first_role = next(iter(self.shape.roles.values()))
+        return rows.where("open IS NULL").select(*self.by, *first_role, "level").toDF(*self._key, "level")
+
+    def _placed(self, cells: DataFrame) -> DataFrame:
+        hashes = (f"xxhash64({', '.join([*self.by, vertex])})" for vertex in self.shape.columns)
+        home = "home" if "home" in cells.columns else f"greatest({', '.join(hashes)}) AS home"
+        level = f"least({'level' if 'level' in cells.columns else 'NULL'}, {self.scale.highest}L) AS level"
+        return cells.selectExpr(*self.by, *self.shape.columns, home, level)
+
+    def _ratings(self, cells: DataFrame, floors: DataFrame, by_level: bool) -> DataFrame:
+        """Per part of an open cell: its bounds, its open ``cells`` and the ``home`` to gather them at."""
+        tallies = self.shape.explode(cells, *self.by, "home", "level", "level AS reached", "1 AS cells")
+        if by_level:
+            tallies = _tallies_by_level(tallies, self._key)
+        ceiling = "greatest(max(floor), least(max(reached), sum(cells)))"
+        gathers = f"zeroifnull(max(floor)) < max(level) AND sum(cells) <= {_MOST_GATHERED_CELLS}"
+        return (
+            union_all([tallies, floors.withColumnRenamed("level", "floor")])
+            .groupBy(*self._key)
+            .agg(
+                F.expr("max(floor) AS floor"),
+                F.expr(f"{ceiling} AS ceiling"),
+                F.expr(f"{ceiling} < max(level) AS sinks"),
+                F.expr("sum(cells) AS cells"),
+                F.expr(f"if({gathers}, max(home), NULL) AS home"),
+            )
+            .where(f"cells > 0 AND ceiling >= {self.scale.lowest}")
+        )
+
+    def _settle(self, cells: DataFrame) -> Decomposition:
+        """Gather the cells by home, which Spark splits if it is crowded, and tighten the bounds there."""
+        keys = {role: [*self.by, *names] for role, names in self.shape.roles.items()}
+        tighten = functools.partial(local_bounds, keys=keys, scale=self.scale, keep_cells=self.keep_cells)
+        schema = cells.selectExpr(*self.by, *self.shape.columns, "home", "level", "true AS open").schema
+        bounds = cells.hint("rebalance", "home").mapInArrow(tighten, schema.toNullable())
+        done = snapshot(bounds, open=F.count_if("open"))
+        log.info("pruning round %d left %d cells open", len(self.passes) + 1, done.metrics["open"])
+        return self._after(done)
+
+    def _after(self, done: Snapshot) -> Decomposition:
+        return replace(self, passes=(*self.passes, done), is_exact=not done.metrics["open"])
+
+
+def _tallies_by_level(tallies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count each part's cells by level. A level is ``reached`` only as far as that many cells have it.
+
+    The highest level reached is the part's h-index. Counting comes first, so no window sees a whole hub.
     """
-    key = [*by, *shape.key]
-    given = stored = snapshot(cells)
-    current = _with_stored_level(stored)
-    suspects, unaffected = shape.explode(current, *by, "level", "stored"), []
-    while True:
-        # ``caps`` lists every part that has sunk below one of its stored cells.
-        rated = _h_indexes(suspects, key, rounding).where("level < stored").drop("stored")
-        caps = snapshot(union_all([rated, *unaffected]), moved=F.count_if("moved"))
-        log.info("the levels of %d parts moved", caps.metrics["moved"])
-        if not caps.metrics["moved"]:
-            return current.where("level > 0").drop("stored")
-
-        if is_light(caps, stored):
-            current = cap_levels(_with_stored_level(stored), shape, caps, by)
-            is_suspect = _may_move_next(stored, shape, caps.narrow("moved"), by)
-        else:
-            outdated, stored = stored, snapshot(cap_levels(stored, shape, caps, by).where("level > 0"))
-            caps.release()
-            if outdated is not given:
-                outdated.release()
-            current, is_suspect = _with_stored_level(stored), None
-
-        suspects, unaffected = shape.explode(current, *by, "level", "stored"), []
-        if is_suspect is not None:
-            suspects = suspects.where(is_suspect)
-            unaffected = [caps.where(~is_suspect).withColumn("moved", F.lit(False))]
-
-
-def _with_stored_level(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr("*", "level AS stored")
-
-
-def _may_move_next(cells: Snapshot, shape: Incidence, moved: Snapshot, by: Sequence[str]) -> Column | None:
-    """A test that all parts in a cell with a ``moved`` part pass, or None to rate every part again."""
-    if shape is SIDES:
-        return is_next_to(moved, by)
-    if cells.is_small:
-        return None
-    touched = ENDS.attach(cells, moved, by, "left").where("src_moved OR dst_moved")
-    vertices = snapshot(ENDS.explode(touched, *by).select(F.xxhash64(*by, "id").alias("vertex")).distinct())
-    return F.xxhash64(*by, "id").isin(vertices.sized_for_join()) if vertices.is_small else None
-
-
-def _h_indexes(parts: DataFrame, key: Sequence[str], rounding: Rounding | None) -> DataFrame:
-    """Apply the level rule once. Cells are counted per level first, so no window sees a whole hub."""
     downwards = Window.partitionBy(*key).orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
-    index = F.expr("max(least(level, at_least))")
-    index = rounding(index) if rounding else index
     return (
-        parts.groupBy(*key, "level")
-        .agg(F.expr("count(1) AS cells"), F.expr("max(stored) AS stored"))
-        .withColumn("at_least", F.sum("cells").over(downwards))
-        .groupBy(*key)
-        .agg(index.alias("level"), F.expr("max(stored) AS stored"), (index < F.max("level")).alias("moved"))
+        tallies.groupBy(*key, "level")
+        .agg(F.expr("sum(cells) AS cells"), F.expr("max(home) AS home"))
+        .withColumn("reached", F.least("level", F.sum("cells").over(downwards)))
     )

@@ -18,6 +18,9 @@ from trusswork.operators.peeling import Subgraph
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, snapshot
 
+# A neighbour with this many times a vertex's own degree is a hub to it, not one of its community.
+_HUB_RATIO = 4
+
 
 def wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """List candidate triangles ``(apex, src, dst)``: two edges that meet at their lowest vertex."""
@@ -31,16 +34,28 @@ def wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def ranked_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
     """List each triangle once as ``(apex, middle, top)``, its corners in rising rank.
 
-    Triangles with a corner of fewer than ``min_degree`` neighbours are left out.
+    Triangles with a corner of fewer than ``min_degree`` neighbours are left out. Most triangles of
+    one community have the same ``home``, a hash of the highest vertex near them that is no hub.
     """
     lists = snapshot(higher_neighbours(edges, by, min_degree))
-    closed = close_fans(fans(lists, by), lists, by)
-    return closed.selectExpr(*by, "apex", "middle", "explode(tops) AS top")
+    leader = "element_at(array_except(array(apex, middle) || tops, hubs), -1)"
+    # For a plain explode, Spark would add a test for empty arrays that intersects the lists again.
+    return (
+        close_fans(fans(lists, by), lists, by)
+        .withColumn("home", F.xxhash64(*by, F.expr(leader)))
+        .selectExpr(*by, "apex", "middle", "explode_outer(tops) AS top", "home")
+        .where("top IS NOT NULL")
+    )
+
+
+def placed_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
+    """List each triangle once as ``a < b < c``, with the ``home`` of :func:`ranked_triangles`."""
+    return sorted_corners(ranked_triangles(edges, by, min_degree), ("apex", "middle", "top"), [*by, "home"])
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
     """List each triangle once as ``a < b < c``."""
-    return sorted_corners(ranked_triangles(edges, by, min_degree), ("apex", "middle", "top"), by)
+    return placed_triangles(edges, by, min_degree).drop("home")
 
 
 def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
@@ -50,13 +65,15 @@ def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
     is searched from its end with fewer neighbours.
     """
     chosen = snapshot(chosen)
-    ends = ENDS.explode(chosen).select("id").distinct()
+    ends = chosen.derive(ENDS.explode(chosen).select("id").distinct(), growth=2)
     nearby = snapshot(lookup_join(both_directions(edges), ends, ["id"], "left_semi"))
-    searches = ENDS.attach(chosen, nearby.groupBy("id").agg(F.count("*").alias("degree"))).selectExpr(
+    end_degrees = chosen.derive(nearby.groupBy("id").agg(F.count("*").alias("degree")), growth=2)
+    searches = ENDS.attach(chosen, end_degrees).selectExpr(
         "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS other"
     )
     closing = nearby.project("id AS other", "neighbour").sized_for_join()
-    closed = lookup_join(nearby, searches, ["id"]).join(closing, ["other", "neighbour"], "left_semi")
+    opened = lookup_join(nearby, chosen.derive(searches), ["id"])
+    closed = opened.join(closing, ["other", "neighbour"], "left_semi")
     return sorted_corners(closed, ("id", "other", "neighbour")).distinct()
 
 
@@ -78,32 +95,42 @@ def vertex_triangles(edges: DataFrame) -> DataFrame:
 
 
 def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
-    """Per vertex ``id``, the array ``higher`` of its higher-ranked neighbours in rising rank."""
+    """Per vertex ``id``, its ``higher`` neighbours in rising rank. The first ``peers`` are no hubs to it."""
     edges = snapshot(edges)
+    ranked = edges.derive(degrees(edges, by).where(f"degree >= {min_degree}"), growth=2)
     return (
-        ENDS.attach(edges.select(*by, "src", "dst"), degrees(edges, by).where(f"degree >= {min_degree}"), by)
+        ENDS.attach(edges.select(*by, "src", "dst"), ranked, by)
         .selectExpr(
             *by,
             "if(src_degree <= dst_degree, src, dst) AS id",
             "if(src_degree <= dst_degree, dst, src) AS neighbour",
+            "least(src_degree, dst_degree) AS own_degree",
             "greatest(src_degree, dst_degree) AS degree",
         )
         .groupBy("id", *by)
-        .agg(F.expr("sort_array(collect_list(struct(degree, neighbour))).neighbour AS higher"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(degree, neighbour))).neighbour AS higher"),
+            F.expr(f"int(count_if(degree <= {_HUB_RATIO} * own_degree)) AS peers"),
+        )
     )
 
 
 def fans(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per edge ``(apex, middle)``, the array ``beyond`` of the apex's neighbours above the middle."""
-    return lists.selectExpr(
-        *by, "id AS apex", "higher", "posexplode(slice(higher, 1, size(higher) - 1)) AS (position, middle)"
-    ).selectExpr(*by, "apex", "middle", "slice(higher, position + 2, size(higher)) AS beyond")
+    """Per edge ``(apex, middle)``, the apex's neighbours ``beyond`` the middle, and its ``hubs``."""
+    middles = "posexplode(slice(higher, 1, size(higher) - 1)) AS (position, middle)"
+    return lists.selectExpr("*", middles).selectExpr(
+        *by,
+        "id AS apex",
+        "middle",
+        "slice(higher, position + 2, size(higher)) AS beyond",
+        "slice(higher, peers + 1, size(higher)) AS hubs",
+    )
 
 
 def close_fans(open_fans: DataFrame, lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
     """Per fan, the array ``tops`` of the vertices that make a triangle with its apex and middle."""
     joined = lookup_join(open_fans, lists.project(*by, "id AS middle", "higher"), [*by, "middle"])
-    return joined.selectExpr(*by, "apex", "middle", "array_intersect(higher, beyond) AS tops")
+    return joined.selectExpr(*by, "apex", "middle", "hubs", "array_intersect(higher, beyond) AS tops")
 
 
 def sorted_corners(rows: DataFrame, corners: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.operators.cascades import peel_with_shortcuts
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph, peel, peel_rounds
-from trusswork.operators.triangles import edge_support, triangles
+from trusswork.operators.pruning import prune_triangles, surviving_edges
+from trusswork.operators.triangles import edge_support, placed_triangles, triangles
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
 
@@ -35,18 +35,23 @@ def prune_edges(edges: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     return edge_support(edges, by).where(F.col("support") >= minimum)
 
 
+def contending_triangles(edges: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The triangles that could be in the k-truss, as each of its vertices has k - 1 neighbours."""
+    return placed_triangles(edges, by, min_degree=k - 1)
+
+
 def truss_subgraph(edges: DataFrame, k: int, by: Sequence[str] = ()) -> Subgraph:
     """The k-truss of simple ``edges``, together with its triangles."""
     if check_k(k) == 2:
         edges = snapshot(edges)
         return Subgraph(triangles(edges, by), edges, by).saved()
-    # Every vertex of a k-truss has k - 1 neighbours, so triangles at other vertices aren't listed.
-    return peel_with_shortcuts(Subgraph(triangles(edges, by, min_degree=k - 1), by=by), k - 2)
+    pruning = prune_triangles(contending_triangles(edges, k, by), k - 2, by, keep_triangles=True)
+    return Subgraph(pruning.cells.drop("level"), surviving_edges(pruning), by)
 
 
 def truss_from_triangles(edges: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """The edges of the k-truss, for a graph whose triangles have been ``found`` already."""
-    return edges if check_k(k) == 2 else peel_with_shortcuts(Subgraph(found), k - 2).edges
+    return edges if check_k(k) == 2 else surviving_edges(prune_triangles(found, k - 2))
 
 
 def k_truss(
@@ -61,7 +66,7 @@ def k_truss(
     edges = snapshot(edges)
     if max_rounds is not None:
         return peel(Subgraph(triangles(edges, by), edges, by), k - 2, max_rounds=max_rounds).edges
-    survivors = truss_subgraph(edges, k, by).edges
+    survivors = surviving_edges(prune_triangles(contending_triangles(edges, k, by), k - 2, by))
     if set(survivors.columns) == set(edges.columns):
         return survivors
     return edges.join(survivors, survivors.columns, "left_semi")

@@ -28,8 +28,12 @@ from trusswork.sources.folders import Folder
 BROADCAST_BYTES_SETTING = "spark.trusswork.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Vertex ids rarely repeat within a file, so trying to build dictionaries of them only costs time.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _FIELD_BYTES = 8
 _ROW_BYTES = 16
+_SIZES = ("row_count", "byte_count")
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -70,6 +74,14 @@ class Snapshot(ClassicDataFrame):
         """Keep some rows without writing them. The measured size and count become upper bounds."""
         return Snapshot(self.where(condition), self.paths, self.metrics)
 
+    def derive(self, frame: DataFrame, growth: int = 1) -> Snapshot:
+        """Take a snapshot of ``frame``, which has at most ``growth`` times this table's rows and bytes.
+
+        If that bound already allows a broadcast, the frame is not written but computed where it is used.
+        """
+        bounded = Snapshot(frame, [], {name: growth * self.metrics[name] for name in _SIZES})
+        return bounded if bounded.is_small else snapshot(frame)
+
     def in_session(self, spark: SparkSession) -> Snapshot:
         """The table as it was written, read by another session of the same application."""
         return Snapshot(spark.read.schema(self.schema).parquet(*self.paths), self.paths, self.metrics)
@@ -93,21 +105,20 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
         return frame
     path = scratch_path(frame.sparkSession)
     observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    frame.observe(observation, *_size_metrics(frame), *named).write.parquet(path)
+    frame.observe(observation, *_measures(frame, metrics)).write.options(**_WRITE_OPTIONS).parquet(path)
     return _read_back(frame, [path], observation.get)
 
 
-def measured(table: DataFrame) -> Snapshot:
+def measured(table: DataFrame, **metrics: Column) -> Snapshot:
     """Use a table that is already on storage as a snapshot, without copying it or ever removing it."""
-    return Snapshot(table, [], table.agg(*_size_metrics(table)).first().asDict())
+    return Snapshot(table, [], table.agg(*_measures(table, metrics)).first().asDict())
 
 
 def combine(parts: Sequence[Snapshot]) -> Snapshot:
     """Read snapshots that were written with one schema as a single table."""
     if len(parts) == 1:
         return parts[0]
-    totals = {name: sum(part.metrics[name] for part in parts) for name in ("row_count", "byte_count")}
+    totals = {name: sum(part.metrics[name] for part in parts) for name in _SIZES}
     return _read_back(parts[0], [path for part in parts for path in part.paths], totals)
 
 
@@ -152,7 +163,8 @@ def _application_folder(spark: SparkSession) -> str:
     if key not in _application_folders:
         folder = f"{shared_folder(configured, context.master)}/trusswork-{uuid.uuid4().hex}"
         Folder(spark, folder).create_until_exit()
-        _application_folders[key] = folder
+        # Of several threads that get here together, the first decides.
+        _application_folders.setdefault(key, folder)
     return _application_folders[key]
 
 
@@ -162,11 +174,12 @@ def _discard(spark: SparkSession, path: str) -> None:
     Folder(spark, path).remove()
 
 
-def _size_metrics(frame: DataFrame) -> list[Column]:
+def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
     row_bytes = " + ".join(_bytes_sql(_quoted(field.name), field.dataType) for field in frame.schema)
     return [
         F.expr("count(1) AS row_count"),
         F.expr(f"coalesce(sum({_ROW_BYTES}L + {row_bytes}), 0) AS byte_count"),
+        *(metric.alias(name) for name, metric in metrics.items()),
     ]
 
 

@@ -37,7 +37,7 @@ EDGE_TABLE_TO_TRUSSES_SQL = sql.statement(
 
 
 def truss_run_resumed(
-    spark: SparkSession, data_dir: str, k: int = 5, pause_after: int = 2, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 5, pause_after: int = 1, work_dir: str | None = None
 ) -> DataFrame:
     """Do a truss run in two sittings, the second carrying on from the progress of the first."""
     folder = work_dir or scratch_path(spark)

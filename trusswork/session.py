@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Graph jobs chain joins and aggregations on hub vertices. These settings let adaptive execution
@@ -23,12 +24,21 @@ STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Iterative jobs run many short plans of the same shapes. These settings, which are read when Spark
+# starts, let it reuse their generated code and spare the recording of a call site per column.
+STARTUP_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "trusswork", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, adding the library's defaults where the deployment sets nothing."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for key, value in {**SQL_DEFAULTS, **STREAMING_DEFAULTS}.items():
-        if not deployed.contains(key) and key not in (settings or {}):
-            spark.conf.set(key, value)
-    return spark
+    settings = dict(settings or {})
+    defaults = SQL_DEFAULTS | STREAMING_DEFAULTS
+    if SparkSession.getActiveSession() is None:
+        defaults |= STARTUP_DEFAULTS
+    deployed = SparkContext.getOrCreate(SparkConf().setAppName(name).setAll(list(settings.items()))).getConf()
+    unset = {key: value for key, value in defaults.items() if not deployed.contains(key)}
+    return SparkSession.builder.config(map=unset | settings).getOrCreate()
