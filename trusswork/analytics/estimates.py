@@ -33,9 +33,8 @@ def estimate_triangles(edges: DataFrame, error: float = 0.05) -> DataFrame:
     a Chernoff bound. On a small graph it ends up holding every edge, and the count is exact.
     """
     edges = snapshot(edges)
-    width = F.size("higher").cast("long")
-    lists = snapshot(higher_neighbours(edges), widest=F.max(width), wedges=total(width * (width - 1) / 2))
-    enough = _chernoff_count(error) * (lists.metrics["widest"] or 1)
+    lists = higher_neighbours(edges)
+    enough = _chernoff_count(error) * lists.metrics["widest"]
     fraction = min(1.0, 2 * enough / max(lists.metrics["wedges"], 1))
     while True:
         sample = fans(lists).where(hash_fraction("triangles", "apex", "middle") < fraction)

@@ -22,6 +22,10 @@ TRIANGLE_KINDS = (
     "all_mutual",
 )
 
+# The shares of the heaviest edges that are searched before all of them, if they hold enough edges.
+_HEAVY_SHARES = (0.001, 0.01, 0.1)
+_FEWEST_HEAVY_EDGES = 10_000
+
 
 def directed_triangle_census(records: DataFrame) -> DataFrame:
     """Count the triangles of each of the :data:`TRIANGLE_KINDS`: ``(kind, triangles)``.
@@ -52,9 +56,20 @@ def directed_triangle_census(records: DataFrame) -> DataFrame:
 
 
 def heaviest_triangles(records: DataFrame, count: int) -> DataFrame:
-    """The triangles whose lightest side weighs most: ``(place, a, b, c, strength)``."""
+    """The triangles whose lightest side weighs most: ``(place, a, b, c, strength)``.
+
+    Once the edges above some weight form ``count`` triangles, no triangle with a lighter side can
+    take a place. So most triangles are usually never listed.
+    """
     edges = snapshot(weighted_edges(records))
-    weighed = SIDES.attach(snapshot(triangles(edges)), edges).selectExpr(
+    quantiles = [1 - share for share in _HEAVY_SHARES if share * edges.row_count >= _FEWEST_HEAVY_EDGES]
+    cuts = edges.approxQuantile("total_weight", quantiles, _HEAVY_SHARES[0] / 2) if quantiles else []
+    for cut in [*sorted(set(cuts), reverse=True), None]:
+        heavy = edges if cut is None else edges.derive(edges.where(F.col("total_weight") >= cut))
+        found = snapshot(triangles(heavy))
+        if found.row_count >= count:
+            break
+    weighed = SIDES.attach(found, heavy).selectExpr(
         "a", "b", "c", "least(ab_total_weight, ac_total_weight, bc_total_weight) AS strength"
     )
     return top_rows(weighed, [F.desc("strength"), "a", "b", "c"], count)

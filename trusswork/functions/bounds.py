@@ -5,19 +5,14 @@ The terms are those of :mod:`trusswork.operators.levels`.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 from trusswork.functions.blocks import BATCH_ROWS, blocks, dense_ranks, positions, stacked
 
-# Tasks receive this module's code with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # No graph that can be stored reaches this level, which takes over 10^27 triangles.
 TOP_LEVEL = 2**31 - 1
 

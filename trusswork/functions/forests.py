@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 from trusswork.functions.blocks import BATCH_ROWS, blocks, dense_ranks, positions, stacked
 
-# Tasks receive this module's code with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each block of edges ``(src, dst)`` into ``(id, root)``, the smallest id reached within it.

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.operators.decomposition import bounded_triangles
+from trusswork.functions.bounds import Scale
+from trusswork.operators.decomposition import edge_trussness
+from trusswork.operators.incidence import SIDES
+from trusswork.operators.levels import Decomposition
 from trusswork.operators.peeling import Subgraph, peel_rounds
+from trusswork.operators.triangles import placed_triangles
 from trusswork.operators.truss import truss_members, truss_sizes
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
 from trusswork.sources.results import check_output, publish
 
-# This many values of k are pruned side by side, which bounds how often the graph is multiplied.
+# Rounds are counted for this many values of k side by side, which bounds how often the graph is copied.
 _KS_AT_ONCE = 8
 
 
@@ -27,13 +30,14 @@ def run_requests(
     ``status`` is ``bad_k`` if the text is no integer from 2 up, ``round_limit`` if more rounds than
     allowed remove something, and otherwise ``ok``. Only ok runs have counts, and only their labelled
     edges are written, to ``trusses/run_id=<id>`` in the output folder; the report goes to ``report``.
-    Triangles are listed once for all runs, and runs with the same k share their pruning.
+    One decomposition serves all runs, and rounds are counted only where a run limits them.
     """
     spark = edges.sparkSession
     check_output(spark, output_path, overwrite)
     with scratch_scope(spark):
         runs = snapshot(requests.select("run_id", _parsed_k(F.col("k_text")).alias("k"), "max_rounds"))
-        truss, rounds = _prune_for_each_k(snapshot(edges), _round_limits(runs))
+        limits = dict(runs.dropna(subset="k").groupBy("k").agg(F.max("max_rounds")).collect())
+        truss, rounds = _prune_for_each_k(snapshot(edges), limits)
         status = (
             F.when(F.isnull("k"), "bad_k")
             .when(F.zeroifnull("rounds") > F.col("max_rounds"), "round_limit")
@@ -57,12 +61,6 @@ def _parsed_k(text: Column) -> Column:
     return F.when(digits.rlike(r"\A[0-9]++\z") & (number >= 2), number)
 
 
-def _round_limits(runs: DataFrame) -> dict[int, float]:
-    """The most generous limit on rounds for each k that is asked for."""
-    limit = F.max(F.coalesce(F.col("max_rounds").cast("double"), F.lit(math.inf)))
-    return dict(runs.dropna(subset="k").groupBy("k").agg(limit).collect())
-
-
 def _report(outcomes: DataFrame, sizes: DataFrame) -> DataFrame:
     totals = {"edges": F.sum("edges"), "vertices": F.sum("vertices"), "trusses": F.count("*")}
     per_k = sizes.groupBy("k").agg(*(value.alias(name) for name, value in totals.items()))
@@ -70,31 +68,27 @@ def _report(outcomes: DataFrame, sizes: DataFrame) -> DataFrame:
     return outcomes.join(per_k, "k", "left").select("run_id", "k", "status", *counts)
 
 
-def _prune_for_each_k(edges: Snapshot, limits: Mapping[int, float]) -> tuple[Snapshot, DataFrame]:
-    """Return the edges ``(k, src, dst)`` that are left, and ``(k, rounds)`` where any were removed."""
-    # The first removals depend only on the support in the whole graph, which all runs share.
-    support, cells = bounded_triangles(edges)
-    rated = snapshot(edges.join(support.sized_for_join(), ["src", "dst"], "left").fillna({"level": 0}))
-    weakest = rated.agg(F.min("level").alias("level"))
-    removals = [_for_each_k(weakest, limits).where("level < k - 2").selectExpr("k", "1 AS rounds")]
-
-    def strong_enough(rows: DataFrame, ks: Iterable[int]) -> DataFrame:
-        return _for_each_k(rows, ks).where("level >= k - 2").drop("level")
-
-    # Up to k = 3 those removals break no triangle, so nothing follows them.
-    left = [strong_enough(rated, (k for k in limits if k <= 3))]
-    deeper = sorted(k for k in limits if k > 3)
-    for first in range(0, len(deeper), _KS_AT_ONCE):
-        ks = deeper[first : first + _KS_AT_ONCE]
-        graph = Subgraph(strong_enough(cells.drop("home"), ks), strong_enough(rated, ks), ["k"])
-        for pruning in peel_rounds(graph, F.col("k") - 2):
-            rounds = pruning.number + 1
-            removals.append(pruning.removed.select("k", F.lit(rounds).alias("rounds")))
-            graph = pruning.remaining
-            if all(rounds > limits[k] for k in ks):
+def _prune_for_each_k(edges: Snapshot, limits: Mapping[int, int | None]) -> tuple[Snapshot, DataFrame]:
+    """Return the edges ``(k, src, dst)`` that are left, and ``(k, rounds)`` as far as ``limits`` care."""
+    scale = Scale(highest=max([3, *limits]) - 2)
+    levels = Decomposition(SIDES, scale=scale, keep_cells=True).run(placed_triangles(edges))
+    rated = snapshot(edge_trussness(edges, levels))
+
+    def doomed(ks: Iterable[int]) -> Subgraph:
+        """What lies outside each k-truss. The edges inside never fall, so they need not be rated."""
+        cells = _for_each_k(levels.cells, ks).where("level < k - 2").select("k", "a", "b", "c")
+        return Subgraph(cells, _for_each_k(rated, ks).where("trussness < k").drop("trussness"), ["k"])
+
+    limited = sorted(k for k, limit in limits.items() if limit is not None)
+    removals = [_for_each_k(edges.sparkSession.range(1), limited).selectExpr("k", "0 AS rounds")]
+    for first in range(0, len(limited), _KS_AT_ONCE):
+        ks = limited[first : first + _KS_AT_ONCE]
+        for pruning in peel_rounds(doomed(ks), F.col("k") - 2):
+            removals.append(pruning.removed.select("k", F.lit(pruning.number).alias("rounds")))
+            if all(pruning.number > limits[k] for k in ks):
                 break
-        left.append(graph.edges)
-    return snapshot(union_all(left)), union_all(removals).groupBy("k").agg(F.max("rounds").alias("rounds"))
+    left = snapshot(_for_each_k(rated, limits).where("trussness >= k").drop("trussness"))
+    return left, union_all(removals).groupBy("k").agg(F.max("rounds").alias("rounds"))
 
 
 def _for_each_k(rows: DataFrame, ks: Iterable[int]) -> DataFrame:

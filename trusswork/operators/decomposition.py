@@ -15,21 +15,24 @@ from trusswork.functions.bounds import Scale
 from trusswork.operators.incidence import ENDS, SIDES
 from trusswork.operators.levels import Decomposition
 from trusswork.operators.paths import Chains
-from trusswork.operators.triangles import placed_triangles
+from trusswork.operators.peeling import Subgraph
+from trusswork.operators.triangles import placed_triangles, triangles
 from trusswork.operators.truss import label_trusses
 from trusswork.plans.joins import lookup_join, union_all
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.snapshots import snapshot
 
 
 def trussness(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every simple edge the largest k that it survives: ``(src, dst, trussness)``."""
     edges = snapshot(edges)
-    sides = Decomposition(SIDES, by).run(placed_triangles(edges, by)).parts
-    return (
-        union_all([sides, edges.selectExpr(*by, "src", "dst", "0 AS level")])
-        .groupBy(*by, "src", "dst")
-        .agg(F.expr("int(max(level) + 2) AS trussness"))
-    )
+    return edge_trussness(edges, Decomposition(SIDES, by).run(placed_triangles(edges, by)))
+
+
+def edge_trussness(edges: DataFrame, levels: Decomposition) -> DataFrame:
+    """Read the trussness of all ``edges`` from the finished decomposition of their triangles."""
+    key = [*levels.by, "src", "dst"]
+    known = union_all([levels.parts, edges.selectExpr(*key, "0 AS level")])
+    return known.groupBy(*key).agg(F.expr("int(max(level) + 2) AS trussness"))
 
 
 def trussness_bounds(edges: DataFrame) -> DataFrame:
@@ -62,12 +65,13 @@ def innermost(edges: DataFrame) -> DataFrame:
     The search runs from the top down, so the loose bulk of the graph is never decomposed.
     """
     edges = snapshot(edges)
-    cells = snapshot(bounded_triangles(edges)[1])
-    floor = _highest_possible_level(cells)
+    support = snapshot(Subgraph(triangles(edges)).support())
+    floor = _highest_possible_level(support)
     level, deepest = 0, edges.project("src", "dst")
     while floor and not level:
         floor = max(1, floor * 2 // 3)
-        settled = Decomposition(SIDES, scale=Scale(lowest=floor)).run(cells.narrow(f"level >= {floor}")).parts
+        contenders = support.derive(support.where(F.col("support") >= floor))
+        settled = Decomposition(SIDES, scale=Scale(lowest=floor)).run(placed_triangles(contenders)).parts
         level = settled.agg(F.max("level")).first()[0] or 0
         deepest = settled.where(F.col("level") == level).drop("level").distinct()
     return label_trusses(deepest).select(F.lit(level + 2).alias("k"), "*")
@@ -91,17 +95,10 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return junctions.unionByName(chained).selectExpr("id", "int(level) AS core_number")
 
 
-def bounded_triangles(edges: Snapshot) -> tuple[Snapshot, DataFrame]:
-    """Each edge's support as ``level``, and each triangle with the least of its three sides'."""
-    found = snapshot(placed_triangles(edges))
-    support = snapshot(SIDES.explode(found).groupBy("src", "dst").agg(F.count("*").alias("level")))
-    weakest = "least(ab_level, ac_level, bc_level) AS level"
-    return support, SIDES.attach(found, support).selectExpr(*found.columns, weakest)
-
-
-def _highest_possible_level(cells: DataFrame) -> int:
-    """Level h needs as many triangles as a clique of h + 2 vertices has, which is over h^3 / 6."""
-    counts = cells.groupBy("level").count()
-    at_least = F.sum("count").over(Window.orderBy(F.desc("level")))
-    possible = counts.select(F.least("level", F.floor(F.cbrt(6 * at_least))).alias("level"))
+def _highest_possible_level(support: DataFrame) -> int:
+    """Level h needs over h^2 / 2 edges with that support, as a clique of h + 2 vertices has."""
+    # t triangles allow about sqrt(6t) different supports at most, few enough for a single window.
+    counts = support.groupBy("support").count()
+    at_least = F.sum("count").over(Window.orderBy(F.desc("support")))
+    possible = counts.select(F.least("support", F.floor(F.sqrt(2 * at_least))).alias("level"))
     return possible.agg(F.max("level")).first()[0] or 0

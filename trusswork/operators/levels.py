@@ -113,28 +113,34 @@ class Decomposition:
     def parts(self) -> DataFrame:
         """One or more rows for each part. Its level is the highest ``level`` among them."""
         proved = self._floors_in(union_all(self.passes))
-        if not self.passes[-1].metrics["open"]:
+        if not self._open_count:
             return proved
         return proved.unionByName(self.shape.explode(self.open_cells, *self.by, "level").drop("role"))
 
     @property
     def cells(self) -> DataFrame:
         """Each cell with its ``home`` and its ``level``."""
+        return self.settled_cells.union(self.open_cells) if self._open_count else self.settled_cells
+
+    @property
+    def settled_cells(self) -> DataFrame:
         if not self.keep_cells:
             raise ValueError("settled cells are only available with keep_cells")
-        *earlier, latest = self.passes
-        settled = [done.where("NOT open") for done in earlier]
-        return union_all([*settled, latest.where("open IS NOT NULL")]).drop("open")
+        return union_all(self.passes).where("NOT open").drop("open")
 
     @property
-    def open_cells(self) -> DataFrame:
-        return self.passes[-1].where("open").drop("open")
+    def open_cells(self) -> Snapshot:
+        return self.passes[-1].narrow("open").project("* EXCEPT (open)")
 
     @property
     def floors(self) -> DataFrame:
         """The parts that the latest pass proved to reach a ``level``."""
         return self._floors_in(self.passes[-1])
 
+    @property
+    def _open_count(self) -> int:
+        return self.passes[-1].metrics["open"]
+
     @property
     def _key(self) -> list[str]:
         return [*self.by, *self.shape.key]

@@ -1,4 +1,4 @@
-"""Removing weak edges round by round until all that remain are strong enough.
+"""Removing weak edges round by round, where the rounds matter or strength is more than a count.
 
 Removing an edge never creates a triangle, so triangles are listed once and only filtered from then
 on. The first rounds remove much, and the tables are rewritten after them. The many later rounds
@@ -111,15 +111,15 @@ def peel_rounds(
         pending.append(removed)
         unapplied = combine(pending)
         remaining = base.without(unapplied)
-        if not is_light(unapplied, base.triangles):
+        if not _is_light(unapplied, base.triangles):
             remaining = remaining.saved()
             if base is not given:
                 base.release()
             base, pending = remaining, []
         yield PruningRound(number, removed, remaining)
         suspects = remaining.incidences()
-        if is_light(removed, base.triangles):
-            suspects = suspects.where(is_next_to(removed, graph.by))
+        if _is_light(removed, base.triangles):
+            suspects = suspects.where(_is_next_to(removed, graph.by))
 
 
 def peel(
@@ -137,14 +137,14 @@ def peel(
     return graph
 
 
-def is_light(changes: Snapshot, table: Snapshot) -> bool:
+def _is_light(changes: Snapshot, table: Snapshot) -> bool:
     """Whether applying ``changes`` on every read of ``table`` costs less than rewriting it once."""
     fewest, most = _PENDING_ROWS_RANGE
     limit = min(max(fewest, _PENDING_SHARE * table.row_count), most)
     return changes.is_small and changes.row_count <= limit and len(changes.paths) <= _MOST_PENDING_ROUNDS
 
 
-def is_next_to(changed: Snapshot, by: Sequence[str]) -> Column:
+def _is_next_to(changed: Snapshot, by: Sequence[str]) -> Column:
     """Whether the edge ``(src, dst)`` shares a vertex with a changed edge.
 
     No other edge has a triangle in common with a changed one, so no other rating can have moved.

@@ -57,6 +57,16 @@ def surviving_edges(pruning: Decomposition) -> DataFrame:
     return pruning.parts.drop("level").distinct()
 
 
+def unproved_part(edges: DataFrame, first_pass: Decomposition) -> Subgraph:
+    """The ``edges`` that a first pass over placed triangles left in doubt, with all their triangles.
+
+    No other edge ever falls, so this part unravels in the same rounds as the whole graph.
+    """
+    by, key = first_pass.by, [*first_pass.by, "src", "dst"]
+    doubtful = edges.select(*key).join(first_pass.floors, key, "left_anti")
+    return Subgraph(first_pass.open_cells.project(*by, "a", "b", "c"), doubtful, by)
+
+
 def edge_units(graph: Subgraph, support: DataFrame, min_support: int) -> DataFrame:
     """Each edge of ``support`` with the triangles it has to ``spare`` and the number of its ``unit``.
 

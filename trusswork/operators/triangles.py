@@ -16,16 +16,18 @@ from trusswork.operators.edges import both_directions, degrees
 from trusswork.operators.incidence import CORNERS, ENDS
 from trusswork.operators.peeling import Subgraph
 from trusswork.plans.joins import lookup_join
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
 # A neighbour with this many times a vertex's own degree is a hub to it, not one of its community.
 _HUB_RATIO = 4
+# With more wedges than this per edge, the size of the lists says too little about the work in them.
+_DENSE_WEDGES = 4
 
 
 def wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """List candidate triangles ``(apex, src, dst)``: two edges that meet at their lowest vertex."""
     return (
-        fans(snapshot(higher_neighbours(edges, by)), by)
+        fans(higher_neighbours(edges, by), by)
         .selectExpr(*by, "apex", "middle", "explode(beyond) AS top")
         .selectExpr(*by, "apex", "least(middle, top) AS src", "greatest(middle, top) AS dst")
     )
@@ -37,7 +39,7 @@ def ranked_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int =
     Triangles with a corner of fewer than ``min_degree`` neighbours are left out. Most triangles of
     one community have the same ``home``, a hash of the highest vertex near them that is no hub.
     """
-    lists = snapshot(higher_neighbours(edges, by, min_degree))
+    lists = higher_neighbours(edges, by, min_degree)
     leader = "element_at(array_except(array(apex, middle) || tops, hubs), -1)"
     # For a plain explode, Spark would add a test for empty arrays that intersects the lists again.
     return (
@@ -94,11 +96,14 @@ def vertex_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
-def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
-    """Per vertex ``id``, its ``higher`` neighbours in rising rank. The first ``peers`` are no hubs to it."""
+def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> Snapshot:
+    """Per vertex ``id``, its ``higher`` neighbours in rising rank, of which the first ``peers`` are no hubs.
+
+    The lists are measured by their ``edges``, their ``wedges`` and the length of the ``widest``.
+    """
     edges = snapshot(edges)
     ranked = edges.derive(degrees(edges, by).where(f"degree >= {min_degree}"), growth=2)
-    return (
+    lists = (
         ENDS.attach(edges.select(*by, "src", "dst"), ranked, by)
         .selectExpr(
             *by,
@@ -113,12 +118,20 @@ def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int
             F.expr(f"int(count_if(degree <= {_HUB_RATIO} * own_degree)) AS peers"),
         )
     )
+    return snapshot(
+        lists,
+        edges=F.expr("zeroifnull(sum(size(higher)))"),
+        wedges=F.expr("zeroifnull(sum(size(higher) * (size(higher) - 1L) div 2))"),
+        widest=F.expr("coalesce(max(size(higher)), 1)"),
+    )
 
 
-def fans(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fans(lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
     """Per edge ``(apex, middle)``, the apex's neighbours ``beyond`` the middle, and its ``hubs``."""
+    is_dense = lists.metrics["wedges"] > _DENSE_WEDGES * lists.metrics["edges"]
+    spread = lists.repartition(shuffle_partitions(lists.sparkSession), "id", *by) if is_dense else lists
     middles = "posexplode(slice(higher, 1, size(higher) - 1)) AS (position, middle)"
-    return lists.selectExpr("*", middles).selectExpr(
+    return spread.selectExpr("*", middles).selectExpr(
         *by,
         "id AS apex",
         "middle",

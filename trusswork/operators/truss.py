@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph, peel, peel_rounds
-from trusswork.operators.pruning import prune_triangles, surviving_edges
+from trusswork.operators.pruning import new_pruning, prune_triangles, surviving_edges, unproved_part
 from trusswork.operators.triangles import edge_support, placed_triangles, triangles
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
@@ -64,9 +64,12 @@ def k_truss(
     if check_k(k) == 2:
         return edges
     edges = snapshot(edges)
-    if max_rounds is not None:
-        return peel(Subgraph(triangles(edges, by), edges, by), k - 2, max_rounds=max_rounds).edges
-    survivors = surviving_edges(prune_triangles(contending_triangles(edges, k, by), k - 2, by))
+    if max_rounds is None:
+        survivors = surviving_edges(prune_triangles(contending_triangles(edges, k, by), k - 2, by))
+    else:
+        proof = new_pruning(k - 2, by).start(placed_triangles(edges, by))
+        rest = peel(unproved_part(edges, proof), k - 2, max_rounds=max_rounds)
+        survivors = proof.floors.drop("level").unionByName(rest.edges).distinct()
     if set(survivors.columns) == set(edges.columns):
         return survivors
     return edges.join(survivors, survivors.columns, "left_semi")
@@ -110,12 +113,17 @@ def pruning_history(edges: DataFrame, k: int) -> DataFrame:
     """
     minimum = check_k(k) - 2
     edges = snapshot(edges)
-    graph = Subgraph(triangles(edges), edges).saved()
-    fates = []
+    if minimum == 0:
+        never = "int(NULL) AS dropped_round"
+        return edge_support(edges).selectExpr("src", "dst", never, "support AS last_support")
+
+    proof = new_pruning(minimum, keep_triangles=True).start(placed_triangles(edges))
+    graph, fates = unproved_part(edges, proof), []
     for pruning in peel_rounds(graph, minimum):
         fates.append(pruning.removed.withColumn("dropped_round", F.lit(pruning.number)))
         graph = pruning.remaining
-    survivors = graph.support().withColumnRenamed("support", "strength")
+    truss = Subgraph(proof.settled_cells.select("a", "b", "c").unionByName(graph.triangles))
+    survivors = truss.support().withColumnRenamed("support", "strength")
     fates.append(survivors.withColumn("dropped_round", F.lit(None).cast("int")))
     return union_all(fates).selectExpr("src", "dst", "dropped_round", "strength AS last_support")
 

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trusswork.jobs.audit import audit_trusses
 from trusswork.jobs.edge_store import EdgeStore, arrival_batches
 from trusswork.jobs.maintained import MembershipTable, SupportTable
 from trusswork.jobs.monthly_load import MonthlyGraph
@@ -146,6 +147,32 @@ TRUSSES_AFTER_CHANGES_SQL = sql.statement(
 )
 
 
+def stale_truss_audit(
+    spark: SparkSession, data_dir: str, k: int = 4, work_dir: str | None = None
+) -> DataFrame:
+    """List what is wrong with the trusses that were published before the feed of changes."""
+    folder = work_dir or scratch_path(spark)
+    store = _stored_graph(spark, data_dir, folder)
+    published = publish(trusses(store.edges().drop("change_id"), k), f"{folder}/trusses")
+    store.merge(1, _feed(spark, data_dir))
+    return audit_trusses(published, store.edges().drop("change_id"), k)
+
+
+STALE_TRUSS_AUDIT_SQL = sql.statement(
+    _BOTH_GRAPHS,
+    sql.truss(4, "edges", "old_truss"),
+    sql.components("old_truss", "old_members", "published_id"),
+    "published AS (SELECT published_id, src, dst FROM old_truss JOIN old_members ON id = src)",
+    sql.trusses(4, "changed"),
+    """SELECT src, dst,
+              CASE WHEN published_id IS NULL THEN 'missing' WHEN changed.g IS NULL THEN 'not_an_edge'
+                   WHEN truss_id IS NULL THEN 'unsupported' ELSE 'wrong_truss' END AS problem,
+              published_id, truss_id AS true_id
+       FROM published FULL JOIN labelled USING (src, dst) LEFT JOIN changed USING (src, dst)
+       WHERE published_id IS DISTINCT FROM truss_id""",
+)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "edge_changes")
 
