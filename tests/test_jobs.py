@@ -77,7 +77,7 @@ def test_a_run_survives_stops_and_publishes_only_when_complete(spark, edge_files
     nulls = ("bigint(NULL) AS c", "bigint(NULL) AS home")
     unfinished = frame(spark, GRAPH, "a bigint, b bigint").selectExpr("*", *nulls, "3L AS level")
     unfinished.selectExpr("*", "boolean(NULL) AS open").write.parquet(f"{progress}/pass_000002/attempt")
-    monkeypatch.setattr(resumable, "contending_triangles", fail)
+    monkeypatch.setattr(resumable, "start_pruning", fail)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(resumable, "label_trusses", fail)
         run()

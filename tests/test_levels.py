@@ -1,8 +1,11 @@
 import itertools
+import math
+import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,9 +14,10 @@ from tests import brute_force
 from tests.graphs import clique, frame, parse, random_graph, rows, tube
 from trusswork.functions.blocks import blocks
 from trusswork.functions.bounds import TOP_LEVEL, Scale, local_bounds
+from trusswork.operators import dense
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import prune_listed, prune_triangles, surviving_edges
-from trusswork.operators.triangles import placed_triangles
+from trusswork.operators.triangles import fan_triangles, placed_triangles
 
 SIDE_KEYS = {"ab": ["a", "b"], "ac": ["a", "c"], "bc": ["b", "c"]}
 
@@ -88,6 +92,34 @@ def test_the_triangles_on_an_edge_between_hubs_have_no_common_home(spark):
     assert pruning.cells.select("home").distinct().count() == 2998
 
 
+@pytest.mark.parametrize("k", [3, 5])
+def test_deferring_long_fans_changes_no_result(spark, monkeypatch, k):
+    monkeypatch.setattr(dense, "_WIDE_LIST", 0)
+    dice = random.Random(k)
+    crowded = {pair for pair in sorted(clique(*range(80))) if dice.random() < 0.5}
+    two_sides = set(itertools.product(range(100, 160), range(200, 230)))
+    left_side = {pair for pair in sorted(clique(*range(100, 160))) if dice.random() < 0.1}
+    # The highest neighbours of the small clique close no triangle, so only the deferred rest can.
+    decoys = {(member, 1000 + 30 * (member % 6) + step) for member in range(300, 306) for step in range(30)}
+    popular = set(itertools.product(range(1000, 1180), range(2000, 2040)))
+    graph = crowded | two_sides | left_side | clique(*range(300, 306)) | decoys | popular | random_graph(k)
+    assert rows(trusswork.k_truss(frame(spark, graph), k)) == brute_force.k_truss(graph, k)
+
+
+def test_a_large_clique_is_proved_without_most_of_its_triangles(spark, monkeypatch):
+    listed = []
+
+    def counted(*arguments, **options):
+        found = fan_triangles(*arguments, **options)
+        listed.append(found.count())
+        return found
+
+    monkeypatch.setattr(dense, "fan_triangles", counted)
+    graph = clique(*range(250))
+    assert rows(trusswork.k_truss(frame(spark, graph), 4)) == graph
+    assert sum(listed) < math.comb(250, 3) / 8
+
+
 def test_edges_that_are_not_listed_never_fall(spark):
     graph = parse("1-2 1-3 2-3 2-4 3-4 4-5 3-5")
     listed = parse("2-3 3-4 4-5")

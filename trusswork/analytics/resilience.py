@@ -21,8 +21,8 @@ def loss_without_vertices(graph: TrussedGraph, suspended: DataFrame) -> DataFram
     """
     gone = snapshot(suspended.select("id").distinct())
     reduced = truss_from_triangles(
-        ENDS.attach(graph.truss.edges, gone, how="left_anti"),
-        CORNERS.attach(graph.truss.triangles, gone, how="left_anti"),
+        ENDS.attach(graph.truss_edges, gone, how="left_anti"),
+        CORNERS.attach(graph.triangles(), gone, how="left_anti"),
         graph.k,
     )
     pieces = truss_members(reduced).withColumnRenamed("truss_id", "piece")

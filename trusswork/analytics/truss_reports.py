@@ -16,7 +16,8 @@ from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import CORNERS, ENDS
 from trusswork.operators.paths import nearest_sources
 from trusswork.operators.peeling import Subgraph
-from trusswork.operators.truss import truss_members, truss_subgraph
+from trusswork.operators.triangles import placed_triangles
+from trusswork.operators.truss import k_truss, truss_members, truss_subgraph
 from trusswork.plans.joins import union_all
 from trusswork.plans.ordering import top_per_group
 from trusswork.plans.snapshots import Snapshot, snapshot
@@ -31,22 +32,28 @@ class TrussedGraph:
 
     k: int
     edges: Snapshot
-    truss: Subgraph
+    truss_edges: Snapshot
     members: Snapshot
+    kept_triangles: DataFrame | None
 
     @classmethod
-    def of(cls, edges: DataFrame, k: int) -> TrussedGraph:
+    def of(cls, edges: DataFrame, k: int, keep_triangles: bool = False) -> TrussedGraph:
+        """Find the trusses. ``keep_triangles`` saves the reports that use them a second listing."""
         edges = snapshot(edges)
-        pruned = truss_subgraph(edges, k)
-        truss = Subgraph(pruned.triangles, snapshot(pruned.edges))
-        return cls(k, edges, truss, truss_members(truss.edges))
+        truss = truss_subgraph(edges, k) if keep_triangles else None
+        truss_edges = snapshot(truss.edges if truss else k_truss(edges, k))
+        return cls(k, edges, truss_edges, truss_members(truss_edges), truss.triangles if truss else None)
+
+    def triangles(self) -> DataFrame:
+        """The triangles of the k-truss."""
+        return placed_triangles(self.truss_edges) if self.kept_triangles is None else self.kept_triangles
 
     def member_stakes(self) -> DataFrame:
         """Per member, its ``inner_degree`` and ``inner_triangles`` within the truss."""
         stakes = [
             self.members,
-            ENDS.explode(self.truss.edges, "1 AS edge"),
-            CORNERS.explode(self.truss.triangles, "1 AS triangle"),
+            ENDS.explode(self.truss_edges, "1 AS edge"),
+            CORNERS.explode(self.triangles(), "1 AS triangle"),
         ]
         return union_all(stakes).groupBy("id").agg(
             F.max("truss_id").alias("truss_id"),

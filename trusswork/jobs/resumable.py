@@ -8,9 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trusswork.operators.dense import start_pruning
 from trusswork.operators.edges import simplify
 from trusswork.operators.pruning import new_pruning, prune_further, surviving_edges
-from trusswork.operators.truss import check_k, contending_triangles, label_trusses
+from trusswork.operators.truss import check_k, label_trusses
 from trusswork.plans.snapshots import measured, scratch_scope
 from trusswork.sources.edge_lists import read_edges
 from trusswork.sources.folders import Folder, fingerprint
@@ -64,10 +65,7 @@ def _prune(progress: Ledger, edges: DataFrame, k: int, most_passes: int | None)
     log.info("starting from %d saved pruning passes", len(saved))
     pruning = new_pruning(k - 2).resume(saved)
     while not pruning.is_exact and len(pruning.passes) - len(saved) != most_passes:
-        if pruning.passes:
-            pruning = prune_further(pruning)
-        else:
-            pruning = pruning.start(contending_triangles(measured(edges), k))
+        pruning = prune_further(pruning) if pruning.passes else start_pruning(measured(edges), k)
         progress.write(f"{_PASS}{len(pruning.passes):06d}", pruning.passes[-1])
     return surviving_edges(pruning)
 

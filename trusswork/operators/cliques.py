@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trusswork.functions.maximal_sets import cliques_by_apex
-from trusswork.operators.triangles import ranked_triangles
+from trusswork.operators.triangles import close_fans, each_top, fans, higher_neighbours
 from trusswork.operators.truss import check_k, prune_edges
 from trusswork.plans.snapshots import shuffle_partitions, snapshot
 
@@ -25,17 +25,18 @@ def maximal_cliques(edges: DataFrame, min_size: int) -> DataFrame:
     others = min_size - 1
     strong = prune_edges(edges, min_size).select("src", "dst")
     tasks = shuffle_partitions(edges.sparkSession)
-    fans = (
-        ranked_triangles(strong, min_degree=others)
+    lists = higher_neighbours(strong, min_degree=others)
+    cones = (
+        each_top(close_fans(fans(lists), lists))
         .repartition(tasks, "apex")
         .groupBy("apex")
         .agg(F.collect_list(F.struct("middle", "top")).alias("sides"))
         .where(F.size("sides") >= others * (others - 1) // 2)
         .selectExpr("apex", "sides.middle AS middles", "sides.top AS tops")
     )
-    schema = T.StructType([fans.schema["apex"], T.StructField("others", fans.schema["tops"].dataType)])
+    schema = T.StructType([cones.schema["apex"], T.StructField("others", cones.schema["tops"].dataType)])
     found = snapshot(
-        fans.mapInArrow(functools.partial(cliques_by_apex, min_others=others), schema).selectExpr(
+        cones.mapInArrow(functools.partial(cliques_by_apex, min_others=others), schema).selectExpr(
             "sort_array(array_append(others, apex)) AS members", "sort_array(others) AS others"
         )
     )

@@ -56,13 +56,16 @@ def connected_components(
 
 
 def _contract(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
-    """Per vertex, the smallest piece that holds it and the ``others``, at most one per partition."""
+    """Per vertex, the smallest piece that holds it and the ``others``, at most one per block of edges."""
     home = F.greatest(*(F.xxhash64(F.lit(seed), *by, end) for end in ("src", "dst")))
     return snapshot(
         links.select(*by, "src", "dst", home.alias("_home"))
         .hint("rebalance", "_home")
+        # A task that is run again must cut its edges into the same blocks.
+        .sortWithinPartitions("_home", *by, "src", "dst")
         .drop("_home")
         .mapInArrow(local_roots, links.selectExpr(*by, "src AS id", "src AS root").schema)
+        .repartition("id", *by)
         .groupBy("id", *by)
         .agg(F.expr("sort_array(collect_set(root)) AS roots"))
         .selectExpr(*by, "id", "roots[0] AS component", "slice(roots, 2, size(roots)) AS others"),

@@ -102,6 +102,13 @@ class Decomposition:
         ratings.release()
         return narrowed
 
+    def with_open(self, cells: DataFrame) -> Decomposition:
+        """Add cells that a first pass went without, which is sound if that pass only proved floors."""
+        *earlier, latest = self.passes
+        added = self._placed(cells).selectExpr("*", "true AS open")
+        amended = snapshot(latest.unionByName(added), open=F.count_if("open"))
+        return replace(self, passes=earlier)._after(amended)
+
     def resume(self, saved: Iterable[DataFrame]) -> Decomposition:
         """Carry on from stored copies of the ``passes`` of an earlier search."""
         state = self
@@ -180,8 +187,8 @@ class Decomposition:
         keys = {role: [*self.by, *names] for role, names in self.shape.roles.items()}
         tighten = functools.partial(local_bounds, keys=keys, scale=self.scale, keep_cells=self.keep_cells)
         schema = cells.selectExpr(*self.by, *self.shape.columns, "home", "level", "true AS open").schema
-        bounds = cells.hint("rebalance", "home").mapInArrow(tighten, schema.toNullable())
-        done = snapshot(bounds, open=F.count_if("open"))
+        gathered = cells.hint("rebalance", "home").sortWithinPartitions("home")
+        done = snapshot(gathered.mapInArrow(tighten, schema.toNullable()), open=F.count_if("open"))
         log.info("pruning round %d left %d cells open", len(self.passes) + 1, done.metrics["open"])
         return self._after(done)
 

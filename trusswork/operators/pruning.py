@@ -33,7 +33,7 @@ def prune_triangles(
     found: DataFrame, min_support: int, by: Sequence[str] = (), keep_triangles: bool = False
 ) -> Decomposition:
     """Narrow the triangles ``found`` to the largest set in which every side has ``min_support``."""
-    return _finish(new_pruning(min_support, by, keep_triangles).start(found))
+    return finish_pruning(new_pruning(min_support, by, keep_triangles).start(found))
 
 
 def prune_listed(graph: Subgraph, min_support: int) -> DataFrame:
@@ -42,7 +42,7 @@ def prune_listed(graph: Subgraph, min_support: int) -> DataFrame:
     pruning = new_pruning(min_support, graph.by)
     sides = SIDES.explode(graph.triangles, *graph.by).select(*key).distinct()
     safe = sides.join(graph.listed, key, "left_anti").selectExpr("*", f"{pruning.scale.lowest}L AS level")
-    return graph.listed.join(surviving_edges(_finish(pruning.start(graph.triangles, safe))), key, "left_semi")
+    return graph.listed.join(surviving_edges(finish_pruning(pruning.start(graph.triangles, safe))), key, "left_semi")
 
 
 def prune_further(pruning: Decomposition) -> Decomposition:
@@ -53,6 +53,12 @@ def prune_further(pruning: Decomposition) -> Decomposition:
     return pruning.narrow(graph.triangles, pruning.floors)
 
 
+def finish_pruning(pruning: Decomposition) -> Decomposition:
+    while not pruning.is_exact:
+        pruning = prune_further(pruning)
+    return pruning
+
+
 def surviving_edges(pruning: Decomposition) -> DataFrame:
     return pruning.parts.drop("level").distinct()
 
@@ -84,12 +90,6 @@ def edge_units(graph: Subgraph, support: DataFrame, min_support: int) -> DataFra
     return merged.selectExpr(*key, "spare", "coalesce(component, id) AS unit")
 
 
-def _finish(pruning: Decomposition) -> Decomposition:
-    while not pruning.is_exact:
-        pruning = prune_further(pruning)
-    return pruning
-
-
 def _doomed_edges(graph: Subgraph, proved: DataFrame, min_support: int) -> DataFrame:
     """The edges of all units in which an edge lacks support."""
     key = [*graph.by, "src", "dst"]

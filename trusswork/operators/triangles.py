@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.operators.edges import both_directions, degrees
@@ -33,26 +33,13 @@ def wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranked_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
-    """List each triangle once as ``(apex, middle, top)``, its corners in rising rank.
+def placed_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
+    """List each triangle once as ``a < b < c``, with a ``home`` that most of its community shares.
 
-    Triangles with a corner of fewer than ``min_degree`` neighbours are left out. Most triangles of
-    one community have the same ``home``, a hash of the highest vertex near them that is no hub.
+    Triangles with a corner of fewer than ``min_degree`` neighbours are left out.
     """
     lists = higher_neighbours(edges, by, min_degree)
-    leader = "element_at(array_except(array(apex, middle) || tops, hubs), -1)"
-    # For a plain explode, Spark would add a test for empty arrays that intersects the lists again.
-    return (
-        close_fans(fans(lists, by), lists, by)
-        .withColumn("home", F.xxhash64(*by, F.expr(leader)))
-        .selectExpr(*by, "apex", "middle", "explode_outer(tops) AS top", "home")
-        .where("top IS NOT NULL")
-    )
-
-
-def placed_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
-    """List each triangle once as ``a < b < c``, with the ``home`` of :func:`ranked_triangles`."""
-    return sorted_corners(ranked_triangles(edges, by, min_degree), ("apex", "middle", "top"), [*by, "home"])
+    return fan_triangles(fans(lists, by), lists, by)
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
@@ -112,6 +99,8 @@ def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int
             "least(src_degree, dst_degree) AS own_degree",
             "greatest(src_degree, dst_degree) AS degree",
         )
+        # Collecting before the shuffle would shrink nothing, and no list is long.
+        .repartition("id", *by)
         .groupBy("id", *by)
         .agg(
             F.expr("sort_array(collect_list(struct(degree, neighbour))).neighbour AS higher"),
@@ -143,7 +132,22 @@ def fans(lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
 def close_fans(open_fans: DataFrame, lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
     """Per fan, the array ``tops`` of the vertices that make a triangle with its apex and middle."""
     joined = lookup_join(open_fans, lists.project(*by, "id AS middle", "higher"), [*by, "middle"])
-    return joined.selectExpr(*by, "apex", "middle", "hubs", "array_intersect(higher, beyond) AS tops")
+    return joined.selectExpr("* EXCEPT (higher, beyond)", "array_intersect(higher, beyond) AS tops")
+
+
+def fan_triangles(
+    open_fans: DataFrame, lists: Snapshot, by: Sequence[str] = (), salt: Sequence[Column] = ()
+) -> DataFrame:
+    """The triangles that close the fans, with a ``home`` named after the fan's highest vertex but hubs."""
+    leader = F.expr("element_at(array_except(array(apex, middle) || tops, hubs), -1)")
+    closed = close_fans(open_fans, lists, by).withColumn("home", F.xxhash64(*by, leader, *salt))
+    return sorted_corners(each_top(closed), ("apex", "middle", "top"), [*by, "home"])
+
+
+def each_top(closed_fans: DataFrame) -> DataFrame:
+    """A row per triangle ``(apex, middle, top)``, whose corners rise in rank."""
+    # For a plain explode, Spark would add a test for empty arrays that intersects the lists again.
+    return closed_fans.selectExpr("* EXCEPT (tops)", "explode_outer(tops) AS top").where("top IS NOT NULL")
 
 
 def sorted_corners(rows: DataFrame, corners: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

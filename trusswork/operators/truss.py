@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.operators.components import connected_components
+from trusswork.operators.dense import start_pruning
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph, peel, peel_rounds
-from trusswork.operators.pruning import new_pruning, prune_triangles, surviving_edges, unproved_part
+from trusswork.operators.pruning import (
+    finish_pruning,
+    new_pruning,
+    prune_triangles,
+    surviving_edges,
+    unproved_part,
+)
 from trusswork.operators.triangles import edge_support, placed_triangles, triangles
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
@@ -35,17 +42,12 @@ def prune_edges(edges: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     return edge_support(edges, by).where(F.col("support") >= minimum)
 
 
-def contending_triangles(edges: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The triangles that could be in the k-truss, as each of its vertices has k - 1 neighbours."""
-    return placed_triangles(edges, by, min_degree=k - 1)
-
-
 def truss_subgraph(edges: DataFrame, k: int, by: Sequence[str] = ()) -> Subgraph:
     """The k-truss of simple ``edges``, together with its triangles."""
     if check_k(k) == 2:
         edges = snapshot(edges)
         return Subgraph(triangles(edges, by), edges, by).saved()
-    pruning = prune_triangles(contending_triangles(edges, k, by), k - 2, by, keep_triangles=True)
+    pruning = prune_triangles(placed_triangles(edges, by, min_degree=k - 1), k - 2, by, keep_triangles=True)
     return Subgraph(pruning.cells.drop("level"), surviving_edges(pruning), by)
 
 
@@ -65,7 +67,7 @@ def k_truss(
         return edges
     edges = snapshot(edges)
     if max_rounds is None:
-        survivors = surviving_edges(prune_triangles(contending_triangles(edges, k, by), k - 2, by))
+        survivors = surviving_edges(finish_pruning(start_pruning(edges, k, by)))
     else:
         proof = new_pruning(k - 2, by).start(placed_triangles(edges, by))
         rest = peel(unproved_part(edges, proof), k - 2, max_rounds=max_rounds)

@@ -22,7 +22,7 @@ _LABELLED_ARCS = """labelled_arcs AS (
 
 def truss_summary(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Describe each truss by its size, density and separation from the rest of the graph."""
-    return truss_reports.truss_summary(_trussed(spark, data_dir, k))
+    return truss_reports.truss_summary(_trussed(spark, data_dir, k, keep_triangles=True))
 
 
 TRUSS_SUMMARY_SQL = sql.statement(
@@ -61,7 +61,8 @@ TRUSS_MEMBER_AREAS_SQL = sql.statement(
 
 def truss_key_members(spark: SparkSession, data_dir: str, k: int = 4, count: int = 3) -> DataFrame:
     """Name the members that hold each truss together most."""
-    return truss_reports.key_members(_trussed(spark, data_dir, k), _profiles(spark, data_dir), count)
+    graph = _trussed(spark, data_dir, k, keep_triangles=True)
+    return truss_reports.key_members(graph, _profiles(spark, data_dir), count)
 
 
 TRUSS_KEY_MEMBERS_SQL = sql.statement(
@@ -144,7 +145,7 @@ TRIANGLE_CONNECTED_COMMUNITIES_SQL = sql.statement(
 def truss_loss_after_suspensions(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Measure how trusses shrink, split or collapse once suspended vertices are taken out."""
     suspended = _profiles(spark, data_dir).where("status = 'suspended'").selectExpr("vertex_id AS id")
-    return resilience.loss_without_vertices(_trussed(spark, data_dir, k), suspended)
+    return resilience.loss_without_vertices(_trussed(spark, data_dir, k, keep_triangles=True), suspended)
 
 
 TRUSS_LOSS_AFTER_SUSPENSIONS_SQL = sql.statement(
@@ -171,8 +172,10 @@ def truss_reinforcement(spark: SparkSession, data_dir: str, k: int = 7, budget:
     return reinforcements(contact_graph(spark, data_dir), k, budget)
 
 
-def _trussed(spark: SparkSession, data_dir: str, k: int) -> truss_reports.TrussedGraph:
-    return truss_reports.TrussedGraph.of(contact_graph(spark, data_dir), k)
+def _trussed(
+    spark: SparkSession, data_dir: str, k: int, keep_triangles: bool = False
+) -> truss_reports.TrussedGraph:
+    return truss_reports.TrussedGraph.of(contact_graph(spark, data_dir), k, keep_triangles)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
