@@ -28,6 +28,15 @@ def test_trusses_are_written_once_unless_overwritten(inbox, tmp_path, capsys):
     assert "exists" in capsys.readouterr().err
 
 
+def test_an_audit_fails_once_the_graph_has_moved_on(inbox, tmp_path, capsys):
+    (tmp_path / "trusses.txt").write_text("1\t1\t2\n1\t1\t3\n1\t2\t3\n")
+    command = ["audit", inbox, f"{tmp_path}/trusses.txt", f"{tmp_path}/findings", "-k", "3", "--overwrite"]
+    assert cli.main(command) == 0
+    (tmp_path / "in" / "more.txt").write_text("4 2\n")
+    assert cli.main(command) == 1
+    assert "wrong on 2 pairs" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("k", ["1", "3.5", "four"])
 def test_a_bad_k_is_a_usage_error(k, capsys):
     with pytest.raises(SystemExit):

@@ -4,6 +4,7 @@ from tests import brute_force
 from tests.graphs import clique, frame, parse, random_graph, records, rows
 from trusswork import ProgressMismatch, RoundLimitExceeded
 from trusswork.jobs import quality, resumable, staged
+from trusswork.jobs.audit import audit_trusses
 from trusswork.jobs.encoding import encode_names
 from trusswork.jobs.file_jobs import export_all_formats, find_components, find_triangles, find_trusses
 from trusswork.jobs.request_queue import run_requests
@@ -136,6 +137,21 @@ def test_a_queue_serves_good_requests_and_writes_nothing_for_others(spark, tmp_p
     }
 
 
+def test_an_audit_names_each_kind_of_fault(spark):
+    graph = clique(1, 2, 3) | clique(5, 6, 7) | parse("3-4 7-8")
+    # A made-up faulty table. Only its first two rows are right, and it lacks the edge 6-7.
+    published = [(1, 1, 2), (5, 5, 7), (1, 1, 3), (1, 1, 3), (2, 2, 3), (None, 5, 6), (1, 3, 4), (5, 7, 6)]
+    table = frame(spark, published, "truss_id bigint, src bigint, dst bigint")
+    assert rows(audit_trusses(table, frame(spark, graph), 3)) == {
+        (1, 3, "repeated", 1, 1),
+        (2, 3, "wrong_truss", 2, 1),
+        (5, 6, "wrong_truss", None, 5),
+        (3, 4, "unsupported", 1, None),
+        (7, 6, "not_an_edge", 5, None),
+        (6, 7, "missing", None, 5),
+    }
+
+
 def test_bad_lines_are_counted_and_set_aside(spark, tmp_path):
     # Made-up lines, one of each kind.
     lines = [("a", 1, "1 2"), ("a", 2, "07 +7"), ("a", 3, "1 x"), ("a", 4, " "), ("b", 5, "# 1 2")]

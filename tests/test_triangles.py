@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import trusswork
 from tests import brute_force
 from tests.graphs import clique, frame, hours, random_graph, records, rows
+from trusswork.analytics import triangle_patterns
 from trusswork.analytics.circuits import timed_cycles
 from trusswork.analytics.triangle_patterns import TRIANGLE_KINDS, directed_triangle_census
 from trusswork.operators.triangles import triangles_through
@@ -60,6 +61,19 @@ def test_census_of_all_ways_to_direct_a_triangle(spark):
     assert rows(census) == set(zip(TRIANGLE_KINDS, (2, 6, 3, 3, 6, 6, 1)))
 
 
+@pytest.mark.parametrize("count", [3, 500])
+def test_searching_heavy_edges_first_finds_the_heaviest_triangles(spark, monkeypatch, count):
+    monkeypatch.setattr(triangle_patterns, "_FEWEST_HEAVY_EDGES", 10)
+    dice = random.Random(6)
+    weights = {pair: dice.randint(-20, 20) for pair in sorted(clique(*range(50)))}
+    items = [(number, *pair, weight or None) for number, (pair, weight) in enumerate(weights.items())]
+    table = frame(spark, items + items[:99], "record_id bigint, src bigint, dst bigint, weight int")
+    found = brute_force.triangles(set(weights))
+    ranking = sorted((-min(weights[side] for side in clique(*corners)), corners) for corners in found)
+    expected = {(place, *corners, -lack) for place, (lack, corners) in enumerate(ranking[:count], 1)}
+    assert rows(triangle_patterns.heaviest_triangles(table, count)) == expected
+
+
 def test_timed_cycles_match_trying_every_three_records(spark, either_size):
     dice = random.Random(5)
     contacts = [(dice.randrange(5), dice.randrange(5), dice.randrange(-15, 15)) for _ in range(160)]

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from trusswork.errors import RoundLimitExceeded
 from trusswork.jobs import file_jobs
+from trusswork.jobs.audit import audit_files
 from trusswork.jobs.resumable import run_resumable
 from trusswork.jobs.staged import run_stages
 from trusswork.operators.edges import simplify
@@ -73,20 +74,21 @@ def _parser() -> argparse.ArgumentParser:
     components = command("components", file_jobs.find_components, "label every vertex", *files)
     resumable = command("resumable", run_resumable, "a restartable truss run", *files, "progress_path")
     stages = command("stages", _stages, "a truss run that keeps every stage", "input_path", "stages_path")
+    audit = command("audit", _audit, "check written trusses", "input_path", "trusses_path", "output_path")
     query = command("query", _query, "run a ready-made query", "name", "data_dir", "output_path")
     stream = command("stream", _stream, "follow a folder of arriving files")
 
-    for sub in (trusses, triangles, components, resumable, stages):
+    for sub in (trusses, triangles, components, resumable, stages, audit):
         sub.add_argument("--format", choices=FORMATS, default="text", help="format of the edge lists")
         sub.add_argument("--sep", help="field separator (text: blanks in, tabs out; CSV: comma)")
         sub.add_argument("--src", default="src", help="first end column in CSV or Parquet")
         sub.add_argument("--dst", default="dst", help="second end column in CSV or Parquet")
         sub.add_argument("--id-type", choices=ID_TYPES, help="default: long in text, string in CSV")
-    for sub in (trusses, resumable, stages, stream):
+    for sub in (trusses, resumable, stages, audit, stream):
         sub.add_argument("-k", type=_k, required=sub is not stream, help="edges need k - 2 triangles")
     for sub in (trusses, components):
         sub.add_argument("--max-rounds", type=int, help="fail if more rounds than this are needed")
-    for sub in (trusses, triangles, components, query):
+    for sub in (trusses, triangles, components, audit, query):
         sub.add_argument("--overwrite", action="store_true", help="replace an existing output")
     resumable.add_argument("--pause-after", type=int, help="stop after this many pruning passes")
 
@@ -109,6 +111,11 @@ def _stages(spark: SparkSession, **options: Any) -> None:
     run_stages(spark, **options).show()
 
 
+def _audit(spark: SparkSession, **options: Any) -> None:
+    if findings := audit_files(spark, **options).count():
+        raise ValueError(f"the trusses are wrong on {findings} pairs, listed in {options['output_path']}")
+
+
 def _query(
     spark: SparkSession,
     name: str,

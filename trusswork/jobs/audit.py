@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trusswork.operators.truss import trusses
+from trusswork.operators.edges import simplify
+from trusswork.operators.truss import check_k, trusses
 from trusswork.plans.joins import union_all
-from trusswork.plans.snapshots import snapshot
+from trusswork.plans.snapshots import scratch_scope, snapshot
+from trusswork.sources.edge_lists import read_edges
+from trusswork.sources.results import check_output, publish, read_result
 
 
 def audit_trusses(published: DataFrame, edges: DataFrame, k: int) -> DataFrame:
@@ -31,3 +36,25 @@ def audit_trusses(published: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     labels = (F.min(name).alias(name) for name in ("published_id", "true_id"))
     pairs = union_all(facts).groupBy("src", "dst").agg(F.expr(problem).alias("problem"), *labels)
     return pairs.where("problem IS NOT NULL")
+
+
+def audit_files(
+    spark: SparkSession,
+    input_path: str,
+    trusses_path: str,
+    output_path: str,
+    k: int,
+    *,
+    overwrite: bool = False,
+    **read_options: Any,
+) -> DataFrame:
+    """Audit what :func:`find_trusses` wrote against an edge list, and write the findings as Parquet."""
+    k = check_k(k)
+    for source in (input_path, trusses_path):
+        check_output(spark, output_path, overwrite, source)
+    edges = simplify(read_edges(spark, input_path, **read_options))
+    schema = edges.selectExpr("src AS truss_id", "src", "dst").schema
+    format, sep = read_options.get("format", "text"), read_options.get("sep")
+    with scratch_scope(spark):
+        findings = audit_trusses(read_result(spark, trusses_path, schema, format, sep), edges, k)
+        return publish(findings, output_path, overwrite=overwrite)

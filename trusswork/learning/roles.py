@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from trusswork.functions.measures import pair_share
 from trusswork.operators.edges import both_directions
 from trusswork.operators.triangles import vertex_triangles
+from trusswork.plans.concurrency import concurrently
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import snapshot
 
@@ -40,7 +43,8 @@ def vertex_roles(edges: DataFrame, roles: int, restarts: int = 2) -> DataFrame:
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
 
-    runs = [KMeans(k=roles, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(restarts)]
+    starts = (KMeans(k=roles, seed=seed, maxIter=50, tol=0.01) for seed in range(restarts))
+    runs = concurrently(edges.sparkSession, *(functools.partial(start.fit, points) for start in starts))
     best = min(runs, key=lambda run: run.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -22,7 +22,7 @@ from trusswork.plans.snapshots import Snapshot
 
 # A graph in which no vertex has more higher neighbours than this is cheaper to list in one go.
 _WIDE_LIST = 150
-# A dense region is dealt out over several homes. About this many apexes times k let each prove its share.
+# A dense region is dealt out over homes of about k times this many apexes, enough to prove their edges.
 _APEXES_PER_HOME = 25
 
 _FAN_ENDS = Incidence(("id",), {"apex": ("apex",), "middle": ("middle",)})

@@ -79,7 +79,7 @@ class Decomposition:
 
     def narrow(self, cells: DataFrame, floors: DataFrame) -> Decomposition:
         """Make a further pass over the open ``cells``."""
-        # Counting a part's cells regardless of their level is cheaper, and does as long as they dwindle.
+        # Counting a part's cells regardless of their level is cheaper, and enough while they dwindle.
         left = [done.metrics["open"] for done in self.passes]
         by_level = not self.scale.is_single and len(left) > 1 and left[-1] > _SLOW_SHRINKAGE * left[-2]
         ratings = snapshot(self._ratings(cells, floors, by_level), steady=F.expr("sum(if(sinks, 0, cells))"))

@@ -42,7 +42,8 @@ def prune_listed(graph: Subgraph, min_support: int) -> DataFrame:
     pruning = new_pruning(min_support, graph.by)
     sides = SIDES.explode(graph.triangles, *graph.by).select(*key).distinct()
     safe = sides.join(graph.listed, key, "left_anti").selectExpr("*", f"{pruning.scale.lowest}L AS level")
-    return graph.listed.join(surviving_edges(finish_pruning(pruning.start(graph.triangles, safe))), key, "left_semi")
+    survivors = surviving_edges(finish_pruning(pruning.start(graph.triangles, safe)))
+    return graph.listed.join(survivors, key, "left_semi")
 
 
 def prune_further(pruning: Decomposition) -> Decomposition:
@@ -54,12 +55,14 @@ def prune_further(pruning: Decomposition) -> Decomposition:
 
 
 def finish_pruning(pruning: Decomposition) -> Decomposition:
+    """Make as many more passes as it takes."""
     while not pruning.is_exact:
         pruning = prune_further(pruning)
     return pruning
 
 
 def surviving_edges(pruning: Decomposition) -> DataFrame:
+    """Each edge that is left, once."""
     return pruning.parts.drop("level").distinct()
 
 

@@ -138,7 +138,7 @@ def close_fans(open_fans: DataFrame, lists: Snapshot, by: Sequence[str] = ()) ->
 def fan_triangles(
     open_fans: DataFrame, lists: Snapshot, by: Sequence[str] = (), salt: Sequence[Column] = ()
 ) -> DataFrame:
-    """The triangles that close the fans, with a ``home`` named after the fan's highest vertex but hubs."""
+    """The triangles that close the fans, at the ``home`` of each fan's highest vertex that is no hub."""
     leader = F.expr("element_at(array_except(array(apex, middle) || tops, hubs), -1)")
     closed = close_fans(open_fans, lists, by).withColumn("home", F.xxhash64(*by, leader, *salt))
     return sorted_corners(each_top(closed), ("apex", "middle", "top"), [*by, "home"])
