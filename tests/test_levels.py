@@ -15,6 +15,8 @@ from tests.graphs import clique, frame, parse, random_graph, rows, tube
 from trusswork.functions.blocks import blocks
 from trusswork.functions.bounds import TOP_LEVEL, Scale, local_bounds
 from trusswork.operators import dense
+from trusswork.operators.incidence import SIDES
+from trusswork.operators.levels import Decomposition
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import prune_listed, prune_triangles, surviving_edges
 from trusswork.operators.triangles import fan_triangles, placed_triangles
@@ -86,6 +88,13 @@ def test_a_mesh_that_spans_many_tasks_is_dropped_whole(spark, as_if_huge):
     assert len(pruning.passes) < 12
 
 
+def test_all_levels_of_a_mesh_are_found_once_its_homes_are_merged(spark, as_if_huge):
+    graph = tube(500, first=0, closed=False)
+    levels = Decomposition(SIDES).run(placed_triangles(frame(spark, graph)))
+    assert rows(levels.parts.distinct()) == {(*pair, 1) for pair in graph}
+    assert len(levels.passes) < 10
+
+
 def test_the_triangles_on_an_edge_between_hubs_have_no_common_home(spark):
     book = trusswork.simplify(spark.range(3000).selectExpr("id AS src", "explode(array(5, 9)) AS dst"))
     pruning = prune_triangles(placed_triangles(book), 1, keep_triangles=True)

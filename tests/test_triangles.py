@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 import trusswork

@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trusswork.functions.bounds import Scale, local_bounds
+from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import Incidence
-from trusswork.plans.joins import union_all
+from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, measured, snapshot
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,10 @@ log = logging.getLogger(__name__)
 _MOST_GATHERED_CELLS = 100
 # A pass that leaves more than this share of its cells open has made slow progress.
 _SLOW_SHRINKAGE = 2 / 3
+# Merging homes costs as much as several passes, so it waits until a search drags on. The cells of a
+# merged home must fit in one block.
+_PASSES_BEFORE_MERGING = 6
+_MOST_MERGED_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,8 @@ class Decomposition:
         """Start on ``cells`` and narrow the bounds until they are exact."""
         state = self.start(cells)
         while not state.is_exact:
-            state = state.narrow(state.open_cells, state.floors)
+            drags_on = len(state.passes) % _PASSES_BEFORE_MERGING == 0
+            state = state.narrow(state._in_merged_homes() if drags_on else state.open_cells, state.floors)
         return state
 
     def start(self, cells: DataFrame, floors: DataFrame | None = None) -> Decomposition:
@@ -162,6 +168,21 @@ class Decomposition:
         level = f"least({'level' if 'level' in cells.columns else 'NULL'}, {self.scale.highest}L) AS level"
         return cells.selectExpr(*self.by, *self.shape.columns, home, level)
 
+    def _in_merged_homes(self) -> DataFrame:
+        """The open cells, with one home for each linked set of homes that isn't too large for it."""
+        cells = self.open_cells
+        links = (
+            self.shape.explode(cells, *self.by, "home")
+            .groupBy(*self._key)
+            .agg(F.min("home").alias("one"), F.max("home").alias("other"), F.count("*").alias("cells"))
+            .where(f"one < other AND cells <= {_MOST_GATHERED_CELLS}")
+        )
+        sets = connected_components(links.selectExpr("one AS src", "other AS dst")).toDF("home", "merged")
+        counted = sets.join(cells.groupBy("home").count(), "home")
+        sizes = counted.groupBy("merged").agg(F.sum("count").alias("cells"))
+        merges = lookup_join(sets, sizes.where(f"cells <= {_MOST_MERGED_CELLS}"), ["merged"], "left_semi")
+        return lookup_join(cells, merges, ["home"], "left").withColumn("home", F.coalesce("merged", "home"))
+
     def _ratings(self, cells: DataFrame, floors: DataFrame, by_level: bool) -> DataFrame:
         """Per part of an open cell: its bounds, its open ``cells`` and the ``home`` to gather them at."""
         tallies = self.shape.explode(cells, *self.by, "home", "level", "level AS reached", "1 AS cells")
