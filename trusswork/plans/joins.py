@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.snapshots import Snapshot, quoted, snapshot
 
 HOT_KEY_ROWS_SETTING = "spark.trusswork.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -18,6 +19,7 @@ _SIGHTINGS = 50
 # A key outside the most frequent ones holds under a ten-thousandth of the rows and needs no salt.
 _MOST_HOT_KEYS = 10_000
 _MOST_SALTS = 10_000
+_PLAIN_TYPES = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DatetimeType)
 
 
 class Lookup:
@@ -45,7 +47,8 @@ class Lookup:
 
         hot = self._hot.sized_for_join().withColumnsRenamed(names)
         salts = F.col("_salts")
-        own_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), salts))
+        identity = F.hash(*on, *_plain_values(rows.schema))
+        own_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(identity, salts))
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
         dealt = rows.join(hot, on, "left").withColumn("_salt", own_salt).drop("_salts")
         copies = table.join(hot, on, "left").withColumn("_salt", every_salt).drop("_salts")
@@ -71,6 +74,16 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+def _plain_values(fields: T.StructType, prefix: str = "") -> Iterator[Column]:
+    """The values that tell rows apart cheaply. Maps cannot be hashed, and arrays may be long."""
+    for field in fields:
+        name = prefix + quoted(field.name)
+        if isinstance(field.dataType, T.StructType):
+            yield from _plain_values(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, _PLAIN_TYPES):
+            yield F.col(name)
+
+
 def _hot_keys(demand: DataFrame) -> Snapshot:
     """Find the keys that are asked for too often for one task, and how many ways to split each."""
     hot_rows = int(demand.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -13,9 +13,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from trusswork.plans.settings import session_setting
 from trusswork.sources.folders import Folder
 
 BROADCAST_BYTES_SETTING = "spark.trusswork.broadcastBytes"
@@ -31,6 +32,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # Vertex ids rarely repeat within a file, so trying to build dictionaries of them only costs time.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _FIELD_BYTES = 8
 _ROW_BYTES = 16
 _SIZES = ("row_count", "byte_count")
@@ -109,6 +112,12 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     return _read_back(frame, [path], observation.get)
 
 
+def settled(frame: DataFrame, **metrics: Column) -> Snapshot:
+    """Take a snapshot and free the shuffle files behind it at once, for steps that shuffle much."""
+    with session_setting(frame.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        return snapshot(frame, **metrics)
+
+
 def measured(table: DataFrame, **metrics: Column) -> Snapshot:
     """Use a table that is already on storage as a snapshot, without copying it or ever removing it."""
     return Snapshot(table, [], table.agg(*_measures(table, metrics)).first().asDict())
@@ -139,10 +148,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _discard(spark, folder)
 
 
+def outliving(spark: SparkSession, work: Callable[[], DataFrame]) -> Snapshot:
+    """Keep the result of ``work`` as a snapshot, and free all those that it took on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settled, work().select("*"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def shared_folder(configured: str | None, master: str) -> str:
     """The configured checkpoint folder. Only a local session may fall back on this machine's disk."""
     if configured:
@@ -175,7 +196,7 @@ def _discard(spark: SparkSession, path: str) -> None:
 
 
 def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
-    row_bytes = " + ".join(_bytes_sql(_quoted(field.name), field.dataType) for field in frame.schema)
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in frame.schema)
     return [
         F.expr("count(1) AS row_count"),
         F.expr(f"coalesce(sum({_ROW_BYTES}L + {row_bytes}), 0) AS byte_count"),
@@ -183,16 +204,12 @@ def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
     ]
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     """SQL for the memory that a value takes. File sizes won't do, as Parquet compresses names well."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"{_FIELD_BYTES} + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
-        return " + ".join(_bytes_sql(f"{value}.{_quoted(part.name)}", part.dataType) for part in kind)
+        return " + ".join(_bytes_sql(f"{value}.{quoted(part.name)}", part.dataType) for part in kind)
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"{_FIELD_BYTES}L * (2 + coalesce(array_size({value}), 0))"
     if isinstance(kind, T.ArrayType):

@@ -42,9 +42,12 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_until_exit(self) -> None:
         """Create this folder and have it removed when the application ends."""
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
