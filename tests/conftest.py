@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from trusswork.plans import snapshots
 from trusswork.session import STARTUP_DEFAULTS
 
 pytest.register_assert_rewrite("tests.sql_check")
@@ -42,9 +43,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def written_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows of each intermediate table that is written from here on."""
+    counts, read_back = [], snapshots._read_back
+
+    def counting(frame, paths, metrics):
+        counts.append(metrics["row_count"])
+        return read_back(frame, paths, metrics)
+
+    monkeypatch.setattr(snapshots, "_read_back", counting)
+    return counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     for key, value in values.items():

@@ -5,6 +5,8 @@ from hypothesis import strategies as st
 
 import trusswork
 from tests import brute_force
+from tests.conftest import AS_IF_HUGE
+from tests.conftest import settings as spark_settings
 from tests.graphs import frame, parse, path, random_graph, rows, star
 from trusswork.functions.forests import local_roots
 
@@ -25,6 +27,19 @@ def test_unsettled_labels_are_never_returned(spark, as_if_huge):
         trusswork.connected_components(frame(spark, path(range(1001))), max_rounds=1)
 
 
+def test_a_round_limit_has_the_same_outcome_however_the_graph_is_spread(spark):
+    def outcome(limit):
+        try:
+            return rows(trusswork.connected_components(frame(spark, path(range(12))), max_rounds=limit))
+        except trusswork.RoundLimitExceeded:
+            return None
+
+    needed = next(limit for limit in range(1, 12) if outcome(limit))
+    with spark_settings(spark, AS_IF_HUGE):
+        assert needed > 1 and outcome(needed - 1) is None
+        assert outcome(needed) == {(vertex, 0) for vertex in range(12)}
+
+
 def test_names_and_graph_keys(spark, as_if_huge):
     links = [("x", "😀", "ｚ"), ("x", "é", ""), ("y", "😀", "é"), ("y", "é", "😀")]
     labels = trusswork.connected_components(frame(spark, links, "g string, src string, dst string"), by=["g"])

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.errors import RoundLimitExceeded
 from trusswork.functions.forests import local_roots
+from trusswork.operators.edges import both_directions
+from trusswork.operators.incidence import ENDS
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, snapshot
 
@@ -32,19 +34,50 @@ def connected_components(
     """Label every vertex with the smallest vertex that it reaches: ``(id, component)``.
 
     Ends may be numbers, strings or structs of them, in either order and repeated, but not null.
-    Raises :class:`RoundLimitExceeded` rather than return labels that have not settled.
+
+    With ``max_rounds``, a round merges each vertex with just one neighbour, which about halves a path.
+    That takes longer, but the number of rounds then depends on the graph alone and not on how it is
+    spread over tasks. Needing more raises :class:`RoundLimitExceeded`.
     """
-    links, contractions = edges, []
+    if max_rounds is None:
+        return _expand(list(_contract_by_tasks(edges, by)), by)
+    labels = _expand(list(_contract_by_neighbours(edges, by, max_rounds)), by)
+    smallest = labels.derive(labels.groupBy(*by, "component").agg(F.min("id").alias("smallest")))
+    named = lookup_join(labels, smallest, [*by, "component"])
+    return snapshot(named.selectExpr(*by, "id", "smallest AS component"))
+
+
+def _contract_by_tasks(links: DataFrame, by: Sequence[str]) -> Iterator[Snapshot]:
+    """Each round's ``(id, component)``. The components that are still linked are the next one's ids."""
     for number in itertools.count(1):
-        merged = _contract(links, by, seed=number)
-        if max_rounds is not None and number > max_rounds and merged.row_count:
-            raise RoundLimitExceeded("labelling", max_rounds)
-        contractions.append(merged.project(*by, "id", "component"))
+        merged = _merge_blocks(links, by, seed=number)
         log.info("contraction %d left %d shared vertices", number, merged.metrics["shared"])
+        yield merged.project(*by, "id", "component")
         if not merged.metrics["shared"]:
-            break
+            return
         links = merged.selectExpr(*by, "component AS src", "explode(others) AS dst").distinct()
+        if merged.is_small:
+            links = merged.derive(links, growth=4)
+
+
+def _contract_by_neighbours(links: DataFrame, by: Sequence[str], max_rounds: int) -> Iterator[Snapshot]:
+    """Likewise, where each vertex joins whichever of itself and its neighbours draws the lowest hash."""
+    links = snapshot(links.select(*by, "src", "dst"))
+    for number in itertools.count(1):
+        if number > max_rounds and links.row_count:
+            raise RoundLimitExceeded("labelling", max_rounds)
+        draws = (f"struct(xxhash64({number}, {end}) AS lot, {end} AS id)" for end in ("id", "neighbour"))
+        leader = F.expr(f"min(least({', '.join(draws)})).id AS component")
+        merged = snapshot(both_directions(links, *by).groupBy(*by, "id").agg(leader))
+        yield merged
+        between = ENDS.attach(links, merged, by).where("src_component <> dst_component")
+        links = snapshot(between.selectExpr(*by, "src_component AS src", "dst_component AS dst").distinct())
+        if not links.row_count:
+            return
+
 
+def _expand(contractions: list[Snapshot], by: Sequence[str]) -> Snapshot:
+    """Pass the last round's labels back to the vertices of the first."""
     labels = contractions.pop()
     for earlier in reversed(contractions):
         merges = labels.project(*by, "id AS component", "component AS merged")
@@ -55,17 +88,21 @@ def connected_components(
     return labels
 
 
-def _contract(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
+def _merge_blocks(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
     """Per vertex, the smallest piece that holds it and the ``others``, at most one per block of edges."""
     home = F.greatest(*(F.xxhash64(F.lit(seed), *by, end) for end in ("src", "dst")))
-    return snapshot(
-        links.select(*by, "src", "dst", home.alias("_home"))
-        .hint("rebalance", "_home")
+    placed = links.select(*by, "src", "dst", home.alias("_home"))
+    # Links that are measured to be few enough for a broadcast are merged at once, without a shuffle.
+    are_few = isinstance(links, Snapshot) and links.is_small
+    roots = (
+        (placed.coalesce(1) if are_few else placed.hint("rebalance", "_home"))
         # A task that is run again must cut its edges into the same blocks.
         .sortWithinPartitions("_home", *by, "src", "dst")
         .drop("_home")
         .mapInArrow(local_roots, links.selectExpr(*by, "src AS id", "src AS root").schema)
-        .repartition("id", *by)
+    )
+    return snapshot(
+        (roots if are_few else roots.repartition("id", *by))
         .groupBy("id", *by)
         .agg(F.expr("sort_array(collect_set(root)) AS roots"))
         .selectExpr(*by, "id", "roots[0] AS component", "slice(roots, 2, size(roots)) AS others"),
