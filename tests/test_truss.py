@@ -6,6 +6,7 @@ import pytest
 import trusswork
 from tests import brute_force
 from tests.graphs import clique, edge, frame, parse, path, random_graph, rows, star, tube
+from trusswork.operators import rounds
 from trusswork.operators.truss import probable_truss
 
 CASCADE = clique(1, 2, 3, 4) | parse("3-5 4-5 4-6 5-6 5-7 6-7 4-8 6-8")
@@ -49,6 +50,16 @@ def test_trusses_of_names_keep_their_attributes(spark):
     assert rows(found) == {("10", *pair, 0.5) for pair in clique("9", "10", "a")}
 
 
+def test_maps_pass_through_and_an_old_label_is_replaced(spark, either_size):
+    graph = clique(*range(14)) | clique(0, 20, 21, 22)
+    edges = frame(spark, graph).selectExpr("-1 AS truss_id", "*", "map('sum', src + dst) AS `more.tags`")
+    found = trusswork.trusses(edges, 5)
+    assert found.columns == edges.columns
+    expected = {(0, src, dst, src + dst) for src, dst in clique(*range(14))}
+    assert rows(found.selectExpr("truss_id", "src", "dst", "`more.tags`.sum")) == expected
+    assert trusswork.edge_degrees(edges).where("`more.tags`.sum = src + dst").count() == len(graph)
+
+
 def test_one_pass_keeps_an_edge_that_the_full_run_drops(spark):
     assert rows(trusswork.prune_edges(frame(spark, DIAMOND), 4)) == {(2, 3, 2)}
     assert rows(trusswork.k_truss(frame(spark, DIAMOND), 4)) == set()
@@ -73,6 +84,17 @@ def test_the_round_limit_counts_rounds_that_remove_something(spark):
             trusswork.k_truss(frame(spark, graph), 4, max_rounds=1)
 
 
+@pytest.mark.parametrize(
+    "graph", [tube(100, first=0, closed=False), clique(*range(300))], ids=["mesh", "clique"]
+)
+def test_a_round_limit_costs_little(spark, written_rows, graph):
+    unlimited = rows(trusswork.k_truss(frame(spark, graph), 4))
+    before = list(written_rows)
+    written_rows.clear()
+    assert rows(trusswork.k_truss(frame(spark, graph), 4, max_rounds=1000)) == unlimited
+    assert len(written_rows) <= 2 * len(before) and max(written_rows) <= 2 * max(before)
+
+
 def test_a_long_mesh_does_not_unravel_layer_by_layer(spark, caplog):
     torus = tube(20, first=0, closed=True)
     graph = torus | tube(2000, first=100, closed=False)
@@ -81,9 +103,7 @@ def test_a_long_mesh_does_not_unravel_layer_by_layer(spark, caplog):
     assert sum("pruning round" in message for message in caplog.messages) < 20
 
 
-@pytest.mark.parametrize("k", [2, 5])
-def test_history_matches_pruning_by_hand(spark, k):
-    graph = left = random_graph(7)
+def history(left: set[tuple], k: int) -> set[tuple]:
     expected = set()
     for number in itertools.count(1):
         weak = {pair: count for pair, count in brute_force.support(left).items() if count < k - 2}
@@ -91,8 +111,22 @@ def test_history_matches_pruning_by_hand(spark, k):
             break
         expected |= {(*pair, number, count) for pair, count in weak.items()}
         left = left - weak.keys()
-    expected |= {(*pair, None, count) for pair, count in brute_force.support(left).items()}
-    assert rows(trusswork.pruning_history(frame(spark, graph), k)) == expected
+    return expected | {(*pair, None, count) for pair, count in brute_force.support(left).items()}
+
+
+@pytest.mark.parametrize("k", [2, 5])
+def test_history_matches_pruning_by_hand(spark, k):
+    graph = random_graph(7)
+    assert rows(trusswork.pruning_history(frame(spark, graph), k)) == history(graph, k)
+
+
+def test_rounds_are_the_same_in_spark_and_inside_tasks(spark, as_if_huge, monkeypatch, caplog):
+    # The longer mesh fits a task only after it has shrunk for a second stretch of rounds.
+    monkeypatch.setattr(rounds, "_MOST_REGION_ROWS", 850)
+    graph = random_graph(7) | tube(40, first=0, closed=False) | tube(12, first=1000, closed=False)
+    with caplog.at_level("INFO", "trusswork.operators.peeling"):
+        assert rows(trusswork.pruning_history(frame(spark, graph), 4)) == history(graph, 4)
+    assert sum("removed" in message for message in caplog.messages) == 8
 
 
 def chances(probability: dict[tuple, float]) -> dict[tuple, float]:
@@ -107,7 +141,7 @@ def chances(probability: dict[tuple, float]) -> dict[tuple, float]:
     return result
 
 
-def test_probable_truss_matches_exact_chances(spark):
+def test_probable_truss_matches_exact_chances(spark, either_size):
     dice = random.Random(8)
     given = left = {pair: min(1.0, dice.uniform(0.6, 1.2)) for pair in sorted(random_graph(8))}
     while weak := {pair for pair, chance in chances(left).items() if chance < 2 / 3}:

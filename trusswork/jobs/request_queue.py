@@ -11,7 +11,8 @@ from trusswork.functions.bounds import Scale
 from trusswork.operators.decomposition import edge_trussness
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.levels import Decomposition
-from trusswork.operators.peeling import Subgraph, peel_rounds
+from trusswork.operators.peeling import Subgraph
+from trusswork.operators.rounds import fallen_edges
 from trusswork.operators.triangles import placed_triangles
 from trusswork.operators.truss import truss_members, truss_sizes
 from trusswork.plans.joins import lookup_join, union_all
@@ -35,7 +36,7 @@ def run_requests(
     spark = edges.sparkSession
     check_output(spark, output_path, overwrite)
     with scratch_scope(spark):
-        runs = snapshot(requests.select("run_id", _parsed_k(F.col("k_text")).alias("k"), "max_rounds"))
+        runs = snapshot(requests.select("run_id", parsed_k(F.col("k_text")).alias("k"), "max_rounds"))
         limits = dict(runs.dropna(subset="k").groupBy("k").agg(F.max("max_rounds")).collect())
         truss, rounds = _prune_for_each_k(snapshot(edges), limits)
         status = (
@@ -55,7 +56,8 @@ def run_requests(
         return publish(report, f"{output_path}/report", overwrite=overwrite)
 
 
-def _parsed_k(text: Column) -> Column:
+def parsed_k(text: Column) -> Column:
+    """The k that a user typed: ASCII digits between spaces, from 2 up, or else null."""
     digits = F.trim(text)
     number = digits.try_cast("int")
     return F.when(digits.rlike(r"\A[0-9]++\z") & (number >= 2), number)
@@ -83,10 +85,8 @@ def _prune_for_each_k(edges: Snapshot, limits: Mapping[int, int | None]) -> tupl
     removals = [_for_each_k(edges.sparkSession.range(1), limited).selectExpr("k", "0 AS rounds")]
     for first in range(0, len(limited), _KS_AT_ONCE):
         ks = limited[first : first + _KS_AT_ONCE]
-        for pruning in peel_rounds(doomed(ks), F.col("k") - 2):
-            removals.append(pruning.removed.select("k", F.lit(pruning.number).alias("rounds")))
-            if all(pruning.number > limits[k] for k in ks):
-                break
+        fallen = fallen_edges(doomed(ks), F.col("k") - 2, max_rounds=max(limits[k] for k in ks))
+        removals.append(fallen.selectExpr("k", "round AS rounds"))
     left = snapshot(_for_each_k(rated, limits).where("trussness >= k").drop("trussness"))
     return left, union_all(removals).groupBy("k").agg(F.max("rounds").alias("rounds"))
 

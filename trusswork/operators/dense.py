@@ -28,10 +28,15 @@ _APEXES_PER_HOME = 25
 _FAN_ENDS = Incidence(("id",), {"apex": ("apex",), "middle": ("middle",)})
 
 
-def start_pruning(edges: DataFrame, k: int, by: Sequence[str] = ()) -> Decomposition:
-    """Make the first pass towards the edges of the k-truss, for a k of 3 or more."""
-    # Every vertex of a k-truss has k - 1 neighbours, so triangles at other vertices aren't listed.
-    lists = higher_neighbours(edges, by, min_degree=k - 1)
+def start_pruning(
+    edges: DataFrame, k: int, by: Sequence[str] = (), for_rounds: bool = False
+) -> Decomposition:
+    """Make the first pass towards the edges of the k-truss, for a k of 3 or more.
+
+    Every vertex of a k-truss has k - 1 neighbours. Triangles at other vertices only delay a fall, so
+    they are listed only ``for_rounds`` to be counted.
+    """
+    lists = higher_neighbours(edges, by, min_degree=2 if for_rounds else k - 1)
     pruning, all_fans = new_pruning(k - 2, by), fans(lists, by)
     if lists.metrics["widest"] <= max(_WIDE_LIST, 4 * k):
         return pruning.start(fan_triangles(all_fans, lists, by))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trusswork.operators.incidence import ENDS
-from trusswork.plans.snapshots import snapshot
+from trusswork.plans.snapshots import quoted, snapshot
 
 
 def select_ends(frame: DataFrame, src: str = "src", dst: str = "dst", keep: Sequence[str] = ()) -> DataFrame:
@@ -62,4 +62,4 @@ def edge_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``src_degree`` and ``dst_degree`` to every edge."""
     edges = snapshot(edges)
     counts = edges.derive(degrees(edges, by), growth=2)
-    return ENDS.attach(edges, counts, by).select(*edges.columns, "src_degree", "dst_degree")
+    return ENDS.attach(edges, counts, by).select(*map(quoted, edges.columns), "src_degree", "dst_degree")

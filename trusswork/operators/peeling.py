@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.errors import RoundLimitExceeded
 from trusswork.operators.incidence import ENDS, SIDES
 from trusswork.plans.snapshots import Snapshot, combine, snapshot
 
@@ -122,21 +121,6 @@ def peel_rounds(
             suspects = suspects.where(_is_next_to(removed, graph.by))
 
 
-def peel(
-    graph: Subgraph,
-    minimum: Column | float,
-    strength: Column | None = None,
-    max_rounds: int | None = None,
-) -> Subgraph:
-    """Return what :func:`peel_rounds` leaves, or raise if it yields more than ``max_rounds``."""
-    graph = graph.saved()
-    for pruning in peel_rounds(graph, minimum, strength):
-        if max_rounds is not None and pruning.number > max_rounds:
-            raise RoundLimitExceeded("pruning", max_rounds)
-        graph = pruning.remaining
-    return graph
-
-
 def _is_light(changes: Snapshot, table: Snapshot) -> bool:
     """Whether applying ``changes`` on every read of ``table`` costs less than rewriting it once."""
     fewest, most = _PENDING_ROWS_RANGE

@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trusswork.errors import RoundLimitExceeded
 from trusswork.operators.components import connected_components
 from trusswork.operators.dense import start_pruning
 from trusswork.operators.incidence import SIDES
-from trusswork.operators.peeling import Subgraph, peel, peel_rounds
+from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import (
     finish_pruning,
     new_pruning,
@@ -24,9 +25,13 @@ from trusswork.operators.pruning import (
     surviving_edges,
     unproved_part,
 )
+from trusswork.operators.rounds import fallen_edges
 from trusswork.operators.triangles import edge_support, placed_triangles, triangles
-from trusswork.plans.joins import lookup_join, union_all
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.snapshots import Snapshot, quoted, snapshot
+
+# Chances are sums of doubles, whose last digits depend on the order of adding. A tie must not.
+_ROUNDING = 1e-12
 
 
 def check_k(k: object) -> int:
@@ -66,12 +71,13 @@ def k_truss(
     if check_k(k) == 2:
         return edges
     edges = snapshot(edges)
-    if max_rounds is None:
-        survivors = surviving_edges(finish_pruning(start_pruning(edges, k, by)))
-    else:
-        proof = new_pruning(k - 2, by).start(placed_triangles(edges, by))
-        rest = peel(unproved_part(edges, proof), k - 2, max_rounds=max_rounds)
-        survivors = proof.floors.drop("level").unionByName(rest.edges).distinct()
+    if max_rounds is not None:
+        in_doubt = unproved_part(edges, start_pruning(edges, k, by, for_rounds=True))
+        fallen = fallen_edges(in_doubt, k - 2, max_rounds=max_rounds)
+        if fallen.row_count and fallen.metrics["rounds"] > max_rounds:
+            raise RoundLimitExceeded("pruning", max_rounds)
+        return edges.join(fallen.sized_for_join(), [*by, "src", "dst"], "left_anti")
+    survivors = surviving_edges(finish_pruning(start_pruning(edges, k, by)))
     if set(survivors.columns) == set(edges.columns):
         return survivors
     return edges.join(survivors, survivors.columns, "left_semi")
@@ -90,11 +96,12 @@ def truss_members(truss_edges: DataFrame, by: Sequence[str] = ()) -> Snapshot:
 
 
 def label_trusses(truss_edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give every edge of an already pruned graph its truss: ``(truss_id, src, dst)``."""
+    """Give every edge of an already pruned graph its truss, in place of any: ``(truss_id, src, dst)``."""
     truss_edges = snapshot(truss_edges)
     labels = truss_members(truss_edges, by).project(*by, "id AS src", "truss_id")
-    others = [column for column in truss_edges.columns if column not in by]
-    return lookup_join(truss_edges, labels, [*by, "src"]).select(*by, "truss_id", *others)
+    unlabelled = truss_edges.drop("truss_id")
+    others = [quoted(column) for column in unlabelled.columns if column not in by]
+    return lookup_join(unlabelled, labels, [*by, "src"]).select(*by, "truss_id", *others)
 
 
 def truss_sizes(truss_edges: DataFrame, members: Snapshot, by: Sequence[str] = ()) -> DataFrame:
@@ -120,14 +127,11 @@ def pruning_history(edges: DataFrame, k: int) -> DataFrame:
         return edge_support(edges).selectExpr("src", "dst", never, "support AS last_support")
 
     proof = new_pruning(minimum, keep_triangles=True).start(placed_triangles(edges))
-    graph, fates = unproved_part(edges, proof), []
-    for pruning in peel_rounds(graph, minimum):
-        fates.append(pruning.removed.withColumn("dropped_round", F.lit(pruning.number)))
-        graph = pruning.remaining
-    truss = Subgraph(proof.settled_cells.select("a", "b", "c").unionByName(graph.triangles))
-    survivors = truss.support().withColumnRenamed("support", "strength")
-    fates.append(survivors.withColumn("dropped_round", F.lit(None).cast("int")))
-    return union_all(fates).selectExpr("src", "dst", "dropped_round", "strength AS last_support")
+    in_doubt = unproved_part(edges, proof)
+    fallen = fallen_edges(in_doubt, minimum)
+    left = proof.settled_cells.select("a", "b", "c").unionByName(in_doubt.without(fallen).triangles)
+    dropped = fallen.selectExpr("src", "dst", "round AS dropped_round", "bigint(strength) AS last_support")
+    return dropped.union(Subgraph(left).support().selectExpr("src", "dst", "NULL", "support"))
 
 
 def probable_truss(edges: DataFrame, min_chance: float) -> DataFrame:
@@ -138,15 +142,15 @@ def probable_truss(edges: DataFrame, min_chance: float) -> DataFrame:
     """
     if min_chance <= 0:
         raise ValueError(f"min_chance must be positive, not {min_chance}")
-    edges = snapshot(edges.where(F.col("probability") >= min_chance))
-    graph = Subgraph(SIDES.attach(snapshot(triangles(edges, min_degree=3)), edges))
+    edges = snapshot(edges.where(F.col("probability") >= min_chance).select("src", "dst", "probability"))
+    graph = Subgraph(SIDES.attach(snapshot(triangles(edges, min_degree=3)), edges), edges).saved()
     closes = F.expr(
         """CASE role WHEN 'ab' THEN ac_probability * bc_probability
                      WHEN 'ac' THEN ab_probability * bc_probability
                      WHEN 'bc' THEN ab_probability * ac_probability END"""
     )
-    chance = F.max(F.expr(SIDES.own("probability"))) * _chance_of_two(closes)
-    survivors = peel(graph, min_chance, chance)
+    chance = F.max("probability") * _chance_of_two(closes)
+    survivors = graph.without(fallen_edges(graph, min_chance * (1 - _ROUNDING), chance))
     return survivors.incidences().groupBy("src", "dst").agg(chance.alias("chance"))
 
 
