@@ -20,6 +20,7 @@ from trusswork.operators.levels import Decomposition
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import prune_listed, prune_triangles, surviving_edges
 from trusswork.operators.triangles import fan_triangles, placed_triangles
+from trusswork.plans.snapshots import snapshot
 
 SIDE_KEYS = {"ab": ["a", "b"], "ac": ["a", "c"], "bc": ["b", "c"]}
 
@@ -61,7 +62,20 @@ def test_a_task_that_holds_a_whole_community_settles_it(graph):
 def test_a_scale_rounds_down_to_its_levels():
     levels = np.array([0, 1, 2, 3, 6, 7, 20])
     assert list(Scale(2, 6).round_down(levels)) == [0, 0, 2, 3, 6, 6, 6]
-    assert list(Scale(3, doubling=True).round_down(levels)) == [0, 0, 0, 3, 3, 7, 15]
+
+
+def test_slack_keeps_its_promise_and_leaves_fewer_triangles_open(spark, as_if_huge):
+    graph = random_graph(32, communities=60)
+    found = snapshot(placed_triangles(frame(spark, graph)))
+    brackets = Decomposition(SIDES, scale=Scale(slack=2)).run(found)
+    floors = {
+        (src, dst): level for src, dst, level in rows(brackets.parts.groupBy("src", "dst").max("level"))
+    }
+    assert all(
+        floors.get(pair, 0) <= k - 2 <= 2 * floors.get(pair, 0)
+        for pair, k in brute_force.trussness(graph).items()
+    )
+    assert brackets.passes[0].metrics["open"] < Decomposition(SIDES).start(found).passes[0].metrics["open"]
 
 
 def test_blocks_are_bounded_and_lose_no_row():

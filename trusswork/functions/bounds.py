@@ -19,19 +19,17 @@ TOP_LEVEL = 2**31 - 1
 
 @dataclass(frozen=True)
 class Scale:
-    """The levels worth telling apart: all from ``lowest`` to ``highest``, or only 1, 3, 7, 15, ..."""
+    """The levels worth telling apart: from ``lowest`` to ``highest``, to within a factor of ``slack``."""
 
     lowest: int = 1
     highest: int = TOP_LEVEL
-    doubling: bool = False
+    slack: int = 1
 
     @property
     def is_single(self) -> bool:
         return self.lowest == self.highest
 
     def round_down(self, levels: np.ndarray) -> np.ndarray:
-        if self.doubling:
-            levels = 2 ** np.log2(levels + 1).astype(np.int64) - 1
         return np.where(levels < self.lowest, 0, np.minimum(levels, self.highest))
 
 
@@ -55,15 +53,16 @@ def local_bounds(
         floors = _per_part(block, [f"{role}_floor" for role in keys], parts, unknown=0)
         counts = _per_part(block, [f"{role}_cells" for role in keys], parts, unknown=2 * TOP_LEVEL)
 
-        cells = _Cells(parts, floors, scale)
-        upper = cells.peel(block["level"].to_numpy(), counts)
-        lower = cells.peel(upper, cells.counts)
+        cells = _Cells(parts, scale)
+        upper = cells.peel(block["level"].to_numpy(), counts, scale.slack * floors)
+        lower = cells.peel(upper, cells.counts, floors)
         np.maximum.at(floors, parts.ravel(), np.tile(lower, len(keys)))
 
-        bounded = block.select(columns).append_column("level", [upper]).append_column("open", [lower < upper])
+        is_open = scale.slack * lower < upper
+        bounded = block.select(columns).append_column("level", [upper]).append_column("open", [is_open])
         proved = pa.Table.from_struct_array(names.take(positions(parts.ravel())))
         results = [
-            bounded.filter(upper > 0 if keep_cells else lower < upper),
+            bounded.filter(upper > 0 if keep_cells else is_open),
             proved.append_column("level", [floors]).filter(floors > 0),
         ]
         yield from pa.concat_tables(results, promote_options="default").to_batches(BATCH_ROWS)
@@ -80,18 +79,18 @@ def _per_part(block: pa.Table, columns: Sequence[str], parts: np.ndarray, unknow
 class _Cells:
     """The cells of one block, as one row of part numbers per role, indexed by part."""
 
-    def __init__(self, parts: np.ndarray, floors: np.ndarray, scale: Scale) -> None:
-        self._parts, self._floors, self._scale = parts, floors, scale
+    def __init__(self, parts: np.ndarray, scale: Scale) -> None:
+        self._parts, self._scale = parts, scale
         self.counts = np.bincount(parts.ravel())
         self._ends = np.cumsum(self.counts)
         self._by_part = np.argsort(parts.ravel()) % parts.shape[1]
 
-    def peel(self, caps: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def peel(self, caps: np.ndarray, counts: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """Take cells out from the weakest up, and return the level at which each one fell."""
         support, levels = counts.copy(), np.full(len(caps), -1)
         standing = np.arange(len(caps))
         while len(standing):
-            weakest = np.maximum(support, self._floors)[self._parts[:, standing]].min(axis=0)
+            weakest = np.maximum(support, floors)[self._parts[:, standing]].min(axis=0)
             reach = self._scale.round_down(np.minimum(caps[standing], weakest))
             level = reach.min()
             if level == reach.max():
@@ -101,7 +100,7 @@ class _Cells:
                 levels[falling] = level
                 hit, losses = np.unique(self._parts[:, falling], return_counts=True)
                 support[hit] -= losses
-                strength = self._scale.round_down(np.maximum(support[hit], self._floors[hit]))
+                strength = self._scale.round_down(np.maximum(support[hit], floors[hit]))
                 shaken = self._holding(hit[strength <= level])
                 falling = np.unique(shaken[levels[shaken] < 0])
             standing = standing[levels[standing] < 0]

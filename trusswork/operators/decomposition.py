@@ -38,24 +38,13 @@ def edge_trussness(edges: DataFrame, levels: Decomposition) -> DataFrame:
 def trussness_bounds(edges: DataFrame) -> DataFrame:
     """Bracket trussness as ``k_low <= trussness <= k_high``, with k_high - 2 <= 2 (k_low - 2).
 
-    Only the trusses that need 3, 7, 15, ... triangles are worked out. Triangles with a side of
-    lower support play no part, and most others never change their bracket.
+    This is the search for all levels, but a triangle drops out as soon as its bounds are within a
+    factor of two. Nearly all do so in the first pass, where the exact search needs several.
     """
     edges = snapshot(edges)
-    found = snapshot(placed_triangles(edges))
-    brackets = Decomposition(SIDES, scale=Scale(lowest=3, doubling=True))
-    evidence = [
-        edges.selectExpr("src", "dst", "0 AS level", "0 AS support"),
-        SIDES.explode(found, "1 AS level", "1 AS support"),
-        brackets.run(found).parts,
-    ]
-    return (
-        union_all(evidence)
-        .groupBy("src", "dst")
-        .agg(
-            F.expr("int(max(level) + 2) AS k_low"),
-            F.expr("int(least(2 * max(level), sum(support)) + 2) AS k_high"),
-        )
+    brackets = Decomposition(SIDES, scale=Scale(slack=2)).run(placed_triangles(edges))
+    return edge_trussness(edges, brackets).selectExpr(
+        "src", "dst", "trussness AS k_low", "2 * trussness - 2 AS k_high"
     )
 
 

@@ -14,7 +14,8 @@ cells are placed:
    among them at once. A community that has gathered there is settled.
 
 Settled cells take no further part, since the floors stand in for them. So each pass costs only a
-fraction of the one before, instead of a further scan of all cells.
+fraction of the one before, instead of a further scan of all cells. On a scale with slack, a cell is
+settled as soon as its bound is within that factor of the floors, which ends the search much earlier.
 """
 
 from __future__ import annotations
@@ -124,11 +125,12 @@ class Decomposition:
 
     @property
     def parts(self) -> DataFrame:
-        """One or more rows for each part. Its level is the highest ``level`` among them."""
+        """One or more rows for each part. Its level is the highest among them, or up to slack times that."""
         proved = self._floors_in(union_all(self.passes))
         if not self._open_count:
             return proved
-        return proved.unionByName(self.shape.explode(self.open_cells, *self.by, "level").drop("role"))
+        reached = f"ceil(level / {self.scale.slack}) AS level"
+        return proved.unionByName(self.shape.explode(self.open_cells, *self.by, reached).drop("role"))
 
     @property
     def cells(self) -> DataFrame:
@@ -188,8 +190,9 @@ class Decomposition:
         tallies = self.shape.explode(cells, *self.by, "home", "level", "level AS reached", "1 AS cells")
         if by_level:
             tallies = _tallies_by_level(tallies, self._key)
-        ceiling = "greatest(max(floor), least(max(reached), sum(cells)))"
-        gathers = f"zeroifnull(max(floor)) < max(level) AND sum(cells) <= {_MOST_GATHERED_CELLS}"
+        settled = f"{self.scale.slack} * max(floor)"
+        ceiling = f"greatest({settled}, least(max(reached), sum(cells)))"
+        gathers = f"zeroifnull({settled}) < max(level) AND sum(cells) <= {_MOST_GATHERED_CELLS}"
         return (
             union_all([tallies, floors.withColumnRenamed("level", "floor")])
             .groupBy(*self._key)
