@@ -46,9 +46,10 @@ def test_triangles_of_names_are_ordered_bytewise(spark):
     assert rows(trusswork.triangles(trusswork.simplify(raw))) == {("10", "9", "a")}
 
 
-def test_triangles_through_chosen_edges_are_listed_once(spark, either_size):
+@pytest.mark.parametrize("share", [4, 2])
+def test_triangles_through_chosen_edges_are_listed_once(spark, either_size, share):
     graph = random_graph(4)
-    chosen = set(random.Random(4).sample(sorted(graph), len(graph) // 4))
+    chosen = set(random.Random(4).sample(sorted(graph), len(graph) // share))
     expected = {corners for corners in brute_force.triangles(graph) if clique(*corners) & chosen}
     assert rows(triangles_through(frame(spark, chosen), frame(spark, graph))) == expected
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.operators.edges import both_directions, degrees
-from trusswork.operators.incidence import CORNERS, ENDS
+from trusswork.operators.incidence import CORNERS, ENDS, SIDES
 from trusswork.operators.peeling import Subgraph
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
@@ -22,6 +22,8 @@ from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 _HUB_RATIO = 4
 # With more wedges than this per edge, the size of the lists says too little about the work in them.
 _DENSE_WEDGES = 4
+# Searching from more than this share of the edges, one by one, costs more than listing all triangles.
+_MOST_SEARCHED_SHARE = 0.3
 
 
 def wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,22 +50,35 @@ def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) ->
 
 
 def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
-    """List the triangles of ``edges`` that use at least one of the ``chosen`` ones.
+    """List the triangles of ``edges`` that use at least one of the ``chosen`` ones among them.
 
-    The graph is scanned once. Only the edges next to a chosen one are joined, and each chosen edge
-    is searched from its end with fewer neighbours.
+    Each chosen edge is searched from its end with fewer neighbours, and the graph is only scanned,
+    so one edge at a hub costs no more than any other. For much of the graph, all triangles are listed.
     """
-    chosen = snapshot(chosen)
+    chosen, edges = snapshot(chosen).project("src", "dst"), edges.select("src", "dst")
+    marks = chosen.project("src", "dst", "true AS chosen")
+    if chosen.row_count > _MOST_SEARCHED_SHARE * edges.count():
+        found = SIDES.attach(snapshot(triangles(edges)), marks, how="left")
+        return found.where("ab_chosen OR ac_chosen OR bc_chosen").select("a", "b", "c")
+
     ends = chosen.derive(ENDS.explode(chosen).select("id").distinct(), growth=2)
-    nearby = snapshot(lookup_join(both_directions(edges), ends, ["id"], "left_semi"))
-    end_degrees = chosen.derive(nearby.groupBy("id").agg(F.count("*").alias("degree")), growth=2)
+    touching = lookup_join(ENDS.explode(edges), ends, ["id"], "left_semi")
+    end_degrees = chosen.derive(touching.groupBy("id").agg(F.count("*").alias("degree")), growth=2)
     searches = ENDS.attach(chosen, end_degrees).selectExpr(
         "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS other"
     )
-    closing = nearby.project("id AS other", "neighbour").sized_for_join()
-    opened = lookup_join(nearby, chosen.derive(searches), ["id"])
-    closed = opened.join(closing, ["other", "neighbour"], "left_semi")
-    return sorted_corners(closed, ("id", "other", "neighbour")).distinct()
+    probes = snapshot(
+        lookup_join(both_directions(edges), chosen.derive(searches), ["id"])
+        .where("neighbour <> other")
+        .selectExpr("id", "other", "least(other, neighbour) AS src", "greatest(other, neighbour) AS dst")
+    )
+    closed = edges.join(probes.sized_for_join(), ["src", "dst"]).selectExpr(
+        "*", "if(other = src, dst, src) AS third"
+    )
+    found = probes.derive(sorted_corners(closed, ("id", "src", "dst"), ["third"]))
+    # A triangle is met from each of its chosen sides, and belongs to the first.
+    is_first = "third = CASE WHEN ab_chosen THEN c WHEN ac_chosen THEN b ELSE a END"
+    return SIDES.attach(found, marks, how="left").where(is_first).select("a", "b", "c")
 
 
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +147,9 @@ def fans(lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
 def close_fans(open_fans: DataFrame, lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
     """Per fan, the array ``tops`` of the vertices that make a triangle with its apex and middle."""
     joined = lookup_join(open_fans, lists.project(*by, "id AS middle", "higher"), [*by, "middle"])
-    return joined.selectExpr("* EXCEPT (higher, beyond)", "array_intersect(higher, beyond) AS tops")
+    return joined.selectExpr(
+        "* EXCEPT (higher, beyond)", "array_intersect(higher, beyond) AS tops", "size(higher) AS middle_width"
+    )
 
 
 def fan_triangles(
