@@ -52,3 +52,10 @@ def test_maximal_cliques_match_brute_force(spark, min_size):
     found = [tuple(row.members) for row in trusswork.maximal_cliques(frame(spark, graph), min_size).collect()]
     expected = [members for members in brute_force.maximal_cliques(graph) if len(members) >= min_size]
     assert expected and sorted(found) == sorted(expected)
+
+
+def test_a_huge_clique_is_not_searched_at_each_of_its_vertices(spark, written_rows):
+    graph = clique(*range(500)) - parse("3-4")
+    found = trusswork.maximal_cliques(frame(spark, graph), 7).collect()
+    assert sorted(row.members for row in found) == [[n for n in range(500) if n != gone] for gone in (4, 3)]
+    assert max(written_rows) < 3 * len(graph)

@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
-_BATCH_ROWS = 10_000
-
-
-def cliques_by_apex(batches: Iterable[pa.RecordBatch], min_others: int) -> Iterator[pa.RecordBatch]:
-    """Turn rows ``(apex, middles, tops)``, which list edges, into a row ``(apex, others)`` per clique."""
-    for batch in batches:
-        schema = pa.schema([batch.schema.field("apex"), batch.schema.field("tops").with_name("others")])
-        found = []
-        for apex, middles, tops in zip(*batch.columns):
-            for others in _maximal_cliques(zip(middles.as_py(), tops.as_py()), min_others):
-                found.append({"apex": apex.as_py(), "others": others})
-                if len(found) == _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(found, schema)
-                    found = []
-        yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _maximal_cliques(edges: Iterable[tuple], min_size: int) -> Iterator[list]:
-    """Bron-Kerbosch with a pivot, leaving out branches that cannot reach ``min_size``."""
-    neighbours = defaultdict(set)
-    for one, other in edges:
-        neighbours[one].add(other)
-        neighbours[other].add(one)
-    branches = [([], set(neighbours), set())]
+_BATCH_ROWS = 1_000
+
+
+def cliques_by_apex(
+    batches: Iterable[pa.RecordBatch], min_others: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Turn adjacency lists ``(apex, middle, tops)``, sorted by apex, into ``(apex, others)`` per clique."""
+    pieces = (batch.slice(n, _BATCH_ROWS) for batch in batches for n in range(0, len(batch), _BATCH_ROWS))
+    cones = itertools.groupby((fan for piece in pieces for fan in piece.to_pylist()), lambda fan: fan["apex"])
+    found = (
+        {"apex": apex, "others": others} for apex, fans in cones for others in _cliques(fans, min_others)
+    )
+    while rows := list(itertools.islice(found, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _cliques(fans: Iterable[dict], min_size: int) -> Iterator[list]:
+    """Bron-Kerbosch on bit sets, with a pivot, leaving out branches that cannot reach ``min_size``."""
+    bits, around = defaultdict(lambda: 1 << len(bits)), defaultdict(int)
+    for fan in fans:
+        middle = bits[fan["middle"]]
+        for top in map(bits.__getitem__, fan["tops"]):
+            around[middle] |= top
+            around[top] |= middle
+
+    branches = [(0, sum(around), 0)]
     while branches:
         clique, candidates, excluded = branches.pop()
-        if len(clique) + len(candidates) < min_size:
+        if (clique | candidates).bit_count() < min_size:
             continue
-        if not candidates and not excluded:
-            yield clique
+        # A candidate that knows all others is in every clique of the branch.
+        for bit in _bits(candidates):
+            if candidates & ~around[bit] == bit:
+                clique, candidates, excluded = clique | bit, candidates ^ bit, excluded & around[bit]
+        if not candidates | excluded:
+            yield [vertex for vertex, bit in bits.items() if clique & bit]
             continue
-        pivot = max(candidates | excluded, key=lambda vertex: len(candidates & neighbours[vertex]))
-        for vertex in candidates - neighbours[pivot]:
-            around = neighbours[vertex]
-            branches.append(([*clique, vertex], candidates & around, excluded & around))
-            candidates.remove(vertex)
-            excluded.add(vertex)
+        pivot = max(_bits(candidates | excluded), key=lambda bit: (candidates & around[bit]).bit_count())
+        for bit in _bits(candidates & ~around[pivot]):
+            branches.append((clique | bit, candidates & around[bit], excluded & around[bit]))
+            candidates, excluded = candidates ^ bit, excluded | bit
+
+
+def _bits(members: int) -> Iterator[int]:
+    while members:
+        yield members & -members
+        members &= members - 1

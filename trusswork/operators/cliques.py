@@ -1,4 +1,9 @@
-"""Large maximal cliques, searched inside the truss that must contain them."""
+"""Large maximal cliques, searched inside the truss that must contain them.
+
+Each clique is found at its lowest-ranked vertex, the apex, among that vertex's higher neighbours, its
+*cone*. A hub ranks high and has almost no cone. Counting alone spots the cones that are complete, and
+those that a lower vertex covers whole, so a large clique needs no search at any of its vertices.
+"""
 
 from __future__ import annotations
 
@@ -6,39 +11,59 @@ import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from trusswork.functions.maximal_sets import cliques_by_apex
-from trusswork.operators.triangles import close_fans, each_top, fans, higher_neighbours
-from trusswork.operators.truss import check_k, prune_edges
-from trusswork.plans.snapshots import shuffle_partitions, snapshot
+from trusswork.operators.triangles import close_fans, fans, higher_neighbours
+from trusswork.operators.truss import check_k, k_truss
+from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
 
 def maximal_cliques(edges: DataFrame, min_size: int) -> DataFrame:
-    """List the maximal cliques of ``min_size`` (3 or more) vertices as sorted arrays ``members``.
-
-    Each clique is found at its lowest-ranked vertex, among the triangles that have it as apex. A
-    hub ranks high and is apex to almost none, so no task sees a hub's neighbourhood.
-    """
+    """List the maximal cliques of ``min_size`` (3 or more) vertices as sorted arrays ``members``."""
     if check_k(min_size) < 3:
         raise ValueError("min_size must be at least 3")
     others = min_size - 1
-    strong = prune_edges(edges, min_size).select("src", "dst")
-    tasks = shuffle_partitions(edges.sparkSession)
-    lists = higher_neighbours(strong, min_degree=others)
-    cones = (
-        each_top(close_fans(fans(lists), lists))
-        .repartition(tasks, "apex")
-        .groupBy("apex")
-        .agg(F.collect_list(F.struct("middle", "top")).alias("sides"))
-        .where(F.size("sides") >= others * (others - 1) // 2)
-        .selectExpr("apex", "sides.middle AS middles", "sides.top AS tops")
+    lists = higher_neighbours(k_truss(edges.select("src", "dst"), min_size))
+    cones = snapshot(_uncovered_cones(lists).where(F.size("others") >= others))
+
+    def closed_fans(end: str, apexes: Snapshot) -> DataFrame:
+        wanted = apexes.project(f"apex AS {end}").sized_for_join()
+        return close_fans(fans(lists).join(wanted, end, "left_semi"), lists).select("apex", "middle", "tops")
+
+    schema = cones.select("apex", "others").schema
+    search = functools.partial(cliques_by_apex, min_others=others, schema=to_arrow_schema(schema))
+    searched = (
+        closed_fans("apex", cones.narrow("NOT complete"))
+        .repartition(shuffle_partitions(edges.sparkSession), "apex")
+        .sortWithinPartitions("apex")
+        .mapInArrow(search, schema)
     )
-    schema = T.StructType([cones.schema["apex"], T.StructField("others", cones.schema["tops"].dataType)])
     found = snapshot(
-        cones.mapInArrow(functools.partial(cliques_by_apex, min_others=others), schema).selectExpr(
-            "sort_array(array_append(others, apex)) AS members", "sort_array(others) AS others"
+        searched.unionByName(cones.where("complete").drop("complete")).selectExpr(
+            "apex AS middle", "sort_array(array_append(others, apex)) AS members"
+        )
+    )
+    # A lower vertex extends a clique if it closes a triangle with the apex and each other member.
+    below = closed_fans("middle", cones).where(F.size("tops") >= others).select("middle", "tops").distinct()
+    extended = lookup_join(found, below, ["middle"]).where("size(array_except(members, tops)) = 1")
+    return found.join(extended, "members", "left_anti").select("members")
+
+
+def _uncovered_cones(lists: Snapshot) -> DataFrame:
+    """``(apex, others, complete)`` for each vertex whose cone is not part of a lower neighbour's."""
+    facts = close_fans(fans(lists), lists).selectExpr(
+        "stack(2, apex, size(tops), false, middle, 0, size(tops) = middle_width) AS (apex, inner, covered)"
+    )
+    return (
+        union_all([facts, lists.selectExpr("id AS apex", "size(higher) AS width")])
+        .groupBy("apex")
+        .agg(
+            F.expr("sum(inner) = max(width) * (max(width) - 1L) div 2 AS complete"),
+            F.bool_or("covered").alias("covered"),
         )
+        .where("NOT covered")
+        .join(lists.selectExpr("id AS apex", "higher AS others"), "apex")
+        .select("apex", "others", "complete")
     )
-    # If lower-ranked vertices extend a clique, the highest of them has found it as its ``others``.
-    return found.select("members").join(found.selectExpr("others AS members"), "members", "left_anti")
