@@ -1,7 +1,8 @@
 import pytest
 
 from tests import brute_force
-from tests.graphs import clique, frame, random_graph, rows
+from tests.graphs import clique, frame, parse, random_graph, rows
+from trusswork.analytics import reinforcement
 from trusswork.analytics.reinforcement import edge_gains, reinforcements
 from trusswork.analytics.resilience import edge_followers, loss_without_vertices
 from trusswork.analytics.truss_reports import TrussedGraph
@@ -32,15 +33,33 @@ def test_gains_match_pruning_again_with_each_absent_edge(spark, k):
     assert expected and rows(edge_gains(frame(spark, graph), k)) == expected
 
 
-def test_reinforcements_deliver_what_they_promise(spark):
+@pytest.mark.parametrize("most_planned", [96, 9])
+def test_reinforcements_deliver_what_they_promise_and_beat_single_edges(spark, monkeypatch, most_planned):
+    monkeypatch.setattr(reinforcement, "_MOST_PLANNED_VERTICES", most_planned)
     graph = random_graph(28, communities=20)
     picks = sorted(rows(reinforcements(frame(spark, graph), k=6, budget=3)))
     before = brute_force.k_truss(graph, 6)
     assert [place for place, *_ in picks] == [1, 2, 3]
-    assert [gained for *_, gained, _ in picks] == sorted((gained for *_, gained, _ in picks), reverse=True)
 
     added = set()
-    for _, src, dst, _, total_gained in picks:
+    for place, src, dst, _, total_gained in picks:
         added.add((src, dst))
-        assert not added & graph
-        assert len(brute_force.k_truss(graph | added, 6) - added - before) >= total_gained > 0
+        assert len(added - graph) == place and total_gained == sum(pick[3] for pick in picks[:place])
+        assert len(brute_force.k_truss(graph | added, 6) - added - before) >= total_gained
+
+    outer = brute_force.k_truss(graph, 5)
+    absent = set().union(*(clique(*others) for others in brute_force.neighbours(outer).values())) - graph
+    gains, won = [brute_force.k_truss(outer | {new}, 6) - before - {new} for new in absent], set()
+    for _ in picks:
+        won |= max(gains, key=lambda gain: len(gain - won))
+    assert picks[-1][-1] >= len(won) > 0
+
+
+def test_edges_that_only_pay_together_are_picked_together(spark):
+    graph = clique(*range(7)) - parse("0-1 2-3")
+    assert rows(reinforcements(frame(spark, graph), k=7, budget=10)) == {(1, 0, 1, 0, 0), (2, 2, 3, 19, 19)}
+
+
+def test_a_small_budget_goes_to_the_better_bargain(spark):
+    graph = clique(*range(7)) - parse("0-1 2-3") | clique(*range(10, 17)) - parse("10-11")
+    assert rows(reinforcements(frame(spark, graph), k=7, budget=1)) == {(1, 10, 11, 20, 20)}

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from trusswork.functions.dates import utc_month
 from trusswork.functions.measures import hash_fraction, power_of_two_floor, total
 from trusswork.operators.edges import both_directions, degrees, undirected
+from trusswork.operators.incidence import ENDS
 from trusswork.operators.triangles import close_fans, fans, higher_neighbours
 from trusswork.plans.joins import lookup_join, union_all
-from trusswork.plans.snapshots import snapshot
+from trusswork.plans.snapshots import Snapshot, snapshot
 
 # The chance that a sampled estimate may have of missing its stated error.
 _RISK = 1e-6
@@ -23,27 +24,36 @@ _RISK = 1e-6
 _SKETCH_BITS = 15
 # The fewest neighbours that are kept, on average, of a vertex whose neighbours are thinned out.
 _FEWEST_NEIGHBOURS = 64
+# A sample of edges starts at this many times the hits that it needs. Beyond a share of all edges it
+# touches most vertices, and saves nothing.
+_FIRST_SAMPLE = 4
+_LARGEST_SAMPLE = 0.2
 
 
 def estimate_triangles(edges: DataFrame, error: float = 0.05) -> DataFrame:
     """One row with the exact number of ``edges`` and the ``triangles`` within a relative error.
 
     Every triangle belongs to one edge, that between its two lowest-ranked corners, and no edge owns
-    many, not even one between hubs. A sample of edges is widened until it owns enough triangles for
-    a Chernoff bound. On a small graph it ends up holding every edge, and the count is exact.
+    many, not even one between hubs. A sample of edges is widened until an empirical Bernstein bound
+    holds, and only the vertices that it touches get neighbour lists. A small graph is counted exactly.
     """
     edges = snapshot(edges)
+    fraction = _FIRST_SAMPLE * _chernoff_count(error) / max(edges.row_count, 1)
+    if fraction < _LARGEST_SAMPLE:
+        ranked = snapshot(degrees(edges))
+        most_owned = _h_index(ranked)
+    while fraction < _LARGEST_SAMPLE:
+        sample = edges.derive(edges.where(hash_fraction("triangles", "src", "dst") < fraction))
+        owned = _owned_triangles(sample, edges, ranked)
+        found, squares = owned.agg(total("owned"), total(F.expr("bigint(owned) * owned"))).first()
+        spread = 2 * squares / max(found, 1) / error**2 + 7 / 3 * most_owned / error
+        enough = math.log(4 / _RISK) * spread * (1 + error)
+        if found >= enough:
+            return edges.agg(F.count("*").alias("edges"), F.expr(f"{round(found / fraction)}L AS triangles"))
+        fraction *= 1.5 * enough / max(found, 1)
     lists = higher_neighbours(edges)
-    enough = _chernoff_count(error) * lists.metrics["widest"]
-    fraction = min(1.0, 2 * enough / max(lists.metrics["wedges"], 1))
-    while True:
-        sample = fans(lists).where(hash_fraction("triangles", "apex", "middle") < fraction)
-        found = close_fans(sample, lists).agg(total(F.size("tops"))).first()[0]
-        if found >= enough or fraction == 1:
-            break
-        fraction = min(1.0, fraction * 2 * enough / max(found, 1))
-    estimate = F.lit(round(found / fraction)).cast("long")
-    return edges.agg(F.count("*").alias("edges"), estimate.alias("triangles"))
+    exact = total(F.size("tops")).alias("triangles")
+    return close_fans(fans(lists), lists).agg(F.expr(f"{edges.row_count}L AS edges"), exact)
 
 
 def estimate_clustering_by_degree(edges: DataFrame, error: float = 0.03) -> DataFrame:
@@ -104,6 +114,28 @@ def estimate_hubs(records: DataFrame, edge_share: float, min_degree: int, error:
     return scaled.where(F.col("degree") >= cut)
 
 
+def _h_index(vertex_degrees: DataFrame) -> int:
+    """The largest h for which h vertices have degree h. No vertex has more higher-ranked neighbours."""
+    # m edges allow fewer than 2 sqrt(m) different degrees, few enough for a single window.
+    at_least = F.sum("count").over(Window.orderBy(F.desc("degree")))
+    reached = vertex_degrees.groupBy("degree").count().select(F.least("degree", at_least).alias("h"))
+    return reached.agg(F.max("h")).first()[0]
+
+
+def _owned_triangles(sample: Snapshot, edges: DataFrame, vertex_degrees: Snapshot) -> DataFrame:
+    """Per sampled edge, the number of vertices ``owned`` that rank above both its ends and know both."""
+    touched = sample.derive(ENDS.explode(sample).select("id").distinct(), growth=2)
+    ends = touched.derive(vertex_degrees.join(touched.sized_for_join(), "id"), growth=2)
+    theirs = vertex_degrees.project("id AS neighbour", "degree AS their_degree")
+    lists = (
+        lookup_join(lookup_join(both_directions(edges), ends, ["id"]), theirs, ["neighbour"])
+        .where("degree < their_degree OR degree = their_degree AND id < neighbour")
+        .groupBy("id")
+        .agg(F.collect_list("neighbour").alias("higher"))
+    )
+    return ENDS.attach(sample, lists).selectExpr("size(array_intersect(src_higher, dst_higher)) AS owned")
+
+
 def _chernoff_count(error: float) -> float:
     """How many independent hits a sample needs for their count to be within a relative error."""
     return 3 * math.log(2 / _RISK) / error**2

@@ -1,63 +1,90 @@
-"""Choosing a few new edges that bring many existing ones into a truss."""
+"""Choosing a few new edges that bring many existing ones into a truss.
+
+A new edge lifts others by one level at most, so the best prospects are the edges one or two levels
+short of the truss. Shared triangles tie them into *regions*, which gain independently of each other.
+Each region gets a *plan*: new edges in order, rated again after each, with the gain of every prefix.
+The budget is then shared out among the plans by what they gain for the edges that they spend, so
+edges that only pay together compete on equal terms with single ones.
+"""
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from trusswork.operators.incidence import SIDES
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from trusswork.functions.bounds import Scale
+from trusswork.functions.completions import plan_regions
+from trusswork.operators.decomposition import edge_trussness
+from trusswork.operators.incidence import CORNERS, SIDES
+from trusswork.operators.induced import induced_edges
+from trusswork.operators.levels import Decomposition
 from trusswork.operators.overlap import neighbourhoods, shared_groups
-from trusswork.operators.peeling import Subgraph, peel_rounds
+from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import prune_listed
-from trusswork.operators.triangles import sorted_corners
+from trusswork.operators.rounds import fallen_edges, with_regions
+from trusswork.operators.triangles import placed_triangles, sorted_corners
 from trusswork.operators.truss import check_k, truss_subgraph
 from trusswork.plans.closure import closure
-from trusswork.plans.joins import lookup_join, union_all
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.ordering import top_per_group
+from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
 _EDGE = ["src", "dst"]
 _CANDIDATE = ["new_src", "new_dst"]
 
+_LEVELS_SHORT = 2
+# A task plans a region of up to this many vertices. Larger ones are rated edge by edge, in Spark.
+_MOST_PLANNED_VERTICES = 96
+
+
+class _Step(NamedTuple):
+    """A new edge, and what it has ``gained`` together with the steps before it."""
+
+    src: Any
+    dst: Any
+    gained: int
+
 
 def reinforcements(edges: DataFrame, k: int, budget: int) -> DataFrame:
     """Pick up to ``budget`` new edges: ``(place, src, dst, gained_edges, total_gained)``.
 
-    Each pick is the edge that brings in most existing edges that earlier picks don't. Adding the
-    first n picks grows the k-truss by at least ``total_gained`` existing edges; new edges that help
-    each other can only add to that. Picking stops early when no single edge gains anything.
+    Adding the first n picks grows the k-truss by at least ``total_gained`` existing edges. A pick that
+    gains nothing by itself prepares the next. Budget is left over only if neither a planned bundle nor
+    any single edge gains more. Finding the very best picks is NP-hard and is not attempted.
     """
-    gains = snapshot(edge_gains(edges, k))
-    picks: list[tuple] = []
-    picked = F.lit(False)
-    total_gained = 0
-    while len(picks) < budget:
-        open_gains = lookup_join(gains, gains.derive(gains.where(picked).select(*_EDGE)), _EDGE, "left_anti")
-        best = open_gains.groupBy(*_CANDIDATE).count().orderBy(F.desc("count"), *_CANDIDATE).first()
-        if best is None:
-            break
-        src, dst, gained = best
-        total_gained += gained
-        picks.append((len(picks) + 1, src, dst, gained, total_gained))
-        picked |= (F.col("new_src") == src) & (F.col("new_dst") == dst)
+    if check_k(k) < 3:
+        raise ValueError("every edge is in the 2-truss already")
+    edges = snapshot(edges.select(*_EDGE))
+    steps = _best_mix(_region_plans(edges, k, budget) if k > 3 else [], budget)
+    while len(steps) < budget and (more := _single_edge_plan(edges, steps, edges, k, budget - len(steps))):
+        steps = _chained([steps, more])
 
+    totals = [0, *(step.gained for step in steps)]
+    picks = [(n, src, dst, total - totals[n - 1], total) for n, (src, dst, total) in enumerate(steps, 1)]
     id_type = edges.schema["src"].dataType.simpleString()
     schema = f"place int, src {id_type}, dst {id_type}, gained_edges bigint, total_gained bigint"
     return edges.sparkSession.createDataFrame(picks, schema)
 
 
-def edge_gains(edges: DataFrame, k: int) -> DataFrame:
+def edge_gains(edges: DataFrame, k: int, wanted: DataFrame | None = None) -> DataFrame:
     """List ``(new_src, new_dst, src, dst)``: each edge that joins the k-truss if that one is added.
 
     The answer is exact for every absent edge. One new edge lifts others by one level at most, so
     only the *shell* between the (k - 1)-truss and the k-truss can gain, and only from an edge with
     k - 2 triangles there. A shell edge can be saved only by a new triangle, or by the rescue of an
-    edge that was pruned before it, which narrows each trial to a small neighbourhood.
+    edge that was pruned before it, which narrows each trial to a small neighbourhood. Given the
+    ``wanted`` edges, only their gains are listed, and only trials that can reach one are run.
     """
     if check_k(k) < 3:
         raise ValueError("every edge is in the 2-truss already")
     edges = snapshot(edges)
     outer = truss_subgraph(edges, k - 1).saved()
-    shell = snapshot(_shell_layers(outer, k))
+    shell = fallen_edges(outer, k - 2).project(*_EDGE, "round AS layer")
     shaky_sides = _shaky_sides(outer.triangles, shell)
 
     new_triangles = snapshot(_new_triangles(outer.edges, edges, k))
@@ -67,6 +94,15 @@ def edge_gains(edges: DataFrame, k: int) -> DataFrame:
         helped, lambda saved: lookup_join(saved, dependants, _EDGE).select(*_CANDIDATE, "dependant.*")
     )
 
+    if wanted is not None:
+        wanted = snapshot(wanted)
+        promising = snapshot(lookup_join(hopefuls, wanted, _EDGE, "left_semi").select(*_CANDIDATE).distinct())
+        hopefuls, new_triangles, helped = (
+            lookup_join(rows, promising, _CANDIDATE, "left_semi") for rows in (
+                hopefuls, new_triangles, helped
+            )
+        )
+
     # A trial holds the old triangles whose shell sides are all hopeful. Their other sides are safe.
     old_triangles = (
         lookup_join(hopefuls, shaky_sides.select(*_EDGE, "a", "b", "c", "shell_sides"), _EDGE)
@@ -78,15 +114,78 @@ def edge_gains(edges: DataFrame, k: int) -> DataFrame:
     new_edges = helped.selectExpr(*_CANDIDATE, "new_src AS src", "new_dst AS dst").distinct()
     placed = old_triangles.union(new_triangles).withColumn("home", F.xxhash64(*_CANDIDATE))
     survivors = prune_listed(Subgraph(placed, hopefuls.unionByName(new_edges), _CANDIDATE), k - 2)
-    return survivors.where("src <> new_src OR dst <> new_dst").select(*_CANDIDATE, *_EDGE)
-
-
-def _shell_layers(outer: Subgraph, k: int) -> DataFrame:
-    """The edges that pruning from k - 1 to k removes, with the number of the round as ``layer``."""
-    layers = [outer.edges.selectExpr(*_EDGE, "0 AS layer").limit(0)]
-    for pruning in peel_rounds(outer, k - 2):
-        layers.append(pruning.removed.select(*_EDGE, F.lit(pruning.number).alias("layer")))
-    return union_all(layers)
+    gains = survivors.where("src <> new_src OR dst <> new_dst")
+    if wanted is not None:
+        gains = gains.join(wanted.sized_for_join(), _EDGE, "left_semi")
+    return gains.select(*_CANDIDATE, *_EDGE)
+
+
+def _region_plans(edges: Snapshot, k: int, budget: int) -> list[list[_Step]]:
+    """For each number of steps the ``budget`` best plans, which is all that a best mix can draw on."""
+    depth = min(_LEVELS_SHORT, k - 3)
+    levels = Decomposition(SIDES, scale=Scale(k - depth - 2, k - 2), keep_cells=True)
+    levels = levels.run(placed_triangles(edges, min_degree=k - depth - 1))
+    rated = snapshot(edge_trussness(edges, levels))
+    short = rated.where(f"trussness BETWEEN {k - depth} AND {k - 1}").select(*_EDGE)
+    regions = with_regions(Subgraph(levels.cells, short))
+    owners = snapshot(regions.listed)
+    members = snapshot(CORNERS.explode(regions.triangles, "region").drop("role").distinct())
+    large = snapshot(members.groupBy("region").count().where(f"count > {_MOST_PLANNED_VERTICES}"))
+
+    inside = induced_edges(rated, lookup_join(members, large, ["region"], "left_anti"), ["region"])
+    schema = edges.selectExpr("array(struct(src, dst, 0L AS gained)) AS steps").schema.toNullable()
+    plan = functools.partial(plan_regions, k=k, depth=depth, budget=budget, schema=to_arrow_schema(schema))
+    offers = (
+        inside.join(owners.withColumn("own", F.lit(True)), ["region", *_EDGE], "left")
+        .repartition(shuffle_partitions(edges.sparkSession), "region")
+        .groupBy("region")
+        .agg(F.expr("collect_list(struct(src, dst, trussness, own IS true AS own)) AS edges"))
+        .mapInArrow(plan, schema)
+        .selectExpr("steps", "posexplode(steps.gained) AS (spent, gained)")
+    )
+    best = top_per_group(offers.where("gained > 0"), ["spent"], [F.desc("gained"), "steps"], budget)
+    plans = sorted([_Step(*step) for step in row.steps] for row in best.select("steps").distinct().collect())
+    if large.row_count:
+        unplanned = lookup_join(owners, large, ["region"], "left_semi")
+        plans.append(_single_edge_plan(edges, [], unplanned, k, budget))
+    return plans
+
+
+def _single_edge_plan(
+    edges: Snapshot, added: Sequence[_Step], wanted: DataFrame, k: int, budget: int
+) -> list[_Step]:
+    """After the steps ``added``, pick edges that each bring in most of the ``wanted`` ones still missing."""
+    graph = edges.union(edges.sparkSession.createDataFrame([step[:2] for step in added], edges.schema))
+    gains, steps = snapshot(edge_gains(graph, k, wanted)), []
+    while len(steps) < budget and gains.row_count:
+        src, dst, gained = gains.groupBy(*_CANDIDATE).count().orderBy(F.desc("count"), *_CANDIDATE).first()
+        steps = _chained([steps, [_Step(src, dst, gained)]])
+        won = gains.derive(gains.where((F.col("new_src") == src) & (F.col("new_dst") == dst)).select(*_EDGE))
+        gains = snapshot(lookup_join(gains, won, _EDGE, "left_anti"))
+    return steps
+
+
+def _best_mix(plans: Sequence[Sequence[_Step]], budget: int) -> list[_Step]:
+    """Take a prefix of each plan so as to gain most, with the fewest steps. Better bargains come first."""
+    mixes = {0: (0, [])}
+    for plan in plans:
+        for spent, (gained, prefixes) in list(mixes.items()):
+            for count, step in enumerate(plan[: budget - spent], 1):
+                if step.gained and gained + step.gained > mixes.get(spent + count, (0,))[0]:
+                    mixes[spent + count] = (gained + step.gained, [*prefixes, plan[:count]])
+    _, prefixes = mixes[max(sorted(mixes), key=lambda spent: mixes[spent][0])]
+    return _chained(sorted(prefixes, key=lambda prefix: -prefix[-1].gained / len(prefix)))
+
+
+def _chained(plans: Sequence[Sequence[_Step]]) -> list[_Step]:
+    """One plan after the other. An edge that two of them need is added once."""
+    steps: list[_Step] = []
+    for plan in plans:
+        before = steps[-1].gained if steps else 0
+        for step in plan:
+            carrier = steps.pop() if step[:2] in (earlier[:2] for earlier in steps) else step
+            steps.append(carrier._replace(gained=before + step.gained))
+    return steps
 
 
 def _shaky_sides(found: DataFrame, shell: Snapshot) -> DataFrame:

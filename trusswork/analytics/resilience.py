@@ -67,21 +67,29 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
 def _collapses(units: Snapshot, bonds: Snapshot) -> DataFrame:
     """``(cause, edges)`` for every unit that falls when the unit ``cause`` is lost, itself included.
 
-    ``bonds`` lists, under each of their units, the sets of units that share ``triangles``. A cause
-    drops out of the loop as soon as its collapse stops spreading.
+    ``bonds`` lists, under each of their units, the sets of units that share ``triangles``. Only the
+    latest wave is looked up there, and the damage done so far is carried forward. A cause drops out
+    of the loop as soon as its collapse stops spreading.
     """
-    waves = [units.selectExpr("unit AS cause", "edges")]
-    fallen = units.selectExpr("unit AS cause", "unit")
+    waves = [units.selectExpr("unit AS cause", "unit", "edges")]
+    damage = units.project("unit AS cause", "unit", "0L AS lost", "false AS was_down", "true AS is_down")
     while True:
-        broken = lookup_join(fallen, bonds, ["unit"]).select("cause", "bond", "triangles").distinct()
-        damage = (
-            union_all([broken.selectExpr("cause", "explode(bond) AS unit", "triangles"), fallen])
+        struck = lookup_join(waves[-1], bonds, ["unit"]).selectExpr(
+            "cause", "bond", "triangles", "bond[0] AS a", "bond[1] AS b", "element_at(bond, -1) AS c"
+        )
+        if len(waves) > 1:
+            earlier = damage.narrow("was_down").project("cause", "unit AS id")
+            struck = CORNERS.attach(struck.distinct(), earlier, ["cause"], "left_anti")
+        blows = struck.selectExpr("cause", "explode(bond) AS unit", "triangles AS lost", "false AS is_down")
+        totals = (
+            blows.unionByName(damage.select(*blows.columns))
             .groupBy("cause", "unit")
-            .agg(F.sum("triangles").alias("lost"), F.expr("bool_and(triangles IS NOT NULL) AS is_new"))
+            .agg(F.sum("lost").alias("lost"), F.bool_or("is_down").alias("was_down"))
         )
-        down = snapshot(lookup_join(damage, units, ["unit"]).where("lost > spare"), new=F.count_if("is_new"))
-        if not down.metrics["new"]:
-            return union_all(waves)
-        waves.append(down.where("is_new").select("cause", "edges"))
-        spreading = waves[-1].select("cause").distinct()
-        fallen = lookup_join(down, spreading, ["cause"], "left_semi").select("cause", "unit")
+        rated = lookup_join(totals, units, ["unit"]).withColumn("is_down", F.expr("was_down OR lost > spare"))
+        state = snapshot(rated, new=F.expr("count_if(is_down <> was_down)"))
+        if not state.metrics["new"]:
+            return union_all(waves).drop("unit")
+        waves.append(state.where("is_down <> was_down").select("cause", "unit", "edges"))
+        spreading = state.derive(waves[-1].select("cause").distinct())
+        damage = state.derive(lookup_join(state, spreading, ["cause"], "left_semi"))
