@@ -8,6 +8,7 @@ from trusswork.jobs.audit import audit_trusses
 from trusswork.jobs.encoding import encode_names
 from trusswork.jobs.file_jobs import export_all_formats, find_components, find_triangles, find_trusses
 from trusswork.jobs.request_queue import run_requests
+from trusswork.jobs.truss_index import build_truss_index, indexed_members
 from trusswork.sources.ledger import Ledger
 
 GRAPH = random_graph(20)
@@ -43,6 +44,38 @@ def test_csv_files_to_trusses_keep_every_name(spark, tmp_path):
     assert result.null_end_lines == 1
 
 
+def test_the_output_format_is_independent_of_the_input(spark, edge_files, tmp_path):
+    find_trusses(spark, edge_files, f"{tmp_path}/table", 4, output_format="parquet")
+    assert rows(spark.read.parquet(f"{tmp_path}/table")) == brute_force.trusses(GRAPH, 4)
+    find_triangles(
+        spark, f"{tmp_path}/table", f"{tmp_path}/out", format="parquet", output_format="csv", output_sep=";"
+    )
+    assert all(part.read_text().startswith("a;b;c\n") for part in (tmp_path / "out").glob("part-*"))
+
+
+def test_an_index_answers_for_any_k_and_only_when_it_is_complete(spark, edge_files, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/index"
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Ledger, "write", fail)
+        build_truss_index(spark, edge_files, folder, output_format="text")
+    for unusable in (folder, f"{tmp_path}/absent"):
+        with pytest.raises(FileNotFoundError, match="no complete truss index"):
+            indexed_members(spark, unusable, [3])
+    with pytest.raises(FileExistsError):
+        build_truss_index(spark, edge_files, folder)
+
+    assert build_truss_index(spark, edge_files, folder, overwrite=True).null_end_lines == 3
+    levels = {k: brute_force.k_truss(GRAPH, k) for k in range(2, 13)}
+    labels = {k: brute_force.components(edges) for k, edges in levels.items()}
+    indexed = {(src, dst, k, labels[k][src]) for (src, dst), k in brute_force.trussness(GRAPH).items()}
+    assert rows(spark.read.parquet(folder)) == indexed
+    assert rows(indexed_members(spark.newSession(), folder, [2, 5, 5, 99])) == {
+        (
+            k, labels[k][id], id, len(others)
+        ) for k in (2, 5) for id, others in brute_force.neighbours(levels[k]).items()
+    }
+
+
 def test_bad_arguments_are_refused_before_anything_is_read(spark, edge_files, tmp_path):
     with pytest.raises(ValueError, match="k must be"):
         find_trusses(spark, f"{tmp_path}/absent", f"{tmp_path}/out", 1)
@@ -96,6 +129,14 @@ def test_a_run_survives_stops_and_publishes_only_when_complete(spark, edge_files
         run()
 
 
+@pytest.mark.parametrize("k", [2, 5])
+def test_a_paused_run_finishes_when_started_again_alike(spark, edge_files, tmp_path, k):
+    paths = (edge_files, f"{tmp_path}/out", f"{tmp_path}/progress")
+    sittings = [resumable.run_resumable(spark, *paths, k, pause_after=1) for _ in range(5)]
+    assert (sittings[0] is None) == (k > 2)
+    assert rows(sittings[-1]) == brute_force.trusses(GRAPH, k)
+
+
 def test_a_second_start_reuses_complete_stages(spark, edge_files, tmp_path, monkeypatch):
     folder = f"{tmp_path}/stages"
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):

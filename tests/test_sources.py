@@ -76,6 +76,12 @@ def test_csv_ends_are_found_by_name(spark, tmp_path):
         trusswork.read_edges(spark, folder, "csv", ";")
 
 
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    folder = folder_with(tmp_path, one="source,target,note\na,b,hi\n", two="note,source,target\nhi,c,d\n")
+    with pytest.raises(ValueError, match="different headers"):
+        trusswork.read_edges(spark, folder, "csv", src="source", dst="target")
+
+
 def awkward_names(alphabet: str) -> set[tuple[str, str]]:
     dice = random.Random(19)
     return {tuple("".join(dice.choices(alphabet, k=dice.randint(1, 4))) for _ in "ab") for _ in range(2000)}
@@ -120,6 +126,15 @@ def test_text_refuses_a_value_that_holds_the_separator(spark, tmp_path):
         trusswork.write_result(frame(spark, [("a\tb",)], "id string"), f"{tmp_path}/out", "text")
 
 
+def test_a_failed_overwrite_leaves_the_old_result(spark, tmp_path):
+    old = frame(spark, [("a",)], "id string")
+    trusswork.write_result(old, f"{tmp_path}/out", "text")
+    with pytest.raises(Exception, match="cannot be written as delimited text"):
+        unwritable = spark.range(3).selectExpr("concat(id, chr(9)) AS id")
+        trusswork.write_result(unwritable, f"{tmp_path}/out", "text", mode="overwrite")
+    assert rows(trusswork.read_result(spark, f"{tmp_path}/out", old.schema, "text")) == {("a",)}
+
+
 def test_unknown_formats_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="format"):
         trusswork.read_edges(spark, str(tmp_path), "xml")

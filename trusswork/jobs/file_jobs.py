@@ -1,7 +1,12 @@
 """End-to-end jobs from a folder of edges to a folder of trusses, triangles or components.
 
-Each job checks its arguments before it reads anything, writes its result in the format of its input
-and returns that result as read back. ``read_options`` are those of :func:`trusswork.read_edges`.
+Each job checks its arguments before it reads anything, and returns its result as read back. Its
+``options`` are those of :func:`trusswork.read_edges`, and these:
+
+``output_format``, ``output_sep``
+    How to write the result. By default it is written like the input.
+``overwrite``
+    Whether an existing output may be replaced.
 """
 
 from __future__ import annotations
@@ -19,9 +24,9 @@ from trusswork.functions.measures import total
 from trusswork.operators.components import connected_components
 from trusswork.operators.triangles import triangles
 from trusswork.operators.truss import check_k, trusses
-from trusswork.plans.snapshots import scratch_scope, snapshot
+from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
 from trusswork.sources.edge_lists import FORMATS, read_edges
-from trusswork.sources.results import check_output, publish
+from trusswork.sources.results import check_format, check_output, publish
 
 log = logging.getLogger(__name__)
 
@@ -41,33 +46,24 @@ def find_trusses(
     k: int,
     *,
     max_rounds: int | None = None,
-    overwrite: bool = False,
-    **read_options: Any,
+    **options: Any,
 ) -> JobResult:
     """Write ``(truss_id, src, dst)`` for every edge of the k-truss."""
     compute = functools.partial(trusses, k=check_k(k), max_rounds=max_rounds)
-    return _run(spark, input_path, output_path, compute, overwrite, read_options)
+    return _run(spark, input_path, output_path, compute, **options)
 
 
-def find_triangles(
-    spark: SparkSession, input_path: str, output_path: str, *, overwrite: bool = False, **read_options: Any
-) -> JobResult:
+def find_triangles(spark: SparkSession, input_path: str, output_path: str, **options: Any) -> JobResult:
     """Write every triangle once, as ``a < b < c``."""
-    return _run(spark, input_path, output_path, triangles, overwrite, read_options)
+    return _run(spark, input_path, output_path, triangles, **options)
 
 
 def find_components(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    *,
-    max_rounds: int | None = None,
-    overwrite: bool = False,
-    **read_options: Any,
+    spark: SparkSession, input_path: str, output_path: str, *, max_rounds: int | None = None, **options: Any
 ) -> JobResult:
     """Write ``(id, component)`` for every vertex, or nothing if the labels don't settle in time."""
     compute = functools.partial(connected_components, max_rounds=max_rounds)
-    return _run(spark, input_path, output_path, compute, overwrite, read_options)
+    return _run(spark, input_path, output_path, compute, **options)
 
 
 def export_all_formats(result: DataFrame, output_path: str, overwrite: bool = False) -> dict[str, DataFrame]:
@@ -80,28 +76,32 @@ def export_all_formats(result: DataFrame, output_path: str, overwrite: bool = Fa
         return {format: publish(rows, path, format, overwrite=overwrite) for format, path in paths.items()}
 
 
+def read_graph(spark: SparkSession, path: str, read_options: Mapping[str, Any]) -> tuple[Snapshot, int]:
+    """The simple graph and the number of lines with a null end, from one pass, as parsing is costly."""
+    pair = "CASE WHEN src <= dst THEN struct(src, dst) WHEN dst < src THEN struct(dst AS src, src AS dst) END"
+    ordered = read_edges(spark, path, **read_options).selectExpr(f"{pair} AS pair").select("pair.*")
+    pairs = snapshot(ordered.groupBy("src", "dst").count(), bad=total(F.expr("if(src IS NULL, count, 0)")))
+    bad_lines = pairs.metrics["bad"]
+    log.log(logging.WARNING if bad_lines else logging.INFO, "%d lines of %s have a null end", bad_lines, path)
+    return pairs.narrow("src < dst").project("src", "dst"), bad_lines
+
+
 def _run(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     compute: Callable[[DataFrame], DataFrame],
-    overwrite: bool,
-    read_options: Mapping[str, Any],
+    output_format: str | None = None,
+    output_sep: str | None = None,
+    overwrite: bool = False,
+    **read_options: Any,
 ) -> JobResult:
+    input_format = read_options.get("format", "text")
+    output_format = check_format(output_format or input_format)
+    if output_format == input_format:
+        output_sep = output_sep or read_options.get("sep")
     check_output(spark, output_path, overwrite, input_path)
     with scratch_scope(spark):
-        edges, null_end_lines = _simplify_and_count(read_edges(spark, input_path, **read_options))
-        severity = logging.WARNING if null_end_lines else logging.INFO
-        log.log(severity, "%d lines of %s have a null end", null_end_lines, input_path)
-        format, sep = read_options.get("format", "text"), read_options.get("sep")
-        return JobResult(publish(compute(edges), output_path, format, sep, overwrite), null_end_lines)
-
-
-def _simplify_and_count(raw: DataFrame) -> tuple[DataFrame, int]:
-    """Clean the graph and count the bad lines in one pass, as parsing is the costly part."""
-    pair = "CASE WHEN src <= dst THEN struct(src, dst) WHEN dst < src THEN struct(dst AS src, src AS dst) END"
-    pairs = snapshot(
-        raw.selectExpr(f"{pair} AS pair").select("pair.*").groupBy("src", "dst").count(),
-        bad=total(F.expr("if(src IS NULL, count, 0)")),
-    )
-    return pairs.narrow("src < dst").project("src", "dst"), pairs.metrics["bad"]
+        edges, null_end_lines = read_graph(spark, input_path, read_options)
+        rows = publish(compute(edges), output_path, output_format, output_sep, overwrite)
+    return JobResult(rows, null_end_lines)

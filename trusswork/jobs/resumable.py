@@ -39,10 +39,12 @@ def run_resumable(
     output appears only when complete, and starting a finished run again just returns it. Progress
     that was saved for another k or other input files raises :class:`ProgressMismatch`.
 
-    With ``pause_after``, the call returns ``None`` after at most that many more pruning passes and
-    leaves the rest to a later call, which lets a run be fitted into limited time slots.
+    A call that makes ``pause_after`` pruning passes returns ``None`` and leaves the rest to a later
+    one, which lets a run be fitted into limited time slots. Repeating the same call finishes the run.
     """
     k = check_k(k)
+    if pause_after is not None and pause_after < 1:
+        raise ValueError(f"pause_after must be at least 1, not {pause_after}")
     progress = Ledger(spark, progress_path)
     run = progress.claim(k=k, input=fingerprint(spark, input_path), **read_options)
     marker = f"_RUN-{run}"
@@ -51,22 +53,25 @@ def run_resumable(
         with scratch_scope(spark):
             edges = progress.ensure("edges", lambda: simplify(read_edges(spark, input_path, **read_options)))
             truss_edges = _prune(progress, edges, k, pause_after)
-            if pause_after is not None:
+            if truss_edges is None:
                 return None
             result = progress.ensure("trusses", lambda: label_trusses(truss_edges))
             _publish_at_once(result, output_path, marker)
     return spark.read.parquet(output_path)
 
 
-def _prune(progress: Ledger, edges: DataFrame, k: int, most_passes: int | None) -> DataFrame:
-    if k == 2 or most_passes == 0:
+def _prune(progress: Ledger, edges: DataFrame, k: int, most_passes: int | None) -> DataFrame | None:
+    """The edges of the k-truss, or None if this call has used up its passes."""
+    if k == 2:
         return edges
     saved = [progress.read(name) for name in progress.completed() if name.startswith(_PASS)]
     log.info("starting from %d saved pruning passes", len(saved))
     pruning = new_pruning(k - 2).resume(saved)
-    while not pruning.is_exact and len(pruning.passes) - len(saved) != most_passes:
+    while not pruning.is_exact:
         pruning = prune_further(pruning) if pruning.passes else start_pruning(measured(edges), k)
         progress.write(f"{_PASS}{len(pruning.passes):06d}", pruning.passes[-1])
+        if len(pruning.passes) - len(saved) == most_passes:
+            return None
     return surviving_edges(pruning)
 
 

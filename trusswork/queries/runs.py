@@ -39,11 +39,13 @@ EDGE_TABLE_TO_TRUSSES_SQL = sql.statement(
 def truss_run_resumed(
     spark: SparkSession, data_dir: str, k: int = 5, pause_after: int = 1, work_dir: str | None = None
 ) -> DataFrame:
-    """Do a truss run in two sittings, the second carrying on from the progress of the first."""
+    """Do a truss run in short sittings, each started alike and carrying on from the one before."""
     folder = work_dir or scratch_path(spark)
     paths = (table_path(data_dir, "raw_edges"), f"{folder}/trusses", f"{folder}/progress")
-    run_resumable(spark, *paths, k, format="parquet", pause_after=pause_after)
-    return run_resumable(spark, *paths, k, format="parquet")
+    result = None
+    while result is None:
+        result = run_resumable(spark, *paths, k, format="parquet", pause_after=pause_after)
+    return result
 
 
 TRUSS_RUN_RESUMED_SQL = sql.statement(

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from trusswork.functions import parsing
 from trusswork.operators.edges import select_ends
+from trusswork.sources.tables import ID_TYPES
 
 FORMATS = ("text", "csv", "parquet")
-ID_TYPES = ("long", "string")
 
 # Only a line feed ends a line of a text edge list, and subfolders are read as part of the folder.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -39,8 +39,8 @@ def read_edges(
         comments are skipped and further fields ignored. Ids are ``long`` by default.
     ``csv``
         One record per line with RFC 4180 quoting. ``src`` and ``dst`` name columns of the header,
-        which all files share; it is taken from a first line unless given as ``header``. Ids are
-        ``string`` by default.
+        which is the first line of every file. Files that differ in it are refused, unless the columns
+        are given as ``header``. Ids are ``string`` by default.
     ``parquet``
         ``src`` and ``dst`` name two integer or two string columns.
     """
@@ -76,10 +76,7 @@ def _read_csv(
         raise ValueError(f"a CSV separator must be one character other than a quote, not {sep!r}")
     line = F.col("value")
     lines = spark.read.option("recursiveFileLookup", "true").text(path).where(line != "")
-    if header is None and (first := lines.first()) is not None:
-        header_line = first.value
-    else:
-        header_line = sep.join(header or ends)
+    header_line = sep.join(header) if header else _shared_first_line(lines, path) or sep.join(ends)
     names = next(csv.reader([header_line], delimiter=sep))
     missing = [name for name in ends if name not in names]
     if missing:
@@ -91,6 +88,17 @@ def _read_csv(
     return records.select(*(_vertex_id(field, id_type) for field in fields)).toDF("src", "dst")
 
 
+def _shared_first_line(lines: DataFrame, path: str) -> str | None:
+    openings = lines.where("_metadata.file_block_start = 0").selectExpr(
+        "_metadata.file_path", "value", "monotonically_increasing_id() AS place"
+    )
+    firsts = openings.groupBy("file_path").agg(F.min_by("value", "place").alias("line")).select("line")
+    found = sorted(row.line for row in firsts.distinct().take(2))
+    if len(found) > 1:
+        raise ValueError(f"the files in {path} have different headers, such as {found}; read them apart")
+    return found[0] if found else None
+
+
 def _vertex_id(field: Column, id_type: str) -> Column:
     if id_type == "long":
         return parsing.as_integer(F.trim(field))

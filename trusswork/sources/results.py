@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trusswork.functions.parsing import literal_pattern
+from trusswork.plans.snapshots import scratch_scope, snapshot
 from trusswork.sources.edge_lists import FORMATS
 from trusswork.sources.folders import Folder
 
@@ -44,24 +45,27 @@ def write_result(
 
     Text has no header and no quoting, and ``sep`` defaults to a tab; a value that holds the
     separator or a line break fails the write. CSV has a header, and ``sep`` defaults to a comma.
+
+    A result that replaces another is first computed in full, so a failure leaves the old one intact.
     """
-    if format == "text":
+    spark = frame.sparkSession
+    if check_format(format) == "text":
         sep = sep or "\t"
-        line = F.concat_ws(sep, *(_text_field(field, sep) for field in frame.schema))
-        frame.select(line).write.mode(mode).text(path)
-    elif format == "csv":
-        frame.write.mode(mode).options(**_CSV_OPTIONS).csv(path, sep=sep or ",")
-    elif format == "parquet":
-        frame.write.mode(mode).parquet(path)
+        fields = (_text_field(field, sep) for field in frame.schema)
+        frame = frame.select(F.concat_ws(sep, *fields).alias("line"))
+    options = {**_CSV_OPTIONS, "sep": sep or ","} if format == "csv" else {}
+    if mode.lower() == "overwrite" and Folder(spark, path).exists():
+        with scratch_scope(spark):
+            snapshot(frame.select("*")).write.save(path, format, mode, **options)
     else:
-        raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
+        frame.write.save(path, format, mode, **options)
 
 
 def read_result(
     spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", sep: str | None = None
 ) -> DataFrame:
     """Read what :func:`write_result` saved from a frame of this ``schema``."""
-    if format == "text":
+    if check_format(format) == "text":
         lines = spark.read.text(path).select(F.split("value", literal_pattern(sep or "\t")).alias("fields"))
         values = (
             F.nullif(F.get("fields", position), F.lit(TEXT_NULL)).cast(field.dataType).alias(field.name)
@@ -70,9 +74,7 @@ def read_result(
         return lines.select(*values)
     if format == "csv":
         return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path, sep=sep or ",")
-    if format == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def publish(
@@ -83,6 +85,12 @@ def publish(
     return read_result(frame.sparkSession, path, frame.schema, format, sep)
 
 
+def check_format(format: str) -> str:
+    if format not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
+    return format
+
+
 def check_output(spark: SparkSession, path: str, overwrite: bool, input_path: str | None = None) -> None:
     """Before any work, refuse an output that exists and may not be replaced, or overlaps the input."""
     output = Folder(spark, path)

@@ -15,6 +15,20 @@ CHANGE_SCHEMA = (
     "change_id bigint, op string, src bigint, dst bigint, changed_at timestamp, loaded_at timestamp"
 )
 
+ID_TYPES = ("long", "string")
+
+
+def id_fields(id_type: str, *names: str) -> str:
+    """The part of a schema that declares columns of vertex ids."""
+    if id_type not in ID_TYPES:
+        raise ValueError(f"id_type must be one of {ID_TYPES}, not {id_type!r}")
+    return ", ".join(f"{name} {id_type}" for name in names)
+
+
+def with_id_type(schema: str, id_type: str) -> str:
+    """One of the schemas above, for vertices that may be names."""
+    return schema.replace("src bigint, dst bigint", id_fields(id_type, "src", "dst"))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
