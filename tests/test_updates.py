@@ -1,14 +1,18 @@
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.graphs import clique, edge, feed, frame, hours, parse, random_graph, records, rows
+from trusswork import ProgressMismatch
 from trusswork.jobs import monthly_load
 from trusswork.jobs.edge_store import EdgeStore
-from trusswork.jobs.maintained import MembershipTable, SupportTable
-from trusswork.operators.changes import edge_periods, edges_as_of
+from trusswork.jobs.maintained import MembershipTable, SupportTable, TrussTracker
+from trusswork.operators import repairs
+from trusswork.operators.changes import EdgeDelta, edge_periods, edges_as_of
+from trusswork.plans.snapshots import snapshot
 from trusswork.sources.folders import Folder
 
 
@@ -115,3 +119,51 @@ def test_monthly_loads_resume_and_never_repeat(spark, tmp_path, monkeypatch):
         ("2025-02-01", 3, 0, 2, 1, 1, 4),
         ("2025-04-01", 1, 1, 0, 0, 0, 4),
     }
+
+
+def test_a_month_waits_until_it_is_complete_and_cannot_grow_afterwards(spark, tmp_path):
+    names = records(spark, [(1, 2, 0), (2, 3, 48)]).withColumns(
+        {end: F.col(end).cast("string") for end in ("src", "dst")}
+    )
+    graph = monthly_load.MonthlyGraph(spark, str(tmp_path), id_type="string")
+    assert graph.load(names, complete_until=date(2025, 1, 31)) == 0
+    assert graph.load(names.where("record_id = 0"), complete_until=date(2025, 2, 1)) == 1
+    for grown in (names, names.where("record_id = 1")):
+        with pytest.raises(ProgressMismatch, match="2025-01"):
+            graph.load(grown)
+    assert rows(graph.edges.read()) == {("1", "2")}
+
+
+def test_a_change_at_a_hub_touches_neither_its_neighbourhood_nor_other_communities(
+    spark, tmp_path, written_rows
+):
+    petals = {pair for petal in range(1, 500) for pair in clique(0, *range(10 * petal, 10 * petal + 3))}
+    # A mesh that lacks one edge, so that adding it brings back edges that are not next to it.
+    octahedron = clique(0, *range(-5, 0)) - {(-5, 0), (-4, -3), (-2, -1)}
+    old, new = petals | octahedron - {(-1, 0)}, petals - {(0, 10)} | octahedron
+    store = EdgeStore(spark, f"{tmp_path}/graph")
+    store.create(frame(spark, old))
+    support, truss = SupportTable(store, f"{tmp_path}/support"), TrussTracker(store, f"{tmp_path}/truss", k=4)
+    support.refresh(0)
+    truss.truss_edges(0)
+
+    written_rows.clear()
+    store.merge(1, feed(spark, [(1, "remove", 0, 10, 1), (2, "add", 0, -1, 1)]))
+    support.refresh(1)
+    assert rows(truss.truss_edges(1)) == brute_force.k_truss(new, 4) > octahedron
+    assert rows(support.read()) == brute_force.flat(brute_force.support(new))
+    assert max(written_rows) < 50
+
+
+@pytest.mark.parametrize("k", [2, 5])
+def test_following_the_effects_of_changes_matches_pruning_afresh(spark, monkeypatch, k):
+    monkeypatch.setattr(repairs, "_MOST_EXAMINED_SHARE", 1)
+    monkeypatch.delattr(repairs, "k_truss")
+    dice, whole = random.Random(k), random_graph(33, communities=30)
+    added, removed = (set(dice.sample(sorted(whole)[half::2], 20)) for half in (0, 1))
+    was, now = (brute_force.k_truss(whole - absent, k) for absent in (added, removed))
+    delta = EdgeDelta(snapshot(frame(spark, added)), snapshot(frame(spark, removed)))
+    moves = repairs.truss_changes(
+        snapshot(frame(spark, whole - removed)), snapshot(frame(spark, was)), delta, k
+    )
+    assert rows(moves) == {(*pair, pair in now) for pair in was ^ now}

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from trusswork.operators.changes import EdgeDelta, last_changes, rejected_changes, valid_changes
 from trusswork.plans.snapshots import measured, scratch_scope, snapshot
 from trusswork.sources.batch_table import BatchTable
-from trusswork.sources.tables import CHANGE_SCHEMA
+from trusswork.sources.tables import CHANGE_SCHEMA, id_fields, with_id_type
 
 _PAIR = ["src", "dst"]
-_SCHEMA = (
-    "src bigint, dst bigint, present boolean, was_present boolean, changed_at timestamp, change_id bigint"
-)
+_STATE = "present boolean, was_present boolean, changed_at timestamp, change_id bigint"
 
 
 class EdgeStore:
@@ -23,17 +21,30 @@ class EdgeStore:
 
     Removed edges are remembered, so that a late, older addition cannot revive them. The starting
     graph is batch 0. A merge becomes visible all at once, and merging a batch again has no effect.
+    ``id_type`` is ``long``, or ``string`` for vertices that are names.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self._pairs = BatchTable(spark, f"{path}/edges", _SCHEMA, key=_PAIR)
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", f"{CHANGE_SCHEMA}, problem string")
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
+        self.spark, self.id_type = spark, id_type
+        self._pairs = BatchTable(spark, f"{path}/edges", f"{id_fields(id_type, *_PAIR)}, {_STATE}", key=_PAIR)
+        rejects = f"{with_id_type(CHANGE_SCHEMA, id_type)}, problem string"
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", rejects)
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting graph, unless the store has one."""
-        undecided = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
-        self._pairs.write(0, edges.selectExpr(*_PAIR, "true AS present", "false AS was_present", *undecided))
+        self.insert(0, edges)
+
+    def insert(self, batch: int, edges: DataFrame) -> None:
+        """Add the simple ``edges`` that the store has never heard of. Any change overrules them."""
+        if batch in self._pairs:
+            return
+        with scratch_scope(self.spark):
+            if batch:
+                edges = snapshot(edges)
+                edges = edges.join(self._pairs.read(matching=edges), _PAIR, "left_anti")
+            undecided = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
+            added = edges.selectExpr(*_PAIR, "true AS present", "false AS was_present", *undecided)
+            self._pairs.write(batch, added)
 
     def merge(self, batch: int, feed: DataFrame) -> None:
         """Apply a batch of the feed, numbered from 1. Changes that don't count go to the quarantine."""
@@ -54,11 +65,8 @@ class EdgeStore:
 
     def edges(self, as_of: int | None = None) -> DataFrame:
         """``(src, dst, change_id)`` for the edges that exist now, or did after the batch ``as_of``."""
-        return self._pairs_as_of(as_of).where("present").select(*_PAIR, "change_id")
-
-    def removed_edges(self, as_of: int | None = None) -> DataFrame:
-        """The pairs whose deciding change is a removal."""
-        return self._pairs_as_of(as_of).where("NOT present").select(*_PAIR)
+        pairs = self._pairs.read(before=None if as_of is None else as_of + 1)
+        return pairs.where("present").select(*_PAIR, "change_id")
 
     def delta(self, batch: int) -> EdgeDelta:
         """The edges that a merged batch really added and removed."""
@@ -66,9 +74,6 @@ class EdgeStore:
         added, removed = (flips.where(F.col("present") == state).select(*_PAIR) for state in (True, False))
         return EdgeDelta(measured(added), measured(removed))
 
-    def _pairs_as_of(self, batch: int | None) -> DataFrame:
-        return self._pairs.read(before=None if batch is None else batch + 1)
-
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog into ``count`` batches that cover equal spans of ``loaded_at``, oldest first."""

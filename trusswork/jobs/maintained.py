@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from trusswork.jobs.edge_store import EdgeStore
 from trusswork.operators.changes import support_differences
-from trusswork.operators.incidence import SIDES
-from trusswork.operators.triangles import edge_support, placed_triangles, triangles_through
-from trusswork.operators.truss import check_k, label_trusses, truss_from_triangles, truss_members
-from trusswork.plans.snapshots import scratch_scope
+from trusswork.operators.repairs import truss_changes, truss_differences
+from trusswork.operators.triangles import edge_support
+from trusswork.operators.truss import check_k, k_truss, label_trusses, truss_members
+from trusswork.plans.snapshots import scratch_scope, snapshot
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.ledger import Ledger
+from trusswork.sources.tables import id_fields
 
 _PAIR = ["src", "dst"]
 
@@ -25,7 +26,7 @@ class SupportTable:
 
     def __init__(self, store: EdgeStore, path: str) -> None:
         self._store = store
-        schema = "src bigint, dst bigint, old_support bigint, new_support bigint"
+        schema = f"{id_fields(store.id_type, *_PAIR)}, old_support bigint, new_support bigint"
         self._table = BatchTable(store.spark, path, schema, key=_PAIR)
 
     def refresh(self, batch: int) -> DataFrame:
@@ -42,37 +43,33 @@ class SupportTable:
                 moved = support_differences(self.read(), self._store.delta(batch))
             return self._table.write(batch, moved)
 
-    def read(self) -> DataFrame:
-        """``(src, dst, support)`` for the current edges."""
-        return self._table.read().selectExpr(*_PAIR, "new_support AS support").dropna()
+    def read(self, before: int | None = None) -> DataFrame:
+        """``(src, dst, support)`` for the current edges, or for those just ``before`` a batch."""
+        return self._table.read(before).selectExpr(*_PAIR, "new_support AS support").dropna()
 
 
 class TrussTracker:
-    """Finds the k-truss after each batch without listing the graph's triangles again.
-
-    Every triangle that ever existed is kept, and a batch adds only those through its new edges.
-    Pruning does start from the whole graph, since one new edge can bring back edges far away.
-    """
+    """The edges of the k-truss. A batch finds and writes only those that enter or leave."""
 
     def __init__(self, store: EdgeStore, path: str, k: int) -> None:
         self._store = store
         self._k = check_k(k)
         Ledger(store.spark, path).claim(k=self._k)
-        schema = "a bigint, b bigint, c bigint, home bigint"
-        self._triangles = BatchTable(store.spark, f"{path}/triangles", schema, key=["a", "b", "c"])
+        schema = f"{id_fields(store.id_type, *_PAIR)}, inside boolean"
+        self._table = BatchTable(store.spark, f"{path}/truss_edges", schema, key=_PAIR)
 
     def truss_edges(self, batch: int) -> DataFrame:
-        edges = self._store.edges(as_of=batch).select(*_PAIR)
-        if batch not in self._triangles:
-            if batch - 1 in self._triangles:
-                made = triangles_through(self._store.delta(batch).added, edges)
-                found = made.selectExpr("*", "xxhash64(a, b, c) AS home")
+        if batch not in self._table:
+            edges = self._store.edges(as_of=batch).select(*_PAIR)
+            if batch - 1 in self._table:
+                moves = truss_changes(edges, self._read(batch - 1), self._store.delta(batch), self._k)
             else:
-                found = placed_triangles(edges)
-            self._triangles.write(batch, found)
-        ever = self._triangles.read(before=batch + 1)
-        intact = SIDES.attach(ever, self._store.removed_edges(as_of=batch), how="left_anti")
-        return truss_from_triangles(edges, intact, self._k)
+                moves = truss_differences(self._read(batch - 1), k_truss(edges, self._k))
+            self._table.write(batch, moves)
+        return self._read(batch)
+
+    def _read(self, batch: int) -> DataFrame:
+        return self._table.read(before=batch + 1).where("inside").select(*_PAIR)
 
 
 class MembershipTable:
@@ -81,14 +78,15 @@ class MembershipTable:
     def __init__(self, store: EdgeStore, path: str, k: int) -> None:
         self._spark = store.spark
         self._tracker = TrussTracker(store, path, k)
-        self._table = BatchTable(store.spark, f"{path}/members", "id bigint, truss_id bigint", key=["id"])
+        schema = id_fields(store.id_type, "id", "truss_id")
+        self._table = BatchTable(store.spark, f"{path}/members", schema, key=["id"])
 
     def refresh(self, batch: int) -> DataFrame:
         """Return ``(id, old_truss_id, new_truss_id)`` for all members before or after the batch."""
         before = self.read(before=batch)
         if batch not in self._table:
             with scratch_scope(self._spark):
-                moves = _side_by_side(before, truss_members(self._tracker.truss_edges(batch)))
+                moves = _side_by_side(before, truss_members(snapshot(self._tracker.truss_edges(batch))))
                 moved = moves.where("old_truss_id IS DISTINCT FROM new_truss_id")
                 self._table.write(batch, moved.selectExpr("id", "new_truss_id AS truss_id"))
         return _side_by_side(before, self.read(before=batch + 1))
@@ -105,6 +103,11 @@ class PublishedTrusses:
         self._tracker = TrussTracker(store, path, k)
         self._versions = Ledger(store.spark, f"{path}/versions")
 
+    @property
+    def latest(self) -> int:
+        """The batch of the latest complete version, or -1."""
+        return int(max(self._versions.completed(), default=-1))
+
     def refresh(self, batch: int) -> DataFrame:
         """Publish and return ``(truss_id, src, dst)`` as of the batch."""
         with scratch_scope(self._versions.spark):
@@ -113,7 +116,7 @@ class PublishedTrusses:
 
     def read(self) -> DataFrame:
         """The latest complete version. If there is none, that of the starting graph is published."""
-        return self.refresh(int(max(self._versions.completed(), default=0)))
+        return self.refresh(max(self.latest, 0))
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trusswork.functions.dates import MICROS_PER_DAY, utc_month
+from trusswork.functions.dates import utc_month
 from trusswork.functions.measures import total
 from trusswork.operators.edges import simplify
 from trusswork.operators.incidence import ENDS
 from trusswork.operators.triangles import triangles_through
 from trusswork.plans.joins import union_all
-from trusswork.plans.snapshots import measured, scratch_scope
+from trusswork.plans.snapshots import measured, scratch_path, scratch_scope
 from trusswork.sources.batch_table import BatchTable
+from trusswork.sources.ledger import Ledger
+from trusswork.sources.tables import id_fields
 
+_EPOCH = date(1970, 1, 1)
 _COUNTS = ("records", "rejected", "new_edges", "new_vertices", "new_triangles", "total_edges")
 
 
@@ -21,36 +26,54 @@ class MonthlyGraph:
     """Tables of ``edges`` and ``vertices``, and a ``log`` of what each load added to them.
 
     A load is finished once it is in the log. A stopped load is taken up again where it was, and a
-    finished one is never repeated, so only months that are over should be loaded.
+    finished one is never repeated. ``id_type`` is ``long``, or ``string`` for vertices that are names.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self.edges = BatchTable(spark, f"{path}/edges", "src bigint, dst bigint")
-        self.vertices = BatchTable(spark, f"{path}/vertices", "id bigint")
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
+        self._spark, self._path = spark, path
+        self.edges = BatchTable(spark, f"{path}/edges", id_fields(id_type, "src", "dst"))
+        self.vertices = BatchTable(spark, f"{path}/vertices", id_fields(id_type, "id"))
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.log = BatchTable(spark, f"{path}/log", f"month_start date, {counts}")
 
-    def load(self, records: DataFrame, most_loads: int | None = None) -> int:
-        """Run the unfinished loads by UTC month of ``loaded_at``, oldest first, and count them."""
+    def load(
+        self, records: DataFrame, most_loads: int | None = None, complete_until: date | None = None
+    ) -> int:
+        """Run the unfinished loads by UTC month of ``loaded_at``, oldest first, and count them.
+
+        Only months that are over by the start of the day ``complete_until`` are loaded, if one is given.
+        A month is loaded whole and once: if ``records`` has other rows for it than its load had,
+        :class:`ProgressMismatch` is raised. A month that ``records`` no longer covers is left alone.
+        """
         month = utc_month("loaded_at")
-        months = records.select(F.unix_date(month), F.unix_date(F.add_months(month, 1))).distinct().collect()
-        due = [days for days in sorted(months) if days[0] not in self.log][:most_loads]
-        for days in due:
-            start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in days)
-            arrivals = records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-            with scratch_scope(self._spark):
-                self._load_month(days[0], arrivals)
-        return len(due)
+        if complete_until is not None:
+            records = records.where(F.add_months(month, 1) <= F.lit(complete_until))
+        arrivals = records.select("record_id", "src", "dst", F.unix_date(month).alias("first_day")).distinct()
+        with scratch_scope(self._spark):
+            staging = scratch_path(self._spark)
+            arrivals.write.partitionBy("first_day").parquet(staging)
+            staged = self._spark.read.schema(arrivals.schema).parquet(staging)
+            contents = (F.count("*"), F.expr("bit_xor(xxhash64(record_id, src, dst))"))
+            loads = 0
+            for first_day, count, digest in sorted(staged.groupBy("first_day").agg(*contents).collect()):
+                is_due = first_day not in self.log
+                if is_due and loads == most_loads:
+                    break
+                name = f"{_EPOCH + timedelta(first_day):%Y-%m}"
+                Ledger(self._spark, f"{self._path}/months/{name}").claim(records=count, digest=digest)
+                if is_due:
+                    with scratch_scope(self._spark):
+                        self._load_month(first_day, staged.where(F.col("first_day") == first_day))
+                    loads += 1
+        return loads
 
     def _load_month(self, first_day: int, records: DataFrame) -> None:
         """The number of the month's first day serves as the number of its batch."""
         new_edges = measured(self.edges.write_unseen(first_day, simplify(records)))
         new_vertices = self.vertices.write_unseen(first_day, ENDS.explode(new_edges).select("id").distinct())
         graph = self.edges.read()
-        arrivals = records.selectExpr("record_id", "if(src <> dst, 0, 1) AS rejected").distinct()
         counted = [
-            arrivals.selectExpr("1 AS records", "rejected"),
+            records.selectExpr("1 AS records", "if(src <> dst, 0, 1) AS rejected"),
             new_edges.selectExpr("1 AS new_edges"),
             new_vertices.selectExpr("1 AS new_vertices"),
             triangles_through(new_edges, graph).selectExpr("1 AS new_triangles"),

@@ -45,17 +45,28 @@ def edge_periods(edges: DataFrame, feed: DataFrame) -> DataFrame:
     The starting ``edges`` open a period with a null ``valid_from``; ``valid_to`` is null while a
     period is open. Adding a present edge or removing an absent one has no effect.
     """
-    events = union_all([valid_changes(feed).distinct(), edges.selectExpr(*_PAIR, "true AS present")])
+    edges, changes = snapshot(edges), snapshot(valid_changes(feed).distinct())
+    changed = changes.derive(changes.select(*_PAIR).distinct()).sized_for_join()
+    untouched = edges.join(changed, _PAIR, "left_anti").selectExpr(*_PAIR, "1 AS period_no")
+    openings = edges.join(changed, _PAIR, "left_semi").selectExpr(*_PAIR, "true AS present")
     flips = (
-        Sequenced.of(events, _PAIR, ["changed_at", "change_id"])
+        Sequenced.of(union_all([changes, openings]), _PAIR, ["changed_at", "change_id"])
         .with_previous(was_present=F.col("present"))
         .where("present <> coalesce(was_present, false)")
         .with_running_sums(period_no=F.col("present").cast("int"))
     )
-    return flips.rows.groupBy(*_PAIR, F.col("period_no").cast("int").alias("period_no")).agg(
+    periods = flips.rows.groupBy(*_PAIR, F.col("period_no").cast("int").alias("period_no")).agg(
         F.expr("max(if(present, changed_at, NULL)) AS valid_from"),
         F.expr("max(if(present, NULL, changed_at)) AS valid_to"),
     )
+    return union_all([periods, untouched])
+
+
+def apply_changes(edges: DataFrame, feed: DataFrame) -> DataFrame:
+    """The simple graph that results from ``edges`` once the whole ``feed`` has taken effect."""
+    decided = snapshot(last_changes(valid_changes(feed)))
+    untouched = edges.select(*_PAIR).join(decided.sized_for_join(), _PAIR, "left_anti")
+    return untouched.unionByName(decided.where("present").select(*_PAIR))
 
 
 def edges_as_of(periods: DataFrame, moment: Column) -> DataFrame:

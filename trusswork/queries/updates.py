@@ -14,7 +14,7 @@ from trusswork.jobs.audit import audit_trusses
 from trusswork.jobs.edge_store import EdgeStore, arrival_batches
 from trusswork.jobs.maintained import MembershipTable, SupportTable
 from trusswork.jobs.monthly_load import MonthlyGraph
-from trusswork.operators.changes import edge_periods, edges_as_of
+from trusswork.operators.changes import apply_changes, edge_periods
 from trusswork.operators.truss import trusses
 from trusswork.plans.snapshots import scratch_path
 from trusswork.queries import sql_parts as sql
@@ -64,8 +64,8 @@ EDGE_HISTORY_SQL = sql.statement(
 
 def trusses_as_of(spark: SparkSession, data_dir: str, k: int = 4, moment: datetime = MID_JULY) -> DataFrame:
     """Rebuild the graph as it was at a moment in the feed's history, and find its trusses then."""
-    periods = edge_periods(contact_graph(spark, data_dir), _feed(spark, data_dir))
-    return trusses(edges_as_of(periods, F.lit(moment)), k)
+    so_far = _feed(spark, data_dir).where(F.col("changed_at") <= F.lit(moment))
+    return trusses(apply_changes(contact_graph(spark, data_dir), so_far), k)
 
 
 TRUSSES_AS_OF_SQL = sql.statement(
