@@ -50,6 +50,21 @@ def test_a_query_takes_options(spark, data_root, tmp_path):
     assert cli.main(["query", "no_such_query", f"{data_root}/sf0.001", f"{tmp_path}/other"]) == 1
 
 
+def test_a_query_that_stores_tables_needs_a_lasting_folder(data_root, tmp_path, capsys):
+    command = ["query", "raw_edge_quality", f"{data_root}/sf0.001", f"{tmp_path}/out"]
+    assert cli.main(command) == 1
+    assert "--work-dir" in capsys.readouterr().err
+    assert cli.main([*command, "--work-dir", f"{tmp_path}/quarantine"]) == 0
+    assert any((tmp_path / "quarantine").glob("part-*"))
+
+
+def test_an_index_is_built_and_asked(spark, inbox, tmp_path):
+    asking = ["members", f"{tmp_path}/index", f"{tmp_path}/out", "-k", "3", "4"]
+    assert cli.main(asking) == 1
+    assert cli.main(["index", inbox, f"{tmp_path}/index", "--output-format", "csv"]) == cli.main(asking) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == {(3, 1, vertex, 2) for vertex in (1, 2, 3)}
+
+
 def test_a_stream_catches_up_and_stops(spark, inbox, tmp_path):
     assert cli.main(["stream", "edges", inbox, f"{tmp_path}/state"]) == 0
     assert rows(EdgeCollector(spark, f"{tmp_path}/state").read()) == clique(1, 2, 3) | {(3, 4)}

@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
+from tests.conftest import settings
 from tests.graphs import clique, edge, feed, frame, hours, parse, random_graph, records, row_counts, rows
 from trusswork.sources.tables import CHANGE_SCHEMA, RECORD_SCHEMA
 from trusswork.streaming.components import ComponentTracker
 from trusswork.streaming.edges import EdgeCollector
+from trusswork.streaming.graphs import GraphFollower
 from trusswork.streaming.monitors import ActivityMonitor, DegreeMonitor
 from trusswork.streaming.runner import stream_lines, stream_table
 from trusswork.streaming.triangles import TriangleReporter
@@ -62,6 +64,23 @@ def test_each_edge_is_appended_once_and_bad_lines_are_set_aside(spark, tmp_path)
     assert row_counts(job.quarantine.read().select("line_text", "copies")) == {("broken", 1): 2}
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_holds_only_edges_and_lies_in_rocksdb_unless_another_store_is_chosen(spark, tmp_path, chosen):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    provider = f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider"
+    own = {key: provider} if chosen else {}
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "one.txt").write_text("ann bo\nbo ann\nbroken\n")
+    job = EdgeCollector(spark, f"{tmp_path}/state", id_type="string")
+    with settings(spark, own):
+        query = job.start(stream_lines(spark, f"{tmp_path}/inbox"))
+        query.awaitTermination()
+        assert spark.conf.get(key, None) == own.get(key)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and rows(job.read()) == {("ann", "bo")}
+    assert any("rocksdb" in name for name in state.customMetrics) == (chosen is None)
+
+
 def test_degrees_ignore_repeats_and_keep_the_latest_sighting(spark, tmp_path, deliver):
     job = DegreeMonitor(spark, f"{tmp_path}/state")
     deliver(job, records(spark, [(1, 2, 5), (2, 1, 3), (3, 4, None), (9, 9, 1)]))
@@ -94,6 +113,24 @@ def test_triangles_are_reported_in_the_batch_that_closes_them(spark, tmp_path, d
         assert deliver(job, records(spark, contacts)) == expected
 
 
+def test_a_triangle_closes_at_its_latest_edge_even_if_batches_are_out_of_order(spark, tmp_path, deliver):
+    job = TriangleReporter(spark, f"{tmp_path}/state")
+    deliver(job, records(spark, [(1, 2, 50), (2, 3, 60)]))
+    deliver(job, records(spark, [(2, 1, 70)]))
+    assert deliver(job, records(spark, [(1, 3, 10)])) == {(1, 2, 3, hours(60))}
+
+
+def test_a_graph_of_names_is_kept_with_its_support_and_trusses(spark, tmp_path, deliver):
+    schema, whole = "src string, dst string", clique("", "10", "9", "é") | {("É", "é")}
+    job = GraphFollower(spark, f"{tmp_path}/state", k=4, id_type="string")
+    assert rows(job.read()) == set()
+    for graph in (whole - {("10", "9"), ("É", "é")}, whole):
+        raw = [*graph, *(pair[::-1] for pair in graph), (None, ""), ("x", "x")]
+        labels = {(src, dst): label for label, src, dst in brute_force.trusses(graph, 4)}
+        expected = {(*pair, count, labels.get(pair)) for pair, count in brute_force.support(graph).items()}
+        assert deliver(job, frame(spark, raw, schema), schema) == expected
+
+
 def test_components_merge_across_batches(spark, tmp_path, deliver):
     job, graph = ComponentTracker(spark, f"{tmp_path}/state"), set()
     for contacts in deliveries(24):

@@ -10,22 +10,24 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trusswork.errors import RoundLimitExceeded
 from trusswork.jobs import file_jobs
 from trusswork.jobs.audit import audit_files
 from trusswork.jobs.resumable import run_resumable
 from trusswork.jobs.staged import run_stages
+from trusswork.jobs.truss_index import build_truss_index, indexed_members
 from trusswork.operators.edges import simplify
 from trusswork.operators.truss import check_k
 from trusswork.queries.catalog import all_queries
 from trusswork.session import build_session
-from trusswork.sources.edge_lists import FORMATS, ID_TYPES, read_edges
+from trusswork.sources.edge_lists import FORMATS, read_edges
 from trusswork.sources.results import check_output, publish
-from trusswork.sources.tables import CHANGE_SCHEMA, RECORD_SCHEMA
+from trusswork.sources.tables import CHANGE_SCHEMA, ID_TYPES, RECORD_SCHEMA, id_fields, with_id_type
 from trusswork.streaming.components import ComponentTracker
 from trusswork.streaming.edges import EdgeCollector
+from trusswork.streaming.graphs import GraphFollower
 from trusswork.streaming.monitors import ActivityMonitor, DegreeMonitor
 from trusswork.streaming.runner import stream_lines, stream_table
 from trusswork.streaming.triangles import TriangleReporter
@@ -33,7 +35,7 @@ from trusswork.streaming.trusses import TrussFollower
 
 _RECORD_STREAMS = {
     "degrees": DegreeMonitor,
-    "activity": ActivityMonitor,
+    "activity": lambda spark, path, _: ActivityMonitor(spark, path),
     "triangles": TriangleReporter,
     "components": ComponentTracker,
 }
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trusswork").setLevel(logging.INFO)
     try:
         run(build_session(f"trusswork {command}", dict(options.pop("conf"))), **options)
-    except (ValueError, TypeError, FileExistsError, RoundLimitExceeded) as error:
+    except (ValueError, TypeError, FileExistsError, FileNotFoundError, RoundLimitExceeded) as error:
         print(f"trusswork: {error}", file=sys.stderr)
         return 1
     return 0
@@ -72,13 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     trusses = command("trusses", file_jobs.find_trusses, "write the edges of every truss", *files)
     triangles = command("triangles", file_jobs.find_triangles, "write every triangle", *files)
     components = command("components", file_jobs.find_components, "label every vertex", *files)
+    index = command("index", build_truss_index, "decompose a graph once, for every k", *files)
+    members = command("members", _members, "read truss members from an index", "index_path", "output_path")
     resumable = command("resumable", run_resumable, "a restartable truss run", *files, "progress_path")
     stages = command("stages", _stages, "a truss run that keeps every stage", "input_path", "stages_path")
     audit = command("audit", _audit, "check written trusses", "input_path", "trusses_path", "output_path")
     query = command("query", _query, "run a ready-made query", "name", "data_dir", "output_path")
     stream = command("stream", _stream, "follow a folder of arriving files")
 
-    for sub in (trusses, triangles, components, resumable, stages, audit):
+    for sub in (trusses, triangles, components, index, resumable, stages, audit):
         sub.add_argument("--format", choices=FORMATS, default="text", help="format of the edge lists")
         sub.add_argument("--sep", help="field separator (text: blanks in, tabs out; CSV: comma)")
         sub.add_argument("--src", default="src", help="first end column in CSV or Parquet")
@@ -88,21 +92,30 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("-k", type=_k, required=sub is not stream, help="edges need k - 2 triangles")
     for sub in (trusses, components):
         sub.add_argument("--max-rounds", type=int, help="fail if more rounds than this are needed")
-    for sub in (trusses, triangles, components, audit, query):
+    for sub in (trusses, triangles, components, index):
+        sub.add_argument(
+            "--output-format", choices=FORMATS, help="default: as the input; Parquet for an index"
+        )
+        sub.add_argument("--output-sep", help="field separator of the output")
+    for sub in (trusses, triangles, components, index, members, audit, query):
         sub.add_argument("--overwrite", action="store_true", help="replace an existing output")
     resumable.add_argument("--pause-after", type=int, help="stop after this many pruning passes")
 
-    query.add_argument("--format", choices=FORMATS, default="parquet", help="format of the output")
+    members.add_argument("-k", type=_k, nargs="+", required=True, dest="ks", help="the levels to read")
+    for sub in (members, query):
+        sub.add_argument("--format", choices=FORMATS, default="parquet", help="format of the output")
+    query.add_argument("--work-dir", help="lasting folder for what a query stores besides its result")
     query.add_argument("--set", **pairs, dest="settings", help="an option of the query, such as k=5")
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {inspect.getdoc(function)}" for name, function in all_queries().items()
     )
 
-    stream.add_argument("result", choices=["edges", *_RECORD_STREAMS, "trusses"])
+    stream.add_argument("result", choices=["edges", *_RECORD_STREAMS, "trusses", "graph"])
     stream.add_argument("input_path")
     stream.add_argument("state_path")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop once caught up')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--id-type", choices=ID_TYPES, default="long")
     stream.add_argument("--graph", help="for trusses: the starting graph, as a Parquet edge table")
     return parser
 
@@ -116,6 +129,13 @@ def _audit(spark: SparkSession, **options: Any) -> None:
         raise ValueError(f"the trusses are wrong on {findings} pairs, listed in {options['output_path']}")
 
 
+def _members(
+    spark: SparkSession, index_path: str, output_path: str, ks: Sequence[int], format: str, overwrite: bool
+) -> None:
+    check_output(spark, output_path, overwrite, index_path)
+    publish(indexed_members(spark, index_path, ks), output_path, format, overwrite=overwrite)
+
+
 def _query(
     spark: SparkSession,
     name: str,
@@ -123,13 +143,16 @@ def _query(
     output_path: str,
     format: str,
     overwrite: bool,
+    work_dir: str | None,
     settings: Sequence[tuple[str, str]],
 ) -> None:
     if name not in all_queries():
         raise ValueError(f"there is no query {name!r}; see 'trusswork query --help'")
+    query, options = all_queries()[name], {key: _typed(text) for key, text in settings}
+    if "work_dir" in inspect.signature(query).parameters and not options.setdefault("work_dir", work_dir):
+        raise ValueError(f"{name} stores tables that must outlast this run; name a folder with --work-dir")
     check_output(spark, output_path, overwrite, data_dir)
-    result = all_queries()[name](spark, data_dir, **{key: _typed(text) for key, text in settings})
-    publish(result, output_path, format, overwrite=overwrite)
+    publish(query(spark, data_dir, **options), output_path, format, overwrite=overwrite)
 
 
 def _stream(
@@ -140,19 +163,23 @@ def _stream(
     interval: str | None,
     files_per_batch: int | None,
     k: int | None,
+    id_type: str,
     graph: str | None,
 ) -> None:
+    def tables(schema: str) -> DataFrame:
+        return stream_table(spark, input_path, with_id_type(schema, id_type), files_per_batch)
+
     if result == "edges":
-        job = EdgeCollector(spark, state_path)
+        job = EdgeCollector(spark, state_path, id_type)
         arrivals = stream_lines(spark, input_path, files_per_batch)
+    elif result == "graph":
+        job, arrivals = GraphFollower(spark, state_path, k, id_type), tables(id_fields(id_type, "src", "dst"))
     elif result == "trusses":
-        job = TrussFollower(spark, state_path, k)
+        job, arrivals = TrussFollower(spark, state_path, k, id_type), tables(CHANGE_SCHEMA)
         if graph:
             job.store.create(simplify(read_edges(spark, graph, "parquet")))
-        arrivals = stream_table(spark, input_path, CHANGE_SCHEMA, files_per_batch)
     else:
-        job = _RECORD_STREAMS[result](spark, state_path)
-        arrivals = stream_table(spark, input_path, RECORD_SCHEMA, files_per_batch)
+        job, arrivals = _RECORD_STREAMS[result](spark, state_path, id_type), tables(RECORD_SCHEMA)
     job.start(arrivals, interval).awaitTermination()
 
 

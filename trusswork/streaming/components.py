@@ -11,6 +11,7 @@ from trusswork.operators.incidence import ENDS
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import snapshot
 from trusswork.sources.batch_table import BatchTable
+from trusswork.sources.tables import id_fields
 from trusswork.streaming.runner import start_batches
 
 
@@ -21,9 +22,9 @@ class ComponentTracker:
     graph is labelled, and only new vertices and those of absorbed components are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
         self._path = path
-        self._labels = BatchTable(spark, f"{path}/labels", "id bigint, component bigint", key=["id"])
+        self._labels = BatchTable(spark, f"{path}/labels", id_fields(id_type, "id", "component"), key=["id"])
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(undirected(records.select("src", "dst")), self._merge, self._path, interval)

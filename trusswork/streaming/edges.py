@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trusswork.operators.edges import undirected
+from trusswork.plans.joins import union_all
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.edge_lists import parse_text_lines
+from trusswork.sources.tables import id_fields
 from trusswork.streaming.runner import sightings, start_batches
 
 
 class EdgeCollector:
     """Appends new edges to ``edges``, and lines with a null end to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
-        self.edges = BatchTable(spark, f"{path}/edges", "src bigint, dst bigint")
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
+        self._path, self._id_type = path, id_type
+        self.edges = BatchTable(spark, f"{path}/edges", id_fields(id_type, "src", "dst"))
         self.quarantine = BatchTable(
             spark, f"{path}/quarantine", "file_path string, line_text string, copies bigint"
         )
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or restart on a stream from :func:`stream_lines`."""
-        parsed = parse_text_lines(lines.selectExpr("_metadata.file_path", "value"))
-        items = parsed.selectExpr(
-            "least(src, dst) AS src",
-            "greatest(src, dst) AS dst",
-            "if(src IS NULL OR dst IS NULL, struct(file_path, value AS line_text), NULL) AS bad",
-        )
-        seen = sightings(items, items.columns, F.count("*").alias("copies"))
-        return start_batches(seen.where("is_new"), self._store, self._path, interval)
+        """Start or restart on a stream from :func:`stream_lines`. Only edges are kept in its state."""
+        parsed = parse_text_lines(lines.selectExpr("_metadata.file_path", "value"), id_type=self._id_type)
+        new_edges = sightings(undirected(parsed.select("src", "dst")), ["src", "dst"]).where("is_new")
+        bad_lines = parsed.where("src IS NULL OR dst IS NULL").selectExpr("file_path", "value AS line_text")
+        return start_batches(union_all([new_edges, bad_lines]), self._store, self._path, interval)
 
     def read(self) -> DataFrame:
         return self.edges.read()
 
     def _store(self, batch: int, items: DataFrame) -> None:
-        self.quarantine.write(batch, items.where("bad IS NOT NULL").select("bad.*", "copies"))
-        self.edges.write(batch, items.where("src < dst"))
+        bad_lines = items.where("is_new IS NULL").groupBy("file_path", "line_text")
+        self.quarantine.write(batch, bad_lines.agg(F.count("*").alias("copies")))
+        self.edges.write(batch, items.where("is_new"))

@@ -14,15 +14,16 @@ from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import ENDS
 from trusswork.plans.joins import union_all
 from trusswork.sources.batch_table import BatchTable
+from trusswork.sources.tables import id_fields
 from trusswork.streaming.runner import sightings, start_batches
 
 
 class DegreeMonitor:
     """Keeps ``(id, degree, last_seen)`` current for every vertex."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
         self._path = path
-        schema = "id bigint, degree bigint, last_seen timestamp"
+        schema = f"{id_fields(id_type, 'id')}, degree bigint, last_seen timestamp"
         self._table = BatchTable(spark, f"{path}/degrees", schema, key=["id"])
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:

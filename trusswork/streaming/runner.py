@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trusswork.plans.settings import session_setting
 from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
+from trusswork.session import STREAMING_DEFAULTS
 from trusswork.sources.edge_lists import TEXT_OPTIONS
 
 
@@ -46,7 +49,7 @@ def start_batches(
 
     After a failure Spark repeats the last batch under the same number, so ``handle`` must be safe
     to repeat. The query runs every ``interval``, such as ``"5 minutes"``, or without one works off
-    what has arrived and stops.
+    what has arrived and stops. Its state is kept in RocksDB, unless the session names another store.
     """
     spark = stream.sparkSession
 
@@ -56,13 +59,12 @@ def start_batches(
             handle(number, snapshot(rows).in_session(spark))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(land_and_handle)
-        .option("checkpointLocation", f"{state_path}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(land_and_handle).trigger(**trigger)
+    # A query keeps the settings that it was started with.
+    with ExitStack() as settings:
+        for key, value in STREAMING_DEFAULTS.items():
+            settings.enter_context(session_setting(spark, key, value))
+        return writer.option("checkpointLocation", f"{state_path}/checkpoint").start()
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, int]:

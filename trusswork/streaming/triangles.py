@@ -9,23 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.triangles import triangles_through
-from trusswork.plans.snapshots import snapshot
+from trusswork.plans.snapshots import measured
 from trusswork.sources.batch_table import BatchTable
+from trusswork.sources.tables import id_fields
 from trusswork.streaming.runner import sightings, start_batches
 
 
 class TriangleReporter:
     """Appends ``(a, b, c, closed_at)``, where ``closed_at`` is when the last of the edges first arrived.
 
-    Records must reach the stream in order of ``loaded_at`` from batch to batch. Edges never expire.
+    An edge arrives at the earliest ``loaded_at`` of the batch that first brings it, and never expires.
+    Batches need not come in order of ``loaded_at``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
         self._path = path
-        self._edges = BatchTable(spark, f"{path}/edges", "src bigint, dst bigint, arrival timestamp")
-        self.triangles = BatchTable(
-            spark, f"{path}/triangles", "a bigint, b bigint, c bigint, closed_at timestamp"
-        )
+        ends, corners = id_fields(id_type, "src", "dst"), id_fields(id_type, "a", "b", "c")
+        self._edges = BatchTable(spark, f"{path}/edges", f"{ends}, arrival timestamp")
+        self.triangles = BatchTable(spark, f"{path}/triangles", f"{corners}, closed_at timestamp")
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         edges = sightings(undirected(records), ["src", "dst"], F.min("loaded_at").alias("arrival"))
@@ -35,8 +36,9 @@ class TriangleReporter:
         return self.triangles.read()
 
     def _close(self, batch: int, new_edges: DataFrame) -> None:
-        self._edges.write(batch, new_edges)
-        closed = snapshot(triangles_through(new_edges, self._edges.read(before=batch + 1)))
-        closed_at = F.greatest("ab_arrival", "ac_arrival", "bc_arrival")
-        timed = SIDES.attach(closed, new_edges, how="left").withColumn("closed_at", closed_at)
-        self.triangles.write(batch, timed)
+        new_edges = measured(self._edges.write(batch, new_edges), earliest=F.unix_micros(F.min("arrival")))
+        graph = self._edges.read(before=batch + 1)
+        # Only an edge that arrived no earlier than some new one can be the last of a new triangle.
+        recent = graph.where(F.col("arrival") >= F.timestamp_micros(F.lit(new_edges.metrics["earliest"])))
+        timed = SIDES.attach(triangles_through(new_edges, graph), recent, how="left")
+        self.triangles.write(batch, timed.withColumn("closed_at", F.greatest(*SIDES.attached("arrival"))))

@@ -16,9 +16,9 @@ class TrussFollower:
     Give the store its starting graph with ``store.create(edges)`` before the first start.
     """
 
-    def __init__(self, spark: SparkSession, path: str, k: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, k: int, id_type: str = "long") -> None:
         self._path = path
-        self.store = EdgeStore(spark, f"{path}/graph")
+        self.store = EdgeStore(spark, f"{path}/graph", id_type)
         self._trusses = PublishedTrusses(self.store, f"{path}/trusses", k)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
