@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, bag, cluttered, documents, edited, prose, spaced_words
 from tests.sql_check import assert_matches_sql
 from trusswork.llm import jaccard_join
-from trusswork.llm.jaccard_join import drop_near_duplicates, similar_groups
+from trusswork.llm.jaccard_join import ShingleIndex, drop_near_duplicates, similar_groups
 from trusswork.llm.kernels.arrays import mix
 from trusswork.llm.kernels.shingles import signatures
 from trusswork.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
@@ -17,9 +17,13 @@ from trusswork.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_grou
 RESULT = ("doc_id", "n_shingles", "component_id")
 
 
+def shingles(text, width):
+    words = spaced_words(text)
+    return frozenset(tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words))))
+
+
 def brute_force(rows, threshold=Fraction(3, 4), width=5):
-    words = [spaced_words(text) for _, text in rows]
-    sets = [{tuple(own[n : n + width]) for n in range(max(len(own) - width + 1, bool(own)))} for own in words]
+    sets = [shingles(text, width) for _, text in rows]
     groups = [{n} for n in range(len(rows))]
     for a, b in itertools.combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
@@ -56,7 +60,8 @@ def test_combinations_grow_in_proportion_to_the_set():
 
 
 @pytest.mark.parametrize(("threshold", "width", "frequent"), [(0.75, 5, 4), (0.5, 1, 10)])
-def test_groups_match_brute_force(spark, threshold, width, frequent):
+def test_groups_pairs_and_copies_match_brute_force(spark, monkeypatch, threshold, width, frequent):
+    monkeypatch.setattr(jaccard_join, "_TILE_MEMBERS", 4)
     rng, texts = random.Random(width), []
     for size in (3, 6, 12, 40, 90, 90, 200):
         family = [prose(rng, size)]
@@ -64,15 +69,29 @@ def test_groups_match_brute_force(spark, threshold, width, frequent):
             family.append(edited(rng, rng.choice(family), rng.randint(0, max(1, size // 25))))
         texts += family + [f"{family[0]} {prose(rng, size // 3)}"]
     rows = list(zip(rng.sample(range(-999, 999), len(texts)), texts))
-    found = similar_groups(documents(spark, rows), threshold, width, frequent=frequent, block_bytes=20_000)
-    assert bag(found, *RESULT) == brute_force(rows, Fraction(threshold), width)
+    index = ShingleIndex.build(
+        documents(spark, rows), threshold, width, frequent=frequent, block_bytes=20_000
+    )
+    groups = bag(index.groups(), "row_key.id", "n_shingles", "first_key.id")
+    assert groups == brute_force(rows, Fraction(threshold), width)
+
+    firsts = {shingles(text, width): doc_id for doc_id, text in sorted(rows, reverse=True)}
+    copies = Counter((doc_id, firsts[shingles(text, width)]) for doc_id, text in rows)
+    assert bag(index.copies(), "row_key.id", "first_key.id") == copies
+    assert bag(index.pairs(), "one.id", "other.id", "similarity") == Counter(
+        (firsts[a], firsts[b], len(a & b) / len(a | b))
+        for a, b in itertools.combinations(sorted(firsts, key=firsts.get), 2)
+        if len(a & b) >= threshold * len(a | b)
+    )
 
 
 def test_odd_rows_on_the_plans_for_huge_tables(spark, as_if_huge):
     rng = random.Random(0)
     long, numbered = prose(rng, 50_000), [f"w{n}" for n in range(20)]
     rows = [*enumerate(ODD_TEXTS * 2), (20, long), (21, edited(rng, long, 500)), (22, long[: len(long) // 2])]
-    rows += [(30, " ".join(numbered[:12])), (31, " ".join(numbered[:10]).upper()), (32, " ".join(numbered[3:12]))]
+    rows += [
+        (30, " ".join(numbered[:12])), (31, " ".join(numbered[:10]).upper()), (32, " ".join(numbered[3:12]))
+    ]
     rows += [(None, "two words"), (40, "Two\twords"), (40, "Two\twords"), (40, "other"), (None, "alone")]
     found = bag(similar_groups(cluttered(documents(spark, rows), "n_shingles")), *RESULT)
     assert found == brute_force(rows)
@@ -95,11 +114,22 @@ def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(2), 100)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (8, None), (9, None), (5, "other"), (None, "x")]
+    rows = [
+        (5, text),
+        (5, text),
+        (7, f"{text} more"),
+        (None, text),
+        (8, None),
+        (9, None),
+        (5, "other"),
+        (None, "x"),
+    ]
     docs = cluttered(documents(spark, rows), "stays")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept, "doc_id", "text") == Counter([(5, text), (8, None), (9, None), (5, "other"), (None, "x")])
+    assert bag(kept, "doc_id", "text") == Counter(
+        [(5, text), (8, None), (9, None), (5, "other"), (None, "x")]
+    )
 
 
 def test_an_empty_table(spark):

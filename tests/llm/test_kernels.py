@@ -53,8 +53,15 @@ def test_parcels_bring_each_block_the_counts_of_the_whole_corpus():
     def addressed_to(block, table):
         return table.filter(pc.equal(table["block"], block))
 
-    sent = parcels.stack([parcels.tally(hashes, block, 3) for block, hashes in enumerate(blocks)])
-    answers = parcels.stack([parcels.total_repeats(addressed_to(block, sent)) for block in range(3)])
+    addressing = parcels.Addressing(3)
+    sent = parcels.stack([addressing.tally(hashes, block) for block, hashes in enumerate(blocks)])
+    answers = parcels.stack([addressing.total_repeats(addressed_to(block, sent)) for block in range(3)])
     for block, hashes in enumerate(blocks):
-        counts = parcels.corpus_counts(hashes, addressed_to(block, answers), 3)
+        counts = addressing.corpus_counts(hashes, addressed_to(block, answers))
         assert counts.tolist() == [expected[value] for value in hashes.tolist()]
+
+
+def test_parcels_stay_compact_among_ten_million_blocks():
+    hashes = arrays.mix(np.arange(700_000, dtype=np.uint64))
+    sent = parcels.Addressing(10**7, span=3162).tally(hashes, block=5)
+    assert len(sent) <= 3163 and sent.nbytes < 8 * len(hashes)

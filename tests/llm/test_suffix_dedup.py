@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, bag, cluttered, documents, edited, prose
+from trusswork.llm import text_blocks
 from trusswork.llm.kernels.prefix_free import Parsing
 from trusswork.llm.kernels.texts import Joined
 from trusswork.llm.queries import repeated_passages
@@ -51,14 +52,16 @@ def test_dictionary_and_parse_give_the_order_of_all_windows(texts, length):
     assert differs.tolist() == [a != b for a, b in zip([None, *expected], expected)]
 
 
-@pytest.mark.parametrize(("length", "crowded"), [(50, 2000), (50, 3), (13, 20)])
-def test_repeats_match_brute_force_however_the_work_is_split(spark, length, crowded):
+@pytest.mark.parametrize(("length", "crowded", "direct"), [(50, 2000, 99), (50, 3, 1), (13, 20, 99)])
+def test_repeats_match_brute_force_however_the_work_is_split(spark, monkeypatch, length, crowded, direct):
+    monkeypatch.setattr(text_blocks, "_MOST_DIRECT_BLOCKS", direct)
     rng = random.Random(length + crowded)
     passages = [prose(rng, rng.randint(3, 25), language) for language in ("en", "de", "ru") for _ in range(3)]
     texts = [" ".join(rng.choice([prose(rng, 6), *passages]) for _ in range(6)) for _ in range(60)]
-    texts += [texts[0]] * 30 + [edited(rng, texts[1], 1) for _ in range(10)] + ["ab" * 200, "ba" * 90, "a" * 300] * 2
+    texts += [texts[0]] * 30 + [edited(rng, texts[1], 1) for _ in range(10)]
+    texts += ["ab" * 200, "ba" * 90, "a" * 300] * 2
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    assert_exact(documents(spark, rows), rows, length, block_bytes=8_000, crowded=crowded)
+    assert_exact(documents(spark, rows), rows, length, block_bytes=5_000, crowded=crowded)
 
 
 def test_odd_rows(spark):

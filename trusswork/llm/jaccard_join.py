@@ -4,7 +4,7 @@ Shingles are counted over the whole corpus, and each distinct set is indexed by
 prefix: single tokens where they are rare, and combinations of two where they are frequent. Similar
 sets are sure to share one. The sets that share a signature are called a *circle*.
 
-A circle is never paired off in full. Its members are first verified against its most typical one,
+For groups, no circle is paired off in full. Its members are verified against its most typical one,
 which settles even a huge family of near copies at one comparison each. Only members that are then
 still in another component meet the rest of the circle. Pairs within a component are skipped, as
 they cannot change it, so the groups are those of the complete join.
@@ -12,9 +12,11 @@ they cannot change it, so the groups are those of the complete join.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,60 +25,139 @@ from pyspark.sql import functions as F
 
 from trusswork.llm.frames import row_key, unwrapped, wrapped
 from trusswork.llm.kernels.arrays import lists
-from trusswork.llm.kernels.parcels import corpus_counts
+from trusswork.llm.kernels.parcels import Addressing
 from trusswork.llm.kernels.shingles import shingle_sets, signatures
 from trusswork.llm.text_blocks import BLOCK_BYTES, TextBlocks
 from trusswork.operators.components import connected_components
-from trusswork.plans.joins import Lookup, lookup_join
-from trusswork.plans.snapshots import Snapshot, outliving, settled, snapshot
+from trusswork.operators.incidence import ENDS
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.snapshots import Snapshot, combine, outliving, settled, shuffle_partitions, snapshot
 
+_TILE_MEMBERS = 64
 _SETS_SCHEMA = (
     "id long, text_hash long, node long, size long, digest binary, "
     "tokens array<long>, signature array<long>, reach array<long>"
 )
 
 
-def similar_groups(
-    docs: DataFrame,
-    threshold: float = 0.75,
-    shingle_words: int = 5,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    frequent: int = 64,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Link documents whose Jaccard similarity is ``threshold`` or more, and label the linked groups.
-
-    Returns a row per input row: the integer id, ``n_shingles``, ``component_id`` (the smallest id
-    that links lead to), and the ``row_key`` of the row and of the first of its group, ``first_key``.
-    Words lie between ASCII white space, with A to Z in lower case. Shingles compare by 64-bit hashes.
+@dataclass(frozen=True)
+class ShingleIndex:
+    """The shingle sets of a corpus, indexed for one ``threshold`` of Jaccard similarity.
 
-    A text with fewer than ``shingle_words`` words is one shingle. A null or wordless text has none
-    and links with nothing. Long texts count in full, and a tie with the threshold links. Each row is
-    a document, even if its id repeats or is null; a group with only null ids has a null label. No
-    rows give no rows, and other columns are ignored. ``frequent``, the count from which shingles sign
-    in pairs, and ``block_bytes``, the text per task step, don't change the result.
+    ``sets`` has a row per document, ``distinct`` one per set that may link, with its ``first``
+    document, and ``circles`` one per circle and member. Results name a document by its ``row_key``.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1 or frequent < 2:
-        raise ValueError("need 0 < threshold <= 1, shingle_words >= 1 and frequent >= 2")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    blocks = TextBlocks(docs, id_col, text_col, block_bytes)
-    indexer = _Indexer(shingle_words, similarity, frequent, blocks.count)
 
-    def label() -> DataFrame:
+    threshold: Fraction
+    sets: Snapshot
+    distinct: Snapshot
+    circles: Snapshot
+
+    @classmethod
+    def build(
+        cls,
+        docs: DataFrame,
+        threshold: float = 0.75,
+        shingle_words: int = 5,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        frequent: int = 64,
+        block_bytes: int = BLOCK_BYTES,
+    ) -> ShingleIndex:
+        """Words lie between ASCII white space, with A to Z in lower case. Shingles go by 64-bit hashes.
+
+        A text with fewer than ``shingle_words`` words is one shingle. A null or wordless text has none
+        and links with nothing. Long texts count in full, and a tie with the threshold links. Each row
+        is a document, even if its integer id repeats or is null, and null ids come last. No rows give
+        no results, and other columns are ignored. ``frequent``, the count from which shingles sign in
+        pairs, and ``block_bytes``, the text per task step, don't change any result.
+        """
+        if not 0 < threshold <= 1 or shingle_words < 1 or frequent < 2:
+            raise ValueError("need 0 < threshold <= 1, shingle_words >= 1 and frequent >= 2")
+        similarity = Fraction(threshold).limit_denominator(1_000_000)
+        blocks = TextBlocks(docs, id_col, text_col, block_bytes)
+        indexer = _Indexer(shingle_words, similarity, frequent, blocks.addressing)
         sets = settled(blocks.visit(blocks.repeats(indexer.tokens), indexer.index, _SETS_SCHEMA))
         distinct = snapshot(
             sets.where("digest IS NOT NULL")
             .groupBy("digest")
             .agg(F.min("node").alias("node"), F.min(_precedence()).alias("first"))
         )
-        return _label_rows(sets, distinct, _components(sets, _circles(sets, distinct), similarity))
+        return cls(similarity, sets, distinct, _circles(sets, distinct))
+
+    def copies(self) -> DataFrame:
+        """``(row_key, n_shingles, first_key)``: each document, and the first with the very same set."""
+        return self._with_firsts(self.distinct.project("digest", "first"))
+
+    def pairs(self) -> DataFrame:
+        """``(one, other, similarity)``: every link between different sets, by the first of their copies.
+
+        A family of n near copies has up to n (n - 1) / 2 links. :meth:`groups` does without them.
+        """
+        names = self.distinct.project("node AS id", "first")
+        return ENDS.attach(self._links(_meet(self.circles, self.circles)), names).selectExpr(
+            "least(src_first, dst_first).row_key AS one",
+            "greatest(src_first, dst_first).row_key AS other",
+            "similarity",
+        )
 
-    return outliving(docs.sparkSession, label).withColumnRenamed("id", id_col)
+    def groups(self) -> DataFrame:
+        """``(row_key, n_shingles, first_key)``: each document, and the first that its links lead to."""
+        labelled = _with_component(self.distinct, self._components())
+        firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+        by_digest = lookup_join(labelled.select("digest", "component"), firsts, ["component"])
+        return self._with_firsts(by_digest.drop("component"))
+
+    def _components(self) -> Snapshot:
+        """``(node, component)`` for the sets that link with a different one."""
+        # The most typical member is the one with the smallest share of tokens rarer than the signature.
+        typical = F.expr("max(struct(reach / size AS share, node, size, reach)) AS other")
+        leaders = snapshot(self.circles.groupBy("circle").agg(typical))
+        links = self._links(lookup_join(self.circles, leaders, ["circle"]))
+        labels = connected_components(links).project("id AS node", "component")
+
+        labelled = snapshot(_with_component(self.circles, labels))
+        led = _with_component(leaders.select("circle", "other.node"), labels).select("circle", "component")
+        outsiders = snapshot(lookup_join(labelled, led, ["circle", "component"], "left_anti"))
+        if outsiders.row_count:
+            more = self._links(_meet(labelled, outsiders).where("component != other.component"))
+            if more.row_count:
+                return connected_components(combine([links, more])).project("id AS node", "component")
+        return labels
+
+    def _links(self, met: DataFrame) -> Snapshot:
+        """Verify the members of circles against each ``other`` that their sizes and reaches admit."""
+        hopeful = _enough(F.least("reach", "other.reach"), F.expr("size + other.size"), self.threshold)
+        pairs = met.where(hopeful & F.expr("node != other.node")).selectExpr(
+            "least(node, other.node) AS src", "greatest(node, other.node) AS dst"
+        )
+        return _verify(snapshot(pairs.distinct()), self._tokens, self.threshold)
+
+    @functools.cached_property
+    def _tokens(self) -> Snapshot:
+        members = snapshot(self.circles.select("node").distinct()).sized_for_join()
+        return settled(self.sets.join(members, "node", "left_semi").selectExpr("node AS id", "tokens"))
+
+    def _with_firsts(self, firsts: DataFrame) -> DataFrame:
+        # The many sets without a digest get a key of their own, so that they don't meet in one task.
+        digest = F.expr("coalesce(digest, binary(string(node))) AS digest")
+        rows = self.sets.select("size", digest, _precedence().alias("own"))
+        return lookup_join(rows, firsts, ["digest"], "left").selectExpr(
+            "own.row_key AS row_key", "size AS n_shingles", "coalesce(first, own).row_key AS first_key"
+        )
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", **options: Any) -> DataFrame:
+    """The :meth:`ShingleIndex.groups` of an index that is built with these options for this call.
+
+    Adds the id in front, and ``component_id``: the smallest id that links lead to, null if all are.
+    """
+    groups = outliving(docs.sparkSession, lambda: ShingleIndex.build(docs, id_col=id_col, **options).groups())
+    return groups.select(F.col("row_key.id").alias(id_col), F.col("first_key.id").alias("component_id"), "*")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: Any
 ) -> DataFrame:
     """Keep the row with the smallest id of each of the :func:`similar_groups`, with all its columns.
 
@@ -101,7 +182,7 @@ class _Indexer:
     width: int
     threshold: Fraction
     frequent: int
-    blocks: int
+    addressing: Addressing
 
     def tokens(self, rows: pa.Table) -> np.ndarray:
         return shingle_sets(rows["text"], self.width)[0]
@@ -109,7 +190,7 @@ class _Indexer:
     def index(self, rows: pa.Table, totals: pa.Table) -> pa.Table:
         """Describe each row's set. Those that may link get a digest, and the first of each its lists."""
         tokens, sizes = shingle_sets(rows["text"], self.width)
-        counts, cuts = corpus_counts(tokens, totals, self.blocks), np.cumsum(sizes)[:-1]
+        counts, cuts = self.addressing.corpus_counts(tokens, totals), np.cumsum(sizes)[:-1]
         digests, entries, seen = [], [], {None}
         for own, own_counts in zip(np.split(tokens, cuts), np.split(counts, cuts)):
             keys, reaches = signatures(own, own_counts, self.threshold, self.frequent)
@@ -147,44 +228,29 @@ def _circles(sets: Snapshot, distinct: Snapshot) -> Snapshot:
     return settled(members.agg(F.max("reach").alias("reach")))
 
 
-def _components(sets: Snapshot, circles: Snapshot, threshold: Fraction) -> Snapshot:
-    """``(node, component)`` for the sets that link with a different one."""
-    members = snapshot(circles.select("node").distinct()).sized_for_join()
-    tokens = settled(sets.select("node", "tokens").join(members, "node", "left_semi"))
-
-    def verified(met: DataFrame) -> Snapshot:
-        sizes = F.col("size") + F.col("other.size")
-        pairs = snapshot(
-            met.where(F.expr("node != other.node") & _enough(F.least("reach", "other.reach"), sizes, threshold))
-            .selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
-            .distinct()
-        )
-        return _verify(pairs, tokens, threshold) if pairs.row_count else pairs
-
-    # The most typical member is the one with the smallest share of tokens rarer than the signature.
-    typical = F.expr("max(struct(reach / size AS share, node, size, reach)) AS other")
-    leaders = snapshot(circles.groupBy("circle").agg(typical))
-    links = verified(lookup_join(circles, leaders, ["circle"]))
-    labels = connected_components(links).project("id AS node", "component")
-
-    labelled = snapshot(_with_component(circles, labels))
-    led = _with_component(leaders.select("circle", "other.node"), labels).select("circle", "component")
-    outsiders = lookup_join(labelled, led, ["circle", "component"], "left_anti")
-    others = outsiders.selectExpr("circle", "struct(node, size, reach, component) AS other")
-    more = verified(lookup_join(labelled, others, ["circle"]).where("component != other.component"))
-    if not more.row_count:
-        return labels
-    return connected_components(snapshot(links.unionByName(more))).project("id AS node", "component")
+def _meet(members: Snapshot, others: Snapshot) -> DataFrame:
+    """Give each member of a circle each of its ``others``. A large circle is dealt over many tasks."""
+    sizes = members.groupBy("circle").agg(F.ceil(F.count("*") / _TILE_MEMBERS).alias("tiles"))
+    tiles = snapshot(sizes.join(others.select("circle").distinct(), "circle", "left_semi"))
+    dealt = lookup_join(members, tiles, ["circle"]).selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
+    copied = lookup_join(others.selectExpr("circle", "struct(*) AS other"), tiles, ["circle"]).selectExpr(
+        "circle", "other", "explode(sequence(0, tiles - 1)) AS tile"
+    )
+    # Meeting multiplies rows, so the task count is fixed rather than derived from the input size.
+    tasks = shuffle_partitions(members.sparkSession)
+    return dealt.repartition(tasks, "circle", "tile").join(copied, ["circle", "tile"])
 
 
 def _verify(pairs: Snapshot, tokens: Snapshot, threshold: Fraction) -> Snapshot:
-    lookup = Lookup(tokens, pairs.selectExpr("explode(array(src, dst)) AS node"))
-    both = pairs
-    for end in ("src", "dst"):
-        both = lookup.join(both, names={"node": end, "tokens": f"{end}_tokens"})
-    overlap = F.size(F.array_intersect("src_tokens", "dst_tokens"))
-    sizes = F.size("src_tokens") + F.size("dst_tokens")
-    return settled(both.where(_enough(overlap, sizes, threshold)).select("src", "dst"))
+    compared = ENDS.attach(pairs, tokens).selectExpr(
+        "src",
+        "dst",
+        "size(src_tokens) + size(dst_tokens) AS sizes",
+        # Behind a generator the sets are intersected once, and not again for the filter.
+        "explode(array(size(array_intersect(src_tokens, dst_tokens)))) AS overlap",
+    )
+    similar = compared.where(_enough(F.col("overlap"), F.col("sizes"), threshold))
+    return settled(similar.selectExpr("src", "dst", "overlap / (sizes - overlap) AS similarity"))
 
 
 def _enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -200,19 +266,3 @@ def _with_component(nodes: DataFrame, labels: Snapshot) -> DataFrame:
 
 def _precedence() -> Column:
     return F.expr("struct(id IS NULL AS unnamed, struct(id, text_hash) AS row_key)")
-
-
-def _label_rows(sets: Snapshot, distinct: Snapshot, labels: Snapshot) -> DataFrame:
-    labelled = _with_component(distinct, labels)
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    by_digest = lookup_join(labelled.select("digest", "component"), firsts, ["component"]).drop("component")
-    rows = sets.select("id", "size", "digest", _precedence().alias("own"))
-    linked = lookup_join(rows.where("digest IS NOT NULL"), by_digest, ["digest"])
-    alone = rows.where("digest IS NULL").withColumn("first", F.col("own"))
-    return linked.unionByName(alone).selectExpr(
-        "id",
-        "size AS n_shingles",
-        "first.row_key.id AS component_id",
-        "own.row_key AS row_key",
-        "first.row_key AS first_key",
-    )

@@ -6,6 +6,7 @@ times the size of the text. Spark still groups, moves, spills and recovers the p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,33 +22,23 @@ _HALF = np.uint64(32)
 
 
 @dataclass(frozen=True)
-class Parcels:
+class RecordKind:
     """One kind of record, given as the fields of a NumPy structured type."""
 
-    kind: str
+    name: str
     fields: list[tuple]
 
-    def pack(self, blocks: np.ndarray, **columns: np.ndarray | int) -> pa.Table:
-        """Make one row for each block that records are addressed to."""
-        order, layout, codec = np.argsort(blocks, kind="stable"), np.dtype(self.fields), pa.Codec("zstd", 1)
-        arrays = [
-            np.broadcast_to(columns[name], order.shape + layout[name].shape)[order].astype(layout[name].base)
-            for name in layout.names
-        ]
-        bounds = run_bounds(blocks[order])
-        payloads = [
-            codec.compress(b"".join(array[start:stop].tobytes() for array in arrays), asbytes=True)
-            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist())
-        ]
-        rows = [blocks[order[bounds[:-1]]], [self.kind] * len(payloads), np.diff(bounds), payloads]
-        return pa.table(rows, schema=_SCHEMA)
+    @property
+    def layout(self) -> np.dtype:
+        """Each record also tells how many blocks ``onward`` from its parcel's it is addressed to."""
+        return np.dtype([("onward", "u2"), *self.fields])
 
     def among(self, parcels: pa.Table) -> pa.Table:
-        return parcels.filter(pc.equal(parcels["kind"], self.kind)).cast(_SCHEMA)
+        return parcels.filter(pc.equal(parcels["kind"], self.name)).select(_SCHEMA.names).cast(_SCHEMA)
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records of all parcels of this kind, as one structured array."""
-        own, layout, codec = self.among(parcels), np.dtype(self.fields), pa.Codec("zstd")
+        own, layout, codec = self.among(parcels), self.layout, pa.Codec("zstd")
         bounds = offsets_of(own["records"].to_numpy()).tolist()
         records = np.empty(bounds[-1], dtype=layout)
         for start, stop, payload in zip(bounds, bounds[1:], own["payload"].to_pylist()):
@@ -58,47 +49,84 @@ class Parcels:
         return records
 
 
-def stack(parts: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables([_SCHEMA.empty_table(), *parts])
-
+TALLIES = RecordKind("tally", [("check", "u4"), ("count", "u4"), ("sender", "i4")])
 
-def home_blocks(hashes: np.ndarray, blocks: int) -> np.ndarray:
-    """The block that answers for each 64-bit hash, chosen by its upper half."""
-    return (((hashes >> _HALF) * np.uint64(blocks)) >> _HALF).astype(np.int32)
 
+@dataclass(frozen=True)
+class Addressing:
+    """How records are addressed to some ``blocks``.
 
-_TALLIES = Parcels("tally", [("check", "u4"), ("count", "u4"), ("sender", "i4")])
+    A parcel serves ``span`` consecutive blocks. If that is more than one, :func:`forward` splits it.
+    """
 
+    blocks: int
+    span: int = 1
+
+    def homes(self, hashes: np.ndarray) -> np.ndarray:
+        """The block that answers for each 64-bit hash, chosen by its upper half."""
+        return (((hashes >> _HALF) * np.uint64(self.blocks)) >> _HALF).astype(np.int32)
+
+    def pack(self, kind: RecordKind, addresses: np.ndarray, **columns: np.ndarray | int) -> pa.Table:
+        return _pack(kind, addresses, self.span, columns)
+
+    def tally(self, hashes: np.ndarray, block: int) -> pa.Table:
+        """Count a block's hashes and address each count to the home of its hash.
+
+        Only the home and the lower half of a hash are kept, so totals can be too high but never too low.
+        """
+        keys = _short_keys(self.homes(hashes), hashes)
+        keys.sort()
+        bounds = run_bounds(keys)
+        keys = keys[bounds[:-1]]
+        return self.pack(TALLIES, keys >> 32, check=keys, count=np.diff(bounds), sender=block)
+
+    def total_repeats(self, parcels: pa.Table) -> pa.Table:
+        """Add up the tallies at one home, and tell their senders all totals above one."""
+        tallies = TALLIES.unpack(parcels)
+        tallies = tallies[np.argsort(tallies["check"])]
+        bounds = run_bounds(tallies["check"])
+        totals = np.repeat(np.add.reduceat(tallies["count"], bounds[:-1], dtype=np.int64), np.diff(bounds))
+        repeats, totals = tallies[totals > 1], np.minimum(totals[totals > 1], np.iinfo(np.uint32).max)
+        home = parcels["block"][0].as_py()
+        return self.pack(TALLIES, repeats["sender"], check=repeats["check"], count=totals, sender=home)
+
+    def corpus_counts(self, hashes: np.ndarray, parcels: pa.Table) -> np.ndarray:
+        """How often each of a block's hashes occurs in all blocks, by the answers to its tally."""
+        totals = TALLIES.unpack(parcels)
+        repeated = pa.array(_short_keys(totals["sender"], totals["check"]))
+        places = pc.index_in(_short_keys(self.homes(hashes), hashes), value_set=repeated)
+        return np.append(totals["count"], np.uint32(1))[places.fill_null(-1).to_numpy()]
+
+
+def forward(parcels: pa.Table, kinds: Sequence[RecordKind]) -> pa.Table:
+    """Turn parcels for one span of blocks into one parcel per block and kind."""
+    first, forwarded = parcels["block"][0].as_py(), []
+    for kind in kinds:
+        records = kind.unpack(parcels)
+        columns = {name: records[name] for name in records.dtype.names}
+        forwarded.append(_pack(kind, first + records["onward"].astype(np.int32), 1, columns))
+    return stack(forwarded)
+
+
+def stack(parts: Sequence[pa.Table]) -> pa.Table:
+    return pa.concat_tables([_SCHEMA.empty_table(), *parts])
 
-def tally(hashes: np.ndarray, block: int, blocks: int) -> pa.Table:
-    """Count a block's hashes and address each count to the home of its hash.
 
-    Only the home and the lower half of a hash are kept, so totals can be too high but never too low.
-    """
-    keys = _short_keys(home_blocks(hashes, blocks), hashes)
-    keys.sort()
-    bounds = run_bounds(keys)
-    keys = keys[bounds[:-1]]
-    return _TALLIES.pack(keys >> 32, check=keys, count=np.diff(bounds), sender=block)
-
-
-def total_repeats(parcels: pa.Table) -> pa.Table:
-    """Add up the tallies at one home, and tell their senders all totals above one."""
-    tallies = _TALLIES.unpack(parcels)
-    tallies = tallies[np.argsort(tallies["check"])]
-    bounds = run_bounds(tallies["check"])
-    totals = np.repeat(np.add.reduceat(tallies["count"], bounds[:-1], dtype=np.int64), np.diff(bounds))
-    repeats, totals = tallies[totals > 1], np.minimum(totals[totals > 1], np.iinfo(np.uint32).max)
-    home = parcels["block"][0].as_py()
-    return _TALLIES.pack(repeats["sender"], check=repeats["check"], count=totals, sender=home)
-
-
-def corpus_counts(hashes: np.ndarray, parcels: pa.Table, blocks: int) -> np.ndarray:
-    """How often each of a block's hashes occurs in all blocks, by the answers to its tally."""
-    totals = _TALLIES.unpack(parcels)
-    repeated = pa.array(_short_keys(totals["sender"], totals["check"]))
-    places = pc.index_in(_short_keys(home_blocks(hashes, blocks), hashes), value_set=repeated)
-    return np.append(totals["count"], np.uint32(1))[places.fill_null(-1).to_numpy()]
+def _pack(kind: RecordKind, addresses: np.ndarray, span: int, columns: dict) -> pa.Table:
+    order, layout, codec = np.argsort(addresses, kind="stable"), kind.layout, pa.Codec("zstd", 1)
+    columns = columns | {"onward": addresses % span}
+    arrays = [
+        np.broadcast_to(columns[name], order.shape + layout[name].shape)[order].astype(layout[name].base)
+        for name in layout.names
+    ]
+    blocks = (addresses - columns["onward"])[order]
+    bounds = run_bounds(blocks)
+    payloads = [
+        codec.compress(b"".join(array[start:stop].tobytes() for array in arrays), asbytes=True)
+        for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist())
+    ]
+    rows = [blocks[bounds[:-1]], [kind.name] * len(payloads), np.diff(bounds), payloads]
+    return pa.table(rows, schema=_SCHEMA)
 
 
 def _short_keys(homes: np.ndarray, checks: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trusswork.llm.kernels import arrays
-from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, Parcels, corpus_counts, home_blocks, stack
+from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, Addressing, RecordKind, stack
 from trusswork.llm.kernels.prefix_free import Parsing
 from trusswork.llm.kernels.texts import Joined, octets, span_hashes
 from trusswork.llm.text_blocks import BLOCK_BYTES, TextBlocks
@@ -33,9 +33,9 @@ _WINDOWS_SENT_AT_ONCE = 1_000_000
 _WINDOWS_SORTED_AT_ONCE = 200_000
 
 # The repeated part of the context that starts at a place of the block, counted from that place.
-_CUTS = Parcels("cut", [("place", "i4"), ("start", "i2"), ("end", "i2")])
+_CUTS = RecordKind("cut", [("place", "i4"), ("start", "i2"), ("end", "i2")])
 # A context that was not sent, because it shares the fate of an equal one in the same document.
-_ECHOES = Parcels("echo", [("place", "i4"), ("original", "i4")])
+_ECHOES = RecordKind("echo", [("place", "i4"), ("original", "i4")])
 
 
 def remove_repeats(
@@ -59,22 +59,22 @@ def remove_repeats(
     """
     parsing = Parsing(min_bytes)
     blocks = TextBlocks(docs, id_col, text_col, block_bytes)
-    steps = _Steps(parsing, blocks.count, crowded)
+    steps = _Steps(parsing, blocks.addressing, crowded)
     phrases = blocks.visit(blocks.repeats(steps.trigger_hashes), steps.send_phrases, PARCEL_SCHEMA)
-    cuts = phrases.groupBy("block").applyInArrow(lambda parcels: steps.find_cuts(parcels), PARCEL_SCHEMA)
+    cuts = blocks.answers(phrases, steps.find_cuts, steps.phrases, _CUTS, _ECHOES)
     return blocks.visit(cuts, _cut_texts, _RESULT_SCHEMA).withColumnRenamed("id", id_col)
 
 
 @dataclass(frozen=True)
 class _Steps:
     parsing: Parsing
-    blocks: int
+    addressing: Addressing
     crowded: int
 
     @property
-    def _phrases(self) -> Parcels:
-        width = self.parsing.window + self.parsing.reach + 2
-        return Parcels("phrase", [("context", "u1", width), ("id", "i8"), ("sender", "i4"), ("place", "i4")])
+    def phrases(self) -> RecordKind:
+        context = ("context", "u1", self.parsing.window + self.parsing.reach + 2)
+        return RecordKind("phrase", [context, ("id", "i8"), ("sender", "i4"), ("place", "i4")])
 
     def trigger_hashes(self, rows: pa.Table) -> np.ndarray:
         texts = Joined.of(rows["text"])
@@ -84,6 +84,7 @@ class _Steps:
         """Send the first of each set of equal contexts to its home, and note the fate of the others."""
         block, rows = rows["block"][0].as_py(), rows.slice(0, len(rows) - rows["id"].null_count)
         texts, ids, parcels = Joined.of(rows["text"]), rows["id"].to_numpy(), []
+        pack = self.addressing.pack
         for places, heads, tails, homes in self._shared_phrases(texts, totals):
             contexts = self.parsing.contexts(texts.data, places, heads, tails)
             owners, starts = ids[texts.rows_at(places)], places - heads
@@ -94,15 +95,15 @@ class _Steps:
             sizes = heads + self.parsing.trigger + tails
             sent = {"context": contexts[firsts], "id": owners[firsts], "place": starts[firsts]}
             parcels += [
-                self._phrases.pack(homes[firsts], sender=block, **sent),
-                _CUTS.pack(here[later], place=starts[later], start=0, end=sizes[later]),
-                _ECHOES.pack(here[echoes], place=starts[echoes], original=starts[originals[echoes]]),
+                pack(self.phrases, homes[firsts], sender=block, **sent),
+                pack(_CUTS, here[later], place=starts[later], start=0, end=sizes[later]),
+                pack(_ECHOES, here[echoes], place=starts[echoes], original=starts[originals[echoes]]),
             ]
         return stack(parcels)
 
     def find_cuts(self, parcels: pa.Table) -> pa.Table:
         """Tell the senders what to cut. The windows of a context all overlap, so one span does for each."""
-        phrases = self._phrases.unpack(parcels)
+        phrases = self.phrases.unpack(parcels)
         numbers, firsts = arrays.first_seen(arrays.byte_rows(phrases["context"]))
         earliest = phrases["id"][firsts]
         np.minimum.at(earliest, numbers, phrases["id"])
@@ -112,8 +113,8 @@ class _Steps:
         later = phrases["id"] > earliest[numbers]
         before, after = np.where(later, heads, before[numbers]), np.where(later, tails, after[numbers])
         cut = before >= 0
-        starts, ends = (heads - before)[cut], (heads + self.parsing.trigger + after)[cut]
-        answers = _CUTS.pack(phrases["sender"][cut], place=phrases["place"][cut], start=starts, end=ends)
+        spans = {"start": (heads - before)[cut], "end": (heads + self.parsing.trigger + after)[cut]}
+        answers = self.addressing.pack(_CUTS, phrases["sender"][cut], place=phrases["place"][cut], **spans)
         return stack([answers, _CUTS.among(parcels), _ECHOES.among(parcels)])
 
     def _shared_phrases(self, texts: Joined, totals: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
@@ -121,7 +122,7 @@ class _Steps:
         eights, reach = octets(texts.data), self.parsing.reach
         places, heads, tails = self.parsing.phrases(texts)
         hashes = span_hashes(eights, places, self.parsing.trigger)
-        counts = corpus_counts(hashes, totals, self.blocks)
+        counts = self.addressing.corpus_counts(hashes, totals)
         places, heads, tails, hashes, counts = (a[counts > 1] for a in (places, heads, tails, hashes, counts))
         windows, crowded = heads + tails - reach + 1, counts > self.crowded
         for batch in arrays.portions(windows, _WINDOWS_SENT_AT_ONCE):
@@ -130,7 +131,7 @@ class _Steps:
             leads, single, routes = heads[own] - skipped, crowded[own], hashes[own]
             routes[single] = span_hashes(eights, (places[own] - leads)[single], self.parsing.window)
             rests = np.where(single, reach - leads, tails[own])
-            yield places[own], leads, rests, home_blocks(routes, self.blocks)
+            yield places[own], leads, rests, self.addressing.homes(routes)
 
     def _repeated_extents(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How far before and behind each trigger the windows reach that a smaller id has too, or -1."""
@@ -146,7 +147,8 @@ class _Steps:
 
     def _lots(self, contexts: np.ndarray) -> Iterator[np.ndarray]:
         """The contexts that share their trigger with another, in lots of whole triggers."""
-        triggers, _ = arrays.first_seen(arrays.byte_rows(contexts[:, self.parsing.reach : self.parsing.window]))
+        middles = contexts[:, self.parsing.reach : self.parsing.window]
+        triggers, _ = arrays.first_seen(arrays.byte_rows(middles))
         shared = np.flatnonzero(np.bincount(triggers)[triggers] > 1)
         shared = shared[np.argsort(triggers[shared])]
         bounds = arrays.run_bounds(triggers[shared])

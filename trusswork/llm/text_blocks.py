@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trusswork.llm.frames import id_and_text
-from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, tally, total_repeats
+from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, TALLIES, Addressing, RecordKind, forward
 from trusswork.plans.snapshots import shuffle_partitions
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
 _SMALLEST_BLOCK_BYTES = 128 * 1024
+_MOST_DIRECT_BLOCKS = 4096
 _ROW_BYTES = 64
 _ROW_ORDER = [("id", "ascending"), ("text_hash", "ascending")]
 
@@ -33,28 +34,48 @@ class TextBlocks:
         sizes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
         total = id_and_text(docs, id_col, text_col).agg(F.sum(sizes)).first()[0] or 1
         busy = min(shuffle_partitions(docs.sparkSession), math.ceil(total / _SMALLEST_BLOCK_BYTES))
-        self.count = max(busy, math.ceil(total / block_bytes))
+        count = max(busy, math.ceil(total / block_bytes))
+        self.addressing = Addressing(count, span=1 if count <= _MOST_DIRECT_BLOCKS else math.isqrt(count))
 
     def repeats(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count hashes over the whole corpus. Each block gets parcels for ``corpus_counts`` to read."""
-        count = self.count
+        addressing = self.addressing
 
         def tally_block(rows: pa.Table) -> pa.Table:
-            return tally(hashes_of(rows), rows["block"][0].as_py(), count)
+            return addressing.tally(hashes_of(rows), rows["block"][0].as_py())
 
         tallies = self._grouped().applyInArrow(tally_block, PARCEL_SCHEMA)
-        return tallies.groupBy("block").applyInArrow(total_repeats, PARCEL_SCHEMA)
+        return self.answers(tallies, addressing.total_repeats, TALLIES)
+
+    def answers(
+        self, parcels: DataFrame, kernel: Callable[[pa.Table], pa.Table], *kinds: RecordKind
+    ) -> DataFrame:
+        """The parcels that ``kernel`` makes of those addressed to each block. All are of these ``kinds``."""
+        received = self._sorted_out(parcels, kinds).groupBy("block")
+        return self._sorted_out(received.applyInArrow(lambda table: kernel(table), PARCEL_SCHEMA), kinds)
 
     def visit(
-        self, parcels: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Call ``kernel`` with each block, sorted by id, and the parcels addressed to it."""
+        """Call ``kernel`` with each block, sorted by id, and the answers addressed to it."""
 
         def visit_block(rows: pa.Table, received: pa.Table) -> pa.Table:
             return kernel(rows.sort_by(_ROW_ORDER), received)
 
-        return self._grouped().cogroup(parcels.groupBy("block")).applyInArrow(visit_block, schema)
+        return self._grouped().cogroup(answers.groupBy("block")).applyInArrow(visit_block, schema)
 
     def _grouped(self) -> GroupedData:
-        block = F.pmod(F.xxhash64("id", "text_hash"), F.lit(self.count)).cast("int")
+        block = F.pmod(F.xxhash64("id", "text_hash"), F.lit(self.addressing.blocks)).cast("int")
         return id_and_text(self._docs, *self._columns).select(block.alias("block"), "*").groupBy("block")
+
+    def _sorted_out(self, parcels: DataFrame, kinds: tuple[RecordKind, ...]) -> DataFrame:
+        """Split parcels that serve several blocks.
+
+        With very many blocks, a parcel for each pair of them would hold a single record. In two hops a
+        task makes only about the square root of that many parcels, and they stay large.
+        """
+        if self.addressing.span == 1:
+            return parcels
+        relay = F.pmod(F.xxhash64("payload"), F.lit(self.addressing.span))
+        relayed = parcels.withColumn("relay", relay).groupBy("block", "relay")
+        return relayed.applyInArrow(lambda rows: forward(rows, kinds), PARCEL_SCHEMA)
