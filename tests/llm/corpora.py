@@ -19,7 +19,9 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n", "x", "ÄÖ İ ſ K", "\x00\x1f\x7f", "🙂 é\u0301 中文", "no\u00a0break\u2003here"]
 
 # Names that the operators use for working columns.
-WORKING_NAMES = ["id", "row", "row_key", "text_hash", "block", "node", "leaf", "name", "label", "key", "_salt"]
+WORKING_NAMES = [
+    "id", "row", "row_key", "text_hash", "block", "node", "leaf", "name", "label", "key", "_salt"
+]
 
 
 def prose(rng: random.Random, words: int, language: str = "en") -> str:
@@ -34,7 +36,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     return spark.createDataFrame(list(rows), schema).coalesce(2)
 
 

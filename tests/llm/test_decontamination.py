@@ -17,7 +17,9 @@ def brute_force(rows, items, window, slop):
     for item_id, text in items:
         words = alphanumeric_words(text)
         name = None if item_id is None else str(item_id)
-        windows |= {(name, tuple(words[n : n + window])) for n in range(max(len(words) - window + 1, bool(words)))}
+        windows |= {
+            (name, tuple(words[n : n + window])) for n in range(max(len(words) - window + 1, bool(words)))
+        }
     for doc_id, text in rows:
         words, hits = alphanumeric_words(text), set()
         for name, wanted in windows:
@@ -40,7 +42,9 @@ def summary(found):
 def indexed(spark, tmp_path_factory):
     """Texts of very few different words, so that matches abound and overlap, in many segments."""
     rng, path = random.Random(0), str(tmp_path_factory.mktemp("index") / "segments")
-    rows = [(n, " ".join(rng.choices(["a", "B,", "c", "é", "9"], [8, 4, 2, 1, 1], k=n % 40))) for n in range(150)]
+    rows = [
+        (n, " ".join(rng.choices(["a", "B,", "c", "é", "9"], [8, 4, 2, 1, 1], k=n % 40))) for n in range(150)
+    ]
     PositionalIndex.build(documents(spark, rows), path, segment_bytes=1_000)
     return rows, PositionalIndex.load(spark, path)
 
@@ -57,10 +61,14 @@ def test_phrase_and_proximity_matches_are_those_of_a_scan(spark, indexed, window
 def test_odd_rows(spark, as_if_huge):
     passage = " ".join(f"w{n}" for n in range(12))
     head, tail = passage[:14], passage[15:]
-    items = [(10, passage), (10, passage), (9, passage.upper()), (None, "no name"), (1, None), (2, "..."), (3, "中文")]
+    items = [(10, passage), (10, passage), (9, passage.upper()), (None, "no name")]
+    items += [(1, None), (2, "..."), (3, "中文")]
     rows = [*enumerate(ODD_TEXTS), (20, head), (21, tail), (22, passage), (22, passage), (22, "clean")]
-    rows += [(None, "with NO-name"), (None, "clean"), (30, f"{prose(random.Random(1), 100_000)} {passage[3:]}")]
-    docs, benchmark = cluttered(documents(spark, rows), "n_hit"), cluttered(documents(spark, items, ITEMS), "item")
+    rows += [
+        (None, "with NO-name"), (None, "clean"), (30, f"{prose(random.Random(1), 100_000)} {passage[3:]}")
+    ]
+    docs = cluttered(documents(spark, rows), "n_hit")
+    benchmark = cluttered(documents(spark, items, ITEMS), "item")
     expected = list(brute_force(rows, items, 10, 0))
     assert Counter(summary(find_contamination(docs, benchmark))) == Counter(expected)
 

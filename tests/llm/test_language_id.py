@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, bag, cluttered, documents, plan_of, prose
+from trusswork.llm import language_id
 from trusswork.llm.language_id import LanguageModel, NgramFeatures
 from trusswork.llm.queries import document_languages
 
@@ -20,11 +21,20 @@ def model(spark):
     return LanguageModel.fit(cluttered(documents(spark, rows, LABELLED), "bucket"))
 
 
-def test_features_do_not_depend_on_neighbouring_texts_case_or_signs():
-    features, texts = NgramFeatures(), ["Ab, c!", None, "7", "ab c", "é"]
-    buckets, offsets = features.sparse_rows(pa.array(texts))
-    rows = [part.tolist() for part in np.split(buckets, offsets[1:-1])]
-    assert rows == [features.sparse_rows(pa.array([text], pa.string()))[0].tolist() for text in texts]
+def buckets_of(features, texts):
+    found = [[] for _ in texts]
+    for rows, offsets, buckets in features.sparse_rows(pa.array(texts, pa.string())):
+        for row, own in zip(rows, np.split(buckets, offsets[1:]), strict=True):
+            found[row] += own.tolist()
+    return found
+
+
+def test_features_do_not_depend_on_blocks_neighbouring_texts_case_or_signs(monkeypatch):
+    features, texts = NgramFeatures(), ["Ab, c!", None, "7", "ab c", "é", "a longer one"]
+    rows = buckets_of(features, texts)
+    assert rows == [buckets_of(features, [text])[0] for text in texts]
+    monkeypatch.setattr(language_id, "_CHARACTERS_AT_ONCE", 3)
+    assert rows == buckets_of(features, texts)
     assert rows[0] == rows[3] and len(rows[0]) == 4 * len("ab c ")
     assert rows[1] == rows[2] == []
 
@@ -34,8 +44,10 @@ def test_the_model_holds_the_smoothed_counts_of_all_labelled_texts(spark):
     features = NgramFeatures(longest=2, bits=6)
     model = LanguageModel.fit(documents(spark, rows, LABELLED), features=features, smoothing=1)
     for language, weights in zip(model.languages, model.log_likelihoods, strict=True):
-        buckets, _ = features.sparse_rows(pa.array([text for label, text in rows if label == language]))
-        assert np.exp(weights) == pytest.approx((np.bincount(buckets, minlength=64) + 1) / (len(buckets) + 64))
+        buckets = np.concatenate(buckets_of(features, [text for label, text in rows if label == language]))
+        assert np.exp(weights) == pytest.approx(
+            (np.bincount(buckets, minlength=64) + 1) / (len(buckets) + 64)
+        )
 
 
 def test_unseen_texts_are_classified_without_a_shuffle(spark, model):

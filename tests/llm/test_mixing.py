@@ -55,7 +55,9 @@ def test_budgets_add_up_and_respect_limits_and_zero_weights():
     rng = random.Random(0)
     for _ in range(200):
         supply = {tuple(rng.choices(["a", "b", "c", None], k=3)): rng.randint(1, 50) for _ in range(12)}
-        recipe = Recipe({("a",): 0.7, (ANY, "b"): 0, (ANY, ANY, "c"): 5}, tokens=rng.randint(0, 900), max_epochs=2)
+        recipe = Recipe(
+            {("a",): 0.7, (ANY, "b"): 0, (ANY, ANY, "c"): 5}, tokens=rng.randint(0, 900), max_epochs=2
+        )
         limits = {leaf: 0 if leaf[1] == "b" else 2 * tokens for leaf, tokens in supply.items()}
         budgets = recipe.allocate(supply)
         assert sum(budgets.values()) == min(recipe.tokens, sum(limits.values()))
@@ -78,14 +80,17 @@ def test_selection_matches_a_walk_through_the_epochs(spark, either_size):
 def test_odd_rows(spark):
     rng = random.Random(2)
     rows = [(n, text, "web", None, None) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(None, prose(rng, 5), None, None, None) for _ in range(20)] + [(50, "twice over", "a", "b", "c")] * 9
+    rows += [(None, prose(rng, 5), None, None, None) for _ in range(20)]
+    rows += [(50, "twice over", "a", "b", "c")] * 9
     rows += [(60, prose(rng, 100_000), "books", "en", "long")]
     docs = cluttered(documents(spark, rows, SCHEMA), "epoch", "n_tokens", "counts")
     assert_exact(docs, rows, Recipe(tokens=90, max_epochs=2))
 
 
 def test_given_token_counts_are_used_and_texts_are_not_shuffled(spark):
-    docs = documents(spark, [(1, None, "a", 10), (2, "x", "a", None)], "doc_id long, text string, s string, n int")
+    docs = documents(
+        spark, [(1, None, "a", 10), (2, "x", "a", None)], "doc_id long, text string, s string, n int"
+    )
     mixture = mix_sources(docs, Recipe(tokens=20, max_epochs=5), levels=["s"], tokens_col="n")
     assert "hashpartitioning" not in plan_of(mixture)
     assert bag(mixture, "doc_id", "epoch") == Counter([(1, 0), (1, 1)])

@@ -15,7 +15,9 @@ OPAQUE = "aB3dE5gH7jK9mN1pQ2sT4vW6yZ8cF0hJ/Lx+RuXo"
 
 def strong_findings(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     found = [
         (kind, match.start(), match.end())
         for kind, pattern, group, least in kinds
@@ -26,16 +28,35 @@ def strong_findings(text):
 
 
 def scanned(spark, texts, **options):
-    return [row.secrets for row in sorted(find_secrets(documents(spark, enumerate(texts)), **options).collect())]
+    return [
+        row.secrets for row in sorted(find_secrets(documents(spark, enumerate(texts)), **options).collect())
+    ]
 
 
 def test_strong_parts_match_their_plain_patterns(spark):
     rng = random.Random(0)
-    pieces = ["token", "toKen", "ToKeN", "ſecret", "api_key", "=", ":", " ", "'", "🙂", "abc", "0f" * 6, ACCESS_KEY[:12]]
-    texts = ["".join(rng.choices(pieces, k=25)) for _ in range(1000)] + ["token:token:abcdef", ACCESS_KEY[:-1]]
+    pieces = [
+        "token",
+        "toKen",
+        "ToKeN",
+        "ſecret",
+        "api_key",
+        "=",
+        ":",
+        " ",
+        "'",
+        "🙂",
+        "abc",
+        "0f" * 6,
+        ACCESS_KEY[:12],
+    ]
+    texts = ["".join(rng.choices(pieces, k=25)) for _ in range(1000)]
+    texts += ["token:token:abcdef", ACCESS_KEY[:-1]]
     strong = {part.kind for part in STRONG_PARTS}
     for text, found in zip(texts, scanned(spark, texts), strict=True):
-        assert [(each.kind, each.start, each.end) for each in found if each.kind in strong] == strong_findings(text)
+        assert [
+            (each.kind, each.start, each.end) for each in found if each.kind in strong
+        ] == strong_findings(text)
 
 
 def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):

@@ -69,7 +69,9 @@ def test_rules_and_odd_rows(spark):
     ]
     unruled = [("http://a.com?/", "a.com", ""), ("://Ä.com:80/", "Ä.com:80", "/"), ("a.com/", "", "")]
     unscored = [(None, "", ""), ("", "", "")]
-    pages = cluttered(documents(spark, [row[:1] for row in expected + unruled + unscored], SCHEMA), "Host", "rule")
+    pages = cluttered(
+        documents(spark, [row[:1] for row in expected + unruled + unscored], SCHEMA), "Host", "rule"
+    )
     judged = judge_urls(pages, URL_RULES)
     columns = ("url", "host", "path", "rule", "verdict")
     assert bag(judged.where("rule IS NOT NULL"), *columns) == Counter(expected)

@@ -17,7 +17,8 @@ SCHEMA = "vec_id long, embedding array<long>"
 def brute_force(rows, queries, k, skip_own_id):
     for query_id, query in queries:
         others = [row for row in rows if not skip_own_id or row[0] != query_id]
-        ranking = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
+        scores = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
+        ranking = sorted((-max(1 - 2**63, min(score, 2**63 - 1)), vec_id) for score, vec_id in scores)
         for rank, (score, vec_id) in enumerate(ranking[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -57,7 +58,9 @@ def test_bounds_hold_and_rule_out_most_pivots_of_clustered_data():
     radii = annuli.distances(vectors, pivots)
     members = [radii.argmin(axis=1) == pivot for pivot in range(len(pivots))]
     lengths, scores = annuli.squared_norms(vectors), queries @ vectors.T
-    rings = np.array([[radii[own, n].min(), radii[own, n].max(), lengths[own].max()] for n, own in enumerate(members)])
+    rings = np.array(
+        [[radii[own, n].min(), radii[own, n].max(), lengths[own].max()] for n, own in enumerate(members)]
+    )
     bounds = annuli.score_bounds(queries, pivots, rings)
     assert (bounds >= np.array([scores[:, own].max(axis=1) for own in members]).T).all()
     assert (bounds >= np.sort(scores)[:, [-5]]).mean() < 0.25
@@ -65,7 +68,8 @@ def test_bounds_hold_and_rule_out_most_pivots_of_clustered_data():
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [2, 1]), (2, [2, 1]), (-3, []), (4, [5]), (5, [-1, -1, 9]), (6, [2**30, 1])]
-    unusable = [(None, [9, 9]), (7, None), (8, [1, None]), (9, [2**62, 0])]
+    usable += [(20, [2**62, 0]), (21, [-(2**63), 1])]
+    unusable = [(None, [9, 9]), (7, None), (8, [1, None])]
     index = PivotIndex.build(cluttered(documents(spark, usable + unusable, SCHEMA), "pivot", "vector"))
     queries = [(1, [1, 2]), (10, [1, 1]), (11, []), (12, [2**30, 0, 0, 7])]
     found = index.search(cluttered(documents(spark, queries * 2 + unusable, SCHEMA), "floor"), 20)

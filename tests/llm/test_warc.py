@@ -17,8 +17,10 @@ RESULT = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_t
 # Made up for the test, in the manner of other writers: an older version, a folded line, odd case.
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\nContent-Length: 12\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: a:b\r\nContent-Length: 3\r\n\r\n\xff\x00\xfe\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\n"
+    b"Content-Length: 12\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: a:b\r\n"
+    b"Content-Length: 3\r\n\r\n\xff\x00\xfe\r\n\r\n",
 ]
 
 
@@ -62,7 +64,9 @@ def test_one_stream_becomes_a_member_per_record_with_an_index(spark, tmp_path):
         (stream,) = members(source.read_bytes())
         target = tmp_path / "members" / source.name
         index = [json.loads(line) for line in target.with_name(target.name + INDEX_SUFFIX).open()]
-        sought = [gzip.decompress(target.read_bytes()[entry["offset"] :][: entry["length"]]) for entry in index]
+        sought = [
+            gzip.decompress(target.read_bytes()[entry["offset"] :][: entry["length"]]) for entry in index
+        ]
         assert sought == list(members(target.read_bytes()))
         assert b"".join(sought) == stream and len(sought) == stream.count(b"WARC/1.1")
 

@@ -107,7 +107,9 @@ class PositionalIndex:
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop not negative")
         items = snapshot(
-            items.select(string_column(id_col).alias("item"), string_column(text_col).alias("text")).distinct()
+            items.select(
+                string_column(id_col).alias("item"), string_column(text_col).alias("text")
+            ).distinct()
         )
         count = math.ceil(items.metrics["byte_count"] / block_bytes) or 1
         block = F.pmod(F.xxhash64(F.coalesce("item", "text")), F.lit(count))
@@ -218,7 +220,8 @@ def _search_segment(
             matches, steps = ragged(copies[batch])
             matches += batch.start
             shifts = (owners[phrases.owner_offsets[windows[matches]] + steps] << 32) + rows[matches]
-            starts, ends = merge_spans(np.r_[starts, shifts + firsts[matches]], np.r_[ends, shifts + stops[matches]])
+            starts, ends = np.r_[starts, shifts + firsts[matches]], np.r_[ends, shifts + stops[matches]]
+            starts, ends = merge_spans(starts, ends)
 
     origins = bounds + np.arange(len(bounds))
     items, places = np.divmod(starts, 2**32)

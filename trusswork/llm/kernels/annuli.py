@@ -8,6 +8,7 @@ from trusswork.llm.kernels.arrays import ragged, run_bounds
 
 NO_FLOOR = np.iinfo(np.int64).min
 
+_HIGHEST_SCORE = np.iinfo(np.int64).max
 _ANNULUS_VECTORS = 256
 _REFINEMENTS = 5
 # Far more than the rounding error of a bound, relative to the squared lengths that went into it.
@@ -48,7 +49,8 @@ def score_bounds(queries: np.ndarray, pivots: np.ndarray, rings: np.ndarray) ->
     gaps = np.maximum(inner - radii, radii - outer).clip(min=0)
     by_gap = (norms + longest - gaps**2) / 2
     by_ball = queries.astype(float) @ pivots.T + np.sqrt(norms) * outer
-    return np.minimum(by_gap, by_ball) + _SLACK * (norms + longest + squared_norms(pivots))
+    bounds = np.minimum(by_gap, by_ball) + _SLACK * (norms + longest + squared_norms(pivots))
+    return bounds.clip(min=-_HIGHEST_SCORE)
 
 
 def search_cell(
@@ -69,25 +71,31 @@ def search_cell(
     extremes = [(np.minimum, radii), (np.maximum, radii), (np.maximum, squared_norms(vectors))]
     rings = np.stack([extreme.reduceat(values, starts) for extreme, values in extremes], axis=1)
     bounds = score_bounds(queries, pivot[None], rings)
-    # Doubles multiply much faster, and just as exactly while no sum can pass 2**53.
-    kind = float if squared_norms(queries).max() * rings[:, 2].max() < 2.0**104 else np.int64
-    queries, vectors, floors = queries.astype(kind), vectors.astype(kind), floors.copy()
 
-    best = np.empty((0, 3), dtype=np.int64)
+    best, floors = np.empty((0, 3), dtype=np.int64), floors.copy()
     while (hopeful := bounds >= floors[:, None]).any():
         annulus = np.where(hopeful, bounds, -np.inf).max(axis=0).argmax()
-        asking, inside = np.flatnonzero(hopeful[:, annulus]), slice(starts[annulus], starts[annulus] + _ANNULUS_VECTORS)
+        asking = np.flatnonzero(hopeful[:, annulus])
+        inside = slice(starts[annulus], starts[annulus] + _ANNULUS_VECTORS)
         bounds[:, annulus] = -np.inf
-        scores = (queries[asking] @ vectors[inside].T).astype(np.int64)
+        scores = _inner_products(queries[asking], vectors[inside])
         if own_ids is not None:
             scores[own_ids[asking, None] == ids[inside]] = NO_FLOOR
         if scores.shape[1] > k and (open_ended := floors[asking] == NO_FLOOR).any():
             floors[asking[open_ended]] = np.partition(scores[open_ended], -k, axis=1)[:, -k]
 
-        rows, columns = np.nonzero(scores >= floors[asking, None].clip(min=NO_FLOOR + 1))
-        best = np.concatenate([best, np.stack([asking[rows], ids[inside][columns], scores[rows, columns]], 1)])
+        rows, columns = np.nonzero(scores >= floors[asking, None].clip(min=-_HIGHEST_SCORE))
+        best = np.r_[best, np.c_[asking[rows], ids[inside][columns], scores[rows, columns]]]
         best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
         ranks = ragged(np.diff(run_bounds(best[:, 0])))[1] + 1
         floors[best[ranks == k, 0]] = best[ranks == k, 2]
         best = best[ranks <= k]
     return best
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Doubles are exact while no sum can pass 2**53. Beyond that, Python's integers take over."""
+    if squared_norms(queries).max() * squared_norms(vectors).max() < 2.0**104:
+        return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
+    exact = queries.astype(object) @ vectors.astype(object).T
+    return exact.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)

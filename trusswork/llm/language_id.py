@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 MOST_WEIGHTS = 2**25
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_CHARACTERS_AT_ONCE = 256 * 1024
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _GAP = np.uint32(ord(" "))
 
@@ -42,29 +43,21 @@ class NgramFeatures:
     longest: int = 4
     bits: int = 16
 
-    def sparse_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of all n-grams, text by text, and the offset of each text's first.
+    def sparse_rows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of the texts' count matrix in compressed sparse row form, with entries of one.
 
-        This is a matrix of counts in compressed sparse row form, with entries of one that may repeat.
+        Each gives the numbers of its texts, where each begins among the buckets, and those buckets.
+        A text without a letter is in no block, and a long one continues in the next.
         """
-        padded = [f" {text.lower()} " if text else " " for text in texts.to_pylist()]
-        bounds = offsets_of([len(text) for text in padded])
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), dtype="<u4")
-        letters = np.char.isalpha(points.view("<U1"))
-        counted = letters | np.roll(letters, 1)
-        offsets = offsets_of(np.add.reduceat(counted, bounds[:-1], dtype=np.int64))
-        points = np.where(letters, points, _GAP)[counted]
-
-        # An n-gram extends the one that ends a character earlier. Before a text there are only spaces.
-        openings = offsets[:-1][np.diff(offsets) > 0]
-        buckets = np.empty((len(points), self.longest), dtype=np.intp)
-        hashes, blank = np.zeros_like(points), np.zeros(1, dtype=np.uint32)
-        for order in range(self.longest):
-            shorter = np.roll(hashes, 1)
-            shorter[openings] = blank
-            hashes, blank = _extended(shorter, points), _extended(blank, _GAP)
-            buckets[:, order] = hashes >> np.uint32(32 - self.bits)
-        return buckets.ravel(), offsets * self.longest
+        for part in text_portions(texts):
+            points, bounds = _letters(texts[part])
+            for start in range(0, len(points), _CHARACTERS_AT_ONCE):
+                lead, stop = min(start, self.longest), min(start + _CHARACTERS_AT_ONCE, len(points))
+                openings = bounds[(bounds >= start - lead) & (bounds < stop)] - (start - lead)
+                buckets = self._buckets(points[start - lead : stop], openings)[lead:]
+                offsets = bounds.clip(start, stop) - start
+                rows = np.flatnonzero(np.diff(offsets))
+                yield part.start + rows, offsets[rows] * self.longest, buckets.ravel()
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn a task's rows ``(lang, text)`` into one row of used buckets and their counts per language."""
@@ -72,13 +65,23 @@ class NgramFeatures:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for part in text_portions(texts):
-                    buckets, _ = self.sparse_rows(texts[part])
+                for _, _, buckets in self.sparse_rows(texts):
                     totals[language.as_py()] += np.bincount(buckets, minlength=2**self.bits)
         for language, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.record_batch({"lang": [language], "bucket": [used], "count": [counts[used]]})
 
+    def _buckets(self, points: np.ndarray, openings: np.ndarray) -> np.ndarray:
+        """An n-gram extends the one that ends a character earlier. Before a text there are only spaces."""
+        buckets = np.empty((len(points), self.longest), dtype=np.intp)
+        hashes, blank = np.zeros_like(points), np.zeros(1, dtype=np.uint32)
+        for order in range(self.longest):
+            shorter = np.roll(hashes, 1)
+            shorter[openings] = blank
+            hashes, blank = _extended(shorter, points), _extended(blank, _GAP)
+            buckets[:, order] = hashes >> np.uint32(32 - self.bits)
+        return buckets
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -137,18 +140,30 @@ class LanguageModel:
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The predictions for one batch of texts."""
+        sums, judged = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts), dtype=bool)
+        for rows, offsets, buckets in self.features.sparse_rows(texts) if self.languages else ():
+            sums[:, rows] += [np.add.reduceat(row.take(buckets), offsets) for row in self.log_likelihoods]
+            judged[rows] = True
+
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        for part in text_portions(texts) if self.languages else ():
-            buckets, offsets = self.features.sparse_rows(texts[part])
-            rows = np.flatnonzero(np.diff(offsets))
-            sums = [np.add.reduceat(weights.take(buckets), offsets[rows]) for weights in self.log_likelihoods]
+        if judged.any():
             # Each character ends one n-gram of each length. Their mean keeps the score from overstating.
-            joint = np.array(sums, dtype=float) / self.features.longest + self.log_priors[:, None]
-            best[part.start + rows] = joint.argmax(axis=0)
-            scores[part.start + rows] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            joint = sums[:, judged] / self.features.longest + self.log_priors[:, None]
+            best[judged] = joint.argmax(axis=0)
+            scores[judged] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores], _PREDICTION.names)
 
 
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts' words, each followed by one space, and where each text begins."""
+    padded = [f" {text.lower()} " if text else " " for text in texts.to_pylist()]
+    starts = offsets_of([len(text) for text in padded])[:-1]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), dtype="<u4")
+    letters = np.char.isalpha(points.view("<U1"))
+    kept = letters | np.roll(letters, 1)
+    return np.where(letters, points, _GAP)[kept], offsets_of(np.add.reduceat(kept, starts, dtype=np.int32))
+
+
 def _extended(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint32(15))) + points) * _HASH_FACTOR

@@ -139,13 +139,13 @@ class _Scanner:
 
     def _verified(self, text: str, spaces: np.ndarray) -> Iterator[_Match]:
         """Try each notice where one of its seeds puts it, allowing ever more edits."""
-        candidates = {(number, end - offset) for end, places in self.seeds.iter(text) for number, offset in places}
-        for number, start in candidates:
+        sightings = self.seeds.iter(text)
+        for number, start in {(n, end - offset) for end, places in sightings for n, offset in places}:
             form = self.forms[number]
             for edits in range(self.notices[number].max_edits + 1):
                 pattern = f"(?:{regex.escape(form, literal_spaces=True)}){{e<={edits}}}"
-                found = regex.search(pattern, text, pos=max(0, start - edits), endpos=start + len(form) + edits)
-                if found:
+                begin, end = max(0, start - edits), start + len(form) + edits
+                if found := regex.search(pattern, text, pos=begin, endpos=end):
                     first = np.searchsorted(spaces, found.start() + 1, "right") - 1
                     last = np.searchsorted(spaces, found.end() - 2) - 1
                     yield _Match(sum(found.fuzzy_counts), int(first), int(last), number)

@@ -134,8 +134,8 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     last_epoch = sizes.join(budgets.sized_for_join(), "leaf").where("rest > 0")
     keyed = last_epoch.select("leaf", "n_tokens", "rest", _shuffle_key(recipe, "whole_epochs").alias("key"))
     running = Sequenced.of(keyed, ["leaf"], ["key"]).with_running_sums(through=F.col("n_tokens")).rows
-    ends = running.where("through - n_tokens < rest AND rest <= through").selectExpr("leaf", "key AS last_key")
-    return budgets.join(ends, "leaf", "left").drop("rest")
+    ends = running.where("through - n_tokens < rest AND rest <= through")
+    return budgets.join(ends.selectExpr("leaf", "key AS last_key"), "leaf", "left").drop("rest")
 
 
 def _shuffle_key(recipe: Recipe, epoch: str) -> Column:

@@ -155,7 +155,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantise(F.col("embedding"), 256))
+    steps = quantise(F.col("embedding"), 256)
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", steps)
     return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
 
 

@@ -116,7 +116,8 @@ def redact_secrets(
     scanner = _Scanner(parts, max_gap)
     rows = wrapped(docs, text=string_column(text_col))
     rows = annotated(rows, "text", lambda texts: scanner.masked(texts, mask), _MASKED)
-    return unwrapped(rows.withColumn("row", F.col("row").withField(quoted(text_col), F.coalesce("masked", "text"))))
+    redacted = F.col("row").withField(quoted(text_col), F.coalesce("masked", "text"))
+    return unwrapped(rows.withColumn("row", redacted))
 
 
 class _Finding(NamedTuple):

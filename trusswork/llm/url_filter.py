@@ -36,6 +36,9 @@ class Rule(NamedTuple):
     host: str
     path: str = ""
 
+    def precedence(self) -> tuple[int, int, bool]:
+        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
+
 
 def judge_urls(
     pages: DataFrame,
@@ -77,7 +80,7 @@ def _apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label"))
         return F.when(on_host & F.col("path").startswith(rule.path), named)
 
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict == ALLOW))
+    ranked = sorted(rules, key=Rule.precedence, reverse=True)
     winner = F.coalesce(*map(outcome, ranked), F.lit(None).cast("struct<rule: string, label: string>"))
     return urls.withColumns(parts).withColumns({"rule": winner["rule"], "label": winner["label"]})
 
@@ -93,7 +96,7 @@ def _score(urls: DataFrame, order: int, min_context_count: int) -> DataFrame:
         .withColumn("gram", F.array_join(F.slice("symbols", "place", order + 1), ""))
         .drop("symbols")
     )
-    seen = (F.count_if((F.col("label") == label) & ~F.col("held_out")).alias(label) for label in (ALLOW, BLOCK))
+    seen = (F.expr(f"count_if(label = '{label}' AND NOT held_out) AS {label}") for label in (ALLOW, BLOCK))
     counts = snapshot(grams.groupBy("gram").agg(*seen), learned=F.least(F.max(ALLOW), F.max(BLOCK)))
     if not counts.metrics["learned"]:
         return urls.selectExpr("url", "double(NULL) AS log_ratio", "double(NULL) AS block_probability")

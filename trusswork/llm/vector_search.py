@@ -59,9 +59,9 @@ class _Directory:
 class PivotIndex:
     """An index of integer vectors, such as those of :func:`quantise`.
 
-    Rows take no part, as vectors or as queries, if their id, their vector or a component is null, or
-    if their squared length reaches 2**62, beyond which a score may not fit 64 bits. Vectors of unequal
-    length count as padded with zeros, and an empty one scores 0. Other columns are ignored.
+    Rows take no part, as vectors or as queries, if their id, their vector or a component is null.
+    Vectors of unequal length count as padded with zeros, and an empty one scores 0. A score that
+    exceeds 64 bits counts as the largest that fits, with its sign. Other columns are ignored.
     """
 
     cells: Snapshot
@@ -84,7 +84,9 @@ class PivotIndex:
         )
         key = ("pivot", "radius", "id")
         ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
-        cells = snapshot(ordered.mapInArrow(partial(_pack_cells, pivots.shape[1], cell_vectors), _CELL_SCHEMA))
+        cells = snapshot(
+            ordered.mapInArrow(partial(_pack_cells, pivots.shape[1], cell_vectors), _CELL_SCHEMA)
+        )
         rows.release()
         keyed.release()
 
@@ -133,8 +135,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     if named.dtypes[1][1] not in ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>"):
         raise TypeError(f"{vector_col} must hold arrays of integers; see quantise")
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = named.where(F.col("id").isNotNull() & (squared < 2.0**62))
+    usable = named.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return usable.withColumn("vector", F.col("vector").cast("array<long>"))
 
 
@@ -154,6 +155,15 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _packed(matrix: np.ndarray) -> bytes:
+    """The components in the narrowest signed type that holds them all."""
+    return matrix.astype(np.min_scalar_type(min(matrix.min(), ~matrix.max()))).tobytes()
+
+
+def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(data, f"i{len(data) // (rows * width)}").reshape(rows, width)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
@@ -177,7 +187,7 @@ def _pack_cells(width: int, size: int, batches: Iterable[pa.RecordBatch]) -> Ite
                     "outer": cell["radius"][-1:],
                     "longest": [annuli.squared_norms(vectors).max()],
                     "ids": lists([len(cell)], cell["id"]),
-                    "vectors": [vectors.astype(np.int32).tobytes()],
+                    "vectors": [_packed(vectors)],
                 }
             )
 
@@ -205,7 +215,7 @@ def _route(
                         "lane": pa.array([lane], pa.int32()),
                         "query_ids": [ids[chosen]],
                         "floors": [floors[chosen]],
-                        "queries": [queries[chosen].astype(np.int32).tobytes()],
+                        "queries": [_packed(queries[chosen])],
                     }
                 )
 
@@ -216,9 +226,7 @@ def _search_pairs(
     for pair in _pieces(batches, 1):
         pivot = shared.value.pivots[pair["pivot"][0].as_py()]
         ids, query_ids, floors = (pair[name].flatten().to_numpy() for name in ("ids", "query_ids", "floors"))
-        vectors, queries = (
-            np.frombuffer(pair[name][0].as_py(), np.int32).reshape(-1, len(pivot))
-            for name in ("vectors", "queries")
-        )
+        vectors = _unpacked(pair["vectors"][0].as_py(), len(ids), len(pivot))
+        queries = _unpacked(pair["queries"][0].as_py(), len(query_ids), len(pivot))
         best = annuli.search_cell(pivot, ids, vectors, queries, query_ids if skip_own_id else None, floors, k)
         yield pa.record_batch({"query_id": query_ids[best[:, 0]], "vec_id": best[:, 1], "score": best[:, 2]})

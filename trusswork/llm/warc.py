@@ -247,7 +247,8 @@ def _content(record: Record) -> dict[str, Any]:
     if record.fields.get("warc-type") == "revisit":
         digest = record.fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
         return pages | {"payload_bytes": _number(http.get("content-length")), "payload_digest": digest}
-    return pages | {"payload": payload, "payload_bytes": len(payload), "payload_digest": payload_digest(payload)}
+    digest = payload_digest(payload)
+    return pages | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 
 
 def _number(value: str | None) -> int | None:
