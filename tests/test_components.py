@@ -40,6 +40,12 @@ def test_a_round_limit_has_the_same_outcome_however_the_graph_is_spread(spark):
         assert outcome(needed) == {(vertex, 0) for vertex in range(12)}
 
 
+def test_without_adaptive_execution_the_labels_are_right_and_a_warning_is_given(spark):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(match="adaptive"):
+        labels = trusswork.connected_components(frame(spark, path(range(5))))
+    assert rows(labels) == {(vertex, 0) for vertex in range(5)}
+
+
 def test_names_and_graph_keys(spark, as_if_huge):
     links = [("x", "😀", "ｚ"), ("x", "é", ""), ("y", "😀", "é"), ("y", "é", "😀")]
     labels = trusswork.connected_components(frame(spark, links, "g string, src string, dst string"), by=["g"])

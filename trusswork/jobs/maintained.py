@@ -106,7 +106,7 @@ class PublishedTrusses:
     @property
     def latest(self) -> int:
         """The batch of the latest complete version, or -1."""
-        return int(max(self._versions.completed(), default=-1))
+        return next((int(name) for name, _ in self._versions.newest_first()), -1)
 
     def refresh(self, batch: int) -> DataFrame:
         """Publish and return ``(truss_id, src, dst)`` as of the batch."""

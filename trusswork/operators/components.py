@@ -22,7 +22,7 @@ from trusswork.errors import RoundLimitExceeded
 from trusswork.functions.forests import local_roots
 from trusswork.operators.edges import both_directions
 from trusswork.operators.incidence import ENDS
-from trusswork.plans.joins import lookup_join
+from trusswork.plans.joins import lookup_join, rebalanced
 from trusswork.plans.snapshots import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ def _merge_blocks(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
     # Links that are measured to be few enough for a broadcast are merged at once, without a shuffle.
     are_few = isinstance(links, Snapshot) and links.is_small
     roots = (
-        (placed.coalesce(1) if are_few else placed.hint("rebalance", "_home"))
+        (placed.coalesce(1) if are_few else rebalanced(placed, "_home"))
         # A task that is run again must cut its edges into the same blocks.
         .sortWithinPartitions("_home", *by, "src", "dst")
         .drop("_home")

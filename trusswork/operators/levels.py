@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from trusswork.functions.bounds import Scale, local_bounds
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import Incidence
-from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.joins import lookup_join, rebalanced, union_all
 from trusswork.plans.snapshots import Snapshot, measured, snapshot
 
 log = logging.getLogger(__name__)
@@ -211,7 +211,7 @@ class Decomposition:
         keys = {role: [*self.by, *names] for role, names in self.shape.roles.items()}
         tighten = functools.partial(local_bounds, keys=keys, scale=self.scale, keep_cells=self.keep_cells)
         schema = cells.selectExpr(*self.by, *self.shape.columns, "home", "level", "true AS open").schema
-        gathered = cells.hint("rebalance", "home").sortWithinPartitions("home")
+        gathered = rebalanced(cells, "home").sortWithinPartitions("home")
         done = snapshot(gathered.mapInArrow(tighten, schema.toNullable()), open=F.count_if("open"))
         log.info("pruning round %d left %d cells open", len(self.passes) + 1, done.metrics["open"])
         return self._after(done)

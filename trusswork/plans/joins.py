@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table, rows.select(*on)).join(rows, how)
 
 
+def rebalanced(rows: DataFrame, key: str) -> DataFrame:
+    """Gather rows by a key, leaving Spark free to split a crowded one. That takes adaptive execution."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        warnings.warn("spark.sql.adaptive.enabled is off, so the rows of a hub go to one task", stacklevel=2)
+        return rows.repartition(key)
+    return rows.hint("rebalance", key)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where one lacks a column.
 

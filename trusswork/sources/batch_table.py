@@ -34,13 +34,13 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch, unless it is stored already, and return what is stored."""
-        entries = self._entries()
-        if any(number == batch for number, _, _ in entries):
+        if batch in self:
             return self.read_batch(batch)
-        if entries and batch < entries[-1][0]:
-            raise ValueError(f"batch {batch} cannot follow batch {entries[-1][0]} in {self._ledger.path}")
+        live = self._live()
+        if live and batch < max(live):
+            raise ValueError(f"batch {batch} cannot follow batch {max(live)} in {self._ledger.path}")
         stored = self._store(batch, _ADDED, rows)
-        if len(_live_folders(entries)) >= _MOST_FOLDERS:
+        if len(live) >= _MOST_FOLDERS:
             self.compact()
         return stored
 
@@ -65,7 +65,7 @@ class BatchTable:
 
     def read(self, before: int | None = None, matching: Snapshot | None = None) -> DataFrame:
         """The current rows, or those as of just ``before`` a batch, optionally only some keys."""
-        folders = _live_folders([entry for entry in self._entries() if before is None or entry[0] < before])
+        folders = list(self._live(before).values())
 
         def scan(paths: Sequence[str]) -> DataFrame:
             rows = self._spark.read.schema(self._schema).parquet(*paths)
@@ -81,25 +81,23 @@ class BatchTable:
 
     def compact(self) -> None:
         """Store the current rows as one table, so that reading them needs no earlier batch."""
-        if entries := self._entries():
-            self._store(entries[-1][0], _WHOLE, self.read())
+        if live := self._live():
+            self._store(max(live), _WHOLE, self.read())
 
     def _store(self, batch: int, kind: str, rows: DataFrame) -> DataFrame:
         stamped = rows.select(*self._columns, F.lit(batch).alias("_batch")).to(self._schema)
         return self._ledger.write(_name(batch, kind), stamped).drop("_batch")
 
-    def _entries(self) -> list[tuple[int, str, str]]:
-        names = ((*name.split("_"), folder) for name, folder in self._ledger.completed().items())
-        return sorted((int(batch), kind, folder) for batch, kind, folder in names)
+    def _live(self, before: int | None = None) -> dict[int, str]:
+        """The folders from the latest whole copy onwards, by batch. Older ones are not looked into."""
+        folders = {}
+        for name, folder in self._ledger.newest_first(None if before is None else _name(before, "")):
+            batch, kind = name.split("_")
+            folders[int(batch)] = folder
+            if kind == _WHOLE:
+                break
+        return dict(sorted(folders.items()))
 
 
 def _name(batch: int, kind: str) -> str:
     return f"{batch:012d}_{kind}"
-
-
-def _live_folders(entries: Sequence[tuple[int, str, str]]) -> list[str]:
-    """The folders from the latest whole copy onwards."""
-    folders: list[str] = []
-    for _, kind, folder in entries:
-        folders = [folder] if kind == _WHOLE else [*folders, folder]
-    return folders

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,13 @@ class Ledger:
         markers = Folder(self.spark, self.path).find(f"*/*/{_COMPLETE}")
         return {marker.split("/")[-3]: marker.rpartition("/")[0] for marker in markers}
 
+    def newest_first(self, before: str | None = None) -> Iterator[tuple[str, str]]:
+        """The names and folders of complete tables, from the last name down. Each is checked only in turn."""
+        for path in reversed(Folder(self.spark, self.path).find("[^_]*")):
+            name = path.rpartition("/")[2]
+            if (before is None or name < before) and (folder := self._folder(name)):
+                yield name, folder
+
     def __contains__(self, name: str) -> bool:
         return self._folder(name) is not None
 
