@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trusswork.functions.blocks import blocks
-from trusswork.llm.frames import id_and_text, row_key, string_column, unwrapped, wrapped
+from trusswork.llm.frames import id_and_text, row_key, small_batches, string_column, unwrapped, wrapped
 from trusswork.llm.kernels.arrays import merge_spans, offsets_of, portions, ragged
+from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.postings import Phrases, Postings, invert
-from trusswork.llm.kernels.texts import ALPHANUMERIC, Words, text_portions
+from trusswork.llm.kernels.texts import text_portions
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, combine, outliving, scratch_path, settled, snapshot
 
@@ -78,7 +79,8 @@ class PositionalIndex:
         """Index the whole text of every row into the new folder ``path``."""
         index = partial(_index_partition, segment_bytes)
         segments = id_and_text(docs, id_col, text_col).mapInArrow(index, from_arrow_schema(_SEGMENTS))
-        segments.write.option("parquet.enable.dictionary", "false").parquet(path)
+        with small_batches(docs.sparkSession):
+            segments.write.option("parquet.enable.dictionary", "false").parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod
@@ -191,10 +193,10 @@ def _index_partition(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> I
     pieces = (batch[part] for batch in batches for part in text_portions(batch["text"], segment_bytes // 8))
     first = TaskContext.get().partitionId() << 32
     for segment, rows in enumerate(blocks(pieces, segment_bytes), first):
-        words = Words.of(rows["text"], ALPHANUMERIC)
-        terms, positions = invert(words)
+        release_memory()
+        counts, terms, positions = invert(rows["text"])
         keys = {name: rows[name].combine_chunks() for name in ("id", "text_hash")}
-        yield _segment_rows(segment, len(rows), document=np.arange(len(rows)), n_words=words.counts, **keys)
+        yield _segment_rows(segment, len(rows), document=np.arange(len(rows)), n_words=counts, **keys)
         yield _segment_rows(segment, len(terms), term=terms, positions=positions)
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from trusswork.llm.kernels.memory import release_memory
+from trusswork.plans.settings import session_setting
 from trusswork.plans.snapshots import quoted
 
 
@@ -46,12 +49,18 @@ def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in own), *added)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have texts go to Python a few megabytes at a time. Each batch is held several times on its way."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 1024 * 1024))
+
+
 def annotated(
     docs: DataFrame, text_col: str, kernel: Callable[[pa.Array], pa.StructArray], fields: pa.StructType
 ) -> DataFrame:
     """Add the columns that ``kernel`` makes of batches of texts. They replace any of the same name."""
 
     def annotate(texts: pa.Array) -> pa.Array:
+        release_memory()
         return kernel(texts)
 
     found = F.arrow_udf(annotate, from_arrow_type(fields))(F.make_valid_utf8(string_column(text_col)))

@@ -1,0 +1,15 @@
+"""Keeping Python workers small. Spark reuses them, so what one step hoards, all later ones lack."""
+
+from __future__ import annotations
+
+import ctypes
+import sys
+
+import pyarrow as pa
+
+
+def release_memory() -> None:
+    """Hand the memory of freed Arrow and NumPy arrays back to the system, where the allocators allow it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

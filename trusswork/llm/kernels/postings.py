@@ -10,19 +10,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trusswork.llm.kernels.arrays import binaries, offsets_of, portions, ragged
-from trusswork.llm.kernels.texts import ALPHANUMERIC, Words
+from trusswork.llm.kernels.texts import ALPHANUMERIC, Words, text_portions
 
 _NOWHERE = 2**32 - 1
 _CANDIDATES_AT_ONCE = 500_000
 
 
-def invert(words: Words) -> tuple[pa.BinaryArray, pa.BinaryArray]:
-    """The distinct words, and for each its ascending positions as 32-bit integers."""
-    encoded = words.values().dictionary_encode()
-    terms = encoded.indices.to_numpy()
-    keys = terms.astype(np.int64) << 32 | np.arange(len(terms))
+def invert(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.BinaryArray, pa.BinaryArray]:
+    """Each text's number of words, the distinct words, and their ascending positions as 32-bit integers."""
+    parts = (Words.of(texts[part], ALPHANUMERIC) for part in text_portions(texts))
+    counts, values = zip(*((words.counts, words.values()) for words in parts))
+    encoded = pa.chunked_array(values).dictionary_encode().combine_chunks()
+    keys = encoded.indices.to_numpy().astype(np.int64)
+    sizes = 4 * np.bincount(keys)
+    keys <<= 32
+    keys |= np.arange(len(keys), dtype=np.uint32)
     keys.sort()
-    return encoded.dictionary, binaries(4 * np.bincount(terms), keys.astype("<u4"))
+    return np.concatenate(counts), encoded.dictionary, binaries(sizes, keys.astype("<u4"))
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.llm.frames import annotated, string_column
+from trusswork.llm.frames import annotated, small_batches, string_column
 from trusswork.llm.kernels.arrays import offsets_of
 from trusswork.llm.kernels.texts import text_portions
 from trusswork.plans.snapshots import snapshot
@@ -109,12 +109,13 @@ class LanguageModel:
         """
         text = F.make_valid_utf8(string_column(text_col))
         examples = labelled.select(string_column(lang_col).alias("lang"), text.alias("text")).dropna()
-        totals = snapshot(
-            examples.mapInArrow(features.count, "lang string, bucket array<long>, count array<long>")
-            .selectExpr("lang", "inline(arrays_zip(bucket, count))")
-            .groupBy("lang", "bucket")
-            .agg(F.sum("count").alias("count"))
-        )
+        with small_batches(labelled.sparkSession):
+            totals = snapshot(
+                examples.mapInArrow(features.count, "lang string, bucket array<long>, count array<long>")
+                .selectExpr("lang", "inline(arrays_zip(bucket, count))")
+                .groupBy("lang", "bucket")
+                .agg(F.sum("count").alias("count"))
+            )
         most_languages = MOST_WEIGHTS >> features.bits
         languages = sorted(row.lang for row in totals.select("lang").distinct().take(most_languages + 1))
         if len(languages) > most_languages:

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ ANY = "*"
 # The tree is worked out in one process, which reads a row per leaf.
 MOST_LEAVES = 200_000
 
+_BUDGET = pa.struct({"leaf": pa.list_(pa.string()), "whole_epochs": pa.int32(), "rest": pa.int64()})
+
 Path = tuple[str | None, ...]
 
 
@@ -128,8 +131,9 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         raise ValueError(f"the levels make over {MOST_LEAVES} leaves; group rare values under one name")
     supply = {tuple(leaf): tokens for leaf, tokens in leaves}
     planned = [(leaf, *divmod(budget, supply[leaf])) for leaf, budget in recipe.allocate(supply).items()]
-    schema = "leaf array<string>, whole_epochs int, rest long"
-    budgets = snapshot(sizes.sparkSession.createDataFrame(planned, schema))
+    budgets = snapshot(
+        sizes.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(planned, _BUDGET)))
+    )
 
     last_epoch = sizes.join(budgets.sized_for_join(), "leaf").where("rest > 0")
     keyed = last_epoch.select("leaf", "n_tokens", "rest", _shuffle_key(recipe, "whole_epochs").alias("key"))

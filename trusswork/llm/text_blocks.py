@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trusswork.llm.frames import id_and_text
+from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, TALLIES, Addressing, RecordKind, forward
 from trusswork.plans.snapshots import shuffle_partitions
 
@@ -42,6 +43,7 @@ class TextBlocks:
         addressing = self.addressing
 
         def tally_block(rows: pa.Table) -> pa.Table:
+            release_memory()
             return addressing.tally(hashes_of(rows), rows["block"][0].as_py())
 
         tallies = self._grouped().applyInArrow(tally_block, PARCEL_SCHEMA)
@@ -60,6 +62,7 @@ class TextBlocks:
         """Call ``kernel`` with each block, sorted by id, and the answers addressed to it."""
 
         def visit_block(rows: pa.Table, received: pa.Table) -> pa.Table:
+            release_memory()
             return kernel(rows.sort_by(_ROW_ORDER), received)
 
         return self._grouped().cogroup(answers.groupBy("block")).applyInArrow(visit_block, schema)
