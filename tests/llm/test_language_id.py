@@ -16,7 +16,7 @@ LABELLED = "lang string, text string"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    rows = [(language, prose(rng, 50, language)) for language in SYLLABLES for _ in range(20)]
+    rows = [(language, prose(rng, 1000, language)) for language in SYLLABLES for _ in range(20)]
     rows += [(None, prose(rng, 50)), ("xx", None), ("yy", "1234 ..."), *rows[:3]]
     return LanguageModel.fit(cluttered(documents(spark, rows, LABELLED), "bucket"))
 
@@ -68,13 +68,19 @@ def test_odd_rows(spark, model):
     assert predicted.columns == [name for name in docs.columns if name != "SCORE"] + ["lang_pred", "score"]
     for row in predicted.collect():
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred != "und") == has_letter == (1 / 3 <= row.score <= 1)
+        assert (row.lang_pred != "und") == has_letter == (0 < row.score <= 1)
     assert bag(predicted.where("doc_id = 9"), "lang_pred") == {("de",): 2}
 
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [("b", "same"), ("a", "same")], LABELLED)
-    assert bag(LanguageModel.fit(docs).predict(docs), "lang_pred", "score") == {("a", 0.5): 2}
+    predicted = LanguageModel.fit(docs).predict(docs).select("lang_pred", "score").collect()
+    assert predicted == [("a", pytest.approx(0.5, abs=0.001))] * 2
+
+
+def test_texts_in_no_known_language_score_near_zero(spark, model):
+    docs = documents(spark, enumerate(["καλημέρα σε όλους τους φίλους", "qxjv zzpq fxqj vvkq jjxp qqfv"]))
+    assert model.predict(docs).where("lang_pred != 'und' AND score < 0.01").count() == 2
 
 
 def test_empty_tables(spark, model):

@@ -7,6 +7,7 @@ broadcast, and each batch of texts is scored as a sparse matrix, without a shuff
 
 from __future__ import annotations
 
+import functools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 MOST_WEIGHTS = 2**25
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_UNKNOWN_ODDS = 0.01
 _CHARACTERS_AT_ONCE = 256 * 1024
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _GAP = np.uint32(ord(" "))
@@ -133,6 +135,9 @@ class LanguageModel:
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its probability ``score`` to each row, judged on the whole text.
 
+        The languages also compete with an unknown one. A text that is like none of them still gets the
+        closest, but with a score near 0.
+
         A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no
         language. A tie goes to the language that sorts first. Columns of those names are replaced.
         """
@@ -141,20 +146,28 @@ class LanguageModel:
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The predictions for one batch of texts."""
-        sums, judged = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts), dtype=bool)
+        sums, judged = np.zeros((len(self.languages) + 1, len(texts))), np.zeros(len(texts), dtype=bool)
         for rows, offsets, buckets in self.features.sparse_rows(texts) if self.languages else ():
-            sums[:, rows] += [np.add.reduceat(row.take(buckets), offsets) for row in self.log_likelihoods]
+            contenders = [*self.log_likelihoods, self._unknown_language]
+            sums[:, rows] += [np.add.reduceat(weights.take(buckets), offsets) for weights in contenders]
             judged[rows] = True
 
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if judged.any():
             # Each character ends one n-gram of each length. Their mean keeps the score from overstating.
-            joint = sums[:, judged] / self.features.longest + self.log_priors[:, None]
-            best[judged] = joint.argmax(axis=0)
-            scores[judged] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            priors = np.append(self.log_priors, np.log(_UNKNOWN_ODDS))
+            joint = sums[:, judged] / self.features.longest + priors[:, None]
+            odds = np.exp(joint - joint.max(axis=0))
+            best[judged], scores[judged] = joint[:-1].argmax(axis=0), odds[:-1].max(axis=0) / odds.sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores], _PREDICTION.names)
 
+    @functools.cached_property
+    def _unknown_language(self) -> np.ndarray:
+        """Mostly even odds, and a little of what all known languages share, such as spaces."""
+        shared = np.exp(self.log_likelihoods.min(axis=0))
+        return np.log(0.9 / len(shared) + 0.1 * shared / shared.sum())
+
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts' words, each followed by one space, and where each text begins."""
