@@ -33,6 +33,7 @@ from trusswork.operators.incidence import ENDS
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, combine, outliving, settled, shuffle_partitions, snapshot
 
+_BANDS_PER_DOUBLING = 16
 _TILE_MEMBERS = 64
 _SETS_SCHEMA = (
     "id long, text_hash long, node long, size long, digest binary, "
@@ -95,7 +96,8 @@ class ShingleIndex:
         A family of n near copies has up to n (n - 1) / 2 links. :meth:`groups` does without them.
         """
         names = self.distinct.project("node AS id", "first")
-        return ENDS.attach(self._links(_meet(self.circles, self.circles)), names).selectExpr(
+        links = self._links(_meet(self.circles, self.circles, self.threshold))
+        return ENDS.attach(links, names).selectExpr(
             "least(src_first, dst_first).row_key AS one",
             "greatest(src_first, dst_first).row_key AS other",
             "similarity",
@@ -120,7 +122,8 @@ class ShingleIndex:
         led = _with_component(leaders.select("circle", "other.node"), labels).select("circle", "component")
         outsiders = snapshot(lookup_join(labelled, led, ["circle", "component"], "left_anti"))
         if outsiders.row_count:
-            more = self._links(_meet(labelled, outsiders).where("component != other.component"))
+            met = _meet(labelled, outsiders, self.threshold)
+            more = self._links(met.where("component != other.component"))
             if more.row_count:
                 return connected_components(combine([links, more])).project("id AS node", "component")
         return labels
@@ -228,17 +231,27 @@ def _circles(sets: Snapshot, distinct: Snapshot) -> Snapshot:
     return settled(members.agg(F.max("reach").alias("reach")))
 
 
-def _meet(members: Snapshot, others: Snapshot) -> DataFrame:
-    """Give each member of a circle each of its ``others``. A large circle is dealt over many tasks."""
-    sizes = members.groupBy("circle").agg(F.ceil(F.count("*") / _TILE_MEMBERS).alias("tiles"))
-    tiles = snapshot(sizes.join(others.select("circle").distinct(), "circle", "left_semi"))
-    dealt = lookup_join(members, tiles, ["circle"]).selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
-    copied = lookup_join(others.selectExpr("circle", "struct(*) AS other"), tiles, ["circle"]).selectExpr(
-        "circle", "other", "explode(sequence(0, tiles - 1)) AS tile"
+def _meet(members: Snapshot, others: Snapshot, threshold: Fraction) -> DataFrame:
+    """Give each member of a circle those of its ``others`` that may be similar to it.
+
+    Members are sorted into bands of like size, and another set visits only the bands that size and
+    reach admit. So a set that is too far from a large family skips it whole. A crowded band is dealt
+    into tiles for many tasks.
+    """
+    band, tile = ["circle", "band"], ["circle", "band", "tile"]
+    banded = members.withColumn("band", F.floor(F.log2("size") * _BANDS_PER_DOUBLING))
+    extent = F.ceil(F.count("*") / _TILE_MEMBERS), F.min("size"), F.max("reach")
+    bands = banded.groupBy(*band).agg(*extent).toDF(*band, "tiles", "least_size", "most_reach")
+    bands = snapshot(bands.join(others.select("circle").distinct(), "circle", "left_semi"))
+
+    dealt = lookup_join(banded, bands, band).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    visits = (
+        lookup_join(others.selectExpr("circle", "struct(*) AS other"), bands, ["circle"])
+        .where(_enough(F.least("most_reach", "other.reach"), F.expr("least_size + other.size"), threshold))
+        .selectExpr(*band, "other", "explode(sequence(0, tiles - 1)) AS tile")
     )
     # Meeting multiplies rows, so the task count is fixed rather than derived from the input size.
-    tasks = shuffle_partitions(members.sparkSession)
-    return dealt.repartition(tasks, "circle", "tile").join(copied, ["circle", "tile"])
+    return dealt.repartition(shuffle_partitions(members.sparkSession), *tile).join(visits, tile)
 
 
 def _verify(pairs: Snapshot, tokens: Snapshot, threshold: Fraction) -> Snapshot:
