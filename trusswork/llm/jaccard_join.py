@@ -242,16 +242,17 @@ def _meet(members: Snapshot, others: Snapshot, threshold: Fraction) -> DataFrame
     banded = members.withColumn("band", F.floor(F.log2("size") * _BANDS_PER_DOUBLING))
     extent = F.ceil(F.count("*") / _TILE_MEMBERS), F.min("size"), F.max("reach")
     bands = banded.groupBy(*band).agg(*extent).toDF(*band, "tiles", "least_size", "most_reach")
-    bands = snapshot(bands.join(others.select("circle").distinct(), "circle", "left_semi"))
-
-    dealt = lookup_join(banded, bands, band).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    visits = (
+    visits = snapshot(
         lookup_join(others.selectExpr("circle", "struct(*) AS other"), bands, ["circle"])
         .where(_enough(F.least("most_reach", "other.reach"), F.expr("least_size + other.size"), threshold))
-        .selectExpr(*band, "other", "explode(sequence(0, tiles - 1)) AS tile")
+        .select(*band, "tiles", "other")
     )
+
+    visited = lookup_join(banded, visits.derive(visits.drop("other").distinct()), band)
+    dealt = visited.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    visitors = visits.selectExpr(*band, "other", "explode(sequence(0, tiles - 1)) AS tile")
     # Meeting multiplies rows, so the task count is fixed rather than derived from the input size.
-    return dealt.repartition(shuffle_partitions(members.sparkSession), *tile).join(visits, tile)
+    return dealt.repartition(shuffle_partitions(members.sparkSession), *tile).join(visitors, tile)
 
 
 def _verify(pairs: Snapshot, tokens: Snapshot, threshold: Fraction) -> Snapshot:
