@@ -33,7 +33,8 @@ def fallen_edges(
     """``(src, dst, round, strength)`` for the listed edges that :func:`peel_rounds` would remove.
 
     The metric ``rounds`` counts the rounds that remove something. Once that exceeds ``max_rounds``,
-    later rounds may be missing. ``strength`` is given only for edges with a ``probability``.
+    later rounds may be missing. Edges are rated by their triangles or, if they have a ``probability``,
+    as in :func:`play_rounds`, for which ``strength`` must then be the matching aggregate.
     """
     graph, fallen, played = graph.saved(), [], 0
     while True:
