@@ -14,6 +14,9 @@ from trusswork.llm.kernels.memory import release_memory
 from trusswork.plans.settings import session_setting
 from trusswork.plans.snapshots import quoted
 
+# Texts should go to Python a few megabytes at a time, as each batch is held several times on its way.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 1024 * 1024)
+
 
 def column(name: str) -> Column:
     return F.col(quoted(name))
@@ -50,8 +53,7 @@ def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have texts go to Python a few megabytes at a time. Each batch is held several times on its way."""
-    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 1024 * 1024))
+    return session_setting(spark, BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def annotated(
