@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trusswork.llm.decontamination import drop_contaminated
-from trusswork.llm.frames import string_column, unwrapped, wrapped
+from trusswork.llm.frames import BATCH_BYTES, BATCH_BYTES_SETTING, string_column, unwrapped, wrapped
 from trusswork.llm.jaccard_join import drop_near_duplicates
 from trusswork.llm.language_id import LanguageModel
 from trusswork.llm.mixing import mix_sources
@@ -35,6 +35,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document goes if its text is null, has no letter or is in no clear language. One with a null
     ``lang`` gets a label. If no document has one, those with a letter all stay unlabelled.
     """
+    _configure(spark)
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(string_column("text").rlike(r"\p{L}"))
@@ -60,6 +61,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in each text and count ``n_chars`` again. Every row stays; null stays null."""
+    _configure(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -72,6 +74,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(with_domain(docs), TRAINING_MIX)
 
 
+def _configure(spark: SparkSession) -> None:
+    """A stage's result is computed after the stage has returned, so this default must stay in force."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
+
+
 STAGES = [
     ("language_id", identify_language),
     ("near_duplicates", remove_near_duplicates),
