@@ -19,6 +19,7 @@ PARCEL_SCHEMA = "block int, kind string, records int, payload binary"
 
 _SCHEMA = pa.schema({"block": pa.int32(), "kind": pa.string(), "records": pa.int32(), "payload": pa.binary()})
 _HALF = np.uint64(32)
+_TALLIED_AT_ONCE = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,15 @@ class Addressing:
 
         Only the home and the lower half of a hash are kept, so totals can be too high but never too low.
         """
-        keys = _short_keys(self.homes(hashes), hashes)
+        keys, parcels = _short_keys(self.homes(hashes), hashes), []
         keys.sort()
-        bounds = run_bounds(keys)
-        keys = keys[bounds[:-1]]
-        return self.pack(TALLIES, keys >> 32, check=keys, count=np.diff(bounds), sender=block)
+        # Packing a few whole parcels at a time keeps the temporaries small.
+        homes = keys[_TALLIED_AT_ONCE::_TALLIED_AT_ONCE] >> 32
+        for part in np.split(keys, np.searchsorted(keys, (homes - homes % self.span) << 32)):
+            bounds = run_bounds(part)
+            part = part[bounds[:-1]]
+            parcels.append(self.pack(TALLIES, part >> 32, check=part, count=np.diff(bounds), sender=block))
+        return stack(parcels)
 
     def total_repeats(self, parcels: pa.Table) -> pa.Table:
         """Add up the tallies at one home, and tell their senders all totals above one."""

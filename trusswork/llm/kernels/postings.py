@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trusswork.llm.kernels.arrays import binaries, offsets_of, portions, ragged
+from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.texts import ALPHANUMERIC, Words, text_portions
 
 _NOWHERE = 2**32 - 1
@@ -21,6 +22,8 @@ def invert(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.BinaryArray, pa.Binar
     parts = (Words.of(texts[part], ALPHANUMERIC) for part in text_portions(texts))
     counts, values = zip(*((words.counts, words.values()) for words in parts))
     encoded = pa.chunked_array(values).dictionary_encode().combine_chunks()
+    del values
+    release_memory()
     keys = encoded.indices.to_numpy().astype(np.int64)
     sizes = 4 * np.bincount(keys)
     keys <<= 32

@@ -53,8 +53,13 @@ class TextBlocks:
         self, parcels: DataFrame, kernel: Callable[[pa.Table], pa.Table], *kinds: RecordKind
     ) -> DataFrame:
         """The parcels that ``kernel`` makes of those addressed to each block. All are of these ``kinds``."""
-        received = self._sorted_out(parcels, kinds).groupBy("block")
-        return self._sorted_out(received.applyInArrow(lambda table: kernel(table), PARCEL_SCHEMA), kinds)
+
+        def answer_block(received: pa.Table) -> pa.Table:
+            release_memory()
+            return kernel(received)
+
+        by_block = self._sorted_out(parcels, kinds).groupBy("block")
+        return self._sorted_out(by_block.applyInArrow(answer_block, PARCEL_SCHEMA), kinds)
 
     def visit(
         self, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
