@@ -7,19 +7,23 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trusswork.llm.frames import id_and_text
 from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, TALLIES, Addressing, RecordKind, forward
-from trusswork.plans.snapshots import shuffle_partitions
+from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
 _SMALLEST_BLOCK_BYTES = 128 * 1024
 _MOST_DIRECT_BLOCKS = 4096
 _ROW_BYTES = 64
+# The repeats of one row stay together as long as they fill no more than this share of a block.
+_CROWDED_SHARE = 0.25
+_LOT_ROWS = 10_000
 _ROW_ORDER = [("id", "ascending"), ("text_hash", "ascending")]
 
 
@@ -27,13 +31,21 @@ class TextBlocks:
     """Tables ``(block, id, text, text_hash)`` that hold the same rows in the same order at each visit.
 
     A place in a block is therefore an address, also for a task that is run again. Rows are dealt by
-    id and text together, so copies of a text spread evenly. The visits of one query share a shuffle.
+    id and text together, so copies of a text spread evenly, and a row that is repeated too often for
+    one block has its repeats numbered and dealt out too. The visits of one query share a shuffle.
     """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> None:
         self._docs, self._columns = docs, (id_col, text_col)
-        sizes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
-        total = id_and_text(docs, id_col, text_col).agg(F.sum(sizes)).first()[0] or 1
+        weights = (
+            self._rows()
+            .groupBy(_key().alias("key"), (F.zeroifnull(F.octet_length("text")) + _ROW_BYTES).alias("size"))
+            .agg(F.count("*").alias("times"))
+            .withColumn("crowded", F.expr("(times - 1) * size") > block_bytes * _CROWDED_SHARE)
+        )
+        total, any_crowded = weights.selectExpr("coalesce(sum(times * size), 1)", "bool_or(crowded)").first()
+        self._crowded = snapshot(weights.where("crowded").select("key")) if any_crowded else None
+        self._repeats = self._numbered_repeats() if any_crowded else None
         busy = min(shuffle_partitions(docs.sparkSession), math.ceil(total / _SMALLEST_BLOCK_BYTES))
         count = max(busy, math.ceil(total / block_bytes))
         self.addressing = Addressing(count, span=1 if count <= _MOST_DIRECT_BLOCKS else math.isqrt(count))
@@ -72,9 +84,27 @@ class TextBlocks:
 
         return self._grouped().cogroup(answers.groupBy("block")).applyInArrow(visit_block, schema)
 
+    def _rows(self) -> DataFrame:
+        return id_and_text(self._docs, *self._columns)
+
+    def _among_crowded(self, how: str) -> DataFrame:
+        return lookup_join(self._rows().withColumn("key", _key()), self._crowded, ["key"], how).drop("key")
+
+    def _numbered_repeats(self) -> Snapshot:
+        """The crowded rows, told apart by ``repeat``: merged before the shuffle and unfolded in lots."""
+        merged = self._among_crowded("left_semi").groupBy("id", "text", "text_hash").count()
+        lots = merged.selectExpr("*", f"explode(sequence(0, count - 1, {_LOT_ROWS})) AS first")
+        spread = lots.repartition(shuffle_partitions(lots.sparkSession), "id", "text_hash", "first")
+        repeats = f"explode(sequence(first, least(first + {_LOT_ROWS}, count) - 1)) AS repeat"
+        return snapshot(spread.selectExpr("id", "text", "text_hash", repeats))
+
     def _grouped(self) -> GroupedData:
-        block = F.pmod(F.xxhash64("id", "text_hash"), F.lit(self.addressing.blocks)).cast("int")
-        return id_and_text(self._docs, *self._columns).select(block.alias("block"), "*").groupBy("block")
+        rows, dealt_by = self._rows(), ["id", "text_hash"]
+        if self._repeats is not None:
+            rows = union_all([self._among_crowded("left_anti"), self._repeats])
+            dealt_by.append("repeat")
+        block = F.pmod(F.xxhash64(*dealt_by), F.lit(self.addressing.blocks)).cast("int")
+        return rows.select(block.alias("block"), "id", "text", "text_hash").groupBy("block")
 
     def _sorted_out(self, parcels: DataFrame, kinds: tuple[RecordKind, ...]) -> DataFrame:
         """Split parcels that serve several blocks.
@@ -87,3 +117,8 @@ class TextBlocks:
         relay = F.pmod(F.xxhash64("payload"), F.lit(self.addressing.span))
         relayed = parcels.withColumn("relay", relay).groupBy("block", "relay")
         return relayed.applyInArrow(lambda rows: forward(rows, kinds), PARCEL_SCHEMA)
+
+
+def _key() -> Column:
+    """Being a struct, it matches itself even if the id is null."""
+    return F.struct("id", "text_hash")
