@@ -83,6 +83,21 @@ def test_groups_pairs_and_copies_match_brute_force(spark, monkeypatch, threshold
         for a, b in itertools.combinations(sorted(firsts, key=firsts.get), 2)
         if len(a & b) >= threshold * len(a | b)
     )
+    sets = [shingles(text, width) for _, text in rows]
+    assert bag(index.link_counts(), "row_key.id", "n_links") == Counter(
+        (doc_id, sum(len(own & other) >= threshold * len(own | other) for other in sets) - 1)
+        for (doc_id, _), own in zip(rows, sets)
+    )
+
+
+def test_repeats_of_a_row_that_fill_several_blocks_are_each_a_document(spark):
+    rng = random.Random(3)
+    text = prose(rng, 80)
+    rows = [(7, text)] * 40 + [(None, text)] * 20 + [(8, None)] * 30 + [(5, edited(rng, text, 1)), (9, "x")]
+    index = ShingleIndex.build(documents(spark, rows), block_bytes=4_000)
+    assert bag(index.groups(), "row_key.id", "n_shingles", "first_key.id") == brute_force(rows)
+    links = {(7, 60): 40, (None, 60): 20, (8, 0): 30, (5, 60): 1, (9, 0): 1}
+    assert bag(index.link_counts(), "row_key.id", "n_links") == links
 
 
 def test_odd_rows_on_the_plans_for_huge_tables(spark, as_if_huge):

@@ -30,7 +30,7 @@ from trusswork.llm.kernels.shingles import shingle_sets, signatures
 from trusswork.llm.text_blocks import BLOCK_BYTES, TextBlocks
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import ENDS
-from trusswork.plans.joins import lookup_join
+from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, combine, outliving, settled, shuffle_partitions, snapshot
 
 _BANDS_PER_DOUBLING = 16
@@ -46,7 +46,8 @@ class ShingleIndex:
     """The shingle sets of a corpus, indexed for one ``threshold`` of Jaccard similarity.
 
     ``sets`` has a row per document, ``distinct`` one per set that may link, with its ``first``
-    document, and ``circles`` one per circle and member. Results name a document by its ``row_key``.
+    document and its number of ``copies``, and ``circles`` one per circle and member. Results name a
+    document by its ``row_key``.
     """
 
     threshold: Fraction
@@ -82,7 +83,8 @@ class ShingleIndex:
         distinct = snapshot(
             sets.where("digest IS NOT NULL")
             .groupBy("digest")
-            .agg(F.min("node").alias("node"), F.min(_precedence()).alias("first"))
+            .agg(F.min("node"), F.min(_precedence()), F.count("*"))
+            .toDF("digest", "node", "first", "copies")
         )
         return cls(similarity, sets, distinct, _circles(sets, distinct))
 
@@ -96,13 +98,24 @@ class ShingleIndex:
         A family of n near copies has up to n (n - 1) / 2 links. :meth:`groups` does without them.
         """
         names = self.distinct.project("node AS id", "first")
-        links = self._links(_meet(self.circles, self.circles, self.threshold))
-        return ENDS.attach(links, names).selectExpr(
+        return ENDS.attach(self._all_links, names).selectExpr(
             "least(src_first, dst_first).row_key AS one",
             "greatest(src_first, dst_first).row_key AS other",
             "similarity",
         )
 
+    def link_counts(self) -> DataFrame:
+        """``(row_key, n_links)``: each document, and how many others it links with, its copies included.
+
+        Copies are counted and not paired off, so this costs no more than :meth:`pairs`.
+        """
+        weighted = ENDS.attach(self._all_links, self.distinct.project("node AS id", "copies"))
+        partners = weighted.selectExpr("stack(2, src, dst_copies, dst, src_copies) AS (node, n_links)")
+        own = self.distinct.selectExpr("node", "digest", "copies - 1 AS n_links")
+        totals = F.max("digest").alias("digest"), F.sum("n_links").alias("n_links")
+        counts = union_all([own, partners]).groupBy("node").agg(*totals).drop("node")
+        return self._per_document(counts).selectExpr("own.row_key", "zeroifnull(n_links) AS n_links")
+
     def groups(self) -> DataFrame:
         """``(row_key, n_shingles, first_key)``: each document, and the first that its links lead to."""
         labelled = _with_component(self.distinct, self._components())
@@ -136,18 +149,25 @@ class ShingleIndex:
         )
         return _verify(snapshot(pairs.distinct()), self._tokens, self.threshold)
 
+    @functools.cached_property
+    def _all_links(self) -> Snapshot:
+        return self._links(_meet(self.circles, self.circles, self.threshold))
+
     @functools.cached_property
     def _tokens(self) -> Snapshot:
         members = snapshot(self.circles.select("node").distinct()).sized_for_join()
         return settled(self.sets.join(members, "node", "left_semi").selectExpr("node AS id", "tokens"))
 
     def _with_firsts(self, firsts: DataFrame) -> DataFrame:
+        return self._per_document(firsts).selectExpr(
+            "own.row_key AS row_key", "size AS n_shingles", "coalesce(first, own).row_key AS first_key"
+        )
+
+    def _per_document(self, by_digest: DataFrame) -> DataFrame:
         # The many sets without a digest get a key of their own, so that they don't meet in one task.
         digest = F.expr("coalesce(digest, binary(string(node))) AS digest")
         rows = self.sets.select("size", digest, _precedence().alias("own"))
-        return lookup_join(rows, firsts, ["digest"], "left").selectExpr(
-            "own.row_key AS row_key", "size AS n_shingles", "coalesce(first, own).row_key AS first_key"
-        )
+        return lookup_join(rows, by_digest, ["digest"], "left")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", **options: Any) -> DataFrame:
