@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trusswork.llm.frames import column, string_column, unwrapped, wrapped
 from trusswork.llm.kernels.texts import NON_SPACE
+from trusswork.plans.joins import lookup_join
 from trusswork.plans.ordering import Sequenced
 from trusswork.plans.snapshots import outliving, snapshot
 
@@ -115,7 +116,7 @@ def mix_sources(
     rows = rows.withColumn("n_tokens", F.explode_outer("counts")).where("n_tokens > 0")
     plan = outliving(docs.sparkSession, lambda: _plan(rows.select("leaf", "name", "n_tokens"), recipe))
     selected = (
-        rows.join(plan.sized_for_join(), "leaf")
+        lookup_join(rows, plan, ["leaf"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "whole_epochs")))
         .withColumn("shuffle_key", _shuffle_key(recipe, "epoch"))
         .where("epoch < whole_epochs OR shuffle_key <= last_key")
@@ -135,7 +136,7 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         sizes.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(planned, _BUDGET)))
     )
 
-    last_epoch = sizes.join(budgets.sized_for_join(), "leaf").where("rest > 0")
+    last_epoch = lookup_join(sizes, budgets, ["leaf"]).where("rest > 0")
     keyed = last_epoch.select("leaf", "n_tokens", "rest", _shuffle_key(recipe, "whole_epochs").alias("key"))
     running = Sequenced.of(keyed, ["leaf"], ["key"]).with_running_sums(through=F.col("n_tokens")).rows
     ends = running.where("through - n_tokens < rest AND rest <= through")
