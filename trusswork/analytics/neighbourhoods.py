@@ -32,8 +32,8 @@ def closest_neighbours(edges: DataFrame, count: int) -> DataFrame:
 def missing_links(edges: DataFrame, min_common: int) -> DataFrame:
     """Absent edges that would close ``min_common`` triangles or more, with their Adamic-Adar score."""
     edges = snapshot(edges)
-    score = F.sum(1 / F.log("group_size")).alias("score")
-    pairs = overlapping_pairs(neighbourhoods(edges), min_common, score)
+    around = edges.derive(neighbourhoods(edges), growth=2)
+    pairs = overlapping_pairs(around, min_common, score=1 / F.log("group_size"))
     return pairs.join(edges, ["src", "dst"], "left_anti").withColumnRenamed("shared", "common")
 
 

@@ -64,6 +64,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return Lookup(table, rows.select(*on)).join(rows, how)
 
 
+def ready_for_lookup(rows: DataFrame, table: Snapshot) -> DataFrame:
+    """Costly ``rows``, written first only if a lookup in ``table`` would read them twice."""
+    return rows if table.is_small else snapshot(rows)
+
+
 def rebalanced(rows: DataFrame, key: str) -> DataFrame:
     """Gather rows by a key, leaving Spark free to split a crowded one. That takes adaptive execution."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
