@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 from collections import defaultdict
 
@@ -11,7 +12,8 @@ from tests.graphs import clique, frame, hours, random_graph, records, rows
 from trusswork.analytics import triangle_patterns
 from trusswork.analytics.circuits import timed_cycles
 from trusswork.analytics.triangle_patterns import TRIANGLE_KINDS, directed_triangle_census
-from trusswork.operators.triangles import triangles_through
+from trusswork.operators.triangles import apex_triangles, triangles_through
+from trusswork.plans.snapshots import snapshot
 
 
 def test_triangles_and_support_match_brute_force(spark, either_size):
@@ -54,6 +56,20 @@ def test_triangles_through_chosen_edges_are_listed_once(spark, either_size, shar
     assert rows(triangles_through(frame(spark, chosen), frame(spark, graph))) == expected
 
 
+def test_all_triangles_are_listed_only_if_all_edges_are_really_chosen(spark):
+    graph = clique(1, 2, 3, 4)
+    edges = snapshot(frame(spark, graph))
+    assert rows(triangles_through(edges, edges)) == set(brute_force.triangles(graph))
+    assert rows(triangles_through(edges.narrow("dst = 2"), edges)) == {(1, 2, 3), (1, 2, 4)}
+
+
+def test_triangles_are_counted_at_their_lowest_corner_without_being_stored(spark, written_rows):
+    size = 60
+    expected = {(id, math.comb(size - 1 - id, 2)) for id in range(size - 2)}
+    assert rows(apex_triangles(frame(spark, clique(*range(size))))) == expected
+    assert max(written_rows) <= math.comb(size, 2)
+
+
 def test_census_of_all_ways_to_direct_a_triangle(spark):
     arcs = []
     for number, ways in enumerate(itertools.product(("there", "back", "both"), repeat=3)):

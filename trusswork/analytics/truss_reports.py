@@ -16,7 +16,7 @@ from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import CORNERS, ENDS
 from trusswork.operators.paths import nearest_sources
 from trusswork.operators.peeling import Subgraph
-from trusswork.operators.triangles import placed_triangles
+from trusswork.operators.triangles import apex_triangles, placed_triangles
 from trusswork.operators.truss import k_truss, truss_members, truss_subgraph
 from trusswork.plans.joins import union_all
 from trusswork.plans.ordering import top_per_group
@@ -68,10 +68,14 @@ class TrussedGraph:
 
 def truss_summary(graph: TrussedGraph) -> DataFrame:
     """Per truss: its size and density, and the edges and share of its degree that lead out of it."""
-    inside = graph.member_stakes().groupBy("truss_id").agg(
-        F.count("*").alias("vertices"),
-        F.expr("sum(inner_degree) div 2 AS edges"),
-        F.expr("sum(inner_triangles) div 3 AS triangles"),
+    edges = graph.truss_edges.selectExpr("src AS id", "1 AS edges")
+    sums = total("edges").alias("edges"), total("triangles").alias("triangles")
+    inside = (
+        union_all([graph.members, edges, apex_triangles(graph.truss_edges)])
+        .groupBy("id")
+        .agg(F.max("truss_id").alias("truss_id"), *sums)
+        .groupBy("truss_id")
+        .agg(F.count("*").alias("vertices"), *sums)
     )
     leaving = F.expr("count_if(truss_id IS DISTINCT FROM neighbour_truss_id)")
     boundary = (

@@ -15,6 +15,7 @@ from trusswork.functions.parsing import as_keyword
 from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.triangles import triangles_through
+from trusswork.plans.concurrency import concurrently
 from trusswork.plans.joins import union_all
 from trusswork.plans.ordering import Sequenced, top_per_group
 from trusswork.plans.snapshots import Snapshot, snapshot
@@ -93,8 +94,11 @@ def support_differences(support: DataFrame, delta: EdgeDelta) -> DataFrame:
 
     Returns ``(src, dst, old_support, new_support)`` where the two differ, null meaning no edge.
     """
-    broken = triangles_through(delta.removed, support).withColumn("shift", F.lit(-1))
-    made = triangles_through(delta.added, delta.apply_to(support)).withColumn("shift", F.lit(1))
+    broken, made = concurrently(
+        support.sparkSession,
+        lambda: triangles_through(delta.removed, support).withColumn("shift", F.lit(-1)),
+        lambda: triangles_through(delta.added, delta.apply_to(support)).withColumn("shift", F.lit(1)),
+    )
     effects = [
         SIDES.explode(broken.unionByName(made), "shift"),
         delta.added.selectExpr(*_PAIR, "0 AS shift", "true AS present"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from trusswork.operators.edges import both_directions, degrees
 from trusswork.operators.incidence import CORNERS, ENDS, SIDES
 from trusswork.operators.peeling import Subgraph
-from trusswork.plans.joins import lookup_join
-from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
+from trusswork.plans.joins import lookup_join, ready_for_lookup
+from trusswork.plans.snapshots import Snapshot, measured, shuffle_partitions, snapshot
 
 # A neighbour with this many times a vertex's own degree is a hub to it, not one of its community.
 _HUB_RATIO = 4
@@ -55,10 +55,13 @@ def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
     Each chosen edge is searched from its end with fewer neighbours, and the graph is only scanned,
     so one edge at a hub costs no more than any other. For much of the graph, all triangles are listed.
     """
-    chosen, edges = snapshot(chosen).project("src", "dst"), edges.select("src", "dst")
+    chosen, edges = snapshot(chosen).project("src", "dst"), measured(edges.select("src", "dst"))
+    # A snapshot's row count may be only an upper bound.
+    if chosen.row_count >= edges.row_count and chosen.count() == edges.row_count:
+        return triangles(edges)
     marks = chosen.project("src", "dst", "true AS chosen")
-    if chosen.row_count > _MOST_SEARCHED_SHARE * edges.count():
-        found = SIDES.attach(snapshot(triangles(edges)), marks, how="left")
+    if chosen.row_count > _MOST_SEARCHED_SHARE * edges.row_count:
+        found = SIDES.attach(ready_for_lookup(triangles(edges), marks), marks, how="left")
         return found.where("ab_chosen OR ac_chosen OR bc_chosen").select("a", "b", "c")
 
     ends = chosen.derive(ENDS.explode(chosen).select("id").distinct(), growth=2)
@@ -98,6 +101,13 @@ def vertex_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
+def apex_triangles(edges: DataFrame) -> DataFrame:
+    """Count each triangle at its lowest corner only, without a row for it: ``(id, triangles)``."""
+    lists = higher_neighbours(edges)
+    by_apex = close_fans(fans(lists), lists).groupBy(F.col("apex").alias("id"))
+    return by_apex.agg(F.sum(F.size("tops")).alias("triangles"))
+
+
 def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> Snapshot:
     """Per vertex ``id``, its ``higher`` neighbours in rising rank, of which the first ``peers`` are no hubs.
 
