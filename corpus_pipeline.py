@@ -4,12 +4,14 @@ Documents have the columns ``doc_id, text, lang, source, n_chars``. Each stage t
 that the stage before it kept, and the folder of the data set. All but the last return the columns
 that they were given, further ones included, and each returns no rows for no rows.
 
-    python corpus_pipeline.py TABLES OUTPUT
+    python corpus_pipeline.py TABLES OUTPUT [--work-dir FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,11 @@ from trusswork.llm.language_id import LanguageModel
 from trusswork.llm.mixing import mix_sources
 from trusswork.llm.policy import TRAINING_MIX, with_domain
 from trusswork.llm.secret_scan import redact_secrets
+from trusswork.plans.joins import union_all
 from trusswork.plans.snapshots import Snapshot, settled
 from trusswork.session import build_session
+from trusswork.sources.folders import fingerprint
+from trusswork.sources.ledger import Ledger
 from trusswork.sources.tables import read_table
 
 # A language must be at least as likely as all others together.
@@ -98,12 +103,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep every stage's result below ``work_dir`` and return them all by name.
+
+    Called again, it carries on after the last complete stage. If the input files have changed since,
+    it raises :class:`ProgressMismatch`.
+    """
+    ledger = Ledger(spark, work_dir)
+    inputs = [fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")]
+    ledger.claim(inputs=inputs, stages=[name for name, _ in STAGES])
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        results[name] = docs = ledger.ensure(name, partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def stage_report(results: Mapping[str, DataFrame]) -> DataFrame:
+    """``(step, stage, documents, characters)``: how much each of the stages' ``results`` holds."""
+    sizes = ("count(*) AS documents", "zeroifnull(sum(length(text))) AS characters")
+    lines = [
+        docs.selectExpr(*sizes).select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*")
+        for step, (name, docs) in enumerate(results.items(), start=1)
+    ]
+    return union_all(lines).orderBy("step")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mixture")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from those it holds")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    spark = build_session("corpus-pipeline")
+    if arguments.work_dir:
+        results = run_resumable(spark, arguments.tables, arguments.work_dir)
+        stage_report(results).show()
+        *_, mixture = results.values()
+    else:
+        mixture = run(spark, arguments.tables)
+    mixture.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
