@@ -63,3 +63,25 @@ def test_edges_that_only_pay_together_are_picked_together(spark):
 def test_a_small_budget_goes_to_the_better_bargain(spark):
     graph = clique(*range(7)) - parse("0-1 2-3") | clique(*range(10, 17)) - parse("10-11")
     assert rows(reinforcements(frame(spark, graph), k=7, budget=1)) == {(1, 10, 11, 20, 20)}
+
+
+def chain_of_near_cliques(count):
+    """7-cliques that each lack two disjoint edges and share one edge with the next."""
+    firsts = range(0, 5 * count, 5)
+    return set().union(*(clique(*range(n, n + 7)) - {(n, n + 2), (n + 3, n + 4)} for n in firsts))
+
+
+def test_a_region_too_large_for_a_task_gains_as_much_from_bundles(spark):
+    small, large = chain_of_near_cliques(18), chain_of_near_cliques(19)
+    sizes = [len(brute_force.neighbours(graph)) for graph in (small, large)]
+    assert sizes[0] <= reinforcement._MOST_PLANNED_VERTICES < sizes[1]
+    picks = rows(reinforcements(frame(spark, large), k=7, budget=2))
+    assert picks == rows(reinforcements(frame(spark, small), k=7, budget=2))
+    added = {(src, dst) for _, src, dst, _, _ in picks}
+    assert max(picks)[-1] == len(brute_force.k_truss(large | added, 7) - added) == 19
+
+
+def test_leftover_budget_buys_bundles_that_earlier_picks_bring_within_reach(spark):
+    graph = (clique(*range(7)) | clique(0, 1, *range(7, 12))) - parse("0-1 2-3 0-7 0-8")
+    picks = rows(reinforcements(frame(spark, graph), k=7, budget=4))
+    assert picks == {(1, 0, 1, 0, 0), (2, 2, 3, 19, 19), (3, 0, 7, 0, 19), (4, 0, 8, 18, len(graph))}

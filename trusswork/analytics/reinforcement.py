@@ -27,18 +27,18 @@ from trusswork.operators.overlap import neighbourhoods, shared_groups
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import prune_listed
 from trusswork.operators.rounds import fallen_edges, with_regions
-from trusswork.operators.triangles import placed_triangles, sorted_corners
+from trusswork.operators.triangles import placed_triangles, sorted_corners, triangles
 from trusswork.operators.truss import check_k, truss_subgraph
 from trusswork.plans.closure import closure
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.ordering import top_per_group
-from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
+from trusswork.plans.snapshots import Snapshot, combine, shuffle_partitions, snapshot
 
 _EDGE = ["src", "dst"]
 _CANDIDATE = ["new_src", "new_dst"]
 
 _LEVELS_SHORT = 2
-# A task plans a region of up to this many vertices. Larger ones are rated edge by edge, in Spark.
+# A task plans a region of up to this many vertices. Larger ones get the same plan from Spark joins.
 _MOST_PLANNED_VERTICES = 96
 
 
@@ -60,8 +60,8 @@ def reinforcements(edges: DataFrame, k: int, budget: int) -> DataFrame:
     if check_k(k) < 3:
         raise ValueError("every edge is in the 2-truss already")
     edges = snapshot(edges.select(*_EDGE))
-    steps = _best_mix(_region_plans(edges, k, budget) if k > 3 else [], budget)
-    while len(steps) < budget and (more := _single_edge_plan(edges, steps, edges, k, budget - len(steps))):
+    steps = _best_mix(_region_plans(edges, edges, k, budget), budget)
+    while len(steps) < budget and (more := _further_steps(edges, steps, k, budget - len(steps))):
         steps = _chained([steps, more])
 
     totals = [0, *(step.gained for step in steps)]
@@ -85,77 +85,141 @@ def edge_gains(edges: DataFrame, k: int, wanted: DataFrame | None = None) -> Dat
     edges = snapshot(edges)
     outer = truss_subgraph(edges, k - 1).saved()
     shell = fallen_edges(outer, k - 2).project(*_EDGE, "round AS layer")
-    shaky_sides = _shaky_sides(outer.triangles, shell)
+    wanted = None if wanted is None else snapshot(wanted)
+    trials = _trials(Subgraph(outer.triangles, shell), _new_triangles(outer.edges, edges, k), wanted)
+    placed = trials.triangles.withColumn("home", F.xxhash64(*_CANDIDATE))
+    survivors = prune_listed(Subgraph(placed, trials.listed, trials.by), k - 2)
+    gains = survivors.where("src <> new_src OR dst <> new_dst")
+    if wanted is not None:
+        gains = gains.join(wanted.sized_for_join(), _EDGE, "left_semi")
+    return gains.select(*_CANDIDATE, *_EDGE)
+
 
-    new_triangles = snapshot(_new_triangles(outer.edges, edges, k))
-    helped = lookup_join(SIDES.explode(new_triangles, *_CANDIDATE).drop("role"), shell, _EDGE, "left_semi")
-    dependants = snapshot(_dependants(shaky_sides))
+def _trials(shell: Subgraph, new_triangles: DataFrame, wanted: Snapshot | None = None) -> Subgraph:
+    """A graph per candidate that lists it and the edges it may save, of those that fell in some ``layer``."""
+    edge, trial = [*shell.by, *_EDGE], [*shell.by, *_CANDIDATE]
+    shaky_sides, new_triangles = _shaky_sides(shell), snapshot(new_triangles)
+    helped = lookup_join(SIDES.explode(new_triangles, *trial).drop("role"), shell.listed, edge, "left_semi")
+    dependants = snapshot(_dependants(shaky_sides, shell.by))
     hopefuls = closure(
-        helped, lambda saved: lookup_join(saved, dependants, _EDGE).select(*_CANDIDATE, "dependant.*")
+        helped, lambda saved: lookup_join(saved, dependants, edge).select(*trial, "dependant.*")
     )
 
     if wanted is not None:
-        wanted = snapshot(wanted)
-        promising = snapshot(lookup_join(hopefuls, wanted, _EDGE, "left_semi").select(*_CANDIDATE).distinct())
+        promising = snapshot(lookup_join(hopefuls, wanted, edge, "left_semi").select(*trial).distinct())
         hopefuls, new_triangles, helped = (
-            lookup_join(rows, promising, _CANDIDATE, "left_semi") for rows in (
-                hopefuls, new_triangles, helped
-            )
+            lookup_join(rows, promising, trial, "left_semi") for rows in (hopefuls, new_triangles, helped)
         )
 
     # A trial holds the old triangles whose shell sides are all hopeful. Their other sides are safe.
     old_triangles = (
-        lookup_join(hopefuls, shaky_sides.select(*_EDGE, "a", "b", "c", "shell_sides"), _EDGE)
-        .groupBy(*_CANDIDATE, "a", "b", "c", "shell_sides")
+        lookup_join(hopefuls, shaky_sides.select(*edge, "a", "b", "c", "shell_sides"), edge)
+        .groupBy(*trial, "a", "b", "c", "shell_sides")
         .count()
         .where("count = shell_sides")
         .select(*new_triangles.columns)
     )
-    new_edges = helped.selectExpr(*_CANDIDATE, "new_src AS src", "new_dst AS dst").distinct()
-    placed = old_triangles.union(new_triangles).withColumn("home", F.xxhash64(*_CANDIDATE))
-    survivors = prune_listed(Subgraph(placed, hopefuls.unionByName(new_edges), _CANDIDATE), k - 2)
-    gains = survivors.where("src <> new_src OR dst <> new_dst")
-    if wanted is not None:
-        gains = gains.join(wanted.sized_for_join(), _EDGE, "left_semi")
-    return gains.select(*_CANDIDATE, *_EDGE)
+    new_edges = helped.selectExpr(*trial, "new_src AS src", "new_dst AS dst").distinct()
+    return Subgraph(old_triangles.union(new_triangles), hopefuls.unionByName(new_edges), trial)
 
 
-def _region_plans(edges: Snapshot, k: int, budget: int) -> list[list[_Step]]:
+def _further_steps(edges: Snapshot, added: Sequence[_Step], k: int, budget: int) -> list[_Step]:
+    """After the steps ``added``, plan the regions anew or go on edge by edge, whichever gains more."""
+    if not added:
+        return _single_edge_plan(edges, edges, k, budget)
+    new_edges = edges.sparkSession.createDataFrame([step[:2] for step in added], edges.schema)
+    graph = snapshot(edges.union(new_edges))
+    singles = _single_edge_plan(graph, edges, k, budget)
+    bundles = _best_mix(_region_plans(graph, edges, k, budget), budget)
+    return max(singles, bundles, key=lambda steps: steps[-1].gained if steps else 0)
+
+
+def _region_plans(edges: Snapshot, wanted: Snapshot, k: int, budget: int) -> list[list[_Step]]:
     """For each number of steps the ``budget`` best plans, which is all that a best mix can draw on."""
     depth = min(_LEVELS_SHORT, k - 3)
+    if depth < 1 or budget < 1:
+        return []
     levels = Decomposition(SIDES, scale=Scale(k - depth - 2, k - 2), keep_cells=True)
     levels = levels.run(placed_triangles(edges, min_degree=k - depth - 1))
     rated = snapshot(edge_trussness(edges, levels))
     short = rated.where(f"trussness BETWEEN {k - depth} AND {k - 1}").select(*_EDGE)
     regions = with_regions(Subgraph(levels.cells, short))
-    owners = snapshot(regions.listed)
+    owners = snapshot(regions.listed.join(wanted.sized_for_join(), _EDGE, "left_semi"))
+    if not owners.row_count:
+        return []
     members = snapshot(CORNERS.explode(regions.triangles, "region").drop("role").distinct())
     large = snapshot(members.groupBy("region").count().where(f"count > {_MOST_PLANNED_VERTICES}"))
 
-    inside = induced_edges(rated, lookup_join(members, large, ["region"], "left_anti"), ["region"])
+    def inside(how: str) -> DataFrame:
+        induced = induced_edges(rated, lookup_join(members, large, ["region"], how), ["region"])
+        marked = induced.join(owners.withColumn("own", F.lit(True)), ["region", *_EDGE], "left")
+        return marked.selectExpr("region", *_EDGE, "trussness", "own IS true AS own")
+
     schema = edges.selectExpr("array(struct(src, dst, 0L AS gained)) AS steps").schema.toNullable()
     plan = functools.partial(plan_regions, k=k, depth=depth, budget=budget, schema=to_arrow_schema(schema))
-    offers = (
-        inside.join(owners.withColumn("own", F.lit(True)), ["region", *_EDGE], "left")
+    plans = (
+        inside("left_anti")
         .repartition(shuffle_partitions(edges.sparkSession), "region")
         .groupBy("region")
-        .agg(F.expr("collect_list(struct(src, dst, trussness, own IS true AS own)) AS edges"))
+        .agg(F.expr("collect_list(struct(src, dst, trussness, own)) AS edges"))
         .mapInArrow(plan, schema)
-        .selectExpr("steps", "posexplode(steps.gained) AS (spent, gained)")
     )
-    best = top_per_group(offers.where("gained > 0"), ["spent"], [F.desc("gained"), "steps"], budget)
-    plans = sorted([_Step(*step) for step in row.steps] for row in best.select("steps").distinct().collect())
     if large.row_count:
-        unplanned = lookup_join(owners, large, ["region"], "left_semi")
-        plans.append(_single_edge_plan(edges, [], unplanned, k, budget))
-    return plans
+        plans = plans.union(_plans_by_joins(inside("left_semi"), range(k - depth + 1, k + 1), budget))
+    offers = plans.selectExpr("steps", "posexplode(steps.gained) AS (spent, gained)")
+    best = top_per_group(offers.where("gained > 0"), ["spent"], [F.desc("gained"), "steps"], budget)
+    return sorted([_Step(*step) for step in row.steps] for row in best.select("steps").distinct().collect())
+
+
+def _plans_by_joins(inside: DataFrame, levels: range, budget: int) -> DataFrame:
+    """The ``steps`` that :func:`plan_regions` finds, for regions of any size. All take a step together."""
+    # Pruning finds regions of its own, so ours go by another name.
+    graph, picks = snapshot(inside.withColumnRenamed("region", "site")), []
+    found = snapshot(triangles(graph.project("site", *_EDGE), ["site"]))
+    order = [*(F.desc(f"gain_{level}") for level in reversed(levels)), *_CANDIDATE]
+    for step in range(budget):
+        new_triangles = snapshot(_new_site_triangles(graph, levels[0]))
+        best = top_per_group(_level_gains(graph, found, new_triangles, levels), ["site"], order, 1)
+        best = snapshot(best.withColumn("step", F.lit(step)))
+        picks.append(best)
+        if not best.row_count or len(picks) == budget:
+            break
+        closed = lookup_join(new_triangles, best, ["site", *_CANDIDATE], "left_semi")
+        found = snapshot(found.union(closed.select(*found.columns)))
+        graph = snapshot(graph.union(best.selectExpr("site", *_CANDIDATE, "0 AS trussness", "false AS own")))
+
+    gained = f"sum(gain_{levels[-1]}) OVER (PARTITION BY site ORDER BY step) AS gained"
+    return (
+        combine(picks)
+        .selectExpr("site", "step", "new_src AS src", "new_dst AS dst", gained)
+        .groupBy("site")
+        .agg(F.expr("sort_array(collect_list(struct(step, struct(src, dst, gained) AS pick))) AS picks"))
+        .selectExpr("picks.pick AS steps")
+    )
+
+
+def _level_gains(graph: Snapshot, found: Snapshot, new_triangles: Snapshot, levels: range) -> DataFrame:
+    """Per site and candidate that lifts any, ``gain_<level>``: the own edges that it lifts to each level."""
 
+    def per_level(rows: Snapshot) -> Snapshot:
+        return rows.derive(rows.withColumn("goal", F.explode(F.lit(list(levels)))), growth=len(levels))
 
-def _single_edge_plan(
-    edges: Snapshot, added: Sequence[_Step], wanted: DataFrame, k: int, budget: int
-) -> list[_Step]:
-    """After the steps ``added``, pick edges that each bring in most of the ``wanted`` ones still missing."""
-    graph = edges.union(edges.sparkSession.createDataFrame([step[:2] for step in added], edges.schema))
+    by, needed = ["site", "goal"], F.col("goal") - 2
+    found, doubtful = per_level(found), per_level(graph).narrow("trussness < goal")
+    fallen = fallen_edges(Subgraph(found, doubtful.project(*by, *_EDGE), by), needed)
+    shell = Subgraph(found, fallen.project(*by, *_EDGE, "round AS layer"), by)
+    trials = _trials(shell, per_level(new_triangles)).saved()
+    lost = fallen_edges(trials, needed)
+    saved = trials.listed.join(lost.sized_for_join(), [*trials.by, *_EDGE], "left_anti")
+    return (
+        lookup_join(saved, doubtful.narrow("own"), [*by, *_EDGE], "left_semi")
+        .groupBy("site", *_CANDIDATE)
+        .agg(*(F.count_if(F.col("goal") == level).alias(f"gain_{level}") for level in levels))
+    )
+
+
+def _single_edge_plan(graph: Snapshot, wanted: Snapshot, k: int, budget: int) -> list[_Step]:
+    """Pick edges that each bring in most of the ``wanted`` ones still missing."""
     gains, steps = snapshot(edge_gains(graph, k, wanted)), []
     while len(steps) < budget and gains.row_count:
         src, dst, gained = gains.groupBy(*_CANDIDATE).count().orderBy(F.desc("count"), *_CANDIDATE).first()
@@ -188,10 +252,10 @@ def _chained(plans: Sequence[Sequence[_Step]]) -> list[_Step]:
     return steps
 
 
-def _shaky_sides(found: DataFrame, shell: Snapshot) -> DataFrame:
+def _shaky_sides(shell: Subgraph) -> DataFrame:
     """A row per shell edge ``(src, dst)`` and triangle on it, with the layers of all three sides."""
     layered = snapshot(
-        SIDES.attach(found, shell, how="left")
+        SIDES.attach(shell.triangles, shell.listed, shell.by, "left")
         .withColumn("shell_sides", F.expr("size(array_compact(array(ab_layer, ac_layer, bc_layer)))"))
         .where("shell_sides > 0")
     )
@@ -205,13 +269,20 @@ def _new_triangles(outer_edges: DataFrame, edges: Snapshot, k: int) -> DataFrame
     return sorted_corners(candidates, [*_CANDIDATE, "group_id"], _CANDIDATE)
 
 
-def _dependants(shaky_sides: DataFrame) -> DataFrame:
+def _new_site_triangles(graph: Snapshot, k: int) -> DataFrame:
+    """The :func:`_new_triangles` of each ``site`` by itself, although sites may share vertices."""
+    apart = graph.project(*(f"struct(site, {end} AS vertex) AS {end}" for end in _EDGE))
+    found = _new_triangles(apart, apart, k)
+    return found.selectExpr("a.site", *(f"{name}.vertex AS {name}" for name in found.columns))
+
+
+def _dependants(shaky_sides: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per shell edge, each ``dependant``: a later-pruned side of a triangle that this edge broke."""
     broken_in = "least(ab_layer, ac_layer, bc_layer)"
     breakers = shaky_sides.where(f"{SIDES.own('layer')} = {broken_in}")
     return (
-        SIDES.explode(breakers, "struct(src, dst) AS breaker", "ab_layer", "ac_layer", "bc_layer")
+        SIDES.explode(breakers, *by, "struct(src, dst) AS breaker", "ab_layer", "ac_layer", "bc_layer")
         .where(f"{SIDES.own('layer')} > {broken_in}")
-        .selectExpr("breaker.*", "struct(src, dst) AS dependant")
+        .selectExpr(*by, "breaker.*", "struct(src, dst) AS dependant")
         .distinct()
     )
