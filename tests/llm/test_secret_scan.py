@@ -59,13 +59,13 @@ def test_strong_parts_match_their_plain_patterns(spark):
         ] == strong_findings(text)
 
 
-def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
+def test_weak_parts_need_a_complement_in_their_scope(spark):
     cases = {
         OPAQUE: [],
         f"{ACCESS_KEY} {OPAQUE}": ["access", "opaque"],
         f"{ACCESS_KEY} {'z' * 40}": ["access"],
         f"{ACCESS_KEY}{' ' * 200}{OPAQUE}": ["access", "opaque"],
-        f"{ACCESS_KEY}{' ' * 201}{OPAQUE}": ["access"],
+        f"{ACCESS_KEY}{' ' * 201}{OPAQUE}": ["access", "opaque"],
         f"{ACCESS_KEY}\n \r\n{OPAQUE}": ["access"],
         "[a]\nuser=kim\npwd=x7!k": ["account", "passcode"],
         "[a]\nuser=kim\n[b]\npwd=x7!k": [],
@@ -78,6 +78,26 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     assert dict(zip(cases, ([each.kind for each in findings] for findings in found))) == cases
 
 
+def test_links_reach_across_a_whole_scope_and_no_further(spark):
+    section = "[default]\naws_access_key_id = {}\naws_session_token = {}\naws_secret_access_key = {}\n"
+    filler = " filler" * 20_000
+    apart = [f"user=kim{filler}\n\npwd=x7!k", f"[a]\npwd=x7!k\n[b]\nuser=kim{filler}"]
+    cases = {
+        section.format(ACCESS_KEY, "Zz" * 400, OPAQUE): section.format(*["<SECRET>"] * 3),
+        f"pwd=x7!k{filler} user=kim": f"pwd=<SECRET>{filler} user=<SECRET>",
+    } | {text: text for text in apart}
+    redacted = redact_secrets(documents(spark, enumerate(cases)))
+    assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
+    kinds = [[each.kind for each in findings] for findings in scanned(spark, cases)]
+    assert kinds == [["account", "access", "assign", "passcode", "opaque"], ["passcode", "account"], [], []]
+
+
+def test_a_caller_may_limit_the_gap(spark):
+    texts = [f"{ACCESS_KEY}{' ' * gap}{OPAQUE}" for gap in (200, 201)]
+    found = scanned(spark, texts, max_gap=200)
+    assert [[each.kind for each in findings] for findings in found] == [["access", "opaque"], ["access"]]
+
+
 def test_links_are_those_of_comparing_all_parts(spark):
     rng = random.Random(1)
     pieces = ["user=kim", "pwd=x7!k", "10.0.0.1", "token=abcdefg", ACCESS_KEY, "\n\n", "filler", "filler" * 4]

@@ -2,7 +2,7 @@
 
 Patterns find three kinds of parts: access identifiers, secrets and endpoints. A strong part is a
 finding by itself. A weak one, such as a user name or a random-looking word, is a finding only if an
-interval join links it to a complementary part nearby in the same scope, which is a paragraph or a
+interval join links it to a complementary part anywhere in the same scope, which is a paragraph or a
 ``[section]``. A secret complements the other two kinds, and they complement it.
 
 Scopes never leave a document, so the join runs inside the scanning task and nothing is shuffled.
@@ -86,15 +86,15 @@ WEAK_PARTS = (
 def find_secrets(
     docs: DataFrame,
     parts: Sequence[Part] = STRONG_PARTS + WEAK_PARTS,
-    max_gap: int = 200,
+    max_gap: int | None = None,
     text_col: str = "text",
 ) -> DataFrame:
     """Add the list of findings ``secrets`` to each row, searching the whole text.
 
     A finding has its ``kind`` and ``role``, the half-open span ``start``, ``end`` of its match and the
     ``value_start`` within it, in code points. ``linked_to`` is the start of the nearest complementary
-    part of its scope that is apart from it by at most ``max_gap``, in a tie the earlier, or null.
-    Findings are sorted by start, and then in the order of ``parts``.
+    part of its scope that doesn't overlap it, in a tie the earlier, or null. Links reach across the whole
+    scope unless a ``max_gap`` is given. Findings are sorted by start, and then in the order of ``parts``.
 
     A null or empty text has no findings. Each row is scanned by itself, so repeated rows and empty
     tables need no care. A column named ``secrets`` is replaced.
@@ -106,7 +106,7 @@ def redact_secrets(
     docs: DataFrame,
     mask: str = "<SECRET>",
     parts: Sequence[Part] = STRONG_PARTS + WEAK_PARTS,
-    max_gap: int = 200,
+    max_gap: int | None = None,
     text_col: str = "text",
 ) -> DataFrame:
     """Replace the values that :func:`find_secrets` reports, with one ``mask`` where several overlap.
@@ -132,7 +132,7 @@ class _Finding(NamedTuple):
 @dataclass(frozen=True)
 class _Scanner:
     parts: Sequence[Part]
-    max_gap: int
+    max_gap: int | None
 
     def findings(self, texts: pa.Array) -> pa.StructArray:
         rows = [([],)] * len(texts)
@@ -167,15 +167,16 @@ class _Scanner:
         if not candidates:
             return []
         starts, numbers, _, ends = np.array(candidates).T
+        reach = len(text) if self.max_gap is None else self.max_gap
         # Moving the scopes further apart than any link reaches confines the join to each of them.
         breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
-        shifts = np.searchsorted(breaks, starts, "right") * (self.max_gap + 1)
+        shifts = np.searchsorted(breaks, starts, "right") * (reach + 1)
         spans = np.stack([starts + shifts, ends + shifts], axis=1)
 
         secret = np.array([part.role == SECRET for part in self.parts])[numbers]
         partners = np.full(len(spans), -1)
         for side, other in ((secret, ~secret), (~secret, secret)):
-            partners[side] = np.append(starts[other], -1)[_nearest(spans[side], spans[other], self.max_gap)]
+            partners[side] = np.append(starts[other], -1)[_nearest(spans[side], spans[other], reach)]
         return [
             _Finding(part.kind, part.role, start, value_start, end, partner if partner >= 0 else None)
             for (start, number, value_start, end), partner in zip(candidates, partners.tolist())
@@ -188,8 +189,8 @@ def _nearest(spans: np.ndarray, others: np.ndarray, max_gap: int) -> np.ndarray:
     by_end = np.argsort(others[:, 1], kind="stable")
     before = np.searchsorted(others[by_end, 1], spans[:, 0], "right") - 1
     after = np.searchsorted(others[:, 0], spans[:, 1])
-    gap_before = spans[:, 0] - np.append(others[by_end, 1], -np.inf)[before]
-    gap_after = np.append(others[:, 0], np.inf)[after] - spans[:, 1]
+    gap_before = np.where(before >= 0, spans[:, 0] - np.append(others[by_end, 1], 0)[before], max_gap + 1)
+    gap_after = np.where(after < len(others), np.append(others[:, 0], 0)[after] - spans[:, 1], max_gap + 1)
     nearest = np.where(gap_before <= gap_after, np.append(by_end, -1)[before], after)
     return np.where(np.minimum(gap_before, gap_after) <= max_gap, nearest, -1)
 
