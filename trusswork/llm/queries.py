@@ -16,6 +16,7 @@ from trusswork.llm.license_scan import find_notices
 from trusswork.llm.mixing import mix_sources
 from trusswork.llm.policy import CORE_LICENSE_NAMES, TRAINING_MIX, URL_RULES, with_domain
 from trusswork.llm.secret_scan import STRONG_PARTS, find_secrets
+from trusswork.llm.sharding import ShardTree, assign_shards
 from trusswork.llm.suffix_dedup import remove_repeats
 from trusswork.llm.url_filter import judge_urls
 from trusswork.llm.vector_search import PivotIndex, quantise
@@ -204,3 +205,19 @@ SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT word) AS n_hit, coun
     count(word) > 0 AS contaminated
 FROM words LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """A manifest of the sharded corpus: each document's size, checksum, shard and slot.
+
+    The key alone decides the shard, and ``grown_shard`` is where it would lie with one shard more.
+    A size counts the text's bytes and one separator. A null text has no bytes, and so a checksum of 0.
+    """
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    manifest = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
+    )
+    grown = ShardTree.regular(shards + 1).place(F.col("doc_id"))["shard"].alias("grown_shard")
+    return assign_shards(manifest, ShardTree.regular(shards)).select(
+        *manifest.columns, F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack"
+    )
