@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import trusswork
 from tests import brute_force
@@ -9,6 +10,8 @@ from tests.conftest import AS_IF_HUGE
 from tests.conftest import settings as spark_settings
 from tests.graphs import frame, parse, path, random_graph, rows, star
 from trusswork.functions.forests import local_roots
+from trusswork.operators import stars
+from trusswork.plans.joins import lookup_join, rebalanced
 
 
 def test_components_match_brute_force(spark, either_size):
@@ -40,10 +43,32 @@ def test_a_round_limit_has_the_same_outcome_however_the_graph_is_spread(spark):
         assert outcome(needed) == {(vertex, 0) for vertex in range(12)}
 
 
-def test_without_adaptive_execution_the_labels_are_right_and_a_warning_is_given(spark):
-    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(match="adaptive"):
-        labels = trusswork.connected_components(frame(spark, path(range(5))))
-    assert rows(labels) == {(vertex, 0) for vertex in range(5)}
+def test_stars_match_brute_force_with_loops_repeats_and_several_graphs(spark):
+    graphs = {"mixed": random_graph(10) | {(7, 7)}, "path": path([5, 3, 8, 1, 9, 2, 7]) | {(3, 3)}}
+    links = [(name, *pair[::way]) for name, graph in graphs.items() for pair in graph for way in (1, -1)]
+    edges = frame(spark, links, "g string, src bigint, dst bigint")
+    expected = {(name, *item) for name in graphs for item in brute_force.components(graphs[name]).items()}
+    assert rows(trusswork.connected_components(edges, by=["g"], stars=True, max_rounds=6)) == expected
+    with pytest.raises(trusswork.RoundLimitExceeded):
+        trusswork.connected_components(edges, by=["g"], stars=True, max_rounds=1)
+
+
+def test_a_huge_star_is_balanced_without_adaptive_execution(spark, monkeypatch):
+    leaves, loads = 40_000, []
+
+    def measured_join(*arguments):
+        joined = lookup_join(*arguments)
+        loads.extend(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(stars, "lookup_join", measured_join)
+    edges = spark.range(leaves).selectExpr(f"{leaves}L AS src", "id AS dst")
+    fixed = AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false", "spark.trusswork.hotKeyRows": "200"}
+    with spark_settings(spark, fixed):
+        assert rows(trusswork.connected_components(edges).groupBy("component").count()) == {(0, leaves + 1)}
+        gathered = rebalanced(edges, "src").groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in gathered.collect()) < leaves / 4
+    assert sum(loads) == 2 * leaves and max(loads) < leaves / 4
 
 
 def test_names_and_graph_keys(spark, as_if_huge):

@@ -6,7 +6,8 @@ pieces, and these links are the next, smaller graph. Even a path loses a third o
 round, so the number of rounds grows with the logarithm of the size, not with the diameter.
 
 The labels are right for any placement of the edges. Spark is therefore free to split the partition
-of a hub and to merge small ones, which it does when asked to rebalance.
+of a hub and to merge small ones, which it does when asked to rebalance. Without adaptive execution,
+:mod:`trusswork.operators.stars` takes over.
 """
 
 from __future__ import annotations
@@ -15,21 +16,22 @@ import itertools
 import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trusswork.errors import RoundLimitExceeded
 from trusswork.functions.forests import local_roots
 from trusswork.operators.edges import both_directions
 from trusswork.operators.incidence import ENDS
-from trusswork.plans.joins import lookup_join, rebalanced
+from trusswork.operators.stars import star_components
+from trusswork.plans.joins import is_adaptive, lookup_join, rebalanced
 from trusswork.plans.snapshots import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 
 
 def connected_components(
-    edges: DataFrame, by: Sequence[str] = (), max_rounds: int | None = None
+    edges: DataFrame, by: Sequence[str] = (), max_rounds: int | None = None, stars: bool = False
 ) -> Snapshot:
     """Label every vertex with the smallest vertex that it reaches: ``(id, component)``.
 
@@ -38,10 +40,15 @@ def connected_components(
     With ``max_rounds``, a round merges each vertex with just one neighbour, which about halves a path.
     That takes longer, but the number of rounds then depends on the graph alone and not on how it is
     spread over tasks. Needing more raises :class:`RoundLimitExceeded`.
+
+    ``stars`` asks for star contraction, which takes more jobs but runs no Python in tasks. Its rounds
+    depend on the graph alone as well.
     """
+    if stars or (max_rounds is None and not is_adaptive(edges.sparkSession) and not _are_few(edges)):
+        return star_components(edges, by, max_rounds)
     if max_rounds is None:
-        return _expand(list(_contract_by_tasks(edges, by)), by)
-    labels = _expand(list(_contract_by_neighbours(edges, by, max_rounds)), by)
+        return compose_labels(list(_contract_by_tasks(edges, by)), by)
+    labels = compose_labels(list(_contract_by_neighbours(edges, by, max_rounds)), by)
     smallest = labels.derive(labels.groupBy(*by, "component").agg(F.min("id").alias("smallest")))
     named = lookup_join(labels, smallest, [*by, "component"])
     return snapshot(named.selectExpr(*by, "id", "smallest AS component"))
@@ -51,13 +58,14 @@ def _contract_by_tasks(links: DataFrame, by: Sequence[str]) -> Iterator[Snapshot
     """Each round's ``(id, component)``. The components that are still linked are the next one's ids."""
     for number in itertools.count(1):
         merged = _merge_blocks(links, by, seed=number)
-        log.info("contraction %d left %d shared vertices", number, merged.metrics["shared"])
-        yield merged.project(*by, "id", "component")
-        if not merged.metrics["shared"]:
+        shared = merged.row_count - merged.metrics["vertices"]
+        log.info("contraction %d left %d links between pieces", number, shared)
+        yield merged.narrow("root = component", "vertices").project(*by, "id", "component")
+        if not shared:
             return
-        links = merged.selectExpr(*by, "component AS src", "explode(others) AS dst").distinct()
+        links = merged.selectExpr(*by, "component AS src", "root AS dst").where("src <> dst").distinct()
         if merged.is_small:
-            links = merged.derive(links, growth=4)
+            links = merged.derive(links)
 
 
 def _contract_by_neighbours(links: DataFrame, by: Sequence[str], max_rounds: int) -> Iterator[Snapshot]:
@@ -76,8 +84,8 @@ def _contract_by_neighbours(links: DataFrame, by: Sequence[str], max_rounds: int
             return
 
 
-def _expand(contractions: list[Snapshot], by: Sequence[str]) -> Snapshot:
-    """Pass the last round's labels back to the vertices of the first."""
+def compose_labels(contractions: list[Snapshot], by: Sequence[str] = ()) -> Snapshot:
+    """Pass the last round's labels back to the vertices of the first, and free the tables on the way."""
     labels = contractions.pop()
     for earlier in reversed(contractions):
         merges = labels.project(*by, "id AS component", "component AS merged")
@@ -89,11 +97,10 @@ def _expand(contractions: list[Snapshot], by: Sequence[str]) -> Snapshot:
 
 
 def _merge_blocks(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
-    """Per vertex, the smallest piece that holds it and the ``others``, at most one per block of edges."""
+    """A row per vertex and ``root`` of a piece that holds it, with the smallest of those as ``component``."""
     home = F.greatest(*(F.xxhash64(F.lit(seed), *by, end) for end in ("src", "dst")))
     placed = links.select(*by, "src", "dst", home.alias("_home"))
-    # Links that are measured to be few enough for a broadcast are merged at once, without a shuffle.
-    are_few = isinstance(links, Snapshot) and links.is_small
+    are_few = _are_few(links)
     roots = (
         (placed.coalesce(1) if are_few else rebalanced(placed, "_home"))
         # A task that is run again must cut its edges into the same blocks.
@@ -101,10 +108,15 @@ def _merge_blocks(links: DataFrame, by: Sequence[str], seed: int) -> Snapshot:
         .drop("_home")
         .mapInArrow(local_roots, links.selectExpr(*by, "src AS id", "src AS root").schema)
     )
+    by_root = Window.partitionBy("id", *by).orderBy("root")
     return snapshot(
         (roots if are_few else roots.repartition("id", *by))
-        .groupBy("id", *by)
-        .agg(F.expr("sort_array(collect_set(root)) AS roots"))
-        .selectExpr(*by, "id", "roots[0] AS component", "slice(roots, 2, size(roots)) AS others"),
-        shared=F.expr("count_if(size(others) > 0)"),
+        .distinct()
+        .withColumn("component", F.first("root").over(by_root.rowsBetween(Window.unboundedPreceding, 0))),
+        vertices=F.expr("count_if(root = component)"),
     )
+
+
+def _are_few(links: DataFrame) -> bool:
+    """Links that are measured to be few enough for a broadcast are merged at once, without a shuffle."""
+    return isinstance(links, Snapshot) and links.is_small

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +68,15 @@ def ready_for_lookup(rows: DataFrame, table: Snapshot) -> DataFrame:
     return rows if table.is_small else snapshot(rows)
 
 
+def is_adaptive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
 def rebalanced(rows: DataFrame, key: str) -> DataFrame:
-    """Gather rows by a key, leaving Spark free to split a crowded one. That takes adaptive execution."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
-        warnings.warn("spark.sql.adaptive.enabled is off, so the rows of a hub go to one task", stacklevel=2)
-        return rows.repartition(key)
-    return rows.hint("rebalance", key)
+    """Gather rows by a key, but split a crowded one. Without adaptive execution, they are read twice."""
+    if is_adaptive(rows.sparkSession):
+        return rows.hint("rebalance", key)
+    return rows.repartitionByRange(key, F.hash(*_plain_values(rows.schema)))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -131,3 +131,11 @@ def named_components(spark: SparkSession, data_dir: str) -> DataFrame:
 NAMED_COMPONENTS_SQL = sql.statement(
     sql.graph("named_edges"), sql.components(), "SELECT id, component FROM components"
 )
+
+
+def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every vertex of the contact graph by star contraction, which needs no Python in tasks."""
+    return trusswork.connected_components(contact_graph(spark, data_dir), stars=True)
+
+
+CONTACT_COMPONENTS_SQL = sql.statement(sql.graph(), sql.components(), "SELECT id, component FROM components")
