@@ -13,10 +13,11 @@ from trusswork.session import STARTUP_DEFAULTS
 
 pytest.register_assert_rewrite("tests.sql_check")
 
-# Makes tiny tables take the paths of huge ones: no broadcasts, salted keys and many partitions.
+# Makes tiny tables take the paths of huge ones: no broadcasts, salted keys, many partitions and buckets.
 AS_IF_HUGE = {
     "spark.trusswork.broadcastBytes": "0",
     "spark.trusswork.hotKeyRows": "8",
+    "spark.trusswork.bucketRows": "200",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import settings
 from tests.graphs import frame, rows
 from trusswork import ProgressMismatch
 from trusswork.plans.snapshots import snapshot
-from trusswork.sources import batch_table
+from trusswork.sources import batch_table, buckets
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.ledger import Ledger
 
@@ -47,3 +48,43 @@ def test_only_unseen_rows_are_appended_and_only_in_order(spark, tmp_path):
     assert rows(table.write_unseen(5, frame(spark, [(1, "a"), (2, "b")], LABELS))) == {(2, "b")}
     with pytest.raises(ValueError, match="cannot follow"):
         table.write(4, frame(spark, [], LABELS))
+
+
+def test_lookups_find_their_keys_in_folders_with_different_numbers_of_buckets(spark, tmp_path, monkeypatch):
+    schema = "name string, n bigint, batch bigint"
+    table, expected = BatchTable(spark, str(tmp_path), schema, key=["name", "n"]), {}
+    names = ["", "hub", "é", "😀", "it's", *map(str, range(60))]
+    batches = [[(name, n) for name in names for n in range(300 if name == "hub" else 2)]]
+    batches += [[(name, 1) for name in names[::2]] + [("hub", n) for n in range(290, 350)], [("é", 0)]]
+    with settings(spark, {"spark.trusswork.bucketRows": "32"}):
+        for number, keys in enumerate(batches):
+            table.write(number, frame(spark, [(*key, number) for key in keys], schema))
+            expected |= dict.fromkeys(keys, number)
+    expected = {(*key, number) for key, number in expected.items()}
+    assert rows(table.read()) == expected
+
+    asked = [*names[:25], "absent", None]
+    pairs = {("hub", 295), ("hub", 0), ("é", 0), ("é", 295)}
+    for most_pushed in (500, 0):
+        monkeypatch.setattr(buckets, "_MOST_PUSHED_KEYS", most_pushed)
+        by_name = table.read(matching=snapshot(frame(spark, zip(asked * 2), "name string")))
+        assert rows(by_name) == {row for row in expected if row[0] in asked}
+        by_pair = table.read(matching=snapshot(frame(spark, pairs, "name string, n int")))
+        assert rows(by_pair) == {row for row in expected if row[:2] in pairs}
+    assert rows(table.read(matching=snapshot(frame(spark, [], "name string")))) == set()
+    with pytest.raises(ValueError, match="leading columns"):
+        table.read(matching=snapshot(frame(spark, [], "n bigint")))
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "_MOST_FOLDERS", 3)
+    table = BatchTable(spark, str(tmp_path), LABELS, key=["id"])
+    table.write(0, spark.range(100).withColumn("label", F.lit("first")))
+    for batch in range(1, 7):
+        table.write(batch, frame(spark, [(batch % 4, str(batch))], LABELS), most_rows=1)
+    assert len(list(tmp_path.glob("*_recent"))) == 2 and not list(tmp_path.glob("*_whole"))
+    assert rows(table.read().where("id < 5")) == {(0, "4"), (1, "5"), (2, "6"), (3, "3"), (4, "first")}
+    assert rows(table.read(before=3).where("id < 3")) == {(0, "first"), (1, "1"), (2, "2")}
+
+    table.write(7, frame(spark, [(9, "only")], LABELS), replace=True)
+    assert 7 in table and rows(table.read()) == {(9, "only")}

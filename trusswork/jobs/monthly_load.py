@@ -13,7 +13,7 @@ from trusswork.operators.edges import simplify
 from trusswork.operators.incidence import ENDS
 from trusswork.operators.triangles import triangles_through
 from trusswork.plans.joins import union_all
-from trusswork.plans.snapshots import measured, scratch_path, scratch_scope
+from trusswork.plans.snapshots import scratch_path, scratch_scope
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.ledger import Ledger
 from trusswork.sources.tables import id_fields
@@ -69,7 +69,7 @@ class MonthlyGraph:
 
     def _load_month(self, first_day: int, records: DataFrame) -> None:
         """The number of the month's first day serves as the number of its batch."""
-        new_edges = measured(self.edges.write_unseen(first_day, simplify(records)))
+        new_edges = self.edges.write_unseen(first_day, simplify(records))
         new_vertices = self.vertices.write_unseen(first_day, ENDS.explode(new_edges).select("id").distinct())
         graph = self.edges.read()
         counted = [

@@ -30,7 +30,7 @@ BROADCAST_BYTES_SETTING = "spark.trusswork.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Vertex ids rarely repeat within a file, so trying to build dictionaries of them only costs time.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -73,9 +73,13 @@ class Snapshot(ClassicDataFrame):
         """Pick, rename or regroup columns, given as SQL. The measured size remains an upper bound."""
         return Snapshot(self.selectExpr(*columns), self.paths, self.metrics)
 
-    def narrow(self, condition: str) -> Snapshot:
-        """Keep some rows without writing them. The measured size and count become upper bounds."""
-        return Snapshot(self.where(condition), self.paths, self.metrics)
+    def narrow(self, condition: str, counted_as: str = "row_count") -> Snapshot:
+        """Keep some rows without writing them. The measured size and count become upper bounds.
+
+        The count stays exact if ``counted_as`` names a metric that has counted just these rows.
+        """
+        metrics = self.metrics | {"row_count": self.metrics[counted_as]}
+        return Snapshot(self.where(condition), self.paths, metrics)
 
     def derive(self, frame: DataFrame, growth: int = 1) -> Snapshot:
         """Take a snapshot of ``frame``, which has at most ``growth`` times this table's rows and bytes.
@@ -107,11 +111,17 @@ def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:
     if isinstance(frame, Snapshot) and not metrics:
         return frame
     path = scratch_path(frame.sparkSession)
-    observation = Observation()
-    frame.observe(observation, *_measures(frame, metrics)).write.options(**_WRITE_OPTIONS).parquet(path)
+    watched, observation = observed(frame, **metrics)
+    watched.write.options(**WRITE_OPTIONS).parquet(path)
     return _read_back(frame, [path], observation.get)
 
 
+def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the size of ``frame`` and further aggregates taken when it is computed."""
+    observation = Observation()
+    return frame.observe(observation, *_measures(frame, metrics)), observation
+
+
 def settled(frame: DataFrame, **metrics: Column) -> Snapshot:
     """Take a snapshot and free the shuffle files behind it at once, for steps that shuffle much."""
     with session_setting(frame.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
@@ -127,8 +137,13 @@ def combine(parts: Sequence[Snapshot]) -> Snapshot:
     """Read snapshots that were written with one schema as a single table."""
     if len(parts) == 1:
         return parts[0]
-    totals = {name: sum(part.metrics[name] for part in parts) for name in _SIZES}
-    return _read_back(parts[0], [path for part in parts for path in part.paths], totals)
+    paths = [path for part in parts for path in part.paths]
+    return _read_back(parts[0], paths, total_size([part.metrics for part in parts]))
+
+
+def total_size(metrics: Sequence[Mapping[str, Any]]) -> dict[str, int]:
+    """The rows and bytes of several measured tables together."""
+    return {name: sum(table[name] for table in metrics) for name in _SIZES}
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.snapshots import Snapshot, snapshot, total_size
+from trusswork.sources.buckets import BucketedFolder, Selection, buckets_for
 from trusswork.sources.ledger import Ledger
 
-_ADDED, _WHOLE = "added", "whole"
+# A folder holds one batch, all batches since the oldest live folder, or the entire table.
+_ADDED, _RECENT, _WHOLE = "added", "recent", "whole"
 _MOST_FOLDERS = 64
+# The oldest folder is rewritten only once the later ones have this share of its rows.
+_REWRITE_SHARE = 0.25
 
 
 class BatchTable:
     """A table that numbered batches add to, where writing a batch again changes nothing.
 
-    A batch costs only its own rows. With a ``key``, a row replaces those of earlier batches that
-    have the same key. Once there are many batches, they are folded into one copy of the whole table.
+    A batch costs only its own rows. With a ``key``, a row replaces those of earlier batches that have
+    the same key, and rows lie in buckets by the key's first column, so that a lookup reads only those
+    of its keys. Once there are many batches, they are folded into one folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
@@ -30,74 +36,143 @@ class BatchTable:
         self._key = list(key)
 
     def __contains__(self, batch: int) -> bool:
-        return _name(batch, _ADDED) in self._ledger
-
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch, unless it is stored already, and return what is stored."""
-        if batch in self:
-            return self.read_batch(batch)
-        live = self._live()
-        if live and batch < max(live):
-            raise ValueError(f"batch {batch} cannot follow batch {max(live)} in {self._ledger.path}")
-        stored = self._store(batch, _ADDED, rows)
-        if len(live) >= _MOST_FOLDERS:
-            self.compact()
-        return stored
-
-    def write_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
+        return self._entry(batch) is not None
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The number of the last stored batch, or of the last one ``before`` another."""
+        return max(self._live(before), default=None)
+
+    def write(
+        self,
+        batch: int,
+        rows: DataFrame,
+        most_rows: int | None = None,
+        replace: bool = False,
+        **metrics: Column,
+    ) -> Snapshot:
+        """Store the rows of a batch, unless it is stored already, and return what is stored.
+
+        ``most_rows`` spares counting the rows first. With ``replace``, they take the place of all earlier
+        ones. ``metrics`` are numeric aggregates to keep with the batch.
+        """
+        if batch not in self:
+            live = self._live()
+            if live and batch < max(live):
+                raise ValueError(f"batch {batch} cannot follow batch {max(live)} in {self._ledger.path}")
+            self._store(batch, _WHOLE if replace else _ADDED, rows, most_rows, **metrics)
+            if len(live) >= _MOST_FOLDERS and not replace:
+                self._fold()
+        return self.read_batch(batch)
+
+    def write_unseen(self, batch: int, rows: DataFrame) -> Snapshot:
         """Like :meth:`write`, but only for the rows that no earlier batch holds.
 
         The stored table is first narrowed to the batch, so a small batch doesn't get it shuffled.
         """
         rows = snapshot(rows)
         seen = self.read(before=batch).join(rows.sized_for_join(), self._columns, "left_semi")
-        return self.write(batch, rows.join(seen, self._columns, "left_anti"))
+        return self.write(batch, rows.join(seen, self._columns, "left_anti"), rows.row_count)
 
-    def accumulate(self, batch: int, rows: DataFrame, **folds: Callable[[str], Column]) -> DataFrame:
+    def accumulate(self, batch: int, rows: DataFrame, **folds: Callable[[str], Column]) -> Snapshot:
         """Like :meth:`write`, but first fold each row into the stored one of its key, column by column."""
         rows = snapshot(rows)
         both = rows.unionByName(self.read(before=batch, matching=rows)).groupBy(*self._key)
-        return self.write(batch, both.agg(*(fold(name).alias(name) for name, fold in folds.items())))
+        folded = both.agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        return self.write(batch, folded, rows.row_count)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._ledger.read(_name(batch, _ADDED)).drop("_batch")
+    def read_batch(self, batch: int) -> Snapshot:
+        """The rows that one batch wrote, with their metrics."""
+        if (name := self._entry(batch)) is None:
+            raise KeyError(f"{self._ledger.path} holds no batch {batch}")
+        folder = BucketedFolder(*self._ledger.entry(name))
+        rows = Selection().read(self._spark, [folder], self._schema)
+        return Snapshot(rows.drop("_batch"), [], folder.metrics)
 
     def read(self, before: int | None = None, matching: Snapshot | None = None) -> DataFrame:
-        """The current rows, or those as of just ``before`` a batch, optionally only some keys."""
-        folders = list(self._live(before).values())
+        """The current rows, or those as of just ``before`` a batch.
 
-        def scan(paths: Sequence[str]) -> DataFrame:
-            rows = self._spark.read.schema(self._schema).parquet(*paths)
-            return rows if matching is None else rows.join(matching.sized_for_join(), self._key, "left_semi")
-
-        if not self._key or len(folders) < 2:
-            return scan(folders).select(*self._columns)
-        # The oldest folder tends to hold nearly everything, and this way it need not be shuffled.
-        updates = scan(folders[1:])
-        latest = updates.groupBy(*self._key).agg(F.max_by(F.struct(*self._columns), "_batch").alias("row"))
-        untouched = scan(folders[:1]).join(updates, self._key, "left_anti")
-        return untouched.select(*self._columns).unionByName(latest.select("row.*"))
+        ``matching`` keeps only the rows of some keys. It may lack the key's later columns.
+        """
+        return self._merged(list(self._live(before).values()), matching)
 
     def compact(self) -> None:
         """Store the current rows as one table, so that reading them needs no earlier batch."""
         if live := self._live():
-            self._store(max(live), _WHOLE, self.read())
+            self._store(max(live), _WHOLE, self.read(), _row_count(list(live.values())))
 
-    def _store(self, batch: int, kind: str, rows: DataFrame) -> DataFrame:
+    def _fold(self) -> None:
+        """Reduce the folders to one or two. A run of small batches leaves a large table as it is."""
+        live = self._live()
+        oldest, *later = live.values()
+        if _row_count(later) >= _REWRITE_SHARE * _row_count([oldest]):
+            self.compact()
+        else:
+            self._store(max(live), _RECENT, self._merged(later), _row_count(later), since=F.lit(min(live)))
+
+    def _merged(self, folders: Sequence[BucketedFolder], matching: Snapshot | None = None) -> DataFrame:
+        selection, on = Selection(), []
+        if matching is not None:
+            on = [name for name in self._key if name in matching.columns]
+            if not on or on != self._key[: len(on)]:
+                raise ValueError(f"{matching.columns} are not leading columns of the key {self._key}")
+            # A bucket depends on the type of a value as well.
+            casts = (f"CAST({name} AS {self._schema[name].dataType.simpleString()}) AS {name}" for name in on)
+            matching = matching.project(*casts)
+            selection = Selection.of(matching, folders)
+
+        def scan(chosen: Sequence[BucketedFolder]) -> DataFrame:
+            rows = selection.read(self._spark, chosen, self._schema)
+            if on and on != self._key:
+                return lookup_join(rows, matching, on, "left_semi")
+            return rows.join(matching.sized_for_join(), on, "left_semi") if on else rows
+
+        def newest(rows: DataFrame) -> DataFrame:
+            row = F.max_by(F.struct(*self._columns), "_batch").alias("row")
+            return rows.groupBy(*self._key).agg(row).select("row.*")
+
+        if not self._key or len(folders) < 2:
+            return scan(folders).select(*self._columns)
+        # The oldest folder tends to hold nearly everything, and this way it need not be shuffled.
+        updates = Snapshot(scan(folders[1:]), [], total_size([folder.metrics for folder in folders[1:]]))
+        untouched = scan(folders[:1]).join(updates.sized_for_join(), self._key, "left_anti")
+        return untouched.select(*self._columns).unionByName(
+            updates.select(*self._columns) if len(folders) == 2 else newest(updates)
+        )
+
+    def _store(
+        self, batch: int, kind: str, rows: DataFrame, most_rows: int | None, **metrics: Column
+    ) -> None:
+        if self._key and most_rows is None:
+            rows = snapshot(rows)
+            most_rows = rows.row_count
+        buckets = buckets_for(self._spark, most_rows) if self._key else 1
         stamped = rows.select(*self._columns, F.lit(batch).alias("_batch")).to(self._schema)
-        return self._ledger.write(_name(batch, kind), stamped).drop("_batch")
-
-    def _live(self, before: int | None = None) -> dict[int, str]:
-        """The folders from the latest whole copy onwards, by batch. Older ones are not looked into."""
-        folders = {}
-        for name, folder in self._ledger.newest_first(None if before is None else _name(before, "")):
-            batch, kind = name.split("_")
-            folders[int(batch)] = folder
-            if kind == _WHOLE:
+        self._ledger.record(
+            _name(batch, kind),
+            lambda path: BucketedFolder.write(stamped, path, self._key, buckets, **metrics).metrics,
+        )
+
+    def _entry(self, batch: int) -> str | None:
+        names = (_name(batch, kind) for kind in (_ADDED, _WHOLE))
+        return next((name for name in names if name in self._ledger), None)
+
+    def _live(self, before: int | None = None) -> dict[int, BucketedFolder]:
+        """The folders that make up the table, by batch. Those that have been folded are passed over."""
+        folders, covered_after = {}, None
+        for name, _ in self._ledger.newest_first(None if before is None else _name(before, "")):
+            number, kind = name.split("_")
+            folders[int(number)] = BucketedFolder(*self._ledger.entry(name))
+            if kind != _ADDED:
+                covered_after = folders[int(number)].metrics.get("since")
                 break
+        if covered_after is not None:
+            folders |= self._live(before=covered_after + 1)
         return dict(sorted(folders.items()))
 
 
 def _name(batch: int, kind: str) -> str:
     return f"{batch:012d}_{kind}"
+
+
+def _row_count(folders: Sequence[BucketedFolder]) -> int:
+    return sum(folder.metrics["row_count"] for folder in folders)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,6 +40,21 @@ class Folder:
         """Create an empty file in this folder."""
         self._files.createNewFile(self._new_path(self._path, name))
 
+    def write_json(self, name: str, value: Any) -> None:
+        """Create a small file in this folder."""
+        stream = self._files.create(self._new_path(self._path, name), False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def read_json(self, name: str) -> Any:
+        stream = self._files.open(self._new_path(self._path, name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")

@@ -5,14 +5,15 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trusswork.errors import ProgressMismatch
 from trusswork.sources.folders import Folder
 
-_COMPLETE = "_COMPLETE"
+_COMPLETE, _NOTES = "_COMPLETE", "_notes.json"
 
 
 class Ledger:
@@ -26,6 +27,9 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        # What is complete never changes, so it is looked up only once.
+        self._folders: dict[str, str] = {}
+        self._notes: dict[str, Mapping[str, Any]] = {}
 
     def completed(self) -> dict[str, str]:
         """Map the name of each complete table to its folder, in order of name."""
@@ -43,10 +47,24 @@ class Ledger:
         return self._folder(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        folder = self._folder(name)
-        if folder is None:
-            raise KeyError(f"{self.path} holds no complete table {name!r}")
-        return self.spark.read.parquet(folder)
+        return self.spark.read.parquet(self._complete_folder(name))
+
+    def entry(self, name: str) -> tuple[str, Mapping[str, Any]]:
+        """The folder of a table, and the notes with which it was recorded."""
+        folder = self._complete_folder(name)
+        if name not in self._notes:
+            self._notes[name] = Folder(self.spark, folder).read_json(_NOTES)
+        return folder, self._notes[name]
+
+    def record(self, name: str, save: Callable[[str], Mapping[str, Any] | None]) -> None:
+        """Unless ``name`` is complete, have ``save`` fill a new folder, and keep the notes it returns."""
+        if name in self:
+            return
+        path = f"{self.path}/{name}/{uuid.uuid4().hex}"
+        folder, notes = Folder(self.spark, path), save(path)
+        if notes is not None:
+            folder.write_json(_NOTES, notes)
+        folder.touch(_COMPLETE)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Save ``frame`` unless ``name`` is already complete, and return the stored table."""
@@ -57,10 +75,8 @@ class Ledger:
         if name in self:
             return self.read(name)
         frame = build()
-        folder = f"{self.path}/{name}/{uuid.uuid4().hex}"
-        frame.write.parquet(folder)
-        Folder(self.spark, folder).touch(_COMPLETE)
-        return self.spark.read.schema(frame.schema).parquet(folder)
+        self.record(name, frame.write.parquet)
+        return self.spark.read.schema(frame.schema).parquet(self._complete_folder(name))
 
     def claim(self, **settings: object) -> str:
         """Tie the ledger to these settings and return their digest.
@@ -75,5 +91,12 @@ class Ledger:
         return digest
 
     def _folder(self, name: str) -> str | None:
-        markers = Folder(self.spark, self.path).find(f"{name}/*/{_COMPLETE}")
-        return markers[-1].rpartition("/")[0] if markers else None
+        if name not in self._folders:
+            if markers := Folder(self.spark, self.path).find(f"{name}/*/{_COMPLETE}"):
+                self._folders[name] = markers[-1].rpartition("/")[0]
+        return self._folders.get(name)
+
+    def _complete_folder(self, name: str) -> str:
+        if (folder := self._folder(name)) is None:
+            raise KeyError(f"{self.path} holds no complete table {name!r}")
+        return folder
