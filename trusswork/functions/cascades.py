@@ -1,7 +1,9 @@
-"""Playing through all pruning rounds of a self-contained region inside one task."""
+"""Playing through all pruning rounds of a region, or of one part of it, inside a task."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,41 +21,86 @@ def play_rounds(rows: pa.Table, by: list[str]) -> pa.Table:
     key, layouts = [*by, "a", "b"], [[*by, *side] for side in ("ab", "ac", "bc")]
     ranks = dense_ranks(pa.concat_arrays([stacked(edges, [key], key), stacked(triangles, layouts, key)]))
     listed, sides = ranks[: len(edges)], ranks[len(edges) :]
+    rounds, strength = _unravel(edges, listed, sides, np.zeros(len(ranks), dtype=np.int32))
+
+    fates = edges.select(key).rename_columns([*by, "src", "dst"])
+    fates = fates.append_column("round", [rounds[listed]]).append_column("strength", [strength[listed]])
+    return fates.filter(rounds[listed] > 0)
+
+
+def play_parts(batches: Iterable[pa.RecordBatch], borders_only: bool) -> Iterator[pa.RecordBatch]:
+    """Play each row, which is a part with lists of numbered ``edges`` and of ``triangles`` on them.
+
+    An edge without a ``minimum`` is another part's, and falls only if ``falls`` gives it a round. Returns
+    ``(id, round, strength)`` for the own edges that fall, or just ``(part, id, round)`` for ``watchers``.
+    """
+    for part in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        edges, triangles, falls, watchers = (
+            pa.Table.from_struct_array(part[name].flatten())
+            for name in ("edges", "triangles", "falls", "watchers")
+        )
+        edges = edges.sort_by("id")
+        ids = edges["id"].to_numpy()
+        # All sides without a number share the place after the last edge.
+        numbers = np.concatenate([side.fill_null(ids[-1] + 1) for side in triangles.columns])
+        due = np.zeros(len(ids) + 1, dtype=np.int32)
+        due[np.searchsorted(ids, falls["id"])] = falls["round"]
+        rounds, strength = _unravel(edges, np.arange(len(ids)), np.searchsorted(ids, numbers), due)
 
-    minimum, probability = np.full(len(ranks), -np.inf), np.ones(len(ranks))
-    minimum[listed] = edges["minimum"]
-    if uncertain := "probability" in rows.column_names:
+        if borders_only:
+            watched = rounds[np.searchsorted(ids, watchers["id"])]
+            mail = watchers.select(["part", "id"]).append_column("round", [watched])
+            yield from mail.filter(watched > 0).to_batches()
+        else:
+            own = np.flatnonzero((rounds > 0) & (due == 0))
+            yield pa.record_batch({"id": ids[own], "round": rounds[own], "strength": strength[own]})
+
+
+def _unravel(
+    edges: pa.Table, listed: np.ndarray, sides: np.ndarray, due: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The round in which each edge falls, or 0, and its strength then.
+
+    Edges go by their places in ``due``, which may name a round in which one falls whatever its strength.
+    ``listed`` has the places of the ``edges``, and ``sides`` all first, all second and all third sides.
+    """
+    size, triangles = len(due), len(sides) // 3
+    minimum, probability = np.full(size, -np.inf), np.ones(size)
+    minimum[listed] = edges["minimum"].cast(pa.float64(), safe=False).fill_null(-np.inf)
+    if uncertain := "probability" in edges.column_names:
         probability[listed] = edges["probability"]
-    closes = np.roll(probability[sides], len(triangles)) * np.roll(probability[sides], -len(triangles))
-    support, by_edge = np.bincount(sides, minlength=len(ranks)), np.argsort(sides)
-    counts, ends, standing = support.copy(), np.cumsum(support), np.ones(len(triangles), dtype=bool)
+    closes = np.roll(probability[sides], triangles) * np.roll(probability[sides], -triangles)
+    support, by_edge = np.bincount(sides, minlength=size), np.argsort(sides)
+    counts, ends, standing = support.copy(), np.cumsum(support), np.ones(triangles, dtype=bool)
 
     def incidences(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the standing triangles on some edges: which of the edges, and its place in ``sides``."""
         owners = np.repeat(np.arange(len(parts)), counts[parts])
         places = by_edge[(ends[parts] - np.cumsum(counts[parts]))[owners] + np.arange(len(owners))]
-        stands = standing[places % len(triangles)]
+        stands = standing[places % triangles]
         return owners[stands], places[stands]
 
-    rounds, strength = np.zeros(len(ranks), dtype=np.int32), np.zeros(len(ranks))
+    waiting = np.argsort(due)[np.count_nonzero(due == 0) :]
+    times = due[waiting]
+    rounds, strength = np.zeros(size, dtype=np.int32), np.zeros(size)
     shaken, number = listed, 0
-    while len(shaken):
+    while len(shaken) or len(waiting):
+        number = number + 1 if len(shaken) else int(times[0])
         if uncertain:
             owners, places = incidences(shaken)
             strength[shaken] = probability[shaken] * _chance_of_two(owners, closes[places], len(shaken))
         else:
             strength[shaken] = support[shaken]
-        falling = shaken[strength[shaken] < minimum[shaken]]
-        rounds[falling] = number = number + 1
-        broken = np.unique(incidences(falling)[1] % len(triangles))
+        forced = np.searchsorted(times, np.int32(number), "right")
+        falling = np.concatenate([shaken[strength[shaken] < minimum[shaken]], waiting[:forced]])
+        waiting, times = waiting[forced:], times[forced:]
+        rounds[falling] = number
+        broken = np.unique(incidences(falling)[1] % triangles)
         standing[broken] = False
         hit, losses = np.unique(sides.reshape(3, -1)[:, broken], return_counts=True)
         support[hit] -= losses
         shaken = hit[rounds[hit] == 0]
-
-    fates = edges.select(key).rename_columns([*by, "src", "dst"])
-    fates = fates.append_column("round", [rounds[listed]]).append_column("strength", [strength[listed]])
-    return fates.filter(rounds[listed] > 0)
+    return rounds, strength
 
 
 def _chance_of_two(owners: np.ndarray, chances: np.ndarray, size: int) -> np.ndarray:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from trusswork.functions.bounds import Scale, local_bounds
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import Incidence
+from trusswork.operators.locality import locality_parts
 from trusswork.plans.joins import lookup_join, rebalanced, union_all
 from trusswork.plans.snapshots import Snapshot, measured, snapshot
 
@@ -171,18 +172,24 @@ class Decomposition:
         return cells.selectExpr(*self.by, *self.shape.columns, home, level)
 
     def _in_merged_homes(self) -> DataFrame:
-        """The open cells, with one home for each linked set of homes that isn't too large for it."""
+        """The open cells, with one home for each linked set of homes, or for each part of a large set."""
         cells = self.open_cells
-        links = (
+        links = snapshot(
             self.shape.explode(cells, *self.by, "home")
             .groupBy(*self._key)
             .agg(F.min("home").alias("one"), F.max("home").alias("other"), F.count("*").alias("cells"))
             .where(f"one < other AND cells <= {_MOST_GATHERED_CELLS}")
+            .selectExpr("one AS src", "other AS dst")
         )
-        sets = connected_components(links.selectExpr("one AS src", "other AS dst")).toDF("home", "merged")
-        counted = sets.join(cells.groupBy("home").count(), "home")
-        sizes = counted.groupBy("merged").agg(F.sum("count").alias("cells"))
-        merges = lookup_join(sets, sizes.where(f"cells <= {_MOST_MERGED_CELLS}"), ["merged"], "left_semi")
+        weights = cells.groupBy(F.col("home").alias("id")).agg(F.count("*").alias("weight"))
+        homes = snapshot(connected_components(links).join(weights, "id"))
+        sizes = homes.groupBy("component").agg(F.sum("weight").alias("cells"))
+        large = snapshot(sizes.where(f"cells > {_MOST_MERGED_CELLS}").drop("cells"))
+        merges = homes.project("id AS home", "component AS merged")
+        if large.row_count:
+            crowded, others = (lookup_join(homes, large, ["component"], how) for how in ("semi", "anti"))
+            parts = locality_parts(crowded.select("id", "weight"), links, _MOST_MERGED_CELLS)
+            merges = others.select("id", "component").union(parts).toDF("home", "merged")
         return lookup_join(cells, merges, ["home"], "left").withColumn("home", F.coalesce("merged", "home"))
 
     def _ratings(self, cells: DataFrame, floors: DataFrame, by_level: bool) -> DataFrame:

@@ -2,7 +2,9 @@
 
 An edge is *tight* if it has no triangle to spare. Two tight sides of one triangle stand and fall
 together, and so does every set of tight edges that is linked in this way. In a mesh such a *unit*
-can be enormous, and would come apart only bit by bit, so doomed units are dropped whole.
+can be enormous, and would come apart only bit by bit, so doomed units are dropped whole. A mesh with
+triangles to spare has no such units. If pruning still drags on, all remaining rounds are therefore
+played out in regions and parts, as :mod:`trusswork.operators.rounds` does.
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.levels import Decomposition
 from trusswork.operators.peeling import Subgraph
+from trusswork.operators.rounds import fallen_edges
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import snapshot
 
 # Finding the units costs about as much as several passes, so it waits until pruning drags on.
 _PASSES_BEFORE_SHORTCUT = 8
+_PASSES_BEFORE_PLAYING_OUT = 11
 
 
 def new_pruning(min_support: int, by: Sequence[str] = (), keep_triangles: bool = False) -> Decomposition:
@@ -51,6 +55,10 @@ def prune_further(pruning: Decomposition) -> Decomposition:
     graph = Subgraph(pruning.open_cells, by=pruning.by)
     if len(pruning.passes) % _PASSES_BEFORE_SHORTCUT == 0:
         graph = graph.without(_doomed_edges(graph, pruning.floors, pruning.scale.lowest))
+    elif len(pruning.passes) == _PASSES_BEFORE_PLAYING_OUT:
+        unproved = graph.edges.join(pruning.floors, [*graph.by, "src", "dst"], "left_anti")
+        in_doubt = Subgraph(pruning.open_cells.project(*graph.by, "a", "b", "c"), unproved, graph.by)
+        graph = graph.without(fallen_edges(in_doubt, pruning.scale.lowest))
     return pruning.narrow(graph.triangles, pruning.floors)
 
 

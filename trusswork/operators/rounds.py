@@ -2,8 +2,8 @@
 
 Edges in doubt affect each other only through shared triangles. The first rounds run over the whole
 graph and break it into small regions that have no such link, and a task then plays through all
-remaining rounds of many regions at once. Only a region too large for a task goes on round by round.
-The rounds are the same wherever they are played.
+remaining rounds of many regions at once. A region that stays too large for a task is cut into parts by
+:mod:`trusswork.operators.borders`. The rounds are the same wherever they are played.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.functions.cascades import play_rounds
+from trusswork.operators.borders import play_in_parts
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph, peel_rounds
@@ -23,6 +24,8 @@ from trusswork.plans.snapshots import Snapshot, snapshot
 
 # Finding the regions costs as much as a few rounds. It is tried after these, and then ever more rarely.
 _ROUNDS_BEFORE_SPLITTING = 4
+# Cutting a region into parts costs more again, so it first gets a chance to fall apart by itself.
+_ROUNDS_BEFORE_CUTTING = 8
 _MOST_REGION_ROWS = 1_000_000
 _LOT_ROWS = 250_000
 
@@ -44,6 +47,10 @@ def fallen_edges(
         if played:
             lots, graph = _split(graph)
             fallen.append(_finish(lots, graph, minimum, played))
+        if played >= _ROUNDS_BEFORE_CUTTING and not graph.listed.isEmpty():
+            if (fates := play_in_parts(graph, minimum, _MOST_REGION_ROWS)) is not None:
+                fallen.append(fates.withColumn("round", F.col("round") + played))
+                break
         planned = played + max(played, _ROUNDS_BEFORE_SPLITTING)
         planned = planned if max_rounds is None else max(1, min(planned, max_rounds + 1))
         for pruning in itertools.islice(peel_rounds(graph, minimum, strength), planned - played):
