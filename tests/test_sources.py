@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 import trusswork
+from tests.conftest import settings
 from tests.graphs import frame, row_counts, rows
 
 TEXT_LINES = {
@@ -76,10 +77,31 @@ def test_csv_ends_are_found_by_name(spark, tmp_path):
         trusswork.read_edges(spark, folder, "csv", ";")
 
 
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
-    folder = folder_with(tmp_path, one="source,target,note\na,b,hi\n", two="note,source,target\nhi,c,d\n")
-    with pytest.raises(ValueError, match="different headers"):
-        trusswork.read_edges(spark, folder, "csv", src="source", dst="target")
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, either_size):
+    files = {
+        "one": "source,target,note\na,b,hi\n",
+        "two 50%": "\n\nnote,source,target\nhi,c,d\nnote,source,target\nsource,target,note\n",
+        "three": '\ufeff"target",x,y,source\r\nf,,"1,2",e\r\nshort\r\n',
+        "long": "target,source\n" + "".join(f"{n},x\n" for n in range(3000)),
+        "empty": "",
+    }
+    expected = {("a", "b"), ("c", "d"), ("target", "note"), ("e", "f"), (None, "short")}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        edges = trusswork.read_edges(spark, folder_with(tmp_path, **files), "csv", src="source", dst="target")
+        assert rows(edges) == expected | {("x", str(n)) for n in range(3000)}
+
+
+def test_a_given_header_serves_the_files_without_one_unless_it_is_enforced(spark, tmp_path):
+    folder = folder_with(tmp_path, bare="a,b\nsrc,dst\n", turned="dst,src\nd,c\n")
+    with pytest.raises(ValueError, match="not in the header of .*bare"):
+        trusswork.read_edges(spark, folder, "csv")
+    assert rows(trusswork.read_edges(spark, folder, "csv", header=["src", "dst"])) == {("a", "b"), ("c", "d")}
+    enforced = trusswork.read_edges(spark, folder, "csv", header=["src", "dst"], enforce_header=True)
+    assert rows(enforced) == {("a", "b"), ("dst", "src"), ("d", "c")}
+
+
+def test_a_folder_of_empty_csv_files_has_no_edges(spark, tmp_path):
+    assert rows(trusswork.read_edges(spark, folder_with(tmp_path, nothing="\n"), "csv")) == set()
 
 
 def awkward_names(alphabet: str) -> set[tuple[str, str]]:

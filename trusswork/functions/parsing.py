@@ -35,11 +35,15 @@ def is_valid_csv(line: Column, sep: str = ",") -> Column:
     return line.rlike(rf"\A{field}(?:{literal_pattern(sep)}{field})*+\z")
 
 
-def csv_field(line: Column, position: int, sep: str = ",") -> Column:
-    """The unquoted field at a position from 0 in a valid CSV line, or an empty string if missing."""
-    field = _csv_field(sep)
-    raw = F.regexp_extract(line, rf"\A(?:{field}{literal_pattern(sep)}){{{position}}}+({field})", 1)
-    return F.replace(F.regexp_replace(raw, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+def csv_fields(line: Column, sep: str = ",") -> Column:
+    """The fields of a CSV line with their quotes, or null if its quoting is broken."""
+    pattern = F.lit(f"({_csv_field(sep)}){literal_pattern(sep)}")
+    return F.when(is_valid_csv(line, sep), F.regexp_extract_all(F.concat(line, F.lit(sep)), pattern))
+
+
+def unquoted(field: Column) -> Column:
+    """The value of a CSV field."""
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
 def literal_pattern(text: str) -> str:

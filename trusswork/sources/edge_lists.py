@@ -6,7 +6,6 @@ aside before :func:`trusswork.simplify` drops them.
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 
 from trusswork.functions import parsing
 from trusswork.operators.edges import select_ends
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.snapshots import snapshot
 from trusswork.sources.tables import ID_TYPES
 
 FORMATS = ("text", "csv", "parquet")
@@ -31,6 +32,7 @@ def read_edges(
     dst: str = "dst",
     id_type: str | None = None,
     header: Sequence[str] | None = None,
+    enforce_header: bool = False,
 ) -> DataFrame:
     """Load a file or folder of edges, keeping loops, repeats and direction.
 
@@ -39,8 +41,10 @@ def read_edges(
         comments are skipped and further fields ignored. Ids are ``long`` by default.
     ``csv``
         One record per line with RFC 4180 quoting. ``src`` and ``dst`` name columns of the header,
-        which is the first line of every file. Files that differ in it are refused, unless the columns
-        are given as ``header``. Ids are ``string`` by default.
+        which is the first line of each file, so files may differ in their columns. A file whose first
+        line doesn't name both ends is refused, unless ``header`` gives the columns of such files. With
+        ``enforce_header`` those hold for all files, which spares a pass over them. Lines that equal
+        their file's header are skipped. Ids are ``string`` by default.
     ``parquet``
         ``src`` and ``dst`` name two integer or two string columns.
     """
@@ -48,7 +52,7 @@ def read_edges(
         lines = spark.read.options(**TEXT_OPTIONS).text(path)
         return parse_text_lines(lines, sep=sep, id_type=id_type or "long").select("src", "dst")
     if format == "csv":
-        return _read_csv(spark, path, sep or ",", (src, dst), id_type or "string", header)
+        return _read_csv(spark, path, sep or ",", (src, dst), id_type or "string", header, enforce_header)
     if format == "parquet":
         return select_ends(spark.read.parquet(path), src, dst)
     raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
@@ -69,34 +73,55 @@ def parse_text_lines(
 
 
 def _read_csv(
-    spark: SparkSession, path: str, sep: str, ends: Sequence[str], id_type: str, header: Sequence[str] | None
+    spark: SparkSession,
+    path: str,
+    sep: str,
+    ends: Sequence[str],
+    id_type: str,
+    header: Sequence[str] | None,
+    enforce_header: bool,
 ) -> DataFrame:
     # Spark's CSV reader repairs broken quoting, which would invent vertices. Lines are checked here.
     if len(sep) != 1 or sep == '"':
         raise ValueError(f"a CSV separator must be one character other than a quote, not {sep!r}")
+    if (header or enforce_header) and (missing := [name for name in ends if name not in (header or ())]):
+        raise ValueError(f"end columns {missing} are not in the header {header}")
     line = F.col("value")
     lines = spark.read.option("recursiveFileLookup", "true").text(path).where(line != "")
-    header_line = sep.join(header) if header else _shared_first_line(lines, path) or sep.join(ends)
-    names = next(csv.reader([header_line], delimiter=sep))
-    missing = [name for name in ends if name not in names]
-    if missing:
-        raise ValueError(f"end columns {missing} are not in the header {names}")
-
-    unless_broken = F.when(parsing.is_valid_csv(line, sep), line)
-    records = lines.where(line != header_line).select(unless_broken.alias("value"))
-    fields = (parsing.csv_field(line, names.index(name), sep) for name in ends)
-    return records.select(*(_vertex_id(field, id_type) for field in fields)).toDF("src", "dst")
-
-
-def _shared_first_line(lines: DataFrame, path: str) -> str | None:
-    openings = lines.where("_metadata.file_block_start = 0").selectExpr(
-        "_metadata.file_path", "value", "monotonically_increasing_id() AS place"
+    given = _layout(F.lit(sep.join(header)), [F.lit(header.index(name)) for name in ends]) if header else None
+    lines = lines.withColumn("layout", given) if enforce_header else _with_layouts(lines, sep, ends, given)
+
+    records = lines.where(line != F.col("layout.line")).withColumn("fields", parsing.csv_fields(line, sep))
+    fields = {end: parsing.unquoted(F.get("fields", F.col("layout")[end])) for end in ("src", "dst")}
+    return records.select(*(_vertex_id(field, id_type).alias(end) for end, field in fields.items()))
+
+
+def _with_layouts(lines: DataFrame, sep: str, ends: Sequence[str], fallback: Column | None) -> DataFrame:
+    """Give each line the ``layout`` that its file's first line declares. Files that agree need no join."""
+    lines = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_block_start")
+    openings = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    firsts = openings.groupBy("file_path").agg(F.min_by("value", "place").alias("line"))
+    names = F.transform(parsing.csv_fields(F.col("line"), sep), parsing.unquoted)
+    places = [F.array_position(names, name) - 1 for name in ends]
+    declared = F.when(F.least(*places) >= 0, _layout(F.col("line"), places)).otherwise(fallback)
+    files = snapshot(
+        firsts.select("file_path", declared.alias("layout")),
+        unusable=F.expr("min(if(layout IS NULL, file_path, NULL))"),
+        lowest=F.min("layout"),
+        highest=F.max("layout"),
     )
-    firsts = openings.groupBy("file_path").agg(F.min_by("value", "place").alias("line")).select("line")
-    found = sorted(row.line for row in firsts.distinct().take(2))
-    if len(found) > 1:
-        raise ValueError(f"the files in {path} have different headers, such as {found}; read them apart")
-    return found[0] if found else None
+    if files.metrics["unusable"]:
+        raise ValueError(f"end columns {list(ends)} are not in the header of {files.metrics['unusable']}")
+    if (shared := files.metrics["lowest"]) and shared == files.metrics["highest"]:
+        header_line, *places = map(F.lit, shared)
+        return lines.withColumn("layout", _layout(header_line, places))
+    return lookup_join(lines, files, ["file_path"])
+
+
+def _layout(header_line: Column, places: Sequence[Column]) -> Column:
+    """A header line, and the places of both ends among the fields."""
+    src, dst = (place.cast("int") for place in places)
+    return F.struct(header_line.alias("line"), src.alias("src"), dst.alias("dst"))
 
 
 def _vertex_id(field: Column, id_type: str) -> Column:
