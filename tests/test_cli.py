@@ -1,7 +1,7 @@
 import pytest
 
 from tests.graphs import clique, rows
-from trusswork import cli, session
+from trusswork import cli, read_result, session
 from trusswork.streaming.edges import EdgeCollector
 
 
@@ -68,3 +68,14 @@ def test_an_index_is_built_and_asked(spark, inbox, tmp_path):
 def test_a_stream_catches_up_and_stops(spark, inbox, tmp_path):
     assert cli.main(["stream", "edges", inbox, f"{tmp_path}/state"]) == 0
     assert rows(EdgeCollector(spark, f"{tmp_path}/state").read()) == clique(1, 2, 3) | {(3, 4)}
+
+
+def test_versions_are_added_listed_and_restored(spark, inbox, tmp_path, capsys):
+    command = ["triangles", inbox, f"{tmp_path}/out", "--versioned"]
+    assert cli.main(["versions", f"{tmp_path}/out"]) == 1 and cli.main(command) == 0
+    (tmp_path / "in" / "more.txt").write_text("4 2\n")
+    assert cli.main(command) == 0
+    assert rows(read_result(spark, f"{tmp_path}/out")) == {(1, 2, 3), (2, 3, 4)}
+    assert cli.main(["versions", f"{tmp_path}/out", "--restore", "1"]) == 0
+    assert [line[:3] for line in capsys.readouterr().out.splitlines()] == ["  1", "  2", "* 3"]
+    assert rows(read_result(spark, f"{tmp_path}/out")) == {(1, 2, 3)}

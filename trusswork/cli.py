@@ -25,6 +25,7 @@ from trusswork.session import build_session
 from trusswork.sources.edge_lists import FORMATS, read_edges
 from trusswork.sources.results import check_output, publish
 from trusswork.sources.tables import CHANGE_SCHEMA, ID_TYPES, RECORD_SCHEMA, id_fields, with_id_type
+from trusswork.sources.versions import VersionLog
 from trusswork.streaming.components import ComponentTracker
 from trusswork.streaming.edges import EdgeCollector
 from trusswork.streaming.graphs import GraphFollower
@@ -80,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     stages = command("stages", _stages, "a truss run that keeps every stage", "input_path", "stages_path")
     audit = command("audit", _audit, "check written trusses", "input_path", "trusses_path", "output_path")
     query = command("query", _query, "run a ready-made query", "name", "data_dir", "output_path")
+    versions = command("versions", _versions, "list the versions of a result, or go back to one", "path")
     stream = command("stream", _stream, "follow a folder of arriving files")
 
     for sub in (trusses, triangles, components, index, resumable, stages, audit):
@@ -99,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output-sep", help="field separator of the output")
     for sub in (trusses, triangles, components, index, members, audit, query):
         sub.add_argument("--overwrite", action="store_true", help="replace an existing output")
+    for sub in (trusses, triangles, components, query):
+        sub.add_argument("--versioned", action="store_true", help="add the output as the next version")
+    versions.add_argument("--restore", type=int, metavar="N", help="make this version current again")
     resumable.add_argument("--pause-after", type=int, help="stop after this many pruning passes")
 
     members.add_argument("-k", type=_k, nargs="+", required=True, dest="ks", help="the levels to read")
@@ -143,6 +148,7 @@ def _query(
     output_path: str,
     format: str,
     overwrite: bool,
+    versioned: bool,
     work_dir: str | None,
     settings: Sequence[tuple[str, str]],
 ) -> None:
@@ -151,8 +157,16 @@ def _query(
     query, options = all_queries()[name], {key: _typed(text) for key, text in settings}
     if "work_dir" in inspect.signature(query).parameters and not options.setdefault("work_dir", work_dir):
         raise ValueError(f"{name} stores tables that must outlast this run; name a folder with --work-dir")
-    check_output(spark, output_path, overwrite, data_dir)
-    publish(query(spark, data_dir, **options), output_path, format, overwrite=overwrite)
+    check_output(spark, output_path, overwrite, data_dir, versioned)
+    publish(query(spark, data_dir, **options), output_path, format, overwrite=overwrite, versioned=versioned)
+
+
+def _versions(spark: SparkSession, path: str, restore: int | None) -> None:
+    log = VersionLog(spark, path)
+    current = log.get() if restore is None else log.restore(restore)
+    for version in log.history():
+        mark = "*" if version.number == current.number else " "
+        print(f"{mark} {version.number}\t{version.published_at:%Y-%m-%d %H:%M:%S} UTC\t{version.path}")
 
 
 def _stream(

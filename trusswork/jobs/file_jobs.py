@@ -7,6 +7,8 @@ Each job checks its arguments before it reads anything, and returns its result a
     How to write the result. By default it is written like the input.
 ``overwrite``
     Whether an existing output may be replaced.
+``versioned``
+    Whether to add the result to the output as its next version, which readers see all at once.
 """
 
 from __future__ import annotations
@@ -94,14 +96,15 @@ def _run(
     output_format: str | None = None,
     output_sep: str | None = None,
     overwrite: bool = False,
+    versioned: bool = False,
     **read_options: Any,
 ) -> JobResult:
     input_format = read_options.get("format", "text")
     output_format = check_format(output_format or input_format)
     if output_format == input_format:
         output_sep = output_sep or read_options.get("sep")
-    check_output(spark, output_path, overwrite, input_path)
+    check_output(spark, output_path, overwrite, input_path, versioned)
     with scratch_scope(spark):
         edges, null_end_lines = read_graph(spark, input_path, read_options)
-        rows = publish(compute(edges), output_path, output_format, output_sep, overwrite)
+        rows = publish(compute(edges), output_path, output_format, output_sep, overwrite, versioned)
     return JobResult(rows, null_end_lines)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from trusswork.functions.parsing import literal_pattern
 from trusswork.plans.snapshots import scratch_scope, snapshot
 from trusswork.sources.edge_lists import FORMATS
 from trusswork.sources.folders import Folder
+from trusswork.sources.versions import Version, VersionLog
 
 # The marker of a null in delimited text, as Hive and PostgreSQL write it.
 TEXT_NULL = "\\N"
@@ -46,42 +48,85 @@ def write_result(
     Text has no header and no quoting, and ``sep`` defaults to a tab; a value that holds the
     separator or a line break fails the write. CSV has a header, and ``sep`` defaults to a comma.
 
-    A result that replaces another is first computed in full, so a failure leaves the old one intact.
+    With the mode ``version``, the result becomes the folder's next version in one atomic step, and all
+    earlier ones stay readable whatever happens. ``overwrite`` does the same in a folder of versions. In a
+    plain folder it computes the result in full first, but must then delete the old files to copy it.
     """
-    spark = frame.sparkSession
-    if check_format(format) == "text":
-        sep = sep or "\t"
-        fields = (_text_field(field, sep) for field in frame.schema)
-        frame = frame.select(F.concat_ws(sep, *fields).alias("line"))
-    options = {**_CSV_OPTIONS, "sep": sep or ","} if format == "csv" else {}
-    if mode.lower() == "overwrite" and Folder(spark, path).exists():
+    spark, mode = frame.sparkSession, mode.lower()
+    is_versioned = mode in ("overwrite", "append") and VersionLog(spark, path).exists
+    if is_versioned and mode == "append":
+        raise ValueError(f"{path} holds versions, which never change; write a new one instead")
+    if is_versioned or mode == "version":
+        write_version(frame, path, format, sep)
+    elif mode == "overwrite" and Folder(spark, path).exists():
         with scratch_scope(spark):
-            snapshot(frame.select("*")).write.save(path, format, mode, **options)
+            rows, options = _as_written(frame, format, sep)
+            snapshot(rows.select("*")).write.save(path, format, mode, **options)
     else:
-        frame.write.save(path, format, mode, **options)
+        rows, options = _as_written(frame, format, sep)
+        rows.write.save(path, format, mode, **options)
+
+
+def write_version(
+    frame: DataFrame,
+    path: str,
+    format: str = "parquet",
+    sep: str | None = None,
+    number: int | None = None,
+    **notes: Any,
+) -> Version:
+    """Save a result as a folder's next version, with its format, its schema and further ``notes``.
+
+    With a ``number``, a version that is complete already is left as it is.
+    """
+    rows, options = _as_written(frame, format, sep)
+    notes |= {"format": format, "sep": sep, "schema": frame.schema.jsonValue()}
+    log = VersionLog(frame.sparkSession, path)
+    return log.publish(lambda folder: rows.write.save(folder, format, **options), number, **notes)
 
 
 def read_result(
-    spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", sep: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    format: str = "parquet",
+    sep: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """Read what :func:`write_result` saved from a frame of this ``schema``."""
-    if check_format(format) == "text":
-        lines = spark.read.text(path).select(F.split("value", literal_pattern(sep or "\t")).alias("fields"))
-        values = (
-            F.nullif(F.get("fields", position), F.lit(TEXT_NULL)).cast(field.dataType).alias(field.name)
-            for position, field in enumerate(schema)
-        )
-        return lines.select(*values)
+    """Read what :func:`write_result` saved from a frame of this ``schema``.
+
+    A folder of versions gives its current one, or the ``version`` asked for, and knows their schemas and
+    formats itself. The returned frame keeps reading that version when later ones appear.
+    """
+    log = VersionLog(spark, path)
+    if version is not None or log.exists:
+        entry = log.get(version)
+        path, format, sep = entry.path, entry.notes["format"], entry.notes["sep"]
+        schema = schema or T.StructType.fromJson(entry.notes["schema"])
+    if check_format(format) == "parquet":
+        return spark.read.load(path, format, schema)
+    if schema is None:
+        raise ValueError(f"reading {path} as {format} takes a schema")
     if format == "csv":
         return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path, sep=sep or ",")
-    return spark.read.schema(schema).parquet(path)
+    lines = spark.read.text(path).select(F.split("value", literal_pattern(sep or "\t")).alias("fields"))
+    values = (
+        F.nullif(F.get("fields", position), F.lit(TEXT_NULL)).cast(field.dataType).alias(field.name)
+        for position, field in enumerate(schema)
+    )
+    return lines.select(*values)
 
 
 def publish(
-    frame: DataFrame, path: str, format: str = "parquet", sep: str | None = None, overwrite: bool = False
+    frame: DataFrame,
+    path: str,
+    format: str = "parquet",
+    sep: str | None = None,
+    overwrite: bool = False,
+    versioned: bool = False,
 ) -> DataFrame:
     """Save a result and return it as read back from ``path``."""
-    write_result(frame, path, format, sep, "overwrite" if overwrite else "errorifexists")
+    write_result(frame, path, format, sep, "version" if versioned else "overwrite" if overwrite else "error")
     return read_result(frame.sparkSession, path, frame.schema, format, sep)
 
 
@@ -91,10 +136,14 @@ def check_format(format: str) -> str:
     return format
 
 
-def check_output(spark: SparkSession, path: str, overwrite: bool, input_path: str | None = None) -> None:
+def check_output(
+    spark: SparkSession, path: str, overwrite: bool, input_path: str | None = None, versioned: bool = False
+) -> None:
     """Before any work, refuse an output that exists and may not be replaced, or overlaps the input."""
     output = Folder(spark, path)
-    if not overwrite and output.exists():
+    if versioned:
+        VersionLog(spark, path).check_folder()
+    elif not overwrite and output.exists():
         raise FileExistsError(f"{path} exists; ask to overwrite it or choose another folder")
     if input_path is not None:
         source = Folder(spark, input_path)
@@ -102,6 +151,15 @@ def check_output(spark: SparkSession, path: str, overwrite: bool, input_path: st
             raise ValueError(f"the output {path} must lie apart from the input {input_path}")
 
 
+def _as_written(frame: DataFrame, format: str, sep: str | None) -> tuple[DataFrame, dict[str, str]]:
+    """The rows and the options to hand to Spark's writer of the format."""
+    if check_format(format) == "text":
+        sep = sep or "\t"
+        fields = (_text_field(field, sep) for field in frame.schema)
+        return frame.select(F.concat_ws(sep, *fields).alias("line")), {}
+    return frame, {**_CSV_OPTIONS, "sep": sep or ","} if format == "csv" else {}
+
+
 def _text_field(field: T.StructField, sep: str) -> Column:
     value = F.col(f"`{field.name}`").cast("string")
     ambiguous = value.contains(sep)
