@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,18 @@ def blocks(batches: Iterable[pa.RecordBatch], most_bytes: int = BLOCK_BYTES) ->
         yield pa.Table.from_batches(held)
 
 
+def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Gather batches that are sorted by an integer ``column`` into one table for each of its values."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cuts = [0, *np.flatnonzero(np.diff(batch[column])) + 1, len(batch)]
+            yield from (batch[start:stop] for start, stop in itertools.pairwise(cuts))
+
+    for _, same in itertools.groupby(runs(), key=lambda run: run[column][0]):
+        yield pa.Table.from_batches(same).combine_chunks()
+
+
 def stacked(block: pa.Table, layouts: Iterable[Sequence[str]], names: Sequence[str]) -> pa.StructArray:
     """The rows of several selections of columns, one after the other, as structs with these ``names``."""
     selections = (block.select(layout).rename_columns(names) for layout in layouts)

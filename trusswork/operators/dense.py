@@ -17,7 +17,7 @@ from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import Incidence
 from trusswork.operators.levels import Decomposition
 from trusswork.operators.pruning import new_pruning
-from trusswork.operators.triangles import fan_triangles, fans, higher_neighbours
+from trusswork.operators.triangles import fan_triangles, fans, higher_neighbours, list_triangles
 from trusswork.plans.snapshots import Snapshot
 
 # A graph in which no vertex has more higher neighbours than this is cheaper to list in one go.
@@ -39,7 +39,7 @@ def start_pruning(
     lists = higher_neighbours(edges, by, min_degree=2 if for_rounds else k - 1)
     pruning, all_fans = new_pruning(k - 2, by), fans(lists, by)
     if lists.metrics["widest"] <= max(_WIDE_LIST, 4 * k):
-        return pruning.start(fan_triangles(all_fans, lists, by))
+        return pruning.start(list_triangles(lists, by))
 
     split = all_fans.withColumn("deferred", F.expr(f"if(size(beyond) > {4 * k}, size(beyond) - {2 * k}, 0)"))
     tips = split.withColumn("beyond", F.expr("slice(beyond, deferred + 1, size(beyond))"))

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.operators.edges import both_directions, degrees
+from trusswork.functions.measures import total
+from trusswork.operators.adjacency import Adjacency, adjacency
+from trusswork.operators.edges import degrees
 from trusswork.operators.incidence import CORNERS, ENDS, SIDES
-from trusswork.operators.peeling import Subgraph
-from trusswork.plans.joins import lookup_join, ready_for_lookup
-from trusswork.plans.snapshots import Snapshot, measured, shuffle_partitions, snapshot
+from trusswork.operators.tiles import DenseCore
+from trusswork.plans.joins import lookup_join, ready_for_lookup, union_all
+from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
 # A neighbour with this many times a vertex's own degree is a hub to it, not one of its community.
 _HUB_RATIO = 4
@@ -25,6 +27,8 @@ _DENSE_WEDGES = 4
 # Searching from more than this share of the edges, one by one, costs more than listing all triangles.
 _MOST_SEARCHED_SHARE = 0.3
 
+_ARC = ["id", "neighbour"]
+
 
 def wedges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """List candidate triangles ``(apex, src, dst)``: two edges that meet at their lowest vertex."""
@@ -40,8 +44,14 @@ def placed_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int =
 
     Triangles with a corner of fewer than ``min_degree`` neighbours are left out.
     """
-    lists = higher_neighbours(edges, by, min_degree)
-    return fan_triangles(fans(lists, by), lists, by)
+    return list_triangles(higher_neighbours(edges, by, min_degree), by)
+
+
+def list_triangles(lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
+    """Close all wedges. If that takes a shuffle, those of a dense core are closed in tiles instead."""
+    if lists.is_small or (core := DenseCore.find(lists, by)) is None:
+        return fan_triangles(fans(lists, by), lists, by)
+    return fan_triangles(fans(core.rest, by), lists, by).unionByName(core.triangles())
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
@@ -49,45 +59,56 @@ def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) ->
     return placed_triangles(edges, by, min_degree).drop("home")
 
 
-def triangles_through(chosen: DataFrame, edges: DataFrame) -> DataFrame:
+def triangles_through(chosen: DataFrame, edges: DataFrame | Adjacency) -> DataFrame:
     """List the triangles of ``edges`` that use at least one of the ``chosen`` ones among them.
 
-    Each chosen edge is searched from its end with fewer neighbours, and the graph is only scanned,
-    so one edge at a hub costs no more than any other. For much of the graph, all triangles are listed.
+    Each chosen edge is searched from its end with fewer neighbours, so one at a hub costs no more than
+    any other. Of a stored graph, only the buckets of the chosen edges' ends are read. For much of the
+    graph, all triangles are listed.
     """
-    chosen, edges = snapshot(chosen).project("src", "dst"), measured(edges.select("src", "dst"))
-    # A snapshot's row count may be only an upper bound.
-    if chosen.row_count >= edges.row_count and chosen.count() == edges.row_count:
-        return triangles(edges)
-    marks = chosen.project("src", "dst", "true AS chosen")
-    if chosen.row_count > _MOST_SEARCHED_SHARE * edges.row_count:
-        found = SIDES.attach(ready_for_lookup(triangles(edges), marks), marks, how="left")
-        return found.where("ab_chosen OR ac_chosen OR bc_chosen").select("a", "b", "c")
+    chosen, graph = snapshot(chosen).project("src", "dst"), adjacency(edges)
+    marks, edge_count = chosen.project("src", "dst", "true AS chosen"), graph.edge_count
+    if chosen.row_count > _MOST_SEARCHED_SHARE * edge_count:
+        found = triangles(graph.edges)
+        # A snapshot's row count may be only an upper bound.
+        if chosen.row_count >= edge_count and chosen.count() == edge_count:
+            return found
+        marked = SIDES.attach(ready_for_lookup(found, marks), marks, how="left")
+        return marked.where("ab_chosen OR ac_chosen OR bc_chosen").select("a", "b", "c")
 
     ends = chosen.derive(ENDS.explode(chosen).select("id").distinct(), growth=2)
-    touching = lookup_join(ENDS.explode(edges), ends, ["id"], "left_semi")
-    end_degrees = chosen.derive(touching.groupBy("id").agg(F.count("*").alias("degree")), growth=2)
-    searches = ENDS.attach(chosen, end_degrees).selectExpr(
-        "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS other"
+    searches = snapshot(
+        ENDS.attach(chosen, ends.derive(graph.degrees(ends))).selectExpr(
+            "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS other"
+        )
     )
     probes = snapshot(
-        lookup_join(both_directions(edges), chosen.derive(searches), ["id"])
+        lookup_join(graph.arcs(searches.project("id")), searches, ["id"])
         .where("neighbour <> other")
-        .selectExpr("id", "other", "least(other, neighbour) AS src", "greatest(other, neighbour) AS dst")
+        .selectExpr("id AS start", "other AS id", "neighbour")
     )
-    closed = edges.join(probes.sized_for_join(), ["src", "dst"]).selectExpr(
-        "*", "if(other = src, dst, src) AS third"
-    )
-    found = probes.derive(sorted_corners(closed, ("id", "src", "dst"), ["third"]))
+    # Many searches may ask for one edge, such as that between two hubs.
+    asked = probes.project(*_ARC) if probes.is_small else snapshot(probes.select(*_ARC).distinct())
+    closed = lookup_join(probes, asked.derive(graph.arcs(asked).select(*_ARC)), _ARC, "left_semi")
+    found = probes.derive(sorted_corners(closed, ("start", *_ARC), ["neighbour AS third"]))
     # A triangle is met from each of its chosen sides, and belongs to the first.
     is_first = "third = CASE WHEN ab_chosen THEN c WHEN ac_chosen THEN b ELSE a END"
     return SIDES.attach(found, marks, how="left").where(is_first).select("a", "b", "c")
 
 
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the triangles on every edge, zero included: ``(src, dst, support)``."""
-    edges = snapshot(edges)
-    return Subgraph(triangles(edges, by), edges, by).support()
+    """Count the triangles on every edge, zero included: ``(src, dst, support)``.
+
+    The triangles of a dense core are counted by bit sets, and never become rows.
+    """
+    edges, key = snapshot(edges), [*by, "src", "dst"]
+    lists = higher_neighbours(edges, by)
+    core = DenseCore.find(lists, by)
+    listed = fan_triangles(fans(core.rest if core else lists, by), lists, by)
+    counts = [SIDES.explode(listed, *by, "1L AS support"), edges.select(*key)]
+    if core:
+        counts.append(core.support())
+    return union_all(counts).groupBy(*key).agg(total("support").alias("support"))
 
 
 def vertex_triangles(edges: DataFrame) -> DataFrame:
@@ -111,7 +132,8 @@ def apex_triangles(edges: DataFrame) -> DataFrame:
 def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> Snapshot:
     """Per vertex ``id``, its ``higher`` neighbours in rising rank, of which the first ``peers`` are no hubs.
 
-    The lists are measured by their ``edges``, their ``wedges`` and the length of the ``widest``.
+    Each list has the vertex's ``degree`` beside it. The lists are measured by their ``edges``, their
+    ``wedges`` and the length of the ``widest``.
     """
     edges = snapshot(edges)
     ranked = edges.derive(degrees(edges, by).where(f"degree >= {min_degree}"), growth=2)
@@ -130,6 +152,7 @@ def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int
         .agg(
             F.expr("sort_array(collect_list(struct(degree, neighbour))).neighbour AS higher"),
             F.expr(f"int(count_if(degree <= {_HUB_RATIO} * own_degree)) AS peers"),
+            F.max("own_degree").alias("degree"),
         )
     )
     return snapshot(
