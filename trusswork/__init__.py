@@ -9,6 +9,7 @@ from trusswork.operators.cliques import maximal_cliques
 from trusswork.operators.components import connected_components
 from trusswork.operators.decomposition import core_numbers, innermost, trussness
 from trusswork.operators.edges import degrees, edge_degrees, simplify
+from trusswork.operators.forest import spanning_forest
 from trusswork.operators.rectangles import two_mode_trusses
 from trusswork.operators.triangles import edge_support, triangles, wedges
 from trusswork.operators.truss import k_truss, prune_edges, pruning_history, trusses
@@ -33,6 +34,7 @@ __all__ = [
     "read_result",
     "scratch_scope",
     "simplify",
+    "spanning_forest",
     "triangles",
     "trusses",
     "trussness",

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from trusswork.functions.measures import pair_share, total
 from trusswork.operators.components import connected_components
+from trusswork.operators.forest import spanning_forest
 from trusswork.operators.incidence import CORNERS, ENDS
 from trusswork.operators.paths import nearest_sources
 from trusswork.operators.peeling import Subgraph
-from trusswork.operators.triangles import apex_triangles, placed_triangles
+from trusswork.operators.triangles import apex_triangles, edge_support, placed_triangles
 from trusswork.operators.truss import k_truss, truss_members, truss_subgraph
-from trusswork.plans.joins import union_all
+from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.ordering import top_per_group
 from trusswork.plans.snapshots import Snapshot, snapshot
 
@@ -66,6 +67,17 @@ class TrussedGraph:
         return ENDS.attach(self.edges, self.members, how="left")
 
 
+def truss_backbones(graph: TrussedGraph) -> DataFrame:
+    """``(truss_id, src, dst, support)``: for each truss, the spanning tree with the most support.
+
+    Between any two members, no path in the truss has a stronger weakest edge than that in the tree.
+    Of edges with equal support, the smaller pair is preferred.
+    """
+    tree_edges = spanning_forest(edge_support(graph.truss_edges), [-F.col("support")])
+    labelled = lookup_join(tree_edges, graph.members.project("id AS src", "truss_id"), ["src"])
+    return labelled.select("truss_id", "src", "dst", "support")
+
+
 def truss_summary(graph: TrussedGraph) -> DataFrame:
     """Per truss: its size and density, and the edges and share of its degree that lead out of it."""
     edges = graph.truss_edges.selectExpr("src AS id", "1 AS edges")

@@ -1,7 +1,8 @@
-"""Merging the edges that one task holds, as the combiner of connected components."""
+"""Merging the edges that one task holds, for connected components and spanning forests."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,23 @@ def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from vertices.append_column("root", roots).to_batches(BATCH_ROWS)
 
 
+def first_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of all rows ``(src, dst)``, those whose ends are not already connected by the rows before them."""
+    for links in blocks(batches, most_bytes=sys.maxsize):
+        ranks = dense_ranks(stacked(links, [["src"], ["dst"]], ["id"]))
+        (left, right), size = np.split(ranks, 2), ranks.max() + 1
+        numbers, chosen = np.arange(len(links)), np.zeros(len(links), dtype=bool)
+        while (apart := left != right).any():
+            left, right, numbers = left[apart], right[apart], numbers[apart]
+            first = np.full(size, len(left))
+            np.minimum.at(first, np.r_[left, right], np.tile(np.arange(len(left)), 2))
+            picks = np.unique(first[first < len(left)])
+            chosen[numbers[picks]] = True
+            roots = _smallest_reachable(left[picks], right[picks], size)
+            left, right = roots[left], roots[right]
+        yield from links.filter(chosen).to_batches(BATCH_ROWS)
+
+
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Vectorised union-find: hook larger roots under smaller ones, flatten, and repeat."""
     parent = np.arange(size)

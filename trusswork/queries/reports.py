@@ -42,6 +42,28 @@ TRUSS_SUMMARY_SQL = sql.statement(
 )
 
 
+def truss_backbones(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Reduce each truss to the tree of its best supported edges that still connects all its members."""
+    return truss_reports.truss_backbones(_trussed(spark, data_dir, k))
+
+
+TRUSS_BACKBONES_SQL = sql.statement(
+    sql.graph(),
+    sql.trusses(5),
+    """ties AS MATERIALIZED (
+       SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS other, src, dst, support
+       FROM truss_fates WHERE support >= 3)""",
+    """grown(id, truss_id, src, dst, support) USING KEY (id) AS (
+       SELECT truss_id, truss_id, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT FROM sizes
+       UNION ALL
+       SELECT other, truss_id, t.src, t.dst, t.support
+       FROM ties t JOIN recurring.grown inside USING (id)
+       WHERE other NOT IN (SELECT id FROM recurring.grown) AND truss_id IN (SELECT truss_id FROM grown)
+       QUALIFY row_number() OVER (PARTITION BY truss_id ORDER BY t.support DESC, t.src, t.dst) = 1)""",
+    "SELECT truss_id, src, dst, support FROM grown WHERE id <> truss_id",
+)
+
+
 def truss_member_areas(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Show how far the members of each truss are concentrated in one area."""
     return truss_reports.member_areas(_trussed(spark, data_dir, k), _profiles(spark, data_dir))
