@@ -34,6 +34,17 @@ def numbered(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
+def line_numbers(frame: DataFrame, order: Order, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and each row's ``line`` in ``order``, from 0. The sort keys move only once."""
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS line")
+    sliced = snapshot(ordered.selectExpr(*keep, *places))
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("line").alias("first"))
+    before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
+    shifts = slices.select("_slice", (before - F.col("first")).alias("_shift"))
+    return sliced.join(shifts.hint("broadcast"), "_slice").selectExpr(*keep, "line + _shift AS line")
+
+
 @dataclass(frozen=True)
 class Sequenced:
     """Rows in order within groups, cut into slices of even size wherever the groups begin and end.
