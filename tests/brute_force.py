@@ -87,3 +87,14 @@ def maximal_cliques(edges: Edges) -> set[tuple]:
 def flat(values: dict[tuple, object]) -> set[tuple]:
     """Turn a mapping by edge into rows."""
     return {(*pair, value) for pair, value in values.items()}
+
+
+def spanning_forest(ordered_edges: list[tuple]) -> Edges:
+    """The edges whose ends the edges before them don't connect."""
+    pieces, forest = {}, set()
+    for src, dst in ordered_edges:
+        one, other = (pieces.get(end, {end}) for end in (src, dst))
+        if one != other:
+            forest.add((src, dst))
+            pieces |= dict.fromkeys(one | other, one | other)
+    return forest

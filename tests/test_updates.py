@@ -158,7 +158,6 @@ def test_a_change_at_a_hub_touches_neither_its_neighbourhood_nor_other_communiti
 @pytest.mark.parametrize("k", [2, 5])
 def test_following_the_effects_of_changes_matches_pruning_afresh(spark, monkeypatch, k):
     monkeypatch.setattr(repairs, "_MOST_EXAMINED_SHARE", 1)
-    monkeypatch.delattr(repairs, "k_truss")
     dice, whole = random.Random(k), random_graph(33, communities=30)
     added, removed = (set(dice.sample(sorted(whole)[half::2], 20)) for half in (0, 1))
     was, now = (brute_force.k_truss(whole - absent, k) for absent in (added, removed))

@@ -7,13 +7,16 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trusswork.operators.adjacency import Adjacency
 from trusswork.operators.changes import EdgeDelta, last_changes, rejected_changes, valid_changes
-from trusswork.plans.snapshots import measured, scratch_scope, snapshot
+from trusswork.plans.snapshots import scratch_scope, snapshot
+from trusswork.sources.adjacency_table import AdjacencyTable
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.tables import CHANGE_SCHEMA, id_fields, with_id_type
 
 _PAIR = ["src", "dst"]
 _STATE = "present boolean, was_present boolean, changed_at timestamp, change_id bigint"
+_FLIPS = {"added": "present AND NOT was_present", "removed": "was_present AND NOT present"}
 
 
 class EdgeStore:
@@ -29,6 +32,7 @@ class EdgeStore:
         self._pairs = BatchTable(spark, f"{path}/edges", f"{id_fields(id_type, *_PAIR)}, {_STATE}", key=_PAIR)
         rejects = f"{with_id_type(CHANGE_SCHEMA, id_type)}, problem string"
         self.quarantine = BatchTable(spark, f"{path}/quarantine", rejects)
+        self._adjacency = AdjacencyTable(spark, f"{path}/adjacency", id_type)
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting graph, unless the store has one."""
@@ -39,12 +43,12 @@ class EdgeStore:
         if batch in self._pairs:
             return
         with scratch_scope(self.spark):
+            edges = given = snapshot(edges)
             if batch:
-                edges = snapshot(edges)
-                edges = edges.join(self._pairs.read(matching=edges), _PAIR, "left_anti")
+                edges = given.join(self._pairs.read(matching=given), _PAIR, "left_anti")
             undecided = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
             added = edges.selectExpr(*_PAIR, "true AS present", "false AS was_present", *undecided)
-            self._pairs.write(batch, added)
+            self._write(batch, added, given.row_count)
 
     def merge(self, batch: int, feed: DataFrame) -> None:
         """Apply a batch of the feed, numbered from 1. Changes that don't count go to the quarantine."""
@@ -61,7 +65,7 @@ class EdgeStore:
             winners = proposed.join(stored, _PAIR, "left").where(
                 "decided IS NULL OR struct(changed_at, change_id) > decided"
             )
-            self._pairs.write(batch, winners.fillna({"was_present": False}))
+            self._write(batch, winners.fillna({"was_present": False}), proposed.row_count)
 
     def edges(self, as_of: int | None = None) -> DataFrame:
         """``(src, dst, change_id)`` for the edges that exist now, or did after the batch ``as_of``."""
@@ -70,9 +74,27 @@ class EdgeStore:
 
     def delta(self, batch: int) -> EdgeDelta:
         """The edges that a merged batch really added and removed."""
-        flips = self._pairs.read_batch(batch).where("present <> was_present")
-        added, removed = (flips.where(F.col("present") == state).select(*_PAIR) for state in (True, False))
-        return EdgeDelta(measured(added), measured(removed))
+        rows = self._pairs.read_batch(batch)
+        return EdgeDelta(**{name: rows.narrow(test, name).project(*_PAIR) for name, test in _FLIPS.items()})
+
+    def graph(self, batch: int) -> Adjacency:
+        """The graph after a merged batch, in buckets by vertex, for searches that must not scan it.
+
+        This copy is brought up to date on demand, by the changes of each batch that it lacks.
+        """
+        missing, number = [], self._pairs.latest(before=batch + 1)
+        while number is not None and number not in self._adjacency:
+            missing.append(number)
+            number = self._pairs.latest(before=number)
+        for number in reversed(missing):
+            flips = self._pairs.read_batch(number).narrow("present <> was_present")
+            with scratch_scope(self.spark):
+                self._adjacency.apply(number, flips.project(*_PAIR, "if(present, 1, -1) AS shift"))
+        return self._adjacency.as_of(batch)
+
+    def _write(self, batch: int, rows: DataFrame, most_rows: int) -> None:
+        counts = {name: F.count_if(F.expr(test)) for name, test in _FLIPS.items()}
+        self._pairs.write(batch, rows, most_rows, **counts)
 
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:

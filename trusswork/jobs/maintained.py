@@ -1,7 +1,8 @@
 """Stored results that follow an :class:`EdgeStore` from batch to batch.
 
 Each has a ``refresh`` that is called with batch 0 to build it and then with every merged batch in
-turn. Refreshing for a batch again returns what was stored the first time.
+turn. Refreshing for a batch again changes nothing. A small batch reads and writes only what lies
+around its changes, however large the graph is.
 """
 
 from __future__ import annotations
@@ -9,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trusswork.jobs.edge_store import EdgeStore
-from trusswork.operators.changes import support_differences
-from trusswork.operators.repairs import truss_changes, truss_differences
+from trusswork.jobs.stored_components import StoredComponents
+from trusswork.operators.changes import EdgeDelta, support_shifts
+from trusswork.operators.repairs import truss_changes
 from trusswork.operators.triangles import edge_support
-from trusswork.operators.truss import check_k, k_truss, label_trusses, truss_members
-from trusswork.plans.snapshots import scratch_scope, snapshot
+from trusswork.operators.truss import check_k, k_truss
+from trusswork.plans.concurrency import concurrently
+from trusswork.plans.joins import lookup_join
+from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.ledger import Ledger
 from trusswork.sources.tables import id_fields
@@ -31,93 +35,117 @@ class SupportTable:
 
     def refresh(self, batch: int) -> DataFrame:
         """Apply and return ``(src, dst, old_support, new_support)`` for the pairs whose support moved."""
-        if batch in self._table:
-            return self._table.read_batch(batch)
-        if batch and batch - 1 not in self._table:
-            raise ValueError(f"refresh batch {batch - 1} before batch {batch}")
-        with scratch_scope(self._store.spark):
-            if batch == 0:
-                support = edge_support(self._store.edges(as_of=0).select(*_PAIR))
-                moved = support.selectExpr(*_PAIR, "bigint(NULL) AS old_support", "support AS new_support")
-            else:
-                moved = support_differences(self.read(), self._store.delta(batch))
-            return self._table.write(batch, moved)
+        if batch not in self._table:
+            if batch and batch - 1 not in self._table:
+                raise ValueError(f"refresh batch {batch - 1} before batch {batch}")
+            with scratch_scope(self._store.spark):
+                if batch:
+                    self._follow(batch)
+                else:
+                    concurrently(self._store.spark, self._build, lambda: self._store.graph(0))
+        return self._table.read_batch(batch)
+
+    def read(self, before: int | None = None, pairs: Snapshot | None = None) -> DataFrame:
+        """``(src, dst, support)`` now or just ``before`` a batch, for all edges or those among ``pairs``."""
+        return self._table.read(before, pairs).selectExpr(*_PAIR, "new_support AS support").dropna()
+
+    def _build(self) -> None:
+        edges = self._store.delta(0).added
+        rows = edge_support(edges).selectExpr("*", "bigint(NULL) AS old_support", "support AS new_support")
+        self._table.write(0, rows, edges.row_count)
+
+    def _follow(self, batch: int) -> None:
+        before, after = self._store.graph(batch - 1), self._store.graph(batch)
+        moved = snapshot(support_shifts(before, after, self._store.delta(batch)))
+        rows = moved.join(moved.derive(self.read(batch, moved)).sized_for_join(), _PAIR, "left").selectExpr(
+            *_PAIR,
+            "support AS old_support",
+            "if(present IS false, NULL, coalesce(support, 0) + shift) AS new_support",
+        )
+        self._table.write(batch, rows, moved.row_count)
+
+
+class ComponentTable:
+    """The connected component of every vertex, under removals as well as additions."""
+
+    def __init__(self, store: EdgeStore, path: str) -> None:
+        self._store = store
+        self._components = StoredComponents(store.spark, path, store.id_type)
+
+    def refresh(self, batch: int) -> None:
+        if batch - 1 in self._components:
+            self._components.update(batch, self._store.delta(batch))
+        else:
+            self._components.rebuild(batch, self._store.edges(as_of=batch))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """``(src, dst, support)`` for the current edges, or for those just ``before`` a batch."""
-        return self._table.read(before).selectExpr(*_PAIR, "new_support AS support").dropna()
+    def read(self, batch: int, vertices: Snapshot | None = None) -> DataFrame:
+        """``(id, component)`` as of a batch, for all vertices or just for some."""
+        self.refresh(batch)
+        return self._components.read(batch, vertices)
 
 
 class TrussTracker:
-    """The edges of the k-truss. A batch finds and writes only those that enter or leave."""
+    """The trusses of one level. Each finished batch is a complete version of them, which stays readable."""
 
     def __init__(self, store: EdgeStore, path: str, k: int) -> None:
         self._store = store
         self._k = check_k(k)
         Ledger(store.spark, path).claim(k=self._k)
-        schema = f"{id_fields(store.id_type, *_PAIR)}, inside boolean"
-        self._table = BatchTable(store.spark, f"{path}/truss_edges", schema, key=_PAIR)
+        self._trusses = StoredComponents(store.spark, path, store.id_type)
 
-    def truss_edges(self, batch: int) -> DataFrame:
-        if batch not in self._table:
-            edges = self._store.edges(as_of=batch).select(*_PAIR)
-            if batch - 1 in self._table:
-                moves = truss_changes(edges, self._read(batch - 1), self._store.delta(batch), self._k)
+    @property
+    def latest(self) -> int | None:
+        """The batch of the latest complete version."""
+        return self._trusses.latest
+
+    def refresh(self, batch: int) -> None:
+        """Follow the effects of a batch, or prune afresh if they reach a large share of the graph."""
+        if batch in self._trusses:
+            return
+        with scratch_scope(self._store.spark):
+            graph, moves = self._store.graph(batch), None
+            if batch - 1 in self._trusses:
+                old_truss = self._trusses.graph(batch - 1)
+                moves = truss_changes(graph, old_truss, self._store.delta(batch), self._k)
+            if moves is None:
+                self._trusses.rebuild(batch, k_truss(self._store.edges(as_of=batch).select(*_PAIR), self._k))
             else:
-                moves = truss_differences(self._read(batch - 1), k_truss(edges, self._k))
-            self._table.write(batch, moves)
-        return self._read(batch)
-
-    def _read(self, batch: int) -> DataFrame:
-        return self._table.read(before=batch + 1).where("inside").select(*_PAIR)
-
+                self._trusses.update(batch, EdgeDelta.of(moves, "inside"))
 
-class MembershipTable:
-    """The truss of every vertex. A refresh writes only the vertices that joined, left or moved."""
-
-    def __init__(self, store: EdgeStore, path: str, k: int) -> None:
-        self._spark = store.spark
-        self._tracker = TrussTracker(store, path, k)
-        schema = id_fields(store.id_type, "id", "truss_id")
-        self._table = BatchTable(store.spark, f"{path}/members", schema, key=["id"])
+    def truss_edges(self, batch: int) -> DataFrame:
+        """``(src, dst)`` for the edges of the k-truss as of a batch."""
+        self.refresh(batch)
+        return self._trusses.graph(batch).edges.select(*_PAIR)
 
-    def refresh(self, batch: int) -> DataFrame:
-        """Return ``(id, old_truss_id, new_truss_id)`` for all members before or after the batch."""
-        before = self.read(before=batch)
-        if batch not in self._table:
-            with scratch_scope(self._spark):
-                moves = _side_by_side(before, truss_members(snapshot(self._tracker.truss_edges(batch))))
-                moved = moves.where("old_truss_id IS DISTINCT FROM new_truss_id")
-                self._table.write(batch, moved.selectExpr("id", "new_truss_id AS truss_id"))
-        return _side_by_side(before, self.read(before=batch + 1))
+    def members(self, batch: int, vertices: Snapshot | None = None) -> DataFrame:
+        """``(id, truss_id)`` as of a batch, for all members or for those among some ``vertices``."""
+        self.refresh(batch)
+        return self._trusses.read(batch, vertices).withColumnRenamed("component", "truss_id")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """``(id, truss_id)`` for the current members, or for those just ``before`` a batch."""
-        return self._table.read(before).dropna(subset="truss_id")
+    def trusses(self, batch: int) -> DataFrame:
+        """``(truss_id, src, dst)`` as of a batch."""
+        labels = self.members(batch).withColumnRenamed("id", "src")
+        return lookup_join(self.truss_edges(batch), labels, ["src"]).select("truss_id", *_PAIR)
 
 
-class PublishedTrusses:
-    """The complete labelled truss edges, published as a new version for every batch."""
+class MembershipTable:
+    """The truss of every vertex, with a report of who joined, left or moved in a batch."""
 
     def __init__(self, store: EdgeStore, path: str, k: int) -> None:
         self._tracker = TrussTracker(store, path, k)
-        self._versions = Ledger(store.spark, f"{path}/versions")
-
-    @property
-    def latest(self) -> int:
-        """The batch of the latest complete version, or -1."""
-        return next((int(name) for name, _ in self._versions.newest_first()), -1)
 
     def refresh(self, batch: int) -> DataFrame:
-        """Publish and return ``(truss_id, src, dst)`` as of the batch."""
-        with scratch_scope(self._versions.spark):
-            version = f"{batch:012d}"
-            return self._versions.ensure(version, lambda: label_trusses(self._tracker.truss_edges(batch)))
+        """Return ``(id, old_truss_id, new_truss_id)`` for all members before or after the batch."""
+        before = self._tracker.members(batch - 1) if batch else None
+        after = self._tracker.members(batch)
+        return side_by_side(after.limit(0) if before is None else before, after)
 
     def read(self) -> DataFrame:
-        """The latest complete version. If there is none, that of the starting graph is published."""
-        return self.refresh(max(self.latest, 0))
+        """``(id, truss_id)`` for the current members."""
+        return self._tracker.members(self._tracker.latest or 0)
 
 
-def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    return before.toDF("id", "old_truss_id").join(after.toDF("id", "new_truss_id"), "id", "full")
+def side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two tables ``(id, label)`` as one with ``old_<label>`` and ``new_<label>``, either of them null."""
+    _, label = before.columns
+    return before.toDF("id", f"old_{label}").join(after.toDF("id", f"new_{label}"), "id", "full")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.functions.parsing import as_keyword
+from trusswork.operators.adjacency import Adjacency
 from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.triangles import triangles_through
@@ -84,38 +85,40 @@ class EdgeDelta:
     added: Snapshot
     removed: Snapshot
 
-    def apply_to(self, edges: DataFrame) -> DataFrame:
-        kept = edges.select(*_PAIR).join(self.removed.sized_for_join(), _PAIR, "left_anti")
-        return kept.unionByName(self.added)
+    @classmethod
+    def of(cls, flips: DataFrame, is_added: str) -> EdgeDelta:
+        """Split pairs by a flag that tells whether each is added or removed."""
+        flips = snapshot(flips, added=F.count_if(is_added), removed=F.count_if(~F.col(is_added)))
+        added, removed = flips.narrow(is_added, "added"), flips.narrow(f"NOT {is_added}", "removed")
+        return cls(added.project(*_PAIR), removed.project(*_PAIR))
 
 
-def support_differences(support: DataFrame, delta: EdgeDelta) -> DataFrame:
-    """Work out how ``delta`` moves a support table, from the triangles it makes and breaks alone.
-
-    Returns ``(src, dst, old_support, new_support)`` where the two differ, null meaning no edge.
-    """
+def changed_triangles(before: Adjacency, after: Adjacency, delta: EdgeDelta) -> DataFrame:
+    """``(a, b, c, shift)`` for the triangles that ``delta`` makes (1) and breaks (-1)."""
     broken, made = concurrently(
-        support.sparkSession,
-        lambda: triangles_through(delta.removed, support).withColumn("shift", F.lit(-1)),
-        lambda: triangles_through(delta.added, delta.apply_to(support)).withColumn("shift", F.lit(1)),
+        delta.added.sparkSession,
+        lambda: triangles_through(delta.removed, before).withColumn("shift", F.lit(-1)),
+        lambda: triangles_through(delta.added, after).withColumn("shift", F.lit(1)),
     )
+    return broken.unionByName(made)
+
+
+def support_shifts(before: Adjacency, after: Adjacency, delta: EdgeDelta) -> DataFrame:
+    """``(src, dst, shift, present)`` for the pairs whose support ``delta`` moves, or that it names.
+
+    ``present`` tells whether an edge was added or removed, and is null for one that stays.
+    """
     effects = [
-        SIDES.explode(broken.unionByName(made), "shift"),
+        SIDES.explode(changed_triangles(before, after, delta), "shift"),
         delta.added.selectExpr(*_PAIR, "0 AS shift", "true AS present"),
         delta.removed.selectExpr(*_PAIR, "0 AS shift", "false AS present"),
     ]
-    moved = snapshot(
+    return (
         union_all(effects)
         .groupBy(*_PAIR)
         .agg(F.sum("shift").alias("shift"), F.max("present").alias("present"))
         .where("shift <> 0 OR present IS NOT NULL")
     )
-    before = support.join(moved.sized_for_join(), _PAIR, "left_semi")
-    return moved.join(before, _PAIR, "left").selectExpr(
-        *_PAIR,
-        "support AS old_support",
-        "if(present IS false, NULL, coalesce(support, 0) + shift) AS new_support",
-    )
 
 
 def _problem() -> Column:

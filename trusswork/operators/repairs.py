@@ -10,60 +10,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trusswork.operators.adjacency import Adjacency, adjacency
 from trusswork.operators.changes import EdgeDelta
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.rounds import fallen_edges
 from trusswork.operators.triangles import triangles_through
-from trusswork.operators.truss import k_truss
 from trusswork.plans.joins import union_all
 from trusswork.plans.snapshots import Snapshot, combine, snapshot
 
 _PAIR = ["src", "dst"]
 
-# Each wave scans the graph. Beyond so many, or this share of its edges, pruning it afresh is cheaper.
-_MOST_WAVES = 6
+# Beyond so many waves, or this share of the graph's edges, pruning it afresh is cheaper. A wave takes about
+# as long as pruning so many edges, and a large graph is therefore worth more waves.
+_FEWEST_WAVES, _MOST_WAVES = 6, 100
+_EDGES_PER_WAVE = 10_000_000
 _MOST_EXAMINED_SHARE = 0.02
 
 
-def truss_changes(edges: DataFrame, old_truss: DataFrame, delta: EdgeDelta, k: int) -> DataFrame:
+def truss_changes(
+    edges: DataFrame | Adjacency, old_truss: DataFrame | Adjacency, delta: EdgeDelta, k: int
+) -> DataFrame | None:
     """``(src, dst, inside)`` for the edges that enter or leave the k-truss through ``delta``.
 
     ``edges`` is the graph after the change, and ``old_truss`` the k-truss of the graph before it.
+    Returns None if the effects reach so far that the graph should be pruned afresh.
     """
-    limit = _MOST_EXAMINED_SHARE * edges.count()
-    if delta.added.row_count + delta.removed.row_count <= limit:
-        if (moves := _follow_effects(edges, old_truss, delta, k, limit)) is not None:
-            return moves
-    return truss_differences(old_truss, k_truss(edges, k))
-
-
-def truss_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``(src, dst, inside)`` for the edges that are in only one of two trusses."""
-    old, new = old.selectExpr(*_PAIR, "true AS was"), new.selectExpr(*_PAIR, "true AS now")
-    moved = old.join(new, _PAIR, "full").where("was IS NULL OR now IS NULL")
-    return moved.selectExpr(*_PAIR, "was IS NULL AS inside")
+    edges, old_truss = adjacency(edges), adjacency(old_truss)
+    limit = _MOST_EXAMINED_SHARE * edges.edge_count
+    if delta.added.row_count + delta.removed.row_count > limit:
+        return None
+    patience = min(_FEWEST_WAVES + edges.edge_count // _EDGES_PER_WAVE, _MOST_WAVES)
 
-
-def _follow_effects(
-    edges: DataFrame, old_truss: DataFrame, delta: EdgeDelta, k: int, limit: float
-) -> DataFrame | None:
-    """The moves, or None if the effects reach too far."""
-    lost = snapshot(old_truss.join(delta.removed.sized_for_join(), _PAIR, "left_semi"))
+    lost = snapshot(old_truss.among(delta.removed).select(*_PAIR))
     frontier = delta.added.select(*_PAIR)
     if lost.row_count:
         shaken = _sides(triangles_through(lost, old_truss)).join(lost.sized_for_join(), _PAIR, "left_anti")
         frontier = frontier.union(shaken)
 
     waves, found = [snapshot(frontier)], []
-    while len(waves) <= _MOST_WAVES and (examined := combine(waves)).row_count <= limit:
+    while len(waves) <= patience and (examined := combine(waves)).row_count <= limit:
         found.append(snapshot(triangles_through(waves[-1], edges)))
         around = snapshot(combine(found).distinct())
         fallen = fallen_edges(Subgraph(around, examined), k - 2)
         nearby = snapshot(_sides(around).union(examined).distinct())
         marks = [
             nearby,
-            old_truss.join(nearby.sized_for_join(), _PAIR, "left_semi").selectExpr(*_PAIR, "true AS was"),
+            old_truss.among(nearby).selectExpr(*_PAIR, "true AS was"),
             examined.selectExpr(*_PAIR, "true AS examined"),
             fallen.selectExpr(*_PAIR, "true AS falls"),
         ]

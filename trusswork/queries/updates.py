@@ -10,11 +10,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trusswork.functions.dates import MICROS_PER_DAY
 from trusswork.jobs.audit import audit_trusses
 from trusswork.jobs.edge_store import EdgeStore, arrival_batches
-from trusswork.jobs.maintained import MembershipTable, SupportTable
+from trusswork.jobs.maintained import (
+    ComponentTable,
+    MembershipTable,
+    SupportTable,
+    TrussTracker,
+    side_by_side,
+)
 from trusswork.jobs.monthly_load import MonthlyGraph
-from trusswork.operators.changes import apply_changes, edge_periods
+from trusswork.jobs.truss_versions import TrussVersions
+from trusswork.operators.changes import apply_changes, changed_triangles, edge_periods
 from trusswork.operators.truss import trusses
 from trusswork.plans.snapshots import scratch_path
 from trusswork.queries import sql_parts as sql
@@ -147,6 +155,85 @@ TRUSSES_AFTER_CHANGES_SQL = sql.statement(
 )
 
 
+def triangles_after_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """List the triangles that the changes make or break, by looking their edges up in the stored graph."""
+    store = _stored_graph(spark, data_dir, work_dir or scratch_path(spark))
+    store.merge(1, _feed(spark, data_dir))
+    changed = changed_triangles(store.graph(0), store.graph(1), store.delta(1))
+    return changed.selectExpr("a", "b", "c", "shift > 0 AS made")
+
+
+TRIANGLES_AFTER_CHANGES_SQL = sql.statement(
+    _BOTH_GRAPHS,
+    "both_graphs AS (FROM edges UNION ALL SELECT 1, src, dst FROM changed)",
+    sql.triangles("both_graphs"),
+    "SELECT a, b, c, max(g) = 1 AS made FROM triangles GROUP BY a, b, c HAVING count(*) = 1",
+)
+
+
+def components_after_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the components, mend them along their spanning forest, and list the vertices that moved."""
+    folder = work_dir or scratch_path(spark)
+    store = _stored_graph(spark, data_dir, folder)
+    components = ComponentTable(store, f"{folder}/components")
+    before = components.read(0)
+    store.merge(1, _feed(spark, data_dir))
+    return side_by_side(before, components.read(1)).where("old_component IS DISTINCT FROM new_component")
+
+
+COMPONENTS_AFTER_CHANGES_SQL = sql.statement(
+    _BOTH_GRAPHS,
+    sql.components("edges", "earlier", "old_component"),
+    sql.components("changed", "later", "new_component"),
+    """SELECT id, old_component, new_component FROM earlier FULL JOIN later USING (id)
+       WHERE old_component IS DISTINCT FROM new_component""",
+)
+
+
+def trusses_after_late_changes(
+    spark: SparkSession, data_dir: str, k: int = 4, days: int = 10, work_dir: str | None = None
+) -> DataFrame:
+    """Store the trusses without the feed's last days of arrivals, then repair them around those alone."""
+    folder, feed = work_dir or scratch_path(spark), _feed(spark, data_dir)
+    arrival = F.unix_micros("loaded_at")
+    is_late = arrival > feed.agg(F.zeroifnull(F.max(arrival))).first()[0] - days * MICROS_PER_DAY
+    store = _stored_graph(spark, data_dir, folder)
+    tracker = TrussTracker(store, f"{folder}/trusses", k)
+    for batch, changes in enumerate([feed.where(~is_late), feed.where(is_late)], start=1):
+        store.merge(batch, changes)
+        tracker.refresh(batch)
+    return tracker.trusses(2)
+
+
+TRUSSES_AFTER_LATE_CHANGES_SQL = sql.statement(
+    _BOTH_GRAPHS, sql.trusses(4, "changed"), "SELECT truss_id, src, dst FROM labelled"
+)
+
+
+def publish_truss_versions(
+    spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None
+) -> DataFrame:
+    """Publish each month's truss members under lasting names, with a restart, and read all versions back."""
+    folder, records = work_dir or scratch_path(spark), contact_records(spark, data_dir)
+    TrussVersions(spark, folder, k).catch_up(records, most_versions=1)
+    restarted = TrussVersions(spark, folder, k)
+    restarted.catch_up(records)
+    return restarted.read_all()
+
+
+PUBLISH_TRUSS_VERSIONS_SQL = sql.statement(
+    f"loads AS (SELECT dense_rank() OVER (ORDER BY {sql.month_of('loaded_at')}) AS n, * FROM raw_edges)",
+    "so_far AS (SELECT unnest(range(n, (SELECT max(n) + 1 FROM loads)))::INT AS v, src, dst FROM loads)",
+    sql.graph("so_far", "v"),
+    sql.trusses(5),
+    # Trusses only grow, so the name that one inherits is the oldest that any of its vertices ever had.
+    "oldest AS (SELECT id, min({'born_version': g, 'founder': truss_id}) AS name FROM members GROUP BY id)",
+    """SELECT version, id, name.born_version, name.founder
+       FROM (SELECT g AS version, id, min(name) OVER (PARTITION BY g, truss_id) AS name
+             FROM members JOIN oldest USING (id))""",
+)
+
+
 def stale_truss_audit(
     spark: SparkSession, data_dir: str, k: int = 4, work_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trusswork.jobs.edge_store import EdgeStore
-from trusswork.jobs.maintained import PublishedTrusses, SupportTable
+from trusswork.jobs.maintained import SupportTable, TrussTracker
 from trusswork.operators.edges import select_ends, undirected
 from trusswork.streaming.runner import start_batches
 
@@ -22,7 +22,7 @@ class GraphFollower:
         self._path = path
         self.store = EdgeStore(spark, f"{path}/graph", id_type)
         self._support = SupportTable(self.store, f"{path}/support")
-        self._trusses = PublishedTrusses(self.store, f"{path}/trusses", k)
+        self._trusses = TrussTracker(self.store, f"{path}/trusses", k)
 
     def start(self, edges: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(undirected(select_ends(edges)), self._follow, self._path, interval)
@@ -30,10 +30,9 @@ class GraphFollower:
     def read(self) -> DataFrame:
         """``(src, dst, support, truss_id)`` after the latest finished batch, with a null id for no truss."""
         batch = self._trusses.latest
-        support = self._support.read(before=batch + 1)
-        if batch < 0:
-            return support.withColumn("truss_id", F.lit(None).cast(self.store.id_type))
-        return support.join(self._trusses.refresh(batch), ["src", "dst"], "left")
+        if batch is None:
+            return self._support.read(before=0).withColumn("truss_id", F.lit(None).cast(self.store.id_type))
+        return self._support.read(before=batch + 1).join(self._trusses.trusses(batch), ["src", "dst"], "left")
 
     def _follow(self, batch: int, edges: DataFrame) -> None:
         self.store.insert(batch, edges.distinct())

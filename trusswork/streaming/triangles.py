@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trusswork.operators.edges import undirected
 from trusswork.operators.incidence import SIDES
 from trusswork.operators.triangles import triangles_through
-from trusswork.plans.snapshots import measured
+from trusswork.plans.concurrency import concurrently
+from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.sources.adjacency_table import AdjacencyTable
 from trusswork.sources.batch_table import BatchTable
 from trusswork.sources.tables import id_fields
 from trusswork.streaming.runner import sightings, start_batches
@@ -24,8 +26,8 @@ class TriangleReporter:
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
         self._path = path
-        ends, corners = id_fields(id_type, "src", "dst"), id_fields(id_type, "a", "b", "c")
-        self._edges = BatchTable(spark, f"{path}/edges", f"{ends}, arrival timestamp")
+        self._graph = AdjacencyTable(spark, f"{path}/graph", id_type, "arrival timestamp")
+        corners = id_fields(id_type, "a", "b", "c")
         self.triangles = BatchTable(spark, f"{path}/triangles", f"{corners}, closed_at timestamp")
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -35,10 +37,24 @@ class TriangleReporter:
     def read(self) -> DataFrame:
         return self.triangles.read()
 
-    def _close(self, batch: int, new_edges: DataFrame) -> None:
-        new_edges = measured(self._edges.write(batch, new_edges), earliest=F.unix_micros(F.min("arrival")))
-        graph = self._edges.read(before=batch + 1)
-        # Only an edge that arrived no earlier than some new one can be the last of a new triangle.
-        recent = graph.where(F.col("arrival") >= F.timestamp_micros(F.lit(new_edges.metrics["earliest"])))
-        timed = SIDES.attach(triangles_through(new_edges, graph), recent, how="left")
-        self.triangles.write(batch, timed.withColumn("closed_at", F.greatest(*SIDES.attached("arrival"))))
+    def _close(self, batch: int, new_edges: Snapshot) -> None:
+        if batch in self.triangles:
+            return
+        arrival, previous = F.unix_micros("arrival"), self.triangles.latest()
+        _, (earliest, latest) = concurrently(
+            new_edges.sparkSession,
+            lambda: self._graph.apply(batch, new_edges.project("*", "1 AS shift")),
+            new_edges.agg(F.min(arrival), F.max(arrival)).first,
+        )
+        latest_before = None if previous is None else self.triangles.read_batch(previous).metrics["latest"]
+
+        graph, timed_sides = self._graph.as_of(batch), new_edges
+        found = triangles_through(new_edges, graph)
+        # Only in a batch that comes out of order can a stored edge be the last of a new triangle.
+        if None not in (earliest, latest_before) and earliest < latest_before:
+            found = snapshot(found)
+            timed_sides = graph.among(snapshot(SIDES.explode(found).drop("role").distinct()))
+        timed = SIDES.attach(found, timed_sides, how="left")
+        closed = timed.withColumn("closed_at", F.greatest(*SIDES.attached("arrival")))
+        so_far = F.greatest(*(F.lit(moment).cast("long") for moment in (latest, latest_before)))
+        self.triangles.write(batch, closed, latest=so_far)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trusswork.jobs.edge_store import EdgeStore
-from trusswork.jobs.maintained import PublishedTrusses
+from trusswork.jobs.maintained import TrussTracker
 from trusswork.streaming.runner import start_batches
 
 
@@ -19,14 +19,14 @@ class TrussFollower:
     def __init__(self, spark: SparkSession, path: str, k: int, id_type: str = "long") -> None:
         self._path = path
         self.store = EdgeStore(spark, f"{path}/graph", id_type)
-        self._trusses = PublishedTrusses(self.store, f"{path}/trusses", k)
+        self._trusses = TrussTracker(self.store, f"{path}/trusses", k)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(feed, self._follow, self._path, interval)
 
     def read(self) -> DataFrame:
         """``(truss_id, src, dst)`` as of the latest batch, or of the starting graph before any."""
-        return self._trusses.read()
+        return self._trusses.trusses(self._trusses.latest or 0)
 
     def _follow(self, number: int, changes: DataFrame) -> None:
         # Spark numbers batches from 0, which in the store is the starting graph.
