@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,28 @@ def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
         file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(statistics.getBytesRead() for statistics in file_systems)
 
-    # Vectored reads go past the file system's counters.
-    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+    # Parquet's usual reads of exact ranges go past the counters. Plain reads are counted, but would add
+    # 64 KiB of read-ahead to every page, so they get a file system with a small buffer.
+    counted = {
+        "parquet.hadoop.vectored.io.enabled": "false",
+        "fs.file.impl.disable.cache": "true",
+        "io.file.buffer.size": "512",
+    }
+    with settings(spark, counted):
         before = so_far()
         work()
         return so_far() - before
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block is over, the ids of the Spark jobs that it ran."""
+    jobs, known = [], spark.sparkContext.statusTracker().getJobIdsForGroup
+    latest = max(known(), default=-1)
+    yield jobs
+    jobs += [job for job in known() if job > latest]
+
+
 def plan_metric(frame: DataFrame, name: str) -> list[int]:
     """Compute ``frame``, and return a metric of each step of its plan that has it."""
 

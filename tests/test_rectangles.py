@@ -5,7 +5,10 @@ import pytest
 
 import trusswork
 from tests import brute_force
+from tests.conftest import settings
+from tests.costs import counted_jobs
 from tests.graphs import frame, rows
+from trusswork.operators import rectangles
 
 SCHEMA = "group_id bigint, id bigint"
 
@@ -38,6 +41,31 @@ def test_the_members_of_huge_groups_are_never_paired(spark, written_rows):
     assert max(written_rows) <= 2 * len(edges)
 
 
+def band(groups, first=0):
+    """Group g has the members g to g + 3. It unravels from both ends, a few edges per round."""
+    return {(first + group, first + group + step) for group in range(groups) for step in range(4)}
+
+
+def test_a_long_band_takes_no_job_per_round(spark):
+    edges = band(48) | set(itertools.product(range(100, 104), repeat=2))
+    with counted_jobs(spark) as jobs:
+        assert rows(trusswork.two_mode_trusses(frame(spark, edges, SCHEMA), 3)) == by_definition(edges, 3)
+    assert len(jobs) < 60
+
+
+def test_broken_rectangles_are_subtracted_until_a_region_fits_a_task(spark, monkeypatch):
+    monkeypatch.setattr(rectangles, "_ROUNDS_BEFORE_SPLITTING", 1)
+    monkeypatch.setattr(rectangles, "_MOST_REGION_WEDGES", 60)
+    dice = random.Random(36)
+    block = {pair for pair in itertools.product(range(-9, 1), repeat=2) if dice.random() < 0.8}
+    edges = block | band(6, first=-2) | band(9, first=100) | set(itertools.product(range(200, 203), repeat=2))
+    subtractions, subtract = [], rectangles._subtract
+    monkeypatch.setattr(rectangles, "_subtract", lambda *given: subtractions.append(1) or subtract(*given))
+    with settings(spark, {"spark.trusswork.broadcastBytes": "8000"}):
+        assert rows(trusswork.two_mode_trusses(frame(spark, edges, SCHEMA), 3)) == by_definition(edges, 3)
+    assert len(subtractions) > 2
+
+
 def test_a_minimum_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="at least 1"):
         trusswork.two_mode_trusses(frame(spark, [], SCHEMA), 0)

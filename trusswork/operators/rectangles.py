@@ -4,21 +4,31 @@ A rectangle is two members and two groups with all four edges between them. It i
 corner of highest degree, as two *wedges* from there to the opposite corner (Wang et al., "Vertex
 priority based butterfly counting", 2019). So the members of a huge group are never paired up, and n
 wedges between two corners stand for all their n (n - 1) / 2 rectangles. Wedges are listed once and
-only filtered from then on.
+only filtered from then on. A few rounds break them into regions, and tasks prune those to the end.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trusswork.functions.wedge_groups import prune_wedges
 from trusswork.operators.components import connected_components
 from trusswork.operators.edges import both_directions, edge_degrees
 from trusswork.operators.incidence import Incidence
-from trusswork.plans.joins import lookup_join
-from trusswork.plans.snapshots import Snapshot, snapshot
+from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.snapshots import Snapshot, combine, snapshot
+
+# Finding the regions costs as much as a few rounds. It is tried after these, and then ever more rarely.
+_ROUNDS_BEFORE_SPLITTING = 2
+_MOST_REGION_WEDGES = 1_000_000
+_LOT_WEDGES = 250_000
 
+_AS_EDGE = ("struct(false AS is_group, id) AS src", "struct(true AS is_group, group_id AS id) AS dst")
 _CORNERS = ["top", "opposite"]
+_WEDGE = [*_CORNERS, "middle"]
 _LEGS = Incidence(("id", "neighbour"), {"near": ("middle", "top"), "far": ("middle", "opposite")})
 
 
@@ -31,10 +41,7 @@ def two_mode_trusses(memberships: DataFrame, min_rectangles: int) -> DataFrame:
     """
     if min_rectangles < 1:
         raise ValueError(f"min_rectangles must be at least 1, not {min_rectangles}")
-    edges = memberships.selectExpr(
-        "struct(false AS is_group, id) AS src", "struct(true AS is_group, group_id AS id) AS dst"
-    )
-    truss = _prune(snapshot(_wedges(edges)), min_rectangles)
+    truss = _prune(snapshot(_wedges(memberships.selectExpr(*_AS_EDGE))), min_rectangles)
     labels = connected_components(truss).project("id AS src", "component")
     return lookup_join(truss, labels, ["src"]).selectExpr(
         "component.id AS truss_id", "dst.id AS group_id", "src.id AS id", "rectangles"
@@ -52,22 +59,94 @@ def _wedges(edges: DataFrame) -> DataFrame:
     return paths.selectExpr("top.vertex AS top", "id.vertex AS middle", "neighbour.vertex AS opposite")
 
 
-def _prune(wedges: Snapshot, min_rectangles: int) -> Snapshot:
+def _prune(wedges: Snapshot, minimum: int) -> Snapshot:
     """``(src, dst, rectangles)`` for the edges that are left when no weak one is."""
-    is_weak = f"rectangles < {min_rectangles}"
-    while True:
-        partners = wedges.groupBy(*_CORNERS).agg(F.expr("count(1) - 1 AS partners")).where("partners > 0")
-        paired = snapshot(lookup_join(wedges, wedges.derive(partners), _CORNERS))
-        wedges.release()
-        support = snapshot(
-            _LEGS.explode(paired, "partners")
-            .groupBy(F.least("id", "neighbour").alias("src"), F.greatest("id", "neighbour").alias("dst"))
-            .agg(F.sum("partners").alias("rectangles")),
-            weak=F.count_if(F.expr(is_weak)),
-        )
+    finished, rounds = [], _ROUNDS_BEFORE_SPLITTING
+    while not wedges.is_small:
+        wedges, support = _spark_rounds(wedges, minimum, rounds)
+        if not support.metrics["weak"]:
+            return snapshot(union_all([*finished, support]))
+        lots, wedges = _split(wedges)
+        finished.append(_task_rounds(lots, minimum))
+        rounds *= 2
+    return snapshot(union_all([*finished, _task_rounds(wedges.withColumn("lot", F.lit(0)), minimum)]))
+
+
+def _spark_rounds(wedges: Snapshot, minimum: int, rounds: int) -> tuple[DataFrame, Snapshot]:
+    """The wedges that are left after some rounds, and their edges, of which some may still be ``weak``.
+
+    While the fallen edges are few, the wedges stay as they are, and only broken rectangles are subtracted.
+    """
+    paired, support = _count(wedges, minimum)
+    standing, fallen = paired, []
+    for _ in range(rounds):
         if not support.metrics["weak"]:
-            return support
-        fallen = support.derive(both_directions(support.where(is_weak)), growth=2)
-        wedges = snapshot(_LEGS.attach(paired.drop("partners"), fallen, how="left_anti"))
-        paired.release()
-        support.release()
+            break
+        fallen.append(snapshot(both_directions(support.where(f"rectangles < {minimum}"), "true AS falls")))
+        before, standing = standing, _LEGS.attach(paired, combine(fallen), how="left_anti")
+        if combine(fallen).is_small:
+            spent, support = [support], _subtract(before, fallen[-1], support, minimum)
+        else:
+            spent, (paired, support) = [paired, support], _count(snapshot(standing), minimum)
+            standing, fallen = paired, []
+        for table in spent:
+            table.release()
+    return standing, support
+
+
+def _count(wedges: Snapshot, minimum: int) -> tuple[Snapshot, Snapshot]:
+    """Replace the wedges by those that are in a rectangle, and count the rectangles on their edges."""
+    partners = wedges.groupBy(*_CORNERS).agg(F.expr("count(1) - 1 AS partners")).where("partners > 0")
+    paired = snapshot(lookup_join(wedges, wedges.derive(partners), _CORNERS))
+    wedges.release()
+    support = _per_leg(paired, "partners").groupBy("src", "dst").agg(F.sum("rectangles").alias("rectangles"))
+    return paired.project(*_WEDGE), _rated(support, minimum)
+
+
+def _subtract(wedges: DataFrame, falling: Snapshot, support: Snapshot, minimum: int) -> Snapshot:
+    """The support of the edges that aren't ``falling``, without the rectangles that those take along."""
+    marked = _LEGS.attach(wedges, falling, how="left").selectExpr("*", "near_falls OR far_falls AS breaks")
+    shaken = snapshot(marked.where("breaks").groupBy(*_CORNERS).agg(F.count("*").alias("lost")))
+    hit = snapshot(lookup_join(marked, shaken, _CORNERS))
+    partners = hit.derive(hit.groupBy(*_CORNERS).agg(F.expr("count(1) - 1 AS partners")))
+    losses = _per_leg(lookup_join(hit, partners, _CORNERS), "if(breaks, partners, lost)")
+    lost = hit.derive(losses.groupBy("src", "dst").agg(F.sum("rectangles").alias("lost")), growth=2)
+    left = support.where(f"rectangles >= {minimum}").join(lost.sized_for_join(), ["src", "dst"], "left")
+    return _rated(left.selectExpr("src", "dst", "rectangles - zeroifnull(lost) AS rectangles"), minimum)
+
+
+def _per_leg(wedges: DataFrame, rectangles: str) -> DataFrame:
+    legs = _LEGS.explode(wedges, f"{rectangles} AS rectangles")
+    return legs.selectExpr("least(id, neighbour) AS src", "greatest(id, neighbour) AS dst", "rectangles")
+
+
+def _rated(support: DataFrame, minimum: int) -> Snapshot:
+    return snapshot(support, weak=F.count_if(F.col("rectangles") < minimum))
+
+
+def _split(wedges: DataFrame) -> tuple[DataFrame, Snapshot]:
+    """The wedges of the regions that fit a task, dealt into lots, and those of the other regions.
+
+    A region is all that rectangles tie together. Edges and pairs of corners go by their hashes here,
+    since a collision would only merge two regions.
+    """
+    keyed = snapshot(wedges.select(*_WEDGE, F.xxhash64(*_CORNERS).alias("id")))
+    legs = ", ".join(f"xxhash64(least(middle, {end}), greatest(middle, {end}))" for end in _CORNERS)
+    regions = connected_components(keyed.selectExpr("id AS src", f"explode(array({legs})) AS dst"))
+    placed = snapshot(lookup_join(keyed, regions, ["id"]))
+    large = snapshot(placed.groupBy("component").count().where(f"count > {_MOST_REGION_WEDGES}"))
+    lot = F.pmod(F.xxhash64("component"), F.lit(math.ceil(placed.row_count / _LOT_WEDGES) or 1))
+    lots, rest = (lookup_join(placed, large, ["component"], how) for how in ("left_anti", "left_semi"))
+    return lots.withColumn("lot", lot), snapshot(rest.select(*_WEDGE))
+
+
+def _task_rounds(lots: DataFrame, minimum: int) -> DataFrame:
+    legs = (
+        f"if(middle.is_group = {is_group}, middle.id, {end}.id) AS {role}_{side}"
+        for role, (_, end) in _LEGS.roles.items()
+        for side, is_group in (("group", True), ("id", False))
+    )
+    schema = lots.selectExpr("top.id AS group_id", "top.id", "0L AS rectangles").schema.toNullable()
+    by_lot = lots.selectExpr("lot", *_CORNERS, *legs).groupBy("lot")
+    left = by_lot.applyInArrow(lambda wedges: prune_wedges(wedges, minimum), schema)
+    return left.selectExpr(*_AS_EDGE, "rectangles")
