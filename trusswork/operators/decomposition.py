@@ -28,6 +28,13 @@ def trussness(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edge_trussness(edges, Decomposition(SIDES, by).run(placed_triangles(edges, by)))
 
 
+def trussness_and_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`trussness`, and each triangle ``(a, b, c)`` with the ``level`` of its weakest side."""
+    edges = snapshot(edges)
+    levels = Decomposition(SIDES, keep_cells=True).run(placed_triangles(edges))
+    return edge_trussness(edges, levels), levels.cells.drop("home")
+
+
 def edge_trussness(edges: DataFrame, levels: Decomposition) -> DataFrame:
     """Read the trussness of all ``edges`` from the finished decomposition of their triangles."""
     key = [*levels.by, "src", "dst"]
