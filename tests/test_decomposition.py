@@ -1,8 +1,11 @@
+import random
+
 import pytest
 
 import trusswork
 from tests import brute_force
 from tests.graphs import clique, frame, parse, path, random_graph, rows, star
+from trusswork.operators import cliques
 from trusswork.operators.decomposition import trussness_bounds
 
 
@@ -59,3 +62,12 @@ def test_a_huge_clique_is_not_searched_at_each_of_its_vertices(spark, written_ro
     found = trusswork.maximal_cliques(frame(spark, graph), 7).collect()
     assert sorted(row.members for row in found) == [[n for n in range(500) if n != gone] for gone in (4, 3)]
     assert max(written_rows) < 3 * len(graph)
+
+
+def test_tasks_that_share_a_cone_find_each_of_its_cliques_once(spark, monkeypatch):
+    monkeypatch.setattr(cliques, "_SHARE_VERTICES", 5)
+    dice = random.Random(14)
+    graph = {pair for pair in sorted(clique(*range(26))) if dice.random() < 0.7}
+    expected = sorted(members for members in brute_force.maximal_cliques(graph) if len(members) >= 4)
+    found = trusswork.maximal_cliques(frame(spark, graph), 4).collect()
+    assert sorted(tuple(row.members) for row in found) == expected

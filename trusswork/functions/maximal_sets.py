@@ -3,29 +3,39 @@
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 
 _BATCH_ROWS = 1_000
+_BRANCHES_PER_SHARE = 4
 
 
 def cliques_by_apex(
     batches: Iterable[pa.RecordBatch], min_others: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn adjacency lists ``(apex, middle, tops)``, sorted by apex, into ``(apex, others)`` per clique."""
+    """Turn adjacency lists ``(apex, middle, tops)``, sorted by apex, into ``(apex, others)`` per clique.
+
+    A cone may come in several ``shares``, each with all its lists in one order, that divide the search.
+    """
     pieces = (batch.slice(n, _BATCH_ROWS) for batch in batches for n in range(0, len(batch), _BATCH_ROWS))
-    cones = itertools.groupby((fan for piece in pieces for fan in piece.to_pylist()), lambda fan: fan["apex"])
+    rows = (fan for piece in pieces for fan in piece.to_pylist())
     found = (
-        {"apex": apex, "others": others} for apex, fans in cones for others in _cliques(fans, min_others)
+        {"apex": apex, "others": others}
+        for (apex, share, shares), fans in itertools.groupby(rows, itemgetter("apex", "share", "shares"))
+        for others in _cliques(fans, min_others, share, shares)
     )
-    while rows := list(itertools.islice(found, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    while cliques := list(itertools.islice(found, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(cliques, schema)
+
 
+def _cliques(fans: Iterable[dict], min_size: int, share: int, shares: int) -> Iterator[list]:
+    """Bron-Kerbosch on bit sets, with a pivot, leaving out branches that cannot reach ``min_size``.
 
-def _cliques(fans: Iterable[dict], min_size: int) -> Iterator[list]:
-    """Bron-Kerbosch on bit sets, with a pivot, leaving out branches that cannot reach ``min_size``."""
+    All shares open the same first branches, breadth first, until there are enough to deal out.
+    """
     bits, around = defaultdict(lambda: 1 << len(bits)), defaultdict(int)
     for fan in fans:
         middle = bits[fan["middle"]]
@@ -33,9 +43,11 @@ def _cliques(fans: Iterable[dict], min_size: int) -> Iterator[list]:
             around[middle] |= top
             around[top] |= middle
 
-    branches = [(0, sum(around), 0)]
+    branches, dealt = deque([(0, sum(around), 0)]), shares == 1
     while branches:
-        clique, candidates, excluded = branches.pop()
+        if not dealt and len(branches) >= _BRANCHES_PER_SHARE * shares:
+            branches, dealt = deque(list(branches)[share::shares]), True
+        clique, candidates, excluded = branches.pop() if dealt else branches.popleft()
         if (clique | candidates).bit_count() < min_size:
             continue
         # A candidate that knows all others is in every clique of the branch.
@@ -43,7 +55,8 @@ def _cliques(fans: Iterable[dict], min_size: int) -> Iterator[list]:
             if candidates & ~around[bit] == bit:
                 clique, candidates, excluded = clique | bit, candidates ^ bit, excluded & around[bit]
         if not candidates | excluded:
-            yield [vertex for vertex, bit in bits.items() if clique & bit]
+            if dealt or share == 0:
+                yield [vertex for vertex, bit in bits.items() if clique & bit]
             continue
         pivot = max(_bits(candidates | excluded), key=lambda bit: (candidates & around[bit]).bit_count())
         for bit in _bits(candidates & ~around[pivot]):

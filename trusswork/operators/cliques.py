@@ -19,6 +19,10 @@ from trusswork.operators.truss import check_k, k_truss
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
+# The search of a cone is divided among a task for every so many of its vertices, each with a copy of it.
+_SHARE_VERTICES = 48
+_MOST_SHARES = 64
+
 
 def maximal_cliques(edges: DataFrame, min_size: int) -> DataFrame:
     """List the maximal cliques of ``min_size`` (3 or more) vertices as sorted arrays ``members``."""
@@ -28,16 +32,18 @@ def maximal_cliques(edges: DataFrame, min_size: int) -> DataFrame:
     lists = higher_neighbours(k_truss(edges.select("src", "dst"), min_size))
     cones = snapshot(_uncovered_cones(lists).where(F.size("others") >= others))
 
-    def closed_fans(end: str, apexes: Snapshot) -> DataFrame:
-        wanted = apexes.project(f"apex AS {end}").sized_for_join()
-        return close_fans(fans(lists).join(wanted, end, "left_semi"), lists).select("apex", "middle", "tops")
+    def closed_fans(end: str, apexes: Snapshot, *more: str) -> DataFrame:
+        wanted = apexes.project(f"apex AS {end}", *more).sized_for_join()
+        return close_fans(fans(lists).drop("hubs").join(wanted, end), lists).drop("middle_width")
 
+    shares = f"least(ceil(size(others) / {_SHARE_VERTICES}), {_MOST_SHARES}) AS shares"
     schema = cones.select("apex", "others").schema
     search = functools.partial(cliques_by_apex, min_others=others, schema=to_arrow_schema(schema))
     searched = (
-        closed_fans("apex", cones.narrow("NOT complete"))
-        .repartition(shuffle_partitions(edges.sparkSession), "apex")
-        .sortWithinPartitions("apex")
+        closed_fans("apex", cones.narrow("NOT complete"), shares)
+        .selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+        .repartition(shuffle_partitions(edges.sparkSession), "apex", "share")
+        .sortWithinPartitions("apex", "share", "middle")
         .mapInArrow(search, schema)
     )
     found = snapshot(
