@@ -82,7 +82,7 @@ class _StoredGraph(Adjacency):
     @property
     def edge_count(self) -> int:
         latest = self.arc_table.latest(self.before)
-        return 0 if latest is None else self.arc_table.read_batch(latest).metrics["edges"]
+        return 0 if latest is None else self.arc_table.metrics(latest)["edges"]
 
     def degrees(self, vertices: Snapshot) -> DataFrame:
         return self.degree_table.read(self.before, vertices).where("degree > 0")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +83,14 @@ class BatchTable:
 
     def read_batch(self, batch: int) -> Snapshot:
         """The rows that one batch wrote, with their metrics."""
-        if (name := self._entry(batch)) is None:
-            raise KeyError(f"{self._ledger.path} holds no batch {batch}")
-        folder = BucketedFolder(*self._ledger.entry(name))
+        folder = self._folder(batch)
         rows = Selection().read(self._spark, [folder], self._schema)
         return Snapshot(rows.drop("_batch"), [], folder.metrics)
 
+    def metrics(self, batch: int) -> Mapping[str, Any]:
+        """What was measured while a batch was written. Its files are not even listed."""
+        return self._folder(batch).metrics
+
     def read(self, before: int | None = None, matching: Snapshot | None = None) -> DataFrame:
         """The current rows, or those as of just ``before`` a batch.
 
@@ -156,6 +159,11 @@ class BatchTable:
         names = (_name(batch, kind) for kind in (_ADDED, _WHOLE))
         return next((name for name in names if name in self._ledger), None)
 
+    def _folder(self, batch: int) -> BucketedFolder:
+        if (name := self._entry(batch)) is None:
+            raise KeyError(f"{self._ledger.path} holds no batch {batch}")
+        return BucketedFolder(*self._ledger.entry(name))
+
     def _live(self, before: int | None = None) -> dict[int, BucketedFolder]:
         """The folders that make up the table, by batch. Those that have been folded are passed over."""
         folders, covered_after = {}, None

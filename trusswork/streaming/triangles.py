@@ -46,7 +46,7 @@ class TriangleReporter:
             lambda: self._graph.apply(batch, new_edges.project("*", "1 AS shift")),
             new_edges.agg(F.min(arrival), F.max(arrival)).first,
         )
-        latest_before = None if previous is None else self.triangles.read_batch(previous).metrics["latest"]
+        latest_before = None if previous is None else self.triangles.metrics(previous)["latest"]
 
         graph, timed_sides = self._graph.as_of(batch), new_edges
         found = triangles_through(new_edges, graph)
