@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.graphs import frame
 from tests.llm.corpora import bag, cluttered, documents, plan_of
 from trusswork.llm import hard_negatives
-from trusswork.llm.hard_negatives import grid_shape, mine_hard_negatives
+from trusswork.llm.hard_negatives import mine_hard_negatives
 from trusswork.llm.kernels import residues
 from trusswork.llm.kernels.leaderboards import NO_SCORE, Leaderboards
-from trusswork.llm.vectors import in_steps
+from trusswork.llm.vectors import TILE_BYTES, grid_shape, in_steps
 
 SCHEMA = "vec_id long, label string, embedding array<long>"
 
@@ -76,7 +76,7 @@ def test_leaderboards_keep_the_earliest_of_equal_scores_across_offers():
 
 @pytest.mark.parametrize("tile_bytes", [2**27, 20_000])
 def test_triples_match_brute_force_with_a_crowded_label_and_vector(spark, monkeypatch, tile_bytes):
-    monkeypatch.setattr(hard_negatives, "TILE_BYTES", tile_bytes)
+    monkeypatch.setattr("trusswork.llm.vectors.TILE_BYTES", tile_bytes)
     monkeypatch.setattr(hard_negatives, "_TILE_PAIRS", tile_bytes)
     rng = np.random.default_rng(2)
     vectors, labels = rng.integers(-40, 40, (2500, 4)), rng.choice(list("aaabcdefg"), 2500)
@@ -127,4 +127,4 @@ def test_what_cannot_be_scored_exactly_is_refused(spark):
 
 def test_twice_the_data_shuffles_twice_as_much_and_tiles_stay_bounded():
     assert grid_shape(10**8, 10**9, 1000) == grid_shape(2 * 10**8, 2 * 10**9, 1000) == (10, 100)
-    assert 10**12 / grid_shape(10**12, 10**13, 1000)[0] <= hard_negatives.TILE_BYTES
+    assert 10**12 / grid_shape(10**12, 10**13, 1000)[0] <= TILE_BYTES

@@ -5,11 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.costs import plan_metric
+from tests.graphs import frame
 from tests.llm.corpora import bag, cluttered, documents, plan_of
 from tests.sql_check import assert_matches_sql
 from trusswork.llm.kernels import annuli
 from trusswork.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
-from trusswork.llm.vector_search import PivotIndex, quantise
+from trusswork.llm.vector_search import PivotIndex
+from trusswork.llm.vectors import in_steps
 
 SCHEMA = "vec_id long, embedding array<long>"
 
@@ -18,7 +21,7 @@ def brute_force(rows, queries, k, skip_own_id):
     for query_id, query in queries:
         others = [row for row in rows if not skip_own_id or row[0] != query_id]
         scores = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
-        ranking = sorted((-max(1 - 2**63, min(score, 2**63 - 1)), vec_id) for score, vec_id in scores)
+        ranking = sorted((-score, vec_id) for score, vec_id in scores)
         for rank, (score, vec_id) in enumerate(ranking[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -36,7 +39,7 @@ def test_results_are_exact_with_a_crowded_vector(spark, either_size):
     rows = list(enumerate(vectors.tolist()))
     index = PivotIndex.build(documents(spark, rows, SCHEMA), cell_vectors=40)
     found = index.search(documents(spark, rows[::40], SCHEMA), 7, skip_own_id=True)
-    assert index.directory.value.lanes.max() > 1
+    assert index.directory.lanes.max() > 1
     assert "Cartesian" not in plan_of(found) and "Broadcast" not in plan_of(found)
     assert bag(found, "*") == Counter(brute_force(rows, rows[::40], 7, True))
 
@@ -68,7 +71,7 @@ def test_bounds_hold_and_rule_out_most_pivots_of_clustered_data():
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [2, 1]), (2, [2, 1]), (-3, []), (4, [5]), (5, [-1, -1, 9]), (6, [2**30, 1])]
-    usable += [(20, [2**62, 0]), (21, [-(2**63), 1])]
+    usable += [(20, [2**32, 2**61]), (21, [-(2**32), 1])]
     unusable = [(None, [9, 9]), (7, None), (8, [1, None])]
     index = PivotIndex.build(cluttered(documents(spark, usable + unusable, SCHEMA), "pivot", "vector"))
     queries = [(1, [1, 2]), (10, [1, 1]), (11, []), (12, [2**30, 0, 0, 7])]
@@ -77,15 +80,37 @@ def test_odd_rows(spark):
     assert index.search(documents(spark, [], SCHEMA), 3).collect() == []
 
 
+def test_a_score_beyond_64_bits_fails_the_search(spark):
+    index = PivotIndex.build(documents(spark, [(20, [2**62, 0]), (21, [-(2**63), 1])], SCHEMA))
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        index.search(documents(spark, [(1, [2, 2])], SCHEMA), 2).collect()
+
+
+def test_one_very_long_vector(spark):
+    rows = [(n, [n % 7, -n]) for n in range(30)] + [(30, [1] * 300_000)]
+    found = PivotIndex.build(frame(spark, rows, SCHEMA)).search(frame(spark, rows[::10], SCHEMA), 3)
+    assert bag(found, "*") == Counter(brute_force(rows, rows[::10], 3, False))
+
+
+def test_twice_the_vectors_shuffle_about_twice_as_much_even_if_none_can_be_skipped(spark):
+    def shuffled(count):
+        vector = "transform(sequence(1, 32), n -> xxhash64(id, n) % 100) AS embedding"
+        rows = spark.range(count).selectExpr("id AS vec_id", vector)
+        found = PivotIndex.build(rows, cell_vectors=64).search(rows.where("vec_id % 5 = 0"), 3)
+        return sum(plan_metric(found, "dataSize"))
+
+    assert shuffled(6000) < 2.3 * shuffled(3000)
+
+
 def test_an_empty_index(spark):
     index = PivotIndex.build(documents(spark, [], SCHEMA))
     assert index.search(documents(spark, [(1, [1, 2])], SCHEMA), 3).collect() == []
 
 
 def test_vectors_must_be_quantised_first(spark):
-    values = [0.999, -0.001, None, math.nan, math.inf, -math.inf, 3e38]
+    values = [0.999, -0.001, None, math.nan, math.inf, -math.inf]
     floats = documents(spark, [(1, values)], "vec_id long, embedding array<float>")
-    assert floats.select(quantise(F.col("embedding"), 256)).first()[0] == [255, -1, *[None] * 5]
+    assert floats.select(in_steps(F.col("embedding"), 256)).first()[0] == [255, -1, *[None] * 4]
     with pytest.raises(TypeError, match="integers"):
         PivotIndex.build(floats)
 

@@ -26,13 +26,10 @@ from trusswork.llm.frames import column
 from trusswork.llm.kernels import residues
 from trusswork.llm.kernels.arrays import portions, ragged, run_bounds
 from trusswork.llm.kernels.leaderboards import NO_SCORE, Leaderboards
-from trusswork.llm.vectors import is_complete
+from trusswork.llm.vectors import grid_shape, is_complete
 from trusswork.plans.ordering import top_per_group
 from trusswork.plans.snapshots import Snapshot, settled, shuffle_partitions
 
-# What the anchors of one tile may take in a task, with their residues and their leaderboards.
-TILE_BYTES = 128 * 1024 * 1024
-
 # Fewer pairs than this are not worth a task of their own.
 _TILE_PAIRS = 2**21
 # One matrix product covers this many anchors and rows, so that its result stays in the processor's cache.
@@ -88,17 +85,6 @@ def mine_hard_negatives(
     return triples.withColumnsRenamed({"place": "rank", "id": "negative_id", "score": "negative_score"})
 
 
-def grid_shape(anchor_bytes: int, row_bytes: int, tiles: int) -> tuple[int, int]:
-    """Into how many shares to cut the anchors and the rows, for about so many ``tiles``.
-
-    Each side is copied once per share of the other, and the total is least when both send equally much.
-    So twice the data on the same tiles shuffles twice as much, until memory calls for more shares.
-    """
-    balanced = min(tiles, round(math.sqrt(tiles * anchor_bytes / max(1, row_bytes))))
-    anchor_shares = max(1, balanced, math.ceil(anchor_bytes / TILE_BYTES))
-    return anchor_shares, math.ceil(tiles / anchor_shares)
-
-
 def _pool(rows: DataFrame, is_anchor: Column, id_col: str, vector_col: str, label_col: str) -> Snapshot:
     """The rows that take part, measured by the Euclidean lengths that bound their scores."""
     named = rows.select(
@@ -135,8 +121,8 @@ def _best(
     sizes, partitions = pool.metrics, shuffle_partitions(pool.sparkSession)
     board_bytes = _ENTRY_BYTES * windows * (count + 2) * sizes["anchors"]
     anchor_shares, row_shares = grid_shape(
-        anchor_bytes=4 * len(primes) * sizes["anchor_components"] + board_bytes,
-        row_bytes=2 * sizes["components"] + _ENTRY_BYTES * pool.row_count,
+        held_bytes=4 * len(primes) * sizes["anchor_components"] + board_bytes,
+        streamed_bytes=2 * sizes["components"] + _ENTRY_BYTES * pool.row_count,
         tiles=min(partitions, 1 + sizes["anchors"] * pool.row_count // _TILE_PAIRS),
     )
 

@@ -85,17 +85,24 @@ def search_cell(
             floors[asking[open_ended]] = np.partition(scores[open_ended], -k, axis=1)[:, -k]
 
         rows, columns = np.nonzero(scores >= floors[asking, None].clip(min=-_HIGHEST_SCORE))
-        best = np.r_[best, np.c_[asking[rows], ids[inside][columns], scores[rows, columns]]]
-        best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
-        ranks = ragged(np.diff(run_bounds(best[:, 0])))[1] + 1
-        floors[best[ranks == k, 0]] = best[ranks == k, 2]
-        best = best[ranks <= k]
+        found = np.c_[asking[rows], ids[inside][columns], scores[rows, columns]]
+        best = keep_best(np.r_[best, found], floors, k)
     return best
 
 
+def keep_best(found: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best of the rows ``(query, id, score)``. The last of them becomes its floor."""
+    found = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))]
+    ranks = ragged(np.diff(run_bounds(found[:, 0])))[1] + 1
+    floors[found[ranks == k, 0]] = found[ranks == k, 2]
+    return found[ranks <= k]
+
+
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Doubles are exact while no sum can pass 2**53. Beyond that, Python's integers take over."""
     if squared_norms(queries).max() * squared_norms(vectors).max() < 2.0**104:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
     exact = queries.astype(object) @ vectors.astype(object).T
-    return exact.clip(-_HIGHEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+    if np.abs(exact).max() > _HIGHEST_SCORE:
+        raise OverflowError("an inner product exceeds 64 bits; quantise more coarsely")
+    return exact.astype(np.int64)

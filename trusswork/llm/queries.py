@@ -19,7 +19,8 @@ from trusswork.llm.secret_scan import STRONG_PARTS, find_secrets
 from trusswork.llm.sharding import ShardTree, assign_shards
 from trusswork.llm.suffix_dedup import remove_repeats
 from trusswork.llm.url_filter import judge_urls
-from trusswork.llm.vector_search import PivotIndex, quantise
+from trusswork.llm.vector_search import PivotIndex
+from trusswork.llm.vectors import in_steps
 from trusswork.llm.warc import normalise_archives, read_archives, write_archives
 from trusswork.plans.snapshots import scratch_path
 from trusswork.sources.tables import read_table
@@ -156,7 +157,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
-    steps = quantise(F.col("embedding"), 256)
+    steps = in_steps(F.col("embedding"), 256)
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", steps)
     return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True)
 

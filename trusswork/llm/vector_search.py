@@ -6,26 +6,32 @@ more cells. A query first searches near its own key, which gives it a floor: a s
 are known to reach. It then goes only to the pivots, and opens only the annuli, that the triangle
 inequality leaves a chance to reach the floor.
 
-Queries travel in blocks and meet cells in a join, so neither side is broadcast. How much is skipped
-depends on the data: vectors spread evenly over many dimensions are all compared.
+Neither side is broadcast. They meet on a grid with about as many tiles as there are tasks, so the shuffle
+grows only in step with the data. A task holds its share of the queries, and their floors rise as cells
+stream past. How much is skipped depends on the data: vectors spread evenly over many dimensions are all
+compared.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.llm.frames import column
 from trusswork.llm.kernels import annuli
-from trusswork.llm.kernels.arrays import lists, mix, ragged, run_bounds
+from trusswork.llm.kernels.arrays import lists, mix, offsets_of, ragged, run_bounds
+from trusswork.llm.vectors import grid_shape
+from trusswork.plans.joins import union_all
 from trusswork.plans.ordering import top_per_group
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
 
@@ -34,20 +40,19 @@ MOST_SAMPLED_COMPONENTS = 2**23
 
 _SAMPLE_PER_PIVOT = 32
 _BLOCK_QUERIES = 1024
+# Vectors are padded to the longest one, but in no matrix of more components than this.
+_MATRIX_COMPONENTS = 2**22
 _CELLS_PER_LANE = 4
 
 _CELL_SCHEMA = "pivot int, inner double, outer double, longest double, ids array<long>, vectors binary"
-_BLOCK_SCHEMA = "pivot int, lane int, query_ids array<long>, floors array<long>, queries binary"
+_BLOCK_SCHEMA = "tile int, query_ids array<long>, floors array<long>, queries binary"
+_FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
+# Tiles, each with a mask of the queries that go there.
+_Addresses = Iterator[tuple[int, np.ndarray]]
 
-def quantise(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component, or null for one that is not finite or exceeds 64 bits."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
 
-
-@dataclass(frozen=True)
-class _Directory:
+class _Directory(NamedTuple):
     """Per pivot, its place, the ring that holds its vectors, and the lanes that its cells are dealt to."""
 
     pivots: np.ndarray
@@ -57,15 +62,15 @@ class _Directory:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """An index of integer vectors, such as those of :func:`quantise`.
+    """An index of integer vectors, such as those of :func:`trusswork.llm.vectors.in_steps`.
 
     Rows take no part, as vectors or as queries, if their id, their vector or a component is null.
-    Vectors of unequal length count as padded with zeros, and an empty one scores 0. A score that
-    exceeds 64 bits counts as the largest that fits, with its sign. Other columns are ignored.
+    Vectors of unequal length count as padded with zeros, and an empty one scores 0. A search that
+    meets a score beyond 64 bits fails rather than rank it wrongly. Other columns are ignored.
     """
 
     cells: Snapshot
-    directory: Broadcast[_Directory]
+    directory: _Directory
 
     @classmethod
     def build(
@@ -94,7 +99,7 @@ class PivotIndex:
         extents = (F.count("*"), F.min("inner"), F.max("outer"), F.max("longest"))
         for pivot, count, *ring in cells.groupBy("pivot").agg(*extents).collect():
             rings[pivot], lanes[pivot] = ring, math.ceil(count / _CELLS_PER_LANE)
-        return cls(cells, vectors.sparkSession.sparkContext.broadcast(_Directory(pivots, rings, lanes)))
+        return cls(cells, _Directory(pivots, rings, lanes))
 
     def search(
         self,
@@ -113,28 +118,40 @@ class PivotIndex:
         if k < 1:
             raise ValueError("k must be positive")
         asked = snapshot(_usable(queries, id_col, vector_col).distinct().withColumnRenamed("id", "query_id"))
-        nearby = self._probe(asked.withColumn("floor", F.lit(None).cast("long")), k, skip_own_id, True)
+        shared = asked.sparkSession.sparkContext.broadcast(tuple(self.directory))
+        # A pair costs far more than its bytes suggest, so these partitions must not be merged by size.
+        tasks = min(shuffle_partitions(asked.sparkSession), max(1, self.cells.row_count))
+
+        def best(pairs: DataFrame, search: Callable) -> DataFrame:
+            found = pairs.mapInArrow(partial(search, shared, k, skip_own_id), _FOUND_SCHEMA)
+            ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+            return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+        unbounded, lanes = asked.withColumn("floor", F.lit(None).cast("long")), self._in_lanes()
+        blocks = unbounded.mapInArrow(partial(_route, shared, _nearest_lane), _BLOCK_SCHEMA)
+        blocks, cells = (side.repartition(tasks, "tile") for side in (blocks, lanes))
+        nearby = best(blocks.join(cells.hint("merge"), "tile"), _search_pairs)
         floors = nearby.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
-        return self._probe(snapshot(asked.join(floors, "query_id", "left")), k, skip_own_id, False)
+        bounded = snapshot(asked.join(floors, "query_id", "left"))
 
-    def _probe(self, queries: DataFrame, k: int, skip_own_id: bool, nearby_only: bool) -> DataFrame:
-        lanes = F.lit(self.directory.value.lanes.clip(min=1))[F.col("pivot")]
-        cells = self.cells.withColumn("lane", F.pmod(F.xxhash64("ids"), lanes).cast("int"))
-        blocks = queries.mapInArrow(partial(_route, self.directory, nearby_only), _BLOCK_SCHEMA)
-        # A pair costs far more than its bytes suggest, so these partitions must not be merged by size.
-        tasks = min(shuffle_partitions(queries.sparkSession), max(1, self.cells.row_count))
-        cells, blocks = (side.repartition(tasks, "pivot", "lane") for side in (cells, blocks))
-        search = partial(_search_pairs, self.directory, k, skip_own_id)
-        pairs = blocks.join(cells.hint("merge"), ["pivot", "lane"])
-        found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
-        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        held_bytes = asked.row_count * 8 * (self.directory.pivots.shape[1] + 3 * k)
+        shares, stripes = grid_shape(held_bytes, self.cells.metrics["byte_count"], tasks)
+        route = partial(_route, shared, partial(_hopeful, shares, stripes))
+        copies = F.expr(f"explode(sequence(tile % {stripes}, {shares * stripes - 1}, {stripes}))")
+        tiles = union_all([bounded.mapInArrow(route, _BLOCK_SCHEMA), lanes.withColumn("tile", copies)])
+        return best(tiles.repartitionById(tasks, "tile").sortWithinPartitions("tile", "pivot"), _search_tiles)
+
+    def _in_lanes(self) -> DataFrame:
+        """The cells, each with the number of its lane as ``tile``."""
+        lanes = self.directory.lanes
+        first, count = (F.lit(values)[F.col("pivot")] for values in (offsets_of(lanes), lanes.clip(min=1)))
+        return self.cells.withColumn("tile", (first + F.pmod(F.xxhash64("ids"), count)).cast("int"))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     if named.dtypes[1][1] not in ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>"):
-        raise TypeError(f"{vector_col} must hold arrays of integers; see quantise")
+        raise TypeError(f"{vector_col} must hold arrays of integers; see trusswork.llm.vectors.in_steps")
     usable = named.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return usable.withColumn("vector", F.col("vector").cast("array<long>"))
 
@@ -164,12 +181,13 @@ def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
     return np.frombuffer(data, f"i{len(data) // (rows * width)}").reshape(rows, width)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterable[pa.RecordBatch], rows: int, width: int = 1) -> Iterator[pa.RecordBatch]:
+    rows = max(1, min(rows, _MATRIX_COMPONENTS // width))
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _key(pivots: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in _pieces(batches, _BLOCK_QUERIES):
+    for piece in _pieces(batches, _BLOCK_QUERIES, pivots.shape[1]):
         radii = annuli.distances(_matrix(piece["vector"], pivots.shape[1]), pivots)
         keys = [pa.array(radii.argmin(axis=1), pa.int32()), pa.array(radii.min(axis=1))]
         yield pa.record_batch([*piece.columns, *keys], [*piece.column_names, "pivot", "radius"])
@@ -178,7 +196,7 @@ def _key(pivots: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _pack_cells(width: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bounds = run_bounds(batch["pivot"].to_numpy())
-        for cell in _pieces((batch[start:stop] for start, stop in zip(bounds, bounds[1:])), size):
+        for cell in _pieces((batch[start:stop] for start, stop in zip(bounds, bounds[1:])), size, width):
             vectors = _matrix(cell["vector"], width)
             yield pa.record_batch(
                 {
@@ -192,27 +210,37 @@ def _pack_cells(width: int, size: int, batches: Iterable[pa.RecordBatch]) -> Ite
             )
 
 
+def _nearest_lane(directory: _Directory, queries: np.ndarray, ids: np.ndarray, _: np.ndarray) -> _Addresses:
+    """Each query goes to one lane of its nearest pivot."""
+    pivots = annuli.distances(queries, directory.pivots).argmin(axis=1)
+    draws = mix(ids.view(np.uint64)).view(np.int64)
+    lanes = offsets_of(directory.lanes)[pivots] + draws % directory.lanes.clip(min=1)[pivots]
+    return ((lane, lanes == lane) for lane in np.unique(lanes))
+
+
+def _hopeful(
+    shares: int, stripes: int, directory: _Directory, queries: np.ndarray, ids: np.ndarray, floors: np.ndarray
+) -> _Addresses:
+    """The queries join one share, and each goes to its tiles with a lane that may reach its floor."""
+    wanted = annuli.score_bounds(queries, directory.pivots, directory.rings) >= floors[:, None]
+    share, (pivots, _) = int(mix(ids.view(np.uint64)).sum()) % shares, ragged(directory.lanes)
+    for stripe in range(stripes):
+        yield share * stripes + stripe, wanted[:, np.unique(pivots[stripe::stripes])].any(axis=1)
+
+
 def _route(
-    shared: Broadcast[_Directory], nearby_only: bool, batches: Iterable[pa.RecordBatch]
+    shared: Broadcast, address: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Address blocks of queries to one lane of their nearest pivot, or to all that may reach the floor."""
-    directory = shared.value
-    for piece in _pieces(batches, _BLOCK_QUERIES):
+    """Pack the queries into blocks for the tiles that ``address`` names."""
+    directory = _Directory(*shared.value)
+    for piece in _pieces(batches, _BLOCK_QUERIES, directory.pivots.shape[1]):
         ids, floors = piece["query_id"].to_numpy(), piece["floor"].fill_null(annuli.NO_FLOOR).to_numpy()
         queries = _matrix(piece["vector"], directory.pivots.shape[1])
-        if nearby_only:
-            nearest = annuli.distances(queries, directory.pivots).argmin(axis=1)
-            wanted = nearest[:, None] == np.arange(len(directory.pivots))
-        else:
-            wanted = annuli.score_bounds(queries, directory.pivots, directory.rings) >= floors[:, None]
-        draws = mix(ids.view(np.uint64))
-        for pivot, lane in zip(*ragged(directory.lanes * wanted.any(axis=0))):
-            in_lane = draws % np.uint64(directory.lanes[pivot]) == lane if nearby_only else True
-            if (chosen := wanted[:, pivot] & in_lane).any():
+        for tile, chosen in address(directory, queries, ids, floors):
+            if chosen.any():
                 yield pa.record_batch(
                     {
-                        "pivot": pa.array([pivot], pa.int32()),
-                        "lane": pa.array([lane], pa.int32()),
+                        "tile": pa.array([tile], pa.int32()),
                         "query_ids": [ids[chosen]],
                         "floors": [floors[chosen]],
                         "queries": [_packed(queries[chosen])],
@@ -221,12 +249,49 @@ def _route(
 
 
 def _search_pairs(
-    shared: Broadcast[_Directory], k: int, skip_own_id: bool, batches: Iterable[pa.RecordBatch]
+    shared: Broadcast, k: int, skip_own_id: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each row is a block of queries and a cell."""
+    pivots = _Directory(*shared.value).pivots
     for pair in _pieces(batches, 1):
-        pivot = shared.value.pivots[pair["pivot"][0].as_py()]
-        ids, query_ids, floors = (pair[name].flatten().to_numpy() for name in ("ids", "query_ids", "floors"))
-        vectors = _unpacked(pair["vectors"][0].as_py(), len(ids), len(pivot))
-        queries = _unpacked(pair["queries"][0].as_py(), len(query_ids), len(pivot))
-        best = annuli.search_cell(pivot, ids, vectors, queries, query_ids if skip_own_id else None, floors, k)
-        yield pa.record_batch({"query_id": query_ids[best[:, 0]], "vec_id": best[:, 1], "score": best[:, 2]})
+        block = _Block(pair, pivots, k, skip_own_id)
+        block.search(pair)
+        yield block.found()
+
+
+def _search_tiles(
+    shared: Broadcast, k: int, skip_own_id: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each tile brings a row per block of queries, and then a row per cell."""
+    pivots = _Directory(*shared.value).pivots
+    for _, rows in itertools.groupby(_pieces(batches, 1), key=lambda row: row["tile"][0]):
+        blocks = []
+        for row in rows:
+            if row["pivot"].null_count:
+                blocks.append(_Block(row, pivots, k, skip_own_id))
+            else:
+                for block in blocks:
+                    block.search(row)
+        yield from (block.found() for block in blocks)
+
+
+class _Block:
+    """Some queries, with the best vectors of the cells that they have searched."""
+
+    def __init__(self, row: pa.RecordBatch, pivots: np.ndarray, k: int, skip_own_id: bool) -> None:
+        self._pivots, self._k = pivots, k
+        self._ids, self._floors = (np.array(row[name].flatten()) for name in ("query_ids", "floors"))
+        self._own_ids = self._ids if skip_own_id else None
+        self._queries = _unpacked(row["queries"][0].as_py(), len(self._ids), pivots.shape[1])
+        self._best = np.empty((0, 3), dtype=np.int64)
+
+    def search(self, cell: pa.RecordBatch) -> None:
+        pivot, ids = self._pivots[cell["pivot"][0].as_py()], cell["ids"].flatten().to_numpy()
+        vectors = _unpacked(cell["vectors"][0].as_py(), len(ids), len(pivot))
+        found = annuli.search_cell(pivot, ids, vectors, self._queries, self._own_ids, self._floors, self._k)
+        if len(found):
+            self._best = annuli.keep_best(np.r_[self._best, found], self._floors, self._k)
+
+    def found(self) -> pa.RecordBatch:
+        queries, ids, scores = self._best.T
+        return pa.record_batch({"query_id": self._ids[queries], "vec_id": ids, "score": scores})

@@ -1,4 +1,4 @@
-"""Column expressions for embeddings, which are arrays of numbers."""
+"""What the operators on embeddings share. An embedding is an array of numbers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What the vectors that one tile holds may take in a task, with their results so far.
+TILE_BYTES = 128 * 1024 * 1024
+
 
 def is_complete(vector: Column) -> Column:
     """Whether a vector is there and has only finite components. Never null."""
@@ -26,3 +29,14 @@ def in_steps(vector: Column, scale: float) -> Column:
         return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).when(F.abs(x) < math.inf, too_large)
 
     return F.transform(vector, steps)
+
+
+def grid_shape(held_bytes: int, streamed_bytes: int, tiles: int) -> tuple[int, int]:
+    """Into how many shares to cut the side that tasks hold and the one that streams past, for some ``tiles``.
+
+    Each side is copied once per share of the other, and the total is least when both send equally much.
+    So twice the data on the same tiles shuffles twice as much, until memory calls for more shares.
+    """
+    balanced = min(tiles, round(math.sqrt(tiles * held_bytes / max(1, streamed_bytes))))
+    held_shares = max(1, balanced, math.ceil(held_bytes / TILE_BYTES))
+    return held_shares, max(1, tiles // held_shares)
