@@ -1,5 +1,8 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +53,38 @@ def test_the_model_holds_the_smoothed_counts_of_all_labelled_texts(spark):
         )
 
 
+def test_posteriors_match_naive_bayes_on_plain_strings(spark):
+    def ngrams(text):
+        padded = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        return [padded[end - size : end] for end in range(4, len(padded) + 1) for size in range(1, 5)]
+
+    # There are so many buckets that no two of these n-grams share one.
+    rows, buckets, smoothing = [("a", "The cat sat."), ("b", "Die Katze saß"), ("a", "a hat")], 2**22, 1e-6
+    counts = {label: Counter() for label, _ in rows}
+    for label, text in rows:
+        counts[label].update(ngrams(text))
+
+    def chance(label, gram):
+        return (counts[label][gram] + smoothing) / (counts[label].total() + smoothing * buckets)
+
+    def shared(gram):
+        return min(chance(label, gram) for label in counts)
+
+    seen = counts["a"] + counts["b"]
+    all_shared = sum(map(shared, seen)) + (buckets - len(seen)) * shared(None)
+    options = {"features": NgramFeatures(bits=22), "smoothing": smoothing}
+    model = LanguageModel.fit(documents(spark, rows, LABELLED), **options)
+    for row in model.predict(documents(spark, enumerate(["at", "sa", "e", "dat", "the katze"]))).collect():
+        grams = ngrams(row.text)
+        odds = {
+            label: counts[label].total() / seen.total() * math.prod(chance(label, g) ** 0.25 for g in grams)
+            for label in counts
+        }
+        unknown = 0.01 * math.prod((0.9 / buckets + 0.1 * shared(g) / all_shared) ** 0.25 for g in grams)
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(max(odds.values()) / (sum(odds.values()) + unknown), rel=1e-4)
+
+
 def test_unseen_texts_are_classified_without_a_shuffle(spark, model):
     rng = random.Random(1)
     rows = [(language, prose(rng, 8, language).upper()) for language in SYLLABLES for _ in range(50)]

@@ -2,7 +2,8 @@
 
 Cleaning: :mod:`.language_id`, :mod:`.url_filter`, :mod:`.license_scan` and :mod:`.secret_scan`.
 Repeats and leaks: :mod:`.suffix_dedup`, :mod:`.jaccard_join` and :mod:`.decontamination`.
-Assembly: :mod:`.warc`, :mod:`.vector_search` and :mod:`.mixing`.
+Embeddings: :mod:`.vector_search`, :mod:`.hard_negatives` and :mod:`.whitening`.
+Assembly: :mod:`.warc`, :mod:`.mixing` and :mod:`.sharding`.
 
 The rest of the library does not depend on this package.
 """
@@ -12,4 +13,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks receive the helpers' code with the job, so executors don't need the package installed.
+# That does not extend to broadcasts, which must therefore hold none of the package's own classes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

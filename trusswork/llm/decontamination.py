@@ -139,17 +139,19 @@ class PositionalIndex:
     def _spans(self, items: pa.Table, window: int, slop: int) -> Snapshot:
         """``(segment, document, item, start, end)`` for one block of items."""
         spark, phrases = self.segments.sparkSession, Phrases.of(items["text"], window)
-        shared = spark.sparkContext.broadcast((phrases, items["item"].combine_chunks()))
+        shared = spark.sparkContext.broadcast((vars(phrases), items["item"].combine_chunks()))
         terms = spark.createDataFrame(pa.table({"term": phrases.terms})).hint("broadcast")
         lists = self.segments.join(terms, "term", "left_semi").select("segment", "term", "positions")
         documents = self._documents.selectExpr("segment AS segment", "document", "n_words")
+
+        def search(documents, lists):
+            arrays, item_ids = shared.value
+            return _search_segment(documents, lists, Phrases(**arrays), item_ids, slop)
+
         spans = settled(
             documents.groupBy("segment")
             .cogroup(lists.groupBy("segment"))
-            .applyInArrow(
-                lambda documents, lists: _search_segment(documents, lists, *shared.value, slop),
-                "segment long, document long, item string, start long, end long",
-            )
+            .applyInArrow(search, "segment long, document long, item string, start long, end long")
         )
         shared.destroy()
         return spans

@@ -140,9 +140,25 @@ class LanguageModel:
 
         A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no
         language. A tie goes to the language that sorts first. Columns of those names are replaced.
+        Each row is judged by itself, so repeated rows agree and an empty table stays empty.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        return annotated(docs, text_col, lambda texts: shared.value.classify(texts), _PREDICTION)
+        features, learned = self.features, (self.languages, self.log_priors, self.log_likelihoods)
+        shared = docs.sparkSession.sparkContext.broadcast(learned)
+
+        def classify(texts: pa.Array) -> pa.StructArray:
+            return _Scorer(features, *shared.value).classify(texts)
+
+        return annotated(docs, text_col, classify, _PREDICTION)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that runs in tasks. It refers to nothing that they would have to import."""
+
+    features: NgramFeatures
+    languages: tuple[str, ...]
+    log_priors: np.ndarray
+    log_likelihoods: np.ndarray
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The predictions for one batch of texts."""
