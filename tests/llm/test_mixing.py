@@ -1,6 +1,8 @@
 import hashlib
+import itertools
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -11,21 +13,23 @@ from trusswork.llm.queries import training_mixture
 SCHEMA = "doc_id long, text string, domain string, lang string, source string"
 
 
-def brute_force(rows, recipe):
-    """Walk through each leaf's epochs in their seeded order until its budget is spent."""
-    leaves = defaultdict(list)
-    for doc_id, text, *leaf in rows:
-        if tokens := len(spaced_words(text)):
-            leaves[tuple(leaf)].append((doc_id, md5(text) if doc_id is None else doc_id, tokens))
-    budgets = recipe.allocate({leaf: sum(doc[2] for doc in docs) for leaf, docs in leaves.items()})
-    for leaf, docs in leaves.items():
-        spent, last = 0, None
-        for epoch in range(recipe.max_epochs):
-            keyed = [(md5(f"{recipe.seed}:{epoch}:{name}"), tokens, doc_id) for doc_id, name, tokens in docs]
-            for key, tokens, doc_id in sorted(keyed, key=lambda doc: doc[0]):
-                if spent < budgets[leaf] or key == last:
-                    spent, last = spent + tokens, key
-                    yield doc_id, *leaf, tokens, epoch, key
+def fair_shares(recipe, capacities, budget, node=()):
+    """The exact budget of every node: raise all children by weight, and stop each at its capacity."""
+    limits = Counter()
+    for leaf, capacity in capacities.items():
+        if leaf[: len(node)] == node != leaf:
+            limits[leaf[: len(node) + 1]] += capacity
+    shares, full = {node: budget}, set()
+    while limits:
+        rising, left = limits.keys() - full, Fraction(budget - sum(limits[child] for child in full))
+        level = left / (sum(map(recipe.weight, rising)) or 1)
+        if not (reached := {child for child in rising if level * recipe.weight(child) >= limits[child]}):
+            break
+        full |= reached
+    for child in limits:
+        share = limits[child] if child in full else level * recipe.weight(child)
+        shares |= fair_shares(recipe, capacities, share, child)
+    return shares
 
 
 def md5(text):
@@ -33,8 +37,28 @@ def md5(text):
 
 
 def assert_exact(frame, rows, recipe):
-    columns = ("doc_id", "domain", "lang", "source", "n_tokens", "epoch", "shuffle_key")
-    assert bag(mix_sources(frame, recipe), *columns) == Counter(brute_force(rows, recipe))
+    """Each leaf gives a prefix of its seeded epochs, and each node is within a document of its share."""
+    queues, supply, tied = defaultdict(list), Counter(), Counter()
+    for (doc_id, text, *leaf), epoch in itertools.product(rows, range(recipe.max_epochs)):
+        if tokens := len(spaced_words(text)):
+            key = md5(f"{recipe.seed}:{epoch}:{md5(text) if doc_id is None else doc_id}")
+            queues[tuple(leaf)].append((epoch, key, tokens, doc_id, *leaf))
+            supply[tuple(leaf)] += tokens
+            tied[tuple(leaf), key] += tokens
+    columns = ("epoch", "shuffle_key", "n_tokens", "doc_id", "domain", "lang", "source")
+    selected = bag(mix_sources(frame, recipe), *columns)
+    wanted = recipe.tokens or round(recipe.share * supply.total() / recipe.max_epochs)
+    shares = fair_shares(recipe, supply, min(wanted, supply.total()))
+
+    expected, spent = Counter(), Counter()
+    for leaf, queue in queues.items():
+        last = max((entry[:2] for entry in queue if entry in selected), default=())
+        prefix = [entry for entry in queue if entry[:2] <= last]
+        expected.update(prefix)
+        spent.update({leaf[:depth]: sum(entry[2] for entry in prefix) for depth in range(len(leaf) + 1)})
+        assert abs(spent[leaf] - shares[leaf]) <= max(tied[leaf, entry[1]] for entry in queue)
+    assert selected == expected
+    assert all(abs(spent[node] - shares[node]) <= max(tied.values(), default=0) for node in shares)
 
 
 def test_weights_multiply_down_the_tree():
@@ -77,6 +101,12 @@ def test_selection_matches_a_walk_through_the_epochs(spark, either_size):
     assert_exact(documents(spark, rows, SCHEMA), rows, Recipe({("web",): 3}, share=0.8, max_epochs=3, seed=7))
 
 
+def test_many_small_sources_do_not_outweigh_one_large_one(spark):
+    rows = [(n, "word " * 1000, "small", "en", f"source {n}") for n in range(500)]
+    rows += [(n, "word " * 1000, "large", "en", "one") for n in range(500, 1000)]
+    assert_exact(documents(spark, rows, SCHEMA), rows, Recipe(tokens=100_000))
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     rows = [(n, text, "web", None, None) for n, text in enumerate(ODD_TEXTS)]

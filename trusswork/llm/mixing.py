@@ -33,6 +33,7 @@ ANY = "*"
 MOST_LEAVES = 200_000
 
 _BUDGET = pa.struct({"leaf": pa.list_(pa.string()), "whole_epochs": pa.int32(), "rest": pa.int64()})
+_PLAN = pa.struct([*list(_BUDGET)[:2], ("last_key", pa.string()), ("is_taken", pa.bool_())])
 
 Path = tuple[str | None, ...]
 
@@ -98,8 +99,9 @@ def mix_sources(
 
     Adds ``n_tokens``, ``epoch`` (from 0) and ``shuffle_key``, the seeded order within the epoch, in
     place of columns of those names. Tokens are the words between ASCII white space, unless
-    ``tokens_col`` holds a count. Documents stay whole, so the one that reaches a leaf's budget is
-    taken even if it exceeds it.
+    ``tokens_col`` holds a count. Documents stay whole, however long. The one that straddles a leaf's
+    budget is taken if that brings the leaves so far closer to theirs, and the next leaf makes up for the
+    difference. So every node of the tree is within one document of its budget, however many leaves it has.
 
     A null in one of the ``levels`` is a node like any other. Rows without tokens, as with a null or
     empty text, are never selected. A row is ordered by its id or, lacking one, by its text; rows that
@@ -119,28 +121,43 @@ def mix_sources(
         lookup_join(rows, plan, ["leaf"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "whole_epochs")))
         .withColumn("shuffle_key", _shuffle_key(recipe, "epoch"))
-        .where("epoch < whole_epochs OR shuffle_key <= last_key")
+        .where("epoch < whole_epochs OR shuffle_key < last_key OR (shuffle_key = last_key AND is_taken)")
     )
     return unwrapped(selected, "n_tokens", "epoch", "shuffle_key")
 
 
 def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per leaf, its ``whole_epochs`` and the ``last_key`` taken of the next one, if any is."""
+    """Per leaf, its ``whole_epochs``, the ``last_key`` of the next one, and whether that one ``is_taken``."""
     sizes = snapshot(sizes)
     leaves = sizes.groupBy("leaf").agg(F.sum("n_tokens")).take(MOST_LEAVES + 1)
     if len(leaves) > MOST_LEAVES:
         raise ValueError(f"the levels make over {MOST_LEAVES} leaves; group rare values under one name")
     supply = {tuple(leaf): tokens for leaf, tokens in leaves}
     planned = [(leaf, *divmod(budget, supply[leaf])) for leaf, budget in recipe.allocate(supply).items()]
-    budgets = snapshot(
-        sizes.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(planned, _BUDGET)))
-    )
 
-    last_epoch = lookup_join(sizes, budgets, ["leaf"]).where("rest > 0")
-    keyed = last_epoch.select("leaf", "n_tokens", "rest", _shuffle_key(recipe, "whole_epochs").alias("key"))
+    def table(rows: Sequence[tuple], fields: pa.StructType) -> DataFrame:
+        return sizes.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(rows, fields)))
+
+    keyed = (
+        lookup_join(sizes, table(planned, _BUDGET), ["leaf"])
+        .where("rest > 0")
+        .groupBy("leaf", "rest", _shuffle_key(recipe, "whole_epochs").alias("key"))
+        .agg(F.sum("n_tokens").alias("n_tokens"))
+    )
     running = Sequenced.of(keyed, ["leaf"], ["key"]).with_running_sums(through=F.col("n_tokens")).rows
-    ends = running.where("through - n_tokens < rest AND rest <= through")
-    return budgets.join(ends.selectExpr("leaf", "key AS last_key"), "leaf", "left").drop("rest")
+    straddling = running.where("through - n_tokens < rest AND rest <= through")
+    ends = {tuple(end.leaf): end for end in straddling.collect()}
+
+    # Leaves come in the order of the tree, so what one takes too much or too little falls to its siblings.
+    plan, owed = [], 0
+    for leaf, whole_epochs, rest in planned:
+        key, is_taken = None, False
+        if end := ends.get(leaf):
+            owed += rest - (end.through - end.n_tokens)
+            key, is_taken = end.key, end.through == rest or 2 * owed >= end.n_tokens
+            owed -= end.n_tokens * is_taken
+        plan.append((leaf, whole_epochs, key, is_taken))
+    return table(plan, _PLAN)
 
 
 def _shuffle_key(recipe: Recipe, epoch: str) -> Column:
