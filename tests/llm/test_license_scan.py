@@ -59,6 +59,27 @@ def test_exact_matches_may_overlap_and_need_whole_words(spark):
     assert scanned(spark, ["permit licenses", "submit license forms"]) == [[], []]
 
 
+def test_a_name_takes_no_edits_and_spdx_tags_are_read(spark):
+    # The misspellings are made up for the test.
+    cases = {
+        "Released under the MPL license.": {"mpl"},
+        "Released undr the MIT licence.": {"mit"},
+        "under the LGPL licence": {"lgpl"},
+        "all rights reversed": set(),
+        "al rights reserved": {"proprietary"},
+        "// SPDX-License-Identifier: GPL-3.0-or-later": {"gpl"},
+        "# SPDX-Licence-Identifier: CC-BY-SA-4.0": {"cc-by-sa"},
+        "SPDX-License-Identifier: ZPL-2.1": set(),
+    }
+    assert [{match.label for match in matches} for matches in scanned(spark, cases)] == list(cases.values())
+
+
+def test_rival_notices_compete_for_their_words(spark):
+    rivals = [Notice("one", "the red house license", 2), Notice("other", "the red mouse license", 2)]
+    found = scanned(spark, ["the red mouse licence", "the red louse license"], rivals)
+    assert [[match.label for match in matches] for matches in found] == [["other"], ["one", "other"]]
+
+
 def test_odd_rows(spark):
     long = f"{prose(random.Random(1), 200_000)} MIT License"
     rows = [*enumerate(ODD_TEXTS), (None, long), (None, long)]

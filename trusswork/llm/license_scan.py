@@ -41,23 +41,36 @@ _FINDINGS = pa.struct({"n_words": pa.int64(), "notices": pa.list_(_MATCH)})
 
 
 class Notice(NamedTuple):
-    """A wording that marks a license, and how many edits of its bytes a match may need."""
+    """A wording that marks a license, and how many edits of its bytes a match may need.
+
+    The ``fixed`` words allow no edit, as one would make them name something else.
+    """
 
     label: str
     text: str
     max_edits: int = 0
+    fixed: str = ""
+
 
+# How the SPDX identifiers of common licenses begin, with their labels.
+_SPDX_NAMES = {
+    **{name: name for name in ("mit", "apache", "bsd", "gpl", "lgpl", "agpl", "mpl", "epl", "isc", "cc0")},
+    **{f"cc by {term}": f"cc-by-{term}" for term in ("sa", "nc", "nd")},
+    **{f"cc by {version}": "cc-by" for version in range(1, 5)},
+    "unlicense": "public-domain",
+}
+_INITIALS = ("gpl", "lgpl", "agpl", "mpl", "epl")
 
 # The usual short wordings of common licenses. Short names allow no edit, as one would make other words.
 COMMON_NOTICES = (
     Notice("mit", "mit license"),
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 2, fixed="mit"),
     Notice("mit", "permission is hereby granted free of charge to any person", 5),
-    Notice("apache", "apache license", 1),
-    Notice("apache", "licensed under the apache license", 4),
+    Notice("apache", "apache license", 1, fixed="apache"),
+    Notice("apache", "licensed under the apache license", 4, fixed="apache"),
     Notice("gpl", "general public license", 2),
-    Notice("lgpl", "lesser general public license", 2),
-    Notice("agpl", "affero general public license", 2),
+    Notice("lgpl", "lesser general public license", 2, fixed="lesser"),
+    Notice("agpl", "affero general public license", 2, fixed="affero"),
     Notice("mpl", "mozilla public license", 2),
     Notice("epl", "eclipse public license", 2),
     Notice("bsd", "bsd license"),
@@ -72,7 +85,9 @@ COMMON_NOTICES = (
     Notice("cc-by-nd", "attribution noderivatives", 2),
     Notice("cc0", "cc0 1 0"),
     Notice("public-domain", "released into the public domain", 3),
-    Notice("proprietary", "all rights reserved", 2),
+    Notice("proprietary", "all rights reserved", 2, fixed="rights reserved"),
+    *(Notice(name, f"under the {name} license", 2, fixed=name) for name in _INITIALS),
+    *(Notice(label, f"spdx license identifier {name}", 2, fixed=name) for name, label in _SPDX_NAMES.items()),
 )
 
 
@@ -84,7 +99,8 @@ def find_notices(
     A match has its ``label`` and ``notice``, its fewest ``edits``, a ``similarity`` up to 1, its first
     ``word`` (from 0), and a half-open span ``start``, ``end`` of whole words, in code points. Words are
     runs of digits, ASCII letters and anything beyond ASCII. Every exact match is reported. Of inexact
-    ones that overlap a match of the same notice, the better stays, and in a tie the earlier.
+    ones that overlap a match of the same notice, the better stays, and in a tie the earlier. An inexact
+    match also yields to one of a rival notice that explains all its words with fewer edits.
 
     A null or empty text has no words and no matches. Each row is scanned by itself, so repeated rows
     and empty tables need no care. Columns with the added names are replaced.
@@ -103,10 +119,11 @@ class _Match(NamedTuple):
 
 @dataclass(frozen=True)
 class _Scanner:
-    """``forms`` are the reduced notices. ``seeds`` leads to the notices and offsets of each seed."""
+    """``forms`` and ``fixed`` are reduced to words. ``seeds`` leads to each seed's notices and offsets."""
 
     notices: Sequence[Notice]
     forms: Sequence[str]
+    fixed: Sequence[str]
     seeds: ahocorasick.Automaton
 
     @classmethod
@@ -124,7 +141,8 @@ class _Scanner:
         for seed, places in owners.items():
             seeds.add_word(seed, places)
         seeds.make_automaton()
-        return cls(notices, forms, seeds)
+        fixed = [_reduced(Words.of(pa.array([notice.fixed]), ALPHANUMERIC)) for notice in notices]
+        return cls(notices, forms, fixed, seeds)
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         return pa.array([row for part in text_portions(texts) for row in self._scan(texts[part])], _FINDINGS)
@@ -148,7 +166,8 @@ class _Scanner:
                 if found := regex.search(pattern, text, pos=begin, endpos=end):
                     first = np.searchsorted(spaces, found.start() + 1, "right") - 1
                     last = np.searchsorted(spaces, found.end() - 2) - 1
-                    yield _Match(sum(found.fuzzy_counts), int(first), int(last), number)
+                    if self.fixed[number] in text[spaces[first] : spaces[last + 1] + 1]:
+                        yield _Match(sum(found.fuzzy_counts), int(first), int(last), number)
                     break
 
     def _described(self, matches: Sequence[_Match], text: pa.Array) -> Iterator[tuple]:
@@ -167,11 +186,14 @@ def _reduced(words: Words) -> str:
 
 
 def _best(matches: Iterator[_Match]) -> list[_Match]:
-    """Drop inexact matches that overlap a better one of their notice, and sort the rest by place."""
-    kept, covered = [], set()
+    """Drop inexact matches that a better one overlaps or, if of another notice, covers. Sort by place."""
+    kept, covered, fewest_edits = [], set(), {}
     for match in sorted(set(matches)):
-        places = {(match.notice, word) for word in range(match.first, match.last + 1)}
-        if not match.edits or covered.isdisjoint(places):
+        words = range(match.first, match.last + 1)
+        places = {(match.notice, word) for word in words}
+        is_beaten = all(fewest_edits.get(word, match.edits) < match.edits for word in words)
+        if not match.edits or (covered.isdisjoint(places) and not is_beaten):
             kept.append(match)
             covered |= places
+            fewest_edits |= {word: match.edits for word in words if word not in fewest_edits}
     return sorted(kept, key=lambda match: (match.first, match.notice))
