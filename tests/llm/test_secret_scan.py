@@ -92,6 +92,25 @@ def test_links_reach_across_a_whole_scope_and_no_further(spark):
     assert kinds == [["account", "access", "assign", "passcode", "opaque"], ["passcode", "account"], [], []]
 
 
+def test_credentials_in_urls_and_spaced_sections_are_masked_and_harmless_text_is_not(spark):
+    commit = "3f" * 20
+    harmless = [
+        "Set primary_key=True as shown at https://docs.example.org/orm",
+        f"Fixed in {commit}, see https://git.example.org/x and version 1.2.3.4",
+        "Write to https://example.org:8080/team/kim@example.org",
+        f"[a]\nuser=kim\n[{'long name ' * 30}]\npwd=x7!k",
+    ]
+    cases = {
+        "postgres://admin:madeUpPw9@db.test:5432/app": "postgres://<SECRET>:<SECRET>@db.test:5432/app",
+        "redis://:madeUp@cache.test": "redis://:<SECRET>@cache.test",
+        "[db]\nuser=kim\n\npwd=x7!k": "[db]\nuser=<SECRET>\n\npwd=<SECRET>",
+        f"client_id=shop7 {commit}": "client_id=<SECRET> <SECRET>",
+    } | {text: text for text in harmless}
+    redacted = redact_secrets(documents(spark, enumerate(cases)))
+    assert [row.text for row in sorted(redacted.collect())] == list(cases.values())
+    assert [[each.kind for each in found] for found in scanned(spark, harmless)] == [[], ["hex"], [], []]
+
+
 def test_a_caller_may_limit_the_gap(spark):
     texts = [f"{ACCESS_KEY}{' ' * gap}{OPAQUE}" for gap in (200, 201)]
     found = scanned(spark, texts, max_gap=200)

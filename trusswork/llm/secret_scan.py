@@ -2,8 +2,8 @@
 
 Patterns find three kinds of parts: access identifiers, secrets and endpoints. A strong part is a
 finding by itself. A weak one, such as a user name or a random-looking word, is a finding only if an
-interval join links it to a complementary part anywhere in the same scope, which is a paragraph or a
-``[section]``. A secret complements the other two kinds, and they complement it.
+interval join links it to a complementary part anywhere in the same scope, which is a ``[section]`` or,
+before the first of those, a paragraph. A secret complements the other two kinds, and they complement it.
 
 Scopes never leave a document, so the join runs inside the scanning task and nothing is shuffled.
 """
@@ -29,8 +29,11 @@ from trusswork.plans.snapshots import quoted
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-_SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]{1,200}\][ \t\r]*\n)")
+_SECTION = re.compile(r"^[ \t\r]*\[[^\]\n]+\][ \t\r]*\n", re.MULTILINE)
+_BLANK_LINE = re.compile(r"\n[ \t\r]*(?=\n)")
+_URL_USER, _URL_PASSWORD = r"""[^\s"'<>/?#:@]""", r"""[^\s"'<>/?#@]"""
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_PASSCODE_NAMES = r"\bpass|password|passwd|pwd|\bpin|(?:secret|access|private|api|auth|signing)_key"
 
 _FINDING = pa.struct(
     {
@@ -47,11 +50,12 @@ _MASKED = pa.struct({"masked": pa.string()})
 
 
 class Part(NamedTuple):
-    """A kind of credential part. ``pattern`` must suit both Python and RE2, and end with the value.
+    """A kind of credential part. ``pattern`` must suit both Python and RE2.
 
-    The value is the pattern's last group, or else the whole match. Matches are leftmost and don't
-    overlap. Those whose value is shorter than ``min_length``, or has fewer than ``min_entropy`` bits
-    per character, are then dropped.
+    The value is the pattern's last group, or else the whole match. A part ends with its value, and
+    begins with it too if the rest is mere ``context``. Matches are leftmost and don't overlap. Those whose
+    value is shorter than ``min_length``, or has fewer than ``min_entropy`` bits per character, are then
+    dropped. A ``doubtful`` secret could as well be a checksum, and links to identifiers only.
     """
 
     kind: str
@@ -60,6 +64,8 @@ class Part(NamedTuple):
     strong: bool = False
     min_length: int = 1
     min_entropy: float = 0
+    context: bool = False
+    doubtful: bool = False
 
 
 STRONG_PARTS = (
@@ -71,11 +77,14 @@ STRONG_PARTS = (
         min_length=6,
     ),
     Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", strong=True),
-    Part("hex", SECRET, r"[0-9a-f]{24,}", strong=True),
+    Part("hex", SECRET, r"[0-9a-f]{24,}", strong=True, doubtful=True),
 )
 WEAK_PARTS = (
     Part("account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|(?:client|key)_?id){_ASSIGNED}([\w.@+-]{{3,}})"),
-    Part("passcode", SECRET, rf"""(?i:\bpass|password|passwd|pwd|\bpin|_key){_ASSIGNED}([^\s"',;]{{4,}})"""),
+    Part("url_user", IDENTIFIER, rf"://({_URL_USER}+):{_URL_PASSWORD}+@", context=True),
+    Part("url_password", SECRET, rf"://{_URL_USER}*:({_URL_PASSWORD}+)@", context=True),
+    Part("url_host", ENDPOINT, rf"://{_URL_USER}*:{_URL_PASSWORD}+@({_URL_PASSWORD}+)", context=True),
+    Part("passcode", SECRET, rf"""(?i:{_PASSCODE_NAMES}){_ASSIGNED}([^\s"',;]{{4,}})"""),
     Part("opaque", SECRET, r"[A-Za-z0-9+/]{32,}={0,2}", min_entropy=4.3),
     Part("address", ENDPOINT, r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>/?#]+"""),
     Part("host", ENDPOINT, rf"(?i:host|server|endpoint){_ASSIGNED}([\w.-]{{3,}}(?::\d+)?)"),
@@ -109,9 +118,10 @@ def redact_secrets(
     max_gap: int | None = None,
     text_col: str = "text",
 ) -> DataFrame:
-    """Replace the values that :func:`find_secrets` reports, with one ``mask`` where several overlap.
+    """Replace the secrets and identifiers that :func:`find_secrets` reports by ``mask``.
 
-    All rows and columns stay. A text without findings, a null one too, is left as it is.
+    Endpoints stay, and so does a doubtful secret without an identifier in its scope. All rows and columns
+    stay. A text with nothing to mask, a null one too, is left as it is.
     """
     scanner = _Scanner(parts, max_gap)
     rows = wrapped(docs, text=string_column(text_col))
@@ -142,9 +152,13 @@ class _Scanner:
 
     def masked(self, texts: pa.Array, mask: str) -> pa.StructArray:
         """The redacted form of the texts that have findings. The others don't travel back."""
-        rows = [(None,)] * len(texts)
+        rows, doubtful = [(None,)] * len(texts), {part.kind for part in self.parts if part.doubtful}
+
+        def is_sensitive(part: _Finding) -> bool:
+            return part.role != ENDPOINT and (part.kind not in doubtful or part.linked_to is not None)
+
         for row, text in self._suspects(texts):
-            if found := self._link(text):
+            if found := list(filter(is_sensitive, self._link(text))):
                 starts, ends = merge_spans(*np.array([(each.value_start, each.end) for each in found]).T)
                 rows[row] = (mask.join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])),)
         return pa.array(rows, _MASKED)
@@ -160,7 +174,7 @@ class _Scanner:
             for match in re.finditer(part.pattern, text, re.ASCII):
                 group = match.lastindex or 0
                 if len(match[group]) >= part.min_length and _entropy(match[group]) >= part.min_entropy:
-                    yield match.start(), number, match.start(group), match.end()
+                    yield match.start(group if part.context else 0), number, *match.span(group)
 
     def _link(self, text: str) -> list[_Finding]:
         candidates = sorted(self._candidates(text))
@@ -169,13 +183,15 @@ class _Scanner:
         starts, numbers, _, ends = np.array(candidates).T
         reach = len(text) if self.max_gap is None else self.max_gap
         # Moving the scopes further apart than any link reaches confines the join to each of them.
-        breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
-        shifts = np.searchsorted(breaks, starts, "right") * (reach + 1)
+        shifts = np.searchsorted(_scope_breaks(text), starts, "right") * (reach + 1)
         spans = np.stack([starts + shifts, ends + shifts], axis=1)
 
-        secret = np.array([part.role == SECRET for part in self.parts])[numbers]
+        roles = np.array([part.role for part in self.parts])[numbers]
+        secret, identifier, endpoint = (roles == role for role in (SECRET, IDENTIFIER, ENDPOINT))
+        credible = secret & ~np.array([part.doubtful for part in self.parts])[numbers]
+        complements = ((secret, identifier), (credible, ~secret), (identifier, secret), (endpoint, credible))
         partners = np.full(len(spans), -1)
-        for side, other in ((secret, ~secret), (~secret, secret)):
+        for side, other in complements:
             partners[side] = np.append(starts[other], -1)[_nearest(spans[side], spans[other], reach)]
         return [
             _Finding(part.kind, part.role, start, value_start, end, partner if partner >= 0 else None)
@@ -184,6 +200,12 @@ class _Scanner:
         ]
 
 
+def _scope_breaks(text: str) -> list[int]:
+    sections = [match.start() for match in _SECTION.finditer(text)]
+    blank_lines = _BLANK_LINE.finditer(text, 0, min(sections, default=len(text)))
+    return [match.end() for match in blank_lines] + sections
+
+
 def _nearest(spans: np.ndarray, others: np.ndarray, max_gap: int) -> np.ndarray:
     """Interval join: for each span the nearest of ``others``, sorted by start, that lies beside it, or -1."""
     by_end = np.argsort(others[:, 1], kind="stable")
