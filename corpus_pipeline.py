@@ -2,7 +2,8 @@
 
 Documents have the columns ``doc_id, text, lang, source, n_chars``. Each stage takes the session, all
 that the stage before it kept, and the folder of the data set. All but the last return the columns
-that they were given, further ones included, and each returns no rows for no rows.
+that they were given, further ones included, and each returns no rows for no rows. Every stage reads
+the whole of each text, however long it is, and none cuts one short.
 
     python corpus_pipeline.py TABLES OUTPUT [--work-dir FOLDER]
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trusswork.llm.decontamination import drop_contaminated
-from trusswork.llm.frames import BATCH_BYTES, BATCH_BYTES_SETTING, string_column, unwrapped, wrapped
+from trusswork.llm.frames import small_batches, string_column, unwrapped, wrapped
 from trusswork.llm.jaccard_join import drop_near_duplicates
 from trusswork.llm.language_id import LanguageModel
 from trusswork.llm.mixing import mix_sources
@@ -38,14 +39,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the labelled documents, and set ``lang`` to each text's prediction.
 
     A document goes if its text is null, has no letter or is in no clear language. One with a null
-    ``lang`` gets a label. If no document has one, those with a letter all stay unlabelled.
+    ``lang`` gets a label. If no document has one, those with a letter all stay unlabelled. A tie goes to
+    the language that sorts first, and repeated rows share their fate.
     """
-    _configure(spark)
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(string_column("text").rlike(r"\p{L}"))
     predicted = model.predict(wrapped(docs, text=F.col("text"))).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return unwrapped(predicted.withColumn("row", F.col("row").withField("lang", F.col("lang_pred"))))
+    labelled = predicted.withColumn("row", F.col("row").withField("lang", F.col("lang_pred")))
+    with small_batches(spark):
+        return settled(unwrapped(labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +69,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in each text and count ``n_chars`` again. Every row stays; null stays null."""
-    _configure(spark)
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    with small_batches(spark):
+        return settled(redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,11 +82,6 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(with_domain(docs), TRAINING_MIX)
 
 
-def _configure(spark: SparkSession) -> None:
-    """A stage's result is computed after the stage has returned, so this default must stay in force."""
-    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
-
-
 STAGES = [
     ("language_id", identify_language),
     ("near_duplicates", remove_near_duplicates),
