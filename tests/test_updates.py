@@ -166,3 +166,12 @@ def test_following_the_effects_of_changes_matches_pruning_afresh(spark, monkeypa
         snapshot(frame(spark, whole - removed)), snapshot(frame(spark, was)), delta, k
     )
     assert rows(moves) == {(*pair, pair in now) for pair in was ^ now}
+
+
+def test_a_shaken_edge_between_hubs_draws_in_none_of_their_other_edges(spark):
+    book = {(hub, page) for hub in (0, 1) for page in range(100, 1100)}
+    old = book | clique(0, 1, 2, 3) | clique(0, 1, 4, 5)
+    delta = EdgeDelta(snapshot(frame(spark, [])), snapshot(frame(spark, [(0, 2)])))
+    truss = snapshot(frame(spark, brute_force.k_truss(old, 4)))
+    moves = repairs.truss_changes(snapshot(frame(spark, old - {(0, 2)})), truss, delta, 4)
+    assert rows(moves) == {(*pair, False) for pair in clique(0, 1, 2, 3) - {(0, 1)}}

@@ -1,14 +1,21 @@
 """Bringing a k-truss up to date after a few changes, by looking only as far as their effects reach.
 
-The edges next to the changes are pruned on the assumption that all others stay. That leaves two kinds
-of loose ends: edges outside the old truss that a survivor counts on, and edges inside it that lose a
-triangle. They are examined in turn, and when no loose end is left, the result is exact.
+Two searches spread in waves. Each prunes the edges that it has reached on the assumption that all others
+stay, and goes on where that assumption matters:
+
+1. From the added edges to the edges outside the old truss that a survivor counts on. No other edge can
+   enter, as it would have been in the truss before. Meanwhile the old truss is taken to hold.
+2. From the removed edges to the edges that lose a triangle, within the old truss and the survivors of the
+   first search. So an edge between two hubs is counted, but draws in none of their other edges.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trusswork.operators.adjacency import Adjacency, adjacency
 from trusswork.operators.changes import EdgeDelta
@@ -16,14 +23,15 @@ from trusswork.operators.incidence import SIDES
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.rounds import fallen_edges
 from trusswork.operators.triangles import triangles_through
-from trusswork.plans.joins import union_all
 from trusswork.plans.snapshots import Snapshot, combine, snapshot
 
+log = logging.getLogger(__name__)
+
 _PAIR = ["src", "dst"]
 
 # Beyond so many waves, or this share of the graph's edges, pruning it afresh is cheaper. A wave takes about
 # as long as pruning so many edges, and a large graph is therefore worth more waves.
-_FEWEST_WAVES, _MOST_WAVES = 6, 100
+_FEWEST_WAVES, _MOST_WAVES = 8, 100
 _EDGES_PER_WAVE = 10_000_000
 _MOST_EXAMINED_SHARE = 0.02
 
@@ -36,44 +44,67 @@ def truss_changes(
     ``edges`` is the graph after the change, and ``old_truss`` the k-truss of the graph before it.
     Returns None if the effects reach so far that the graph should be pruned afresh.
     """
-    edges, old_truss = adjacency(edges), adjacency(old_truss)
-    limit = _MOST_EXAMINED_SHARE * edges.edge_count
-    if delta.added.row_count + delta.removed.row_count > limit:
+    search, old_truss = _Search(adjacency(edges), k), adjacency(old_truss)
+    if search.is_too_wide(delta.added.row_count + delta.removed.row_count):
+        return None
+    if (growth := search.spread(delta.added, old_truss.among, outwards=True)) is None:
         return None
-    patience = min(_FEWEST_WAVES + edges.edge_count // _EDGES_PER_WAVE, _MOST_WAVES)
+    hopefuls = snapshot(_without(*growth))
 
-    lost = snapshot(old_truss.among(delta.removed).select(*_PAIR))
-    frontier = delta.added.select(*_PAIR)
+    def inside(pairs: Snapshot) -> DataFrame:
+        return old_truss.among(pairs).select(*_PAIR).union(hopefuls.join(pairs, _PAIR, "left_semi"))
+
+    shaken = lost = snapshot(old_truss.among(delta.removed).select(*_PAIR))
     if lost.row_count:
-        shaken = _sides(triangles_through(lost, old_truss)).join(lost.sized_for_join(), _PAIR, "left_anti")
-        frontier = frontier.union(shaken)
-
-    waves, found = [snapshot(frontier)], []
-    while len(waves) <= patience and (examined := combine(waves)).row_count <= limit:
-        found.append(snapshot(triangles_through(waves[-1], edges)))
-        around = snapshot(combine(found).distinct())
-        fallen = fallen_edges(Subgraph(around, examined), k - 2)
-        nearby = snapshot(_sides(around).union(examined).distinct())
-        marks = [
-            nearby,
-            old_truss.among(nearby).selectExpr(*_PAIR, "true AS was"),
-            examined.selectExpr(*_PAIR, "true AS examined"),
-            fallen.selectExpr(*_PAIR, "true AS falls"),
-        ]
-        flags = (F.expr(f"count({name}) > 0 AS {name}") for name in ("was", "examined", "falls"))
-        states = snapshot(union_all(marks).groupBy(*_PAIR).agg(*flags))
-        waves.append(snapshot(_loose_ends(around, states)))
-        if not waves[-1].row_count:
-            moved = states.where("examined AND was = falls").selectExpr(*_PAIR, "NOT falls AS inside")
-            return moved.union(lost.selectExpr(*_PAIR, "false"))
-    return None
-
-
-def _loose_ends(triangles: DataFrame, states: Snapshot) -> DataFrame:
-    breaks, was_whole = " OR ".join(SIDES.attached("falls")), " AND ".join(SIDES.attached("was"))
-    sides = SIDES.explode(SIDES.attach(triangles, states), "*").where(f"NOT {SIDES.own('examined')}")
-    return sides.where(f"if({breaks}, {was_whole}, NOT {SIDES.own('was')})").select(*_PAIR).distinct()
+        shaken = _without(_sides(triangles_through(lost, old_truss)), lost)
+    if (decay := search.spread(shaken, inside, outwards=False)) is None:
+        return None
+    _, fallen = decay
+    leaving = _without(fallen, hopefuls).union(lost).selectExpr("*", "false AS inside")
+    return leaving.union(_without(hopefuls, fallen).selectExpr("*", "true"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    graph: Adjacency
+    k: int
+
+    def is_too_wide(self, edges: int) -> bool:
+        return edges > _MOST_EXAMINED_SHARE * self.graph.edge_count
+
+    def spread(
+        self, start: DataFrame, inside: Callable[[Snapshot], DataFrame], outwards: bool
+    ) -> tuple[Snapshot, Snapshot] | None:
+        """The edges reached and those of them that fall, or None if that takes too long.
+
+        A search that goes ``outwards`` avoids the edges ``inside``, and any other keeps to them.
+        """
+        patience = min(_FEWEST_WAVES + self.graph.edge_count // _EDGES_PER_WAVE, _MOST_WAVES)
+        waves, found = [snapshot(start.select(*_PAIR))], []
+        examined = fallen = waves[0]
+        while waves[-1].row_count:
+            examined = combine(waves)
+            log.info("repair wave %d examines %d edges", len(waves), examined.row_count)
+            if len(waves) > patience or self.is_too_wide(examined.row_count):
+                return None
+            met = snapshot(triangles_through(waves[-1], self.graph))
+            sides = met.derive(_sides(met), growth=3)
+            marks = sides.derive(inside(sides).selectExpr(*_PAIR, "true AS inside"))
+            found.append(snapshot(SIDES.attach(met, marks, how="left" if outwards else "inner")))
+
+            around = combine(found).derive(combine(found).distinct())
+            fallen = fallen_edges(Subgraph(around, examined), self.k - 2).project(*_PAIR)
+            fates = SIDES.attach(around, fallen.project("*", "true AS falls"), how="left")
+            breaks = f"coalesce({', '.join(SIDES.attached('falls'))}, false)"
+            matters = f"NOT {breaks} AND {SIDES.own('inside')} IS NULL" if outwards else breaks
+            loose_ends = SIDES.explode(fates, "*").where(matters).select(*_PAIR).distinct()
+            waves.append(snapshot(_without(loose_ends, examined)))
+        return examined, fallen
 
 
 def _sides(triangles: DataFrame) -> DataFrame:
     return SIDES.explode(triangles).select(*_PAIR).distinct()
+
+
+def _without(edges: DataFrame, others: Snapshot) -> DataFrame:
+    return edges.join(others.sized_for_join(), _PAIR, "left_anti")

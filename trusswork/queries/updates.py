@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trusswork.functions.dates import MICROS_PER_DAY
+from trusswork.functions.dates import MICROS_PER_HOUR
 from trusswork.jobs.audit import audit_trusses
 from trusswork.jobs.edge_store import EdgeStore, arrival_batches
 from trusswork.jobs.maintained import (
@@ -191,12 +191,12 @@ COMPONENTS_AFTER_CHANGES_SQL = sql.statement(
 
 
 def trusses_after_late_changes(
-    spark: SparkSession, data_dir: str, k: int = 4, days: int = 10, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 4, hours: int = 1, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the trusses without the feed's last days of arrivals, then repair them around those alone."""
+    """Store the trusses without the feed's last hour of arrivals, then repair them around those alone."""
     folder, feed = work_dir or scratch_path(spark), _feed(spark, data_dir)
     arrival = F.unix_micros("loaded_at")
-    is_late = arrival > feed.agg(F.zeroifnull(F.max(arrival))).first()[0] - days * MICROS_PER_DAY
+    is_late = arrival > feed.agg(F.zeroifnull(F.max(arrival))).first()[0] - hours * MICROS_PER_HOUR
     store = _stored_graph(spark, data_dir, folder)
     tracker = TrussTracker(store, f"{folder}/trusses", k)
     for batch, changes in enumerate([feed.where(~is_late), feed.where(is_late)], start=1):
