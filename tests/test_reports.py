@@ -309,6 +309,7 @@ ON_NO_EDGES = {
     "graph_summary": {(0, 0, 0, 0, 0, None, None)},
     "approx_triangle_count": {(0, 0)},
     **{name: set() for name in ("truss_hierarchy", "truss_summary", "large_cliques", "two_mode_trusses")},
+    **{name: set() for name in ("publish_truss_versions", "truss_backbones", "contact_components")},
 }
 
 
