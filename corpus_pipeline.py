@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trusswork.llm.decontamination import drop_contaminated
-from trusswork.llm.frames import small_batches, string_column, unwrapped, wrapped
+from trusswork.llm.frames import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    small_batches,
+    string_column,
+    unwrapped,
+    wrapped,
+)
 from trusswork.llm.jaccard_join import drop_near_duplicates
 from trusswork.llm.language_id import LanguageModel
 from trusswork.llm.mixing import mix_sources
@@ -42,13 +49,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``lang`` gets a label. If no document has one, those with a letter all stay unlabelled. A tie goes to
     the language that sorts first, and repeated rows share their fate.
     """
+    _configure(spark)
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(string_column("text").rlike(r"\p{L}"))
     predicted = model.predict(wrapped(docs, text=F.col("text"))).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    labelled = predicted.withColumn("row", F.col("row").withField("lang", F.col("lang_pred")))
-    with small_batches(spark):
-        return settled(unwrapped(labelled))
+    return unwrapped(predicted.withColumn("row", F.col("row").withField("lang", F.col("lang_pred"))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +75,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in each text and count ``n_chars`` again. Every row stays; null stays null."""
-    with small_batches(spark):
-        return settled(redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")))
+    _configure(spark)
+    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,6 +88,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(with_domain(docs), TRAINING_MIX)
 
 
+def _configure(spark: SparkSession) -> None:
+    """A stage's result is computed after it has returned, so only a whole run can take this default back."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
+
+
 STAGES = [
     ("language_id", identify_language),
     ("near_duplicates", remove_near_duplicates),
@@ -95,7 +106,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is stored as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        consumed, docs = docs, settled(stage(spark, docs, sf_dir))
+        with small_batches(spark):
+            consumed, docs = docs, settled(stage(spark, docs, sf_dir))
         if isinstance(consumed, Snapshot):
             consumed.release()
     return docs
@@ -112,7 +124,8 @@ def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str,
     ledger.claim(inputs=inputs, stages=[name for name, _ in STAGES])
     docs, results = read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        results[name] = docs = ledger.ensure(name, partial(stage, spark, docs, sf_dir))
+        with small_batches(spark):
+            results[name] = docs = ledger.ensure(name, partial(stage, spark, docs, sf_dir))
     return results
 
 
