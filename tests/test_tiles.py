@@ -8,9 +8,15 @@ import trusswork
 from tests import brute_force
 from tests.costs import plan_metric
 from tests.graphs import clique, frame, random_graph, rows, star
-from trusswork.operators import tiles
+from trusswork.operators import pockets, tiles
 from trusswork.operators.tiles import DenseCore
-from trusswork.operators.triangles import higher_neighbours
+from trusswork.operators.triangles import higher_neighbours, triangle_count, vertex_triangles
+
+
+@pytest.fixture(autouse=True)
+def without_pockets(monkeypatch):
+    """The cores here stand for ones that are too large for a pocket."""
+    monkeypatch.setattr(pockets, "_NARROW_LIST", math.inf)
 
 
 def with_dense_core(seed):
@@ -60,6 +66,13 @@ def test_the_support_of_a_clique_takes_a_few_rows_per_edge_and_none_per_triangle
     assert rows(support.groupBy("support").count()) == {(size - 2, math.comb(size, 2))}
 
 
+def test_tiles_count_the_triangles_of_each_vertex_and_of_the_graph(spark):
+    size = 100
+    edges = complete(spark, size)
+    assert rows(vertex_triangles(edges).drop("id").distinct()) == {(size - 1, math.comb(size - 1, 2))}
+    assert rows(triangle_count(edges)) == {(math.comb(size, 3),)}
+
+
 def test_shuffled_bytes_follow_the_edges_and_not_the_wedges(spark, as_if_huge):
     def bytes_per_edge(size):
         found = trusswork.triangles(complete(spark, size))

@@ -12,7 +12,8 @@ from tests.graphs import clique, frame, hours, random_graph, records, rows
 from trusswork.analytics import triangle_patterns
 from trusswork.analytics.circuits import timed_cycles
 from trusswork.analytics.triangle_patterns import TRIANGLE_KINDS, directed_triangle_census
-from trusswork.operators.triangles import apex_triangles, triangles_through
+from trusswork.operators import pockets
+from trusswork.operators.triangles import triangle_sides, triangles_through
 from trusswork.plans.snapshots import snapshot
 
 
@@ -63,10 +64,11 @@ def test_all_triangles_are_listed_only_if_all_edges_are_really_chosen(spark):
     assert rows(triangles_through(edges.narrow("dst = 2"), edges)) == {(1, 2, 3), (1, 2, 4)}
 
 
-def test_triangles_are_counted_at_their_lowest_corner_without_being_stored(spark, written_rows):
+def test_triangles_are_counted_at_their_lowest_corner_without_being_stored(spark, written_rows, monkeypatch):
+    monkeypatch.setattr(pockets, "_MOST_VERTICES", 0)
     size = 60
-    expected = {(id, math.comb(size - 1 - id, 2)) for id in range(size - 2)}
-    assert rows(apex_triangles(frame(spark, clique(*range(size))))) == expected
+    expected = {(id, 3 * math.comb(size - 1 - id, 2)) for id in range(size - 2)}
+    assert rows(triangle_sides(frame(spark, clique(*range(size))))) == expected
     assert max(written_rows) <= math.comb(size, 2)
 
 

@@ -14,7 +14,7 @@ from trusswork.functions.dates import utc_month
 from trusswork.functions.measures import hash_fraction, power_of_two_floor, total
 from trusswork.operators.edges import both_directions, degrees, undirected
 from trusswork.operators.incidence import ENDS
-from trusswork.operators.triangles import close_fans, fans, higher_neighbours
+from trusswork.operators.triangles import triangle_count
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
 
@@ -51,9 +51,7 @@ def estimate_triangles(edges: DataFrame, error: float = 0.05) -> DataFrame:
         if found >= enough:
             return edges.agg(F.count("*").alias("edges"), F.expr(f"{round(found / fraction)}L AS triangles"))
         fraction *= 1.5 * enough / max(found, 1)
-    lists = higher_neighbours(edges)
-    exact = total(F.size("tops")).alias("triangles")
-    return close_fans(fans(lists), lists).agg(F.expr(f"{edges.row_count}L AS edges"), exact)
+    return triangle_count(edges).selectExpr(f"{edges.row_count}L AS edges", "triangles")
 
 
 def estimate_clustering_by_degree(edges: DataFrame, error: float = 0.03) -> DataFrame:

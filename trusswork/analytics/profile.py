@@ -9,7 +9,7 @@ from trusswork.functions.measures import pair_share, total
 from trusswork.operators.components import connected_components
 from trusswork.operators.edges import degrees, edge_degrees
 from trusswork.operators.incidence import ENDS
-from trusswork.operators.triangles import edge_support, triangles, vertex_triangles
+from trusswork.operators.triangles import edge_support, triangle_count, triangle_sides, vertex_triangles
 from trusswork.plans.joins import union_all
 from trusswork.plans.ordering import numbered
 from trusswork.plans.snapshots import snapshot
@@ -28,7 +28,7 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     correlation = F.try_divide(F.covar_pop("degree", "neighbour_degree"), F.var_pop("degree"))
     figures = [
         vertices.selectExpr("max(degree) AS max_degree", "sum(degree * (degree - 1) div 2) AS paths"),
-        triangles(edges).agg(F.count("*").alias("triangles")),
+        triangle_count(edges),
         ENDS.attach(edges, vertices).selectExpr(_FROM_BOTH_ENDS).agg(correlation.alias("assortativity")),
     ]
     return union_all(figures).agg(
@@ -73,11 +73,11 @@ def vertex_clustering(edges: DataFrame) -> DataFrame:
 def component_summary(edges: DataFrame) -> DataFrame:
     """Per connected component: its vertices, edges and triangles, and its ``size_rank`` from 1."""
     edges = snapshot(edges)
-    counts = ("vertices", "edges", "triangles")
+    counts = ("vertices", "edges", "sides")
     contents = [
         connected_components(edges).withColumn("vertices", F.lit(1)),
         edges.selectExpr("src AS id", "1 AS edges"),
-        triangles(edges).selectExpr("a AS id", "1 AS triangles"),
+        triangle_sides(edges),
     ]
     sizes = (
         union_all(contents)
@@ -85,5 +85,6 @@ def component_summary(edges: DataFrame) -> DataFrame:
         .agg(F.max("component").alias("component"), *(F.sum(name).alias(name) for name in counts))
         .groupBy("component")
         .agg(*(total(name).alias(name) for name in counts))
+        .selectExpr("* EXCEPT (sides)", "sides div 3 AS triangles")
     )
     return numbered(sizes, [F.desc("vertices"), "component"], "size_rank")

@@ -17,7 +17,7 @@ from trusswork.operators.forest import spanning_forest
 from trusswork.operators.incidence import CORNERS, ENDS
 from trusswork.operators.paths import nearest_sources
 from trusswork.operators.peeling import Subgraph
-from trusswork.operators.triangles import apex_triangles, edge_support, placed_triangles
+from trusswork.operators.triangles import edge_support, placed_triangles, triangle_sides
 from trusswork.operators.truss import k_truss, truss_members, truss_subgraph
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.ordering import top_per_group
@@ -81,13 +81,14 @@ def truss_backbones(graph: TrussedGraph) -> DataFrame:
 def truss_summary(graph: TrussedGraph) -> DataFrame:
     """Per truss: its size and density, and the edges and share of its degree that lead out of it."""
     edges = graph.truss_edges.selectExpr("src AS id", "1 AS edges")
-    sums = total("edges").alias("edges"), total("triangles").alias("triangles")
+    sums = total("edges").alias("edges"), total("sides").alias("sides")
     inside = (
-        union_all([graph.members, edges, apex_triangles(graph.truss_edges)])
+        union_all([graph.members, edges, triangle_sides(graph.truss_edges)])
         .groupBy("id")
         .agg(F.max("truss_id").alias("truss_id"), *sums)
         .groupBy("truss_id")
         .agg(F.count("*").alias("vertices"), *sums)
+        .selectExpr("* EXCEPT (sides)", "sides div 3 AS triangles")
     )
     leaving = F.expr("count_if(truss_id IS DISTINCT FROM neighbour_truss_id)")
     boundary = (

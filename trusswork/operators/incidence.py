@@ -55,3 +55,14 @@ class Incidence:
 ENDS = Incidence(("id",), {"src": ("src",), "dst": ("dst",)})
 CORNERS = Incidence(("id",), {"a": ("a",), "b": ("b",), "c": ("c",)})
 SIDES = Incidence(("src", "dst"), {"ab": ("a", "b"), "ac": ("a", "c"), "bc": ("b", "c")})
+
+
+def sorted_corners(rows: DataFrame, corners: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Name three vertex columns ``a < b < c``."""
+    x, y, z = corners
+    return rows.selectExpr(
+        *by,
+        f"least({x}, {y}, {z}) AS a",
+        f"greatest(least({x}, {y}), least(greatest({x}, {y}), {z})) AS b",
+        f"greatest({x}, {y}, {z}) AS c",
+    )

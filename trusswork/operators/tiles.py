@@ -15,7 +15,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.functions.bitsets import tile_support, tile_triangles
@@ -41,12 +41,16 @@ class DenseCore:
     colours: int
 
     @classmethod
-    def find(cls, lists: Snapshot, by: Sequence[str] = ()) -> DenseCore | None:
-        """The core for which tiles save the most, or None if they save nothing."""
+    def find(cls, lists: Snapshot, by: Sequence[str] = (), is_open: str = "true") -> DenseCore | None:
+        """The core for which tiles save the most, or None if they save nothing.
+
+        Wedges count as saved only in the lists for which the SQL condition ``is_open`` holds.
+        """
         if lists.metrics["widest"] <= 2 * _FEWEST_COLOURS * _WEDGES_PER_COPY:
             return None
         width = F.size("higher").cast("long")
-        bands = lists.groupBy(power_of_two_floor("degree")).agg(F.sum(width), F.sum(width * (width - 1) / 2))
+        open_wedges = F.when(F.expr(is_open), width * (width - 1) / 2).otherwise(0)
+        bands = lists.groupBy(power_of_two_floor("degree")).agg(F.sum(width), F.sum(open_wedges))
         best, most_saved, edges, wedges = None, 0, 0, 0
         for min_degree, band_edges, band_wedges in sorted(bands.collect(), reverse=True):
             edges, wedges = edges + band_edges, wedges + band_wedges
@@ -75,10 +79,9 @@ class DenseCore:
 
     def _tiles(self, *keep: str) -> DataFrame:
         count = self.colours
-        home = F.xxhash64(*self.by, F.expr("coalesce(get(higher, peers - 1), id)")).alias("home")
         edges = (
             self.lists.where(F.col("degree") >= self.min_degree)
-            .select(*self.by, home, "id", F.explode("higher").alias("neighbour"))
+            .select(*self.by, list_home(self.by), "id", F.explode("higher").alias("neighbour"))
             .selectExpr(*self.by, "least(id, neighbour) AS src", "greatest(id, neighbour) AS dst", *keep)
         )
         colours = {f"{end}_colour": F.pmod(F.xxhash64(*self.by, end), F.lit(count)) for end in ("src", "dst")}
@@ -91,3 +94,8 @@ class DenseCore:
         tasks = min(shuffle_partitions(edges.sparkSession), math.comb(count + 2, 3))
         dealt = copies.withColumn("tile", F.expr(tile)).repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
         return dealt.sortWithinPartitions("tile")
+
+
+def list_home(by: Sequence[str]) -> Column:
+    """The ``home`` of a list's triangles, after its highest vertex that is no hub."""
+    return F.xxhash64(*by, F.expr("coalesce(get(higher, peers - 1), id)")).alias("home")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from trusswork.functions.measures import total
 from trusswork.operators.adjacency import Adjacency, adjacency
 from trusswork.operators.edges import degrees
-from trusswork.operators.incidence import CORNERS, ENDS, SIDES
+from trusswork.operators.incidence import CORNERS, ENDS, SIDES, sorted_corners
+from trusswork.operators.pockets import Pockets, with_pockets
 from trusswork.operators.tiles import DenseCore
 from trusswork.plans.joins import lookup_join, ready_for_lookup, union_all
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
@@ -48,10 +49,22 @@ def placed_triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int =
 
 
 def list_triangles(lists: Snapshot, by: Sequence[str] = ()) -> DataFrame:
-    """Close all wedges. If that takes a shuffle, those of a dense core are closed in tiles instead."""
-    if lists.is_small or (core := DenseCore.find(lists, by)) is None:
-        return fan_triangles(fans(lists, by), lists, by)
-    return fan_triangles(fans(core.rest, by), lists, by).unionByName(core.triangles())
+    """Close all wedges. If that takes a shuffle, those of dense parts are closed in pockets or tiles."""
+    sparse, dense = (lists, []) if lists.is_small else split_by_density(lists, by)
+    return union_all([fan_triangles(fans(sparse, by), lists, by), *(part.triangles() for part in dense)])
+
+
+def split_by_density(lists: Snapshot, by: Sequence[str] = ()) -> tuple[Snapshot, list[Pockets | DenseCore]]:
+    """The lists whose wedges are cheapest to close one by one, and the dense parts that own the others."""
+    placed = with_pockets(lists, by)
+    if placed is None:
+        core = DenseCore.find(lists, by)
+        return (core.rest, [core]) if core else (lists, [])
+    # A core takes all vertices from some degree up, so it must pay without counting what pockets save.
+    core = DenseCore.find(placed, by, is_open="pocket IS NULL")
+    outside = core.rest if core else placed
+    pockets = Pockets(outside.where("pocket IS NOT NULL"), lists, by)
+    return outside.narrow("pocket IS NULL"), [pockets, core] if core else [pockets]
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> DataFrame:
@@ -99,34 +112,50 @@ def triangles_through(chosen: DataFrame, edges: DataFrame | Adjacency) -> DataFr
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the triangles on every edge, zero included: ``(src, dst, support)``.
 
-    The triangles of a dense core are counted by bit sets, and never become rows.
+    The triangles of dense parts are counted by matrix products or bit sets, and never become rows.
     """
     edges, key = snapshot(edges), [*by, "src", "dst"]
     lists = higher_neighbours(edges, by)
-    core = DenseCore.find(lists, by)
-    listed = fan_triangles(fans(core.rest if core else lists, by), lists, by)
-    counts = [SIDES.explode(listed, *by, "1L AS support"), edges.select(*key)]
-    if core:
-        counts.append(core.support())
+    sparse, dense = split_by_density(lists, by)
+    listed = SIDES.explode(fan_triangles(fans(sparse, by), lists, by), *by, "1L AS support")
+    counts = [listed, edges.select(*key), *(part.support() for part in dense)]
     return union_all(counts).groupBy(*key).agg(total("support").alias("support"))
 
 
 def vertex_triangles(edges: DataFrame) -> DataFrame:
-    """Count the neighbours and the triangles of every vertex: ``(id, degree, triangles)``."""
+    """Count the neighbours and the triangles of every vertex: ``(id, degree, triangles)``.
+
+    A triangle has two sides at each corner, so in dense parts the support of the edges tells its count.
+    """
     edges = snapshot(edges)
-    return (
-        ENDS.explode(edges, "true AS is_edge")
-        .unionByName(CORNERS.explode(triangles(edges), "false AS is_edge"))
-        .groupBy("id")
-        .agg(F.count_if("is_edge").alias("degree"), F.count_if(~F.col("is_edge")).alias("triangles"))
-    )
+    lists = higher_neighbours(edges)
+    sparse, dense = split_by_density(lists)
+    counts = [
+        ENDS.explode(edges, "1L AS degree"),
+        CORNERS.explode(fan_triangles(fans(sparse), lists), "2L AS sides"),
+        *(ENDS.explode(part.support(), "support AS sides") for part in dense),
+    ]
+    halved = F.expr("zeroifnull(sum(sides)) div 2 AS triangles")
+    return union_all(counts).groupBy("id").agg(total("degree").alias("degree"), halved)
+
 
+def triangle_sides(edges: DataFrame) -> DataFrame:
+    """Count each side of each triangle at one of its corners, without a row for it: ``(id, sides)``.
 
-def apex_triangles(edges: DataFrame) -> DataFrame:
-    """Count each triangle at its lowest corner only, without a row for it: ``(id, triangles)``."""
+    Summed over a connected component or the whole graph, this is three times the triangles there.
+    """
     lists = higher_neighbours(edges)
-    by_apex = close_fans(fans(lists), lists).groupBy(F.col("apex").alias("id"))
-    return by_apex.agg(F.sum(F.size("tops")).alias("triangles"))
+    sparse, dense = split_by_density(lists)
+    counts = [
+        close_fans(fans(sparse), lists).selectExpr("apex AS id", "3L * size(tops) AS sides"),
+        *(part.support().selectExpr("src AS id", "support AS sides") for part in dense),
+    ]
+    return union_all(counts).groupBy("id").agg(F.sum("sides").alias("sides"))
+
+
+def triangle_count(edges: DataFrame) -> DataFrame:
+    """One row with the exact number of ``triangles``, none of which is listed for that."""
+    return triangle_sides(edges).selectExpr("zeroifnull(sum(sides)) div 3 AS triangles")
 
 
 def higher_neighbours(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) -> Snapshot:
@@ -198,14 +227,3 @@ def each_top(closed_fans: DataFrame) -> DataFrame:
     """A row per triangle ``(apex, middle, top)``, whose corners rise in rank."""
     # For a plain explode, Spark would add a test for empty arrays that intersects the lists again.
     return closed_fans.selectExpr("* EXCEPT (tops)", "explode_outer(tops) AS top").where("top IS NOT NULL")
-
-
-def sorted_corners(rows: DataFrame, corners: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Name three vertex columns ``a < b < c``."""
-    x, y, z = corners
-    return rows.selectExpr(
-        *by,
-        f"least({x}, {y}, {z}) AS a",
-        f"greatest(least({x}, {y}), least(greatest({x}, {y}), {z})) AS b",
-        f"greatest({x}, {y}, {z}) AS c",
-    )
