@@ -1,11 +1,15 @@
+import random
+
 import pytest
 
 from tests import brute_force
+from tests.costs import counted_jobs
 from tests.graphs import clique, frame, parse, random_graph, rows
 from trusswork.analytics import reinforcement
 from trusswork.analytics.reinforcement import edge_gains, reinforcements
 from trusswork.analytics.resilience import edge_followers, loss_without_vertices
 from trusswork.analytics.truss_reports import TrussedGraph
+from trusswork.functions import completions, rescues
 
 
 def test_suspensions_shrink_split_and_collapse_trusses(spark):
@@ -33,9 +37,9 @@ def test_gains_match_pruning_again_with_each_absent_edge(spark, k):
     assert expected and rows(edge_gains(frame(spark, graph), k)) == expected
 
 
-@pytest.mark.parametrize("most_planned", [96, 9])
+@pytest.mark.parametrize("most_planned", [20_000, 25])
 def test_reinforcements_deliver_what_they_promise_and_beat_single_edges(spark, monkeypatch, most_planned):
-    monkeypatch.setattr(reinforcement, "_MOST_PLANNED_VERTICES", most_planned)
+    monkeypatch.setattr(reinforcement, "_MOST_PLANNED_EDGES", most_planned)
     graph = random_graph(28, communities=20)
     picks = sorted(rows(reinforcements(frame(spark, graph), k=6, budget=3)))
     before = brute_force.k_truss(graph, 6)
@@ -71,10 +75,9 @@ def chain_of_near_cliques(count):
     return set().union(*(clique(*range(n, n + 7)) - {(n, n + 2), (n + 3, n + 4)} for n in firsts))
 
 
-def test_a_region_too_large_for_a_task_gains_as_much_from_bundles(spark):
+def test_a_region_too_large_for_a_task_gains_as_much_from_bundles(spark, monkeypatch):
     small, large = chain_of_near_cliques(18), chain_of_near_cliques(19)
-    sizes = [len(brute_force.neighbours(graph)) for graph in (small, large)]
-    assert sizes[0] <= reinforcement._MOST_PLANNED_VERTICES < sizes[1]
+    monkeypatch.setattr(reinforcement, "_MOST_PLANNED_EDGES", len(small))
     picks = rows(reinforcements(frame(spark, large), k=7, budget=2))
     assert picks == rows(reinforcements(frame(spark, small), k=7, budget=2))
     added = {(src, dst) for _, src, dst, _, _ in picks}
@@ -85,3 +88,42 @@ def test_leftover_budget_buys_bundles_that_earlier_picks_bring_within_reach(spar
     graph = (clique(*range(7)) | clique(0, 1, *range(7, 12))) - parse("0-1 2-3 0-7 0-8")
     picks = rows(reinforcements(frame(spark, graph), k=7, budget=4))
     assert picks == {(1, 0, 1, 0, 0), (2, 2, 3, 19, 19), (3, 0, 7, 0, 19), (4, 0, 8, 18, len(graph))}
+
+
+def as_region(graph, k):
+    trusses = {level: brute_force.k_truss(graph, level) for level in range(2, k + 1)}
+    rated = {pair: max(level for level in trusses if pair in trusses[level]) for pair in graph}
+    return [dict(src=src, dst=dst, trussness=n, own=k - 2 <= n < k) for (src, dst), n in rated.items()]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_local_trials_pick_what_pruning_the_whole_region_for_each_candidate_picks(seed):
+    dice, k = random.Random(seed), 5 + seed % 3
+    band = {(src, src + gap) for src in range(30) for gap in range(1, k + 2) if dice.random() < 0.65}
+    region, levels = as_region(band, k), range(k - 1, k + 1)
+    expected = list(completions._matrix_steps(region, sorted(brute_force.neighbours(band)), levels, 8))
+    assert expected and list(rescues.local_steps(region, levels, 8)) == expected
+
+
+def test_only_candidates_near_the_last_pick_are_rated_again(monkeypatch):
+    rated, rate = [], rescues._Region.rate
+    monkeypatch.setattr(rescues._Region, "rate", lambda region, new: rated.append(new) or rate(region, new))
+
+    def repeated_ratings(length):
+        rated.clear()
+        region = as_region(chain_of_near_cliques(length), 7)
+        assert len(list(rescues.local_steps(region, range(6, 8), 10))) == 10
+        return len(rated) - len(set(rated))
+
+    assert 0 < repeated_ratings(20) == repeated_ratings(400)
+
+
+def test_a_region_of_a_thousand_vertices_takes_no_jobs_per_pick(spark):
+    def run(length):
+        with counted_jobs(spark) as jobs:
+            picks = rows(reinforcements(frame(spark, chain_of_near_cliques(length)), k=7, budget=10))
+        return picks, len(jobs)
+
+    (few_picks, few_jobs), (many_picks, many_jobs) = run(18), run(200)
+    assert len(many_picks) == 10 and many_picks == few_picks
+    assert many_jobs <= 1.5 * few_jobs

@@ -20,14 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from trusswork.functions.bounds import Scale
 from trusswork.functions.completions import plan_regions
 from trusswork.operators.decomposition import edge_trussness
-from trusswork.operators.incidence import CORNERS, SIDES
+from trusswork.operators.incidence import CORNERS, SIDES, sorted_corners
 from trusswork.operators.induced import induced_edges
 from trusswork.operators.levels import Decomposition
 from trusswork.operators.overlap import neighbourhoods, shared_groups
 from trusswork.operators.peeling import Subgraph
 from trusswork.operators.pruning import prune_listed
 from trusswork.operators.rounds import fallen_edges, with_regions
-from trusswork.operators.triangles import placed_triangles, sorted_corners, triangles
+from trusswork.operators.triangles import placed_triangles, triangles
 from trusswork.operators.truss import check_k, truss_subgraph
 from trusswork.plans.closure import closure
 from trusswork.plans.joins import lookup_join
@@ -38,8 +38,8 @@ _EDGE = ["src", "dst"]
 _CANDIDATE = ["new_src", "new_dst"]
 
 _LEVELS_SHORT = 2
-# A task plans a region of up to this many vertices. Larger ones get the same plan from Spark joins.
-_MOST_PLANNED_VERTICES = 96
+# A task plans a region of up to this many edges. Larger ones get the same plan from Spark joins.
+_MOST_PLANNED_EDGES = 20_000
 
 
 class _Step(NamedTuple):
@@ -147,13 +147,16 @@ def _region_plans(edges: Snapshot, wanted: Snapshot, k: int, budget: int) -> lis
     owners = snapshot(regions.listed.join(wanted.sized_for_join(), _EDGE, "left_semi"))
     if not owners.row_count:
         return []
-    members = snapshot(CORNERS.explode(regions.triangles, "region").drop("role").distinct())
-    large = snapshot(members.groupBy("region").count().where(f"count > {_MOST_PLANNED_VERTICES}"))
+    members = CORNERS.explode(regions.triangles, "region").drop("role").distinct()
+    marked = snapshot(
+        induced_edges(rated, members, ["region"])
+        .join(owners.withColumn("own", F.lit(True)), ["region", *_EDGE], "left")
+        .selectExpr("region", *_EDGE, "trussness", "own IS true AS own")
+    )
+    large = snapshot(marked.groupBy("region").count().where(f"count > {_MOST_PLANNED_EDGES}"))
 
     def inside(how: str) -> DataFrame:
-        induced = induced_edges(rated, lookup_join(members, large, ["region"], how), ["region"])
-        marked = induced.join(owners.withColumn("own", F.lit(True)), ["region", *_EDGE], "left")
-        return marked.selectExpr("region", *_EDGE, "trussness", "own IS true AS own")
+        return lookup_join(marked, large, ["region"], how)
 
     schema = edges.selectExpr("array(struct(src, dst, 0L AS gained)) AS steps").schema.toNullable()
     plan = functools.partial(plan_regions, k=k, depth=depth, budget=budget, schema=to_arrow_schema(schema))

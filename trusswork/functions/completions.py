@@ -7,6 +7,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from trusswork.functions.rescues import local_steps
+
+# Every trial takes a matrix of the whole region. Beyond this, following each one locally costs less.
+_MOST_MATRIX_VERTICES = 96
+
 
 def plan_regions(
     batches: Iterable[pa.RecordBatch], k: int, depth: int, budget: int, schema: pa.Schema
@@ -15,14 +20,21 @@ def plan_regions(
 
     ``gained`` counts the region's own edges that are in the k-truss after all steps so far.
     """
+    levels = range(k - depth + 1, k + 1)
     for batch in batches:
-        plans = (list(_steps(edges.as_py(), k, depth, budget)) for edges in batch["edges"])
+        plans = (list(_steps(edges.as_py(), levels, budget)) for edges in batch["edges"])
         yield pa.RecordBatch.from_pylist([{"steps": steps} for steps in plans], schema)
 
 
-def _steps(edges: list[dict], k: int, depth: int, budget: int) -> Iterator[tuple]:
+def _steps(edges: list[dict], levels: range, budget: int) -> Iterator[tuple]:
     """Add the edge that gains most and rate again. Progress on lower levels breaks ties, also at no gain."""
     vertices = sorted({edge[end] for edge in edges for end in ("src", "dst")})
+    if len(vertices) > _MOST_MATRIX_VERTICES:
+        return local_steps(edges, levels, budget)
+    return _matrix_steps(edges, vertices, levels, budget)
+
+
+def _matrix_steps(edges: list[dict], vertices: list, levels: range, budget: int) -> Iterator[tuple]:
     numbers = {vertex: number for number, vertex in enumerate(vertices)}
     trussness, own = np.zeros((2, len(vertices), len(vertices)), dtype=np.float32)
     for edge in edges:
@@ -30,7 +42,7 @@ def _steps(edges: list[dict], k: int, depth: int, budget: int) -> Iterator[tuple
         trussness[src, dst] = trussness[dst, src] = edge["trussness"]
         own[src, dst] = edge["own"]
 
-    graph, levels = np.sign(trussness), range(k - depth + 1, k + 1)
+    graph = np.sign(trussness)
     reached = [own[trussness >= level].sum() for level in levels]
     for _ in range(budget):
         sources, targets = np.nonzero(np.triu((graph @ graph >= levels[0] - 2) & (graph == 0), 1))
