@@ -110,3 +110,25 @@ def test_a_table_without_variance_has_no_components(spark, rows, expected):
 def test_a_covariance_that_would_not_fit_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         Whitening.fit(documents(spark, [(1, [1.0] * 5000)], SCHEMA), 4)
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_stored_model_whitens_later_vectors_exactly_alike(spark, tmp_path, count):
+    vectors = np.random.default_rng(1).integers(10**6, 10**6 + 64, (60, 5)).tolist()
+    table = frame(spark, list(enumerate(vectors)), "vec_id long, embedding array<long>")
+    model = Whitening.fit(table.where(f"vec_id < {count}"), components=3)
+    model.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(model).items())
+    assert sorted(loaded.transform(table).collect()) == sorted(model.transform(table).collect())
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
+def test_deviations_among_ten_billion_vectors_are_exact_as_decimals(spark):
+    count, vector = 10**10, [1_000_050, 999_930]
+    sums = (count * 10**6 + 12_345, count * 10**6 - 7)
+    model = Whitening(count, sums, np.zeros(2), np.zeros(2), np.eye(2), np.ones(2), 2.0)
+    table = frame(spark, [(0, vector)], "vec_id long, embedding array<long>")
+    (found,) = table.select(model.deviation(F.col("embedding"), "decimal(38)")).first()
+    assert found == sum((count * x - total) ** 2 for x, total in zip(vector, sums)) > 2**63

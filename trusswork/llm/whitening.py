@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trusswork.llm.frames import column
@@ -23,10 +23,14 @@ from trusswork.llm.kernels.arrays import offsets_of
 from trusswork.llm.kernels.spectrum import leading_eigenpairs
 from trusswork.llm.vectors import is_complete
 from trusswork.plans.snapshots import Snapshot, settled
+from trusswork.sources.folders import Folder
 
 # A covariance of this many dimensions takes 128 MiB.
 MOST_DIMENSIONS = 4096
 
+_MODEL_FILE = "whitening.json"
+_ARRAYS = ("origin", "offset", "components", "variances")
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -81,6 +85,21 @@ class Whitening:
         distinct.release()
         return replace(model, identity_error=float(np.abs(achieved - identity).max(initial=0.0)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that :meth:`save` put in a folder, to the last bit."""
+        fields = Folder(spark, path).read_json(_MODEL_FILE)
+        arrays = {name: np.array(fields[name], dtype=float) for name in _ARRAYS}
+        arrays["components"] = arrays["components"].reshape(len(fields["origin"]), len(fields["variances"]))
+        return cls(**fields | arrays | {"sums": tuple(fields["sums"])})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, so that later vectors are whitened into the same space. None is ever replaced."""
+        if Folder(spark, f"{path}/{_MODEL_FILE}").exists():
+            raise FileExistsError(f"{path} holds a model already; choose another folder")
+        arrays = {name: getattr(self, name).tolist() for name in _ARRAYS}
+        Folder(spark, path).write_json(_MODEL_FILE, vars(self) | arrays)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -101,9 +120,12 @@ class Whitening:
 
         return rows.withColumn(output_col, F.arrow_udf(whiten, "array<double>")(column(vector_col)))
 
-    def deviation(self, vector: Column) -> Column:
-        """The squared distance from the mean, times ``count`` squared. For integers it is exact, or fails."""
-        kind = "long" if all(isinstance(total, int) for total in self.sums) else "double"
+    def deviation(self, vector: Column, integer_type: str = "long") -> Column:
+        """The squared distance from the mean, times ``count`` squared.
+
+        For integers it is exact, or fails. Beyond some tens of millions of vectors, ask for ``decimal(38)``.
+        """
+        kind = integer_type if all(isinstance(total, int) for total in self.sums) else "double"
         sums = F.lit(list(self.sums)).cast(f"array<{kind}>")
         gaps = F.zip_with(vector, sums, lambda x, total: x.cast(kind) * self.count - total)
         return F.aggregate(gaps, F.lit(0).cast(kind), lambda total, gap: total + gap * gap)
