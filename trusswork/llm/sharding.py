@@ -18,7 +18,7 @@ import hashlib
 import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 
 from trusswork.llm.frames import string_column, unwrapped, wrapped
 from trusswork.plans.snapshots import scratch_scope, settled, snapshot
+from trusswork.sources.folders import Folder
 
 LEVELS = ("region", "rack", "shard")
+# Spark's own readers skip a file of this name.
+LAYOUT_FILE = "_layout.json"
 
 _NODE = "name: string, salt: bigint, weight: double, all_open: boolean, any_open: boolean"
 _TREE_TYPE = f"array<struct<{_NODE}, children: array<struct<{_NODE}, children: array<struct<{_NODE}>>>>>>"
@@ -157,11 +160,20 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key_col: str = "doc_id") ->
 def write_shards(rows: DataFrame, tree: ShardTree, path: str, key_col: str = "doc_id") -> None:
     """Write the result of :func:`assign_shards` to a new folder, as Parquet under ``region=/rack=/shard=``.
 
-    A large shard takes several files, each in order of ``slot``.
+    A large shard takes several files, each in order of ``slot``. The tree and each shard's number of rows
+    are written last, and so mark the folder as complete for :class:`.sharded_table.ShardedTable`.
     """
     with scratch_scope(rows.sparkSession):
         ordered = assign_shards(rows, tree, key_col).sortWithinPartitions(*LEVELS, "slot")
         ordered.write.partitionBy(*LEVELS).parquet(path)
+        layout = {
+            "shards": [asdict(shard) for shard in tree.shards],
+            "seed": tree.seed,
+            "key_col": key_col,
+            "schema": ordered.schema.jsonValue(),
+            "rows": ordered.groupBy("shard").count().collect(),
+        }
+    Folder(rows.sparkSession, path).write_json(LAYOUT_FILE, layout)
 
 
 def plan_moves(rows: DataFrame, old: ShardTree, new: ShardTree, key_col: str = "doc_id") -> DataFrame:
