@@ -182,8 +182,13 @@ class _Panel:
         self._boards = Leaderboards(*(self._windows.field(end).to_numpy() for end in ("low", "high")), count)
 
     def meet(self, rows: pa.RecordBatch, slabs: Sequence[residues.Slab], alike: bool) -> None:
-        ids, labels = rows["id"].to_numpy(), pc.index_in(rows["label"], self._labels.dictionary).fill_null(-1)
-        same_label = self._labels.indices.to_numpy()[:, None] == labels.to_numpy()
+        ids = rows["id"].to_numpy()
+        labels = pc.index_in(rows["label"], self._labels.dictionary).fill_null(-1).to_numpy()
+        if alike:
+            # Anchors come in order of label, so a panel has few labels and most rows need no product.
+            wanted = labels >= 0
+            ids, labels, slabs = ids[wanted], labels[wanted], residues.subset(slabs, wanted)
+        same_label = self._labels.indices.to_numpy()[:, None] == labels
         barred = ~same_label | (self._ids[:, None] == ids) if alike else same_label
         if barred.all():
             return

@@ -48,6 +48,16 @@ def to_slabs(vectors: pa.ListArray, primes: Sequence[int]) -> list[Slab]:
     return slabs
 
 
+def subset(slabs: Sequence[Slab], wanted: np.ndarray) -> list[Slab]:
+    """The slabs of just those vectors for which ``wanted`` is true."""
+    numbers, kept = np.cumsum(wanted) - 1, [(slab, wanted[slab.rows]) for slab in slabs]
+    return [
+        Slab(numbers[slab.rows[rows]], [matrix[rows] for matrix in slab.residues])
+        for slab, rows in kept
+        if rows.any()
+    ]
+
+
 def inner_products(
     left: Sequence[Slab], right: Sequence[Slab], shape: tuple[int, int], primes: Sequence[int]
 ) -> np.ndarray:
