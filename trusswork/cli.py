@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from trusswork.streaming.graphs import GraphFollower
 from trusswork.streaming.monitors import ActivityMonitor, DegreeMonitor
 from trusswork.streaming.runner import stream_lines, stream_table
 from trusswork.streaming.triangles import TriangleReporter
-from trusswork.streaming.trusses import TrussFollower
+from trusswork.streaming.trusses import TrussFollower, TrussnessFollower
 
 _RECORD_STREAMS = {
     "degrees": DegreeMonitor,
@@ -115,13 +116,13 @@ def _parser() -> argparse.ArgumentParser:
         f"  {name}\n      {inspect.getdoc(function)}" for name, function in all_queries().items()
     )
 
-    stream.add_argument("result", choices=["edges", *_RECORD_STREAMS, "trusses", "graph"])
+    stream.add_argument("result", choices=["edges", *_RECORD_STREAMS, "trusses", "trussness", "graph"])
     stream.add_argument("input_path")
     stream.add_argument("state_path")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, stop once caught up')
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--id-type", choices=ID_TYPES, default="long")
-    stream.add_argument("--graph", help="for trusses: the starting graph, as a Parquet edge table")
+    stream.add_argument("--graph", help="for trusses and trussness: the starting graph, as Parquet edges")
     return parser
 
 
@@ -188,8 +189,9 @@ def _stream(
         arrivals = stream_lines(spark, input_path, files_per_batch)
     elif result == "graph":
         job, arrivals = GraphFollower(spark, state_path, k, id_type), tables(id_fields(id_type, "src", "dst"))
-    elif result == "trusses":
-        job, arrivals = TrussFollower(spark, state_path, k, id_type), tables(CHANGE_SCHEMA)
+    elif result in ("trusses", "trussness"):
+        follower = partial(TrussFollower, k=k) if result == "trusses" else TrussnessFollower
+        job, arrivals = follower(spark, state_path, id_type=id_type), tables(CHANGE_SCHEMA)
         if graph:
             job.store.create(simplify(read_edges(spark, graph, "parquet")))
     else:

@@ -7,14 +7,18 @@ around its changes, however large the graph is.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from trusswork.jobs.edge_store import EdgeStore
 from trusswork.jobs.stored_components import StoredComponents
 from trusswork.operators.changes import EdgeDelta, support_shifts
+from trusswork.operators.decomposition import trussness
+from trusswork.operators.level_repairs import trussness_changes
 from trusswork.operators.repairs import truss_changes
 from trusswork.operators.triangles import edge_support
-from trusswork.operators.truss import check_k, k_truss
+from trusswork.operators.truss import check_k, k_truss, label_trusses
 from trusswork.plans.concurrency import concurrently
 from trusswork.plans.joins import lookup_join
 from trusswork.plans.snapshots import Snapshot, scratch_scope, snapshot
@@ -65,6 +69,52 @@ class SupportTable:
         self._table.write(batch, rows, moved.row_count)
 
 
+class TrussnessTable:
+    """The trussness of every edge, from which the trusses of any k and any batch follow without pruning.
+
+    It may start at any batch or skip some, at the cost of one decomposition.
+    """
+
+    def __init__(self, store: EdgeStore, path: str) -> None:
+        self._store = store
+        schema = f"{id_fields(store.id_type, *_PAIR)}, old_trussness int, new_trussness int"
+        self._table = BatchTable(store.spark, path, schema, key=_PAIR)
+
+    @property
+    def latest(self) -> int | None:
+        """The last batch that has been applied."""
+        return self._table.latest()
+
+    def refresh(self, batch: int) -> DataFrame:
+        """Apply and return ``(src, dst, old_trussness, new_trussness)`` for the pairs that moved."""
+        if batch not in self._table:
+            with scratch_scope(self._store.spark):
+                moves = self._followed(batch) if batch - 1 in self._table else None
+                self._table.write(batch, self._decomposed(batch) if moves is None else moves)
+        return self._table.read_batch(batch)
+
+    def read(self, batch: int, pairs: Snapshot | None = None) -> DataFrame:
+        """``(src, dst, trussness)`` as of a batch, for all edges or for those among some ``pairs``."""
+        self.refresh(batch)
+        return self._before(batch + 1, pairs)
+
+    def trusses(self, batch: int, k: int) -> DataFrame:
+        """``(truss_id, src, dst)`` as of a batch."""
+        return label_trusses(self.read(batch).where(f"trussness >= {check_k(k)}").select(*_PAIR))
+
+    def _before(self, batch: int, pairs: Snapshot | None = None) -> DataFrame:
+        return self._table.read(batch, pairs).selectExpr(*_PAIR, "new_trussness AS trussness").dropna()
+
+    def _followed(self, batch: int) -> DataFrame | None:
+        before, after = self._store.graph(batch - 1), self._store.graph(batch)
+        return trussness_changes(before, after, partial(self._before, batch), self._store.delta(batch))
+
+    def _decomposed(self, batch: int) -> DataFrame:
+        old = self._before(batch).toDF(*_PAIR, "old_trussness")
+        new = trussness(self._store.edges(as_of=batch).select(*_PAIR)).toDF(*_PAIR, "new_trussness")
+        return old.join(new, _PAIR, "full").where("old_trussness IS DISTINCT FROM new_trussness")
+
+
 class ComponentTable:
     """The connected component of every vertex, under removals as well as additions."""
 

@@ -62,9 +62,9 @@ class Decomposition:
     passes: Sequence[Snapshot] = ()
     is_exact: bool = False
 
-    def run(self, cells: DataFrame) -> Decomposition:
-        """Start on ``cells`` and narrow the bounds until they are exact."""
-        state = self.start(cells)
+    def run(self, cells: DataFrame, floors: DataFrame | None = None) -> Decomposition:
+        """Make a :meth:`start` and narrow the bounds until they are exact."""
+        state = self.start(cells, floors)
         while not state.is_exact:
             drags_on = len(state.passes) % _PASSES_BEFORE_MERGING == 0
             state = state.narrow(state._in_merged_homes() if drags_on else state.open_cells, state.floors)

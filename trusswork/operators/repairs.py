@@ -45,7 +45,7 @@ def truss_changes(
     Returns None if the effects reach so far that the graph should be pruned afresh.
     """
     search, old_truss = _Search(adjacency(edges), k), adjacency(old_truss)
-    if search.is_too_wide(delta.added.row_count + delta.removed.row_count):
+    if outgrows(search.graph, delta.added.row_count + delta.removed.row_count):
         return None
     if (growth := search.spread(delta.added, old_truss.among, outwards=True)) is None:
         return None
@@ -64,14 +64,17 @@ def truss_changes(
     return leaving.union(_without(hopefuls, fallen).selectExpr("*", "true"))
 
 
+def outgrows(graph: Adjacency, edges: int, waves: int = 1) -> bool:
+    """Whether a search of so many edges and waves costs more than working on the whole graph."""
+    patience = min(_FEWEST_WAVES + graph.edge_count // _EDGES_PER_WAVE, _MOST_WAVES)
+    return waves > patience or edges > _MOST_EXAMINED_SHARE * graph.edge_count
+
+
 @dataclass(frozen=True)
 class _Search:
     graph: Adjacency
     k: int
 
-    def is_too_wide(self, edges: int) -> bool:
-        return edges > _MOST_EXAMINED_SHARE * self.graph.edge_count
-
     def spread(
         self, start: DataFrame, inside: Callable[[Snapshot], DataFrame], outwards: bool
     ) -> tuple[Snapshot, Snapshot] | None:
@@ -79,13 +82,12 @@ class _Search:
 
         A search that goes ``outwards`` avoids the edges ``inside``, and any other keeps to them.
         """
-        patience = min(_FEWEST_WAVES + self.graph.edge_count // _EDGES_PER_WAVE, _MOST_WAVES)
         waves, found = [snapshot(start.select(*_PAIR))], []
         examined = fallen = waves[0]
         while waves[-1].row_count:
             examined = combine(waves)
             log.info("repair wave %d examines %d edges", len(waves), examined.row_count)
-            if len(waves) > patience or self.is_too_wide(examined.row_count):
+            if outgrows(self.graph, examined.row_count, len(waves)):
                 return None
             met = snapshot(triangles_through(waves[-1], self.graph))
             sides = met.derive(_sides(met), growth=3)

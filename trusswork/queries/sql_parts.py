@@ -108,9 +108,9 @@ sizes AS (
   JOIN (SELECT g, truss_id, count(*) AS edges FROM labelled GROUP BY ALL) USING (g, truss_id))"""
 
 
-def all_levels() -> str:
+def all_levels(edges: str = "edges") -> str:
     """The tables of :func:`trusses` for every level, with k as ``g``."""
-    return f"""{support()},
+    return f"""{support(edges)},
 contenders AS (SELECT unnest(range(2, support + 3))::INTEGER AS g, src, dst FROM supports),
 {trusses("g", "contenders")}"""
 

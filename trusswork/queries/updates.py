@@ -17,6 +17,7 @@ from trusswork.jobs.maintained import (
     ComponentTable,
     MembershipTable,
     SupportTable,
+    TrussnessTable,
     TrussTracker,
     side_by_side,
 )
@@ -194,12 +195,10 @@ def trusses_after_late_changes(
     spark: SparkSession, data_dir: str, k: int = 4, hours: int = 1, work_dir: str | None = None
 ) -> DataFrame:
     """Store the trusses without the feed's last hour of arrivals, then repair them around those alone."""
-    folder, feed = work_dir or scratch_path(spark), _feed(spark, data_dir)
-    arrival = F.unix_micros("loaded_at")
-    is_late = arrival > feed.agg(F.zeroifnull(F.max(arrival))).first()[0] - hours * MICROS_PER_HOUR
+    folder = work_dir or scratch_path(spark)
     store = _stored_graph(spark, data_dir, folder)
     tracker = TrussTracker(store, f"{folder}/trusses", k)
-    for batch, changes in enumerate([feed.where(~is_late), feed.where(is_late)], start=1):
+    for batch, changes in enumerate(_early_and_late(spark, data_dir, hours), start=1):
         store.merge(batch, changes)
         tracker.refresh(batch)
     return tracker.trusses(2)
@@ -210,6 +209,24 @@ TRUSSES_AFTER_LATE_CHANGES_SQL = sql.statement(
 )
 
 
+def trussness_after_late_changes(
+    spark: SparkSession, data_dir: str, hours: int = 1, work_dir: str | None = None
+) -> DataFrame:
+    """Store every edge's trussness without the feed's last hour of arrivals, then mend it around those."""
+    folder, (early, late) = work_dir or scratch_path(spark), _early_and_late(spark, data_dir, hours)
+    store = _stored_graph(spark, data_dir, folder)
+    levels = TrussnessTable(store, f"{folder}/trussness")
+    store.merge(1, early)
+    levels.refresh(1)
+    store.merge(2, late)
+    return levels.read(2)
+
+
+TRUSSNESS_AFTER_LATE_CHANGES_SQL = sql.statement(
+    _BOTH_GRAPHS, sql.all_levels("changed"), "SELECT src, dst, max(g) AS trussness FROM truss GROUP BY ALL"
+)
+
+
 def publish_truss_versions(
     spark: SparkSession, data_dir: str, k: int = 5, work_dir: str | None = None
 ) -> DataFrame:
@@ -264,6 +281,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "edge_changes")
 
 
+def _early_and_late(spark: SparkSession, data_dir: str, hours: int) -> tuple[DataFrame, DataFrame]:
+    """The feed, cut so many hours before its last arrival."""
+    feed, arrival = _feed(spark, data_dir), F.unix_micros("loaded_at")
+    is_late = arrival > feed.agg(F.zeroifnull(F.max(arrival))).first()[0] - hours * MICROS_PER_HOUR
+    return feed.where(~is_late), feed.where(is_late)
+
+
 def _stored_graph(spark: SparkSession, data_dir: str, folder: str) -> EdgeStore:
     store = EdgeStore(spark, f"{folder}/graph")
     store.create(contact_graph(spark, data_dir))

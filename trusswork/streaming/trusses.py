@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trusswork.jobs.edge_store import EdgeStore
-from trusswork.jobs.maintained import TrussTracker
+from trusswork.jobs.maintained import TrussnessTable, TrussTracker
 from trusswork.streaming.runner import start_batches
 
 
@@ -32,3 +32,23 @@ class TrussFollower:
         # Spark numbers batches from 0, which in the store is the starting graph.
         self.store.merge(number + 1, changes)
         self._trusses.refresh(number + 1)
+
+
+class TrussnessFollower:
+    """Like :class:`TrussFollower`, but for every k at once: ``levels`` holds the trussness of all edges."""
+
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "long") -> None:
+        self._path = path
+        self.store = EdgeStore(spark, f"{path}/graph", id_type)
+        self.levels = TrussnessTable(self.store, f"{path}/trussness")
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start_batches(feed, self._follow, self._path, interval)
+
+    def read(self) -> DataFrame:
+        """``(src, dst, trussness)`` as of the latest batch, or of the starting graph before any."""
+        return self.levels.read(self.levels.latest or 0)
+
+    def _follow(self, number: int, changes: DataFrame) -> None:
+        self.store.merge(number + 1, changes)
+        self.levels.refresh(number + 1)
