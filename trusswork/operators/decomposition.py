@@ -12,20 +12,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trusswork.functions.bounds import Scale
+from trusswork.operators.dense_levels import dense_levels, is_dense
 from trusswork.operators.incidence import ENDS, SIDES
 from trusswork.operators.levels import Decomposition
 from trusswork.operators.paths import Chains
 from trusswork.operators.peeling import Subgraph
-from trusswork.operators.triangles import placed_triangles, triangles
+from trusswork.operators.triangles import higher_neighbours, list_triangles, placed_triangles, triangles
 from trusswork.operators.truss import label_trusses
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import snapshot
 
 
 def trussness(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give every simple edge the largest k that it survives: ``(src, dst, trussness)``."""
+    """Give every simple edge the largest k that it survives: ``(src, dst, trussness)``.
+
+    The dense communities of a single graph are decomposed as matrices, without listing their triangles.
+    """
     edges = snapshot(edges)
-    return edge_trussness(edges, Decomposition(SIDES, by).run(placed_triangles(edges, by)))
+    lists = higher_neighbours(edges, by)
+    if is_dense(lists) and not by:
+        return _highest_levels(edges, dense_levels(edges))
+    return edge_trussness(edges, Decomposition(SIDES, by).run(list_triangles(lists, by)))
 
 
 def trussness_and_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,9 +44,7 @@ def trussness_and_triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def edge_trussness(edges: DataFrame, levels: Decomposition) -> DataFrame:
     """Read the trussness of all ``edges`` from the finished decomposition of their triangles."""
-    key = [*levels.by, "src", "dst"]
-    known = union_all([levels.parts, edges.selectExpr(*key, "0 AS level")])
-    return known.groupBy(*key).agg(F.expr("int(max(level) + 2) AS trussness"))
+    return _highest_levels(edges, levels.parts, levels.by)
 
 
 def trussness_bounds(edges: DataFrame) -> DataFrame:
@@ -91,6 +96,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return junctions.unionByName(chained).selectExpr("id", "int(level) AS core_number")
 
 
+def _highest_levels(edges: DataFrame, parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    key = [*by, "src", "dst"]
+    known = union_all([parts, edges.selectExpr(*key, "0 AS level")])
+    return known.groupBy(*key).agg(F.expr("int(max(level) + 2) AS trussness"))
+
+
 def _highest_possible_level(support: DataFrame) -> int:
     """Level h needs over h^2 / 2 edges with that support, as a clique of h + 2 vertices has."""
     # t triangles allow about sqrt(6t) different supports at most, few enough for a single window.
