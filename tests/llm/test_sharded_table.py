@@ -64,3 +64,42 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table = ShardedTable(spark, f"{tmp_path}/shards")
     assert table.rows.collect() == [] and {"doc_id", "text", "shard", "slot"} <= set(table.rows.columns)
     assert bag(table.audit(), "rows", "intact") == {(0, True): 8}
+
+
+def written_to(table, path):
+    return {segment.shard: segment.rows for segment in table.segments if segment.folder == str(path)}
+
+
+def test_draining_a_shard_writes_only_its_rows_and_keeps_all_other_slots(spark, folder, tmp_path):
+    old = ShardedTable(spark, str(folder))
+    new = old.revise(str(tmp_path / "next"), tree=TREE.drained(5))
+    assert sum(written_to(new, tmp_path / "next").values()) == written_to(old, folder)[5]
+    assert bag(new.rows, "doc_id", "text") == Counter(ROWS) and bag(new.audit(), "intact") == {(True,): 8}
+    places = ("doc_id", "shard", "slot")
+    assert bag(old.rows.where("shard <> 5"), *places) < bag(new.rows, *places)
+
+
+def test_shifting_weight_within_a_rack_writes_nothing_outside_it(spark, folder, tmp_path):
+    new = ShardedTable(spark, str(folder)).revise(str(tmp_path / "next"), TREE.reweighted({0: 1, 1: 2.5}))
+    assert {0, 1} <= written_to(new, tmp_path / "next").keys() <= {0, 1, 2, 3}
+    assert bag(new.rows, "doc_id", "text") == Counter(ROWS) and bag(new.audit(), "intact") == {(True,): 8}
+
+
+def test_generations_add_replace_and_remove_rows_and_leave_earlier_ones_readable(spark, folder, tmp_path):
+    def arrivals(rows):
+        return cluttered(documents(spark, rows), "match", "rows", "shard", "unknown")
+
+    first, more = ShardedTable(spark, str(folder)), [*((id, "new") for id in range(2000, 2040)), (None, "b")]
+    second = first.revise(str(tmp_path / "2"), added=arrivals(more))
+    keys = frame(spark, [(5,), (5,), (None,), (-1,)], "doc_id long")
+    third = second.revise(str(tmp_path / "3"), added=arrivals([(5, "replaced")]), removed=keys)
+    fourth = third.revise(str(tmp_path / "4"), added=arrivals([]), removed=keys.where("false"))
+
+    assert sum(written_to(second, tmp_path / "2").values()) == len(more)
+    assert len(written_to(third, tmp_path / "3")) <= 2 and not written_to(fourth, tmp_path / "4")
+    assert bag(second.rows, "doc_id", "text") == Counter(ROWS + more)
+    kept = [row for row in ROWS + more if row[0] not in (5, None)]
+    assert bag(fourth.rows, "doc_id", "text") == Counter([*kept, (5, "replaced")])
+    assert bag(fourth.audit(), "intact") == {(True,): 8} and fourth.rows.dtypes == first.rows.dtypes
+    with pytest.raises(FileExistsError):
+        fourth.revise(str(folder))

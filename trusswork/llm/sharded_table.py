@@ -1,4 +1,4 @@
-"""Using a folder of shards: reading it, looking up keys in just their shards, and checking it.
+"""Using a folder of shards: reading it, looking up keys in just their shards, revising and checking it.
 
 Everything here is built-in Spark SQL.
 """
@@ -6,15 +6,16 @@ Everything here is built-in Spark SQL.
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trusswork.llm.frames import string_column, unwrapped, wrapped
-from trusswork.llm.sharding import LAYOUT_FILE, Shard, ShardTree
-from trusswork.plans.joins import lookup_join
-from trusswork.plans.snapshots import snapshot
+from trusswork.llm.sharding import LAYOUT_FILE, LEVELS, Segment, Shard, ShardTree, rows_per_shard, write_shards
+from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.snapshots import scratch_scope, snapshot
 from trusswork.sources.folders import Folder
 
 
@@ -29,21 +30,61 @@ class ShardedTable:
             raise FileNotFoundError(f"{path} holds no complete set of shards")
         layout = Folder(spark, path).read_json(LAYOUT_FILE)
         self.tree = ShardTree((Shard(**shard) for shard in layout["shards"]), layout["seed"])
-        self.key_col, self._written_rows = layout["key_col"], dict(layout["rows"])
-        self.rows = spark.read.schema(T.StructType.fromJson(layout["schema"])).parquet(path)
+        # Spark puts the columns that name folders last, but only if there is any such folder.
+        fields = sorted(T.StructType.fromJson(layout["schema"]), key=lambda field: field.name in LEVELS)
+        self.key_col, self._schema = layout["key_col"], T.StructType(fields)
+        inherited = sorted(Segment(*segment) for segment in layout.get("inherited", []))
+        self.segments = [*inherited, *(Segment(path, *counted) for counted in layout["rows"])]
+
+        parts = [spark.read.schema(self._schema).parquet(path)]
+        for folder, segments in groupby(inherited, key=lambda segment: segment.folder):
+            is_inherited = F.col("shard").isin([segment.shard for segment in segments])
+            parts.append(spark.read.schema(self._schema).parquet(folder).where(is_inherited))
+        self.rows = union_all(parts)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is in the column of that name in ``keys``. No other shard's files are opened.
 
         A null finds the rows without a key. Keys that are repeated or unknown add nothing.
         """
-        key = string_column(self.key_col)
-        # Being a struct, this matches itself even if the key is null.
-        match = F.struct(key.alias("text"))
-        placed = keys.select(match.alias("match"), self.tree.place(key)["shard"].alias("shard")).distinct()
+        shard = self.tree.place(string_column(self.key_col))["shard"]
+        placed = keys.select(self._match.alias("match"), shard.alias("shard")).distinct()
         wanted = snapshot(placed, shards=F.collect_set("shard"))
-        opened = wrapped(self.rows.where(F.col("shard").isin(list(wanted.metrics["shards"]))), match=match)
-        return unwrapped(lookup_join(opened, wanted.project("match"), ["match"], "left_semi"))
+        opened = self.rows.where(F.col("shard").isin(list(wanted.metrics["shards"])))
+        return self._matching(opened, wanted.project("match"), "left_semi")
+
+    def revise(
+        self,
+        path: str,
+        tree: ShardTree | None = None,
+        added: DataFrame | None = None,
+        removed: DataFrame | None = None,
+    ) -> ShardedTable:
+        """Write the next generation to a new folder: without the ``removed`` keys, with the ``added`` rows.
+
+        Only a shard that loses a row, by removal or to a new ``tree``, is written again. All others keep
+        their files and slots, and new rows follow on. So an addition writes just the added rows, and
+        draining a shard just that shard's. This generation stays readable, and its folder must be kept
+        while the ``segments`` of a later one name it.
+
+        Keys match as in :meth:`lookup`. Added rows stay even if their key is removed, which so replaces
+        it, or is there already. They need the table's own columns, and any others are ignored.
+        """
+        spark, tree = self.rows.sparkSession, tree or self.tree
+        if Folder(spark, path).exists():
+            raise FileExistsError(f"{path} exists; each generation takes a new folder")
+        own_columns = T.StructType([field for field in self._schema if field.name not in (*LEVELS, "slot")])
+        with scratch_scope(spark):
+            losers = self._losing_shards(tree, removed)
+            rows = self.rows.where(F.col("shard").isin(sorted(losers))).drop(*LEVELS, "slot")
+            if removed is not None:
+                unwanted = removed.select(self._match.alias("match")).distinct()
+                rows = self._matching(rows, unwanted, "left_anti")
+            if added is not None:
+                rows = rows.union(added.to(own_columns.toNullable()))
+            untouched = [segment for segment in self.segments if segment.shard not in losers]
+            write_shards(rows, tree, path, self.key_col, untouched)
+        return ShardedTable(spark, path)
 
     def audit(self) -> DataFrame:
         """A row per shard: ``(shard, fair_rows, written_rows, rows, misplaced_rows, intact)``.
@@ -62,12 +103,28 @@ class ShardedTable:
         both = self._planned().join(found, "shard", "full").fillna(0)
         return both.selectExpr("* EXCEPT (slots, next_slot)", f"{complete} AND misplaced_rows = 0 AS intact")
 
+    @property
+    def _match(self) -> Column:
+        """Being a struct, this matches itself even if the key is null."""
+        return F.struct(string_column(self.key_col).alias("text"))
+
+    def _matching(self, rows: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+        return unwrapped(lookup_join(wrapped(rows, match=self._match), matches, ["match"], how))
+
+    def _losing_shards(self, tree: ShardTree, removed: DataFrame | None) -> set[int]:
+        """The shards with a row that is removed, or that ``tree`` puts elsewhere. Only keys are read."""
+        leaving = [] if removed is None else [self.lookup(removed)]
+        if (tree.shards, tree.seed) != (self.tree.shards, self.tree.seed):
+            leaving.append(self.rows.where(tree.place(string_column(self.key_col)) != F.struct(*LEVELS)))
+        return {shard for rows in leaving for (shard,) in rows.select("shard").distinct().collect()}
+
     def _planned(self) -> DataFrame:
+        written = rows_per_shard(self.segments)
         weights = {shard.number: 0.0 if shard.vacant else shard.weight for shard in self.tree.shards}
-        rows_per_weight = sum(self._written_rows.values()) / math.fsum(weights.values())
+        rows_per_weight = written.total() / math.fsum(weights.values())
         shards = F.arrays_zip(
             F.lit(list(weights)).alias("shard"),
             F.lit([weight * rows_per_weight for weight in weights.values()]).alias("fair_rows"),
-            F.lit([self._written_rows.get(n, 0) for n in weights]).cast("array<long>").alias("written_rows"),
+            F.lit([written[n] for n in weights]).cast("array<long>").alias("written_rows"),
         )
         return self.rows.sparkSession.range(1).select(F.inline(shards))

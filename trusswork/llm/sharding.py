@@ -17,9 +17,11 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +53,14 @@ class Shard:
         return self.region, self.rack, str(self.number)
 
 
+class Segment(NamedTuple):
+    """So many ``rows`` of one shard, in consecutive slots, that lie below one ``folder``."""
+
+    folder: str
+    shard: int
+    rows: int
+
+
 class ShardTree:
     """A layout of shards, in any order. A rack or region weighs as much as its shards together."""
 
@@ -157,14 +167,20 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key_col: str = "doc_id") ->
     return unwrapped(slotted, *LEVELS, "slot")
 
 
-def write_shards(rows: DataFrame, tree: ShardTree, path: str, key_col: str = "doc_id") -> None:
+def write_shards(
+    rows: DataFrame, tree: ShardTree, path: str, key_col: str = "doc_id", inherited: Sequence[Segment] = ()
+) -> None:
     """Write the result of :func:`assign_shards` to a new folder, as Parquet under ``region=/rack=/shard=``.
 
     A large shard takes several files, each in order of ``slot``. The tree and each shard's number of rows
     are written last, and so mark the folder as complete for :class:`.sharded_table.ShardedTable`.
+    ``inherited`` segments of earlier folders become part of the table in place, ahead of the new slots.
     """
+    first_slots = F.from_json(F.lit(json.dumps(rows_per_shard(inherited))), "map<string, bigint>")
+    slot = F.col("slot") + F.zeroifnull(first_slots[F.col("shard").cast("string")])
     with scratch_scope(rows.sparkSession):
-        ordered = assign_shards(rows, tree, key_col).sortWithinPartitions(*LEVELS, "slot")
+        placed = assign_shards(rows, tree, key_col).withColumn("slot", slot)
+        ordered = placed.sortWithinPartitions(*LEVELS, "slot")
         ordered.write.partitionBy(*LEVELS).parquet(path)
         layout = {
             "shards": [asdict(shard) for shard in tree.shards],
@@ -172,10 +188,18 @@ def write_shards(rows: DataFrame, tree: ShardTree, path: str, key_col: str = "do
             "key_col": key_col,
             "schema": ordered.schema.jsonValue(),
             "rows": ordered.groupBy("shard").count().collect(),
+            "inherited": inherited,
         }
     Folder(rows.sparkSession, path).write_json(LAYOUT_FILE, layout)
 
 
+def rows_per_shard(segments: Iterable[Segment]) -> Counter[int]:
+    counts = Counter()
+    for segment in segments:
+        counts[segment.shard] += segment.rows
+    return counts
+
+
 def plan_moves(rows: DataFrame, old: ShardTree, new: ShardTree, key_col: str = "doc_id") -> DataFrame:
     """The rows that a change of layout moves, with their places as ``moved_from`` and ``moved_to``."""
     key = string_column(key_col)
