@@ -40,7 +40,8 @@ def log_likelihood(url, training, order, min_count):
     return total / (len(url) + 1)
 
 
-def test_ratios_match_the_definition_and_sort_unruled_urls(spark, either_size):
+def test_ratios_match_the_definition_and_sort_unruled_urls(spark, either_size, monkeypatch):
+    monkeypatch.setattr(url_filter, "_MOST_COMMON_GRAMS", 500)
     rng = random.Random(0)
     good, bad = made_up_urls(rng, "good.test", "en", 40), made_up_urls(rng, "bad.test", "ru", 40)
     unruled = dict.fromkeys(made_up_urls(rng, "new.test", "en", 10), ALLOW)
@@ -91,6 +92,37 @@ def test_a_tie_between_rules_blocks(spark):
         judge_urls(pages, [Rule("maybe", "test")])
 
 
+def test_a_table_of_rules_decides_like_trying_each_in_turn(spark):
+    rng = random.Random(1)
+
+    def place(most_labels):
+        host = ".".join(rng.choices(["a", "b", "ab", "é", ""], k=rng.randint(1, most_labels)))
+        return host, "/" + "".join(rng.choices("x/é", k=rng.randrange(4)))
+
+    def winner(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        ranked = [(len(name + start), len(name), verdict, name + start) for verdict, name, start in fitting]
+        return (host, path, *max(ranked)[2:]) if ranked else None
+
+    rules = [(rng.choice([ALLOW, BLOCK]), *place(3)) for _ in range(150)] + [(BLOCK, "c", "")]
+    places = [place(5) for _ in range(600)] + [("a." * 50_000 + "c", "/")]
+    odd_rules = [*rules[:-1], rules[0], (BLOCK, "c", None), (BLOCK, None, "/")]
+    table = cluttered(documents(spark, odd_rules, "verdict string, host string, path string"), "blocks")
+    judged = judge_urls(documents(spark, [(f"x://{host}{path}",) for host, path in places], SCHEMA), table)
+    expected = Counter(filter(None, (winner(*own) for own in places)))
+    assert 100 < expected.total() < len(places) == judged.count()
+    assert bag(judged.where("rule IS NOT NULL"), "host", "path", "verdict", "rule") == expected
+
+
+def test_a_hundred_thousand_rules_of_which_one_host_has_half(spark):
+    place = "if(id % 2 = 0, 'wiki.test', id || '.test') AS host", "'/' || id || '/' AS path"
+    rules = spark.range(100_000).selectExpr(f"'{BLOCK}' AS verdict", *place)
+    places = spark.range(95_000, 105_000).selectExpr("id", *place)
+    judged = judge_urls(places.selectExpr("id", "'http://www.' || host || path || 'a' AS url"), rules)
+    outcomes = judged.selectExpr("id < 100000 AS is_listed", "verdict")
+    assert bag(outcomes, "*") == {(True, BLOCK): 5000, (False, ALLOW): 5000}
+
+
 def test_an_empty_table(spark):
     assert judge_urls(documents(spark, [], SCHEMA), []).collect() == []
 

@@ -2,22 +2,23 @@
 
 The URLs that rules accept and reject train two character language models: variable-order Markov
 chains with Witten-Bell smoothing. Any other URL is scored by the difference of its log-likelihoods
-per character, and held-out URLs calibrate that difference into a probability. The models are tables,
-and every step is built-in Spark SQL.
+per character, and held-out URLs calibrate that difference into a probability. Rules and models are
+tables, and every step is built-in Spark SQL.
 """
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trusswork.llm.frames import string_column, unwrapped, wrapped
-from trusswork.plans.joins import lookup_join
-from trusswork.plans.snapshots import outliving, snapshot
+from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.snapshots import Snapshot, outliving, shuffle_partitions, snapshot
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,6 +26,8 @@ _PARTS = r"://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _CALIBRATION_FOLDS = 5
+# A gram is common if it makes up one in so many of all, so no more grams than this can be.
+_MOST_COMMON_GRAMS = 400_000
 # Keeps the calibration finite when all held-out URLs of a verdict score alike.
 _LEAST_VARIANCE = 1e-4
 
@@ -36,13 +39,10 @@ class Rule(NamedTuple):
     host: str
     path: str = ""
 
-    def precedence(self) -> tuple[int, int, bool]:
-        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
-
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     url_col: str = "url",
     order: int = 4,
     min_context_count: int = 2,
@@ -55,34 +55,75 @@ def judge_urls(
     ``block_above``. The models look back up to ``order`` characters, as far as they have seen that
     context ``min_context_count`` times. Every distinct URL counts once and in full.
 
+    ``rules`` may be a table ``(verdict, host, path)`` of any size, such as a block list. There a null
+    path counts as empty, a rule with a null host fits nothing, and repeats and other columns are ignored.
+
     A URL that is null or lacks ``://`` has an empty host and path. A null or empty URL gets no score
     and is allowed. So is every URL without a rule if either model has nothing to learn from. No rows
     give no rows, and columns with the added names are replaced.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
-    ruled = _apply_rules(wrapped(pages, url=string_column(url_col)), rules)
-    urls = ruled.where("url != ''").select("url", "label").distinct()
-    scores = outliving(pages.sparkSession, lambda: _score(urls, order, min_context_count))
+    spark, rows = pages.sparkSession, wrapped(pages, url=F.coalesce(string_column(url_col), F.lit("")))
+
+    def judge_distinct() -> DataFrame:
+        urls = snapshot(rows.where("url != ''").select("url").distinct())
+        return _score(_apply_rules(urls, _rule_table(spark, rules)), order, min_context_count)
+
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
-    judged = lookup_join(ruled.fillna({"url": ""}), scores, ["url"], "left")
+    judged = lookup_join(_with_parts(rows), outliving(spark, judge_distinct), ["url"], "left")
     judged = judged.withColumn("verdict", F.coalesce("label", by_model))
     return unwrapped(judged, "host", "path", "rule", "verdict", "log_ratio", "block_probability")
 
 
-def _apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``host``, ``path``, the winning ``rule`` and its verdict as ``label``."""
-    host, path = (F.coalesce(F.regexp_extract("url", _PARTS, group), F.lit("")) for group in (1, 2))
-    parts = {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+def _with_parts(urls: DataFrame) -> DataFrame:
+    host, path = (F.regexp_extract("url", _PARTS, group) for group in (1, 2))
+    lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return urls.withColumns({"host": lower_host, "path": path})
 
-    def outcome(rule: Rule) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label"))
-        return F.when(on_host & F.col("path").startswith(rule.path), named)
 
-    ranked = sorted(rules, key=Rule.precedence, reverse=True)
-    winner = F.coalesce(*map(outcome, ranked), F.lit(None).cast("struct<rule: string, label: string>"))
-    return urls.withColumns(parts).withColumns({"rule": winner["rule"], "label": winner["label"]})
+def _rule_table(spark: SparkSession, rules: Sequence[Rule] | DataFrame) -> Snapshot:
+    """``(host, path, blocks)``, once per host and path, measured by the most ``dots`` in a host."""
+    if not isinstance(rules, DataFrame):
+        listed = F.lit(json.dumps([rule._asdict() for rule in rules]))
+        parsed = F.from_json(listed, "array<struct<verdict: string, host: string, path: string>>")
+        rules = spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+    is_valid = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
+    merged = rules.groupBy("host", F.coalesce("path", F.lit("")).alias("path")).agg(
+        F.bool_or(F.col("verdict") == BLOCK).alias("blocks"), F.bool_and(is_valid).alias("is_valid")
+    )
+    dots = F.regexp_count("host", F.lit(r"\."))
+    table = snapshot(merged, invalid=F.count_if(~F.col("is_valid")), dots=F.zeroifnull(F.max(dots)))
+    if table.metrics["invalid"]:
+        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
+    return table.project("host", "path", "blocks")
+
+
+def _apply_rules(urls: Snapshot, rules: Snapshot) -> DataFrame:
+    """``(url, rule, label)``: each URL with its winning rule and that one's verdict, or nulls.
+
+    A URL asks for the endings of its host, and under each for just those lengths of path that some rule
+    has. So it never meets all the rules of one host, however many there are.
+    """
+    endings = _with_parts(urls).selectExpr(
+        "*", f"explode(sequence(0, least(regexp_count(host, '[.]'), {rules.metrics['dots']}))) AS dots"
+    )
+    hosts = endings.selectExpr("url", "substring_index(host, '.', -1 - dots) AS host", "path")
+    lengths = rules.derive(rules.selectExpr("host", "length(path) AS length").distinct())
+    asked = lookup_join(hosts, lengths, ["host"]).selectExpr("url", "host", "left(path, length) AS path")
+    claims = lookup_join(asked, rules, ["host", "path"]).selectExpr(
+        "url", "struct(length(host || path), length(host), blocks, host || path AS rule) AS claim"
+    )
+    return (
+        union_all([urls, claims])
+        # Each URL later becomes a row per character, so no tasks are merged here.
+        .repartition(shuffle_partitions(urls.sparkSession), "url")
+        .groupBy("url")
+        .agg(F.max("claim").alias("winner"))
+        .selectExpr(
+            "url",
+            "winner.rule",
+            f"CASE winner.blocks WHEN true THEN '{BLOCK}' WHEN false THEN '{ALLOW}' END AS label",
+        )
+    )
 
 
 def _score(urls: DataFrame, order: int, min_context_count: int) -> DataFrame:
@@ -97,17 +138,36 @@ def _score(urls: DataFrame, order: int, min_context_count: int) -> DataFrame:
         .drop("symbols")
     )
     seen = (F.expr(f"count_if(label = '{label}' AND NOT held_out) AS {label}") for label in (ALLOW, BLOCK))
-    counts = snapshot(grams.groupBy("gram").agg(*seen), learned=F.least(F.max(ALLOW), F.max(BLOCK)))
+    counts = snapshot(
+        grams.groupBy("gram").agg(*seen, F.count("*").alias("uses")),
+        learned=F.least(F.max(ALLOW), F.max(BLOCK)),
+        uses=F.sum("uses"),
+    )
+    ruled = urls.drop("held_out")
     if not counts.metrics["learned"]:
-        return urls.selectExpr("url", "double(NULL) AS log_ratio", "double(NULL) AS block_probability")
+        return ruled.selectExpr("*", "double(NULL) AS log_ratio", "double(NULL) AS block_probability")
 
+    model = snapshot(_gram_ratios(counts, order, min_context_count))
     ratios = snapshot(
-        lookup_join(grams, _gram_ratios(counts, order, min_context_count), ["gram"])
+        _with_ratios(grams, model, counts.metrics["uses"])
         .groupBy("key", "label", "held_out")
         .agg(F.avg("log_ratio").alias("log_ratio"))
     )
     calibrated = ratios.select("key", "log_ratio", _calibrated(ratios).alias("block_probability"))
-    return urls.select("url", F.unhex(F.md5("url")).alias("key")).join(calibrated, "key").drop("key")
+    return ruled.withColumn("key", F.unhex(F.md5("url"))).join(calibrated, "key").drop("key")
+
+
+def _with_ratios(grams: DataFrame, model: Snapshot, all_uses: int) -> DataFrame:
+    """Look every gram up. Of a large model the common grams are broadcast, and only the others shuffled.
+
+    None of those is frequent enough to crowd a task.
+    """
+    if model.is_small:
+        return grams.join(model.sized_for_join(), "gram")
+    is_common = F.col("uses") >= all_uses / _MOST_COMMON_GRAMS
+    common = F.broadcast(model.where(is_common))
+    rare = grams.join(common, "gram", "left_anti").join(model.where(~is_common).hint("merge"), "gram")
+    return grams.join(common, "gram").unionByName(rare)
 
 
 def _gram_ratios(counts: DataFrame, order: int, min_context_count: int) -> DataFrame:
@@ -135,10 +195,10 @@ def _gram_ratios(counts: DataFrame, order: int, min_context_count: int) -> DataF
     totals = endings.groupBy("ending").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
     model = totals.select("ending", terms(ALLOW), terms(BLOCK))
     return (
-        lookup_join(endings.select("gram", "length", "ending"), model, ["ending"])
-        .groupBy("gram")
+        lookup_join(endings.select("gram", "uses", "length", "ending"), model, ["ending"])
+        .groupBy("gram", "uses")
         .agg(F.sort_array(F.collect_list(F.struct("length", ALLOW, BLOCK))).alias("steps"))
-        .select("gram", F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio"))
+        .select("gram", "uses", F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio"))
     )
 
 
