@@ -128,3 +128,17 @@ def test_what_cannot_be_scored_exactly_is_refused(spark):
 def test_twice_the_data_shuffles_twice_as_much_and_tiles_stay_bounded():
     assert grid_shape(10**8, 10**9, 1000) == grid_shape(2 * 10**8, 2 * 10**9, 1000) == (10, 100)
     assert 10**12 / grid_shape(10**12, 10**13, 1000)[0] <= TILE_BYTES
+
+
+def test_questions_are_mined_against_passages_only(spark):
+    vectors = np.random.default_rng(5).integers(-40, 41, (150, 6)).tolist()
+    rows = [(id, f"topic {id % 4}", vector) for id, vector in enumerate(vectors)]
+    questions, passages = rows[:50], rows[45:140]
+    is_passage = F.when(F.col("vec_id") < 140, F.col("vec_id") >= 45)
+    table = frame(spark, rows, SCHEMA).withColumn("is_candidate", F.lit("own value"))
+    found = mine_hard_negatives(table, F.col("vec_id") < 50, is_candidate=is_passage)
+    expected = Counter()
+    for question in questions:
+        others = [row for row in passages if row != question]
+        expected.update(brute_force([question, *others], {question[0]}))
+    assert expected and bag(found, "*") == expected

@@ -38,6 +38,7 @@ _PANEL_COMPONENTS = 2**20
 _ENTRY_BYTES = 16
 
 _INTEGER_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
+_ROLES = ("is_anchor", "is_candidate")
 _FOUND_SCHEMA = "anchor_id long, positive_id long, positive_score long, id long, score long"
 
 
@@ -50,6 +51,7 @@ def mine_hard_negatives(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
+    is_candidate: Column | None = None,
 ) -> DataFrame:
     """Training triples ``(anchor_id, positive_id, rank, negative_id, positive_score, negative_score)``.
 
@@ -58,6 +60,9 @@ def mine_hard_negatives(
     negatives are the first rows of other labels whose score is within ``window_percent`` of the
     positive's, ends included. So a positive that scores below zero has none.
 
+    With ``is_candidate``, only the rows for which it is true can be positives or negatives. So questions
+    can be mined against passages without meeting each other.
+
     A row takes no part if its id, label, vector or a component is null, and is no anchor where
     ``is_anchor`` is null. Of rows that share an id, the least by label and vector stands for all.
     Vectors of unequal length count as padded with zeros, however long one is, and an empty one scores 0.
@@ -67,12 +72,13 @@ def mine_hard_negatives(
     low, high = window_percent
     if positives < 1 or negatives < 1 or not 0 <= low < high:
         raise ValueError("positives and negatives must be at least 1, and window_percent must rise from 0 up")
-    pool = _pool(rows, is_anchor, id_col, vector_col, label_col)
+    roles = (is_anchor, F.lit(True) if is_candidate is None else is_candidate)
+    pool = _pool(rows, roles, id_col, vector_col, label_col)
     longest, longest_anchor = pool.metrics["longest"] or 0, pool.metrics["longest_anchor"] or 0
     primes = residues.primes_for(math.ceil(longest * longest_anchor * (1 + 1e-6)))
     narrowest = next(name for name, limit in _INTEGER_TYPES.items() if (pool.metrics["largest"] or 0) < limit)
-    pool = pool.project("id", "label", f"CAST(vector AS array<{narrowest}>) AS vector", "is_anchor")
-    anchors = pool.where("is_anchor")
+    kept = ("id", "label", f"CAST(vector AS array<{narrowest}>) AS vector", "is_anchor")
+    anchors, pool = (pool.narrow(role).project(*kept) for role in _ROLES)
 
     unbounded = _window(F.lit(None), F.lit(None), F.lit(NO_SCORE + 1), F.lit(residues.LARGEST_SCORE))
     alike = _best(anchors.withColumn("windows", F.array(unbounded)), 1, pool, primes, positives, alike=True)
@@ -85,15 +91,15 @@ def mine_hard_negatives(
     return triples.withColumnsRenamed({"place": "rank", "id": "negative_id", "score": "negative_score"})
 
 
-def _pool(rows: DataFrame, is_anchor: Column, id_col: str, vector_col: str, label_col: str) -> Snapshot:
+def _pool(rows: DataFrame, roles: Sequence[Column], id_col: str, vector_col: str, label_col: str) -> Snapshot:
     """The rows that take part, measured by the Euclidean lengths that bound their scores."""
-    named = rows.select(
-        column(id_col).cast("long"), column(label_col), column(vector_col), is_anchor.eqNullSafe(True)
-    ).toDF("id", "label", "vector", "is_anchor")
+    given = (column(id_col).cast("long"), column(label_col), column(vector_col))
+    flags = (role.eqNullSafe(True) for role in roles)
+    named = rows.select(*given, *flags).toDF("id", "label", "vector", *_ROLES).where(" OR ".join(_ROLES))
     if dict(named.dtypes)["vector"] not in [f"array<{name}>" for name in _INTEGER_TYPES]:
         raise TypeError(f"{vector_col} must hold arrays of integers; see trusswork.llm.vectors.in_steps")
     usable = named.where(F.isnotnull("id") & F.isnotnull("label") & is_complete(F.col("vector")))
-    unique = top_per_group(usable, ["id"], ["label", "vector", F.desc("is_anchor")], 1).drop("place")
+    unique = top_per_group(usable, ["id"], ["label", "vector", *map(F.desc, _ROLES)], 1).drop("place")
     return settled(
         unique.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length"),
         anchors=F.count_if("is_anchor"),
