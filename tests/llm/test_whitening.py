@@ -132,3 +132,20 @@ def test_deviations_among_ten_billion_vectors_are_exact_as_decimals(spark):
     table = frame(spark, [(0, vector)], "vec_id long, embedding array<long>")
     (found,) = table.select(model.deviation(F.col("embedding"), "decimal(38)")).first()
     assert found == sum((count * x - total) ** 2 for x, total in zip(vector, sums)) > 2**63
+
+
+def test_all_components_restore_the_vectors_and_fewer_lose_just_the_rest_of_the_variance(spark):
+    vectors = 1000 + np.random.default_rng(7).normal(size=(200, 5)) * [9, 5, 1, 0.5, 0.1]
+    odd = [(-1, None), (-2, []), (-3, [math.nan] * 5)]
+    rows = cluttered(frame(spark, [*enumerate(vectors.tolist()), *odd], SCHEMA), "restored")
+    full = Whitening.fit(rows, components=5)
+
+    def round_trip(model):
+        found = dict(model.restore(model.transform(rows)).select("vec_id", "restored").collect())
+        assert [found[id] for id, _ in odd] == [None] * len(odd)
+        return np.array([found[id] for id in range(len(vectors))])
+
+    assert np.abs(round_trip(full) - vectors).max() < 1e-10
+    assert [len(full.explaining(share).variances) for share in (0.1, 0.95, 1)] == [1, 2, 5]
+    lost = ((round_trip(full.explaining(0.95)) - vectors) ** 2).sum(axis=1).mean()
+    assert lost == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[:3].sum())

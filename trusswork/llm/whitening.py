@@ -105,6 +105,16 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def explaining(self, share: float) -> Whitening:
+        """Cut the model to the fewest components that explain this share of the variance, if any do.
+
+        ``identity_error`` remains an upper bound.
+        """
+        if not 0 < share <= 1:
+            raise ValueError(f"share must be above 0 and at most 1, not {share}")
+        count = int(np.searchsorted(np.cumsum(self.explained), share)) + 1
+        return replace(self, components=self.components[:, :count], variances=self.variances[:count])
+
     def transform(
         self, rows: DataFrame, vector_col: str = "embedding", output_col: str = "whitened"
     ) -> DataFrame:
@@ -113,12 +123,18 @@ class Whitening:
         Every row stays, repeated ones too. The value is null where the vector could take no part in a fit.
         """
         arrays = (self.origin, self.offset, self.components / np.sqrt(self.variances))
-        shared = rows.sparkSession.sparkContext.broadcast(arrays)
+        return rows.withColumn(output_col, _projected(rows.sparkSession, column(vector_col), arrays))
 
-        def whiten(vectors: pa.Array) -> pa.Array:
-            return _whiten(vectors, *shared.value)
+    def restore(
+        self, rows: DataFrame, whitened_col: str = "whitened", output_col: str = "restored"
+    ) -> DataFrame:
+        """Undo :meth:`transform`, as far as the components reach. With all of them the vectors come back.
 
-        return rows.withColumn(output_col, F.arrow_udf(whiten, "array<double>")(column(vector_col)))
+        Every row stays. The value is null unless there is one finite number for each component.
+        """
+        zero = np.zeros(len(self.variances))
+        arrays = (zero, zero, (self.components * np.sqrt(self.variances)).T, self.origin + self.offset)
+        return rows.withColumn(output_col, _projected(rows.sparkSession, column(whitened_col), arrays))
 
     def deviation(self, vector: Column, integer_type: str = "long") -> Column:
         """The squared distance from the mean, times ``count`` squared.
@@ -159,14 +175,29 @@ def _sum_products(origin: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iter
     yield pa.record_batch({"cell": cells, "total": products.flat[cells]})
 
 
-def _whiten(vectors: pa.Array, origin: np.ndarray, offset: np.ndarray, projection: np.ndarray) -> pa.Array:
+def _projected(spark: SparkSession, vector: Column, arrays: tuple[np.ndarray, ...]) -> Column:
+    shared = spark.sparkContext.broadcast(arrays)
+
+    def project(vectors: pa.Array) -> pa.Array:
+        return _project(vectors, *shared.value)
+
+    return F.arrow_udf(project, "array<double>")(vector)
+
+
+def _project(
+    vectors: pa.Array,
+    origin: np.ndarray,
+    offset: np.ndarray,
+    projection: np.ndarray,
+    new_origin: np.ndarray | float = 0.0,
+) -> pa.Array:
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     fits = (lengths == len(origin)) & (lengths > 0)
     matrix = _matrix(vectors.filter(fits), len(origin))
     fits[np.flatnonzero(fits)] = is_finite = np.isfinite(matrix).all(axis=1)
-    whitened = (matrix[is_finite] - origin - offset) @ projection
+    images = (matrix[is_finite] - origin - offset) @ projection + new_origin
     offsets = pa.array(offsets_of(fits * projection.shape[1]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=pa.array(~fits))
+    return pa.ListArray.from_arrays(offsets, images.ravel(), mask=pa.array(~fits))
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
