@@ -1,8 +1,9 @@
 import pytest
 
-from tests.graphs import clique, rows
+from tests.graphs import clique, feed, frame, rows
 from trusswork import cli, read_result, session
 from trusswork.streaming.edges import EdgeCollector
+from trusswork.streaming.trusses import TrussFollower, TrussnessFollower
 
 
 @pytest.fixture(autouse=True)
@@ -70,6 +71,17 @@ def test_a_stream_catches_up_and_stops(spark, inbox, tmp_path):
     assert rows(EdgeCollector(spark, f"{tmp_path}/state").read()) == clique(1, 2, 3) | {(3, 4)}
 
 
+def test_a_feed_is_followed_for_one_k_or_for_all(spark, tmp_path):
+    frame(spark, clique(1, 2, 3, 4) - {(1, 2)}).write.parquet(f"{tmp_path}/graph")
+    feed(spark, [(1, "add", 2, 1, 0)]).write.parquet(f"{tmp_path}/feed")
+    for result, *options in (["trusses", "-k", "4"], ["trussness"]):
+        folders = [f"{tmp_path}/feed", f"{tmp_path}/{result}", "--graph", f"{tmp_path}/graph"]
+        assert cli.main(["stream", result, *folders, *options]) == 0
+    edges = clique(1, 2, 3, 4)
+    assert rows(TrussFollower(spark, f"{tmp_path}/trusses", 4).read()) == {(1, *pair) for pair in edges}
+    assert rows(TrussnessFollower(spark, f"{tmp_path}/trussness").read()) == {(*pair, 4) for pair in edges}
+
+
 def test_versions_are_added_listed_and_restored(spark, inbox, tmp_path, capsys):
     command = ["triangles", inbox, f"{tmp_path}/out", "--versioned"]
     assert cli.main(["versions", f"{tmp_path}/out"]) == 1 and cli.main(command) == 0
