@@ -18,16 +18,6 @@ _WORD_BITS = 64
 _WORDS_AT_ONCE = 2**15
 
 
-def tile_support(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(src, dst, support)``: how many common neighbours of the third colour an edge has, if any."""
-    for tile in groups(batches, "tile"):
-        sets, support = _NeighbourSets(tile), np.zeros(len(tile), dtype=np.int64)
-        for edges, _, words in sets.intersections():
-            np.add.at(support, edges, np.bitwise_count(words).astype(np.int64))
-        counted = tile.select([*sets.by, "src", "dst"]).append_column("support", [support])
-        yield from counted.filter(support > 0).to_batches(BATCH_ROWS)
-
-
 def tile_triangles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(home, a, b, c)`` for each edge ``(a, b)`` and each larger common neighbour of the third colour."""
     for tile in groups(batches, "tile"):

@@ -3,7 +3,7 @@
 A hash gives each vertex one of c colours, which cuts the adjacency matrix into c by c blocks. A *tile* is
 a choice of three colours, and gets the blocks between them (Park and Chung 2013). Each edge so travels c
 times, however many wedges it is part of, and meets its common neighbours of one colour in each tile. They
-are found by bit sets, so support is counted without a row per triangle.
+are found by bit sets. Where triangles are only counted, :mod:`trusswork.operators.strips` needs no copies.
 
 More colours keep the tiles of a larger core within a task's memory, but cost more copies. So the core is
 only those vertices of highest degree for which the copies cost less than the wedges would.
@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trusswork.functions.bitsets import tile_support, tile_triangles
+from trusswork.functions.bitsets import tile_triangles
 from trusswork.functions.measures import power_of_two_floor
+from trusswork.operators.strips import Strips
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions
 
 _TILE_EDGES = 1_000_000
@@ -39,6 +40,7 @@ class DenseCore:
     by: Sequence[str]
     min_degree: int
     colours: int
+    edge_count: int
 
     @classmethod
     def find(cls, lists: Snapshot, by: Sequence[str] = (), is_open: str = "true") -> DenseCore | None:
@@ -57,7 +59,7 @@ class DenseCore:
             # The largest tiles have three blocks, each with 2 / c^2 of the edges.
             colours = max(_FEWEST_COLOURS, math.ceil(math.sqrt(6 * edges / _TILE_EDGES)))
             if (saved := wedges - _WEDGES_PER_COPY * colours * edges) > most_saved:
-                best, most_saved = cls(lists, by, min_degree, colours), saved
+                best, most_saved = cls(lists, by, min_degree, colours, edges), saved
         return best
 
     @property
@@ -72,10 +74,10 @@ class DenseCore:
         return tiles.mapInArrow(tile_triangles, result.schema.toNullable())
 
     def support(self) -> DataFrame:
-        """``(src, dst, support)``, at most once per edge and colour, adding up to the core's triangles."""
-        tiles = self._tiles()
-        result = tiles.selectExpr(*self.by, "src", "dst", "0L AS support")
-        return tiles.mapInArrow(tile_support, result.schema.toNullable())
+        """``(src, dst, support)``, once for each edge that is a side of some of the core's triangles."""
+        lists = self.lists.where(F.col("degree") >= self.min_degree)
+        edges = lists.selectExpr(*self.by, "id AS src", "explode(higher) AS dst")
+        return Strips.of(edges, self.edge_count, self.by).support()
 
     def _tiles(self, *keep: str) -> DataFrame:
         count = self.colours

@@ -17,6 +17,7 @@ from trusswork.operators.adjacency import Adjacency, adjacency
 from trusswork.operators.edges import degrees
 from trusswork.operators.incidence import CORNERS, ENDS, SIDES, sorted_corners
 from trusswork.operators.pockets import Pockets, with_pockets
+from trusswork.operators.strips import Strips
 from trusswork.operators.tiles import DenseCore
 from trusswork.plans.joins import lookup_join, ready_for_lookup, union_all
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
@@ -115,6 +116,8 @@ def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The triangles of dense parts are counted by matrix products or bit sets, and never become rows.
     """
     edges, key = snapshot(edges), [*by, "src", "dst"]
+    if strips := Strips.if_dense(edges, by):
+        return strips.support()
     lists = higher_neighbours(edges, by)
     sparse, dense = split_by_density(lists, by)
     listed = SIDES.explode(fan_triangles(fans(sparse, by), lists, by), *by, "1L AS support")
