@@ -9,6 +9,7 @@ from tests.costs import plan_metric
 from tests.graphs import clique, edge, frame, rows, star
 from trusswork.operators import pockets, strips, tiles
 from trusswork.operators.strips import Strips
+from trusswork.operators.triangles import vertex_triangles
 
 
 def crowd(size, chance):
@@ -37,3 +38,15 @@ def test_the_support_of_a_core_with_many_colours_takes_no_copy_per_colour(spark,
     support = trusswork.edge_support(frame(spark, graph))
     assert max(plan_metric(support, "numOutputRows")) <= 2 * len(graph)
     assert rows(support) == {(*pair, 118) for pair in graph}
+
+
+def test_a_graph_that_is_dense_throughout_shuffles_only_counts_per_vertex(spark, monkeypatch):
+    for limit, value in {"_FEWEST_VERTICES": 20, "_LEAST_MEAN_DEGREE": 20, "_STRIP_ARCS": 1500}.items():
+        monkeypatch.setattr(strips, limit, value)
+    graph = crowd(90, 0.5) | {(0, 100)}
+    found, neighbours = brute_force.triangles(graph), brute_force.neighbours(graph)
+    counts = vertex_triangles(frame(spark, graph))
+    assert sum(plan_metric(counts, "shuffleRecordsWritten")) <= 3 * len(neighbours)
+    expected = {(id, len(near), sum(id in one for one in found)) for id, near in neighbours.items()}
+    assert rows(counts) == expected
+    assert rows(trusswork.edge_support(frame(spark, graph))) == brute_force.flat(brute_force.support(graph))

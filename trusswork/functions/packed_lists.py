@@ -43,6 +43,16 @@ def pair_support(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.R
         yield from pa.table({"src": src, "dst": dst, "support": pair.support()}).to_batches(BATCH_ROWS)
 
 
+def pair_vertex_counts(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """``(number, degree, sides)``: a vertex's edges between two strips, and the sum of their support."""
+    for pair in _pairs(batches, count):
+        numbers, ends = np.unique(pair.neighbours[np.r_[pair.forth, pair.back]], return_inverse=True)
+        sides = np.zeros(len(numbers), dtype=np.int64)
+        np.add.at(sides, ends, np.tile(pair.support(), 2))
+        counts = {"number": numbers.astype(np.int32), "degree": np.bincount(ends), "sides": sides}
+        yield from pa.table(counts).to_batches(BATCH_ROWS)
+
+
 class _Pair:
     """The lists of two strips end to end. Each edge between them is an arc ``forth`` and an arc ``back``."""
 

@@ -40,10 +40,11 @@ def with_pockets(lists: Snapshot, by: Sequence[str] = ()) -> Snapshot | None:
     led, key, width = lists.withColumn("leader", _least_hash(0)), [*by, "leader"], F.size("higher")
     # Lists that share little but their leader disagree on a second hash, and need not be measured.
     overlaps = F.count("*") >= 2 * F.count_distinct(_least_hash(1))
+    may_fit = F.max(width) < _MOST_VERTICES
     likely = snapshot(
         led.groupBy(*key)
-        .agg(overlaps.alias("overlaps"), F.sum(width / 2 * (width - 1)).alias("wedges"))
-        .where(F.col("overlaps") & (F.col("wedges") >= _FEWEST_WEDGES))
+        .agg((overlaps & may_fit).alias("is_likely"), F.sum(width / 2 * (width - 1)).alias("wedges"))
+        .where(F.col("is_likely") & (F.col("wedges") >= _FEWEST_WEDGES))
     )
     if not likely.row_count:
         return None

@@ -131,6 +131,8 @@ def vertex_triangles(edges: DataFrame) -> DataFrame:
     A triangle has two sides at each corner, so in dense parts the support of the edges tells its count.
     """
     edges = snapshot(edges)
+    if strips := Strips.if_dense(edges):
+        return strips.vertex_triangles()
     lists = higher_neighbours(edges)
     sparse, dense = split_by_density(lists)
     counts = [
