@@ -9,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 128 * 1024 * 1024
+# Working on a block takes about ten times its size, in each of an executor's Python workers.
+BLOCK_BYTES = 8 * 1024 * 1024
+# Only rows that belong together may stretch a block, up to these limits.
+MOST_GROUP_ROWS, MOST_GROUP_BYTES = 1_000_000, 128 * 1024 * 1024
 BATCH_ROWS = 100_000
 
 
@@ -26,6 +29,34 @@ def blocks(batches: Iterable[pa.RecordBatch], most_bytes: int = BLOCK_BYTES) ->
         yield pa.Table.from_batches(held)
 
 
+def blocks_of_groups(
+    batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.Table]:
+    """Like :func:`blocks` for batches sorted by an integer ``column``, but ending between its values.
+
+    A value is split only if its rows alone exceed ``MOST_GROUP_ROWS`` or ``MOST_GROUP_BYTES``.
+    """
+    held, size, latest, group_rows, group_bytes = [], 0, None, 0, 0
+    for batch in filter(len, batches):
+        if (value := batch[column][-1]) != latest:
+            start = pc.index(batch[column], value).as_py()
+            if start > 0:
+                held.append(batch[:start])
+                size, batch = size + held[-1].nbytes, batch[start:]
+            if size >= most_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            latest, group_rows, group_bytes = value, 0, 0
+        held.append(batch)
+        size += batch.nbytes
+        group_rows, group_bytes = group_rows + len(batch), group_bytes + batch.nbytes
+        if group_rows > MOST_GROUP_ROWS or group_bytes > MOST_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size, group_rows, group_bytes = [], 0, 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Gather batches that are sorted by an integer ``column`` into one table for each of its values."""
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import BATCH_ROWS, blocks, dense_ranks, positions, stacked
+from trusswork.functions.blocks import BATCH_ROWS, blocks_of_groups, dense_ranks, positions, stacked
 
 # No graph that can be stored reaches this level, which takes over 10^27 triangles.
 TOP_LEVEL = 2**31 - 1
@@ -47,7 +47,7 @@ def local_bounds(
     """
     first_key = next(iter(keys.values()))
     columns = [*dict.fromkeys(name for key in keys.values() for name in key), "home"]
-    for block in blocks(batches):
+    for block in blocks_of_groups(batches, "home"):
         names = stacked(block, keys.values(), first_key)
         parts = dense_ranks(names).reshape(len(keys), -1)
         floors = _per_part(block, [f"{role}_floor" for role in keys], parts, unknown=0)

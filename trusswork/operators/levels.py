@@ -28,6 +28,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trusswork.functions.blocks import MOST_GROUP_ROWS
 from trusswork.functions.bounds import Scale, local_bounds
 from trusswork.operators.components import connected_components
 from trusswork.operators.incidence import Incidence
@@ -44,7 +45,7 @@ _SLOW_SHRINKAGE = 2 / 3
 # Merging homes costs as much as several passes, so it waits until a search drags on. The cells of a
 # merged home must fit in one block.
 _PASSES_BEFORE_MERGING = 6
-_MOST_MERGED_CELLS = 1_000_000
+_MOST_MERGED_CELLS = MOST_GROUP_ROWS
 
 
 @dataclass(frozen=True)
