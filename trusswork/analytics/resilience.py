@@ -9,7 +9,7 @@ from trusswork.analytics.truss_reports import TrussedGraph
 from trusswork.operators.incidence import CORNERS, ENDS, SIDES
 from trusswork.operators.pruning import edge_units
 from trusswork.operators.truss import truss_from_triangles, truss_members, truss_subgraph
-from trusswork.plans.joins import lookup_join, union_all
+from trusswork.plans.joins import join_by_size, lookup_join, ready_for_lookup, union_all
 from trusswork.plans.snapshots import Snapshot, snapshot
 
 
@@ -50,9 +50,9 @@ def edge_followers(edges: DataFrame, k: int) -> DataFrame:
     membership = snapshot(edge_units(truss, truss.support(), k - 2))
     units = membership.groupBy("unit").agg(F.count("*").alias("edges"), F.max("spare").alias("spare"))
     bonds = (
-        SIDES.attach(truss.triangles, membership.project("src", "dst", "unit"))
+        SIDES.attach(truss.triangles, membership.project("src", "dst", "unit", "spare <= 0 AS tight"))
         .groupBy(F.expr("array_distinct(sort_array(array(ab_unit, ac_unit, bc_unit))) AS bond"))
-        .agg(F.count("*").alias("triangles"))
+        .agg(F.count("*").alias("triangles"), F.expr("bool_or(ab_tight OR ac_tight OR bc_tight) AS tight"))
         .where("size(bond) > 1")
         .withColumn("unit", F.explode("bond"))
     )
@@ -69,27 +69,30 @@ def _collapses(units: Snapshot, bonds: Snapshot) -> DataFrame:
 
     ``bonds`` lists, under each of their units, the sets of units that share ``triangles``. Only the
     latest wave is looked up there, and the damage done so far is carried forward. A cause drops out
-    of the loop as soon as its collapse stops spreading.
+    of the loop as soon as its collapse stops spreading. Two edges share one triangle at most, so a unit
+    without a bond that has a ``tight`` side brings down no other, and never enters the loop.
     """
     waves = [units.selectExpr("unit AS cause", "unit", "edges")]
-    damage = units.project("unit AS cause", "unit", "0L AS lost", "false AS was_down", "true AS is_down")
+    latest = units.derive(bonds.where("tight").select("unit").distinct().selectExpr("unit AS cause", "unit"))
+    damage = latest.project("cause", "unit", "0L AS lost", "false AS was_down", "true AS is_down")
     while True:
-        struck = lookup_join(waves[-1], bonds, ["unit"]).selectExpr(
+        struck = join_by_size(latest, bonds, ["unit"]).selectExpr(
             "cause", "bond", "triangles", "bond[0] AS a", "bond[1] AS b", "element_at(bond, -1) AS c"
         )
         if len(waves) > 1:
             earlier = damage.narrow("was_down").project("cause", "unit AS id")
-            struck = CORNERS.attach(struck.distinct(), earlier, ["cause"], "left_anti")
+            struck = CORNERS.attach(ready_for_lookup(struck.distinct(), earlier), earlier, ["cause"], "left_anti")
         blows = struck.selectExpr("cause", "explode(bond) AS unit", "triangles AS lost", "false AS is_down")
         totals = (
             blows.unionByName(damage.select(*blows.columns))
             .groupBy("cause", "unit")
             .agg(F.sum("lost").alias("lost"), F.bool_or("is_down").alias("was_down"))
         )
-        rated = lookup_join(totals, units, ["unit"]).withColumn("is_down", F.expr("was_down OR lost > spare"))
+        rated = join_by_size(totals, units, ["unit"]).selectExpr("*", "was_down OR lost > spare AS is_down")
         state = snapshot(rated, new=F.expr("count_if(is_down <> was_down)"))
         if not state.metrics["new"]:
             return union_all(waves).drop("unit")
         waves.append(state.where("is_down <> was_down").select("cause", "unit", "edges"))
-        spreading = state.derive(waves[-1].select("cause").distinct())
+        latest = waves[-1].drop("edges")
+        spreading = state.derive(latest.select("cause").distinct())
         damage = state.derive(lookup_join(state, spreading, ["cause"], "left_semi"))
