@@ -3,6 +3,7 @@ from tests.conftest import settings
 from tests.costs import plan_metric
 from tests.graphs import clique, frame, rows
 from trusswork.analytics.resilience import edge_followers
+from trusswork.operators.overlap import neighbourhoods, shared_groups
 from trusswork.plans.joins import join_by_size
 from trusswork.plans.snapshots import snapshot
 
@@ -20,3 +21,9 @@ def test_edges_without_a_tight_neighbour_start_no_collapse(spark, written_rows):
     graph = clique(*range(12))
     assert rows(edge_followers(frame(spark, graph), 5)) == {(*pair, 0) for pair in graph}
     assert max(written_rows) <= 3 * len(brute_force.triangles(graph))
+
+
+def test_the_groups_of_known_pairs_are_not_listed(spark):
+    edges = snapshot(frame(spark, clique(*range(6)) - {(0, 1)}))
+    found = shared_groups(neighbourhoods(edges), 3, known=edges)
+    assert rows(found) == {(0, 1, group, 5) for group in range(2, 6)}
