@@ -1,9 +1,12 @@
+from itertools import combinations
+
 from tests import brute_force
 from tests.conftest import settings
 from tests.costs import plan_metric
 from tests.graphs import clique, frame, rows
 from trusswork.analytics.resilience import edge_followers
 from trusswork.operators.overlap import neighbourhoods, shared_groups
+from trusswork.operators.triangles import triangles_through
 from trusswork.plans.joins import join_by_size
 from trusswork.plans.snapshots import snapshot
 
@@ -27,3 +30,13 @@ def test_the_groups_of_known_pairs_are_not_listed(spark):
     edges = snapshot(frame(spark, clique(*range(6)) - {(0, 1)}))
     found = shared_groups(neighbourhoods(edges), 3, known=edges)
     assert rows(found) == {(0, 1, group, 5) for group in range(2, 6)}
+
+
+def test_triangles_bring_the_values_of_their_chosen_sides(spark):
+    graph = clique(*range(6))
+    for chosen in ({(0, 1), (1, 2)}, graph):
+        values = {(src, dst): 10 * src + dst for src, dst in chosen}
+        marked = frame(spark, brute_force.flat(values), "src bigint, dst bigint, value int")
+        sides = {one: list(map(values.get, combinations(one, 2))) for one in brute_force.triangles(graph)}
+        expected = {(*corners, *found) for corners, found in sides.items() if any(found)}
+        assert rows(triangles_through(marked, frame(spark, graph), keep=["value"])) == expected

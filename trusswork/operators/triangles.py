@@ -73,22 +73,26 @@ def triangles(edges: DataFrame, by: Sequence[str] = (), min_degree: int = 2) ->
     return placed_triangles(edges, by, min_degree).drop("home")
 
 
-def triangles_through(chosen: DataFrame, edges: DataFrame | Adjacency) -> DataFrame:
+def triangles_through(chosen: DataFrame, edges: DataFrame | Adjacency, keep: Sequence[str] = ()) -> DataFrame:
     """List the triangles of ``edges`` that use at least one of the ``chosen`` ones among them.
 
     Each chosen edge is searched from its end with fewer neighbours, so one at a hub costs no more than
     any other. Of a stored graph, only the buckets of the chosen edges' ends are read. For much of the
     graph, all triangles are listed.
+
+    A column ``x`` of the chosen edges that is named in ``keep`` arrives as ``ab_x``, ``ac_x`` and ``bc_x``,
+    and is null for the other sides.
     """
-    chosen, graph = snapshot(chosen).project("src", "dst"), adjacency(edges)
-    marks, edge_count = chosen.project("src", "dst", "true AS chosen"), graph.edge_count
+    marks, graph = snapshot(chosen).project("src", "dst", "true AS chosen", *keep), adjacency(edges)
+    chosen, edge_count = marks.project("src", "dst"), graph.edge_count
+    columns = ["a", "b", "c", *(name for column in keep for name in SIDES.attached(column))]
     if chosen.row_count > _MOST_SEARCHED_SHARE * edge_count:
         found = triangles(graph.edges)
         # A snapshot's row count may be only an upper bound.
-        if chosen.row_count >= edge_count and chosen.count() == edge_count:
+        if not keep and chosen.row_count >= edge_count and chosen.count() == edge_count:
             return found
         marked = SIDES.attach(ready_for_lookup(found, marks), marks, how="left")
-        return marked.where("ab_chosen OR ac_chosen OR bc_chosen").select("a", "b", "c")
+        return marked.where("ab_chosen OR ac_chosen OR bc_chosen").select(*columns)
 
     ends = chosen.derive(ENDS.explode(chosen).select("id").distinct(), growth=2)
     searches = snapshot(
@@ -107,7 +111,7 @@ def triangles_through(chosen: DataFrame, edges: DataFrame | Adjacency) -> DataFr
     found = probes.derive(sorted_corners(closed, ("start", *_ARC), ["neighbour AS third"]))
     # A triangle is met from each of its chosen sides, and belongs to the first.
     is_first = "third = CASE WHEN ab_chosen THEN c WHEN ac_chosen THEN b ELSE a END"
-    return SIDES.attach(found, marks, how="left").where(is_first).select("a", "b", "c")
+    return SIDES.attach(found, marks, how="left").where(is_first).select(*columns)
 
 
 def edge_support(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

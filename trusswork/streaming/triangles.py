@@ -48,13 +48,14 @@ class TriangleReporter:
         )
         latest_before = None if previous is None else self.triangles.metrics(previous)["latest"]
 
-        graph, timed_sides = self._graph.as_of(batch), new_edges
-        found = triangles_through(new_edges, graph)
+        graph = self._graph.as_of(batch)
         # Only in a batch that comes out of order can a stored edge be the last of a new triangle.
         if None not in (earliest, latest_before) and earliest < latest_before:
-            found = snapshot(found)
+            found = snapshot(triangles_through(new_edges, graph))
             timed_sides = graph.among(snapshot(SIDES.explode(found).drop("role").distinct()))
-        timed = SIDES.attach(found, timed_sides, how="left")
+            timed = SIDES.attach(found, timed_sides, how="left")
+        else:
+            timed = triangles_through(new_edges, graph, keep=["arrival"])
         closed = timed.withColumn("closed_at", F.greatest(*SIDES.attached("arrival")))
         so_far = F.greatest(*(F.lit(moment).cast("long") for moment in (latest, latest_before)))
         self.triangles.write(batch, closed, latest=so_far)
