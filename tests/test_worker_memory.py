@@ -60,3 +60,10 @@ def test_keys_are_ranked_column_by_column_across_tables(pairs):
 
 def test_levels_with_their_triangles_take_the_memory_of_one_block():
     assert growth(bounding(Scale(), True), triangles, 4) < 1.05
+
+
+def test_labelling_all_levels_takes_the_memory_of_one_block():
+    def links(n):
+        return pa.record_batch({"k": n % 9, "src": 2 * n, "dst": 2 * n + 1})
+
+    assert growth(local_roots, links, 2) < 1.05

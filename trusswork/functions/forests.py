@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import BATCH_ROWS, blocks, dense_ranks, positions, stacked
+from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks, dense_ranks, stacked
 
 
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -17,12 +17,7 @@ def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Columns before ``src`` and ``dst`` tell graphs apart, and lead the output as well.
     """
     for block in blocks(batches):
-        by = block.column_names[:-2]
-        ends = stacked(block, [[*by, "src"], [*by, "dst"]], [*by, "id"])
-        ranks = dense_ranks(ends)
-        vertices = pa.Table.from_struct_array(ends.take(positions(ranks)))
-        roots = vertices["id"].take(_smallest_reachable(*np.split(ranks, 2), len(vertices)))
-        yield from vertices.append_column("root", roots).to_batches(BATCH_ROWS)
+        yield from _block_roots(block).to_batches(BATCH_ROWS)
 
 
 def first_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,9 +37,20 @@ def first_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from links.filter(chosen).to_batches(BATCH_ROWS)
 
 
+def _ends(edges: pa.Table, by: Sequence[str] = ()) -> Keys:
+    return Keys((edges.select([*by, end]) for end in ("src", "dst")), [*by, "id"])
+
+
+def _block_roots(block: pa.Table) -> pa.Table:
+    ends = _ends(block, by=block.column_names[:-2])
+    roots = _smallest_reachable(*np.split(ends.ranks, 2), ends.ranks.max() + 1)
+    vertices = ends.distinct()
+    return vertices.append_column("root", vertices["id"].take(roots))
+
+
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Vectorised union-find: hook larger roots under smaller ones, flatten, and repeat."""
-    parent = np.arange(size)
+    parent = np.arange(size, dtype=left.dtype)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(grandparent := parent[parent], parent):
