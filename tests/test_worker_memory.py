@@ -12,6 +12,7 @@ from tests.test_task_memory import numbers, peak_bytes
 from trusswork.functions import blocks
 from trusswork.functions.bounds import TOP_LEVEL, Scale, local_bounds
 from trusswork.functions.forests import local_roots
+from trusswork.functions.memory import release_memory
 from trusswork.operators.incidence import SIDES
 
 IDS = st.sampled_from([-(2**63), -1, 0, 2**63 - 1])
@@ -62,6 +63,16 @@ def test_levels_with_their_triangles_take_the_memory_of_one_block():
     assert growth(bounding(Scale(), True), triangles, 4) < 1.05
 
 
+def test_a_worker_hands_its_memory_back_after_a_task():
+    def resident_after(count):
+        assert sum(map(len, bounding(Scale(), True)(map(triangles, numbers(count))))) == 4 * count
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    release_memory()
+    before = resident_after(10_000)
+    assert resident_after(500_000) - before < blocks.BLOCK_BYTES
+
+
 def test_labelling_all_levels_takes_the_memory_of_one_block():
     def links(n):
         return pa.record_batch({"k": n % 9, "src": 2 * n, "dst": 2 * n + 1})

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks_of_groups
+from trusswork.functions.memory import releases_memory
 
 # No graph that can be stored reaches this level, which takes over 10^27 triangles.
 TOP_LEVEL = 2**31 - 1
@@ -33,6 +34,7 @@ class Scale:
         return np.where(levels < self.lowest, 0, np.minimum(levels, self.highest))
 
 
+@releases_memory
 def local_bounds(
     batches: Iterable[pa.RecordBatch], keys: Mapping[str, Sequence[str]], scale: Scale, keep_cells: bool
 ) -> Iterator[pa.RecordBatch]:

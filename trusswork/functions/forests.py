@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 
 from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks, dense_ranks, stacked
+from trusswork.functions.memory import releases_memory
 
 
+@releases_memory
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each block of edges ``(src, dst)`` into ``(id, root)``, the smallest id reached within it.
 

@@ -3,13 +3,29 @@
 from __future__ import annotations
 
 import ctypes
+import functools
 import sys
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 
+_Step = Callable[..., Iterator[pa.RecordBatch]]
+
 
 def release_memory() -> None:
     """Hand the memory of freed Arrow and NumPy arrays back to the system, where the allocators allow it."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
+
+
+def releases_memory(step: _Step) -> _Step:
+    """Have a step that yields batches call :func:`release_memory` after its last one."""
+
+    @functools.wraps(step)
+    def releasing(*args: Any, **kwargs: Any) -> Iterator[pa.RecordBatch]:
+        yield from step(*args, **kwargs)
+        release_memory()
+
+    return releasing

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trusswork.functions.blocks import blocks
+from trusswork.functions.memory import release_memory
 from trusswork.llm.frames import id_and_text, row_key, small_batches, string_column, unwrapped, wrapped
 from trusswork.llm.kernels.arrays import merge_spans, offsets_of, portions, ragged
-from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.postings import Phrases, Postings, invert
 from trusswork.llm.kernels.texts import text_portions
 from trusswork.plans.joins import lookup_join

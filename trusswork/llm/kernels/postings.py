@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from trusswork.functions.memory import release_memory
 from trusswork.llm.kernels.arrays import binaries, offsets_of, portions, ragged
-from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.texts import ALPHANUMERIC, Words, text_portions
 
 _NOWHERE = 2**32 - 1

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from trusswork.functions.memory import release_memory
 from trusswork.llm.frames import id_and_text
-from trusswork.llm.kernels.memory import release_memory
 from trusswork.llm.kernels.parcels import PARCEL_SCHEMA, TALLIES, Addressing, RecordKind, forward
 from trusswork.plans.joins import lookup_join, union_all
 from trusswork.plans.snapshots import Snapshot, shuffle_partitions, snapshot
