@@ -63,6 +63,10 @@ def test_levels_with_their_triangles_take_the_memory_of_one_block():
     assert growth(bounding(Scale(), True), triangles, 4) < 1.05
 
 
+def test_nothing_merged_is_held_while_more_links_of_all_levels_arrive():
+    assert held_between_blocks(lambda n: {"k": n % 9, "src": 2 * n, "dst": 2 * n + 1}) == 0
+
+
 def test_a_worker_hands_its_memory_back_after_a_task():
     def resident_after(count):
         assert sum(map(len, bounding(Scale(), True)(map(triangles, numbers(count))))) == 4 * count
