@@ -82,3 +82,8 @@ def test_labelling_all_levels_takes_the_memory_of_one_block():
         return pa.record_batch({"k": n % 9, "src": 2 * n, "dst": 2 * n + 1})
 
     assert growth(local_roots, links, 2) < 1.05
+
+
+def test_a_later_pass_takes_the_memory_of_one_block():
+    known = dict.fromkeys([*SIDES.attached("floor"), *SIDES.attached("cells")], np.full(10_000, 1))
+    assert growth(bounding(Scale(), False), lambda n: triangles(n, **known), 3) < 1.05
