@@ -87,3 +87,7 @@ def test_labelling_all_levels_takes_the_memory_of_one_block():
 def test_a_later_pass_takes_the_memory_of_one_block():
     known = dict.fromkeys([*SIDES.attached("floor"), *SIDES.attached("cells")], np.full(10_000, 1))
     assert growth(bounding(Scale(), False), lambda n: triangles(n, **known), 3) < 1.05
+
+
+def test_pruning_to_one_level_takes_the_memory_of_one_block():
+    assert growth(bounding(Scale(1, 1), False), triangles, 3) < 1.05
