@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.test_task_memory import numbers, peak_bytes
 from trusswork.functions import blocks
 from trusswork.functions.bounds import TOP_LEVEL, Scale, local_bounds
+from trusswork.functions.cascades import play_rounds
 from trusswork.functions.forests import local_roots
 from trusswork.functions.memory import release_memory
 from trusswork.operators.incidence import SIDES
@@ -91,3 +92,11 @@ def test_a_later_pass_takes_the_memory_of_one_block():
 
 def test_pruning_to_one_level_takes_the_memory_of_one_block():
     assert growth(bounding(Scale(1, 1), False), triangles, 3) < 1.05
+
+
+def test_certain_edges_are_played_without_a_table_of_chances():
+    corners = triangles(np.arange(100_000)).select(["a", "b", "c"])
+    tables = [pa.table(corners), pa.table(corners.select(["a", "b"]))]
+    region = pa.concat_tables(tables, promote_options="default").append_column("minimum", [np.full(200_000, 2)])
+    play_rounds(region[-1:], [])
+    assert peak_bytes((play_rounds(rows, []) for rows in [region]), 100_000) < 150 * len(region)

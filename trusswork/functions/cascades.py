@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import dense_ranks, stacked
+from trusswork.functions.blocks import Keys
+from trusswork.functions.memory import release_memory, releases_memory
 
 
 def play_rounds(rows: pa.Table, by: list[str]) -> pa.Table:
@@ -17,17 +18,25 @@ def play_rounds(rows: pa.Table, by: list[str]) -> pa.Table:
     they need. Sides that are not among the edges never fall. Strength is the number of triangles or,
     if edges have a ``probability``, the chance to exist and to lie in two existing triangles.
     """
-    edges, triangles = rows.filter(rows["c"].is_null()), rows.filter(rows["c"].is_valid())
-    key, layouts = [*by, "a", "b"], [[*by, *side] for side in ("ab", "ac", "bc")]
-    ranks = dense_ranks(pa.concat_arrays([stacked(edges, [key], key), stacked(triangles, layouts, key)]))
+    fates = _fates(rows, by)
+    release_memory()
+    return fates
+
+
+def _fates(rows: pa.Table, by: list[str]) -> pa.Table:
+    edges, key = rows.filter(rows["c"].is_null()), [*by, "a", "b"]
+    triangles = rows.select([*key, "c"]).filter(rows["c"].is_valid())
+    layouts = ([*by, *side] for side in ("ab", "ac", "bc"))
+    ranks = Keys([edges.select(key), *map(triangles.select, layouts)], key).ranks
     listed, sides = ranks[: len(edges)], ranks[len(edges) :]
-    rounds, strength = _unravel(edges, listed, sides, np.zeros(len(ranks), dtype=np.int32))
+    rounds, strength = _unravel(edges, listed, sides, np.zeros(ranks.max() + 1, dtype=np.int32))
 
     fates = edges.select(key).rename_columns([*by, "src", "dst"])
     fates = fates.append_column("round", [rounds[listed]]).append_column("strength", [strength[listed]])
     return fates.filter(rounds[listed] > 0)
 
 
+@releases_memory
 def play_parts(batches: Iterable[pa.RecordBatch], borders_only: bool) -> Iterator[pa.RecordBatch]:
     """Play each row, which is a part with lists of numbered ``edges`` and of ``triangles`` on them.
 
@@ -65,12 +74,13 @@ def _unravel(
     ``listed`` has the places of the ``edges``, and ``sides`` all first, all second and all third sides.
     """
     size, triangles = len(due), len(sides) // 3
-    minimum, probability = np.full(size, -np.inf), np.ones(size)
+    minimum = np.full(size, -np.inf)
     minimum[listed] = edges["minimum"].cast(pa.float64(), safe=False).fill_null(-np.inf)
     if uncertain := "probability" in edges.column_names:
+        probability = np.ones(size)
         probability[listed] = edges["probability"]
-    closes = np.roll(probability[sides], triangles) * np.roll(probability[sides], -triangles)
-    support, by_edge = np.bincount(sides, minlength=size), np.argsort(sides)
+        closes = np.roll(probability[sides], triangles) * np.roll(probability[sides], -triangles)
+    support, by_edge = np.bincount(sides, minlength=size).astype(np.int32), np.argsort(sides).astype(np.int32)
     counts, ends, standing = support.copy(), np.cumsum(support), np.ones(triangles, dtype=bool)
 
     def incidences(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +90,7 @@ def _unravel(
         stands = standing[places % triangles]
         return owners[stands], places[stands]
 
-    waiting = np.argsort(due)[np.count_nonzero(due == 0) :]
+    waiting = np.flatnonzero(due)[np.argsort(due[due != 0])]
     times = due[waiting]
     rounds, strength = np.zeros(size, dtype=np.int32), np.zeros(size)
     shaken, number = listed, 0
