@@ -102,6 +102,11 @@ def test_a_truss_with_its_triangles_takes_the_memory_of_one_block():
     assert growth(bounding(Scale(1, 1), True), triangles, 4) < 1.05
 
 
+def test_a_crowded_home_takes_the_memory_of_one_block(monkeypatch):
+    monkeypatch.setattr(blocks, "MOST_GROUP_BYTES", blocks.BLOCK_BYTES)
+    assert growth(bounding(Scale(10, 10), False), lambda n: triangles(n, home=0 * n), 1) < 1.05
+
+
 def test_certain_edges_are_played_without_a_table_of_chances():
     corners = triangles(np.arange(100_000)).select(["a", "b", "c"])
     tables = [pa.table(corners), pa.table(corners.select(["a", "b"]))]
