@@ -12,7 +12,7 @@ from tests.test_task_memory import numbers, peak_bytes
 from trusswork.functions import blocks
 from trusswork.functions.bounds import TOP_LEVEL, Scale, local_bounds
 from trusswork.functions.cascades import play_rounds
-from trusswork.functions.forests import local_roots
+from trusswork.functions.forests import first_links, local_roots
 from trusswork.functions.memory import release_memory
 from trusswork.operators.incidence import SIDES
 
@@ -113,3 +113,8 @@ def test_certain_edges_are_played_without_a_table_of_chances():
     region = pa.concat_tables(tables, promote_options="default").append_column("minimum", [np.full(200_000, 2)])
     play_rounds(region[-1:], [])
     assert peak_bytes((play_rounds(rows, []) for rows in [region]), 100_000) < 150 * len(region)
+
+
+def test_choosing_links_takes_under_six_times_their_size():
+    links = [pa.record_batch({"src": 2 * n, "dst": 2 * n + 1}) for n in numbers(200_000)]
+    assert peak_bytes(first_links(links), 200_000) < 6 * sum(batch.nbytes for batch in links)

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks, dense_ranks, stacked
+from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks
 from trusswork.functions.memory import releases_memory
 
 
@@ -22,10 +22,11 @@ def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _block_roots(block).to_batches(BATCH_ROWS)
 
 
+@releases_memory
 def first_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of all rows ``(src, dst)``, those whose ends are not already connected by the rows before them."""
     for links in blocks(batches, most_bytes=sys.maxsize):
-        ranks = dense_ranks(stacked(links, [["src"], ["dst"]], ["id"]))
+        ranks = _ends(links).ranks
         (left, right), size = np.split(ranks, 2), ranks.max() + 1
         numbers, chosen = np.arange(len(links)), np.zeros(len(links), dtype=bool)
         while (apart := left != right).any():
