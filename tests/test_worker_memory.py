@@ -107,6 +107,10 @@ def test_a_crowded_home_takes_the_memory_of_one_block(monkeypatch):
     assert growth(bounding(Scale(10, 10), False), lambda n: triangles(n, home=0 * n), 1) < 1.05
 
 
+def test_nothing_merged_is_held_while_more_edges_of_a_hub_arrive():
+    assert held_between_blocks(lambda n: {"src": 0 * n, "dst": n + 1}) == 0
+
+
 def test_certain_edges_are_played_without_a_table_of_chances():
     corners = triangles(np.arange(100_000)).select(["a", "b", "c"])
     tables = [pa.table(corners), pa.table(corners.select(["a", "b"]))]
