@@ -111,6 +111,11 @@ def test_nothing_merged_is_held_while_more_edges_of_a_hub_arrive():
     assert held_between_blocks(lambda n: {"src": 0 * n, "dst": n + 1}) == 0
 
 
+def test_levels_of_several_graphs_take_the_memory_of_one_block():
+    keys = {role: ["trial", *ends] for role, ends in SIDES.roles.items()}
+    assert growth(bounding(Scale(), False, keys), lambda n: triangles(n, trial=n % 6), 4) < 1.05
+
+
 def test_certain_edges_are_played_without_a_table_of_chances():
     corners = triangles(np.arange(100_000)).select(["a", "b", "c"])
     tables = [pa.table(corners), pa.table(corners.select(["a", "b"]))]
