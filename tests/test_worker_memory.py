@@ -116,6 +116,14 @@ def test_levels_of_several_graphs_take_the_memory_of_one_block():
     assert growth(bounding(Scale(), False, keys), lambda n: triangles(n, trial=n % 6), 4) < 1.05
 
 
+def test_linking_edges_by_their_triangles_takes_the_memory_of_one_block():
+    def links(n):
+        one, other = (pa.StructArray.from_arrays([3 * n, 3 * n + step], ["src", "dst"]) for step in (1, 2))
+        return pa.record_batch({"src": one, "dst": other})
+
+    assert growth(local_roots, links, 2) < 1.05
+
+
 def test_certain_edges_are_played_without_a_table_of_chances():
     corners = triangles(np.arange(100_000)).select(["a", "b", "c"])
     tables = [pa.table(corners), pa.table(corners.select(["a", "b"]))]
