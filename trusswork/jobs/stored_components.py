@@ -17,8 +17,7 @@ from trusswork.operators.adjacency import Adjacency
 from trusswork.operators.changes import EdgeDelta
 from trusswork.operators.components import connected_components
 from trusswork.operators.cuts import Splinters, find_splinters
-from trusswork.operators.edges import edge_degrees
-from trusswork.operators.forest import spanning_forest
+from trusswork.operators.forest import hub_forest, hubs_first, spanning_forest
 from trusswork.operators.incidence import ENDS
 from trusswork.plans.concurrency import concurrently
 from trusswork.plans.joins import lookup_join, union_all
@@ -76,8 +75,7 @@ class StoredComponents:
             return
         with scratch_scope(self._spark):
             edges = snapshot(edges).project(*_PAIR)
-            forest = spanning_forest(edge_degrees(edges), _hubs_first()).project(*_PAIR)
-            labels = connected_components(forest)
+            forest, labels = hub_forest(edges)
             homes = labels.select("*", _tree(batch, "component").alias("tree"), F.lit(True).alias("present"))
             trees = homes.groupBy("tree", "component").agg(F.count("*").alias("size"))
             concurrently(
@@ -102,7 +100,7 @@ class StoredComponents:
             touched = snapshot(self._touched(batch, edges, splinters))
 
             bridges = ENDS.attach(edges.where("shift >= 0"), touched.project("id", "piece", "degree"))
-            joins = spanning_forest(bridges, _hubs_first(), ends=ENDS.attached("piece"))
+            joins = spanning_forest(bridges, hubs_first(), ends=ENDS.attached("piece"))
             moves = snapshot(self._moves(batch, touched, joins))
             arrivals = "stack(2, tree, true, old_tree, false) AS (tree, present)"
             members = moves.derive(moves.selectExpr("id", arrivals).dropna(), growth=2)
@@ -203,11 +201,6 @@ def _trees_of(rows: Snapshot) -> Snapshot:
     return rows.derive(rows.select("tree").distinct())
 
 
-def _hubs_first() -> list[Column]:
-    """The cost that hangs vertices on their busiest neighbours, so that a cut breaks off little."""
-    return [-F.greatest(*ENDS.attached("degree")), -F.least(*ENDS.attached("degree"))]
-
-
 def _marked(edges: DataFrame, forest: Snapshot) -> DataFrame:
     marks = forest.project(*_PAIR, "true AS in_forest").sized_for_join()
     return edges.join(marks, _PAIR, "left").fillna({"in_forest": False})

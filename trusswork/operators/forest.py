@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trusswork.functions.forests import first_links
-from trusswork.operators.components import connected_components
-from trusswork.operators.edges import undirected
+from trusswork.operators.components import compose_labels, connected_components
+from trusswork.operators.edges import degrees, undirected
 from trusswork.operators.incidence import ENDS
+from trusswork.plans.joins import union_all
 from trusswork.plans.ordering import top_per_group
-from trusswork.plans.snapshots import Snapshot, combine, snapshot
+from trusswork.plans.snapshots import Snapshot, combine, snapshot, total_size
 
 _LINK = ["src", "dst", "rank", "edge"]
+_BOTH_WAYS = (
+    "stack(2, src, src_degree, dst, dst_degree, dst, dst_degree, src, src_degree)"
+    " AS (id, own, neighbour, other)"
+)
 
 
 def spanning_forest(
@@ -45,5 +50,29 @@ def spanning_forest(
     return combine([*chosen, links]).project("edge.*")
 
 
+def hubs_first() -> list[Column]:
+    """The cost that hangs vertices on their busiest neighbours, so that a cut breaks off little."""
+    return [-F.greatest(*ENDS.attached("degree")), -F.least(*ENDS.attached("degree"))]
+
+
+def hub_forest(edges: Snapshot) -> tuple[Snapshot, Snapshot]:
+    """The spanning forest ``(src, dst)`` by the cost :func:`hubs_first`, and each ``(id, component)``.
+
+    A vertex's best edge leads to its busiest neighbour. So the first round needs neither a stored cost
+    per edge nor a copy for the busier end, and only the few edges between its pieces go on to the others.
+    """
+    counts = edges.derive(degrees(edges), growth=2)
+    upwards = ENDS.attach(edges, counts).selectExpr(_BOTH_WAYS).where("own <= other").drop("own")
+    best = top_per_group(upwards, ["id"], [F.desc("other"), "neighbour"], 1)
+    picks = snapshot(undirected(best.selectExpr("id AS src", "neighbour AS dst")).distinct())
+    merged = counts.join(connected_components(picks).sized_for_join(), "id", "left")
+    pieces = snapshot(merged.withColumn("component", F.coalesce("component", "id")))
+
+    joins = spanning_forest(ENDS.attach(edges, pieces), hubs_first(), ends=ENDS.attached("component"))
+    groups = connected_components(joins.project("src_component AS src", "dst_component AS dst"))
+    forest = union_all([picks, joins.select("src", "dst")])
+    return Snapshot(forest, [], total_size([picks.metrics, joins.metrics])), compose_labels([pieces, groups])
+
+
 def _best_per_pair(links: DataFrame) -> DataFrame:
     return top_per_group(undirected(links), ["src", "dst"], ["rank"], 1).select(*_LINK)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trusswork.plans.joins import lookup_join
+from trusswork.plans.joins import lookup_join, sieved_join
 from trusswork.plans.snapshots import Snapshot, snapshot, total_size
 from trusswork.sources.buckets import BucketedFolder, Selection, buckets_for
 from trusswork.sources.ledger import Ledger
@@ -127,7 +127,7 @@ class BatchTable:
             rows = selection.read(self._spark, chosen, self._schema)
             if on and on != self._key:
                 return lookup_join(rows, matching, on, "left_semi")
-            return rows.join(matching.sized_for_join(), on, "left_semi") if on else rows
+            return sieved_join(rows, matching, on, "left_semi") if on else rows
 
         def newest(rows: DataFrame) -> DataFrame:
             row = F.max_by(F.struct(*self._columns), "_batch").alias("row")
@@ -137,7 +137,7 @@ class BatchTable:
             return scan(folders).select(*self._columns)
         # The oldest folder tends to hold nearly everything, and this way it need not be shuffled.
         updates = Snapshot(scan(folders[1:]), [], total_size([folder.metrics for folder in folders[1:]]))
-        untouched = scan(folders[:1]).join(updates.sized_for_join(), self._key, "left_anti")
+        untouched = sieved_join(scan(folders[:1]), updates, self._key, "left_anti")
         return untouched.select(*self._columns).unionByName(
             updates.select(*self._columns) if len(folders) == 2 else newest(updates)
         )
