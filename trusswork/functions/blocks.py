@@ -69,6 +69,11 @@ def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]
         yield pa.Table.from_batches(same).combine_chunks()
 
 
+def spans(count: int, step: int = BATCH_ROWS) -> Iterator[slice]:
+    """Cut ``count`` places into slices, for work whose temporary arrays would outweigh its input."""
+    return (slice(first, first + step) for first in range(0, count, step))
+
+
 def stacked(block: pa.Table, layouts: Iterable[Sequence[str]], names: Sequence[str]) -> pa.StructArray:
     """The rows of several selections of columns, one after the other, as structs with these ``names``."""
     selections = (block.select(layout).rename_columns(names) for layout in layouts)
@@ -116,7 +121,11 @@ class Keys:
 def _joint_ranks(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
     ranks = _column_ranks(columns[0])
     for column in columns[1:]:
-        ranks = _sorted_ranks(_column_ranks(column) | ranks.astype(np.int64) << 32)
+        pairs = _column_ranks(column).astype(np.int64)
+        for some in spans(len(pairs)):
+            pairs[some] |= ranks[some].astype(np.int64) << 32
+        _rank_into(ranks, pairs)
+        del pairs
     return ranks
 
 
@@ -124,13 +133,16 @@ def _column_ranks(column: pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_struct(column.type):
         return _joint_ranks(column.flatten())
     if pa.types.is_integer(column.type):
-        return _sorted_ranks(np.concatenate([chunk.to_numpy() for chunk in column.chunks]))
+        numbers = np.concatenate([chunk.to_numpy() for chunk in column.chunks])
+        return _rank_into(np.empty(len(numbers), dtype=np.int32), numbers)
     return dense_ranks(column.combine_chunks()).astype(np.int32)
 
 
-def _sorted_ranks(numbers: np.ndarray) -> np.ndarray:
-    """Sorts ``numbers`` in place on the way."""
-    order, ranks = np.argsort(numbers), np.zeros(len(numbers), dtype=np.int32)
-    numbers.sort()
-    ranks[order[1:]] = np.cumsum(numbers[1:] != numbers[:-1], dtype=np.int32)
+def _rank_into(ranks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Overwrite ``ranks`` with those of the ``numbers``, and return it."""
+    order = np.argsort(numbers)
+    ranks[order[:1]] = 0
+    for some in spans(len(order) - 1):
+        earlier, later = order[:-1][some], order[1:][some]
+        ranks[later] = ranks[earlier[0]] + np.cumsum(numbers[earlier] != numbers[later], dtype=np.int32)
     return ranks

@@ -11,11 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks_of_groups
-from trusswork.functions.memory import releases_memory
+from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks_of_groups, spans
+from trusswork.functions.memory import in_turn, releases_memory
 
 # No graph that can be stored reaches this level, which takes over 10^27 triangles.
 TOP_LEVEL = 2**31 - 1
+# Following up a fall takes about 200 bytes per cell, and most of a block may fall at once.
+_CELLS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,7 @@ def local_bounds(
     Returns the cells that are still ``open``, the settled ones too if they are to be kept, and the
     floors. A floor is a row with nothing but a ``level`` and the part in the first role.
     """
-    for block in blocks_of_groups(batches, "home"):
-        yield from _block_bounds(block, keys, scale, keep_cells)
+    yield from in_turn(_block_bounds, blocks_of_groups(batches, "home"), keys, scale, keep_cells)
 
 
 def _block_bounds(
@@ -109,21 +110,28 @@ class _Cells:
             if level == reach.max():
                 return np.where(levels < 0, level, levels)
             falling = standing[reach == level]
+            levels[falling] = level
             while len(falling):
-                levels[falling] = level
-                hit, losses = np.unique(self._parts[:, falling], return_counts=True)
-                support[hit] -= losses
-                strength = self._scale.round_down(np.maximum(support[hit], floors[hit]))
-                shaken = self._holding(hit[strength <= level])
-                falling = np.unique(shaken[levels[shaken] < 0])
+                following = []
+                for some in spans(len(falling), _CELLS_AT_ONCE):
+                    hit, losses = np.unique(self._parts[:, falling[some]], return_counts=True)
+                    support[hit] -= losses
+                    strength = self._scale.round_down(np.maximum(support[hit], floors[hit]))
+                    shaken = self._holding(hit[strength <= level])
+                    following.append(np.unique(shaken[levels[shaken] < 0]))
+                    levels[following[-1]] = level
+                falling = np.concatenate(following)
             standing = standing[levels[standing] < 0]
         return levels
 
     def _reach(self, cells: np.ndarray, caps: np.ndarray, strength: np.ndarray) -> np.ndarray:
         reach = caps[cells]
-        for part in self._parts:
-            reach = np.minimum(reach, strength[part[cells]])
-        return self._scale.round_down(reach)
+        for some in spans(len(cells), _CELLS_AT_ONCE):
+            weakest = reach[some]
+            for part in self._parts:
+                weakest = np.minimum(weakest, strength[part[cells[some]]])
+            reach[some] = self._scale.round_down(weakest)
+        return reach
 
     def _holding(self, parts: np.ndarray) -> np.ndarray:
         sizes = self.counts[parts]

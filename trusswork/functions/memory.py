@@ -12,6 +12,9 @@ import pyarrow as pa
 
 _Step = Callable[..., Iterator[pa.RecordBatch]]
 
+# The memory of a smaller table is soon used again, which is cheaper than handing it back.
+_LARGE_BYTES = 16 * 1024 * 1024
+
 
 def release_memory() -> None:
     """Hand the memory of freed Arrow and NumPy arrays back to the system, where the allocators allow it."""
@@ -29,3 +32,13 @@ def releases_memory(step: _Step) -> _Step:
         release_memory()
 
     return releasing
+
+
+def in_turn(step: _Step, tables: Iterable[pa.Table], *args: Any) -> Iterator[pa.RecordBatch]:
+    """Run a step on each table and ``args``, and let go of the table before the next one is gathered."""
+    for table in tables:
+        is_large = table.get_total_buffer_size() > _LARGE_BYTES
+        yield from step(table, *args)
+        del table
+        if is_large:
+            release_memory()
