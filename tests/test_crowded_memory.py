@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from tests.test_task_memory import numbers
+from tests.test_task_memory import numbers, peak_bytes
 from tests.test_worker_memory import bounding, triangles
 from trusswork.functions.bounds import Scale
 
@@ -18,3 +18,9 @@ def test_a_crowded_home_is_let_go_before_the_next_is_gathered():
 
     assert sum(map(len, bounding(Scale(1, 1), False)(cells()))) == 3 * 600_000
     assert max(held) - held[0] < 1.2 * triangles(np.arange(300_000)).nbytes
+
+
+def test_a_later_pass_over_a_crowded_home_keeps_few_arrays_per_edge():
+    known = dict.fromkeys(["ab_cells", "ac_cells", "bc_cells"], np.full(10_000, 1))
+    cells = [triangles(n, home=0 * n, **known) for n in numbers(500_000)]
+    assert peak_bytes(bounding(Scale(), False)(cells), 3 * 500_000) < 160 * 500_000

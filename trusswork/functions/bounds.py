@@ -5,7 +5,7 @@ The terms are those of :mod:`trusswork.operators.levels`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,10 +74,11 @@ def _tightened(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each cell's upper bound and whether it is open, and each part's floor."""
     floors = _per_part(block, [f"{role}_floor" for role in roles], parts, unknown=0)
-    counts = _per_part(block, [f"{role}_cells" for role in roles], parts, unknown=2 * TOP_LEVEL)
     cells = _Cells(parts, scale)
-    upper = cells.peel(block["level"].to_numpy(), counts, scale.slack * floors)
-    lower = cells.peel(upper, cells.counts, floors)
+    support = _per_part(block, [f"{role}_cells" for role in roles], parts, unknown=2 * TOP_LEVEL)
+    upper = cells.peel(block["level"].to_numpy(), support, floors, scale.slack)
+    support[:] = cells.counts()
+    lower = cells.peel(upper, support, floors)
     for part in parts:
         np.maximum.at(floors, part, lower)
     return upper, scale.slack * lower < upper, floors
@@ -96,16 +97,27 @@ class _Cells:
 
     def __init__(self, parts: np.ndarray, scale: Scale) -> None:
         self._parts, self._scale = parts, scale
-        self.counts = np.bincount(parts.ravel())
-        self._ends = np.cumsum(self.counts)
         self._by_part = np.argsort(parts.ravel()).astype(np.int32) % parts.shape[1]
+        self._starts = np.zeros(parts.max() + 2, dtype=np.int32)
+        np.add.at(self._starts[1:], parts.ravel(), np.int32(1))
+        np.cumsum(self._starts, out=self._starts)
 
-    def peel(self, caps: np.ndarray, counts: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """Take cells out from the weakest up, and return the level at which each one fell."""
-        support, levels = counts.copy(), np.full(len(caps), -1)
-        standing = np.arange(len(caps))
+    def counts(self) -> np.ndarray:
+        """How many of the cells hold each part."""
+        return np.diff(self._starts)
+
+    def peel(self, caps: np.ndarray, support: np.ndarray, floors: np.ndarray, slack: int = 1) -> np.ndarray:
+        """Take cells out from the weakest up, and return the level at which each one fell.
+
+        ``support`` is counted down in place. No part sinks below ``slack`` times its floor.
+        """
+
+        def strength(parts: np.ndarray) -> np.ndarray:
+            return np.maximum(support[parts], slack * floors[parts])
+
+        standing, levels = np.arange(len(caps)), np.full(len(caps), -1)
         while len(standing):
-            reach = self._reach(standing, caps, np.maximum(support, floors))
+            reach = self._reach(standing, caps, strength)
             level = reach.min()
             if level == reach.max():
                 return np.where(levels < 0, level, levels)
@@ -116,23 +128,23 @@ class _Cells:
                 for some in spans(len(falling), _CELLS_AT_ONCE):
                     hit, losses = np.unique(self._parts[:, falling[some]], return_counts=True)
                     support[hit] -= losses
-                    strength = self._scale.round_down(np.maximum(support[hit], floors[hit]))
-                    shaken = self._holding(hit[strength <= level])
+                    shaken = self._holding(hit[self._scale.round_down(strength(hit)) <= level])
                     following.append(np.unique(shaken[levels[shaken] < 0]))
                     levels[following[-1]] = level
                 falling = np.concatenate(following)
             standing = standing[levels[standing] < 0]
         return levels
 
-    def _reach(self, cells: np.ndarray, caps: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    def _reach(self, cells: np.ndarray, caps: np.ndarray, strength: Callable[..., np.ndarray]) -> np.ndarray:
         reach = caps[cells]
         for some in spans(len(cells), _CELLS_AT_ONCE):
             weakest = reach[some]
             for part in self._parts:
-                weakest = np.minimum(weakest, strength[part[cells[some]]])
+                weakest = np.minimum(weakest, strength(part[cells[some]]))
             reach[some] = self._scale.round_down(weakest)
         return reach
 
     def _holding(self, parts: np.ndarray) -> np.ndarray:
-        sizes = self.counts[parts]
-        return self._by_part[np.repeat(self._ends[parts] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+        ends = self._starts[parts + 1]
+        sizes = ends - self._starts[parts]
+        return self._by_part[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
