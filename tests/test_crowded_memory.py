@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from tests.test_task_memory import numbers, peak_bytes
 from tests.test_worker_memory import bounding, triangles
+from trusswork.functions import blocks
 from trusswork.functions.bounds import Scale
 
 
@@ -24,3 +25,29 @@ def test_a_later_pass_over_a_crowded_home_keeps_few_arrays_per_edge():
     known = dict.fromkeys(["ab_cells", "ac_cells", "bc_cells"], np.full(10_000, 1))
     cells = [triangles(n, home=0 * n, **known) for n in numbers(500_000)]
     assert peak_bytes(bounding(Scale(), False)(cells), 3 * 500_000) < 160 * 500_000
+
+
+def arrow_bytes(batches, expected_rows):
+    """The most Arrow memory that a step holds when it hands on a batch."""
+    before = pa.total_allocated_bytes()
+    rows, held = zip(*((len(batch), pa.total_allocated_bytes()) for batch in batches))
+    assert sum(rows) == expected_rows
+    return max(held) - before
+
+
+def test_proved_edges_are_named_a_batch_at_a_time():
+    def held(count):
+        cells = (triangles(n, home=0 * n) for n in numbers(count))
+        return arrow_bytes(bounding(Scale(1, 1), False)(cells), 3 * count)
+
+    assert held(500_000) < 1.2 * held(100_000)
+
+
+def test_chosen_keys_are_the_wanted_ones_in_order():
+    ids = np.random.default_rng(0).integers(0, 400_000, 300_000)
+    table = pa.Table.from_batches(pa.table({"id": ids}).to_batches(7_000))
+    distinct = np.unique(ids)
+    wanted = (distinct % 3 == 0) & (np.arange(len(distinct)) >= blocks.BATCH_ROWS)
+    ranks, keys = zip(*blocks.Keys([table[:10], table[10:]], ["id"]).chosen(wanted))
+    assert np.array_equal(np.concatenate(ranks), np.flatnonzero(wanted))
+    assert np.array_equal(pa.concat_tables(keys)["id"], distinct[wanted])

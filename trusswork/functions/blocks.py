@@ -113,9 +113,24 @@ class Keys:
 
     def distinct(self) -> pa.Table:
         """Each key once, in the row of its rank."""
+        return self._rows.take(self._places())
+
+    def chosen(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Table]]:
+        """The ranks that the mask ``wanted`` marks and their keys, in order and a batch at a time."""
+        places, pieces = self._places(), self._rows.to_batches()
+        starts = np.cumsum([0, *map(len, pieces)])
+        for some in spans(len(places)):
+            if len(ranks := some.start + np.flatnonzero(wanted[some])):
+                # Taking from the table itself would first copy each column whole.
+                rows, order = np.unique(places[ranks], return_inverse=True)
+                shares = zip(pieces, starts, np.split(rows, np.searchsorted(rows, starts[1:-1])))
+                taken = [piece.take(share - start) for piece, start, share in shares if len(share)]
+                yield ranks, pa.Table.from_batches(taken).take(order)
+
+    def _places(self) -> np.ndarray:
         places = np.empty(self.ranks.max() + 1, dtype=np.int32)
         places[self.ranks] = np.arange(len(self.ranks), dtype=np.int32)
-        return self._rows.take(places)
+        return places
 
 
 def _joint_ranks(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:

@@ -5,13 +5,14 @@ The terms are those of :mod:`trusswork.operators.levels`.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks_of_groups, spans
+from trusswork.functions.blocks import Keys, blocks_of_groups, spans
 from trusswork.functions.memory import in_turn, releases_memory
 
 # No graph that can be stored reaches this level, which takes over 10^27 triangles.
@@ -61,12 +62,13 @@ def _block_bounds(
 
     columns = [*dict.fromkeys(name for key in keys.values() for name in key), "home"]
     bounded = block.select(columns).append_column("level", [upper]).append_column("open", [is_open])
-    proved = names.distinct().append_column("level", [floors])
-    for rows, wanted in ((bounded, upper > 0 if keep_cells else is_open), (proved, floors > 0)):
-        for first in range(0, len(rows), BATCH_ROWS):
-            some = rows.slice(first, BATCH_ROWS).filter(wanted[first : first + BATCH_ROWS])
-            padded = pa.concat_tables([bounded[:0], proved[:0], some], promote_options="default")
-            yield from filter(len, padded.to_batches())
+    wanted = upper > 0 if keep_cells else is_open
+    # Floors leave columns null, and all batches must have one schema.
+    template = pa.schema(field.with_nullable(True) for field in bounded.schema).empty_table()
+    kept = (bounded[some].filter(wanted[some]) for some in spans(len(bounded)))
+    proved = (parts.append_column("level", [floors[ranks]]) for ranks, parts in names.chosen(floors > 0))
+    for rows in itertools.chain(kept, proved):
+        yield from filter(len, pa.concat_tables([template, rows], promote_options="default").to_batches())
 
 
 def _tightened(
