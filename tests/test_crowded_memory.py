@@ -1,5 +1,7 @@
 """The largest pieces that a task is given, such as crowded homes, pockets and tiles, keep a worker small."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,7 @@ from tests.test_task_memory import numbers, peak_bytes
 from tests.test_worker_memory import bounding, triangles
 from trusswork.functions import blocks
 from trusswork.functions.bounds import Scale
+from trusswork.functions.products import pocket_support, pocket_triangles
 
 
 def test_a_crowded_home_is_let_go_before_the_next_is_gathered():
@@ -51,3 +54,17 @@ def test_chosen_keys_are_the_wanted_ones_in_order():
     ranks, keys = zip(*blocks.Keys([table[:10], table[10:]], ["id"]).chosen(wanted))
     assert np.array_equal(np.concatenate(ranks), np.flatnonzero(wanted))
     assert np.array_equal(pa.concat_tables(keys)["id"], distinct[wanted])
+
+
+def clique_pocket(size, apexes):
+    ids = np.arange(size)
+    higher, homes = [ids[n + 1 :] for n in ids], pa.array(ids, mask=ids >= apexes)
+    return [pa.record_batch({"id": ids, "higher": higher, "home": homes, "pocket": 0 * ids})]
+
+
+def test_the_cells_of_a_full_pocket_are_listed_a_batch_at_a_time():
+    assert peak_bytes(pocket_triangles(clique_pocket(2048, 1)), math.comb(2047, 2)) < 5 * 2048**2
+
+
+def test_support_in_a_full_pocket_takes_little_more_than_three_matrices():
+    assert peak_bytes(pocket_support(clique_pocket(2048, 2048)), math.comb(2048, 2)) < 16 * 2048**2

@@ -12,20 +12,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trusswork.functions.blocks import BATCH_ROWS, groups
+from trusswork.functions.blocks import BATCH_ROWS, groups, spans
+from trusswork.functions.memory import in_turn, releases_memory
 
 
+@releases_memory
 def pocket_support(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(id, neighbour, support)``: how many of the pocket's own triangles an edge is a side of, if any."""
-    for pocket in groups(batches, "pocket"):
-        # No count exceeds the number of vertices, so single precision is exact.
-        arcs, apexes = _arcs(pocket).astype(np.float32), _apexes(pocket)
-        fans = arcs[apexes]
-        support = fans.T @ fans
-        support[apexes] += fans @ (arcs + arcs.T)
-        for lower, higher in _cells(support * arcs):
-            edges = _named(pocket).take(lower).append_column("neighbour", pocket["id"].take(higher))
-            yield from edges.append_column("support", [support[lower, higher].astype(np.int64)]).to_batches()
+    yield from in_turn(_support, groups(batches, "pocket"))
+
+
+def _support(pocket: pa.Table) -> Iterator[pa.RecordBatch]:
+    # No count exceeds the number of vertices, so single precision is exact.
+    arcs, apexes = _arcs(pocket), _apexes(pocket)
+    fans = arcs[apexes].astype(np.float32)
+    support, adjacent = fans.T @ fans, np.add(arcs, arcs.T, dtype=np.float32)
+    for some in _row_spans(fans):
+        support[apexes[some]] += fans[some] @ adjacent
+    support *= arcs
+    for lower, higher in _cells(support):
+        edges = _named(pocket).take(lower).append_column("neighbour", pocket["id"].take(higher))
+        yield from edges.append_column("support", [support[lower, higher].astype(np.int64)]).to_batches()
 
 
 def pocket_triangles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,11 +49,13 @@ def pocket_triangles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _arcs(pocket: pa.Table) -> np.ndarray:
     """Which vertex lists which as a higher neighbour. Neighbours outside the pocket close no wedge in it."""
-    lists, size = pocket["higher"].combine_chunks(), len(pocket)
-    lower = np.repeat(np.arange(size), lists.value_lengths().fill_null(0).to_numpy())
-    higher = pc.index_in(lists.flatten(), pocket["id"].combine_chunks()).fill_null(-1).to_numpy()
-    arcs, inside = np.zeros((size, size), dtype=bool), higher >= 0
-    arcs[lower[inside], higher[inside]] = True
+    ids, arcs = pocket["id"].combine_chunks(), np.zeros((len(pocket),) * 2, dtype=bool)
+    for some in _row_spans(arcs):
+        lists = pocket["higher"][some].combine_chunks()
+        lower = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+        higher = pc.index_in(lists.flatten(), ids).fill_null(-1).to_numpy()
+        inside = higher >= 0
+        arcs[some.start + lower[inside], higher[inside]] = True
     return arcs
 
 
@@ -60,6 +69,12 @@ def _named(pocket: pa.Table, *keep: str) -> pa.Table:
 
 def _cells(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows and columns of the cells that aren't zero, a batch at a time."""
-    rows, columns = np.nonzero(matrix)
-    for first in range(0, len(rows), BATCH_ROWS):
-        yield rows[first : first + BATCH_ROWS], columns[first : first + BATCH_ROWS]
+    for some in _row_spans(matrix):
+        rows, columns = np.nonzero(matrix[some])
+        if len(rows):
+            yield some.start + rows, columns
+
+
+def _row_spans(matrix: np.ndarray) -> Iterator[slice]:
+    """Runs of rows that have about a batch of cells each."""
+    return spans(len(matrix), max(1, BATCH_ROWS // max(1, matrix.shape[1])))
