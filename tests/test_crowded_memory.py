@@ -68,3 +68,15 @@ def test_the_cells_of_a_full_pocket_are_listed_a_batch_at_a_time():
 
 def test_support_in_a_full_pocket_takes_little_more_than_three_matrices():
     assert peak_bytes(pocket_support(clique_pocket(2048, 2048)), math.comb(2048, 2)) < 16 * 2048**2
+
+
+def releases(monkeypatch, batches, expected_rows):
+    """How often a step hands its freed memory back."""
+    calls = []
+    monkeypatch.setattr("trusswork.functions.memory.release_memory", lambda: calls.append(None))
+    assert sum(map(len, batches)) == expected_rows
+    return len(calls)
+
+
+def test_memory_is_handed_back_after_listing_the_triangles_of_pockets(monkeypatch):
+    assert releases(monkeypatch, pocket_triangles(clique_pocket(500, 1)), math.comb(499, 2)) == 1

@@ -35,6 +35,7 @@ def _support(pocket: pa.Table) -> Iterator[pa.RecordBatch]:
         yield from edges.append_column("support", [support[lower, higher].astype(np.int64)]).to_batches()
 
 
+@releases_memory
 def pocket_triangles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(id, home, middle, top)`` for each triangle that the pocket owns."""
     for pocket in groups(batches, "pocket"):
