@@ -8,6 +8,7 @@ import pyarrow as pa
 from tests.test_task_memory import numbers, peak_bytes
 from tests.test_worker_memory import bounding, triangles
 from trusswork.functions import blocks
+from trusswork.functions.bitsets import tile_triangles
 from trusswork.functions.bounds import Scale
 from trusswork.functions.products import pocket_support, pocket_triangles
 
@@ -80,3 +81,14 @@ def releases(monkeypatch, batches, expected_rows):
 
 def test_memory_is_handed_back_after_listing_the_triangles_of_pockets(monkeypatch):
     assert releases(monkeypatch, pocket_triangles(clique_pocket(500, 1)), math.comb(499, 2)) == 1
+
+
+def tile(src, dst):
+    zeros = dict.fromkeys(["home", "src_colour", "dst_colour", "third", "tile"], 0 * src)
+    return [pa.record_batch({"src": src, "dst": dst} | zeros)]
+
+
+def test_the_bit_sets_of_a_tile_take_under_twice_its_size():
+    src, dst = np.divmod(np.arange(490_000), 700)
+    edges = tile(src, dst + 700)
+    assert peak_bytes(tile_triangles(edges), 0) < 2 * edges[0].nbytes
