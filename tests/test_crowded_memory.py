@@ -10,6 +10,7 @@ from tests.test_worker_memory import bounding, triangles
 from trusswork.functions import blocks
 from trusswork.functions.bitsets import tile_triangles
 from trusswork.functions.bounds import Scale
+from trusswork.functions.forests import local_roots
 from trusswork.functions.products import pocket_support, pocket_triangles
 
 
@@ -92,3 +93,9 @@ def test_the_bit_sets_of_a_tile_take_under_twice_its_size():
     src, dst = np.divmod(np.arange(490_000), 700)
     edges = tile(src, dst + 700)
     assert peak_bytes(tile_triangles(edges), 0) < 2 * edges[0].nbytes
+
+
+def test_memory_is_handed_back_after_each_full_block_of_links(monkeypatch):
+    links = (pa.record_batch({"src": 2 * n, "dst": 2 * n + 1}) for n in numbers(1_100_000))
+    full_blocks = 16 * 1_100_000 // blocks.BLOCK_BYTES
+    assert releases(monkeypatch, local_roots(links), 2 * 1_100_000) == full_blocks + 1

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks
-from trusswork.functions.memory import releases_memory
+from trusswork.functions.memory import in_turn, releases_memory
 
 
 @releases_memory
@@ -18,8 +18,7 @@ def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Columns before ``src`` and ``dst`` tell graphs apart, and lead the output as well.
     """
-    for block in blocks(batches):
-        yield from _block_roots(block).to_batches(BATCH_ROWS)
+    yield from in_turn(_block_roots, blocks(batches))
 
 
 @releases_memory
@@ -44,11 +43,11 @@ def _ends(edges: pa.Table, by: Sequence[str] = ()) -> Keys:
     return Keys((edges.select([*by, end]) for end in ("src", "dst")), [*by, "id"])
 
 
-def _block_roots(block: pa.Table) -> pa.Table:
+def _block_roots(block: pa.Table) -> Iterator[pa.RecordBatch]:
     ends = _ends(block, by=block.column_names[:-2])
     roots = _smallest_reachable(*np.split(ends.ranks, 2), ends.ranks.max() + 1)
     vertices = ends.distinct()
-    return vertices.append_column("root", vertices["id"].take(roots))
+    yield from vertices.append_column("root", vertices["id"].take(roots)).to_batches(BATCH_ROWS)
 
 
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

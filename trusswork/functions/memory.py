@@ -13,7 +13,7 @@ import pyarrow as pa
 _Step = Callable[..., Iterator[pa.RecordBatch]]
 
 # The memory of a smaller table is soon used again, which is cheaper than handing it back.
-_LARGE_BYTES = 16 * 1024 * 1024
+_LARGE_BYTES = 4 * 1024 * 1024
 
 
 def release_memory() -> None:
