@@ -99,3 +99,8 @@ def test_memory_is_handed_back_after_each_full_block_of_links(monkeypatch):
     links = (pa.record_batch({"src": 2 * n, "dst": 2 * n + 1}) for n in numbers(1_100_000))
     full_blocks = 16 * 1_100_000 // blocks.BLOCK_BYTES
     assert releases(monkeypatch, local_roots(links), 2 * 1_100_000) == full_blocks + 1
+
+
+def test_the_triangles_of_a_dense_tile_are_unpacked_a_batch_at_a_time():
+    edges = tile(*np.triu_indices(200, 1))
+    assert peak_bytes(tile_triangles(edges), math.comb(200, 3)) < 150 * blocks.BATCH_ROWS
