@@ -104,3 +104,10 @@ def test_memory_is_handed_back_after_each_full_block_of_links(monkeypatch):
 def test_the_triangles_of_a_dense_tile_are_unpacked_a_batch_at_a_time():
     edges = tile(*np.triu_indices(200, 1))
     assert peak_bytes(tile_triangles(edges), math.comb(200, 3)) < 150 * blocks.BATCH_ROWS
+
+
+def test_the_roots_of_linked_edges_are_named_a_batch_at_a_time():
+    n = np.arange(250_000)
+    one, other = (pa.StructArray.from_arrays([3 * n, 3 * n + step], ["src", "dst"]) for step in (1, 2))
+    links = pa.record_batch({"src": one, "dst": other})
+    assert arrow_bytes(local_roots([links]), 2 * len(n)) < 1.5 * links.nbytes

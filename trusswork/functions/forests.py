@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks
+from trusswork.functions.blocks import BATCH_ROWS, Keys, blocks, spans
 from trusswork.functions.memory import in_turn, releases_memory
 
 
@@ -47,7 +47,8 @@ def _block_roots(block: pa.Table) -> Iterator[pa.RecordBatch]:
     ends = _ends(block, by=block.column_names[:-2])
     roots = _smallest_reachable(*np.split(ends.ranks, 2), ends.ranks.max() + 1)
     vertices = ends.distinct()
-    yield from vertices.append_column("root", vertices["id"].take(roots)).to_batches(BATCH_ROWS)
+    for some in spans(len(roots)):
+        yield from vertices[some].append_column("root", vertices["id"].take(roots[some])).to_batches()
 
 
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
